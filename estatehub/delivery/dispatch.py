@@ -5,17 +5,20 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.delivery.routing import UNDELIVERABLE, routed
 from estatehub.delivery.sending import RecordedSender, Sender, send_in_order
 from estatehub.delivery.shaping import shaped
-from estatehub.delivery.subscriptions import SUBSCRIPTIONS, Subscription
-from estatehub.operators.joins import lookup
+from estatehub.delivery.subscriptions import SUBSCRIPTIONS, VENDOR_WRITEBACK, Subscription
+from estatehub.feeds.vendors import WRITEBACK, WRITEBACK_TOPIC
+from estatehub.operators.joins import lookup, without_key_in
 from estatehub.operators.ranking import best_per_key
+from estatehub.plans.hub import Hub
 from estatehub.session import concurrently
 from estatehub.settings import Settings
+from estatehub.sinks.destinations import MESSAGE_SCHEMA, Topic
 from estatehub.streaming.runner import for_each_batch, read_stream
 from estatehub.workspace import Workspace
 
@@ -34,7 +37,7 @@ def requests(messages: DataFrame, subscriptions: Sequence[Subscription]) -> Data
     A subscription that nobody configured is posted as it is, to a path of its own name.
     """
 
-    def setting(name: str) -> F.Column:
+    def setting(name: str) -> Column:
         choices = (F.when(F.col("subscription") == s.name, getattr(s, name)) for s in subscriptions)
         return F.coalesce(*choices, F.lit(None))
 
@@ -56,7 +59,7 @@ def requests(messages: DataFrame, subscriptions: Sequence[Subscription]) -> Data
             "suppress_unchanged": setting("suppress_unchanged"),
             "digest": F.sha2("body", 256),
         }
-    ).drop("members", "route", "published_at")
+    ).drop("members", "route")
 
 
 def send(prepared: DataFrame, last_sent: DataFrame, sender: Sender) -> DataFrame:
@@ -76,28 +79,26 @@ def send(prepared: DataFrame, last_sent: DataFrame, sender: Sender) -> DataFrame
     )
 
 
-def message_delivery(
-    spark: SparkSession,
-    input_dir: str,
-    settings: Settings | None = None,
-    sender: Sender | None = None,
+def deliver_queue(
+    run: Workspace,
+    name: str,
+    queue: DataFrame,
+    sender: Sender,
     subscriptions: Sequence[Subscription] = SUBSCRIPTIONS,
 ) -> DataFrame:
-    """Deliver the queued messages that have no outcome yet, and return all outcomes.
+    """Deliver the messages of a stream that have no outcome yet, and return all its outcomes.
 
     Outcomes are stored first. Dead letters and the last body sent per key are derived from that
-    record, so a stop repeats requests only if their outcomes were not stored. The default sender
-    replays recorded responses; pass an `HttpSender` to go live.
+    record, so a stop repeats requests only if their outcomes were not stored.
     """
-    run = Workspace(spark, input_dir, settings)
-    sender = sender or RecordedSender()
-    outcomes = run.store.log("logs/deliveries")
-    dead_letters = run.store.log("quarantine/undelivered_messages")
-    last_sent = run.store.table("state/last_sent", LANE, sequence="message_id")
+    outcomes = run.store.log(f"logs/deliveries/{name}")
+    dead_letters = run.store.log(f"quarantine/undelivered/{name}")
+    last_sent = run.store.table(f"state/last_sent/{name}", LANE, sequence="message_id")
 
     def deliver(batch: DataFrame, number: int) -> None:
-        waiting = batch.distinct().join(outcomes.read(OUTCOME_SCHEMA), "message_id", "left_anti")
-        results = send(requests(waiting, subscriptions), last_sent.read(_SENT_SCHEMA), sender)
+        settled = outcomes.read(OUTCOME_SCHEMA).select("message_id", "message_key")
+        waiting = without_key_in(requests(batch.distinct(), subscriptions), settled)
+        results = send(waiting, last_sent.read(_SENT_SCHEMA), sender)
         is_dead = F.expr("outcome IN ('error', 'failed')")
         stored = outcomes.append(results.withColumn("body", F.when(is_dead, F.col("body"))), number)
         sent = stored.where("outcome = 'sent'").select("message_id", *LANE, "digest")
@@ -105,7 +106,44 @@ def message_delivery(
             lambda: dead_letters.append(stored.where(is_dead), number),
             lambda: last_sent.upsert(best_per_key(sent, LANE, F.desc("message_id"))),
         ]
-        concurrently(spark, follow_ups)
+        concurrently(run.spark, follow_ups)
 
-    for_each_batch(run, "deliveries", read_stream(run, "outbound_messages"), deliver)
+    for_each_batch(run, f"deliveries/{name}", queue, deliver)
     return outcomes.read(OUTCOME_SCHEMA).drop("digest", "body")
+
+
+def deliver_topic(
+    run: Workspace, topic: Topic, subscription: Subscription, sender: Sender
+) -> DataFrame:
+    """`deliver_queue` for one of the hub's own topics, whose ``sequence`` serves as message id."""
+    queue = topic.log(run.store).stream(MESSAGE_SCHEMA).selectExpr(
+        "sequence AS message_id",
+        f"{subscription.name!r} AS subscription",
+        "value AS body",
+        "CAST(NULL AS array<int>) AS responses",
+    )
+    return deliver_queue(run, subscription.name, queue, sender, [subscription])
+
+
+def message_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings | None = None,
+    sender: Sender | None = None,
+) -> DataFrame:
+    """Deliver the landed queue. By default to a stand-in; pass an `HttpSender` to go live."""
+    run = Workspace(spark, input_dir, settings)
+    queue = read_stream(run, "outbound_messages").drop("published_at")
+    return deliver_queue(run, "queue", queue, sender or RecordedSender())
+
+
+def vendor_writeback_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings | None = None,
+    sender: Sender | None = None,
+) -> DataFrame:
+    """The whole write-back: work out which vendors have changed, and send their update requests."""
+    hub = Hub(spark, input_dir, settings)
+    WRITEBACK.publish(hub)
+    return deliver_topic(hub, WRITEBACK_TOPIC, VENDOR_WRITEBACK, sender or RecordedSender())

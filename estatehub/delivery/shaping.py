@@ -47,7 +47,7 @@ def with_patch(messages: DataFrame, fields: NamedFields) -> DataFrame:
             )
         )
     """
-    objects = f"filter({named}, e -> try_variant_get(e.item, '$', 'struct<_:int>') IS NOT NULL)"
+    objects = f"filter({named}, e -> {Node('e.item').is_object()})"
     value = "get(filter(desired, d -> lower(d.name) = lower(e.name)), 0).text"
     values = f"""
         IF({value} IS NULL,

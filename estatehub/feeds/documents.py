@@ -78,10 +78,10 @@ def document_links(webhooks: DataFrame) -> DataFrame:
     """Links whose key is a positive CRM document id. Senders also use placeholders, which are dropped."""
     numbered = webhooks.withColumn("document_id", integer_key("entity_key", DIGITS_PATTERN))
     links = numbered.where("document_id > 0").selectExpr(
-        "entity_key || ':crm-document' AS id", "document_id", "payload"
+        "entity_key || ':crm-document' AS id", "document_id", "document"
     )
     layout = {"kundenummer": text("kundeNummer"), "link": text("kontraktLenke")}
-    return shred(links, "payload", layout)
+    return shred(links, "document", layout)
 
 
 _ROLE_KEY = ["envelope_id", "role", "email"]

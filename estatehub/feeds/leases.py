@@ -184,13 +184,15 @@ def contract_feed_takeover(
         table.replace(legacy.typed_rows(entities, legacy.CONTRACTS))
     sent = (
         hub.inputs.table("erp_contracts")
-        .where(f"kundenummer IS NOT NULL AND NOT {INHERITED_CONTRACTS.is_paused(hub)}")
+        .where("kundenummer IS NOT NULL")
         .selectExpr("record_id", "kundenummer", "kontrakt_navn", "coalesce(leie, 0) AS leie")
     )
-    table.merge_columns(sent)
+    if not INHERITED_CONTRACTS.is_paused(hub):
+        table.merge_columns(sent)
+    inherited = table.read_version(1).selectExpr("record_id", "true AS inherited")
     return (
         table.read()
-        .join(table.read_version(1).selectExpr("record_id", "true AS inherited"), "record_id", "left")
+        .join(inherited, "record_id", "left")
         .join(sent.selectExpr("record_id", "true AS sent"), "record_id", "left")
         .selectExpr(
             "record_id",

@@ -38,7 +38,7 @@ def _keyed(readings: DataFrame, *series: str) -> DataFrame:
 
 
 def _last_statements(keyed: DataFrame) -> DataFrame:
-    return best_per_key(keyed, ["series", "id"], F.desc("seq")).where("building_id IS NOT NULL")
+    return best_per_key(keyed, ["id", "series"], F.desc("seq")).where("building_id IS NOT NULL")
 
 
 def energy(readings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.functions.text import basic_plane
+from estatehub.marts.tickets import attachments
 from estatehub.operators.joins import lookup
 from estatehub.operators.ranking import best_per_key
 from estatehub.plans.feed import Feed
@@ -46,13 +47,8 @@ def portal_messages(visible: DataFrame, pushed_users: DataFrame) -> DataFrame:
 
 
 def portal_attachments(visible: DataFrame) -> DataFrame:
-    """Each attachment once, under the first visible message that carries it."""
-    listed = (
-        visible.selectExpr("message_id", "created_at", "posexplode(attachments) AS (position, file)")
-        .selectExpr("* EXCEPT (file)", "file.*")
-        .where("attachment_id IS NOT NULL")
-    )
-    return best_per_key(listed, ["attachment_id"], "message_id", "position").select(
+    """The attachments of visible messages, with file names that the portal can store."""
+    return attachments(visible).select(
         "attachment_id",
         "message_id",
         "content_type",

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from estatehub.functions.fields import number, otherwise, shred
 from estatehub.functions.numbers import plain_text
 from estatehub.functions.text import is_blank
+from estatehub.marts.vendors import MESSAGE_DETAILS
 from estatehub.operators.ranking import best_and_count
 from estatehub.plans.feed import Feed
 from estatehub.plans.hub import Hub
 from estatehub.settings import Settings
-from estatehub.sinks.destinations import Table, Topic
+from estatehub.sinks.destinations import Table, Topic, columns
 from estatehub.sources.polls import FACILITY_VENDORS
 
 ASSESSMENT_COLUMNS = (
@@ -31,6 +32,22 @@ ASSESSMENT_COLUMNS = (
     "intra_group",
     "sanctioned",
 )
+# The flat message that the write-back subscription shapes into a request.
+WRITEBACK_MESSAGE = (
+    "company_id AS companyId",
+    "name",
+    "phone AS phoneNo",
+    "email",
+    "is_active AS isActive",
+    "address_road",
+    "address_zipcode",
+    "address_city",
+    "classification AS klassifisering",
+    "org_number AS organisasjonsnummer",
+    "location AS lokasjon",
+    "comment AS evalueringskommentar",
+    "user_defined_fields AS userDefinedFields",
+)
 TURNOVER = {
     "this_year": otherwise(number("omsetning_belop_i_aar"), "0"),
     "last_year": otherwise(number("omsetning_belop_i_fjor"), "0"),
@@ -115,11 +132,12 @@ TURNOVERS = Feed(
     lambda hub: turnover(hub.polled("vendor_turnover"), hub.vendor_assessments),
     [Topic("crm", "vendor_turnover", ["contact_id"])],
 )
+WRITEBACK_TOPIC = Topic("facilities", "vendors", ["companyId"], columns(*WRITEBACK_MESSAGE))
 WRITEBACK = Feed(
     "vendor_writeback_feed",
     ["company_id"],
     lambda hub: writeback(hub.snapshot(FACILITY_VENDORS), hub.desired_vendors),
-    [Topic("facilities", "vendors", ["company_id"])],
+    [WRITEBACK_TOPIC],
 )
 
 
@@ -155,4 +173,4 @@ def vendor_writeback_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Send desired vendor state to the facilities companies that match without doubt."""
-    return WRITEBACK.publish(Hub(spark, input_dir, settings))
+    return WRITEBACK.publish(Hub(spark, input_dir, settings)).drop(*MESSAGE_DETAILS)

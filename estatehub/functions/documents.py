@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FRAMED_ROOT = "$[0]"
-_FRAME_END = "end of document"
+_FRAME_END = "end_of_text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -17,12 +17,12 @@ def framed(text_sql: str) -> str:
     Spark's parser stops after the first value and overlooks what follows. Parsing the text as
     the first element of an array that ends in a marker shows whether all of it was JSON.
     """
-    return f"""try_parse_json(concat('[', {text_sql}, ',"{_FRAME_END}"]'))"""
+    return f"""try_parse_json(concat('[', {text_sql}, ',{{"{_FRAME_END}":0}}]'))"""
 
 
 def is_whole(frame_sql: str) -> str:
     """SQL that says whether a `framed` text was exactly one JSON value."""
-    return f"try_variant_get({frame_sql}, '$[1]', 'string') <=> '{_FRAME_END}'"
+    return f"try_variant_get({frame_sql}, '$[1].{_FRAME_END}') IS NOT NULL"
 
 
 def _opens_with(column: str, character: str) -> str:
@@ -39,14 +39,14 @@ def is_array(column: str) -> Column:
     return F.expr(_opens_with(column, "["))
 
 
-def decoded_once(column: str) -> Column:
-    """The content of a text that is one JSON string, as double-encoding senders deliver it.
+def decoded_once(column: str) -> str:
+    """SQL for the content of a text that is one JSON string, as double-encoding senders write it.
 
-    Any other text is returned unchanged.
+    Any other text stays as it is.
     """
-    content = f"try_variant_get(try_parse_json(`{column}`), '$', 'string')"
+    content = as_text(f"try_parse_json(`{column}`)")
     is_string = _opens_with(column, '"')
-    return F.expr(f"IF({is_string}, {content}, `{column}`)")
+    return f"IF({is_string}, {content}, `{column}`)"
 
 
 def members(document: Column | str) -> Column:
@@ -78,11 +78,6 @@ def as_text(variant_sql: str) -> str:
     return f"try_variant_get({variant_sql}, '$', 'string')"
 
 
-def canonical(document: Column | str) -> Column:
-    """One spelling per JSON value: names sorted, no white space, uniform escapes."""
-    return F.to_json(F.try_parse_json(document))
-
-
 def without_null_properties(compact: Column | str) -> Column:
     """Remove null properties at every depth of `to_json` output. Array slots stay.
 

@@ -21,12 +21,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from estatehub.functions import documents
 
-_TEXT_KINDS = ", ".join(
-    ["'STRING'", "'BIGINT'", *(f"'DECIMAL({digits},0)'" for digits in range(19, 39))]
-)
+# An integer too long for BIGINT is a decimal without a fraction.
+_TEXT_KINDS = r"^(STRING|BIGINT|DECIMAL.(19|[23].),0)"
 _NUMERAL = r"^ *([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?) *\z"
 _ISO_TIME = (
     r"^(?:~t)?((?!000[01])\d{4}-\d\d-\d\d"
@@ -45,6 +45,12 @@ class Node(NamedTuple):
         step = path if path[:1] in ("", "[") else f".{path}"
         return f"try_variant_get({self.variant}, '{self.root}{step}', '{data_type}')"
 
+    def below(self, path: str) -> Node:
+        return Node(self.variant, f"{self.root}.{path}") if path else self
+
+    def is_object(self) -> str:
+        return f"({self.get('', 'struct<>')} IS NOT NULL)"
+
 
 Field = Callable[[Node], str]
 
@@ -57,8 +63,12 @@ def _converted(paths: Sequence[str], convert: Callable[[str], str]) -> Field:
     return _first(paths, lambda node, path: convert(node.get(path)))
 
 
+def _columns(node: Node, fields: Mapping[str, Field]) -> list[str]:
+    return [f"{field(node)} AS `{name}`" for name, field in fields.items()]
+
+
 def _struct(node: Node, fields: Mapping[str, Field]) -> str:
-    return f"struct({', '.join(f'{field(node)} AS `{name}`' for name, field in fields.items())})"
+    return f"struct({', '.join(_columns(node, fields))})"
 
 
 def text(*paths: str) -> Field:
@@ -66,7 +76,7 @@ def text(*paths: str) -> Field:
     return _first(
         paths,
         lambda node, path: (
-            f"IF(schema_of_variant({node.get(path, 'variant')}) IN ({_TEXT_KINDS}),"
+            f"IF(schema_of_variant({node.get(path, 'variant')}) RLIKE '{_TEXT_KINDS}',"
             f" {node.get(path)}, NULL)"
         ),
     )
@@ -133,27 +143,22 @@ def with_verdict(field: Field) -> Field:
 
 def record(path: str, **fields: Field) -> Field:
     """A struct of `fields`; null only where the value at `path` is missing or null."""
+    return lambda node: f"IF({node.get(path)} IS NULL, NULL, {_struct(node.below(path), fields)})"
 
-    def read(node: Node) -> str:
-        inner = Node(node.variant, f"{node.root}.{path}")
-        return f"IF({node.get(path)} IS NULL, NULL, {_struct(inner, fields)})"
 
-    return read
+def array(*paths: str) -> Field:
+    """An array of variants to `unnest`: null if missing, and empty if the value is no array."""
+    return _first(
+        paths,
+        lambda node, path: (
+            f"{node.get(path, 'array<variant>')}, IF({node.get(path)} IS NULL, NULL, array())"
+        ),
+    )
 
 
 def elements(*paths: str, each: Field) -> Field:
-    """An array read by `each`: null if missing, and empty if the value is not an array."""
-
-    def read(node: Node) -> str:
-        array = _first(
-            paths,
-            lambda at, path: (
-                f"{at.get(path, 'array<variant>')}, IF({at.get(path)} IS NULL, NULL, array())"
-            ),
-        )
-        return f"transform({array(node)}, element -> {each(Node('element'))})"
-
-    return read
+    """An `array` with every element read by `each`."""
+    return lambda node: f"transform({array(*paths)(node)}, element -> {each(Node('element'))})"
 
 
 def records(*paths: str, **fields: Field) -> Field:
@@ -163,12 +168,9 @@ def records(*paths: str, **fields: Field) -> Field:
 
 def if_object(path: str, **fields: Field) -> Field:
     """A struct of `fields` where the value at `path` is an object, otherwise null."""
-
-    def read(node: Node) -> str:
-        inner = Node(node.variant, f"{node.root}.{path}" if path else node.root)
-        return f"IF({node.get(path, 'struct<_:string>')} IS NULL, NULL, {_struct(inner, fields)})"
-
-    return read
+    return lambda node: (
+        f"IF({node.below(path).is_object()}, {_struct(node.below(path), fields)}, NULL)"
+    )
 
 
 def either_case(path: str) -> list[str]:
@@ -191,13 +193,26 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def parsed(rows: DataFrame, text_sql: str, name: str) -> DataFrame:
+    """Add a JSON text parsed once, in the form that `shred` takes; null if it is unreadable."""
+    framed = rows.selectExpr("*", f"explode(array({documents.framed(text_sql)})) AS _frame")
+    checked = f"IF({documents.is_whole('_frame')}, _frame, NULL) AS {name}"
+    return framed.selectExpr("* EXCEPT (_frame)", checked)
+
+
 def shred(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> DataFrame:
-    """Replace the JSON text in `column` by typed columns, parsing each document once."""
-    kept = [f"`{name}`" for name in rows.columns if name != column]
-    parsed = rows.selectExpr(*kept, f"explode(array({documents.framed(f'`{column}`')})) AS _frame")
-    checked = parsed.selectExpr(*kept, f"IF({documents.is_whole('_frame')}, _frame, NULL) AS _json")
-    node = Node("_json", documents.FRAMED_ROOT)
-    return checked.selectExpr(*kept, *(f"{f(node)} AS `{name}`" for name, f in fields.items()))
+    """Replace the JSON in `column`, as text or already `parsed`, by typed columns."""
+    if isinstance(rows.schema[column].dataType, VariantType):
+        node = Node(column, documents.FRAMED_ROOT)
+        return rows.selectExpr(f"* EXCEPT ({column})", *_columns(node, fields))
+    typed = _columns(Node("_json", documents.FRAMED_ROOT), fields)
+    return parsed(rows, column, "_json").selectExpr(f"* EXCEPT ({column}, _json)", *typed)
+
+
+def unnest(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> DataFrame:
+    """One row per element of an `array` column, with its ``position`` from 0 and typed columns."""
+    listed = rows.selectExpr(f"* EXCEPT ({column})", f"posexplode({column}) AS (position, _item)")
+    return listed.selectExpr("* EXCEPT (_item)", *_columns(Node("_item"), fields))
 
 
 def conform(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> DataFrame:

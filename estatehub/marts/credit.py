@@ -63,7 +63,7 @@ def companies(webhooks: DataFrame) -> DataFrame:
     ranked = "transform(key_figures, (each, i) -> struct(each.year, -i AS earliness, each.ratio))"
     registered = F.coalesce(date_of_parts("year", "month", "day"), F.to_date("registered_at"))
     return (
-        shred(webhooks, "payload", BUREAU_RECORD)
+        shred(webhooks, "document", BUREAU_RECORD)
         .withColumn("registered", registered)
         .selectExpr(
             "entity_key AS bureau_key",
@@ -84,7 +84,7 @@ def companies(webhooks: DataFrame) -> DataFrame:
 def screenings(webhooks: DataFrame) -> DataFrame:
     """One typed row per screening. ``sanctioned`` is null where the screening has no result."""
     return (
-        shred(webhooks, "payload", SCREENING)
+        shred(webhooks, "document", SCREENING)
         .withColumn("org_key", F.lower(bare_org_number("orgnr")))
         .selectExpr(
             "entity_key AS screening_key",

@@ -72,7 +72,8 @@ _IS_COMPANY = "contact_id > 0 AND trim(name_department) != ''"
 
 def pushed_contacts(webhooks: DataFrame) -> DataFrame:
     """Typed contact webhooks, tombstones included."""
-    return shred(webhooks.withColumnRenamed("entity_key", "contact_id"), "payload", PUSHED_CONTACT)
+    contacts = webhooks.selectExpr("entity_key AS contact_id", "* EXCEPT (entity_key, payload)")
+    return shred(contacts, "document", PUSHED_CONTACT)
 
 
 def pushed_side(contacts: DataFrame, *carried: str) -> DataFrame:

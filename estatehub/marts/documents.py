@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatehub.functions.fields import elements, flag, instant, integer, records, shred, text
+from estatehub.functions.fields import (
+    array,
+    elements,
+    flag,
+    instant,
+    integer,
+    otherwise,
+    shred,
+    text,
+    unnest,
+)
 from estatehub.operators.joins import lookup
 from estatehub.operators.ranking import best_per_key
 from estatehub.sources.webhooks import TOMBSTONE
@@ -16,6 +26,11 @@ PARTY = {
     "given_name": text("givenName"),
     "family_name": text("familyName"),
 }
+ENVELOPED_DOCUMENT = {
+    "uid": text("uid"),
+    "name": text("name"),
+    "signatures": elements("signatures", each=instant("date")),
+}
 ENVELOPE = {
     "name": text("greeting"),
     "sender_email": text("sender.email"),
@@ -24,14 +39,9 @@ ENVELOPE = {
     "expired": flag("expired"),
     "created_at": instant("created"),
     "modified_at": instant("modified"),
-    "owners": records("owners", **PARTY),
-    "recipients": records("recipients", **PARTY),
-    "documents": records(
-        "documents",
-        uid=text("uid"),
-        name=text("name"),
-        signatures=elements("signatures", each=instant("date")),
-    ),
+    "owners": otherwise(array("owners"), "array()"),
+    "recipients": otherwise(array("recipients"), "array()"),
+    "documents": array("documents"),
     "is_deleted": TOMBSTONE,
 }
 CRM_DOCUMENT = {
@@ -57,7 +67,7 @@ LEASE = {
 
 
 def _live(webhooks: DataFrame, key: str, layout: dict) -> DataFrame:
-    typed = shred(webhooks.selectExpr(f"entity_key AS {key}", "payload"), "payload", layout)
+    typed = shred(webhooks.selectExpr(f"entity_key AS {key}", "document"), "document", layout)
     return typed.where("NOT is_deleted").drop("is_deleted")
 
 
@@ -78,15 +88,15 @@ def enveloped(envelopes: DataFrame) -> DataFrame:
     It is the only thing that the e-signing service, the CRM and the leasing system share.
     """
     return (
-        envelopes.selectExpr("*", "posexplode(documents) AS (position, document)")
-        .where("document.uid != ''")
+        unnest(envelopes.drop("name"), "documents", ENVELOPED_DOCUMENT)
+        .where("uid != ''")
         .selectExpr(
             "envelope_id",
             "position",
-            "document.uid",
-            "replace(replace(document.uid, '/documents/', ''), '/envelopes/', '') AS signing_key",
-            "document.name",
-            "array_max(document.signatures) AS signed_at",
+            "uid",
+            "replace(replace(uid, '/documents/', ''), '/envelopes/', '') AS signing_key",
+            "name",
+            "array_max(signatures) AS signed_at",
             "lower(owner) AS owner",
             "created_at",
             "modified_at",
@@ -99,22 +109,17 @@ def envelope_people(envelopes: DataFrame) -> DataFrame:
 
     The service gives owners no id, so theirs is derived from the email and the envelope.
     """
-    everyone = "concat(coalesce(owners, array()), coalesce(recipients, array()))"
+    everyone = envelopes.selectExpr(
+        "envelope_id", "size(owners) AS owner_count", "concat(owners, recipients) AS people"
+    )
     people = (
-        envelopes.selectExpr(
-            "envelope_id",
-            "coalesce(array_size(owners), 0) AS owner_count",
-            f"posexplode({everyone}) AS (position, person)",
-        )
-        .where("person.email != ''")
+        unnest(everyone, "people", PARTY)
+        .where("email != ''")
         .selectExpr(
-            "envelope_id",
-            "position",
+            "* EXCEPT (email, uid)",
             "position < owner_count AS is_owner",
-            "lower(person.email) AS email",
-            "IF(position < owner_count, NULL, person.uid) AS uid",
-            "person.given_name",
-            "person.family_name",
+            "lower(email) AS email",
+            "IF(position < owner_count, NULL, uid) AS uid",
         )
     )
     derived_id = "md5(email || '_' || envelope_id || '_o')"
@@ -129,7 +134,7 @@ def lease_per_signing_key(webhooks: DataFrame) -> DataFrame:
         replace(envelope_path, '/envelopes/', '')
         || replace(document_path, '/api' || envelope_path || '/documents/', '') AS signing_key
     """
-    signed = shred(webhooks, "payload", LEASE).where("document_path != ''")
+    signed = shred(webhooks, "document", LEASE).where("document_path != ''")
     return signed.groupBy(F.expr(signing_key)).agg(F.max("entity_key").alias("lease_id"))
 
 

@@ -42,7 +42,7 @@ def _poll_over_webhook(
 ) -> DataFrame:
     sides = {
         "poller": shred(polled.selectExpr(f"record_id AS {key}", "record"), "record", layout),
-        "webhook": shred(webhooks.selectExpr(f"entity_key AS {key}", "payload"), "payload", layout),
+        "webhook": shred(webhooks.selectExpr(f"entity_key AS {key}", "document"), "document", layout),
     }
     return merge_sources(key, sides)
 

@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatehub.functions.fields import either_case, instant, integer, number, records, shred, text
+from estatehub.functions.fields import (
+    array,
+    either_case,
+    instant,
+    integer,
+    number,
+    shred,
+    text,
+    unnest,
+)
 from estatehub.functions.times import or_epoch
 from estatehub.operators.joins import merge_sources, union_tagged
 from estatehub.operators.ranking import best_per_key
@@ -30,7 +39,7 @@ EMBEDDED_MESSAGE = {
     "plain": text(*either_case("Body")),
     "created_at": instant(*either_case("CreatedAt")),
     "person_id": integer(*either_case("CreatedBy.PersonId")),
-    "attachments": records(*either_case("Attachments"), **ATTACHMENT),
+    "attachments": array(*either_case("Attachments")),
 }
 TICKET = {
     "title": text(*either_case("Title")),
@@ -43,7 +52,7 @@ TICKET = {
     "person_id": integer(*either_case("Person.PersonId")),
     "category_id": integer(*either_case("Category.TicketCategoryId")),
     "support_category": text(*either_case("CustomFields.x_kategori")),
-    "messages": records(*either_case("TicketMessages"), **EMBEDDED_MESSAGE),
+    "messages": array(*either_case("TicketMessages")),
     "is_deleted": TOMBSTONE,
 }
 MESSAGE_UPDATE = {
@@ -53,7 +62,7 @@ MESSAGE_UPDATE = {
     "plain": text("body"),
     "created_at": instant("createdAt"),
     "person_id": integer("personId"),
-    "attachments": records("ticketAttachments", **ATTACHMENT),
+    "attachments": array("ticketAttachments"),
     "is_deleted": TOMBSTONE,
 }
 CRM_CATEGORY = {"name": text("name"), "parent": integer("parentId")}
@@ -69,22 +78,22 @@ PORTAL_CATEGORY = {
 
 def live_tickets(webhooks: DataFrame) -> DataFrame:
     """Typed tickets that are not deleted, each with its array of ``messages``."""
-    tickets = shred(webhooks.selectExpr("entity_key AS ticket_id", "payload"), "payload", TICKET)
+    tickets = shred(webhooks.selectExpr("entity_key AS ticket_id", "document"), "document", TICKET)
     return tickets.where("NOT is_deleted").drop("is_deleted")
 
 
 def embedded_messages(tickets: DataFrame) -> DataFrame:
     """One row per message inside a ticket. Of copies, an internal one wins, to err on hiding."""
-    listed = tickets.selectExpr("ticket_id", "posexplode(messages) AS (position, message)")
-    copies = listed.select("ticket_id", "position", "message.*").where("message_id IS NOT NULL")
+    listed = unnest(tickets.select("ticket_id", "messages"), "messages", EMBEDDED_MESSAGE)
+    copies = listed.where("message_id IS NOT NULL")
     is_visible = F.expr(f"NOT level <=> '{INTERNAL}'")
     return best_per_key(copies, ["message_id"], is_visible, "ticket_id", "position").drop("position")
 
 
 def message_updates(webhooks: DataFrame) -> DataFrame:
     """Typed messages that were pushed on their own, tombstones included."""
-    updates = webhooks.selectExpr("entity_key AS message_id", "payload")
-    return shred(updates, "payload", MESSAGE_UPDATE)
+    updates = webhooks.selectExpr("entity_key AS message_id", "document")
+    return shred(updates, "document", MESSAGE_UPDATE)
 
 
 def visible_messages(embedded: DataFrame, updates: DataFrame) -> DataFrame:
@@ -99,6 +108,13 @@ def visible_messages(embedded: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def attachments(messages: DataFrame) -> DataFrame:
+    """Each attachment once, under the first of the messages that carries it."""
+    carriers = messages.select("message_id", "created_at", "attachments")
+    listed = unnest(carriers, "attachments", ATTACHMENT).where("attachment_id IS NOT NULL")
+    return best_per_key(listed, ["attachment_id"], "message_id", "position")
+
+
 def categories(property_list: DataFrame, support_list: DataFrame, portal: DataFrame) -> DataFrame:
     """Both CRM category lists, each entry with its row in the portal if the portal has one."""
     crm = union_tagged(

@@ -56,8 +56,8 @@ def has_interest(word: str) -> str:
 
 def pushed_users(webhooks: DataFrame) -> DataFrame:
     """Typed user webhooks. Tombstones stay, because destinations must learn to lock the login."""
-    users = webhooks.selectExpr("entity_key AS person_id", "payload")
-    return shred(users, "payload", PUSHED_USER)
+    users = webhooks.selectExpr("entity_key AS person_id", "document")
+    return shred(users, "document", PUSHED_USER)
 
 
 def interests(polled: DataFrame) -> DataFrame:

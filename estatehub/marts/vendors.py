@@ -25,6 +25,8 @@ ERP_VENDOR = {
     "navn": text("navn"),
     "organisasjonsnummer": text("organisasjonsnummer"),
     "street": text("gate_adresse"),
+    "address_zipcode": text("postnummer"),
+    "address_city": text("by"),
     "phone": text("kontakt_tlf"),
     "vendor_group": text("leverandorgruppe"),
     "leverandorsperre": integer("leverandorsperre"),
@@ -34,6 +36,9 @@ ERP_VENDOR = {
     "one_off": text("engangsleverandor"),
 }
 
+# Parts of the desired state that the facilities system is sent, but that listings leave out.
+MESSAGE_DETAILS = ("address_zipcode", "address_city", "location", "comment")
+
 # Any of these makes a vendor inactive in the facilities system. What is unknown never does.
 OBJECTIONS = (
     "blocked",
@@ -117,14 +122,13 @@ def desired_state(assessed: DataFrame, classes: DataFrame) -> DataFrame:
     lookup lacks leaves the vendor active, and is flagged so that someone can add it.
     """
     folded = classes.selectExpr("code", "lower(trim(code)) AS class_key", "active AS class_active")
+    texts = ("name", "street", "address_zipcode", "address_city", "phone", "email", "comment")
+    labels = ("classification", "location")
+    org_numbers = map(bare_org_number, ("organisasjonsnummer", "orgnr"))
     cleaned = assessed.where(~is_blank("vendor_id")).withColumns(
-        {name: trimmed(name) for name in ("name", "street", "phone", "email")}
-        | {
-            "classification": trimmed(F.substring_index("classification", '"', 1)),
-            "org_number": F.coalesce(
-                bare_org_number("organisasjonsnummer"), bare_org_number("orgnr")
-            ),
-        }
+        {name: trimmed(name) for name in texts}
+        | {name: trimmed(F.substring_index(name, '"', 1)) for name in labels}
+        | {"org_number": F.coalesce(*org_numbers)}
     )
     classified = lookup(
         cleaned.withColumn("class_key", F.lower("classification")),
@@ -141,4 +145,5 @@ def desired_state(assessed: DataFrame, classes: DataFrame) -> DataFrame:
         "org_number",
         f"({' OR '.join(OBJECTIONS)}) IS NOT TRUE AS is_active",
         "classification IS NOT NULL AND class_active IS NULL AS unknown_class",
+        *MESSAGE_DETAILS,
     )

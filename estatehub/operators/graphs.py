@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from estatehub.operators.joins import lookup
 from estatehub.storage.folders import Folder
 
+JUMPS_PER_PASS = 3
+
 
 def clusters(rows: DataFrame, node: str, links: Sequence[str], scratch: Folder) -> DataFrame:
     """Add ``cluster_id``: the lowest `node` reachable through equal values in any `links` column.
@@ -64,8 +66,9 @@ def _are_stars(edges: DataFrame) -> bool:
 def roots(rows: DataFrame, node: str, parent: str, scratch: Folder) -> DataFrame:
     """Each `node` with its ``root_id`` and ``depth``, both null if its parents run into a cycle.
 
-    A node whose parent is not among the rows is a root. Every pass doubles the distance that the
-    unresolved nodes have covered, and a pass that resolves none leaves only cycles.
+    A node whose parent is not among the rows is a root. An unresolved node jumps to wherever its
+    furthest known ancestor has got to, so each pass multiplies the distance covered. A pass that
+    resolves no node leaves only cycles.
     """
     present = rows.selectExpr(f"{node} AS ancestor", "true AS has_parent")
     linked = lookup(rows.selectExpr(node, f"{parent} AS ancestor"), present, "ancestor")
@@ -83,11 +86,11 @@ def roots(rows: DataFrame, node: str, parent: str, scratch: Folder) -> DataFrame
         onward = resolved.union(unresolved).selectExpr(
             f"{node} AS ancestor", "struct(ancestor, depth, at_root) AS next"
         )
-        reached = scratch.keep(
-            lookup(unresolved, onward, "ancestor", "inner").selectExpr(
+        for _ in range(JUMPS_PER_PASS):
+            unresolved = lookup(unresolved, onward, "ancestor", "inner").selectExpr(
                 node, "next.ancestor", "depth + next.depth AS depth", "next.at_root"
             )
-        )
+        reached = scratch.keep(unresolved)
         resolved, unresolved = resolved.union(reached.where("at_root")), reached.where("NOT at_root")
         remaining, before = unresolved.count(), remaining
     rooted = resolved.selectExpr(node, "ancestor AS root_id", "int(depth) AS depth")

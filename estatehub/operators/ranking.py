@@ -18,7 +18,8 @@ def best_per_key(rows: DataFrame, key: Sequence[Column | str], *order: Column |
     """The first row of each key in `order`. A plain column name sorts rising, nulls last.
 
     Spark plans this as a group limit on both sides of the shuffle, so each map task sends at
-    most one row per key, however hot the key is.
+    most one row per key, however hot the key is. Sorting is quickest if the most varied key
+    column comes first.
     """
     sort = [F.asc_nulls_last(term) if isinstance(term, str) else term for term in order]
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*sort))

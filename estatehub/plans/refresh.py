@@ -13,7 +13,7 @@ from estatehub.plans.hub import Hub
 from estatehub.quality.compare import row_counts
 from estatehub.session import concurrently
 from estatehub.settings import Settings
-from estatehub.sources import cdc, polled, snapshots, webhooks
+from estatehub.sources import cdc, legacy, polled, snapshots, webhooks
 from estatehub.sources.inputs import SCHEMAS
 from estatehub.storage.tables import TableGroup
 from estatehub.streaming.ingest import stage_webhooks, stage_workflow
@@ -28,7 +28,12 @@ class StagedHub(Hub):
 
     def webhooks(self, topic: str) -> DataFrame:
         topics = self.once("staged webhooks", lambda: stage_webhooks(self))
-        return webhooks.readable(topics.table(topic).read(webhooks.STAGED_SCHEMA), topic)
+        staged = topics.table(topic).read(webhooks.STAGED_SCHEMA)
+        if (backfill := legacy.payload_tables(self).table(topic)).exists:
+            inherited = backfill.read().join(staged, "entity_key", "left_anti")
+            inherited = inherited.selectExpr("dataset AS topic", "entity_key", "payload")
+            staged = staged.unionByName(inherited, allowMissingColumns=True)
+        return webhooks.from_staging(staged, topic)
 
     def polled(self, name: str) -> DataFrame:
         entities = self.once("staged polls", self._stage_polled)

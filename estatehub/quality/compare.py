@@ -52,7 +52,7 @@ def paired(actual: DataFrame, expected: DataFrame) -> DataFrame:
             f"min(record) FILTER (WHERE side = '{side}') AS {side}",
         )
     ]
-    return both.groupBy("dataset", "id").agg(*map(F.expr, measures))
+    return both.groupBy("id", "dataset").agg(*map(F.expr, measures))
 
 
 def unmatched(pairs: DataFrame) -> DataFrame:

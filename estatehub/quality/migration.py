@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatehub.feeds import billing, customers, leases
-from estatehub.functions import trees
+from estatehub.functions import documents, trees
 from estatehub.functions.fields import shred, text
 from estatehub.operators.joins import union_tagged
 from estatehub.operators.ranking import first_per_group
@@ -209,7 +209,8 @@ def parity_report(
 
 def _bureau_payloads(hub: Hub) -> DataFrame:
     """Per bureau record of either hub, which hubs have it and the ``paths`` where they differ."""
-    ours = hub.webhooks("bureau").selectExpr("entity_key AS id", "payload")
+    decoded = documents.decoded_once("payload")
+    ours = hub.webhooks("bureau").selectExpr("entity_key AS id", f"{decoded} AS payload")
     theirs = legacy.current_entities(hub.inputs.table("legacy_entities"), ["bureau"])
     return ours.join(theirs.withColumnRenamed("entity_id", "id"), "id", "full").select(
         "id",

@@ -29,6 +29,16 @@ def crm_contacts(
     )
 
 
+def crm_users(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Typed CRM users from their current webhooks, with all three ways of being gone as flags."""
+    return Hub(spark, input_dir, settings).pushed_users.drop("interests")
+
+
+def crm_tickets(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Typed CRM tickets from their current webhooks in either casing, without the deleted ones."""
+    return Hub(spark, input_dir, settings).tickets.drop("messages")
+
+
 def global_customer(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
@@ -117,7 +127,8 @@ def vendor_desired_state(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """How each vendor should look in the facilities system: active unless a source objects."""
-    return Hub(spark, input_dir, settings, keep=[VENDOR_CLASSES.name]).desired_vendors
+    hub = Hub(spark, input_dir, settings, keep=[VENDOR_CLASSES.name])
+    return hub.desired_vendors.drop(*vendors.MESSAGE_DETAILS)
 
 
 def building_area_totals(

@@ -20,16 +20,34 @@ REQUIRED_SETTINGS = {
     # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Applied only where the session has no value of its own.
+PREFERRED_SETTINGS = {
+    # Reading JSON costs much CPU per shuffled byte, so small shuffles keep several partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+# These cut planning time, but can be chosen only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 CONCURRENT_JOBS = 16
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `REQUIRED_SETTINGS`. Every job does this; call it before using operators directly."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the runtime settings. Every job does this; call it before using operators directly."""
+    unset = {k: v for k, v in PREFERRED_SETTINGS.items() if spark.conf.get(k, None) is None}
+    for name, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(name, value)
     return spark
 
 
+def start(name: str) -> SparkSession:
+    """The running session, or a new one on whatever cluster spark-submit has named."""
+    builder = SparkSession.builder.appName(f"estatehub {name}").config(map=STARTUP_SETTINGS)
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
     tasks = list(tasks)

@@ -17,7 +17,7 @@ def last_changes(log: DataFrame) -> DataFrame:
     Deletes are kept, so that an older change that is replayed later cannot revive the row.
     """
     flat = log.select("source_table", "id_", "lsn", "op", "row_image.*")
-    return best_per_key(flat, ["source_table", "id_"], F.desc("lsn"))
+    return best_per_key(flat, ["id_", "source_table"], F.desc("lsn"))
 
 
 def present(latest: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from estatehub.operators.ranking import best_per_key, first_per_group
 from estatehub.session import concurrently
 from estatehub.settings import Settings
 from estatehub.storage.folders import cached
+from estatehub.storage.tables import TableGroup
 from estatehub.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -90,7 +91,7 @@ def current_entities(export: DataFrame, datasets: Sequence[str] | None = None) -
     if datasets is not None:
         export = export.where(F.col("dataset").isin(*datasets))
     order = F.desc_nulls_last("version_at"), "update_no"
-    latest = best_per_key(export.where("deleted IS NOT TRUE"), ["dataset", "entity_id"], *order)
+    latest = best_per_key(export.where("deleted IS NOT TRUE"), ["entity_id", "dataset"], *order)
     entity = trees.cleaned("entity").alias("entity")
     return latest.select("dataset", "entity_id", "update_no", entity)
 
@@ -147,6 +148,11 @@ def keyed_payloads(entities: DataFrame) -> DataFrame:
     )
 
 
+def payload_tables(run: Workspace) -> TableGroup:
+    """The backfilled payloads per topic. A refresh uses them for keys that have had no webhook."""
+    return run.store.tables("staging/legacy_payloads", by="dataset", key=["entity_key"])
+
+
 def refusals(keyed: DataFrame) -> DataFrame:
     """Per dataset with missing keys, their number and a few ids to start looking at."""
     keyless = keyed.where("entity_key IS NULL").select("dataset", "entity_id")
@@ -168,7 +174,7 @@ def legacy_backfill_payloads(
     result has the loaded rows, and one 'aborted' row for each refused dataset.
     """
     run = Workspace(spark, input_dir, settings)
-    tables = run.store.tables("staging/legacy_payloads", by="dataset", key=["entity_key"])
+    tables = payload_tables(run)
     entities = current_entities(run.inputs.table("legacy_entities"), list(PAYLOAD_KEYS))
     with cached(keyed_payloads(entities)) as keyed:
         refused = run.store.table("quarantine/legacy_payloads").replace(refusals(keyed)).read()
@@ -176,7 +182,7 @@ def legacy_backfill_payloads(
         for row in aborted:
             logger.error("%s not loaded: %d keys are missing, as for %s", *row)
         is_loaded = ~F.col("dataset").isin([row.dataset for row in aborted])
-        winners = best_per_key(keyed.where(is_loaded), ["dataset", "entity_key"], F.desc("update_no"))
+        winners = best_per_key(keyed.where(is_loaded), ["entity_key", "dataset"], F.desc("update_no"))
         tables.replace(winners.drop("update_no"))
     loaded = tables.read(_PAYLOAD_SCHEMA).where(is_loaded)
     return (

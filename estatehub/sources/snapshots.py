@@ -137,10 +137,15 @@ def sync(run: Workspace, poll: Poll) -> DataFrame:
         accounts = _accounts(_histories(sightings, poll.key, runs), runs, done)
         quarantine = run.store.table(f"quarantine/{poll.name}", ["run_no", "fetch_order"])
         log = run.store.table(f"logs/polls/{poll.name}", ["run_no"])
-        concurrently(run.spark, [lambda: quarantine.upsert(refused), lambda: log.upsert(accounts)])
-
-        last_run = runs[-1].run_no if runs else None
-        return table.replace(_reconciled(sightings, poll.key, runs), mark=last_run).read()
+        reconciled = _reconciled(sightings, poll.key, runs)
+        writes = [
+            lambda: table.draft(reconciled),
+            lambda: quarantine.upsert(refused),
+            lambda: log.upsert(accounts),
+        ]
+        draft, *_ = concurrently(run.spark, writes)
+    last_run = runs[-1].run_no if runs else None
+    return table.commit_content(draft, reconciled.schema, mark=last_run).read()
 
 
 def _loadable(fetched: DataFrame, runs: Sequence[Run]) -> DataFrame:

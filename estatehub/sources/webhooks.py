@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.functions import documents
-from estatehub.functions.fields import flag, otherwise, shred
+from estatehub.functions.fields import Node, flag, json_text, otherwise, parsed, shred, text
 from estatehub.functions.keys import ID_PATTERN
 from estatehub.operators.ranking import best_per_key
 from estatehub.settings import Settings
@@ -32,31 +32,40 @@ STAGED_SCHEMA = """
 """
 REJECTION_COLUMNS = ("seq", "topic", "entity_key", "received_at", "reason")
 
+_DOCUMENT = Node("document", documents.FRAMED_ROOT)
+
+
+def from_envelopes(requests: DataFrame, topic: str, key_field: str) -> DataFrame:
+    """Requests whose ``body`` is ``{"<key_field>": …, "payload": …}``, in the request log's columns.
+
+    This is for listeners that land bodies as they come. It works on batches and streams alike.
+    """
+    layout = {"entity_key": text(key_field), "payload": json_text("payload")}
+    return shred(requests.withColumn("topic", F.lit(topic)), "body", layout)
+
+
+def _with_document(requests: DataFrame) -> DataFrame:
+    """Add the parsed payload as ``document``, taken out of its string if it was encoded twice."""
+    decoded = documents.decoded_once("payload")
+    return parsed(requests, f"IF(topic IN {DOUBLE_ENCODING_TOPICS}, {decoded}, payload)", "document")
+
 
 def screened(events: DataFrame, secret: str) -> DataFrame:
     """The requests without their signature, and in ``reason`` why one is refused, if it is.
 
-    Signatures are compared by digest, which keeps the secret out of plans and logs.
+    Signatures are compared by digest, which keeps the secret out of plans and logs. The parsed
+    ``document`` stays with the row, so that no later step has to parse the payload again.
     """
     digest = hashlib.sha256(secret.encode()).hexdigest()
     good_key = f"IF(topic IN {ID_TOPICS}, entity_key RLIKE r'{ID_PATTERN}', entity_key != '')"
-    holds_object = documents.is_object("payload") | (
-        F.expr(f"topic IN {DOUBLE_ENCODING_TOPICS}") & documents.is_object("_decoded")
-    )
-    reason = (
-        F.when(F.expr(f"NOT sha2(signature, 256) <=> '{digest}'"), "bad_signature")
-        .when(F.expr(f"{good_key} IS NOT TRUE"), "bad_key")
-        .when(~holds_object, "bad_payload")
+    return _with_document(events).selectExpr(
+        "* EXCEPT (signature)",
+        f"""
+        CASE WHEN NOT sha2(signature, 256) <=> '{digest}' THEN 'bad_signature'
+             WHEN {good_key} IS NOT TRUE THEN 'bad_key'
+             WHEN NOT {_DOCUMENT.is_object()} THEN 'bad_payload' END AS reason
+        """,
     )
-    decoded = events.withColumn("_decoded", documents.decoded_once("payload"))
-    return decoded.withColumn("reason", reason).drop("signature", "_decoded")
-
-
-def accepted(events: DataFrame, secret: str, topic: str | None = None) -> DataFrame:
-    """The requests that may reach staging, of one topic or of all."""
-    if topic is not None:
-        events = events.where(F.col("topic") == topic)
-    return screened(events, secret).where("reason IS NULL").drop("reason")
 
 
 def rejected(screened_events: DataFrame) -> DataFrame:
@@ -64,31 +73,31 @@ def rejected(screened_events: DataFrame) -> DataFrame:
     return screened_events.where("reason IS NOT NULL").select(*REJECTION_COLUMNS).distinct()
 
 
-def staged(accepted_events: DataFrame) -> DataFrame:
-    """The last arrival per topic and key, unchanged, with ``is_deleted`` for tombstones."""
-    last = best_per_key(accepted_events, ["topic", "entity_key"], F.desc("seq")).select(
-        "topic",
-        "entity_key",
-        "seq",
-        "received_at",
-        "payload",
-        documents.decoded_once("payload").alias("document"),
+def last_arrivals(screened_events: DataFrame) -> DataFrame:
+    """The last accepted request per topic and key, and each refused one once, without payload."""
+    refused_stay_apart = F.expr("IF(reason IS NULL, NULL, seq)")
+    storable = screened_events.selectExpr(
+        "* EXCEPT (payload, document)",
+        "IF(reason IS NULL, payload, NULL) AS payload",
+        f"{TOMBSTONE(_DOCUMENT)} AS is_deleted",
     )
-    return shred(last, "document", {"is_deleted": TOMBSTONE})
+    return best_per_key(storable, ["entity_key", "topic", refused_stay_apart], F.desc("seq"))
 
 
-def readable(rows: DataFrame, topic: str) -> DataFrame:
-    """One topic's accepted rows as marts take them: typed key, payload encoded just once."""
+def _with_typed_key(requests: DataFrame, topic: str) -> DataFrame:
     key = "try_cast(entity_key AS BIGINT)" if topic in ID_TOPICS else "entity_key"
-    rows = rows.selectExpr(f"{key} AS entity_key", "seq", "received_at", "payload")
-    if topic in DOUBLE_ENCODING_TOPICS:
-        return rows.withColumn("payload", documents.decoded_once("payload"))
-    return rows
+    return requests.selectExpr(f"{key} AS entity_key", "seq", "received_at", "payload", "document")
+
+
+def from_staging(staged: DataFrame, topic: str) -> DataFrame:
+    """A topic's staging table in the same columns as `current`."""
+    return _with_typed_key(_with_document(staged), topic)
 
 
 def versions(events: DataFrame, secret: str, topic: str) -> DataFrame:
-    """Every accepted webhook of a topic, made `readable`."""
-    return readable(accepted(events, secret, topic), topic)
+    """Every accepted webhook of a topic, with a typed ``entity_key`` and its ``document``."""
+    requests = screened(events.where(F.col("topic") == topic), secret)
+    return _with_typed_key(requests.where("reason IS NULL"), topic)
 
 
 def current(events: DataFrame, secret: str, topic: str) -> DataFrame:

@@ -114,7 +114,7 @@ def shared_scratch(spark: SparkSession) -> Folder:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Folder(spark, configured) / "estatehub"
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return Folder(spark, _local_scratch())
 

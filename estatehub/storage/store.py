@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_TABLE_AREAS = ("staging", "entities", "feeds", "destinations", "quarantine", "state", "logs")
 
 
 class BatchLog:
@@ -52,6 +53,10 @@ class BatchLog:
     def read(self, schema: StructType | str) -> DataFrame:
         return self.folder.scan(schema, *self.folder.names())
 
+    def stream(self, schema: StructType | str) -> DataFrame:
+        """The batches as a stream, including those that are yet to be appended."""
+        return self.folder.spark.readStream.schema(schema).parquet((self.folder / "batch=*").path)
+
 
 class Store:
     """Everything that the hub writes, under one root.
@@ -91,3 +96,14 @@ class Store:
         edition = editions / f"{int(max(editions.names(), default=0)) + 1:06}"
         draft.move_to(edition)
         return edition.path
+
+    def unused_folders(self, keep_versions: int) -> Iterator[Folder]:
+        """What housekeeping may delete while no job runs. The hub never deletes earlier runs' data."""
+        waiting = [self.root / area for area in _TABLE_AREAS]
+        while waiting:
+            folder = waiting.pop()
+            names = [name for name in folder.names() if not name.startswith("batch=")]
+            if "versions" in names:
+                yield from KeyedTable(folder).unused_folders(keep_versions)
+            else:
+                waiting += [folder / name for name in names if not (folder / name).is_file()]

@@ -11,7 +11,8 @@ from __future__ import annotations
 import dataclasses
 import functools
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from estatehub.operators.changes import changes
 from estatehub.operators.joins import with_key_in, without_key_in
 from estatehub.operators.ranking import best_per_key
+from estatehub.session import concurrently
 from estatehub.storage.folders import Folder
 
 CHANGE = "_change"
@@ -35,15 +37,16 @@ MAX_CHANGE_SHARE = 0.25
 class Version:
     """One commit.
 
-    `added` is the change folder that it wrote, if any, and `is_net` says that this holds exactly
-    what changed. `mark` is the writer's own note of how far its input had come.
+    `added` lists the folders that hold all that it changed, and is None if it replaced other
+    content. `is_net` says that they hold exactly the changes, each with its kind.
+    `mark` is the writer's own note of how far its input had come.
     """
 
     number: int = 0
     schema: dict | None = None
     base: Sequence[str] = ()
     changes: Sequence[str] = ()
-    added: Sequence[str] = ()
+    added: Sequence[str] | None = ()
     is_net: bool = False
     mark: int | None = None
 
@@ -94,11 +97,9 @@ class KeyedTable:
             return self._change_rows(last.added).drop(_WRITTEN_IN)
         return changes(self.read_version(number), self._rows(last), self.key, CHANGE)
 
-    def touched_since(self, number: int) -> DataFrame:
-        """Like `changes_since`, but cheaper, as it may include rows that changed nothing."""
-        if number == self.version.number - 1 and self.version.added:
-            return self._change_rows(self.version.added)
-        return self.changes_since(number)
+    def last_added(self) -> DataFrame:
+        """The rows that the last commit wrote or deleted. Of an upsert, some may have lost."""
+        return self._change_rows(self.version.added)
 
     def upserts_since(self, number: int) -> DataFrame:
         """The rows that are new or changed after version `number`."""
@@ -111,13 +112,13 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> KeyedTable:
         """Make `rows` the whole content."""
-        return self._commit_base(self._write(rows), rows.schema, mark)
+        return self.commit_content(self.draft(rows), rows.schema, mark)
 
-    def upsert(self, rows: DataFrame, mark: int | None = None) -> KeyedTable:
+    def upsert(self, rows: DataFrame) -> KeyedTable:
         """Insert or replace whole rows, given one per key. New columns widen the table."""
         if not self.exists:
-            return self.replace(rows, mark)
-        return self._commit_changes(self._write_changes(rows), rows.schema, mark)
+            return self.replace(rows)
+        return self._commit_changes(self._draft_changes(rows), rows.schema)
 
     def sync(
         self, rows: DataFrame, within: DataFrame | None = None, mark: int | None = None
@@ -132,7 +133,7 @@ class KeyedTable:
         stored = self._rows(self.version, self._widened(rows.schema))
         if within is not None:
             stored = with_key_in(stored, within)
-        written = self._write_changes(changes(stored, rows, self.key, CHANGE))
+        written = self._draft_changes(changes(stored, rows, self.key, CHANGE))
         if not self._data.scan(rows.schema, written.name).isEmpty():
             return self._commit_changes(written, rows.schema, mark, is_net=True)
         written.remove()
@@ -147,14 +148,39 @@ class KeyedTable:
         whole_rows = rows.join(stored.select(*self.key, *unsent), self.key, "left")
         return self.sync(whole_rows, within=rows.select(*self.key))
 
-    def adopt(self, written: Folder, schema: StructType, replace: bool) -> None:
-        """Take over a folder of rows that is already written, as an upsert or as new content."""
+    def draft(self, rows: DataFrame) -> Folder:
+        """Write rows beside the table without making them part of it yet."""
         target = self._data.new_child("rows")
-        written.move_to(target)
+        rows.write.parquet(target.path)
+        return target
+
+    def commit_content(self, draft: Folder, schema: StructType, mark: int | None) -> KeyedTable:
+        """Make a `draft` the whole content."""
+        is_first = not self.exists
+        return self._commit(
+            Version(
+                schema=schema.jsonValue(),
+                base=[draft.name],
+                added=[draft.name] if is_first else None,
+                mark=mark,
+            )
+        )
+
+    def adopt(self, written: Folder, schema: StructType, replace: bool) -> None:
+        """Take over rows that lie written elsewhere: as new content, or as a sequenced upsert."""
+        draft = self._data.new_child("rows")
+        written.move_to(draft)
         if replace or not self.exists:
-            self._commit_base(target, schema, None)
+            self.commit_content(draft, schema, mark=None)
         else:
-            self._commit_changes(target, schema, None)
+            self._commit_changes(draft, schema)
+
+    def unused_folders(self, keep_versions: int) -> list[Folder]:
+        """The data folders that none of the last versions reads, abandoned drafts included."""
+        first = max(self.version.number - max(keep_versions, 1), 0) + 1
+        kept = map(self._load, range(first, self.version.number + 1))
+        used = {name for version in kept for name in (*version.base, *version.changes)}
+        return [self._data / name for name in self._data.names() if name not in used]
 
     def _rows(self, version: Version, schema: StructType | None = None) -> DataFrame:
         base = self._data.scan(schema or self.schema, *version.base)
@@ -178,20 +204,12 @@ class KeyedTable:
         stored = self.schema
         return StructType([*stored, *(f for f in schema if f.name not in stored.fieldNames())])
 
-    def _write(self, rows: DataFrame) -> Folder:
-        target = self._data.new_child("rows")
-        rows.write.parquet(target.path)
-        return target
-
-    def _write_changes(self, rows: DataFrame) -> Folder:
+    def _draft_changes(self, rows: DataFrame) -> Folder:
         number = F.lit(self.version.number + 1).cast("long")
-        return self._write(rows.withColumn(_WRITTEN_IN, number))
-
-    def _commit_base(self, written: Folder, schema: StructType, mark: int | None) -> KeyedTable:
-        return self._commit(Version(schema=schema.jsonValue(), base=[written.name], mark=mark))
+        return self.draft(rows.withColumn(_WRITTEN_IN, number))
 
     def _commit_changes(
-        self, written: Folder, schema: StructType, mark: int | None, is_net: bool = False
+        self, written: Folder, schema: StructType, mark: int | None = None, is_net: bool = False
     ) -> KeyedTable:
         base, earlier = self._compacted()
         return self._commit(
@@ -210,8 +228,8 @@ class KeyedTable:
         if len(earlier) < MAX_CHANGE_FOLDERS:
             return base, earlier
         if self._size(earlier) > MAX_CHANGE_SHARE * self._size(base):
-            return [self._write(self.read()).name], []
-        return base, [self._write(self._newest(self._change_rows(earlier))).name]
+            return [self.draft(self.read()).name], []
+        return base, [self.draft(self._newest(self._change_rows(earlier))).name]
 
     def _size(self, names: Sequence[str]) -> int:
         return sum((self._data / name).size() for name in names)
@@ -235,7 +253,6 @@ class TableGroup:
         self.folder = folder
         self.by = by
         self._open = functools.partial(KeyedTable, key=key, sequence=sequence)
-        self._is_sequenced = sequence is not None
 
     def table(self, name: str) -> KeyedTable:
         return self._open(self.folder / f"table={name}")
@@ -247,17 +264,29 @@ class TableGroup:
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, given one per table and key. Repeating this after a stop does no harm."""
-        if not self._is_sequenced:
-            raise ValueError("a group needs a sequence column to tell which row is newer")
-        self._distribute(rows, replace=False)
+        with self.landed(rows) as landing:
+            self.adopt(landing, rows.schema)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace each table that `rows` has rows for. The others keep their content."""
-        self._distribute(rows, replace=True)
+        with self.landed(rows) as landing:
+            self.adopt(landing, rows.schema, replace=True)
 
-    def _distribute(self, rows: DataFrame, replace: bool) -> None:
+    @contextmanager
+    def landed(self, rows: DataFrame, *split_first_by: str) -> Iterator[Folder]:
+        """Write rows to a temporary folder with one subfolder per table, ready to `adopt`."""
         landing = self.folder.new_child("_landing")
-        rows.withColumn("table", F.col(self.by)).write.partitionBy("table").parquet(landing.path)
-        for name in list(landing.names()):
-            self._open(self.folder / name).adopt(landing / name, rows.schema, replace)
-        landing.remove()
+        try:
+            writer = rows.withColumn("table", F.col(self.by)).write
+            writer.partitionBy(*split_first_by, "table").parquet(landing.path)
+            yield landing
+        finally:
+            landing.remove()
+
+    def adopt(self, landing: Folder, schema: StructType, replace: bool = False) -> None:
+        """Commit each subfolder of a `landed` folder to its table."""
+
+        def commit(name: str) -> None:
+            self._open(self.folder / name).adopt(landing / name, schema, replace)
+
+        concurrently(landing.spark, (functools.partial(commit, name) for name in landing.names()))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estatehub.marts.customers import pushed_contacts
 from estatehub.operators.joins import with_key_in
-from estatehub.session import concurrently
 from estatehub.settings import Settings
 from estatehub.sources import cdc, webhooks
 from estatehub.storage.folders import cached
@@ -19,14 +19,14 @@ from estatehub.workspace import Workspace
 def stage_webhooks(run: Workspace) -> TableGroup:
     """Work new requests into one table per topic, and refused ones into ``quarantine/webhooks``."""
     topics = run.store.tables("staging/webhooks", by="topic", key=["entity_key"], sequence="seq")
-    quarantine = run.store.table("quarantine/webhooks", ["seq"])
+    quarantine = run.store.tables("quarantine/webhooks", by="topic", key=["seq"], sequence="seq")
 
     def stage(batch: DataFrame, _number: int) -> None:
-        with cached(batch):
-            current = webhooks.staged(batch.where("reason IS NULL"))
-            refused = webhooks.rejected(batch)
-            writes = [lambda: topics.upsert(current), lambda: quarantine.upsert(refused)]
-            concurrently(run.spark, writes)
+        rows = webhooks.last_arrivals(batch)
+        # Both kinds of request go out in one write, so the batch is read and parsed once.
+        with topics.landed(rows.selectExpr("*", "reason IS NULL AS accepted"), "accepted") as landing:
+            topics.adopt(landing / "accepted=true", StructType.fromDDL(webhooks.STAGED_SCHEMA))
+            quarantine.adopt(landing / "accepted=false", webhooks.rejected(rows).schema)
 
     requests = webhooks.screened(read_stream(run, "webhook_events"), run.settings.webhook_secret)
     for_each_batch(run, "webhooks", requests, stage)

@@ -26,6 +26,22 @@ from estatehub.workspace import Workspace
 
 OPEN_TASK_TOTALS = Table("projects", "open_task_totals", ["assignee"])
 
+_CLAIM = ("contact_id", "kundenummer")
+
+
+def affected_numbers(arrived: DataFrame, polled: DataFrame, holders: DataFrame) -> DataFrame:
+    """The customer numbers that newly arrived contacts held, state, or may fall back to."""
+    known = holders.select(*_CLAIM).union(polled.select(*_CLAIM))
+    claims = with_key_in(known, arrived.select("contact_id")).union(arrived.select(*_CLAIM))
+    return claims.select("kundenummer").dropna().distinct()
+
+
+def contacts_with_number(numbers: DataFrame, pushed: DataFrame, polled: DataFrame) -> DataFrame:
+    """The merged contacts that have one of the numbers, without merging all the others."""
+    claims = pushed.select(*_CLAIM).union(polled.select(*_CLAIM))
+    ids = with_key_in(claims, numbers).select("contact_id")
+    return with_key_in(merged_contacts(with_key_in(pushed, ids), with_key_in(polled, ids)), numbers)
+
 
 def customer_feed_maintained(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
@@ -46,21 +62,12 @@ def customer_feed_maintained(
     def typed(rows: DataFrame) -> DataFrame:
         return pushed_side(pushed_contacts(rows), "seq")
 
-    def contacts_among(ids: DataFrame) -> DataFrame:
-        return merged_contacts(with_key_in(pushed.read(), ids), with_key_in(polled, ids))
-
     def absorb(batch: DataFrame, _number: int) -> None:
-        before = pushed.version.number
         pushed.upsert(typed(best_per_key(batch, ["entity_key"], F.desc("seq"))))
-        touched = pushed.touched_since(before).select("contact_id")
-        held = with_key_in(holders.read(), touched).select("kundenummer")
-        claimed = contacts_among(touched).select("kundenummer").dropna()
         with scratch_folder(spark) as scratch:
-            numbers = scratch.keep(held.union(claimed).distinct())
-            claims = pushed.read().unionByName(polled, allowMissingColumns=True)
-            rivals = contacts_among(with_key_in(claims, numbers).select("contact_id"))
-            fresh = number_holders(with_key_in(rivals, numbers), with_key_in(erp, numbers))
-            holders.sync(fresh, within=numbers)
+            numbers = scratch.keep(affected_numbers(pushed.last_added(), polled, holders.read()))
+            rivals = contacts_with_number(numbers, pushed.read(), polled)
+            holders.sync(number_holders(rivals, with_key_in(erp, numbers)), within=numbers)
         follow(hub, MANAGER_TABLE, holders, one_per_id)
 
     pushed.create(typed(versions).schema)

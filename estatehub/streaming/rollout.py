@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.feeds.documents import ENVELOPE_TABLE, envelope_states
-from estatehub.functions.documents import canonical
 from estatehub.marts.documents import live_envelopes
 from estatehub.operators.joins import lookup, union_tagged
 from estatehub.operators.ranking import best_per_key, with_previous
@@ -16,33 +16,40 @@ from estatehub.settings import Settings
 from estatehub.sinks.destinations import MESSAGE_SCHEMA, Topic
 from estatehub.sources import webhooks
 from estatehub.storage.folders import cached, scratch_folder
+from estatehub.storage.tables import CHANGE
 from estatehub.streaming.runner import follow, for_each_batch, read_stream
 from estatehub.workspace import Workspace
 
 LEASE_TOPIC = Topic("leasing", "leases", ["entity_key"])
 
 
-def stream_envelopes(run: Workspace, name: str = "all", received: str = "true") -> int:
-    """Ingest the envelope webhooks that meet `received`, and deliver unless paused.
+class EnvelopeStream:
+    """The envelope feed as a stream. A new instance is a restart from what the store holds."""
 
-    Returns the version that the destination has reached.
-    """
-    envelopes = run.store.table("state/envelopes", ["envelope_id"], sequence="seq")
+    def __init__(self, run: Workspace):
+        self.run = run
+        self.envelopes = run.store.table("state/envelopes", ["envelope_id"], sequence="seq")
 
-    def build(current: DataFrame) -> DataFrame:
-        return envelope_states(live_envelopes(current.withColumnRenamed("envelope_id", "entity_key")))
+    def ingest(self, name: str, received: Column) -> int:
+        """Work off the webhooks that meet `received`, delivering after each batch unless paused."""
+        events = read_stream(self.run, "webhook_events").where(received)
+        versions = webhooks.versions(events, self.run.settings.webhook_secret, "envelope")
+        for_each_batch(self.run, f"envelopes/{name}", versions, self._absorb)
+        return self.deliver()
+
+    def deliver(self) -> int:
+        """Send what the destination lacks, unless it is paused, and return its version."""
+        follow(self.run, ENVELOPE_TABLE, self.envelopes, self._states)
+        return ENVELOPE_TABLE.state(self.run.store).version.number
 
-    def absorb(batch: DataFrame, _number: int) -> None:
+    def _absorb(self, batch: DataFrame, _number: int) -> None:
         latest = best_per_key(batch, ["entity_key"], F.desc("seq"))
-        envelopes.upsert(latest.selectExpr("entity_key AS envelope_id", "seq", "payload"))
-        follow(run, ENVELOPE_TABLE, envelopes, build)
+        self.envelopes.upsert(latest.selectExpr("entity_key AS envelope_id", "seq", "document"))
+        self.deliver()
 
-    if received != "false":
-        events = read_stream(run, "webhook_events").where(received)
-        versions = webhooks.versions(events, run.settings.webhook_secret, "envelope")
-        for_each_batch(run, f"envelopes/{name}", versions, absorb)
-    follow(run, ENVELOPE_TABLE, envelopes, build)
-    return ENVELOPE_TABLE.state(run.store).version.number
+    @staticmethod
+    def _states(current: DataFrame) -> DataFrame:
+        return envelope_states(live_envelopes(current.withColumnRenamed("envelope_id", "entity_key")))
 
 
 def feed_pause_resume(
@@ -58,26 +65,30 @@ def feed_pause_resume(
     written to the destination; 'catch_up' then sends only the net changes.
     """
     run = Workspace(spark, input_dir, settings)
-    running = dataclasses.replace(run.settings, store_dir=run.store.root.path, trigger_interval=None)
-    paused = dataclasses.replace(running, paused=running.paused | {ENVELOPE_TABLE.system})
+    if ENVELOPE_TABLE.is_paused(run):
+        raise ValueError(f"{ENVELOPE_TABLE.system} is paused already, so it cannot be resumed here")
     receipts = run.store.root / "logs" / "envelope_deliveries"
-
-    def phase(name: str, received: str) -> int:
-        """Deliver once under `name`. In later runs the phase only ingests rows that came late."""
-        is_due = not (receipts / name).exists()
-        restarted = Workspace(spark, input_dir, running if is_due else paused)
-        version = stream_envelopes(restarted, name, received)
-        if is_due:
+    received = F.col("received_at")
+
+    def restart(paused: bool) -> EnvelopeStream:
+        switches = frozenset({ENVELOPE_TABLE.system} if paused else ())
+        choices = dataclasses.replace(
+            run.settings, store_dir=run.store.root.path, paused=switches, trigger_interval=None
+        )
+        return EnvelopeStream(Workspace(spark, input_dir, choices))
+
+    def deliver_once(name: str, step: Callable[[EnvelopeStream], int]) -> int:
+        """A later run repeats the step only to ingest late rows, and keeps the first version."""
+        is_done = (receipts / name).exists()
+        version = step(restart(paused=is_done))
+        if not is_done:
             receipts.write_text(name, str(version))
         return int(receipts.read_text(name))
 
-    initial = phase("initial", f"received_at < '{paused_from}'")
-    during_pause = f"received_at >= '{paused_from}' AND received_at < '{paused_until}'"
-    stream_envelopes(Workspace(spark, input_dir, paused), "paused", during_pause)
-    caught_up = phase("catch_up", "false")
-    final = stream_envelopes(
-        Workspace(spark, input_dir, running), "final", f"received_at >= '{paused_until}'"
-    )
+    initial = deliver_once("initial", lambda feed: feed.ingest("initial", received < paused_from))
+    restart(paused=True).ingest("paused", (received >= paused_from) & (received < paused_until))
+    caught_up = deliver_once("catch_up", EnvelopeStream.deliver)
+    final = restart(paused=False).ingest("final", received >= paused_until)
 
     table = ENVELOPE_TABLE.state(run.store)
     deliveries = {
@@ -85,9 +96,9 @@ def feed_pause_resume(
         "catch_up": table.changes_since(initial, caught_up),
         "final": table.changes_since(caught_up, final),
     }
-    values = (f"IF(_change = 'delete', NULL, {c}) AS {c}" for c in ("name", "completed", "expired"))
+    values = (f"IF({CHANGE} = 'delete', NULL, {c}) AS {c}" for c in ("name", "completed", "expired"))
     return union_tagged("delivery", deliveries).selectExpr(
-        "delivery", "envelope_id", "_change AS change", *values
+        "delivery", "envelope_id", f"{CHANGE} AS change", *values
     )
 
 
@@ -128,7 +139,8 @@ def lease_feed_without_backfill(
     events = read_stream(run, "webhook_events")
     leases = webhooks.versions(events, run.settings.webhook_secret, "lease")
     if not LEASE_TOPIC.is_paused(run):
-        digested = leases.withColumn("digest", F.sha2(canonical("payload"), 256))
+        # A variant is written with sorted names, no white space and uniform escapes.
+        digested = leases.selectExpr("* EXCEPT (document)", "sha2(to_json(document), 256) AS digest")
         for_each_batch(run, "leases", digested, send)
     return topic.read(MESSAGE_SCHEMA).selectExpr(
         "sequence AS seq", "key AS entity_key", "value AS payload"

@@ -51,18 +51,18 @@ def follow(
     """Bring a destination up to ``build(upstream)`` by recomputing only the keys that changed.
 
     The destination's key must be part of the upstream key, and `build` must work key by key.
-    The destination notes which upstream version it reflects, so this also makes up for batches
-    that it missed while it was paused or the job was down.
+    The destination notes which upstream version it reflects. If it has missed more than the last
+    one, as after a pause, it is compared with the whole result instead.
     """
     if destination.is_paused(run) or not upstream.exists:
         return
     table = destination.state(run.store)
     done, latest = table.version.mark, upstream.version.number
-    if done is None:
-        table.sync(build(upstream.read()), mark=latest)
-    elif done < latest:
-        touched = upstream.touched_since(done).select(*destination.key)
+    if done == latest - 1 and upstream.version.added is not None:
+        touched = upstream.last_added().select(*destination.key)
         table.sync(build(with_key_in(upstream.read(), touched)), within=touched, mark=latest)
+    elif done != latest:
+        table.sync(build(upstream.read()), mark=latest)
     destination.forward(run, table)
 
 
