@@ -84,6 +84,11 @@ def last_arrivals(screened_events: DataFrame) -> DataFrame:
     return best_per_key(storable, ["entity_key", "topic", refused_stay_apart], F.desc("seq"))
 
 
+def _of_topic(requests: DataFrame, topic: str) -> DataFrame:
+    """With the topic as a constant, the optimizer drops the rules that concern other topics."""
+    return requests.where(F.col("topic") == topic).withColumn("topic", F.lit(topic))
+
+
 def _with_typed_key(requests: DataFrame, topic: str) -> DataFrame:
     key = "try_cast(entity_key AS BIGINT)" if topic in ID_TOPICS else "entity_key"
     return requests.selectExpr(f"{key} AS entity_key", "seq", "received_at", "payload", "document")
@@ -91,12 +96,12 @@ def _with_typed_key(requests: DataFrame, topic: str) -> DataFrame:
 
 def from_staging(staged: DataFrame, topic: str) -> DataFrame:
     """A topic's staging table in the same columns as `current`."""
-    return _with_typed_key(_with_document(staged), topic)
+    return _with_typed_key(_with_document(_of_topic(staged, topic)), topic)
 
 
 def versions(events: DataFrame, secret: str, topic: str) -> DataFrame:
     """Every accepted webhook of a topic, with a typed ``entity_key`` and its ``document``."""
-    requests = screened(events.where(F.col("topic") == topic), secret)
+    requests = screened(_of_topic(events, topic), secret)
     return _with_typed_key(requests.where("reason IS NULL"), topic)
 
 

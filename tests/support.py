@@ -14,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,6 +54,10 @@ class Site:
         self._files = itertools.count()
         self._seq = itertools.count(1000)
 
+    def new_input(self) -> None:
+        """Go on with empty inputs and the same store, as when a new poll replaces the last."""
+        self.input_dir = self.input_dir.with_name(f"input-{next(self._files)}")
+
     def land(self, table: str, *rows: dict) -> None:
         """Add one file to an input. Streams take files in the order in which they were landed."""
         number = next(self._files)
@@ -159,3 +164,32 @@ def spark_settings(spark, settings: dict):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def frame(spark, schema: str, *rows) -> DataFrame:
+    """A small DataFrame. A row of one column may be given as its bare value."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    tuples = (row if isinstance(row, tuple) else (row,) for row in rows)
+    records = [dict(zip(layout.names, row, strict=True)) for row in tuples]
+    return spark.createDataFrame(pa.Table.from_pylist(records, layout))
+
+
+def evaluate(spark, expression, cases, data_type: str = "string") -> dict:
+    """What an expression over the column ``x`` gives for each of the cases."""
+    rows = frame(spark, f"x {data_type}", *cases).select("x", expression.alias("y"))
+    return {row["x"]: row["y"] for row in dicts(rows)}
+
+
+@contextmanager
+def crash_before(monkeypatch, owner, method: str, when=lambda *args: True):
+    """Expect the block to fail at the first call of a method whose arguments satisfy `when`."""
+    original = getattr(owner, method)
+
+    def guarded(*args, **kwargs):
+        if when(*args):
+            raise RuntimeError("made-up crash")
+        return original(*args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(owner, method, guarded)
+        yield
