@@ -10,8 +10,6 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
-
 from estatehub.jobs import all_jobs
 from estatehub.plans import catalog
 from estatehub.plans.hub import Hub

@@ -5,13 +5,13 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.delivery.routing import UNDELIVERABLE, routed
 from estatehub.delivery.sending import RecordedSender, Sender, send_in_order
 from estatehub.delivery.shaping import shaped
-from estatehub.delivery.subscriptions import SUBSCRIPTIONS, VENDOR_WRITEBACK, Subscription
+from estatehub.delivery.subscriptions import SUBSCRIPTIONS, VENDOR_WRITEBACK, Subscription, setting
 from estatehub.feeds.vendors import WRITEBACK, WRITEBACK_TOPIC
 from estatehub.operators.joins import lookup, without_key_in
 from estatehub.operators.ranking import best_per_key
@@ -36,27 +36,23 @@ def requests(messages: DataFrame, subscriptions: Sequence[Subscription]) -> Data
 
     A subscription that nobody configured is posted as it is, to a path of its own name.
     """
-
-    def setting(name: str) -> Column:
-        choices = (F.when(F.col("subscription") == s.name, getattr(s, name)) for s in subscriptions)
-        return F.coalesce(*choices, F.lit(None))
-
     reshaping = {each.name: each for each in subscriptions if each.reshapes}
-    rows = routed(messages.where(~F.col("subscription").isin(*reshaping)), subscriptions)
-    rows = rows.withColumns({"path": F.coalesce(setting("path"), "subscription"), "request": "body"})
+    plain = routed(messages.where(~F.col("subscription").isin(*reshaping)), subscriptions)
+    path = setting(subscriptions, "path", default=F.col("subscription"))
+    rows = plain.withColumns({"path": path, "request": F.col("body")})
     for name, subscription in reshaping.items():
         own = routed(messages.where(F.col("subscription") == name), [subscription])
         rows = rows.unionByName(shaped(own, subscription))
     held_as = (
-        F.when(F.expr(f"route IN {UNDELIVERABLE}"), "error")
-        .when(F.expr("route = 'deleted'"), "skipped")
-        .when(~setting("enabled"), "disabled")
+        F.when(F.col("route").isin(*UNDELIVERABLE), "error")
+        .when(F.col("route") == "deleted", "skipped")
+        .when(~setting(subscriptions, "enabled"), "disabled")
     )
     return rows.withColumns(
         {
             "held_as": held_as,
-            "method": F.coalesce(setting("method"), F.lit("POST")),
-            "suppress_unchanged": setting("suppress_unchanged"),
+            "method": setting(subscriptions, "method", default=F.lit("POST")),
+            "suppress_unchanged": setting(subscriptions, "suppress_unchanged"),
             "digest": F.sha2("body", 256),
         }
     ).drop("members", "route")
@@ -71,11 +67,12 @@ def send(prepared: DataFrame, last_sent: DataFrame, sender: Sender) -> DataFrame
     """
     stored = last_sent.selectExpr(*LANE, "digest AS stored_digest")
     own_lane_if_held = F.expr("IF(held_as IS NULL, NULL, message_id)")
+    send_partition = functools.partial(send_in_order, sender=sender, carried=_CARRIED)
     return (
         lookup(prepared, stored, LANE)
         .repartition(*LANE, own_lane_if_held)
         .sortWithinPartitions(*LANE, "message_id")
-        .mapInArrow(functools.partial(send_in_order, sender=sender, carried=_CARRIED), OUTCOME_SCHEMA)
+        .mapInArrow(send_partition, OUTCOME_SCHEMA)
     )
 
 

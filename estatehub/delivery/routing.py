@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatehub.delivery.subscriptions import SUBSCRIPTIONS, Subscription
+from estatehub.delivery.subscriptions import SUBSCRIPTIONS, Subscription, setting
 from estatehub.functions import documents
-from estatehub.functions.documents import as_text, member, spelling
 from estatehub.functions.fields import computed_once
+from estatehub.functions.text import is_blank
 from estatehub.settings import Settings
 from estatehub.workspace import Workspace
 
@@ -20,24 +20,29 @@ UNKNOWN_KEY = "unknown_key"
 UNDELIVERABLE = ("invalid", "no_id")
 
 
-def _per_subscription(names: Mapping[str, str | None]) -> str:
-    choices = [f"WHEN {sub!r} THEN {name!r}" for sub, name in names.items() if name]
-    return f"CASE subscription {' '.join(choices)} END" if choices else "string(NULL)"
+def _key_text(level: Column, key_fields: Column) -> Column:
+    """The value of the first key field that an object has, JSON null being ''; else null."""
 
+    def first_present(found: Column, name: Column) -> Column:
+        return F.coalesce(found, documents.spelling(level, name))
 
-def _key_holder() -> str:
-    """SQL for the object that has a key field: the message, or a ``payload`` at any depth in it."""
+    def value(name: Column) -> Column:
+        return F.when(name.isNotNull(), F.coalesce(documents.as_text(level[name]), F.lit("")))
 
-    def has_key(level: str) -> str:
-        names = f"transform(map_keys({level}), name -> lower(name))"
-        return f"arrays_overlap({names}, transform(key_fields, name -> lower(name)))"
+    return F.aggregate(key_fields, F.lit(None).cast("string"), first_present, value)
 
-    below = "try_variant_get(level['payload'], '$', 'map<string, variant>')"
-    depth_bound = "array_repeat(0, regexp_count(body, '[{]'))"
-    descent = (
-        f"aggregate({depth_bound}, members, (level, _) -> IF({has_key('level')}, level, {below}))"
-    )
-    return f"IF({has_key('members')}, members, {descent})"
+
+def _message_key(members: Column, key_fields: Column) -> Column:
+    """The key in the message itself, else in the outermost nested ``payload`` that has one."""
+
+    def descend(level: Column, _step: Column) -> Column:
+        lacks_key = _key_text(level, key_fields).isNull()
+        return F.when(lacks_key, documents.as_map(level["payload"])).otherwise(level)
+
+    # A body cannot be nested deeper than it has opening braces.
+    steps = F.array_repeat(F.lit(0), F.regexp_count("body", F.lit("[{]")))
+    nested = F.aggregate(steps, members, descend, lambda level: _key_text(level, key_fields))
+    return F.coalesce(_key_text(members, key_fields), nested, F.lit(UNKNOWN_KEY))
 
 
 def routed(messages: DataFrame, subscriptions: Sequence[Subscription] = SUBSCRIPTIONS) -> DataFrame:
@@ -46,33 +51,20 @@ def routed(messages: DataFrame, subscriptions: Sequence[Subscription] = SUBSCRIP
     The route is 'invalid' for a body that is no JSON object, 'deleted' for a tombstone, 'no_id'
     where the request's path cannot be built, and otherwise 'send'.
     """
-    key_field = _per_subscription({each.name: each.key_field for each in subscriptions})
-    id_field = _per_subscription({each.name: each.id_field for each in subscriptions})
-    parsed = computed_once(
-        messages, "members", F.when(documents.is_object("body"), documents.members("body"))
+    members, id_field = F.col("members"), setting(subscriptions, "id_field").cast("string")
+    own_key_field = setting(subscriptions, "key_field", default=F.lit(FALLBACK_KEY_FIELDS[0]))
+    key_fields = F.array(own_key_field, *map(F.lit, FALLBACK_KEY_FIELDS))
+    entity_id = documents.as_text(members[documents.spelling(members, id_field)])
+    route = (
+        F.when(members.isNull(), "invalid")
+        .when(F.to_json(members["_deleted"]) == "true", "deleted")
+        .when(id_field.isNotNull() & is_blank(entity_id), "no_id")
+        .otherwise("send")
     )
-    key_name = f"get(array_compact(transform(key_fields, f -> {spelling('holder', 'f')})), 0)"
-    return (
-        parsed.selectExpr(
-            "*", f"array_compact(array({key_field}) || array{FALLBACK_KEY_FIELDS}) AS key_fields"
-        )
-        .selectExpr("*", f"{_key_holder()} AS holder", f"{id_field} AS id_field")
-        .selectExpr("*", f"{key_name} AS key_name")
-        .selectExpr(
-            *messages.columns,
-            "members",
-            f"""
-            CASE WHEN key_name IS NOT NULL THEN coalesce({as_text("holder[key_name]")}, '')
-                 WHEN members IS NOT NULL THEN '{UNKNOWN_KEY}' END AS message_key
-            """,
-            f"""
-            CASE WHEN members IS NULL THEN 'invalid'
-                 WHEN to_json(members['_deleted']) = 'true' THEN 'deleted'
-                 WHEN id_field IS NULL THEN 'send'
-                 WHEN trim({as_text(member("members", "id_field"))}) != '' THEN 'send'
-                 ELSE 'no_id' END AS route
-            """,
-        )
+    parsed = F.when(documents.is_object("body"), documents.members("body"))
+    key = F.when(members.isNotNull(), _message_key(members, key_fields))
+    return computed_once(messages, "members", parsed).withColumns(
+        {"message_key": key, "route": route}
     )
 
 

@@ -5,128 +5,132 @@ Messages stay maps of variants throughout, so properties that nobody configured
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.delivery.routing import routed
 from estatehub.delivery.subscriptions import VENDOR_WRITEBACK, NamedFields, Subscription
-from estatehub.functions.documents import as_text, member, spelling, without_null_properties
-from estatehub.functions.fields import Node, computed_once, text
-from estatehub.functions.text import percent_escaped
+from estatehub.functions.documents import as_text, respelled, without_null_properties
+from estatehub.functions.fields import computed_once, raw, read, records, shred, text
+from estatehub.functions.text import percent_escaped, trimmed
 from estatehub.settings import Settings
 from estatehub.workspace import Workspace
 
+_CONTAINER = {
+    "container": raw(data_type="map<string, variant>"),
+    "item_list": raw("items", "array<variant>"),
+    "items": records("items", label=text("name"), values=raw("values"), whole=raw()),
+}
+
+
+def _map(entries: Mapping[str, Column]) -> Column:
+    return F.map_from_arrays(F.lit(list(entries)), F.array(*entries.values()))
+
 
-def _field(name: str) -> str:
-    return member("members", repr(name))
+def _filled(properties: Mapping[str, Column]) -> Column:
+    """A map of those of the variant `properties` that are neither missing nor JSON null."""
+    return F.map_filter(_map(properties), lambda _, v: v.isNotNull() & ~F.is_variant_null(v))
 
 
-def _object(properties: dict[str, str]) -> str:
-    """SQL for a map of those of the variant `properties` that are not null."""
-    pairs = ", ".join(f"{name!r}, {value}" for name, value in properties.items())
-    return f"map_filter(map({pairs}), (_, v) -> v IS NOT NULL AND NOT is_variant_null(v))"
+def _with_own_spelling(messages: DataFrame, subscription: Subscription) -> DataFrame:
+    """Spell the fields that the subscription names as it does, so they can be read by name."""
+    members = respelled(F.col("members"), subscription.consumed_fields)
+    return computed_once(messages, "members", members)
 
 
-def with_patch(messages: DataFrame, fields: NamedFields) -> DataFrame:
-    """Add the values that each `routed` message wants written, and its custom fields with them.
+def _with_patch(messages: DataFrame, fields: NamedFields) -> DataFrame:
+    """Add ``desired``, the non-blank values by name, and ``patch``, the custom fields with them.
 
-    ``desired`` lists the names and non-blank values. ``patch`` has one entry per object in the
-    ``container``'s items. Every item goes back, since leaving one out could clear it: an unnamed
-    one is 'passed' as it is, and a named one is 'written' or 'kept' as just name and values.
+    The patch has a step per item, and is null if there are no items or nothing to write. Every
+    item goes back, since leaving one out could clear it: an unnamed one is 'passed' as it is, and
+    a named one is 'written' or 'kept' as just name and values.
     """
-    wanted = ", ".join(
-        f"struct({name!r} AS name, {text()(Node(_field(source)))} AS text)"
-        for name, source in fields.sources.items()
-    )
-    container = f"try_parse_json({as_text(_field(fields.container))})"
-    named = f"""
-        transform(
-            try_variant_get(container['items'], '$', 'array<variant>'),
-            (item, i) -> struct(
-                i AS position, nullif(trim({text("name")(Node("item"))}), '') AS name, item
-            )
+
+    def step(item: Column, position: Column) -> Column:
+        name = trimmed(item["label"])
+        value = F.col("desired_in_any_case")[F.lower(name)]
+        written = F.to_variant_object(F.array(F.struct(value.alias("text"))))
+        values = F.when(value.isNull(), item["values"]).otherwise(written)
+        reduced = F.to_variant_object(_filled({"name": name.cast("variant"), "values": values}))
+        action = F.when(name.isNull(), "passed").when(value.isNull(), "kept").otherwise("written")
+        described = F.struct(
+            position.alias("position"),
+            name.alias("name"),
+            action.alias("action"),
+            value.alias("text_value"),
+            F.when(name.isNull(), item["whole"]).otherwise(reduced).alias("item"),
         )
-    """
-    objects = f"filter({named}, e -> {Node('e.item').is_object()})"
-    value = "get(filter(desired, d -> lower(d.name) = lower(e.name)), 0).text"
-    values = f"""
-        IF({value} IS NULL,
-           try_variant_get(e.item, '$.values'),
-           to_variant_object(array(map('text', {value}))))
-    """
-    reduced = _object({"name": "CAST(e.name AS VARIANT)", "values": values})
-    patch = f"""
-        transform({objects}, e -> struct(
-            e.position,
-            e.name,
-            CASE WHEN e.name IS NULL THEN 'passed' WHEN {value} IS NULL THEN 'kept'
-                 ELSE 'written' END AS action,
-            {value} AS text_value,
-            IF(e.name IS NULL, e.item, to_variant_object({reduced})) AS item
-        ))
-    """
-    parts = messages.selectExpr(
+        return F.when(item.isNotNull(), described)
+
+    stated = {name: read(f"members[{source!r}]", text()) for name, source in fields.sources.items()}
+    wishes = messages.select(
         "*",
-        f"inline(array(struct(filter(array({wanted}), d -> trim(d.text) != '') AS desired,"
-        f" try_variant_get({container}, '$', 'map<string, variant>') AS container)))",
+        F.map_filter(_map(stated), lambda _, value: F.trim(value) != "").alias("desired"),
+        F.transform_keys("desired", lambda name, _: F.lower(name)).alias("desired_in_any_case"),
+        # As text, an object and a string that holds one are the same.
+        as_text(F.col("members")[fields.container]).alias("current"),
     )
-    return computed_once(parts, "patch", F.expr(f"IF(size(desired) = 0, NULL, {patch})"))
+    is_writable = F.expr("size(desired) > 0 AND item_list IS NOT NULL")
+    patch = F.when(is_writable, F.array_compact(F.transform("items", step)))
+    return computed_once(shred(wishes, "current", _CONTAINER), "patch", patch)
 
 
 def shaped(messages: DataFrame, subscription: Subscription) -> DataFrame:
     """Add the ``path`` and the JSON ``request`` of each `routed` message of one subscription."""
-    kept = messages.columns
-    consumed, added, path = [], {}, F.lit(subscription.path)
+    rows, members = _with_own_spelling(messages, subscription), F.col("members")
+    path = F.lit(subscription.path)
     if subscription.id_field:
-        consumed.append(subscription.id_field)
-        entity = percent_escaped(F.expr(as_text(_field(subscription.id_field))))
-        path = F.concat(path, F.lit("/"), entity)
+        path = F.concat(path, F.lit("/"), percent_escaped(as_text(members[subscription.id_field])))
+
+    built = {}
     for name, sources in subscription.nested.items():
-        consumed += sources.values()
-        inner = _object({prop: _field(source) for prop, source in sources.items()})
-        added[name] = f"IF(size({inner}) = 0, NULL, to_variant_object({inner}))"
-    if fields := subscription.named_fields:
-        consumed += [fields.container, *fields.sources.values()]
-        messages = with_patch(messages, fields)
-        refilled = "map_concat(container, map('items', to_variant_object(patch.item)))"
-        added[fields.container] = f"IF(patch IS NULL, NULL, to_variant_object({refilled}))"
-
-    spellings = ", ".join(spelling("members", repr(name)) for name in consumed)
-    body = "map_filter(members, (name, _) -> array_contains(consumed, name) IS NOT TRUE)"
-    if added:
-        body = f"map_concat({body}, {_object(added)})"
+        inner = _filled({part: members[source] for part, source in sources.items()})
+        built[name] = F.when(F.size(inner) > 0, F.to_variant_object(inner))
+    if subscription.named_fields:
+        rows = _with_patch(rows, subscription.named_fields)
+        items = F.to_variant_object("patch.item")
+        refilled = F.transform_values(
+            "container", lambda name, old: F.when(name == "items", items).otherwise(old)
+        )
+        patched = F.when(F.col("patch").isNotNull(), F.to_variant_object(refilled))
+        built[subscription.named_fields.container] = patched
+
+    body = F.map_filter(members, lambda name, _: ~name.isin(subscription.consumed_fields))
+    if built:
+        body = F.map_concat(body, _filled(built))
     if subscription.wrap_in:
-        body = f"map({subscription.wrap_in!r}, {body})"
-    request = F.expr(f"to_json({body})")
+        body = _map({subscription.wrap_in: body})
+    request = F.to_json(body)
     if subscription.strip_nulls:
         request = without_null_properties(request)
-    listed = computed_once(messages, "consumed", F.expr(f"array({spellings})::array<string>"))
-    return listed.select(*kept, path.alias("path"), request.alias("request"))
+    return rows.select(*messages.columns, path.alias("path"), request.alias("request"))
 
 
-def _sendable(run: Workspace, subscription: Subscription) -> DataFrame:
-    queue = run.inputs.table("outbound_messages").where(F.col("subscription") == subscription.name)
-    once = queue.select("message_id", "subscription", "body").distinct()
-    return routed(once, [subscription]).where("route = 'send'")
+def _vendor_messages(run: Workspace) -> DataFrame:
+    """The vendor messages that are to be sent, each once."""
+    queue = run.inputs.table("outbound_messages").select("message_id", "subscription", "body")
+    own = queue.where(F.col("subscription") == VENDOR_WRITEBACK.name).distinct()
+    return routed(own, [VENDOR_WRITEBACK]).where("route = 'send'")
 
 
 def request_shaping(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """The update request of each vendor message, with the properties that it would set."""
-    messages = _sendable(Workspace(spark, input_dir, settings), VENDOR_WRITEBACK)
+    messages = _vendor_messages(Workspace(spark, input_dir, settings))
 
-    def names(path: str) -> str:
-        found = f"try_variant_get(parsed, '$.{path}', 'map<string, variant>')"
-        return f"coalesce(sort_array(map_keys({found})), array())"
+    def names(path: str) -> Column:
+        found = F.try_variant_get(F.parse_json("request"), path, "map<string, variant>")
+        return F.coalesce(F.sort_array(F.map_keys(found)), F.array())
 
-    requests = shaped(messages, VENDOR_WRITEBACK).selectExpr("*", "parse_json(request) AS parsed")
-    return requests.selectExpr(
+    return shaped(messages, VENDOR_WRITEBACK).select(
         "message_id",
         "path",
-        f"{names('data')} AS properties",
-        f"{names('data.address')} AS address_properties",
-        "request AS body",
+        names("$.data").alias("properties"),
+        names("$.data.address").alias("address_properties"),
+        F.col("request").alias("body"),
     )
 
 
@@ -137,15 +141,24 @@ def named_field_patch(
 
     A missing field is never added, because the destination defines its fields itself.
     """
-    messages = _sendable(Workspace(spark, input_dir, settings), VENDOR_WRITEBACK)
-    absent = "filter(desired, d -> exists(patch, e -> lower(e.name) = lower(d.name)) IS NOT TRUE)"
-    missing = f"""
-        transform({absent}, d -> struct(
-            NULL AS position, d.name, 'missing' AS action, NULL AS text_value, NULL AS item
-        ))
-    """
+    messages = _vendor_messages(Workspace(spark, input_dir, settings))
+    steps, nothing = F.coalesce("patch", F.array()), F.lit(None)
+
+    def is_absent(name: Column) -> Column:
+        return ~F.exists(steps, lambda step: F.lower(step["name"]).eqNullSafe(F.lower(name)))
+
+    def missing(name: Column) -> Column:
+        return F.struct(
+            nothing.alias("position"),
+            name.alias("name"),
+            F.lit("missing").alias("action"),
+            nothing.alias("text_value"),
+            nothing.alias("item"),
+        )
+
+    absent = F.transform(F.filter(F.map_keys("desired"), is_absent), missing)
     return (
-        with_patch(messages, VENDOR_WRITEBACK.named_fields)
-        .selectExpr("message_id", f"inline(concat(coalesce(patch, array()), {missing}))")
+        _with_patch(_with_own_spelling(messages, VENDOR_WRITEBACK), VENDOR_WRITEBACK.named_fields)
+        .select("message_id", F.inline(F.concat(steps, absent)))
         .withColumn("item", F.to_json("item"))
     )

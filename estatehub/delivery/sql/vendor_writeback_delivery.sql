@@ -1,5 +1,7 @@
 -- A first run sends every row once, and the stand-in accepts it unless its id is blank.
-WITH messages AS (SELECT company_id, trim(company_id, ' ') != '' AS has_id FROM vendor_writeback_feed)
+WITH messages AS (
+    SELECT company_id, trim(company_id, ' ') != '' AS has_id FROM vendor_writeback_feed
+)
 SELECT
     1::BIGINT AS message_id,
     'vendor_writeback' AS subscription,

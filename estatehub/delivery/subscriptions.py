@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 @dataclass(frozen=True)
 class NamedFields:
@@ -48,9 +51,18 @@ class Subscription:
     suppress_unchanged: bool = False
     enabled: bool = True
 
+    @property
+    def consumed_fields(self) -> list[str]:
+        """The message fields that shaping moves elsewhere."""
+        names = [self.id_field] if self.id_field else []
+        names += [source for sources in self.nested.values() for source in sources.values()]
+        if self.named_fields:
+            names += [self.named_fields.container, *self.named_fields.sources.values()]
+        return names
+
     @property
     def reshapes(self) -> bool:
-        return any((self.id_field, self.nested, self.named_fields, self.strip_nulls, self.wrap_in))
+        return bool(self.consumed_fields or self.strip_nulls or self.wrap_in)
 
 
 VENDOR_WRITEBACK = Subscription(
@@ -77,8 +89,16 @@ VENDOR_WRITEBACK = Subscription(
 )
 SUBSCRIPTIONS = (
     VENDOR_WRITEBACK,
-    Subscription("customer_rent", "contacts/rent", key_field="kundenummer", suppress_unchanged=True),
-    Subscription("credit", "contacts/credit", key_field="ContactId", suppress_unchanged=True),
+    Subscription("customer_rent", "rent", key_field="kundenummer", suppress_unchanged=True),
+    Subscription("credit", "credit", key_field="ContactId", suppress_unchanged=True),
     Subscription("customer", "tenants", key_field="Id"),
     Subscription("lease", "leases", enabled=False),
 )
+
+
+def setting(
+    subscriptions: Sequence[Subscription], name: str, default: Column | None = None
+) -> Column:
+    """One attribute of each row's ``subscription``, or `default` where that has none."""
+    choices = (F.when(F.col("subscription") == s.name, getattr(s, name)) for s in subscriptions)
+    return F.coalesce(*choices, F.lit(default))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatehub.functions.fields import flag, instant, integer, otherwise, shred, text
 from estatehub.functions.keys import joined
@@ -33,12 +34,13 @@ _PDF_NAME = "IF(NOT fil_finnes, '', pdf_filnavn) AS pdf_name"
 
 def electronic_invoices(invoices: DataFrame) -> DataFrame:
     """The invoices that were sent electronically. The ERP books payments as negative amounts."""
+    common_id = joined("firma_id", "kunde_nummer", "faktura_nummer", separator="-")
     return (
         invoices.where(f"fakturadato > '{INVOICE_HORIZON}' AND faktura_sendt_elektronisk = 1")
-        .withColumn("common_id", joined("firma_id", "kunde_nummer", "faktura_nummer", separator="-"))
+        .withColumn("common_id", F.upper(common_id))
         .selectExpr(
             "id",
-            "upper(common_id) AS common_id",
+            "common_id",
             "kunde_nummer",
             "fakturadato",
             "forfallsdato",

@@ -42,7 +42,8 @@ RENTAL_OBJECT = {"navn": text("navn"), "bygg": text("bygg"), "gyldig_til": insta
 def building_rows(properties: DataFrame, regions: DataFrame) -> DataFrame:
     """Every building with its region, areas and energy facts; unknown amounts are zero."""
     filled = properties.fillna(0, ["energy_use", "total_area", "vacant_area"])
-    return lookup(filled.withColumnRenamed("department_company", "company"), regions, "company").select(
+    by_company = filled.withColumnRenamed("department_company", "company")
+    return lookup(by_company, regions, "company").select(
         "building_id",
         F.expr("coalesce(department_name, building_name, facility_name) AS name"),
         F.expr("coalesce(facility_address, building_address) AS address"),
@@ -228,7 +229,7 @@ def vacant_area_feed(
 def rental_object_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Store all rental objects with their state on `Settings.as_of`, and publish the active ones."""
+    """Store rental objects with their state on `Settings.as_of`, and publish the active ones."""
     return RENTAL_OBJECTS.publish(Hub(spark, input_dir, settings, keep=["rental_objects"]))
 
 

@@ -44,7 +44,8 @@ def signed_documents(documents: DataFrame, users: DataFrame) -> DataFrame:
 
     Only a property project is linked by id; otherwise the sale's project lends its name.
     """
-    owners = users.groupBy(F.col("user_key").alias("owner")).agg(F.min("person_id").alias("owner_id"))
+    by_email = users.groupBy(F.col("user_key").alias("owner"))
+    owners = by_email.agg(F.min("person_id").alias("owner_id"))
     in_property = "contains(project_type, 'Property')"
     return lookup(documents.where(_IS_SIGNED), owners, "owner").selectExpr(
         "document_id || ':crm-document' AS id",
@@ -75,7 +76,7 @@ def signed_pdfs(documents: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def document_links(webhooks: DataFrame) -> DataFrame:
-    """Links whose key is a positive CRM document id. Senders also use placeholders, which are dropped."""
+    """The links whose key is a positive CRM document id rather than a placeholder."""
     numbered = webhooks.withColumn("document_id", integer_key("entity_key", DIGITS_PATTERN))
     links = numbered.where("document_id > 0").selectExpr(
         "entity_key || ':crm-document' AS id", "document_id", "document"

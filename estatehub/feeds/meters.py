@@ -58,7 +58,7 @@ def waste(readings: DataFrame) -> DataFrame:
         "id",
         "building_id",
         "mnd",
-        f"IF({uncoded}, reading_type, substring(reading_type, 1, {WASTE_CODE_LENGTH})) AS type_code",
+        f"IF({uncoded}, reading_type, left(reading_type, {WASTE_CODE_LENGTH})) AS type_code",
         f"substring(reading_type, IF({uncoded}, 1, {WASTE_CODE_LENGTH + 2})) AS description",
         "amount",
     )

@@ -59,7 +59,7 @@ def legal_owners(projects: DataFrame, properties: DataFrame) -> DataFrame:
 
 
 def ledger(vouchers: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Vouchers as they are, and per project, account, department, cost centre and day the last budget."""
+    """All vouchers, and the last budget per project, account, department, cost centre and day."""
     complete = shred(budgets, "record", BUDGET_LINE).where(
         "prosjekt_id != '' AND konto_id NOT IN ('', '-') AND department != ''"
         " AND booked_at IS NOT NULL"

@@ -1,5 +1,6 @@
 WITH covered AS (
-    SELECT facility_id, building_id, as_text(department, '$.byggtype') AS kind FROM merged_properties
+    SELECT facility_id, building_id, as_text(department, '$.byggtype') AS kind
+    FROM merged_properties
 )
 SELECT
     id AS drawing_id,

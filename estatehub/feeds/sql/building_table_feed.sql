@@ -7,6 +7,7 @@ SELECT
     TRY_CAST(digits_of(complex) AS INT) AS complex_number,
     coalesce(p.total_area, 0) AS total_area,
     coalesce(p.vacant_area, 0) AS vacant_area,
-    rtrim(rtrim(coalesce(p.total_area, 0)::VARCHAR::DECIMAL(38, 2)::VARCHAR, '0'), '.') AS area_text,
+    rtrim(rtrim(coalesce(p.total_area, 0)::VARCHAR::DECIMAL(38, 2)::VARCHAR, '0'), '.')
+        AS area_text,
     has_department AS in_portal
 FROM merged_properties p LEFT JOIN landlord_regions ON code = as_text(department, '$.firma_id')

@@ -1,7 +1,8 @@
 SELECT
     series,
     CASE series
-        WHEN 'energy' THEN concat(building_id, '-', meter_id, '-', mnd, '-', reading_type, '-', unit)
+        WHEN 'energy'
+            THEN concat(building_id, '-', meter_id, '-', mnd, '-', reading_type, '-', unit)
         WHEN 'adjusted_energy' THEN concat(building_id, '-', reading_type, '-', unit, '-', mnd)
         ELSE concat(building_id, '-', reading_type, '-', unit, '-', mnd, '-', customer_number)
     END AS id,

@@ -17,11 +17,13 @@ picked AS (
     SELECT * REPLACE (lower(email) AS email)
     FROM pushed_users u LEFT JOIN companies USING (contact_id)
     QUALIFY row_number() OVER (
-        PARTITION BY lower(u.email) ORDER BY retired, coalesce(preferred, false) DESC, person_id DESC
+        PARTITION BY lower(u.email)
+        ORDER BY retired, coalesce(preferred, false) DESC, person_id DESC
     ) = 1
 ),
 employees AS (
-    SELECT record_id, lower(as_text(doc, '$.epost')) AS email, as_text(doc, '$.fult_navn') AS erp_name
+    SELECT
+        record_id, lower(as_text(doc, '$.epost')) AS email, as_text(doc, '$.fult_navn') AS erp_name
     FROM polled_records WHERE entity = 'employee'
     QUALIFY record_id = min(record_id) OVER (PARTITION BY email)
 )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from estatehub.functions.text import basic_plane
 from estatehub.marts.tickets import attachments
 from estatehub.operators.joins import lookup
-from estatehub.operators.ranking import best_per_key
 from estatehub.plans.feed import Feed
 from estatehub.plans.hub import Hub
 from estatehub.settings import Settings

@@ -86,14 +86,15 @@ def interests_by_email(interests: DataFrame, pushed_users: DataFrame) -> DataFra
 
 
 def user_roles(polled: DataFrame) -> DataFrame:
-    """Roles with their audit times as text; too early a time is raised if required, else dropped."""
-    earliest, spelling = f"TIMESTAMP '{EARLIEST_TIME}'", "'yyyy-MM-dd HH:mm:ss'"
-    return shred(polled, "record", USER_ROLE).selectExpr(
-        "record_id AS role_id",
+    """Roles with their audit times as text. One that is too early is raised, or else dropped."""
+    earliest, spelling = F.lit(EARLIEST_TIME).cast("timestamp"), "yyyy-MM-dd HH:mm:ss"
+    updated = F.when(F.col("last_updated") >= earliest, F.col("last_updated"))
+    return shred(polled, "record", USER_ROLE).select(
+        F.col("record_id").alias("role_id"),
         "user_key",
         "role",
-        f"date_format(greatest(created, {earliest}), {spelling}) AS created",
-        f"IF(last_updated < {earliest}, NULL, date_format(last_updated, {spelling})) AS last_updated",
+        F.date_format(F.greatest("created", earliest), spelling).alias("created"),
+        F.date_format(updated, spelling).alias("last_updated"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def decoded_once(column: str) -> str:
 
     Any other text stays as it is.
     """
-    content = as_text(f"try_parse_json(`{column}`)")
+    content = f"string(try_parse_json(`{column}`))"
     is_string = _opens_with(column, '"')
     return f"IF({is_string}, {content}, `{column}`)"
 
@@ -62,20 +64,31 @@ def folded_members(document: Column | str) -> Column:
     return F.map_from_entries(F.reverse(entries))
 
 
-def spelling(members_sql: str, name_sql: str) -> str:
-    """SQL for the name under which `members` has a field: exactly so, else in any case, else null."""
-    in_any_case = f"filter(map_keys({members_sql}), k -> lower(k) = lower({name_sql}))"
-    return f"IF(map_contains_key({members_sql}, {name_sql}), {name_sql}, get({in_any_case}, 0))"
+def spelling(by_name: Column, name: Column) -> Column:
+    """The name under which a map has a field: exactly so, else the first in any case, else null."""
+    in_any_case = F.filter(F.map_keys(by_name), lambda key: F.lower(key) == F.lower(name))
+    return F.coalesce(F.when(F.map_contains_key(by_name, name), name), F.get(in_any_case, 0))
+
+
+def respelled(by_name: Column, names: Iterable[str]) -> Column:
+    """A map in which the `spelling` of each of the names is replaced by that name."""
+    proper = F.create_map(*(F.lit(text) for name in names for text in (name.lower(), name)))
+
+    def respell(key: Column, _value: Column) -> Column:
+        name = proper.cast("map<string, string>")[F.lower(key)]
+        return F.when(name.isNotNull() & (key == spelling(by_name, name)), name).otherwise(key)
+
+    return F.transform_keys(by_name, respell)
 
 
-def member(members_sql: str, name_sql: str) -> str:
-    """SQL for the variant that `members` has under the `spelling` of a name."""
-    return f"{members_sql}[{spelling(members_sql, name_sql)}]"
+def as_text(variant: Column | str) -> Column:
+    """A variant as text: a string without its quotes, JSON null as null, the rest as JSON."""
+    return F.try_variant_get(variant, "$", "string")
 
 
-def as_text(variant_sql: str) -> str:
-    """SQL for a variant as text: a string without quotes, JSON null as null, the rest as JSON."""
-    return f"try_variant_get({variant_sql}, '$', 'string')"
+def as_map(variant: Column | str) -> Column:
+    """A variant object as a map from name to variant; null for any other value."""
+    return F.try_variant_get(variant, "$", "map<string, variant>")
 
 
 def without_null_properties(compact: Column | str) -> Column:

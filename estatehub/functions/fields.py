@@ -43,7 +43,8 @@ class Node(NamedTuple):
 
     def get(self, path: str, data_type: str = "string") -> str:
         step = path if path[:1] in ("", "[") else f".{path}"
-        return f"try_variant_get({self.variant}, '{self.root}{step}', '{data_type}')"
+        cast = "" if data_type == "variant" else f", '{data_type}'"
+        return f"try_variant_get({self.variant}, '{self.root}{step}'{cast})"
 
     def below(self, path: str) -> Node:
         return Node(self.variant, f"{self.root}.{path}") if path else self
@@ -87,6 +88,11 @@ def anything(*paths: str) -> Field:
     return _first(paths, Node.get)
 
 
+def raw(path: str = "", data_type: str = "variant") -> Field:
+    """A value left as a variant, or as a map or array of variants if it is of that shape."""
+    return lambda node: node.get(path, data_type)
+
+
 def json_text(*paths: str) -> Field:
     """Any value as JSON text."""
     return _first(paths, lambda node, path: f"nullif(to_json({node.get(path, 'variant')}), 'null')")

@@ -22,7 +22,7 @@ def _as_text(part: Column | str) -> Column:
 
 
 def joined(*parts: Column | str, separator: str = "") -> Column:
-    """The parts as one text. A null part is '' and keeps its separator, so the key is never null."""
+    """The parts as one text, which is never null: a null part is '' and keeps its separator."""
     return F.array_join(F.array(*map(_as_text, parts)), separator, "")
 
 

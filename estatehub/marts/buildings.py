@@ -64,13 +64,19 @@ BUILDING = {
     "manager_email": text("forvalter_epost"),
 }
 OWNER = {
-    "building_id": text("bygg_id"),
+    "owned": text("bygg_id"),
     "owner_name": text("firma_navn"),
     "owner_orgnr": text("orgnummer"),
     "owner_address": text("firma_adresse"),
     "owner_postcode": text("firma_postnummer"),
     "owner_city": text("firma_sted"),
 }
+ERP_SOURCES = {
+    "department": DEPARTMENT,
+    "building": BUILDING,
+    "parcel": {"parcel_name": text("navn")},
+    "building_owner": OWNER,
+}
 IMAGE = {"pictured": text("byggNavnId"), "image_link": text("bildearkivLink")}
 
 
@@ -122,23 +128,31 @@ def energy_grades(typed_facilities: DataFrame, thresholds: DataFrame) -> DataFra
     )
 
 
-def erp_properties(
-    departments: DataFrame, buildings: DataFrame, parcels: DataFrame, owners: DataFrame
-) -> DataFrame:
-    """One row per polled department or building, with its parcel and first owner."""
-
-    def by_building(polled: DataFrame, layout: dict) -> DataFrame:
-        return shred(polled.withColumnRenamed("record_id", "building_id"), "record", layout)
+def erp_properties(records: DataFrame) -> DataFrame:
+    """One row per polled department or building, with its parcel and, for a building, first owner.
 
-    all_owners = shred(owners.withColumnRenamed("record_id", "owner_id"), "record", OWNER)
-    owned = by_building(buildings, BUILDING).join(
-        best_per_key(all_owners, ["building_id"], "owner_id"), "building_id", "left"
+    The `ERP_SOURCES` land in one table and share the building id, so one scan and one grouping
+    do the work of three joins.
+    """
+    layout = {name: field for source in ERP_SOURCES.values() for name, field in source.items()}
+    building_id = F.expr("IF(entity = 'building_owner', owned, record_id) AS building_id")
+    first_of_each = (
+        F.expr(f"min(struct(record_id, {', '.join(names)})) FILTER (WHERE entity = '{s}') AS {s}")
+        for s, names in ERP_SOURCES.items()
     )
     return (
-        by_building(departments.withColumn("has_department", F.lit(True)), DEPARTMENT)
-        .join(owned, "building_id", "full")
-        .withColumn("has_department", F.expr("has_department IS TRUE"))
-        .join(by_building(parcels, {"parcel_name": text("navn")}), "building_id", "left")
+        shred(records, "record", layout)
+        .groupBy(building_id)
+        .agg(*first_of_each)
+        .where("department IS NOT NULL OR building IS NOT NULL")
+        .withColumn("building_owner", F.expr("IF(building IS NULL, NULL, building_owner)"))
+        .selectExpr(
+            "building_id",
+            "department IS NOT NULL AS has_department",
+            "building_owner.record_id AS owner_id",
+            *(f"{source}.{name}" for source, names in ERP_SOURCES.items() for name in names),
+        )
+        .drop("owned")
     )
 
 
@@ -152,7 +166,9 @@ def facility_per_building(typed_facilities: DataFrame, images: DataFrame) -> Dat
     folded = linked.withColumn("pictured", F.lower("pictured"))
     last_images = best_per_key(folded, ["pictured"], F.desc("record_id")).drop("record_id")
     covered = typed_facilities.selectExpr("*", "explode(split(eiendnr, ',')) AS listed").selectExpr(
-        "* EXCEPT (eiendnr, listed)", "trim(listed) AS building_id", "lower(facility_id) AS pictured"
+        "* EXCEPT (eiendnr, listed)",
+        "trim(listed) AS building_id",
+        "lower(facility_id) AS pictured",
     )
     first = best_per_key(covered, ["building_id"], "facility_id")
     return lookup(first, last_images, "pictured").drop("pictured")
@@ -178,4 +194,5 @@ def properties(
 
 def company_regions(companies: DataFrame) -> DataFrame:
     """``region`` per landlord ``company``, from the code list."""
-    return shred(companies.withColumnRenamed("code", "company"), "record", {"region": text("region")})
+    keyed = companies.withColumnRenamed("code", "company")
+    return shred(keyed, "record", {"region": text("region")})

@@ -107,7 +107,7 @@ def with_bureau_record(rows: DataFrame, bureau: DataFrame, how: str = "left") ->
 
 
 def with_verdict(rows: DataFrame, screened: DataFrame) -> DataFrame:
-    """Add ``sanctioned`` by ``org_key``: true if any screening says so, null if none says a thing."""
+    """Add ``sanctioned`` by ``org_key``: true if any screening is, null if none has a result."""
     verdicts = screened.groupBy(F.col("org_key").alias("screened_as")).agg(
         F.bool_or("sanctioned").alias("sanctioned")
     )

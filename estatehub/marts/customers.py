@@ -58,7 +58,7 @@ ERP_CUSTOMER = {
     "erp_vat_number": text("mva_nummer"),
 }
 
-# What both CRM channels report. In these columns '' is no opinion, so the other channel may fill in.
+# What both CRM channels report. Here '' is no opinion, so the other channel may fill in.
 _SHARED = {
     "kundenummer": "nullif(number, '')",
     "name_department": "name_department",

@@ -40,11 +40,9 @@ SALE = {
 def _poll_over_webhook(
     polled: DataFrame, webhooks: DataFrame, key: str, layout: Mapping[str, Field]
 ) -> DataFrame:
-    sides = {
-        "poller": shred(polled.selectExpr(f"record_id AS {key}", "record"), "record", layout),
-        "webhook": shred(webhooks.selectExpr(f"entity_key AS {key}", "document"), "document", layout),
-    }
-    return merge_sources(key, sides)
+    from_poll = shred(polled.selectExpr(f"record_id AS {key}", "record"), "record", layout)
+    pushed = shred(webhooks.selectExpr(f"entity_key AS {key}", "document"), "document", layout)
+    return merge_sources(key, {"poller": from_poll, "webhook": pushed})
 
 
 def merged_projects(polled: DataFrame, webhooks: DataFrame) -> DataFrame:

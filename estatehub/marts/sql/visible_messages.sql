@@ -21,7 +21,8 @@ SELECT
     coalesce(e.plain, as_text(doc, '$.body')) AS plain,
     coalesce(written, as_time(doc, '$.createdAt'), to_timestamp(0)) AS created_at,
     coalesce(
-        as_integer(writer, '$.PersonId'), as_integer(writer, '$.personId'), as_integer(doc, '$.personId')
+        as_integer(writer, '$.PersonId'), as_integer(writer, '$.personId'),
+        as_integer(doc, '$.personId')
     ) AS person_id,
     coalesce(files, as_json(doc, '$.ticketAttachments')) AS attachments
 FROM embedded e FULL JOIN (SELECT * FROM current_webhooks WHERE topic = 'ticket_message') USING (id)

@@ -87,7 +87,8 @@ def embedded_messages(tickets: DataFrame) -> DataFrame:
     listed = unnest(tickets.select("ticket_id", "messages"), "messages", EMBEDDED_MESSAGE)
     copies = listed.where("message_id IS NOT NULL")
     is_visible = F.expr(f"NOT level <=> '{INTERNAL}'")
-    return best_per_key(copies, ["message_id"], is_visible, "ticket_id", "position").drop("position")
+    kept = best_per_key(copies, ["message_id"], is_visible, "ticket_id", "position")
+    return kept.drop("position")
 
 
 def message_updates(webhooks: DataFrame) -> DataFrame:

@@ -126,6 +126,7 @@ def internal_users(pushed: DataFrame, live_contacts: DataFrame, employees: DataF
     )
     staff = shred(employees, "record", {"email": text("epost"), "erp_name": text("fult_navn")})
     staff = staff.withColumn("email", F.lower("email")).where(is_email("email", True))
+    crm_name = "coalesce(full_name, first_name || ' ' || last_name)"
     return (
         best_per_key(staff, ["email"], "record_id")
         .join(best_users, "email", "full")
@@ -135,7 +136,7 @@ def internal_users(pushed: DataFrame, live_contacts: DataFrame, employees: DataF
             "email",
             "is_employee",
             "coalesce(person_id, 0) AS person_id",
-            "IF(is_employee, erp_name, coalesce(full_name, first_name || ' ' || last_name)) AS name",
+            f"IF(is_employee, erp_name, {crm_name}) AS name",
         )
     )
 

@@ -91,7 +91,8 @@ def roots(rows: DataFrame, node: str, parent: str, scratch: Folder) -> DataFrame
                 node, "next.ancestor", "depth + next.depth AS depth", "next.at_root"
             )
         reached = scratch.keep(unresolved)
-        resolved, unresolved = resolved.union(reached.where("at_root")), reached.where("NOT at_root")
+        resolved = resolved.union(reached.where("at_root"))
+        unresolved = reached.where("NOT at_root")
         remaining, before = unresolved.count(), remaining
     rooted = resolved.selectExpr(node, "ancestor AS root_id", "int(depth) AS depth")
     return rooted.unionByName(unresolved.select(node), allowMissingColumns=True)

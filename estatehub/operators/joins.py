@@ -87,7 +87,7 @@ def merge_sources(key: str, sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def listed(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
-    """A one-column table of configured names, so that a report has a row even for an empty group."""
+    """Configured names as a table, so that a report has a row even for an empty group."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
 
 

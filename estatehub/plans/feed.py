@@ -24,7 +24,7 @@ class Feed:
     destinations: Sequence[Destination]
 
     def preview(self, hub: Hub) -> DataFrame:
-        """The rows that the feed would send, with their key as text in `ROW_ID`. Nothing is sent."""
+        """The rows that the feed would send, with their key as text in `ROW_ID`."""
         return self.build(hub).select(joined(*self.key, separator=":").alias(ROW_ID), "*")
 
     def publish(self, hub: Hub) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatehub.marts import buildings, credit, customers, documents, sales, tickets, users, vendors
 from estatehub.settings import Settings
@@ -55,6 +56,7 @@ class Hub(Workspace):
             return self._built[name]
 
     def kept(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows, read back from the store if the hub is to keep them under this name."""
         if name not in self.keep:
             return rows
         return self.store.table(f"entities/{name}").replace(rows).read()
@@ -72,13 +74,20 @@ class Hub(Workspace):
         events = self.inputs.table("webhook_events")
         return webhooks.current(events, self.settings.webhook_secret, topic)
 
+    def polled_together(self, *names: str) -> DataFrame:
+        """``entity``, ``record_id`` and JSON ``record`` of several polled entities."""
+        return self.inputs.table("polled_entities").where(F.col("entity").isin(*names))
+
     def polled(self, name: str) -> DataFrame:
-        return polled.records_of(self.inputs.table("polled_entities"), name)
+        """Typed ``record_id`` and JSON ``record`` of one polled entity."""
+        return polled.keyed(self.polled_together(name), name, "record_id")
 
     def code_list(self, name: str) -> DataFrame:
+        """Typed ``code`` and JSON ``record`` of one code list."""
         return polled.entries_of(self.inputs.table("code_lists"), name)
 
     def lookup(self, lookup: lookups.Lookup) -> DataFrame:
+        """A typed lookup. If the hub is to keep it, the edition that was used is stored as CSV."""
         return self.once(lookup.name, lambda: lookups.load(self, lookup, lookup.name in self.keep))
 
     def snapshot(self, poll: snapshots.Poll) -> DataFrame:
@@ -201,9 +210,8 @@ class Hub(Workspace):
 
     @entity
     def properties(self) -> DataFrame:
-        erp_sources = map(self.polled, ("department", "building", "parcel", "building_owner"))
         return buildings.properties(
-            buildings.erp_properties(*erp_sources),
+            buildings.erp_properties(self.polled_together(*buildings.ERP_SOURCES)),
             buildings.facility_per_building(self.facilities, self.polled("facility_image")),
             buildings.area_totals(self.areas),
             self.energy_grades,

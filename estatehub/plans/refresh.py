@@ -13,7 +13,7 @@ from estatehub.plans.hub import Hub
 from estatehub.quality.compare import row_counts
 from estatehub.session import concurrently
 from estatehub.settings import Settings
-from estatehub.sources import cdc, legacy, polled, snapshots, webhooks
+from estatehub.sources import cdc, legacy, snapshots, webhooks
 from estatehub.sources.inputs import SCHEMAS
 from estatehub.storage.tables import TableGroup
 from estatehub.streaming.ingest import stage_webhooks, stage_workflow
@@ -35,9 +35,10 @@ class StagedHub(Hub):
             staged = staged.unionByName(inherited, allowMissingColumns=True)
         return webhooks.from_staging(staged, topic)
 
-    def polled(self, name: str) -> DataFrame:
+    def polled_together(self, *names: str) -> DataFrame:
         entities = self.once("staged polls", self._stage_polled)
-        return polled.records_of(entities.table(name).read(SCHEMAS["polled_entities"]), name)
+        tables = (entities.table(name).read(SCHEMAS["polled_entities"]) for name in names)
+        return functools.reduce(DataFrame.unionByName, tables)
 
     def snapshot(self, poll: snapshots.Poll) -> DataFrame:
         return self.once(poll.name, lambda: snapshots.sync(self, poll))

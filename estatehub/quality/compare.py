@@ -19,6 +19,8 @@ from estatehub.functions.numbers import is_close
 from estatehub.functions.text import composed
 from estatehub.operators.joins import listed, union_tagged
 
+SIDES = ("actual", "expected")
+
 
 def as_records(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Typed rows as ``id`` and ``record``. The parts of a composite key are joined by ':'."""
@@ -46,7 +48,7 @@ def paired(actual: DataFrame, expected: DataFrame) -> DataFrame:
     both = union_tagged("side", {"actual": actual, "expected": expected})
     measures = [
         measure
-        for side in ("actual", "expected")
+        for side in SIDES
         for measure in (
             f"count_if(side = '{side}') AS {side}_rows",
             f"min(record) FILTER (WHERE side = '{side}') AS {side}",
@@ -77,7 +79,7 @@ def field_differences(
     is null, and null equals only null. The `times` of a dataset match to the second, numbers
     within a tolerance, and all else as text in one Unicode form.
     """
-    sides = (documents.folded_members(side).alias(side) for side in ("actual", "expected"))
+    sides = (documents.folded_members(side).alias(side) for side in SIDES)
     values = (
         pairs.where("actual_rows = 1 AND expected_rows = 1 AND NOT actual <=> expected")
         .select("dataset", "id", F.inline(F.array(F.struct(*sides))))
@@ -88,18 +90,14 @@ def field_differences(
         )
         .where(~F.col("field").isin([name.lower() for name in ignored]))
         .where("NOT startswith(field, '_')")
-        .selectExpr("dataset", "id", "field", "actual[field] AS actual", "expected[field] AS expected")
-        .selectExpr(
-            "*",
-            f"{documents.as_text('actual')} AS actual_value",
-            f"{documents.as_text('expected')} AS expected_value",
-        )
+        .withColumns({side: F.expr(f"{side}[field]") for side in SIDES})
+        .withColumns({f"{side}_value": documents.as_text(side) for side in SIDES})
     )
     time_fields = [f"{dataset}/{name.lower()}" for dataset in times for name in times[dataset]]
-    seconds = [F.date_trunc("second", read(side, instant())) for side in ("actual", "expected")]
+    seconds = [F.date_trunc("second", read(side, instant())) for side in SIDES]
     numbers = [
         F.expr(f"IF(schema_of_variant({s}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', double({s}), NULL)")
-        for s in ("actual", "expected")
+        for s in SIDES
     ]
     means_the_same = (
         F.when(F.expr("actual_value <=> expected_value"), True)
@@ -146,5 +144,5 @@ def bag_differences(actual: DataFrame, expected: DataFrame) -> DataFrame:
     """
     texts = {name: composed(name) for name, kind in actual.dtypes if kind == "string"}
     both = union_tagged("_side", {"actual": actual, "expected": expected}).withColumns(texts)
-    counts = (F.expr(f"count_if(_side = '{s}') AS {s}_count") for s in ("actual", "expected"))
+    counts = (F.expr(f"count_if(_side = '{s}') AS {s}_count") for s in SIDES)
     return both.groupBy(*actual.columns).agg(*counts).where("actual_count != expected_count")

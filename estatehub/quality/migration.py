@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.feeds import billing, customers, leases
 from estatehub.functions import documents, trees
 from estatehub.functions.fields import shred, text
 from estatehub.operators.joins import union_tagged
-from estatehub.operators.ranking import first_per_group
+from estatehub.operators.ranking import first_per_group, numbered
 from estatehub.plans.hub import Hub
 from estatehub.quality import compare
 from estatehub.session import concurrently
@@ -88,13 +89,12 @@ def staging_count_parity(
 
 
 def count_verdicts(counts: DataFrame) -> DataFrame:
-    """Judge ``mart_count`` and ``feed_count`` by whichever is closer to ``expected``, worst first.
+    """Judge ``mart_count`` and ``feed_count`` by whichever is closer to ``expected``.
 
     The legacy hub filters some datasets before its copy and others after, so either may be the
-    right one to compare. The window sees one row per feed.
+    right one to compare.
     """
     closer = "IF(abs(feed_count - expected) < abs(mart_count - expected), feed_count, mart_count)"
-    worst_first = Window.orderBy(F.abs("diff").desc_nulls_last(), "feed")
     return counts.selectExpr(
         "*",
         f"{closer} - expected AS diff",
@@ -102,7 +102,7 @@ def count_verdicts(counts: DataFrame) -> DataFrame:
         CASE WHEN diff IS NULL THEN 'SKIPPED' WHEN diff = 0 THEN 'OK'
              WHEN abs(diff) <= {COUNT_TOLERANCE} THEN 'WARN' ELSE 'MISMATCH' END AS status
         """,
-    ).withColumn("position", F.row_number().over(worst_first))
+    )
 
 
 def feed_count_parity(
@@ -137,10 +137,15 @@ def feed_count_parity(
         .join(_legacy_counts(export), "dataset", "left")
         .join(by_number, "dataset", "left")
         .selectExpr(
-            "dataset AS feed", "mart_count", "feed_count", "coalesce(numbered, legacy_count) AS expected"
+            "dataset AS feed",
+            "mart_count",
+            "feed_count",
+            "coalesce(numbered, legacy_count) AS expected",
         )
     )
-    verdicts = hub.scratch.keep(count_verdicts(counts))
+    worst_first = F.abs("diff").desc_nulls_last(), "feed"
+    ranked = numbered(count_verdicts(counts), "position", *worst_first, scratch=hub.scratch)
+    verdicts = ranked.withColumn("position", F.expr("int(position)"))
     hub.store.report("parity/feed_counts", verdicts.orderBy("position"))
     return verdicts
 
@@ -196,14 +201,12 @@ def parity_report(
         """,
     )
     worklist = first_per_group(differences, ["dataset"], WORKLIST_LENGTH, "id", "field")
-    concurrently(
-        spark,
-        [
-            lambda: hub.store.report("parity/summary", verdicts.orderBy("dataset")),
-            lambda: hub.store.report("parity/differences", worklist.orderBy("dataset", "id", "field")),
-            lambda: hub.store.report("parity/unmatched_ids", _unmatched(ids)),
-        ],
-    )
+    reports = {
+        "parity/summary": verdicts.orderBy("dataset"),
+        "parity/differences": worklist.orderBy("dataset", "id", "field"),
+        "parity/unmatched_ids": _unmatched(ids),
+    }
+    concurrently(spark, (functools.partial(hub.store.report, *each) for each in reports.items()))
     return verdicts
 
 

@@ -16,5 +16,6 @@ SELECT 'contact_exists', contact_id::VARCHAR, contact_id::VARCHAR
 FROM credit_assessment_feed ANTI JOIN crm_contacts USING (contact_id)
 UNION ALL
 SELECT 'customer_exists', c.record_id, kundenummer
-FROM erp_contracts c ANTI JOIN polled_entities p ON entity = 'customer' AND p.record_id = kundenummer
+FROM erp_contracts c
+ANTI JOIN polled_entities p ON entity = 'customer' AND p.record_id = kundenummer
 WHERE kundenummer IS NOT NULL

@@ -1,7 +1,8 @@
 WITH ours AS (
     SELECT 'contract' AS dataset, record_id AS id FROM erp_contracts
     UNION ALL
-    SELECT entity, record_id FROM polled_entities WHERE entity IN ('customer', 'guarantee', 'reminder')
+    SELECT entity, record_id FROM polled_entities
+    WHERE entity IN ('customer', 'guarantee', 'reminder')
 ),
 theirs AS (
     SELECT dataset, entity_id FROM legacy_entities

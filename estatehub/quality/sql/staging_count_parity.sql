@@ -3,7 +3,8 @@ WITH staged AS (
     UNION ALL SELECT 'process_definition' FROM child_poll_sync
     UNION ALL SELECT topic FROM current_webhooks WHERE topic IN ('bureau', 'sanctions', 'ticket')
     UNION ALL
-    SELECT entity FROM polled_entities WHERE entity IN ('customer', 'guarantee', 'reminder', 'vendor')
+    SELECT entity FROM polled_entities
+    WHERE entity IN ('customer', 'guarantee', 'reminder', 'vendor')
 ),
 theirs AS (
     SELECT dataset, count(DISTINCT entity_id) FILTER (deleted IS NOT TRUE) AS legacy_count

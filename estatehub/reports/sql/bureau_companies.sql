@@ -12,7 +12,8 @@ ratios AS (
         entity_key,
         coalesce(as_number(item, '$.equityAssetsRatio'), as_number(item, '$.egenkapitalandel'))
             AS equity_ratio
-    FROM sections, unnest(as_list(statements, '$.keyFigures')) WITH ORDINALITY AS listed(item, place)
+    FROM sections,
+        unnest(as_list(statements, '$.keyFigures')) WITH ORDINALITY AS listed(item, place)
     WHERE equity_ratio IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY entity_key ORDER BY as_integer(item, '$.closingPeriod.year') DESC, place

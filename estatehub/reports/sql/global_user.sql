@@ -11,7 +11,8 @@ interest AS (
     FROM polled_records WHERE entity = 'interest'
 ),
 names AS (
-    SELECT person_id, string_agg(name, ';' ORDER BY name) AS interest_names FROM interest GROUP BY ALL
+    SELECT person_id, string_agg(name, ';' ORDER BY name) AS interest_names
+    FROM interest GROUP BY ALL
 )
 SELECT
     person_id,

@@ -1,5 +1,6 @@
 WITH RECURSIVE processes AS (
-    SELECT id_, super_process_instance_id_ AS parent FROM workflow_rows WHERE source_table = 'process'
+    SELECT id_, super_process_instance_id_ AS parent
+    FROM workflow_rows WHERE source_table = 'process'
 ),
 placed(id_, root_id, depth) AS (
     SELECT p.id_, p.id_, 0 FROM processes p ANTI JOIN processes above ON above.id_ = p.parent

@@ -13,6 +13,7 @@ from estatehub.operators.graphs import clusters
 from estatehub.operators.joins import lookup
 from estatehub.plans.hub import Hub
 from estatehub.settings import Settings
+from estatehub.storage.folders import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -25,20 +26,20 @@ def party_identity_clusters(
 ) -> DataFrame:
     """Group the contacts that any chain of shared customer or org numbers makes one company."""
     hub = Hub(spark, input_dir, settings)
-    contacts = hub.scratch.keep(
-        hub.contacts.select("contact_id", "kundenummer", bare_org_number("orgnr").alias("org_key"))
-    )
-    members = clusters(contacts, "contact_id", ["kundenummer", "org_key"], hub.scratch)
-    sizes = members.groupBy("cluster_id").agg(
-        F.expr("count(*) AS cluster_size"), F.expr("count(DISTINCT kundenummer) AS customer_numbers")
-    )
-    return lookup(members, sizes, "cluster_id").select(
-        "contact_id", "cluster_id", "cluster_size", "customer_numbers"
-    )
+    links = bare_org_number("orgnr").alias("org_key"), "kundenummer"
+    with scratch_folder(spark) as scratch:
+        contacts = scratch.keep(hub.contacts.select("contact_id", *links))
+        members = clusters(contacts, "contact_id", ["kundenummer", "org_key"], scratch)
+        sizes = members.groupBy("cluster_id").agg(
+            F.expr("count(*) AS cluster_size"),
+            F.expr("count(DISTINCT kundenummer) AS customer_numbers"),
+        )
+        sized = lookup(members, sizes, "cluster_id").select("contact_id", *sizes.columns)
+        return hub.store.table("entities/parties", ["contact_id"]).replace(sized).read()
 
 
 def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
-    """The share of right suggestions among test tickets, against always naming the commonest label."""
+    """The share of test tickets suggested rightly, against always naming the commonest label."""
     per_label = suggestions.groupBy("label").agg(
         F.expr("count_if(split = 'train') AS trained"),
         F.expr("count_if(split = 'test') AS tested"),
@@ -56,20 +57,20 @@ def ticket_category_suggestion(
 ) -> DataFrame:
     """Suggest a category for every ticket from its title, and report how often that is right."""
     hub = Hub(spark, input_dir, settings)
-    tickets = hub.scratch.keep(
-        hub.tickets.selectExpr(
-            "ticket_id",
-            "category_id AS label",
-            f"""
-            CASE WHEN category_id IS NULL THEN 'unlabelled'
-                 WHEN ticket_id % {HELD_OUT_ONE_IN} = 0 THEN 'test' ELSE 'train' END AS split
-            """,
-            "lower(upper(trim(coalesce(title, '')))) AS text",
-        )
+    titles = hub.tickets.selectExpr(
+        "ticket_id",
+        "category_id AS label",
+        f"""
+        CASE WHEN category_id IS NULL THEN 'unlabelled'
+             WHEN ticket_id % {HELD_OUT_ONE_IN} = 0 THEN 'test' ELSE 'train' END AS split
+        """,
+        "lower(upper(trim(coalesce(title, '')))) AS text",
     )
-    per_title = suggest_labels(tickets.where("split = 'train'"), tickets, hub.scratch)
     suggestions = hub.store.table("entities/ticket_suggestions", ["ticket_id"])
-    stored = suggestions.replace(lookup(tickets, per_title, "text").drop("text")).read()
+    with scratch_folder(spark) as scratch:
+        tickets = scratch.keep(titles)
+        per_title = suggest_labels(tickets.where("split = 'train'"), tickets, scratch)
+        stored = suggestions.replace(lookup(tickets, per_title, "text").drop("text")).read()
     edition = hub.store.report("ticket_suggestion_accuracy", held_out_accuracy(stored))
     logger.info("the accuracy of the suggestions is in %s", edition)
     return stored

@@ -9,6 +9,7 @@ from estatehub.operators.graphs import roots
 from estatehub.operators.joins import lookup
 from estatehub.plans.hub import Hub
 from estatehub.settings import Settings
+from estatehub.storage.folders import scratch_folder
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one in this many tasks.
@@ -18,15 +19,17 @@ QUANTILE_ACCURACY = 1000
 def process_tree_rollup(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Trace each process to the one that started its chain, and count tasks per process and tree."""
+    """Trace each process to the start of its chain, and count tasks per process and tree."""
     hub = Hub(spark, input_dir, settings)
-    placed = roots(hub.workflow("process"), "id_", "super_process_instance_id_", hub.scratch)
     own = hub.workflow("task").groupBy(F.col("proc_inst_id_").alias("id_")).count()
-    counted = placed.join(own, "id_", "left").selectExpr(
-        *placed.columns, "coalesce(count, 0) AS own_tasks"
-    )
-    trees = counted.groupBy("root_id").agg(F.sum("own_tasks").alias("tree_tasks"))
-    return lookup(counted, trees, "root_id").select(*counted.columns, "tree_tasks")
+    with scratch_folder(spark) as scratch:
+        placed = roots(hub.workflow("process"), "id_", "super_process_instance_id_", scratch)
+        counted = placed.join(own, "id_", "left").selectExpr(
+            *placed.columns, "coalesce(count, 0) AS own_tasks"
+        )
+        trees = counted.groupBy("root_id").agg(F.sum("own_tasks").alias("tree_tasks"))
+        rolled_up = lookup(counted, trees, "root_id").select(*counted.columns, "tree_tasks")
+        return hub.store.table("entities/process_trees", ["id_"]).replace(rolled_up).read()
 
 
 def task_duration_quantiles(

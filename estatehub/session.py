@@ -24,6 +24,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Reading JSON costs much CPU per shuffled byte, so small shuffles keep several partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Rows that are cached after a shuffle get their partitions sized like any others.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 # These cut planning time, but can be chosen only when a session starts.
 STARTUP_SETTINGS = {

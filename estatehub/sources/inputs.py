@@ -97,7 +97,8 @@ class Inputs:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The input as a stream of its files, oldest first."""
         location = self.require(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark skips a file that is dated a week before one that it has read.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.

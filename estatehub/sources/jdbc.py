@@ -27,9 +27,8 @@ def read_snapshot(
         bounds_sql = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}) bounds"
         low, high = spark.read.jdbc(database.url, bounds_sql, properties=properties).first()
         if low is not None:
-            rows = spark.read.jdbc(
-                database.url, table, split_by, low, high, database.connections, properties=properties
-            )
+            split = (split_by, low, high, database.connections)
+            rows = spark.read.jdbc(database.url, table, *split, properties=properties)
     return rows.where(where) if where else rows
 
 

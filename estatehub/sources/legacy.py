@@ -65,7 +65,7 @@ CONTRACTS = Backfill(
 # The key that each source's webhook would have sent, and the fields that it is made of.
 PAYLOAD_KEYS = {
     "bureau": "concat(duns, '_', coalesce(company_number, ''))",
-    "sanctions": "IF(matched_duns != '', concat_ws('', matched_duns, '_', matched_number), case_id)",
+    "sanctions": "IF(found_duns != '', concat_ws('', found_duns, '_', found_number), case_id)",
     "ticket": "ticket_id",
 }
 PAYLOAD_KEY_FIELDS = {
@@ -75,8 +75,8 @@ PAYLOAD_KEY_FIELDS = {
         "companyInformation.identifiers.vatNumber",
         "identifikasjon.orgnr",
     ),
-    "matched_duns": text("verifiedCompany.dunsNo"),
-    "matched_number": text("verifiedCompany.regNo"),
+    "found_duns": text("verifiedCompany.dunsNo"),
+    "found_number": text("verifiedCompany.regNo"),
     "case_id": text("reference"),
     "ticket_id": text("TicketId", "ticketId"),
 }
@@ -182,7 +182,8 @@ def legacy_backfill_payloads(
         for row in aborted:
             logger.error("%s not loaded: %d keys are missing, as for %s", *row)
         is_loaded = ~F.col("dataset").isin([row.dataset for row in aborted])
-        winners = best_per_key(keyed.where(is_loaded), ["entity_key", "dataset"], F.desc("update_no"))
+        loadable = keyed.where(is_loaded)
+        winners = best_per_key(loadable, ["entity_key", "dataset"], F.desc("update_no"))
         tables.replace(winners.drop("update_no"))
     loaded = tables.read(_PAYLOAD_SCHEMA).where(is_loaded)
     return (

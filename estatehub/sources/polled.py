@@ -13,17 +13,13 @@ ID_KEYED = frozenset(
 )
 
 
-def _keyed(rows: DataFrame, source: str, key: str) -> DataFrame:
+def keyed(rows: DataFrame, source: str, key: str) -> DataFrame:
+    """The `key` and JSON ``record`` of one source's rows, the key as a number where it is one."""
     if source not in ID_KEYED:
         return rows.select(key, "record")
     return rows.select(integer_key(key).alias(key), "record").where(f"{key} IS NOT NULL")
 
 
-def records_of(polled_entities: DataFrame, entity: str) -> DataFrame:
-    """``record_id`` and JSON ``record`` of one polled entity."""
-    return _keyed(polled_entities.where(F.col("entity") == entity), entity, "record_id")
-
-
 def entries_of(code_lists: DataFrame, list_name: str) -> DataFrame:
     """``code`` and JSON ``record`` of one code list."""
-    return _keyed(code_lists.where(F.col("list_name") == list_name), list_name, "code")
+    return keyed(code_lists.where(F.col("list_name") == list_name), list_name, "code")

@@ -174,8 +174,10 @@ def warehouse_poll_report(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Account for every invoice poll: rows fetched, refused, inserted, replaced and deleted."""
-    fetched = snapshots.fetch(Workspace(spark, input_dir, settings), INVOICES)
-    return snapshots.report(fetched, INVOICES).drop("held_back")
+    run = Workspace(spark, input_dir, settings)
+    accounts = snapshots.report(snapshots.fetch(run, INVOICES), INVOICES)
+    audit = run.store.table(f"logs/poll_audits/{INVOICES.name}", ["run_no"])
+    return audit.replace(accounts).read().drop("held_back")
 
 
 def rest_poll_sync(

@@ -8,11 +8,13 @@ shuffle and one commit, with the result that applying them one by one would give
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatehub.operators.ranking import best_per_key
@@ -28,6 +30,12 @@ BAD_VALUE = "bad_value"
 UNREADABLE_PAGE = "unreadable_page"
 NO_RECORD = "no_record"
 
+ACCOUNT = pa.schema(
+    {"run_no": "int32"}
+    | dict.fromkeys(("fetched", "errors", "inserted", "replaced", "deleted"), "int64")
+    | {"reconciled": "bool", "rows_after": "int64", "held_back": "string"}
+)
+
 _BOOKKEEPING = ("fetch_order", "problem", "raw")
 _IS_ERROR = f"problem IN ('{MISSING_KEY}', '{BAD_VALUE}')"
 
@@ -104,7 +112,7 @@ def final_rows(fetched: DataFrame, poll: Poll) -> DataFrame:
 
 
 def report(fetched: DataFrame, poll: Poll) -> DataFrame:
-    """Per run, what it does to a table that starts empty; see `_accounts` for the columns."""
+    """The `ACCOUNT` of what each run does to a table that starts empty."""
     runs = judge_runs(fetched, poll)
     sightings = _loadable(fetched, runs).selectExpr(poll.key, "run_no AS seen_in")
     return _accounts(_histories(sightings, poll.key, runs), runs, stored_up_to=None)
@@ -134,14 +142,13 @@ def sync(run: Workspace, poll: Poll) -> DataFrame:
             stored = table.read().withColumn("seen_in", F.lit(done))
             sightings = stored.unionByName(sightings, allowMissingColumns=True)
         refused = fetched.where(f"problem != '{NO_RECORD}'").select("run_no", *_BOOKKEEPING)
-        accounts = _accounts(_histories(sightings, poll.key, runs), runs, done)
         quarantine = run.store.table(f"quarantine/{poll.name}", ["run_no", "fetch_order"])
         log = run.store.table(f"logs/polls/{poll.name}", ["run_no"])
         reconciled = _reconciled(sightings, poll.key, runs)
         writes = [
             lambda: table.draft(reconciled),
             lambda: quarantine.upsert(refused),
-            lambda: log.upsert(accounts),
+            lambda: log.upsert(_accounts(_histories(sightings, poll.key, runs), runs, done)),
         ]
         draft, *_ = concurrently(run.spark, writes)
     last_run = runs[-1].run_no if runs else None
@@ -179,7 +186,7 @@ def _histories(sightings: DataFrame, key: str, runs: Sequence[Run], *more: Colum
 
 
 def _reconciled(sightings: DataFrame, key: str, runs: Sequence[Run]) -> DataFrame:
-    """The table after the runs: the newest row per key, less the keys that a deleting run lacked."""
+    """The table after the runs: the newest row per key, unless a deleting run lacked the key."""
     columns = [name for name in sightings.columns if name not in ("fetch_order", "seen_in")]
     row = f"struct({', '.join(f'`{name}`' for name in columns)})"
     # Rows that a later run replaces or deletes anyway travel through the shuffle as bare keys.
@@ -192,54 +199,25 @@ def _reconciled(sightings: DataFrame, key: str, runs: Sequence[Run]) -> DataFram
         F.expr("max(since_run) AS stored_since"),
     )
     since = "coalesce(IF(size(entered) = 1, stored_since, NULL), array_max(entered))"
-    return histories.where("newest IS NOT NULL").selectExpr(
-        *(f"{since} AS since_run" if name == "since_run" else f"newest.`{name}`" for name in columns)
-    )
+    dated = F.col("newest").withField("since_run", F.expr(since))
+    return histories.where("newest IS NOT NULL").select(dated.alias("row")).select("row.*")
 
 
 def _accounts(histories: DataFrame, runs: Sequence[Run], stored_up_to: int | None) -> DataFrame:
-    """Per run: rows fetched and refused, keys inserted, replaced and deleted, and rows after.
+    """The `ACCOUNT` of each run. Spark counts the keys; only the running size is kept here.
 
-    The stored table takes part as a run numbered `stored_up_to`. The windows here see one row
-    per run.
+    The stored table takes part in the histories as a run numbered `stored_up_to`.
     """
-    rows = ", ".join(
-        f"struct({r.run_no}, {r.fetched}L, {r.errors}L, nullif('{r.held_back or ''}', ''))"
-        for r in runs
-    )
-    layout = "array<struct<run_no int, fetched bigint, errors bigint, held_back string>>"
-    ledger = histories.sparkSession.sql(f"SELECT inline(CAST(array({rows}) AS {layout}))")
-    keys = histories.selectExpr("entered", "explode(seen) AS run_no").selectExpr(
-        "run_no", "array_contains(entered, run_no) AS is_insert"
-    )
-    counts = (
-        keys.unionByName(ledger, allowMissingColumns=True)
-        .groupBy("run_no")
-        .agg(
-            *(F.max(name).alias(name) for name in ("fetched", "errors", "held_back")),
-            F.expr("count_if(is_insert) AS inserted"),
-            F.expr("count_if(NOT is_insert) AS replaced"),
-        )
-        .withColumn("reconciled", F.expr("held_back IS NULL"))
-    )
-    # A deleting run leaves exactly its own keys; until the next one, the table only grows.
-    in_order = Window.orderBy("run_no")
-    growth = F.sum(F.expr("inserted + IF(reconciled, replaced, 0)"))
-    sized = counts.withColumn("sweeps", F.count_if("reconciled").over(in_order)).withColumn(
-        "rows_after", growth.over(in_order.partitionBy("sweeps"))
-    )
-    return (
-        sized.withColumn("rows_before", F.lag("rows_after", default=0).over(in_order))
-        .where(~F.col("run_no").eqNullSafe(stored_up_to))
-        .selectExpr(
-            "run_no",
-            "fetched",
-            "errors",
-            "inserted",
-            "replaced",
-            "rows_before + inserted - rows_after AS deleted",
-            "reconciled",
-            "rows_after",
-            "held_back",
-        )
-    )
+    per_run = histories.selectExpr("entered", "explode(seen) AS run_no").groupBy("run_no")
+    counted = per_run.agg(F.expr("array(count(*), count_if(array_contains(entered, run_no)))"))
+    counts = defaultdict(lambda: (0, 0), counted.collect())
+    size, _ = counts[stored_up_to]
+    accounts = []
+    for run in runs:
+        keys, inserted = counts[run.run_no]
+        deleted = 0 if run.held_back else size + inserted - keys
+        size += inserted - deleted
+        moves = {"inserted": inserted, "replaced": keys - inserted, "deleted": deleted}
+        outcome = {"reconciled": not run.held_back, "rows_after": size}
+        accounts.append(run._asdict() | moves | outcome)
+    return histories.sparkSession.createDataFrame(pa.Table.from_pylist(accounts, ACCOUNT))

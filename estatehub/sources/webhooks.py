@@ -36,7 +36,7 @@ _DOCUMENT = Node("document", documents.FRAMED_ROOT)
 
 
 def from_envelopes(requests: DataFrame, topic: str, key_field: str) -> DataFrame:
-    """Requests whose ``body`` is ``{"<key_field>": …, "payload": …}``, in the request log's columns.
+    """Requests whose ``body`` is ``{"<key_field>": …, "payload": …}``, in the columns of the log.
 
     This is for listeners that land bodies as they come. It works on batches and streams alike.
     """
@@ -47,7 +47,8 @@ def from_envelopes(requests: DataFrame, topic: str, key_field: str) -> DataFrame
 def _with_document(requests: DataFrame) -> DataFrame:
     """Add the parsed payload as ``document``, taken out of its string if it was encoded twice."""
     decoded = documents.decoded_once("payload")
-    return parsed(requests, f"IF(topic IN {DOUBLE_ENCODING_TOPICS}, {decoded}, payload)", "document")
+    content = f"IF(topic IN {DOUBLE_ENCODING_TOPICS}, {decoded}, payload)"
+    return parsed(requests, content, "document")
 
 
 def screened(events: DataFrame, secret: str) -> DataFrame:

@@ -21,7 +21,8 @@ SHORTHANDS = {
     "as_text": f"IF({_KIND} IN ('VARCHAR', 'BIGINT', 'UBIGINT'), {_VALUE}, NULL)",
     "as_integer": rf"IF(regexp_full_match({_VALUE}, ' *[+-]?\d+ *')"
     rf" OR {_KIND} = 'DOUBLE' AND {_VALUE} LIKE '%.0', TRY_CAST({_VALUE} AS BIGINT), NULL)",
-    "as_number": f"IF(regexp_full_match({_VALUE}, '{_NUMERAL}'), TRY_CAST({_VALUE} AS DOUBLE), NULL)",
+    "as_number": f"IF(regexp_full_match({_VALUE}, '{_NUMERAL}'),"
+    f" TRY_CAST({_VALUE} AS DOUBLE), NULL)",
     "as_flag": f"CASE lower({_VALUE}) WHEN 'true' THEN true WHEN 'false' THEN false END",
     "as_time": f"IF(regexp_full_match({_VALUE}, '{_ISO}') AND ltrim({_VALUE}, '~t') >= '0002',"
     f" TRY_CAST(ltrim({_VALUE}, '~t') AS TIMESTAMPTZ), NULL)",

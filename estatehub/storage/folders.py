@@ -101,8 +101,9 @@ class Folder:
 
 
 @functools.cache
-def _local_scratch() -> str:
-    return tempfile.mkdtemp(prefix="estatehub-")
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="estatehub-", ignore_cleanup_errors=True)
 
 
 def shared_scratch(spark: SparkSession) -> Folder:
@@ -116,7 +117,7 @@ def shared_scratch(spark: SparkSession) -> Folder:
         return Folder(spark, configured) / "estatehub"
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return Folder(spark, _local_scratch())
+    return Folder(spark, _local_scratch().name)
 
 
 @contextmanager

@@ -98,7 +98,7 @@ class Store:
         return edition.path
 
     def unused_folders(self, keep_versions: int) -> Iterator[Folder]:
-        """What housekeeping may delete while no job runs. The hub never deletes earlier runs' data."""
+        """What housekeeping may delete while no job runs; the hub itself leaves it alone."""
         waiting = [self.root / area for area in _TABLE_AREAS]
         while waiting:
             folder = waiting.pop()

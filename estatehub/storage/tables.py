@@ -44,6 +44,8 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
+    key: Sequence[str] = ()
+    sequence: str | None = None
     base: Sequence[str] = ()
     changes: Sequence[str] = ()
     added: Sequence[str] | None = ()
@@ -56,15 +58,16 @@ class KeyedTable:
 
     Of two rows with one key, the later write wins. If `sequence` names a column, its highest
     value wins instead, so replayed and late rows can be appended without reading the table.
+    Both are recorded with each commit, so only a writer has to state them.
     """
 
     def __init__(self, folder: Folder, key: Sequence[str] = (), sequence: str | None = None):
         self.folder = folder
-        self.key = list(key)
-        self.sequence = sequence
         self._commits = folder / "versions"
         self._data = folder / "data"
         self.version = self._load(int(max(self._commits.names(), default=0)))
+        self.key = list(key or self.version.key)
+        self.sequence = sequence or self.version.sequence
 
     @property
     def exists(self) -> bool:
@@ -240,7 +243,9 @@ class KeyedTable:
         return Version(**json.loads(self._commits.read_text(f"{number:012}")))
 
     def _commit(self, version: Version) -> KeyedTable:
-        version = dataclasses.replace(version, number=self.version.number + 1)
+        version = dataclasses.replace(
+            version, number=self.version.number + 1, key=self.key, sequence=self.sequence
+        )
         self._commits.write_text(f"{version.number:012}", json.dumps(dataclasses.asdict(version)))
         self.version = version
         return self
@@ -276,9 +281,11 @@ class TableGroup:
     def landed(self, rows: DataFrame, *split_first_by: str) -> Iterator[Folder]:
         """Write rows to a temporary folder with one subfolder per table, ready to `adopt`."""
         landing = self.folder.new_child("_landing")
+        folders = (*split_first_by, "table")
         try:
-            writer = rows.withColumn("table", F.col(self.by)).write
-            writer.partitionBy(*split_first_by, "table").parquet(landing.path)
+            # Without the rebalance, every task would write a small file to every table.
+            split = rows.withColumn("table", F.col(self.by)).hint("rebalance", *folders)
+            split.write.partitionBy(*folders).parquet(landing.path)
             yield landing
         finally:
             landing.remove()

@@ -1,4 +1,4 @@
-"""Streams that keep staging tables current. Replays, row order and batch boundaries do not matter."""
+"""Streams that keep staging tables current, whatever the order, replays and batches of rows."""
 
 from __future__ import annotations
 
@@ -22,9 +22,9 @@ def stage_webhooks(run: Workspace) -> TableGroup:
     quarantine = run.store.tables("quarantine/webhooks", by="topic", key=["seq"], sequence="seq")
 
     def stage(batch: DataFrame, _number: int) -> None:
-        rows = webhooks.last_arrivals(batch)
+        rows = webhooks.last_arrivals(batch).selectExpr("*", "reason IS NULL AS accepted")
         # Both kinds of request go out in one write, so the batch is read and parsed once.
-        with topics.landed(rows.selectExpr("*", "reason IS NULL AS accepted"), "accepted") as landing:
+        with topics.landed(rows, "accepted") as landing:
             topics.adopt(landing / "accepted=true", StructType.fromDDL(webhooks.STAGED_SCHEMA))
             quarantine.adopt(landing / "accepted=false", webhooks.rejected(rows).schema)
 

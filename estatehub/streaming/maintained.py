@@ -81,7 +81,7 @@ def customer_feed_maintained(
 def process_instance_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Stream project workflow instances to the project app, withdrawing those that stop qualifying."""
+    """Stream project workflows to the project app, withdrawing those that stop qualifying."""
     run = Workspace(spark, input_dir, settings)
     processes = run.store.table("state/process_instances", ["id_"], sequence="lsn")
 
@@ -100,7 +100,8 @@ def process_instance_feed(
 def open_tasks(tasks: DataFrame, processes: DataFrame) -> DataFrame:
     """The unfinished tasks of active processes. An unassigned one has '' as its ``assignee``."""
     active = processes.where("state_ = 'ACTIVE'").selectExpr("id_ AS proc_inst_id_")
-    return lookup(tasks.where("end_time_ IS NULL"), active, "proc_inst_id_", "left_semi").selectExpr(
+    unfinished = tasks.where("end_time_ IS NULL")
+    return lookup(unfinished, active, "proc_inst_id_", "left_semi").selectExpr(
         "id_", "coalesce(assignee_, '') AS assignee", "proc_inst_id_", "start_time_"
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, time, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +27,14 @@ def sink_failures(
     spark: SparkSession,
     input_dir: str,
     settings: Settings | None = None,
-    as_of: datetime | None = None,
+    as_of: str | None = None,
 ) -> DataFrame:
     """Append each feed failure once to the error log, and rank the `RECENT` ones, newest first.
 
-    `as_of` is by default the end of the day `Settings.as_of`.
+    `as_of` is an ISO 8601 time, by default the end of the day `Settings.as_of`.
     """
     run = Workspace(spark, input_dir, settings)
-    as_of = as_of or datetime.combine(run.settings.as_of + timedelta(days=1), time(), UTC)
+    as_of = as_of or (run.settings.as_of + timedelta(days=1)).isoformat()
     log = run.store.log("logs/feed_failures")
     events = read_stream(run, "hub_log").where("event_type = 'SINK_FAIL'").drop("event_type")
     failures = shred(events, "info", FAILURE)
@@ -44,8 +44,7 @@ def sink_failures(
 
     for_each_batch(run, "feed_failures", failures, collect)
     logged = log.read(failures.schema)
-    is_recent = F.col("logged_at") > (as_of - RECENT).isoformat()
-    ranked = numbered(
-        logged.where(is_recent), "recent_rank", F.desc("logged_at"), "unique_id", scratch=run.scratch
-    )
+    is_recent = F.col("logged_at") > F.to_timestamp(F.lit(as_of)) - RECENT
+    newest_first = F.desc("logged_at"), "unique_id"
+    ranked = numbered(logged.where(is_recent), "recent_rank", *newest_first, scratch=run.scratch)
     return ranked.unionByName(logged.where(~is_recent), allowMissingColumns=True)

@@ -49,7 +49,8 @@ class EnvelopeStream:
 
     @staticmethod
     def _states(current: DataFrame) -> DataFrame:
-        return envelope_states(live_envelopes(current.withColumnRenamed("envelope_id", "entity_key")))
+        as_webhooks = current.withColumnRenamed("envelope_id", "entity_key")
+        return envelope_states(live_envelopes(as_webhooks))
 
 
 def feed_pause_resume(
@@ -96,7 +97,8 @@ def feed_pause_resume(
         "catch_up": table.changes_since(initial, caught_up),
         "final": table.changes_since(caught_up, final),
     }
-    values = (f"IF({CHANGE} = 'delete', NULL, {c}) AS {c}" for c in ("name", "completed", "expired"))
+    shown = ("name", "completed", "expired")
+    values = (f"IF({CHANGE} = 'delete', NULL, {name}) AS {name}" for name in shown)
     return union_tagged("delivery", deliveries).selectExpr(
         "delivery", "envelope_id", f"{CHANGE} AS change", *values
     )
@@ -140,7 +142,7 @@ def lease_feed_without_backfill(
     leases = webhooks.versions(events, run.settings.webhook_secret, "lease")
     if not LEASE_TOPIC.is_paused(run):
         # A variant is written with sorted names, no white space and uniform escapes.
-        digested = leases.selectExpr("* EXCEPT (document)", "sha2(to_json(document), 256) AS digest")
+        digested = leases.withColumn("digest", F.sha2(F.to_json("document"), 256)).drop("document")
         for_each_batch(run, "leases", digested, send)
     return topic.read(MESSAGE_SCHEMA).selectExpr(
         "sequence AS seq", "key AS entity_key", "value AS payload"

@@ -72,7 +72,7 @@ def delivered(
     upstream: KeyedTable,
     build: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """`follow` once more, for a run that had no new batch, and return what the destination holds."""
+    """`follow` once more, in case no batch has run, and return what the destination holds."""
     follow(run, destination, upstream, build)
     table = destination.state(run.store)
     return table.read() if table.exists else table.read(build(upstream.read()).schema)

@@ -11,6 +11,7 @@ SELECT
     CASE WHEN was IS NULL THEN 'insert' WHEN v IS NULL THEN 'delete' ELSE 'update' END AS change,
     v.name, v.completed, v.expired
 FROM states
-FULL JOIN (SELECT number + 1 AS number, envelope_id, v AS was FROM states) USING (number, envelope_id)
+FULL JOIN (SELECT number + 1 AS number, envelope_id, v AS was FROM states)
+    USING (number, envelope_id)
 JOIN deliveries USING (number)
 WHERE v IS DISTINCT FROM was

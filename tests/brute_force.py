@@ -1,4 +1,4 @@
-"""Row-by-row Python versions of the jobs whose result SQL cannot state. Each takes an input folder."""
+"""Row-by-row Python versions of the jobs that have no SQL statement. Each takes an input folder."""
 
 from __future__ import annotations
 
@@ -191,13 +191,14 @@ def value_parity(input_dir):
     skipped = {"record_id", "created", "lastupdated", "kunde_ref", "rdf:type"}
     for dataset in DATASETS:
         records = hub_records(input_dir, dataset)
-        for entity in (e for e in legacy(input_dir, dataset) if e["entity_id"] in records):
-            ours, theirs = folded(records[entity["entity_id"]]), folded(entity["value"])
+        entities = {entity["entity_id"]: entity["value"] for entity in legacy(input_dir, dataset)}
+        for key in records.keys() & entities.keys():
+            ours, theirs = folded(records[key]), folded(entities[key])
             for name in (ours.keys() | theirs.keys()) - skipped:
                 a, b = ours.get(name), theirs.get(name)
                 if not name.startswith("_") and not same_value(a, b):
                     kind = "hub_null" if a is None else "legacy_null" if b is None else "value"
-                    yield {"dataset": dataset, "id": entity["entity_id"], "field": name, "kind": kind}
+                    yield {"dataset": dataset, "id": key, "field": name, "kind": kind}
 
 
 def parity_report(input_dir):
@@ -272,7 +273,8 @@ def payload_drift(input_dir):
 
 def unkeyed_parity(input_dir):
     def bag(records):
-        return Counter(tuple(nfc(text_at(r, n)) for n in ("navn", "by", "kundegruppe")) for r in records)
+        fields = ("navn", "by", "kundegruppe")
+        return Counter(tuple(nfc(text_at(record, name)) for name in fields) for record in records)
 
     ours = bag(hub_records(input_dir, "customer").values())
     theirs = bag(entity["value"] for entity in legacy(input_dir, "customer"))
@@ -333,10 +335,11 @@ def routed(input_dir) -> list[dict]:
         "credit": "ContactId",
         "customer": "Id",
     }
+    fallbacks = ("id", "projectId", "contactId", "kundenummer")
     queue = {row["message_id"]: row for row in read_input(input_dir, "outbound_messages")}
     for row in queue.values():
         body = row["value"] = parse(row["body"])
-        names = (own_key.get(row["subscription"], "id"), "id", "projectId", "contactId", "kundenummer")
+        names = (own_key.get(row["subscription"], "id"), *fallbacks)
         row["message_key"], row["route"] = message_key(body, names), "send"
         if not isinstance(body, dict):
             row["message_key"], row["route"] = None, "invalid"
@@ -357,8 +360,8 @@ def message_routing(input_dir):
 
 
 def vendor_messages(input_dir):
-    sendable = (row for row in routed(input_dir) if row["route"] == "send")
-    return [(r["message_id"], r["value"]) for r in sendable if r["subscription"] == "vendor_writeback"]
+    own = (row for row in routed(input_dir) if row["subscription"] == "vendor_writeback")
+    return [(row["message_id"], row["value"]) for row in own if row["route"] == "send"]
 
 
 def patch(body: dict) -> tuple[dict | None, list[tuple]]:
@@ -376,7 +379,8 @@ def patch(body: dict) -> tuple[dict | None, list[tuple]]:
         if not name:
             steps.append((position, None, "passed", None, item))
         elif text := desired.get(name.lower()):
-            steps.append((position, name, "written", text, {"name": name, "values": [{"text": text}]}))
+            written = {"name": name, "values": [{"text": text}]}
+            steps.append((position, name, "written", text, written))
         else:
             kept = {} if item.get("values") is None else {"values": item["values"]}
             steps.append((position, name, "kept", None, {"name": name} | kept))

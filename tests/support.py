@@ -82,12 +82,12 @@ class Site:
         self.land("webhook_events", *requests)
 
     def poll(self, entity: str, records: dict) -> None:
-        rows = ({"entity": entity, "record_id": str(k), "record": as_json(v)} for k, v in records.items())
-        self.land("polled_entities", *rows)
+        rows = ({"record_id": str(key), "record": as_json(v)} for key, v in records.items())
+        self.land("polled_entities", *(row | {"entity": entity} for row in rows))
 
     def list_codes(self, name: str, records: dict) -> None:
-        rows = ({"list_name": name, "code": str(k), "record": as_json(v)} for k, v in records.items())
-        self.land("code_lists", *rows)
+        rows = ({"code": str(key), "record": as_json(v)} for key, v in records.items())
+        self.land("code_lists", *(row | {"list_name": name} for row in rows))
 
     def respond(self, endpoint: str, run_no: int, *bodies) -> None:
         page = {"endpoint": endpoint, "run_no": run_no, "fetched_at": utc("2025-01-01")}
@@ -104,8 +104,8 @@ class Site:
                 self.land(table)
         return job(self.spark, str(self.input_dir), settings or self.settings(), **arguments)
 
-    def stored(self, name: str, *key: str) -> DataFrame:
-        return self.store.table(name, key).read()
+    def stored(self, name: str) -> DataFrame:
+        return self.store.table(name).read()
 
     def report(self, name: str) -> list[str]:
         """The lines of the latest edition of a CSV report, without headers."""
@@ -136,7 +136,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     ours, theirs = Counter(map(_frozen, actual)), Counter(map(_frozen, expected))
     extra, missing = sorted(ours - theirs, key=repr), sorted(theirs - ours, key=repr)
     if extra or missing:
-        raise AssertionError(f"{len(extra)} extra: {extra[:2]}\n{len(missing)} missing: {missing[:2]}")
+        pytest.fail(f"{len(extra)} extra: {extra[:2]}\n{len(missing)} missing: {missing[:2]}")
 
 
 def specified(name: str, input_dir: Path) -> pa.Table:

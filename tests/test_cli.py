@@ -12,8 +12,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_takes_settings_and_options_of_its_own(spark, data_dir, tmp_path):
-    folders = {"--input": data_dir / "sf0.001", "--store": tmp_path, "--output": tmp_path / "result"}
+    folders = {"--input": data_dir / "sf0.001", "--store": tmp_path, "--output": tmp_path / "out"}
     options = ["--pause", "portal", "--set", 'feeds=["invoice_feed"]']
     assert main(["run", "hub_refresh", *(f"{k}={v}" for k, v in folders.items()), *options]) == 0
-    assert values(spark.read.parquet(str(tmp_path / "result")), "feed") == ["invoice_feed"]
+    assert values(spark.read.parquet(str(tmp_path / "out")), "feed") == ["invoice_feed"]
     assert [path.name for path in (tmp_path / "destinations").iterdir()] == ["manager"]

@@ -9,15 +9,15 @@ from unittest.mock import MagicMock
 import pytest
 
 from estatehub.delivery import dispatch, routing, sending, shaping
-from estatehub.delivery.subscriptions import VENDOR_WRITEBACK
+from estatehub.delivery.subscriptions import VENDOR_WRITEBACK, Subscription
 from estatehub.storage.tables import KeyedTable
-from tests.support import as_json, crash_before, dicts, utc, values
+from tests.support import as_json, crash_before, dicts, frame, utc, values
 
 MESSAGE_IDS = itertools.count()
 
 
 def queue(site, subscription, *bodies, responses=None):
-    message = {"published_at": utc("2025-01-01"), "subscription": subscription, "responses": responses}
+    message = dict(published_at=utc("2025-01-01"), subscription=subscription, responses=responses)
     rows = (message | {"message_id": next(MESSAGE_IDS), "body": as_json(body)} for body in bodies)
     site.land("outbound_messages", *rows)
 
@@ -91,6 +91,26 @@ def test_a_vendor_message_becomes_a_nested_request_without_nulls(site):
     ]
 
 
+def test_each_shaping_option_works_on_its_own(spark):
+    subscriptions = [
+        Subscription("as_is", "a"),
+        Subscription("by_id", "b", id_field="N"),
+        Subscription("nested", "c", nested={"inner": {"m": "n"}}),
+        Subscription("stripped", "d", strip_nulls=True),
+        Subscription("wrapped", "e", wrap_in="data"),
+    ]
+    queued = ((each.name, '{"n": 1, "x": null}') for each in subscriptions)
+    messages = frame(spark, "subscription string, body string", *queued)
+    rows = dispatch.requests(messages, subscriptions)
+    assert values(rows, "path", "request") == [
+        ("a", '{"n": 1, "x": null}'),
+        ("b/1", '{"x":null}'),
+        ("c", '{"x":null,"inner":{"m":1}}'),
+        ("d", '{"n":1}'),
+        ("e", '{"data":{"n":1,"x":null}}'),
+    ]
+
+
 @pytest.mark.parametrize(
     ("responses", "expected"),
     [
@@ -133,8 +153,9 @@ def test_requests_go_out_in_order_and_not_again_once_recorded(site, tmp_path, mo
 def test_the_write_back_sends_one_request_per_changed_vendor(site, tmp_path):
     custom = {"items": [{"name": name} for name in VENDOR_WRITEBACK.named_fields.sources]}
     companies = {"one": "1", "two": "2", "twin": "2"}
-    data = ({"companyId": c, "organisationId": v, "userDefinedFields": custom} for c, v in companies.items())
-    site.respond("facility_vendors", 1, {"items": [{"data": each} for each in data]})
+    data = ({"companyId": key, "organisationId": vendor} for key, vendor in companies.items())
+    items = [{"data": each | {"userDefinedFields": custom}} for each in data]
+    site.respond("facility_vendors", 1, {"items": items})
     site.poll("vendor", {1: {"navn": " Rør AS ", "postnummer": "0150"}, 2: {}})
     fields = {"15": "[I:1]", "8:DisplayText": 'NO:"Vik";US:"Bay";'}
     site.push("contact", {7: {"userDefinedFields": fields}, 8: {"userDefinedFields": {"15": 2}}})
@@ -157,9 +178,9 @@ def test_the_http_sender_turns_every_answer_into_a_status(monkeypatch):
     refused = urllib.error.HTTPError("url", 422, "refused", None, None)
     urlopen = MagicMock(side_effect=[accepted, refused, TimeoutError()])
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    sender = sending.HttpSender({"credit": "https://crm.example/api/"}, {"Authorization": "made-up"})
+    sender = sending.HttpSender({"credit": "https://crm.example/"}, {"Authorization": "made-up"})
     request = sending.Request("credit", "PATCH", "contacts/1", '{"å": 1}', None)
     assert [sender.send(request, attempt) for attempt in range(3)] == [204, 422, 503]
     call = urlopen.call_args.args[0]
-    assert (call.method, call.full_url) == ("PATCH", "https://crm.example/api/contacts/1")
+    assert (call.method, call.full_url) == ("PATCH", "https://crm.example/contacts/1")
     assert (call.data.decode(), call.get_header("Authorization")) == ('{"å": 1}', "made-up")

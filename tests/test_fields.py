@@ -80,7 +80,8 @@ def test_whole_documents(spark):
 
 
 def test_unnest_numbers_the_elements(spark):
-    rows = frame(spark, "id int, doc string", (1, '{"v": [{"n": 1}, 0, {"n": 3}]}'), (2, '{"v": 1}'))
+    documents = {1: '{"v": [{"n": 1}, 0, {"n": 3}]}', 2: '{"v": 1}'}
+    rows = frame(spark, "id int, doc string", *documents.items())
     listed = fields.shred(rows, "doc", {"v": fields.array("v")})
     found = fields.unnest(listed, "v", {"n": fields.integer("n")})
     assert values(found) == [(1, 0, 1), (1, 1, None), (1, 2, 3)]

@@ -21,7 +21,7 @@ TEXT_CASES = [
     (text.first_quoted, {'NO:"Åpen";US:"Open";': "Åpen", 'NO:"";': 'NO:"";', "Åpen": "Åpen"}),
     (text.without_language_frame, {'NO:"A";US:"B";': 'A";US:"B', 'A";\n': 'A";\n'}),
     (text.percent_escaped, {"a b/ø+*~-._": "a%20b%2F%C3%B8%2B%2A~-._", "%7E": "%257E"}),
-    (text.composed, {"å": "å", "ﬁ": "ﬁ", "": "", None: None}),
+    (text.composed, {"a\u030a": "å", "ﬁ": "ﬁ", "": "", None: None}),
     (keys.integer_key, {"0": 0, "12": 12, "012": None, "12\n": None, "1" * 19: None, "-1": None}),
     (keys.day, {"2025-01-01T00:30:00+01:00": "2024-12-31", "soon": "soon", None: None}),
     (documents.is_object, {" {}": True, "[]": False, "{": False, "{}]": False, None: False}),
@@ -37,7 +37,7 @@ TEXT_CASES = [
 ]
 
 
-@pytest.mark.parametrize(("function", "cases"), TEXT_CASES, ids=lambda p: getattr(p, "__name__", ""))
+@pytest.mark.parametrize(("function", "cases"), TEXT_CASES)
 def test_functions_of_one_text(spark, function, cases):
     assert evaluate(spark, function("x"), cases) == cases
 
@@ -72,10 +72,12 @@ def test_months_are_subtracted_with_clamping(spark):
 def test_dates_are_made_of_parts(spark):
     parts = [(2020, None, None), (2021, 2, 30), (None, 1, 1), (10**12, 1, 1)]
     rows = frame(spark, "y bigint, m bigint, d bigint", *parts)
-    assert values(rows.select(times.date_of_parts("y", "m", "d"))) == [None] * 3 + [date(2020, 1, 1)]
+    dates = rows.select(times.date_of_parts("y", "m", "d"))
+    assert values(dates) == [None, None, None, date(2020, 1, 1)]
 
 
-AWKWARD_TEXT = st.lists(st.sampled_from(['"', "\\", ":null", ",", "{", "a", "\n"]), max_size=4).map("".join)
+AWKWARD_PIECES = st.sampled_from(['"', "\\", ":null", ",", "{", "a", "\n"])
+AWKWARD_TEXT = st.lists(AWKWARD_PIECES, max_size=4).map("".join)
 JSON_VALUES = st.recursive(
     st.none() | st.integers(0, 9) | AWKWARD_TEXT,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(AWKWARD_TEXT, inner, max_size=4),
@@ -127,7 +129,7 @@ def test_leaves_are_listed_under_escaped_pointers(spark):
 
 def test_documents_differ_only_in_meaning(spark):
     cases = [
-        ('{"a": 1, "b": "å", "_n": 1}', '{"b": "å", "a": 1.0000001}', []),
+        ('{"a": 1, "b": "å", "_n": 1}', '{"b": "a\u030a", "a": 1.0000001}', []),
         ('{"a": {"_n": 1}}', '{"a": {}}', ["/a/_n"]),
         ('{"a": null}', "{}", ["/a"]),
         ('{"a": [1, 2], "b": [1]}', '{"a": [2, 2], "b": []}', ["/a/0", "/b"]),

@@ -65,7 +65,7 @@ def test_a_missing_key_leaves_the_target_unchanged_and_webhooks_outrank_the_back
 def test_parity_finds_planted_differences_and_overlooks_spelling(site):
     lease = {"kontrakt_navn": "Gård", "leie": Decimal("100.00"), "gyldig_til": utc("2030-01-01")}
     respelled = {
-        "s:Kontrakt_Navn": "Gård",
+        "s:Kontrakt_Navn": "Ga\u030ard",
         "s:leie": "~f100.00001",
         "s:gyldig_til": "~t2030-01-01T01:00:00.9+01:00",
         "s:created": "whenever",

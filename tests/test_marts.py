@@ -19,7 +19,8 @@ def test_a_customer_number_goes_to_its_newest_contact_or_stays_with_the_erp(site
     site.poll("contact", {2: contact("100", country="Norge"), 3: contact("300")})
     site.push("contact", {1: contact("100"), 2: contact(""), 3: contact("999", _deleted=True)})
     site.push("contact", {0: contact("200"), 4: contact("200", nameDepartment="  ")})
-    assert values(site.run(customers.customer_manager_feed), "id", "kundenummer", "navn", "land") == [
+    rows = site.run(customers.customer_manager_feed)
+    assert values(rows, "id", "kundenummer", "navn", "land") == [
         ("2", "100", "ERP AS", "Norge"),
         ("200", "200", "Alene AS", None),
         ("3", "300", "Firma AS", None),
@@ -32,7 +33,8 @@ def test_monthly_messages_skip_unchanged_months_and_resend_a_returning_customer(
     history = [contact("A"), contact("A", city="x"), contact("A", category="Utgått"), contact("A")]
     for month, payload in enumerate(history, 2):
         site.push("contact", {1: payload}, at=f"2025-{month:02}-01")
-    site.land("webhook_events", site.webhook("contact", 1, contact("stale"), at="2025-06-01", seq=1))
+    overtaken = site.webhook("contact", 1, contact("stale"), at="2025-06-01", seq=1)
+    site.land("webhook_events", overtaken)
     for _ in range(2):
         sent = values(site.run(customers.customer_message_feed), "month", "contact_id")
         assert sent == [("2025-01", 9), ("2025-02", 1), ("2025-05", 1)]
@@ -118,14 +120,16 @@ def test_a_vendor_is_active_unless_some_source_objects(site):
         fields = {"crm:15": f"[I:{number}]", "16:DisplayText": f'NO:"{label}";US:"x";'}
         return {"userDefinedFields": fields} | more
 
-    site.list_codes("vendor_class", {"God": {"aktiv": True}, "Av;vist\n": {}, "Nei ": {"aktiv": False}})
+    classes = {"God": {"aktiv": True}, "Av;vist\n": {}, "Nei ": {"aktiv": False}}
+    site.list_codes("vendor_class", classes)
     site.poll("vendor", {n: {} for n in range(1, 6)} | {6: {"leverandorsperre": 2}})
     matched = {"companyInput": {"regNo": "111-222"}, "screeningSummary": {"noOfSanctionMatches": 1}}
     site.push("sanctions", {"s": matched})
     site.push("contact", {1: vendor(1), 2: vendor(2, " NEI"), 3: vendor(3, "Ny"), 6: vendor(6)})
     site.push("contact", {4: vendor(4, stop=True), 5: vendor(5, orgnr="111 222 MVA")})
     rows = site.run(entities.vendor_desired_state)
-    assert values(rows.where("is_active"), "vendor_id", "unknown_class") == [("1", False), ("3", True)]
+    active = rows.where("is_active")
+    assert values(active, "vendor_id", "unknown_class") == [("1", False), ("3", True)]
     assert rows.count() == 6
 
 

@@ -38,7 +38,8 @@ def test_previous_value_crosses_partitions_but_not_keys(spark, scratch):
     rows = spark.range(300).selectExpr("IF(id < 290, 'hot', 'cold') AS k", "id")
     with spark_settings(spark, MANY_PARTITIONS):
         found = ranking.with_previous(rows, ["k"], "id", "id", "before", scratch)
-    assert values(found, "id", "before") == [(n, None if n in (0, 290) else n - 1) for n in range(300)]
+    expected = [(n, None if n in (0, 290) else n - 1) for n in range(300)]
+    assert values(found, "id", "before") == expected
 
 
 def test_attach_all_equals_a_left_join(spark):
@@ -84,7 +85,8 @@ def test_clusters_follow_long_chains(spark, scratch):
                 united = groups[node] | groups[other]
                 groups.update(dict.fromkeys(united, united))
 
-    found = graphs.clusters(frame(spark, "n int, a string, b string", *rows), "n", ["a", "b"], scratch)
+    nodes = frame(spark, "n int, a string, b string", *rows)
+    found = graphs.clusters(nodes, "n", ["a", "b"], scratch)
     assert dict(values(found, "n", "cluster_id")) == {node: min(groups[node]) for node in ids}
 
 

@@ -36,7 +36,8 @@ def test_no_feed_needs_python_a_broadcast_a_product_or_a_single_task(spark, hub)
         assert not re.search("Python|Broadcast|Cartesian|SinglePartition", text), feed.name
         assert DEMO_SECRET not in text
         # Every window is a ranking that is cut down before its shuffle.
-        assert text.count("Window [") == len(re.findall("WindowGroupLimit .*Final", text)), feed.name
+        group_limits = re.findall("WindowGroupLimit .*Final", text)
+        assert text.count("Window [") == len(group_limits), feed.name
 
 
 def test_webhooks_are_filtered_at_the_scan_parsed_once_and_reduced_before_the_shuffle(hub):
@@ -57,8 +58,9 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
 
     def largest_task(joined) -> int:
         with spark_settings(spark, SKEW_SHOWS_EARLY):
-            tasks = joined.groupBy(F.spark_partition_id())
-            sizes = [row[1] for row in tasks.agg(F.count("*"), F.max("content"), F.max("v")).collect()]
+            measures = F.count("*"), F.max("content"), F.max("v")
+            tasks = joined.groupBy(F.spark_partition_id()).agg(*measures).collect()
+        sizes = [task[1] for task in tasks]
         assert sum(sizes) >= 60_000
         return max(sizes)
 

@@ -43,9 +43,9 @@ def test_runs_give_what_applying_them_one_by_one_gives(site, sync_after):
     table, report = one_by_one(runs)
     for _ in range(2):
         assert dict(values(site.run(polls.warehouse_poll_sync), "id", "since_run")) == table
-    assert values(site.stored("logs/polls/invoices", "run_no").drop("held_back")) == report
+    assert values(site.stored("logs/polls/invoices").drop("held_back")) == report
     assert values(site.run(polls.warehouse_poll_report)) == report
-    refused = site.stored("quarantine/invoices", "run_no", "fetch_order")
+    refused = site.stored("quarantine/invoices")
     assert refused.count() == sum(row[2] for row in report)
 
 
@@ -57,7 +57,7 @@ def test_a_stop_before_the_commit_changes_nothing(site, monkeypatch):
         site.run(polls.warehouse_poll_sync)
     assert values(site.stored("staging/invoices"), "id") == ["a", "b"]
     assert values(site.run(polls.warehouse_poll_sync), "id") == ["b", "c"]
-    assert site.stored("quarantine/invoices", "run_no", "fetch_order").count() == 1
+    assert site.stored("quarantine/invoices").count() == 1
 
 
 def test_a_partial_poll_with_a_new_column_keeps_stored_rows(site, spark):

@@ -69,7 +69,7 @@ def test_a_preview_writes_nothing(site):
         site.run(feed_preview, feed="nothing")
 
 
-def test_a_refresh_of_all_feeds_stores_the_specified_rows_and_a_rerun_commits_nothing(site, data_dir):
+def test_a_full_refresh_stores_the_specified_rows_and_a_rerun_commits_nothing(site, data_dir):
     sample = data_dir / "sf0.001"
 
     def commits():

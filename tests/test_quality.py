@@ -50,7 +50,7 @@ def test_only_a_present_filled_and_equal_golden_file_passes(site):
     assert site.report("golden/differences") == ["ticket_status;1;name;value;Ny;Gammel"]
 
 
-def test_the_command_line_drafts_golden_files_and_fails_when_output_moves(spark, data_dir, tmp_path):
+def test_the_golden_command_drafts_files_and_fails_when_output_moves(spark, data_dir, tmp_path):
     def check(scale, *more):
         options = ["--input", str(data_dir / scale), "--expected", str(tmp_path)]
         return main(["golden", *options, "--feed", "contract_feed", *more])

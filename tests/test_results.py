@@ -27,7 +27,9 @@ DISPLAY_COLUMNS = {"hub_value", "legacy_value"}
 @pytest.fixture(scope="module", params=["sample", "rough"])
 def input_dir(request, spark, data_dir, tmp_path_factory):
     sample = data_dir / "sf0.01"
-    return sample if request.param == "sample" else roughen(sample, tmp_path_factory.mktemp("rough"))
+    if request.param == "rough":
+        return roughen(sample, tmp_path_factory.mktemp("rough"))
+    return sample
 
 
 @pytest.fixture(scope="module")
@@ -90,12 +92,13 @@ def test_quantiles_are_durations_of_about_the_right_rank(result_of, input_dir):
         if row["source_table"] == "task" and None not in (row["task_def_key_"], row["duration_"]):
             bisect.insort(durations[row["task_def_key_"]], row["duration_"])
     rows = result_of("task_duration_quantiles").to_pylist()
-    assert {r["task_def_key_"]: r["tasks"] for r in rows} == {k: len(v) for k, v in durations.items()}
+    assert sorted(row["task_def_key_"] for row in rows) == sorted(durations)
     for row in rows:
         ranked = list(enumerate(durations[row["task_def_key_"]], 1))
+        assert row["tasks"] == len(ranked)
         for name, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
-            slack = 0.01 * row["tasks"] + 1
-            assert row[name] in [d for rank, d in ranked if abs(rank - share * row["tasks"]) <= slack]
+            aim, slack = share * len(ranked), 0.01 * len(ranked) + 1
+            assert row[name] in [duration for rank, duration in ranked if abs(rank - aim) <= slack]
 
 
 def test_suggestions_are_trained_labels_and_depend_only_on_the_title(result_of, input_dir):

@@ -22,7 +22,11 @@ def test_sync_writes_only_the_difference_and_nothing_on_a_replay(site, rows):
         table = site.store.table("t", ["k"]).sync(rows({1: "a", 2: None, 4: "d"}))
         assert table.version.number == 2
     assert values(table.read()) == [(1, "a"), (2, None), (4, "d")]
-    assert values(table.changes_since(1)) == [(2, None, "update"), (3, "c", "delete"), (4, "d", "insert")]
+    assert values(table.changes_since(1)) == [
+        (2, None, "update"),
+        (3, "c", "delete"),
+        (4, "d", "insert"),
+    ]
     assert table.unused_folders(keep_versions=1) == []
 
 

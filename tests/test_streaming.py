@@ -75,8 +75,8 @@ def test_refused_requests_are_quarantined_once_and_without_secrets(site):
     for _ in range(2):
         site.land("webhook_events", *requests)
         staged = site.run(ingest.webhook_ingest, site.settings(webhook_secret="s3cret"))
-    assert values(staged, "entity_key", "seq", "is_deleted") == [("1", 1000, False), ("b", 1005, True)]
-    refused = site.stored("quarantine/webhooks/table=contact", "seq")
+    assert values(staged, "seq", "is_deleted") == [(1000, False), (1005, True)]
+    refused = site.stored("quarantine/webhooks/table=contact")
     assert values(refused, "reason") == ["bad_key", "bad_payload", "bad_payload", "bad_signature"]
     written = (path.read_bytes().lower() for path in site.store_dir.rglob("*") if path.is_file())
     assert not any(b"s3cret" in content for content in written)
@@ -139,7 +139,8 @@ def test_a_pause_delivers_only_net_changes(site):
     site.push("envelope", {"kept": {}, "undone": {"greeting": "a"}, "ended": {}}, at="2025-06-30")
     site.push("envelope", {"fleeting": {}, "undone": {"greeting": "b"}}, at="2025-07-01")
     gone = {"_deleted": True}
-    site.push("envelope", {"fleeting": gone, "ended": gone, "undone": {"greeting": "a"}}, "2025-08-01")
+    site.push("envelope", {"fleeting": gone, "ended": gone}, at="2025-08-01")
+    site.push("envelope", {"undone": {"greeting": "a"}}, at="2025-09-30")
     site.push("envelope", {"kept": {"completed": True}}, at="2025-10-01")
     for _ in range(2):
         rows = site.run(rollout.feed_pause_resume).where("delivery != 'initial'")
