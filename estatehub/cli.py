@@ -82,7 +82,7 @@ def _run(args: argparse.Namespace) -> int:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show()
+        result.show(truncate=40)
     return 0
 
 

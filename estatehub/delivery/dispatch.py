@@ -93,7 +93,8 @@ def deliver_queue(
     last_sent = run.store.table(f"state/last_sent/{name}", LANE, sequence="message_id")
 
     def deliver(batch: DataFrame, number: int) -> None:
-        settled = outcomes.read(OUTCOME_SCHEMA).select("message_id", "message_key")
+        recorded = outcomes.overlapping(OUTCOME_SCHEMA, batch, rising="message_id")
+        settled = recorded.select("message_id", "message_key")
         waiting = without_key_in(requests(batch.distinct(), subscriptions), settled)
         results = send(waiting, last_sent.read(_SENT_SCHEMA), sender)
         is_dead = F.expr("outcome IN ('error', 'failed')")

@@ -53,6 +53,7 @@ def decoded_once(column: str) -> str:
 
 def members(document: Column | str) -> Column:
     """A JSON object as a map from name to variant, in the order of the text."""
+    # Rebuilding the map drops all but the last value of a repeated name.
     return F.map_concat(F.from_json(document, "map<string, variant>", _STRICT))
 
 

@@ -32,6 +32,7 @@ _ISO_TIME = (
     r"^(?:~t)?((?!000[01])\d{4}-\d\d-\d\d"
     r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?)\z"
 )
+# Spark reads an offset only after seconds, so they are put in where a time has none.
 _OFFSET_AFTER_MINUTES = r"(?<=^.{16})(?=[Z+-])"
 
 
@@ -42,6 +43,7 @@ class Node(NamedTuple):
     root: str = "$"
 
     def get(self, path: str, data_type: str = "string") -> str:
+        """SQL for the value at a path below this one."""
         step = path if path[:1] in ("", "[") else f".{path}"
         cast = "" if data_type == "variant" else f", '{data_type}'"
         return f"try_variant_get({self.variant}, '{self.root}{step}'{cast})"
@@ -50,9 +52,12 @@ class Node(NamedTuple):
         return Node(self.variant, f"{self.root}.{path}") if path else self
 
     def is_object(self) -> str:
+        """SQL that says whether the value is a JSON object; never null."""
         return f"({self.get('', 'struct<>')} IS NOT NULL)"
 
 
+# A field gives SQL rather than a Column because a layout has dozens of them, and each Column
+# operation is a call into the JVM.
 Field = Callable[[Node], str]
 
 
@@ -139,7 +144,7 @@ def otherwise(field: Field, default_sql: str) -> Field:
     return lambda node: f"coalesce({field(node)}, {default_sql})"
 
 
-def with_verdict(field: Field) -> Field:
+def checked(field: Field) -> Field:
     """A struct of ``value`` and ``is_bad``, which tells a failed conversion from a plain null."""
     return lambda node: (
         f"struct({field(node)} AS value,"
@@ -194,25 +199,26 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column in a form that the optimizer does not copy.
 
     Catalyst pushes a filter below a projection by inlining what the projection computes, so
-    every test of a parsed field would parse the document again. It leaves generators alone.
+    every test of a parsed field would parse the document again. An outer generator stops that.
+    The value must still be made in a projection: only there does the size estimate grow with the
+    row, and an estimate that later shrinks without having grown makes large tables look small
+    enough to broadcast.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, F.array(value)).withColumn(name, F.expr(f"explode_outer({name})"))
 
 
 def parsed(rows: DataFrame, text_sql: str, name: str) -> DataFrame:
     """Add a JSON text parsed once, in the form that `shred` takes; null if it is unreadable."""
-    framed = rows.selectExpr("*", f"explode(array({documents.framed(text_sql)})) AS _frame")
-    checked = f"IF({documents.is_whole('_frame')}, _frame, NULL) AS {name}"
-    return framed.selectExpr("* EXCEPT (_frame)", checked)
+    framed = computed_once(rows, name, F.expr(documents.framed(text_sql)))
+    return framed.withColumn(name, F.expr(f"IF({documents.is_whole(name)}, {name}, NULL)"))
 
 
 def shred(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> DataFrame:
     """Replace the JSON in `column`, as text or already `parsed`, by typed columns."""
-    if isinstance(rows.schema[column].dataType, VariantType):
-        node = Node(column, documents.FRAMED_ROOT)
-        return rows.selectExpr(f"* EXCEPT ({column})", *_columns(node, fields))
-    typed = _columns(Node("_json", documents.FRAMED_ROOT), fields)
-    return parsed(rows, column, "_json").selectExpr(f"* EXCEPT ({column}, _json)", *typed)
+    if not isinstance(rows.schema[column].dataType, VariantType):
+        rows = parsed(rows, column, column)
+    typed = _columns(Node(column, documents.FRAMED_ROOT), fields)
+    return rows.selectExpr(f"* EXCEPT ({column})", *typed)
 
 
 def unnest(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from estatehub.operators.joins import lookup
 from estatehub.storage.folders import Folder
 
+# Jumps within a pass reuse one shuffle of the links, and so cost less than further passes.
 JUMPS_PER_PASS = 3
 
 
@@ -42,9 +43,11 @@ def _lowest_neighbour(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Tie each node's higher neighbours to the lowest node that it knows."""
+    """Tie each node's higher neighbours to the lowest node that it knows, and so on from there."""
     onward = _lowest_neighbour(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, "low").selectExpr("high", "coalesce(lowest, low) AS low")
+    for _ in range(JUMPS_PER_PASS):
+        edges = lookup(edges, onward, "low").selectExpr("high", "coalesce(lowest, low) AS low")
+    return edges
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ class Settings:
         store_dir: Shared folder for staging tables, destinations and stream checkpoints. Jobs
             that share it continue from each other's state. Without it, a job starts from
             nothing in a new folder under ``spark.checkpoint.dir``.
+        input_paths: Inputs that land somewhere other than in the input folder, by name.
         as_of: The day on which leases and rental objects must be valid to count as active.
             Jobs never read the clock, so a rerun gives the same result. The default is the last
             day of the demo data.
@@ -45,6 +46,7 @@ class Settings:
     """
 
     store_dir: str | None = None
+    input_paths: Mapping[str, str] = field(default_factory=dict)
     as_of: date = date(2025, 12, 31)
     paused: frozenset[str] = frozenset()
     databases: Mapping[str, Database] = field(default_factory=dict)

@@ -57,24 +57,28 @@ class Table(Destination):
         if database is None:
             return
         receipts = state.folder / "forwarded"
-        done = int(max(receipts.names(), default=0))
+        done = receipts.last_number() or 0
         if done < state.version.number:
             jdbc.merge(database, self.name, state.changes_since(done), self.key)
             receipts.write_text(f"{state.version.number:012}", "")
 
 
+@dataclass(frozen=True)
 class Topic(Destination):
     """One keyed JSON message per new or changed row. A row that leaves the feed sends nothing.
 
-    ``sequence`` rises with each delivery, and so orders the messages of a key.
+    ``sequence`` rises with each delivery, and so orders the messages of a key. Without `backfill`,
+    the first delivery only notes the rows, for a receiver that has them already.
     """
 
+    backfill: bool = True
+
     def log(self, store: Store) -> BatchLog:
         return store.log(f"topics/{self.system}/{self.name}")
 
     def forward(self, run: Workspace, state: KeyedTable) -> None:
         log, number = self.log(run.store), state.version.number
-        done = log.last_batch() or 0
+        done = log.last_batch() or (0 if self.backfill else 1)
         if done < number:
             messages = state.upserts_since(done).select(
                 joined(*self.key, separator=":").alias("key"),

@@ -6,6 +6,8 @@ are added. Schemas are declared, so nothing is inferred and extra columns are ne
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from estatehub.storage.folders import Folder
@@ -75,14 +77,15 @@ class MissingInputError(FileNotFoundError):
 class Inputs:
     """Batch and streaming readers for one input folder."""
 
-    def __init__(self, spark: SparkSession, input_dir: str):
+    def __init__(self, spark: SparkSession, input_dir: str, elsewhere: Mapping[str, str]):
         self.spark = spark
         self.folder = Folder(spark, input_dir)
+        self._elsewhere = {name: Folder(spark, path) for name, path in elsewhere.items()}
         self._opened: dict[str, DataFrame] = {}
 
     def require(self, name: str) -> Folder:
         """The location of an input, which must hold something."""
-        location = self.folder / f"{name}.parquet"
+        location = self._elsewhere.get(name, self.folder / f"{name}.parquet")
         if not any(location.names()):
             raise MissingInputError(f"input {name} has not landed at {location.path}")
         return location
@@ -102,5 +105,5 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        source = self.folder / f"{{{location.name}}}" if location.is_file() else location
+        source = location.parent / f"{{{location.name}}}" if location.is_file() else location
         return reader.parquet(source.path)

@@ -67,8 +67,8 @@ def land_snapshot(rows: DataFrame, landing_dir: str) -> int:
     ``seq`` orders its rows.
     """
     landing = Folder(rows.sparkSession, landing_dir)
-    run_no = max((int(name.partition("=")[2]) for name in landing.names()), default=0) + 1
+    run_no = (landing.last_number() or 0) + 1
     draft = landing.new_child("_draft")
     rows.drop("run_no").withColumn("seq", F.monotonically_increasing_id()).write.parquet(draft.path)
-    draft.move_to(landing / f"run_no={run_no}")
+    draft.move_to(landing / f"run_no={run_no:09}")
     return run_no

@@ -32,7 +32,6 @@ class Backfill:
 
     Attributes:
         dataset: The dataset in the export.
-        target: The staging table to replace.
         fields: The fields to read, matched in any case. All others are dropped and reported.
         where: A SQL filter on those fields.
         renames: New names for some of them.
@@ -41,7 +40,6 @@ class Backfill:
     """
 
     dataset: str
-    target: str
     fields: Mapping[str, Field]
     where: str = "true"
     renames: Mapping[str, str] = field(default_factory=dict)
@@ -51,7 +49,6 @@ class Backfill:
 
 CONTRACTS = Backfill(
     "contract",
-    "legacy_contracts",
     {
         "kontrakt_id": text(),
         "kundenummer": text(),
@@ -61,6 +58,14 @@ CONTRACTS = Backfill(
         "leie": number(data_type="decimal(18,2)"),
     },
 )
+CUSTOMERS = Backfill(
+    "customer",
+    dict.fromkeys(("kundenummer", "navn", "by", "kundegruppe", "mva_nummer"), text()),
+    where="kundenummer != ''",
+    renames={"by": "city"},
+    key="kundenummer",
+)
+BACKFILLS = {backfill.dataset: backfill for backfill in (CONTRACTS, CUSTOMERS)}
 
 # The key that each source's webhook would have sent, and the fields that it is made of.
 PAYLOAD_KEYS = {
@@ -119,26 +124,32 @@ def dropped_fields(entities: DataFrame, backfill: Backfill) -> DataFrame:
     return names.where(~F.lower("field").isin(known)).groupBy("field").count()
 
 
-def legacy_backfill_flat(
-    spark: SparkSession,
-    input_dir: str,
-    settings: Settings | None = None,
-    backfill: Backfill = CONTRACTS,
-) -> DataFrame:
-    """Replace a typed staging table by a dataset of the export, and report the fields left out."""
-    run = Workspace(spark, input_dir, settings)
-    table = run.store.table(f"staging/{backfill.target}", ["record_id"])
-    report = f"dropped_fields/{backfill.target}"
+def refill(run: Workspace, backfill: Backfill, target: str) -> DataFrame:
+    """Replace the staging table `target` as `backfill` says, and report the fields left out."""
+    table = run.store.table(f"staging/{target}", ["record_id"])
     export = run.inputs.table("legacy_entities")
     with cached(current_entities(export, [backfill.dataset])) as entities:
+        dropped = dropped_fields(entities, backfill)
         steps = [
             lambda: table.replace(typed_rows(entities, backfill)),
-            lambda: run.store.report(report, dropped_fields(entities, backfill)),
+            lambda: run.store.report(f"dropped_fields/{target}", dropped),
         ]
-        concurrently(spark, steps)
+        concurrently(run.spark, steps)
     return table.read()
 
 
+def legacy_backfill_flat(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings | None = None,
+    dataset: str = "contract",
+    target: str | None = None,
+) -> DataFrame:
+    """Refill a typed staging table, by default ``legacy_<dataset>``, by one of the `BACKFILLS`."""
+    run = Workspace(spark, input_dir, settings)
+    return refill(run, BACKFILLS[dataset], target or f"legacy_{dataset}")
+
+
 def keyed_payloads(entities: DataFrame) -> DataFrame:
     """Each entity as a ``payload`` under the ``entity_key`` of its webhook, null if it has none."""
     rules = " ".join(f"WHEN '{dataset}' THEN {sql}" for dataset, sql in PAYLOAD_KEYS.items())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from estatehub.functions import documents, keys
 from estatehub.functions.fields import (
     anything,
+    checked,
     computed_once,
     conform,
     elements,
@@ -22,7 +23,6 @@ from estatehub.functions.fields import (
     shred,
     text,
     truncated,
-    with_verdict,
 )
 from estatehub.operators.joins import flag_repeats
 from estatehub.settings import Settings
@@ -32,7 +32,7 @@ from estatehub.workspace import Workspace
 
 SERVICE_AGREEMENT = {
     "byggid": text(),
-    "id": with_verdict(truncated()),
+    "id": checked(truncated()),
     "navn": text(),
     "firma": text(),
     "pris": text(),

@@ -2,7 +2,8 @@
 
 A run upserts its rows and then deletes the keys that it lacks. Deleting is what can do harm, so
 a run deletes only if it is known to be whole. All waiting runs are worked off together, in one
-shuffle and one commit, with the result that applying them one by one would give.
+shuffle and one commit, with the result that applying them one by one would give. A run is applied
+once, so it must land all at once.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ class Poll:
     errors_block_deletes: bool = False
 
 
-class Run(NamedTuple):
+class PollRun(NamedTuple):
     """What one poll brought. ``held_back`` says why it deletes nothing, if it does not."""
 
     run_no: int
@@ -78,15 +79,15 @@ class Run(NamedTuple):
         return self.held_back != UNREADABLE_PAGE
 
 
-def fetch(run: Workspace, poll: Poll, after: int | None = None) -> DataFrame:
+def fetch(workspace: Workspace, poll: Poll, after: int | None = None) -> DataFrame:
     """The parsed rows of all runs, or of those after run number `after`."""
-    landed = run.inputs.table(poll.source)
+    landed = workspace.inputs.table(poll.source)
     if poll.where:
         landed = landed.where(poll.where)
     return poll.parse(landed if after is None else landed.where(f"run_no > {after}"))
 
 
-def judge_runs(fetched: DataFrame, poll: Poll) -> list[Run]:
+def judge_runs(fetched: DataFrame, poll: Poll) -> list[PollRun]:
     """Count each run and decide whether it may delete. This collects one row per run."""
     doubts = {
         UNREADABLE_PAGE: f"count_if(problem = '{UNREADABLE_PAGE}') > 0",
@@ -100,7 +101,7 @@ def judge_runs(fetched: DataFrame, poll: Poll) -> list[Run]:
         F.expr(f"count_if({_IS_ERROR})"),
         F.expr(f"CASE {first_doubt} END"),
     )
-    return sorted(Run(*row) for row in ledger.collect())
+    return sorted(PollRun(*row) for row in ledger.collect())
 
 
 def final_rows(fetched: DataFrame, poll: Poll) -> DataFrame:
@@ -118,7 +119,7 @@ def report(fetched: DataFrame, poll: Poll) -> DataFrame:
     return _accounts(_histories(sightings, poll.key, runs), runs, stored_up_to=None)
 
 
-def sync(run: Workspace, poll: Poll) -> DataFrame:
+def sync(workspace: Workspace, poll: Poll) -> DataFrame:
     """Apply the runs that the stored table has not seen, and return the table.
 
     Refused rows go to ``quarantine/<name>`` and the counts of each run to ``logs/polls/<name>``.
@@ -126,9 +127,9 @@ def sync(run: Workspace, poll: Poll) -> DataFrame:
     any point is made good by running again. ``since_run`` tells when a key last entered the table.
     Columns may be added to a poll: stored rows keep their values and get nulls in the new ones.
     """
-    table = run.store.table(f"staging/{poll.name}", [poll.key])
+    table = workspace.store.table(f"staging/{poll.name}", [poll.key])
     done = table.version.mark
-    with cached(fetch(run, poll, after=done)) as fetched:
+    with cached(fetch(workspace, poll, after=done)) as fetched:
         runs = judge_runs(fetched, poll)
         if table.exists and not runs:
             return table.read()
@@ -142,35 +143,37 @@ def sync(run: Workspace, poll: Poll) -> DataFrame:
             stored = table.read().withColumn("seen_in", F.lit(done))
             sightings = stored.unionByName(sightings, allowMissingColumns=True)
         refused = fetched.where(f"problem != '{NO_RECORD}'").select("run_no", *_BOOKKEEPING)
-        quarantine = run.store.table(f"quarantine/{poll.name}", ["run_no", "fetch_order"])
-        log = run.store.table(f"logs/polls/{poll.name}", ["run_no"])
+        quarantine = workspace.store.table(f"quarantine/{poll.name}", ["run_no", "fetch_order"])
+        log = workspace.store.table(f"logs/polls/{poll.name}", ["run_no"])
         reconciled = _reconciled(sightings, poll.key, runs)
         writes = [
             lambda: table.draft(reconciled),
             lambda: quarantine.upsert(refused),
             lambda: log.upsert(_accounts(_histories(sightings, poll.key, runs), runs, done)),
         ]
-        draft, *_ = concurrently(run.spark, writes)
+        draft, *_ = concurrently(workspace.spark, writes)
     last_run = runs[-1].run_no if runs else None
     return table.commit_content(draft, reconciled.schema, mark=last_run).read()
 
 
-def _loadable(fetched: DataFrame, runs: Sequence[Run]) -> DataFrame:
+def _loadable(fetched: DataFrame, runs: Sequence[PollRun]) -> DataFrame:
     skipped = [each.run_no for each in runs if not each.applied]
     return fetched.where(F.expr("problem IS NULL") & ~F.col("run_no").isin(skipped))
 
 
-def _deleting(runs: Sequence[Run]) -> list[int]:
+def _deleting(runs: Sequence[PollRun]) -> list[int]:
     return [each.run_no for each in runs if not each.held_back]
 
 
-def _outlives_deletes(run_sql: str, runs: Sequence[Run]) -> str:
+def _outlives_deletes(run_sql: str, runs: Sequence[PollRun]) -> str:
     """SQL that says whether a key last seen in this run is still there after all of them."""
     deleting = _deleting(runs)
     return f"{run_sql} >= {deleting[-1]}" if deleting else "true"
 
 
-def _histories(sightings: DataFrame, key: str, runs: Sequence[Run], *more: Column) -> DataFrame:
+def _histories(
+    sightings: DataFrame, key: str, runs: Sequence[PollRun], *more: Column
+) -> DataFrame:
     """Per key, the runs that had it (``seen``) and those of them that inserted it (``entered``).
 
     A run inserts a key that is new, or that a deleting run has lacked since it was last seen.
@@ -185,7 +188,7 @@ def _histories(sightings: DataFrame, key: str, runs: Sequence[Run], *more: Colum
     )
 
 
-def _reconciled(sightings: DataFrame, key: str, runs: Sequence[Run]) -> DataFrame:
+def _reconciled(sightings: DataFrame, key: str, runs: Sequence[PollRun]) -> DataFrame:
     """The table after the runs: the newest row per key, unless a deleting run lacked the key."""
     columns = [name for name in sightings.columns if name not in ("fetch_order", "seen_in")]
     row = f"struct({', '.join(f'`{name}`' for name in columns)})"
@@ -203,7 +206,7 @@ def _reconciled(sightings: DataFrame, key: str, runs: Sequence[Run]) -> DataFram
     return histories.where("newest IS NOT NULL").select(dated.alias("row")).select("row.*")
 
 
-def _accounts(histories: DataFrame, runs: Sequence[Run], stored_up_to: int | None) -> DataFrame:
+def _accounts(histories: DataFrame, runs: Sequence[PollRun], stored_up_to: int | None) -> DataFrame:
     """The `ACCOUNT` of each run. Spark counts the keys; only the running size is kept here.
 
     The stored table takes part in the histories as a run numbered `stored_up_to`.

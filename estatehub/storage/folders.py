@@ -27,6 +27,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0] or ".")
+
     @functools.cached_property
     def _location(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -51,6 +55,13 @@ class Folder:
             if not name.startswith(("_", ".")):
                 yield name
 
+    def last_number(self) -> int | None:
+        """The highest number in a folder of zero-padded names, such as ``007`` or ``batch=007``."""
+        in_order = self._file_system.globStatus((self / "[^_.]*")._location)
+        if not in_order:
+            return None
+        return int(in_order[len(in_order) - 1].getPath().getName().rpartition("=")[2])
+
     def new_child(self, prefix: str) -> Folder:
         """A path below this one that nobody has used. Only such a path can be removed."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"

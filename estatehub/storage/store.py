@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from estatehub.storage.folders import Folder, shared_scratch
@@ -19,6 +20,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_ALL_BATCHES = "batch=*"
 _TABLE_AREAS = ("staging", "entities", "feeds", "destinations", "quarantine", "state", "logs")
 
 
@@ -37,7 +39,7 @@ class BatchLog:
         return f"batch={batch:012}"
 
     def last_batch(self) -> int | None:
-        return max((int(name.partition("=")[2]) for name in self.folder.names()), default=None)
+        return self.folder.last_number()
 
     def has(self, batch: int) -> bool:
         return (self.folder / self._name(batch)).exists()
@@ -51,11 +53,22 @@ class BatchLog:
         return self.folder.scan(rows.schema, self._name(batch))
 
     def read(self, schema: StructType | str) -> DataFrame:
-        return self.folder.scan(schema, *self.folder.names())
+        """All batches; no rows if there is none yet."""
+        return self.folder.scan(schema, *[_ALL_BATCHES] if any(self.folder.names()) else [])
+
+    def overlapping(self, schema: StructType | str, rows: DataFrame, rising: str) -> DataFrame:
+        """The logged rows that could be copies of `rows`: those that reach their lowest `rising`.
+
+        For a time or a counter, Parquet's statistics then skip nearly all of a long log.
+        """
+        if not any(self.folder.names()):
+            return self.read(schema)
+        return self.read(schema).where(F.col(rising) >= rows.select(F.min(rising)).scalar())
 
     def stream(self, schema: StructType | str) -> DataFrame:
         """The batches as a stream, including those that are yet to be appended."""
-        return self.folder.spark.readStream.schema(schema).parquet((self.folder / "batch=*").path)
+        batches = self.folder / _ALL_BATCHES
+        return self.folder.spark.readStream.schema(schema).parquet(batches.path)
 
 
 class Store:
@@ -93,7 +106,7 @@ class Store:
         editions = self.root / "reports" / name
         draft = editions.new_child("_draft")
         rows.write.options(**CSV_OPTIONS | csv_options).csv(draft.path)
-        edition = editions / f"{int(max(editions.names(), default=0)) + 1:06}"
+        edition = editions / f"{(editions.last_number() or 0) + 1:06}"
         draft.move_to(edition)
         return edition.path
 

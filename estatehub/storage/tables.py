@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import functools
 import json
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from estatehub.operators.ranking import best_per_key
 from estatehub.session import concurrently
 from estatehub.storage.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 CHANGE = "_change"
 _WRITTEN_IN = "_version"
 # Change folders are merged when there are this many, and into the base once they have grown
@@ -65,7 +68,7 @@ class KeyedTable:
         self.folder = folder
         self._commits = folder / "versions"
         self._data = folder / "data"
-        self.version = self._load(int(max(self._commits.names(), default=0)))
+        self.version = self._load(self._commits.last_number() or 0)
         self.key = list(key or self.version.key)
         self.sequence = sequence or self.version.sequence
 
@@ -132,12 +135,15 @@ class KeyedTable:
         stay. Nothing is committed when there is nothing new to record.
         """
         if not self.exists:
+            logger.info("%s: first load", self.folder.path)
             return self.replace(rows, mark)
         stored = self._rows(self.version, self._widened(rows.schema))
         if within is not None:
             stored = with_key_in(stored, within)
         written = self._draft_changes(changes(stored, rows, self.key, CHANGE))
-        if not self._data.scan(rows.schema, written.name).isEmpty():
+        counts = dict(self._change_rows([written.name]).groupBy(CHANGE).count().collect())
+        logger.info("%s: %s", self.folder.path, counts or "no changes")
+        if counts:
             return self._commit_changes(written, rows.schema, mark, is_net=True)
         written.remove()
         if mark is not None and mark != self.version.mark:

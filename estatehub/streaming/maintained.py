@@ -62,16 +62,26 @@ def customer_feed_maintained(
     def typed(rows: DataFrame) -> DataFrame:
         return pushed_side(pushed_contacts(rows), "seq")
 
-    def absorb(batch: DataFrame, _number: int) -> None:
-        pushed.upsert(typed(best_per_key(batch, ["entity_key"], F.desc("seq"))))
+    def recompute_all() -> None:
+        holders.sync(number_holders(merged_contacts(pushed.read(), polled), erp))
+
+    def recompute_affected() -> None:
         with scratch_folder(spark) as scratch:
             numbers = scratch.keep(affected_numbers(pushed.last_added(), polled, holders.read()))
             rivals = contacts_with_number(numbers, pushed.read(), polled)
             holders.sync(number_holders(rivals, with_key_in(erp, numbers)), within=numbers)
+
+    def absorb(batch: DataFrame, number: int) -> None:
+        pushed.upsert(typed(best_per_key(batch, ["entity_key"], F.desc("seq"))))
+        # The first batch is the backlog, which touches too many numbers to pick them out.
+        if number == 0:
+            recompute_all()
+        else:
+            recompute_affected()
         follow(hub, MANAGER_TABLE, holders, one_per_id)
 
     pushed.create(typed(versions).schema)
-    holders.sync(number_holders(merged_contacts(pushed.read(), polled), erp))
+    recompute_all()
     follow(hub, MANAGER_TABLE, holders, one_per_id)
     for_each_batch(hub, "customers", versions, absorb)
     table = delivered(hub, MANAGER_TABLE, holders, one_per_id)
@@ -134,7 +144,7 @@ def open_task_totals_maintained(
         else:
             moved = batch.where("source_table = 'process'").selectExpr("id_ AS proc_inst_id_")
             changed = batch.where("source_table = 'task'").select("id_")
-            affected = changed.union(with_key_in(tasks, moved).select("id_")).distinct()
+            affected = changed.union(with_key_in(tasks, moved.distinct()).select("id_")).distinct()
             with scratch_folder(spark) as scratch:
                 ids = scratch.keep(affected)
                 opened.sync(open_tasks(with_key_in(tasks, ids), processes), within=ids)

@@ -40,7 +40,8 @@ def sink_failures(
     failures = shred(events, "info", FAILURE)
 
     def collect(batch: DataFrame, number: int) -> None:
-        log.append(batch.distinct().join(log.read(batch.schema), "unique_id", "left_anti"), number)
+        known = log.overlapping(batch.schema, batch, rising="logged_at")
+        log.append(batch.distinct().join(known, "unique_id", "left_anti"), number)
 
     for_each_batch(run, "feed_failures", failures, collect)
     logged = log.read(failures.schema)

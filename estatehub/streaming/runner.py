@@ -60,6 +60,8 @@ def follow(
     done, latest = table.version.mark, upstream.version.number
     if done == latest - 1 and upstream.version.added is not None:
         touched = upstream.last_added().select(*destination.key)
+        if len(destination.key) < len(upstream.key):
+            touched = touched.distinct()
         table.sync(build(with_key_in(upstream.read(), touched)), within=touched, mark=latest)
     elif done != latest:
         table.sync(build(upstream.read()), mark=latest)

@@ -17,7 +17,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, input_dir: str, settings: Settings | None = None):
         self.spark = configure(spark)
         self.settings = settings or Settings()
-        self.inputs = Inputs(spark, input_dir)
+        self.inputs = Inputs(spark, input_dir, self.settings.input_paths)
         self.store = Store(spark, self.settings.store_dir)
 
     @property

@@ -63,8 +63,10 @@ class Site:
         number = next(self._files)
         path = self.input_dir / f"{table}.parquet" / f"part-{number:05}.parquet"
         path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(table)), path)
-        os.utime(path, (1_700_000_000 + number,) * 2)
+        hidden = path.with_name(f".{path.name}")
+        pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(table)), hidden)
+        os.utime(hidden, (1_700_000_000 + number,) * 2)
+        hidden.rename(path)
 
     def webhook(self, topic, key, payload, at="2025-01-15", **overrides) -> dict:
         """A correctly signed request that arrives after all earlier ones."""

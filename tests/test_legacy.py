@@ -7,6 +7,7 @@ from estatehub.functions.fields import number, text
 from estatehub.plans.refresh import hub_refresh
 from estatehub.quality import migration
 from estatehub.sources import legacy
+from estatehub.workspace import Workspace
 from tests.support import as_json, utc, values
 
 UPDATE_NO = itertools.count()
@@ -35,18 +36,25 @@ def test_backfill_filters_renames_computes_and_keys_in_that_order(site):
     )
     backfill = legacy.Backfill(
         "unit",
-        "units",
         {"code": text(), "area": number()},
         where="area > 0",
         renames={"area": "m2"},
         computed={"label": "upper(code) || m2"},
         key="'unit-' || label",
     )
-    table = site.run(legacy.legacy_backfill_flat, backfill=backfill)
+    table = legacy.refill(site.run(Workspace), backfill, "units")
     assert values(table) == [("unit-A2.5", "a", 2.5, "A2.5")]
     assert site.report("dropped_fields/units") == ["spare;1"]
 
 
+def test_a_rekeyed_dataset_keeps_the_last_entity_of_each_key(site):
+    cities = {"a": "Vik", "b": "Nes"}
+    entities = (version("customer", k, {"s:kundenummer": 7, "s:by": v}) for k, v in cities.items())
+    site.land("legacy_entities", *entities, version("customer", "c", {}))
+    site.run(legacy.legacy_backfill_flat, dataset="customer", target="old_customers")
+    assert values(site.stored("staging/old_customers"), "record_id", "city") == [("7", "Nes")]
+
+
 def test_a_missing_key_leaves_the_target_unchanged_and_webhooks_outrank_the_backfill(site):
     tickets = (version("ticket", f"t{n}", {"s:TicketId": n, "s:Title": "old"}) for n in (1, 2))
     site.land("legacy_entities", *tickets)

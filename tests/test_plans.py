@@ -40,6 +40,12 @@ def test_no_feed_needs_python_a_broadcast_a_product_or_a_single_task(spark, hub)
         assert text.count("Window [") == len(group_limits), feed.name
 
 
+def test_parsing_does_not_make_a_large_input_look_small_enough_to_broadcast(spark, hub):
+    threshold = hub.inputs.require("webhook_events").size() // 5
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
+        assert "Broadcast" not in plan(catalog.FEEDS["ticket_message_feed"].build(hub))
+
+
 def test_webhooks_are_filtered_at_the_scan_parsed_once_and_reduced_before_the_shuffle(hub):
     text = plan(hub.live_contacts.where("name != ''").select("contact_id", "name"))
     assert "EqualTo(topic,contact)" in text

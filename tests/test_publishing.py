@@ -7,10 +7,11 @@ import pytest
 from estatehub.feeds import billing, meters, users
 from estatehub.plans import catalog
 from estatehub.plans.refresh import feed_preview, hub_refresh
-from estatehub.sinks.destinations import MESSAGE_SCHEMA
+from estatehub.sinks.destinations import MESSAGE_SCHEMA, Topic
 from estatehub.sources.inputs import MissingInputError
 from estatehub.storage.store import BatchLog
-from tests.support import assert_same_rows, crash_before, dicts, specified, values
+from estatehub.workspace import Workspace
+from tests.support import assert_same_rows, crash_before, dicts, frame, specified, values
 
 
 def test_a_topic_gets_changed_rows_with_explicit_nulls_and_no_deletes(site, monkeypatch):
@@ -31,6 +32,13 @@ def test_a_topic_gets_changed_rows_with_explicit_nulls_and_no_deletes(site, monk
     assert (body["phone"], body["kundenummer"]) == ("changed", None)
 
 
+def test_a_topic_without_backfill_starts_with_the_first_change(site, spark):
+    topic, run = Topic("crm", "later", ["k"], backfill=False), site.run(Workspace)
+    for value in "ab":
+        topic.deliver(run, frame(spark, "k int, v string", (1, value), (2, "same")))
+    assert values(topic.log(site.store).read(MESSAGE_SCHEMA)) == [("1", 2, '{"k":1,"v":"b"}')]
+
+
 def test_a_paused_system_gets_nothing_and_then_the_net_change(site):
     def publish(numbers, **choices):
         site.new_input()

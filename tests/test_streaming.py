@@ -2,6 +2,8 @@
 
 import json
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -59,6 +61,29 @@ def test_every_stream_is_right_after_batches_replays_and_a_restart(spark, data_d
     concurrently(spark, [lambda stream=stream: check(*stream) for stream in STREAMS])
 
 
+def test_a_standing_stream_takes_in_files_as_they_land(site, spark):
+    def wait_for(keys):
+        deadline = time.monotonic() + 120
+        while values(site.store.table(topic).read("entity_key string"), "entity_key") != keys:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    topic = "staging/webhooks/table=lease"
+    site.push("lease", {"a": {}})
+    standing = site.settings(trigger_interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(site.run, ingest.webhook_ingest, standing)
+        try:
+            wait_for(["a"])
+            site.push("lease", {"b": {}})
+            wait_for(["a", "b"])
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_refused_requests_are_quarantined_once_and_without_secrets(site):
     # The secret and the broken payloads are made up for the test.
     def request(topic, key, payload, signature="s3cret"):
