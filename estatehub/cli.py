@@ -19,7 +19,8 @@ from estatehub.settings import Database, Settings
 from estatehub.storage.store import Store
 
 
-def _job_option(text: str) -> tuple[str, object]:
+def _option(text: str) -> tuple[str, object]:
+    """``name=value``, where the value is text or a JSON list."""
     name, _, value = text.partition("=")
     return name, json.loads(value) if value.startswith("[") else value
 
@@ -42,11 +43,12 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[shared], help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
+    run.add_argument("--input-path", type=_option, action="append", default=[], metavar="NAME=PATH")
     run.add_argument("--pause", action="append", default=[], metavar="SYSTEM")
     run.add_argument("--databases", type=_databases, default={}, metavar="JSON_FILE")
     run.add_argument("--files-per-batch", type=int)
     run.add_argument("--trigger-interval", help='keep streams running, such as "10 seconds"')
-    run.add_argument("--set", type=_job_option, action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--output", help="new folder for the result as Parquet; default: show it")
     run.set_defaults(command=_run)
 
@@ -72,6 +74,7 @@ def _list(_args: argparse.Namespace) -> int:
 def _run(args: argparse.Namespace) -> int:
     settings = Settings(
         store_dir=args.store,
+        input_paths=dict(args.input_path),
         as_of=args.as_of,
         paused=frozenset(args.pause),
         databases=args.databases,
@@ -88,7 +91,7 @@ def _run(args: argparse.Namespace) -> int:
 
 def _golden(args: argparse.Namespace) -> int:
     settings = Settings(store_dir=args.store, as_of=args.as_of)
-    hub = Hub(start("golden"), args.input, settings, keep=catalog.SHARED_ENTITIES)
+    hub = Hub(start("golden"), args.input, settings, reuse=catalog.SHARED_ENTITIES)
     feeds = catalog.select(args.feed)
     if args.draft:
         golden.draft_golden_files(hub, feeds, args.expected)

@@ -48,8 +48,9 @@ def is_email(value: Column | str, needs_suffix: bool = False) -> Column:
 
     With `needs_suffix`, something must follow that '.'.
     """
-    shape = "%@%._%" if needs_suffix else "%@%.%"
-    return F.like(value, F.lit(shape)) & ~F.contains(value, F.lit("/"))
+    # Unlike LIKE, possessive quantifiers never backtrack, so a long junk value stays cheap.
+    suffix = "[^/]++" if needs_suffix else "[^/]*+"
+    return F.rlike(value, F.lit(rf"^[^@/]*+@[^./]*+\.{suffix}\z"))
 
 
 def first_quoted(value: Column | str) -> Column:

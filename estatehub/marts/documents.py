@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatehub.functions.fields import (
+    Field,
     array,
     elements,
     flag,
@@ -66,7 +69,7 @@ LEASE = {
 }
 
 
-def _live(webhooks: DataFrame, key: str, layout: dict) -> DataFrame:
+def _live(webhooks: DataFrame, key: str, layout: Mapping[str, Field]) -> DataFrame:
     typed = shred(webhooks.selectExpr(f"entity_key AS {key}", "document"), "document", layout)
     return typed.where("NOT is_deleted").drop("is_deleted")
 
@@ -149,7 +152,7 @@ def merged_documents(crm: DataFrame, in_envelopes: DataFrame, leases: DataFrame)
     keyed = crm.selectExpr(
         "*", "nullif(concat_ws('', envelope_id, envelope_document), '') AS signing_key"
     )
-    matched = lookup(lookup(keyed, copies, "signing_key"), leases, "signing_key")
+    matched = lookup(keyed, copies.join(leases, "signing_key", "full"), "signing_key")
     return matched.selectExpr(
         "* EXCEPT (copy, envelope_id, name, created_at, updated_at)",
         "coalesce(copy.envelope_id, envelope_id) AS envelope_id",

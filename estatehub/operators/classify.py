@@ -1,8 +1,8 @@
-"""Multinomial naive Bayes for short texts. The model is a DataFrame, so vocabulary has no limit."""
+"""Multinomial naive Bayes. The model is a DataFrame, so the vocabulary has no limit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatehub.operators.joins import lookup
@@ -10,45 +10,52 @@ from estatehub.operators.ranking import best_per_key
 from estatehub.storage.folders import Folder
 
 SMOOTHING = 0.5
-_WORDS = r"regexp_extract_all(text, r'[\p{L}\p{M}\p{N}]+', 0)"
 
 
-def _score(sql: str) -> str:
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _log(value: Column) -> Column:
     """A logarithm in fixed point, so that sums and ties do not depend on the order of rows."""
-    return f"bigint(1e6 * ln({sql}))"
+    return (1e6 * F.ln(value)).cast("long")
 
 
-def suggest_labels(examples: DataFrame, texts: DataFrame, scratch: Folder) -> DataFrame:
-    """Learn from ``text`` and ``label``, and give each distinct ``text`` its ``suggested`` label.
+def suggest_labels(examples: DataFrame, rows: DataFrame, scratch: Folder) -> DataFrame:
+    """Learn from the examples' ``text`` and ``label``, and add ``suggested`` for each row's text.
 
     A text competes among the labels that share a word with it. One without any known word gets
     the commonest label, which is null only if there are no examples.
     """
     # Every example also counts once under the null word, which gives the labels' priors.
-    counts = scratch.keep(
-        examples.selectExpr("label", f"explode(array_append({_WORDS}, NULL)) AS word")
-        .groupBy("word", "label")
-        .count()
-    )
+    tokens = F.explode(F.array_append(_words("text"), None)).alias("word")
+    counts = scratch.keep(examples.select("label", tokens).groupBy("word", "label").count())
     vocabulary, commonest = counts.selectExpr(
         "count(DISTINCT word)", "min_by(label, struct(-count, label)) FILTER (WHERE word IS NULL)"
     ).first()
-    words_seen = "sum(IF(word IS NULL, 0, count))"
+    words_seen = F.expr("sum(IF(word IS NULL, 0, count))")
     labels = counts.groupBy("label").agg(
-        F.expr(_score("sum(IF(word IS NULL, count, 0))")).alias("prior"),
-        F.expr(_score(f"1 + {vocabulary} + {words_seen} / {SMOOTHING}D")).alias("cost_per_word"),
+        _log(F.expr("sum(IF(word IS NULL, count, 0))")).alias("prior"),
+        _log(words_seen / SMOOTHING + vocabulary).alias("cost_per_word"),
     )
-    weights = counts.selectExpr("word", "label", f"{_score(f'1 + count / {SMOOTHING}D')} AS weight")
+    weights = counts.select("word", "label", _log(1 + F.col("count") / SMOOTHING).alias("weight"))
 
-    distinct_texts = texts.select("text").distinct()
+    # Each text is scored once, and its words travel with its digest rather than with all of it.
+    identified = rows.withColumn("text_id", F.unhex(F.sha2("text", 256)))
     evidence = (
-        distinct_texts.selectExpr("text", f"size({_WORDS}) AS length", f"explode({_WORDS}) AS word")
+        identified.select("text_id", "text")
+        .distinct()
+        .withColumn("length", F.size(_words("text")))
+        .select("text_id", "length", F.explode(_words("text")).alias("word"))
         .join(weights, "word")
-        .groupBy("text", "length", "label")
+        .groupBy("text_id", "length", "label")
         .agg(F.sum("weight").alias("evidence"))
     )
     score = F.expr("prior + evidence - length * cost_per_word")
-    best = best_per_key(lookup(evidence, labels, "label", "inner"), ["text"], score.desc(), "label")
-    return distinct_texts.join(best, "text", "left").select(
-        "text", F.coalesce("label", F.lit(commonest)).alias("suggested")
+    scored = lookup(evidence, labels, "label", "inner")
+    best = best_per_key(scored, ["text_id"], score.desc(), "label")
+    return (
+        lookup(identified, best.selectExpr("text_id", "label AS suggested"), "text_id")
+        .withColumn("suggested", F.coalesce("suggested", F.lit(commonest)))
+        .drop("text_id")
     )

@@ -24,7 +24,7 @@ def _splittable(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     a shuffle. A side that was just grouped by the join key would skip that shuffle, and so pin
     all rows of the hot key on the other side to one task.
     """
-    return rows.withColumns({name: F.expr(f"greatest(`{name}`, `{name}`)") for name in key})
+    return rows.withColumns({name: F.expr(f"greatest(`{name}`, NULL)") for name in key})
 
 
 def lookup(

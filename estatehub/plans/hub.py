@@ -32,8 +32,9 @@ class Hub(Workspace):
     """The shared entities over one input folder, each built on first use.
 
     By default an entity is only a plan over the raw inputs, so a feed reads just the inputs and
-    parses just the fields that it needs. Those named in `keep` are written to ``entities/`` and
-    read back, which pays when several feeds share them.
+    parses just the fields that it needs. An entity that several queries share is better written
+    once and read back: to ``entities/`` in the store if it is named in `keep`, or to scratch space
+    if it is named in `reuse`, which suits jobs that may run beside a refresh.
     """
 
     def __init__(
@@ -42,9 +43,11 @@ class Hub(Workspace):
         input_dir: str,
         settings: Settings | None = None,
         keep: Collection[str] = (),
+        reuse: Collection[str] = (),
     ):
         super().__init__(spark, input_dir, settings)
         self.keep = frozenset(keep)
+        self.reuse = frozenset(reuse)
         self._locks: dict[str, threading.Lock] = {}
         self._built: dict[str, Any] = {}
 
@@ -56,10 +59,10 @@ class Hub(Workspace):
             return self._built[name]
 
     def kept(self, name: str, rows: DataFrame) -> DataFrame:
-        """The rows, read back from the store if the hub is to keep them under this name."""
-        if name not in self.keep:
-            return rows
-        return self.store.table(f"entities/{name}").replace(rows).read()
+        """The rows, written and read back if the hub is to keep or reuse them under this name."""
+        if name in self.keep:
+            return self.store.table(f"entities/{name}").replace(rows).read()
+        return self.scratch.keep(rows) if name in self.reuse else rows
 
     def table(self, name: str) -> DataFrame:
         """An entity or a raw input by its name, for configuration that refers to one."""

@@ -79,18 +79,14 @@ def field_differences(
     is null, and null equals only null. The `times` of a dataset match to the second, numbers
     within a tolerance, and all else as text in one Unicode form.
     """
-    sides = (documents.folded_members(side).alias(side) for side in SIDES)
+    members = (F.coalesce(documents.folded_members(side), F.create_map()) for side in SIDES)
+    side_by_side = F.map_zip_with(*members, lambda _, ours, theirs: F.array(ours, theirs))
     values = (
         pairs.where("actual_rows = 1 AND expected_rows = 1 AND NOT actual <=> expected")
-        .select("dataset", "id", F.inline(F.array(F.struct(*sides))))
-        .selectExpr(
-            "*",
-            "explode(array_union(coalesce(map_keys(actual), array()),"
-            " coalesce(map_keys(expected), array()))) AS field",
-        )
+        .select("dataset", "id", F.explode(side_by_side).alias("field", "both"))
         .where(~F.col("field").isin([name.lower() for name in ignored]))
         .where("NOT startswith(field, '_')")
-        .withColumns({side: F.expr(f"{side}[field]") for side in SIDES})
+        .withColumns({side: F.col("both")[index] for index, side in enumerate(SIDES)})
         .withColumns({f"{side}_value": documents.as_text(side) for side in SIDES})
     )
     time_fields = [f"{dataset}/{name.lower()}" for dataset in times for name in times[dataset]]

@@ -108,7 +108,7 @@ def constraint_checks(
     rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """List every violation of the rules, and write a verdict per rule as CSV."""
-    hub = Hub(spark, input_dir, settings, keep={rule.table for rule in rules})
+    hub = Hub(spark, input_dir, settings, reuse={rule.table for rule in rules})
     found = hub.scratch.keep(violations(hub.table, rules))
     hub.store.report("constraints", verdicts(found, rules))
     return found

@@ -95,5 +95,5 @@ def golden_output_check(
 ) -> DataFrame:
     """`check` some feeds, or all, against `expected_dir`, by default ``expected`` in the input."""
     chosen = catalog.select(feeds)
-    hub = Hub(spark, input_dir, settings, keep=catalog.SHARED_ENTITIES)
+    hub = Hub(spark, input_dir, settings, reuse=catalog.SHARED_ENTITIES)
     return check(hub, chosen, expected_dir or (hub.inputs.folder / "expected").path)

@@ -112,7 +112,7 @@ def feed_count_parity(
 
     Legacy leases count only if they have a customer, and legacy customers once per number.
     """
-    hub = Hub(spark, input_dir, settings)
+    hub = Hub(spark, input_dir, settings, reuse=["contacts"])
     export = hub.inputs.table("legacy_entities")
     compared = {
         "contract": (hub.inputs.table("erp_contracts"), leases.CONTRACTS),
@@ -126,10 +126,8 @@ def feed_count_parity(
     entities = legacy.current_entities(export, ["contract", "customer"])
     by_number = (
         shred(entities, "entity", {"number": text("kundenummer")})
-        .groupBy("dataset", "number")
-        .agg(F.count("number").alias("entities"))
         .groupBy("dataset")
-        .agg(F.expr("sum(IF(dataset = 'customer', least(entities, 1), entities)) AS numbered"))
+        .agg(F.expr("IF(dataset = 'customer', count(DISTINCT number), count(number)) AS numbered"))
     )
     counts = (
         compare.row_counts(marts, "mart_count")

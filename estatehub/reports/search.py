@@ -107,7 +107,7 @@ def customer_search_page(
     searches: Mapping[str, Search] = EXAMPLE_SEARCHES,
 ) -> DataFrame:
     """Answer named, filtered and paged reads of one of the `VIEWS`."""
-    hub = Hub(spark, input_dir, settings, keep=["contacts"])
+    hub = Hub(spark, input_dir, settings, reuse=["contacts"])
     pages = concurrently(spark, (functools.partial(page, hub, view, s) for s in searches.values()))
     return union_tagged("request", dict(zip(searches, pages, strict=True)))
 

@@ -69,8 +69,8 @@ def ticket_category_suggestion(
     suggestions = hub.store.table("entities/ticket_suggestions", ["ticket_id"])
     with scratch_folder(spark) as scratch:
         tickets = scratch.keep(titles)
-        per_title = suggest_labels(tickets.where("split = 'train'"), tickets, scratch)
-        stored = suggestions.replace(lookup(tickets, per_title, "text").drop("text")).read()
+        suggested = suggest_labels(tickets.where("split = 'train'"), tickets, scratch)
+        stored = suggestions.replace(suggested.drop("text")).read()
     edition = hub.store.report("ticket_suggestion_accuracy", held_out_accuracy(stored))
     logger.info("the accuracy of the suggestions is in %s", edition)
     return stored

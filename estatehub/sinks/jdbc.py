@@ -7,8 +7,8 @@ database then deletes, updates and inserts, so a retried task cannot leave half
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +35,15 @@ def merge(database: Database, table: str, changes: DataFrame, key: Sequence[str]
         widths = ", ".join(f"`{name}` VARCHAR({KEY_WIDTH})" for name in text_keys)
         writer = writer.option("createTableColumnTypes", widths)
     quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier
-    with _connection(spark, database) as connection:
-        try:
-            writer.jdbc(database.url, work, properties=dict(database.properties))
-            index = f"CREATE INDEX {work}_key ON {work} ({', '.join(map(quote, key))})"
-            _transact(connection, [index])
-            _transact(connection, _statements(table, work, rows.columns[:-1], key, quote))
-        finally:
-            with suppress(Py4JJavaError):
-                _transact(connection, [f"DROP TABLE {work}"])
+    try:
+        writer.jdbc(database.url, work, properties=dict(database.properties))
+        # Should a retried task have loaded its rows twice, this fails before the target changes.
+        index = f"CREATE UNIQUE INDEX {work}_key ON {work} ({', '.join(map(quote, key))})"
+        execute(spark, database, index)
+        execute(spark, database, *_statements(table, work, rows.columns[:-1], key, quote))
+    finally:
+        with suppress(Py4JJavaError):
+            execute(spark, database, f"DROP TABLE {work}")
 
 
 def _statements(
@@ -64,30 +64,19 @@ def _statements(
     ]
 
 
-@contextmanager
-def _connection(spark: SparkSession, database: Database) -> Iterator:
+def execute(spark: SparkSession, database: Database, *statements: str) -> None:
+    """Run SQL statements in one transaction."""
     properties = spark._jvm.java.util.Properties()
     for name, value in database.properties.items():
         properties.setProperty(name, value)
     connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
     try:
         connection.setAutoCommit(False)
-        yield connection
-    finally:
-        connection.close()
-
-
-def _transact(connection, statements: Sequence[str]) -> None:
-    try:
         for sql in statements:
             connection.createStatement().executeUpdate(sql)
         connection.commit()
     except BaseException:
         connection.rollback()
         raise
-
-
-def execute(spark: SparkSession, database: Database, *statements: str) -> None:
-    """Run SQL statements in one transaction, for example to create a destination table."""
-    with _connection(spark, database) as connection:
-        _transact(connection, statements)
+    finally:
+        connection.close()

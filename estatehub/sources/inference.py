@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from estatehub.functions import documents
+from estatehub.functions.fields import raw, shred
 from estatehub.operators.joins import lookup
 from estatehub.operators.ranking import best_per_key
 from estatehub.settings import Settings
@@ -33,11 +33,10 @@ def inferred_columns(polled_entities: DataFrame) -> DataFrame:
 
     The first filled record, by id, decides the type. Nested values count as text.
     """
-    members = f"try_variant_get(frame, '{documents.FRAMED_ROOT}', 'map<string, variant>')"
     kinds = (
-        polled_entities.selectExpr("*", f"explode(array({documents.framed('record')})) AS frame")
-        .where(documents.is_whole("frame"))
-        .selectExpr("entity", "record_id", f"explode({members}) AS (column_name, value)")
+        shred(polled_entities, "record", {"members": raw(data_type="map<string, variant>")})
+        .selectExpr("entity", "record_id", "explode_outer(members) AS (column_name, value)")
+        .where("column_name IS NOT NULL")
         .withColumn("kind", F.schema_of_variant("value"))
     )
     column_type = """

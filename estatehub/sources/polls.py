@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from estatehub.functions import documents, keys
 from estatehub.functions.fields import (
-    anything,
+    Node,
     checked,
     computed_once,
     conform,
@@ -91,15 +91,11 @@ def _bookkeeping(positions: str, fault: str = "NULL", raw: str = "to_json(item)"
 def _service_agreements(responses: DataFrame) -> DataFrame:
     pages = _pages(responses, "service_agreements", documents.is_array("body"))
     # The variant tells which elements are objects; only their text keeps the order of the names.
-    listed = shred(
-        pages.withColumn("texts", F.from_json("body", "array<string>")),
-        "body",
-        {"items": records(id=anything("id"))},
-    )
-    items = listed.selectExpr("*", "posexplode_outer(items) AS (position, item)").selectExpr(
-        "* EXCEPT (items, texts)", "get(texts, position) AS record"
-    )
-    return conform(items, "record", SERVICE_AGREEMENT).selectExpr(
+    with_texts = pages.withColumn("texts", F.from_json("body", "array<string>"))
+    listed = shred(with_texts, "body", {"objects": elements(each=Node.is_object)})
+    objects = F.zip_with("objects", "texts", lambda is_object, item: F.when(is_object, item))
+    items = listed.select("*", F.posexplode_outer(objects).alias("position", "item"))
+    return conform(items, "item", SERVICE_AGREEMENT).selectExpr(
         "concat_ws('', byggid, '_', id.value) AS record_id",
         "byggid",
         "id.value AS id",
@@ -108,7 +104,7 @@ def _service_agreements(responses: DataFrame) -> DataFrame:
         "pris",
         "startdato",
         "utlopsdato",
-        *_bookkeeping("position", f"IF(id.is_bad, '{BAD_VALUE}', NULL)", raw="record"),
+        *_bookkeeping("position", f"IF(id.is_bad, '{BAD_VALUE}', NULL)", raw="item"),
     )
 
 
@@ -130,11 +126,8 @@ def _task_definitions(responses: DataFrame) -> DataFrame:
     return (
         shred(pages, "body", layout)
         .selectExpr("* EXCEPT (parents)", "posexplode_outer(parents) AS (parent_position, parent)")
-        .selectExpr(
-            "* EXCEPT (parent)",
-            "parent.id AS parent_id",
-            "posexplode_outer(parent.tasks) AS (position, item)",
-        )
+        .selectExpr("* EXCEPT (parent)", "parent.id AS parent_id", "parent.tasks")
+        .selectExpr("* EXCEPT (tasks)", "posexplode_outer(tasks) AS (position, item)")
         .selectExpr(
             f"concat_ws('', {process}, '_', item.task_id) AS record_id",
             f"{process} AS proc_def_key",

@@ -52,7 +52,7 @@ def customer_feed_maintained(
     then recomputes only the customer numbers that its contacts held or now claim, which promotes
     the runner-up or the ERP customer where a holder has left.
     """
-    hub = Hub(spark, input_dir, settings, keep=["polled_contacts", "erp_customers"])
+    hub = Hub(spark, input_dir, settings, reuse=["polled_contacts", "erp_customers"])
     events = read_stream(hub, "webhook_events")
     versions = webhooks.versions(events, hub.settings.webhook_secret, "contact")
     polled, erp = concurrently(spark, [lambda: hub.polled_contacts, lambda: hub.erp_customers])

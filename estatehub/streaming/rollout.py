@@ -44,12 +44,12 @@ class EnvelopeStream:
 
     def _absorb(self, batch: DataFrame, _number: int) -> None:
         latest = best_per_key(batch, ["entity_key"], F.desc("seq"))
-        self.envelopes.upsert(latest.selectExpr("entity_key AS envelope_id", "seq", "document"))
+        self.envelopes.upsert(latest.selectExpr("entity_key AS envelope_id", "seq", "payload"))
         self.deliver()
 
     @staticmethod
     def _states(current: DataFrame) -> DataFrame:
-        as_webhooks = current.withColumnRenamed("envelope_id", "entity_key")
+        as_webhooks = current.selectExpr("envelope_id AS entity_key", "payload AS document")
         return envelope_states(live_envelopes(as_webhooks))
 
 
@@ -113,8 +113,9 @@ def lease_feed_without_backfill(
     """Send each change of a lease from `start` on, to a system that already has the earlier ones.
 
     Earlier webhooks only build the state: the digest of each lease's last payload. A webhook
-    whose JSON means the same as its predecessor's sends nothing. While the destination is
-    paused, the stream does not advance.
+    whose JSON means the same as its predecessor's sends nothing, and neither does one that lands
+    after a newer one has been handled, since it would set the lease back. While the destination
+    is paused, the stream does not advance.
     """
     run = Workspace(spark, input_dir, settings)
     state = run.store.table("state/lease_digests", ["entity_key"], sequence="known_seq")

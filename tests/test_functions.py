@@ -18,6 +18,7 @@ TEXT_CASES = [
     (text.bare_org_number, {"NO 111-222 333MVA": "NO111222333", "M VA": "MVA", " - ": None}),
     (text.basic_plane, {"Hus\U0001f3e0 på": "Hus på"}),
     (text.is_email, {"a@b.no": True, "a@b.": True, "a.b@c": False, "a/b@c.no": False}),
+    (text.is_email, {"@" * 100_000: False, "a@b@c.no": True, "a@b.no/c": False, None: None}),
     (text.first_quoted, {'NO:"Åpen";US:"Open";': "Åpen", 'NO:"";': 'NO:"";', "Åpen": "Åpen"}),
     (text.without_language_frame, {'NO:"A";US:"B";': 'A";US:"B', 'A";\n': 'A";\n'}),
     (text.percent_escaped, {"a b/ø+*~-._": "a%20b%2F%C3%B8%2B%2A~-._", "%7E": "%257E"}),

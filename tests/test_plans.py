@@ -9,7 +9,8 @@ from estatehub.operators.joins import attach_all, lookup
 from estatehub.operators.ranking import best_per_key
 from estatehub.plans import catalog
 from estatehub.plans.hub import Hub
-from estatehub.settings import DEMO_SECRET
+from estatehub.settings import DEMO_SECRET, Settings
+from estatehub.streaming.ingest import webhook_ingest
 from tests.support import spark_settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -55,6 +56,16 @@ def test_webhooks_are_filtered_at_the_scan_parsed_once_and_reduced_before_the_sh
     assert "userDefinedFields" not in text
 
 
+def test_a_log_that_is_partitioned_by_topic_is_pruned_and_can_be_streamed(spark, hub, tmp_path):
+    landed = str(tmp_path / "by_topic")
+    hub.inputs.table("webhook_events").write.partitionBy("topic").parquet(landed)
+    arguments = spark, hub.inputs.folder.path, Settings(input_paths={"webhook_events": landed})
+    tickets = Hub(*arguments).webhooks("ticket")
+    assert re.search(r"PartitionFilters: \[[^]]*= ticket", plan(tickets))
+    staged = webhook_ingest(*arguments).where("topic = 'ticket'")
+    assert staged.count() == tickets.count() == hub.webhooks("ticket").count()
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
     # Spark measures skew in compressed bytes, so the rows need some content.
     many = spark.range(60_000, numPartitions=8).selectExpr(

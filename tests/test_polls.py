@@ -103,6 +103,12 @@ def test_a_paged_run_with_errors_loads_but_does_not_delete(site):
     assert log == [(1, 0, None), (2, 1, None), (3, 0, "row_errors")]
 
 
+def test_one_parent_may_have_very_many_children(site):
+    tasks = [{"id": n} for n in range(30_000)]
+    site.respond("process_definitions", 1, [{"id": "p", "tasks": tasks}, {"tasks": "none"}])
+    assert site.run(polls.child_poll_sync).count() == len(tasks)
+
+
 def test_inference_creates_missing_tables_and_leaves_existing_ones(site):
     site.poll("thing", {"10": {"n": 1, "N": 2, "v": None}, "9": {"n": 1.5, "on": True}, "x": "[1]"})
     assert values(site.run(infer_poll_schema).drop("entity")) == [
