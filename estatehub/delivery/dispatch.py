@@ -14,14 +14,17 @@ from estatehub.delivery.shaping import shaped
 from estatehub.delivery.subscriptions import SUBSCRIPTIONS, VENDOR_WRITEBACK, Subscription, setting
 from estatehub.feeds.vendors import WRITEBACK, WRITEBACK_TOPIC
 from estatehub.operators.joins import lookup, without_key_in
-from estatehub.operators.ranking import best_per_key
+from estatehub.operators.ranking import best_per_key, in_slices
 from estatehub.plans.hub import Hub
 from estatehub.session import concurrently
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import MESSAGE_SCHEMA, Topic
+from estatehub.storage.folders import scratch_folder
 from estatehub.streaming.runner import for_each_batch, read_stream
 from estatehub.workspace import Workspace
 
+# This bounds both the work of a task that has a hot key, and what a stop can make us repeat.
+MESSAGES_PER_COMMIT = 1_000_000
 LANE = ["subscription", "message_key"]
 _CARRIED = ["message_id", *LANE, "digest", "body"]
 _SENT_SCHEMA = "message_id bigint, subscription string, message_key string, digest string"
@@ -85,27 +88,41 @@ def deliver_queue(
 ) -> DataFrame:
     """Deliver the messages of a stream that have no outcome yet, and return all its outcomes.
 
-    Outcomes are stored first. Dead letters and the last body sent per key are derived from that
-    record, so a stop repeats requests only if their outcomes were not stored.
+    A large backlog goes out in slices of `MESSAGES_PER_COMMIT`, oldest first. Each slice's
+    outcomes are stored before anything else happens, and dead letters and the last body sent per
+    key are derived from that record. So a stop repeats only requests of the slice at hand.
     """
     outcomes = run.store.log(f"logs/deliveries/{name}")
     dead_letters = run.store.log(f"quarantine/undelivered/{name}")
     last_sent = run.store.table(f"state/last_sent/{name}", LANE, sequence="message_id")
+    is_dead = F.col("outcome").isin("error", "failed")
 
-    def deliver(batch: DataFrame, number: int) -> None:
-        recorded = outcomes.overlapping(OUTCOME_SCHEMA, batch, rising="message_id")
-        settled = recorded.select("message_id", "message_key")
-        waiting = without_key_in(requests(batch.distinct(), subscriptions), settled)
-        results = send(waiting, last_sent.read(_SENT_SCHEMA), sender)
-        is_dead = F.expr("outcome IN ('error', 'failed')")
-        stored = outcomes.append(results.withColumn("body", F.when(is_dead, F.col("body"))), number)
+    def follow_up(number: int) -> None:
+        stored = outcomes.read_batch(OUTCOME_SCHEMA, number)
         sent = stored.where("outcome = 'sent'").select("message_id", *LANE, "digest")
-        follow_ups = [
+        steps = [
             lambda: dead_letters.append(stored.where(is_dead), number),
             lambda: last_sent.upsert(best_per_key(sent, LANE, F.desc("message_id"))),
         ]
-        concurrently(run.spark, follow_ups)
+        concurrently(run.spark, steps)
 
+    def deliver_slice(messages: DataFrame) -> None:
+        recorded = outcomes.overlapping(OUTCOME_SCHEMA, messages, rising="message_id")
+        settled = recorded.select("message_id", "message_key")
+        waiting = without_key_in(requests(messages.distinct(), subscriptions), settled)
+        results = send(waiting, last_sent.read(_SENT_SCHEMA), sender)
+        number = (outcomes.last_batch() or 0) + 1
+        outcomes.append(results.withColumn("body", F.when(is_dead, F.col("body"))), number)
+        follow_up(number)
+
+    def deliver(batch: DataFrame, _number: int) -> None:
+        with scratch_folder(run.spark) as scratch:
+            for messages in in_slices(batch, "message_id", MESSAGES_PER_COMMIT, scratch):
+                deliver_slice(messages)
+
+    # The last run may have stopped between storing outcomes and following them up.
+    if last_number := outcomes.last_batch():
+        follow_up(last_number)
     for_each_batch(run, f"deliveries/{name}", queue, deliver)
     return outcomes.read(OUTCOME_SCHEMA).drop("digest", "body")
 

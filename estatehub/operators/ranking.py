@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,3 +71,19 @@ def first_per_group(rows: DataFrame, group: Sequence[str], count: int, *order: s
     """The first `count` rows of each group, cut down on the map side like `best_per_key`."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("_place", place).where(f"_place <= {count}").drop("_place")
+
+
+def in_slices(rows: DataFrame, order: str, size: int, scratch: Folder) -> Iterator[DataFrame]:
+    """All rows, in consecutive slices of about `size` by an integer column without nulls.
+
+    If there are several, the rows are written in order, so that a slice reads only its own files.
+    """
+    slices = math.ceil(rows.count() / size)
+    if slices <= 1:
+        yield rows
+        return
+    ordered = scratch.keep(rows.orderBy(order))
+    cut_points = F.percentile_approx(order, [n / slices for n in range(1, slices)], 100 * slices)
+    lowest, cuts, highest = ordered.agg(F.min(order), cut_points, F.max(order)).first()
+    for after, end in itertools.pairwise(sorted({lowest - 1, *cuts, highest})):
+        yield ordered.where(F.col(order).between(after + 1, end))

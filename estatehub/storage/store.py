@@ -41,16 +41,16 @@ class BatchLog:
     def last_batch(self) -> int | None:
         return self.folder.last_number()
 
-    def has(self, batch: int) -> bool:
-        return (self.folder / self._name(batch)).exists()
-
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Add a batch unless it is there already, and return it as stored."""
-        if not self.has(batch):
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add a batch, unless it is there already."""
+        target = self.folder / self._name(batch)
+        if not target.exists():
             draft = self.folder.new_child("_draft")
             rows.write.parquet(draft.path)
-            draft.move_to(self.folder / self._name(batch))
-        return self.folder.scan(rows.schema, self._name(batch))
+            draft.move_to(target)
+
+    def read_batch(self, schema: StructType | str, batch: int) -> DataFrame:
+        return self.folder.scan(schema, self._name(batch))
 
     def read(self, schema: StructType | str) -> DataFrame:
         """All batches; no rows if there is none yet."""

@@ -140,12 +140,14 @@ def test_only_the_last_successful_body_is_suppressed_even_across_runs(site):
 
 
 def test_requests_go_out_in_order_and_not_again_once_recorded(site, tmp_path, monkeypatch):
+    monkeypatch.setattr(dispatch, "MESSAGES_PER_COMMIT", 12)
     bodies = [json.dumps({"Id": 1, "n": n}) for n in range(30)]
     for body in bodies:
         queue(site, "customer", body)
     sender = recording_sender(str(tmp_path / "sent"))
     with crash_before(monkeypatch, KeyedTable, "upsert"):
         site.run(dispatch.message_delivery, sender=sender)
+    assert len((tmp_path / "sent").read_text().splitlines()) == 10
     assert site.run(dispatch.message_delivery, sender=sender).count() == 30
     assert (tmp_path / "sent").read_text().splitlines() == [f"POST tenants {b}" for b in bodies]
 

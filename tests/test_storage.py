@@ -104,7 +104,8 @@ def test_a_group_copes_with_any_table_name(site, spark):
 def test_a_log_takes_each_batch_once(site, rows):
     log = site.store.log("log")
     log.append(rows({1: "a"}), 0)
-    assert values(log.append(rows({1: "replayed"}), 0)) == [(1, "a")]
+    log.append(rows({1: "replayed"}), 0)
+    assert values(log.read_batch("k int, v string", 0)) == [(1, "a")]
     log.append(rows({1: "b"}), 1)
     assert values(log.read("k int, v string")) == [(1, "a"), (1, "b")]
     assert log.last_batch() == 1
