@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from estatehub.delivery.sending import HttpSender
 from estatehub.jobs import all_jobs
 from estatehub.plans import catalog
 from estatehub.plans.hub import Hub
@@ -29,6 +30,10 @@ def _databases(path: str) -> dict[str, Database]:
     return {name: Database(**entry) for name, entry in json.loads(Path(path).read_text()).items()}
 
 
+def _sender(path: str) -> tuple[str, HttpSender]:
+    return "sender", HttpSender(**json.loads(Path(path).read_text()))
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder with the landed inputs")
@@ -40,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="estatehub", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+    commands.add_parser("feeds", help="list each feed's destinations").set_defaults(command=_feeds)
 
     run = commands.add_parser("run", parents=[shared], help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
@@ -49,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--files-per-batch", type=int)
     run.add_argument("--trigger-interval", help='keep streams running, such as "10 seconds"')
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--http", type=_sender, action="append", dest="set", metavar="JSON_FILE")
     run.add_argument("--output", help="new folder for the result as Parquet; default: show it")
     run.set_defaults(command=_run)
 
@@ -71,6 +78,14 @@ def _list(_args: argparse.Namespace) -> int:
     return 0
 
 
+def _feeds(_args: argparse.Namespace) -> int:
+    for name, feed in sorted(catalog.FEEDS.items()):
+        for each in feed.destinations:
+            kind = type(each).__name__.lower()
+            print(f"{name:27}{kind} {each.system}/{each.name} by {', '.join(each.key)}")
+    return 0
+
+
 def _run(args: argparse.Namespace) -> int:
     settings = Settings(
         store_dir=args.store,

@@ -40,12 +40,11 @@ def requests(messages: DataFrame, subscriptions: Sequence[Subscription]) -> Data
     A subscription that nobody configured is posted as it is, to a path of its own name.
     """
     reshaping = {each.name: each for each in subscriptions if each.reshapes}
-    plain = routed(messages.where(~F.col("subscription").isin(*reshaping)), subscriptions)
-    path = setting(subscriptions, "path", default=F.col("subscription"))
-    rows = plain.withColumns({"path": path, "request": F.col("body")})
+    decided, queue = routed(messages, subscriptions), F.col("subscription")
+    as_it_is = {"path": setting(subscriptions, "path", default=queue), "request": F.col("body")}
+    rows = decided.where(~queue.isin(*reshaping)).withColumns(as_it_is)
     for name, subscription in reshaping.items():
-        own = routed(messages.where(F.col("subscription") == name), [subscription])
-        rows = rows.unionByName(shaped(own, subscription))
+        rows = rows.unionByName(shaped(decided.where(queue == name), subscription))
     held_as = (
         F.when(F.col("route").isin(*UNDELIVERABLE), "error")
         .when(F.col("route") == "deleted", "skipped")

@@ -39,10 +39,10 @@ def _message_key(members: Column, key_fields: Column) -> Column:
         lacks_key = _key_text(level, key_fields).isNull()
         return F.when(lacks_key, documents.as_map(level["payload"])).otherwise(level)
 
-    # A body cannot be nested deeper than it has opening braces.
-    steps = F.array_repeat(F.lit(0), F.regexp_count("body", F.lit("[{]")))
-    nested = F.aggregate(steps, members, descend, lambda level: _key_text(level, key_fields))
-    return F.coalesce(_key_text(members, key_fields), nested, F.lit(UNKNOWN_KEY))
+    # Each level down takes the name once, spelled out or with an escaped letter.
+    steps = F.array_repeat(F.lit(0), F.regexp_count("body", F.lit(r"payload|\\u00[67]")))
+    key = F.aggregate(steps, members, descend, lambda level: _key_text(level, key_fields))
+    return F.coalesce(key, F.lit(UNKNOWN_KEY))
 
 
 def routed(messages: DataFrame, subscriptions: Sequence[Subscription] = SUBSCRIPTIONS) -> DataFrame:

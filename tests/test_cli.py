@@ -1,5 +1,7 @@
 """The command line."""
 
+from unittest.mock import Mock
+
 from estatehub.cli import main
 from estatehub.jobs import all_jobs
 from tests.support import values
@@ -11,6 +13,19 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(all_jobs())
 
 
+def test_feeds_are_listed_with_their_destinations(capsys):
+    assert main(["feeds"]) == 0
+    assert "table manager/customers by id" in capsys.readouterr().out
+
+
+def test_an_endpoint_file_turns_the_stand_in_into_a_real_sender(spark, tmp_path, monkeypatch):
+    job = Mock()
+    monkeypatch.setitem(all_jobs(), "message_delivery", job)
+    (tmp_path / "http.json").write_text('{"base_urls": {"credit": "https://crm.example"}}')
+    main(["run", "message_delivery", "--input", "landed", "--http", str(tmp_path / "http.json")])
+    assert job.call_args.kwargs["sender"].base_urls == {"credit": "https://crm.example"}
+
+
 def test_a_job_takes_settings_and_options_of_its_own(spark, data_dir, tmp_path):
     folders = {"--input": data_dir / "sf0.001", "--store": tmp_path, "--output": tmp_path / "out"}
     options = ["--pause", "portal", "--set", 'feeds=["invoice_feed"]']

@@ -44,6 +44,7 @@ def test_keys_are_found_by_configuration_then_fallbacks_then_depth(site):
         '{"ID": 1, "id": null}': ("", "send"),
         '{"payload": {"payload": {"payload": {"Kundenummer": "k"}}}}': ("k", "send"),
         '{"payload": "{\\"id\\": 1}"}': ("unknown_key", "send"),
+        '{"p\\u0061yload": {"id": 5}}': ("5", "send"),
         '{"id": 1, "_deleted": true}': ("1", "deleted"),
         '{"id": 1, "_deleted": "true"}': ("1", "send"),
         '[{"id": 1}]': (None, "invalid"),
