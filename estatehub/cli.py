@@ -30,8 +30,8 @@ def _databases(path: str) -> dict[str, Database]:
     return {name: Database(**entry) for name, entry in json.loads(Path(path).read_text()).items()}
 
 
-def _sender(path: str) -> tuple[str, HttpSender]:
-    return "sender", HttpSender(**json.loads(Path(path).read_text()))
+def _sender(path: str) -> HttpSender:
+    return HttpSender(**json.loads(Path(path).read_text()))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -48,14 +48,16 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("feeds", help="list each feed's destinations").set_defaults(command=_feeds)
 
     run = commands.add_parser("run", parents=[shared], help="run one job")
-    run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--input-path", type=_option, action="append", default=[], metavar="NAME=PATH")
-    run.add_argument("--pause", action="append", default=[], metavar="SYSTEM")
-    run.add_argument("--databases", type=_databases, default={}, metavar="JSON_FILE")
-    run.add_argument("--files-per-batch", type=int)
+    run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name that 'list' shows")
+    repeatable = {"action": "append", "default": []}
+    named = {"type": _option, "metavar": "NAME=VALUE", **repeatable}
+    run.add_argument("--set", **named, help="an argument of the job itself")
+    run.add_argument("--input-path", **named, help="an input that lies outside the input folder")
+    run.add_argument("--pause", **repeatable, metavar="SYSTEM", help="send this system nothing")
+    run.add_argument("--databases", type=_databases, default={}, help="JSON file of JDBC targets")
+    run.add_argument("--http", type=_sender, help="JSON file of endpoints for a delivery job")
+    run.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
     run.add_argument("--trigger-interval", help='keep streams running, such as "10 seconds"')
-    run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE")
-    run.add_argument("--http", type=_sender, action="append", dest="set", metavar="JSON_FILE")
     run.add_argument("--output", help="new folder for the result as Parquet; default: show it")
     run.set_defaults(command=_run)
 
@@ -96,7 +98,8 @@ def _run(args: argparse.Namespace) -> int:
         files_per_batch=args.files_per_batch,
         trigger_interval=args.trigger_interval,
     )
-    result = all_jobs()[args.job](start(args.job), args.input, settings, **dict(args.set))
+    arguments = dict(args.set) | ({"sender": args.http} if args.http else {})
+    result = all_jobs()[args.job](start(args.job), args.input, settings, **arguments)
     if args.output:
         result.write.parquet(args.output)
     else:

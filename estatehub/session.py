@@ -34,6 +34,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 16
+# Compressed input per shuffle partition. JSON grows about eightfold when it is read.
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
+MAX_SHUFFLE_PARTITIONS = 50_000
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -44,6 +47,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for an input, unless the session chooses their number.
+
+    Adaptive execution merges partitions that turn out small, but does not add any.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is not None:
+        return
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    current = spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if needed > int(current):
+        spark.conf.set(setting, needed)
+
+
 def start(name: str) -> SparkSession:
     """The running session, or a new one on whatever cluster spark-submit has named."""
     builder = SparkSession.builder.appName(f"estatehub {name}").config(map=STARTUP_SETTINGS)

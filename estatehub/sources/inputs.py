@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estatehub.session import fit_shuffles
 from estatehub.storage.folders import Folder
 
 WORKFLOW_IMAGE = """
@@ -93,13 +94,13 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """The input as it stood when this run first asked for it."""
         if name not in self._opened:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.require(name).path)
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._prepare(name).path)
             self._opened.setdefault(name, rows)
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The input as a stream of its files, oldest first."""
-        location = self.require(name)
+        location = self._prepare(name)
         # By default Spark skips a file that is dated a week before one that it has read.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
@@ -107,3 +108,8 @@ class Inputs:
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         source = location.parent / f"{{{location.name}}}" if location.is_file() else location
         return reader.parquet(source.path)
+
+    def _prepare(self, name: str) -> Folder:
+        location = self.require(name)
+        fit_shuffles(self.spark, location.size())
+        return location

@@ -9,6 +9,7 @@ from estatehub.operators.joins import attach_all, lookup
 from estatehub.operators.ranking import best_per_key
 from estatehub.plans import catalog
 from estatehub.plans.hub import Hub
+from estatehub.session import fit_shuffles
 from estatehub.settings import DEMO_SECRET, Settings
 from estatehub.streaming.ingest import webhook_ingest
 from tests.support import spark_settings
@@ -66,6 +67,17 @@ def test_a_log_that_is_partitioned_by_topic_is_pruned_and_can_be_streamed(spark,
     assert staged.count() == tickets.count() == hub.webhooks("ticket").count()
 
 
+def test_shuffles_grow_with_the_input_unless_the_session_has_sized_them(spark):
+    session = spark.newSession()
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    fit_shuffles(session, 2**40)
+    assert session.conf.get(setting, None) is None
+    session.conf.unset("spark.sql.shuffle.partitions")
+    for input_bytes, partitions in [(2**30, None), (2**36, "2048"), (2**35, "2048")]:
+        fit_shuffles(session, input_bytes)
+        assert session.conf.get(setting, None) == partitions
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark):
     # Spark measures skew in compressed bytes, so the rows need some content.
     many = spark.range(60_000, numPartitions=8).selectExpr(
