@@ -35,11 +35,13 @@ class Feed:
         """
         waiting = [each for each in self.destinations if not each.is_paused(hub)]
         takes_all = next((each for each in waiting if each.view is None), None)
+        query = self.build(hub)
+        mark = hub.fingerprint(query)
         if takes_all is None:
-            stored = hub.store.table(f"feeds/{self.name}", self.key).replace(self.build(hub))
+            stored = hub.store.table(f"feeds/{self.name}", self.key).replace(query, mark)
             tasks = []
         else:
-            stored = takes_all.state(hub.store).sync(self.build(hub))
+            stored = takes_all.state(hub.store).sync(query, mark=mark)
             tasks = [functools.partial(takes_all.forward, hub, stored)]
         rows = stored.read()
         tasks += [functools.partial(d.deliver, hub, rows) for d in waiting if d is not takes_all]

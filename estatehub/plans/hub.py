@@ -61,7 +61,7 @@ class Hub(Workspace):
     def kept(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows, written and read back if the hub is to keep or reuse them under this name."""
         if name in self.keep:
-            return self.store.table(f"entities/{name}").replace(rows).read()
+            return self.store.table(f"entities/{name}").replace(rows, self.fingerprint(rows)).read()
         return self.scratch.keep(rows) if name in self.reuse else rows
 
     def table(self, name: str) -> DataFrame:

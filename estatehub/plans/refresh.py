@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import dataclasses
 import functools
+import hashlib
 from collections.abc import Sequence
+from importlib import resources
+from importlib.resources.abc import Traversable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +19,22 @@ from estatehub.session import concurrently
 from estatehub.settings import Settings
 from estatehub.sources import cdc, legacy, snapshots, webhooks
 from estatehub.sources.inputs import SCHEMAS
-from estatehub.storage.tables import TableGroup
+from estatehub.storage.folders import Folder
+from estatehub.storage.tables import TableGroup, is_table_file
 from estatehub.streaming.ingest import stage_webhooks, stage_workflow
 
 
+def _code_digest(folder: Traversable) -> str:
+    """A digest of all Python source below a folder."""
+    digest = hashlib.sha256()
+    for entry in sorted(folder.iterdir(), key=lambda entry: entry.name):
+        if entry.name.endswith(".py"):
+            digest.update(entry.read_bytes())
+        elif entry.is_dir() and not entry.name.startswith("_"):
+            digest.update(_code_digest(entry).encode())
+    return digest.hexdigest()
+
+
 class StagedHub(Hub):
     """A hub whose entities read staging tables, each brought up to date on first use.
 
@@ -26,6 +42,18 @@ class StagedHub(Hub):
     what has landed since the last run.
     """
 
+    def fingerprint(self, rows: DataFrame) -> str:
+        """Covers all that a result depends on: the code, the as-of day and the files it reads.
+
+        The files of a stored table never change, so their names suffice. Others can.
+        """
+        parts = [self.once("code", lambda: _code_digest(resources.files("estatehub")))]
+        parts.append(self.settings.as_of)
+        for path in sorted(map(unquote, rows.inputFiles())):
+            modified_at = None if is_table_file(path) else Folder(self.spark, path).modified_at()
+            parts.append((path, modified_at))
+        return hashlib.sha256(repr(parts).encode()).hexdigest()
+
     def webhooks(self, topic: str) -> DataFrame:
         topics = self.once("staged webhooks", lambda: stage_webhooks(self))
         staged = topics.table(topic).read(webhooks.STAGED_SCHEMA)
@@ -49,7 +77,8 @@ class StagedHub(Hub):
 
     def _stage_polled(self) -> TableGroup:
         entities = self.store.tables("staging/polled", by="entity", key=["record_id"])
-        entities.replace(self.inputs.table("polled_entities"))
+        landed = self.inputs.table("polled_entities")
+        entities.replace(landed, self.fingerprint(landed))
         return entities
 
 
@@ -61,9 +90,10 @@ def hub_refresh(
 ) -> DataFrame:
     """Publish the named feeds, by default the main ones, and count the stored rows of each.
 
-    Only what those feeds need is staged and built. Every step commits atomically and is a no-op
-    when repeated, so a stopped run is resumed by starting it again. A missing input fails the
-    feeds that read it, and leaves their destinations as they were.
+    Only what those feeds need is staged, and an entity or feed is computed only if something that
+    it reads has changed. Every step commits atomically, so a stopped run goes on where it stopped
+    when it is started again. A missing input fails the feeds that read it, and leaves their
+    destinations as they were.
     """
     chosen = catalog.MAIN_FEEDS if feeds is None else catalog.select(feeds)
     until_caught_up = dataclasses.replace(settings or Settings(), trigger_interval=None)

@@ -42,7 +42,7 @@ class Destination:
         """Make the destination equal its share of the feed's `rows`, unless it is paused."""
         if not self.is_paused(run):
             share = self.view(rows) if self.view else rows
-            self.forward(run, self.state(run.store).sync(share))
+            self.forward(run, self.state(run.store).sync(share, mark=run.fingerprint(share)))
 
     def forward(self, run: Workspace, state: KeyedTable) -> None:
         """Pass on whatever `state` has gained since the last time that this succeeded."""

@@ -48,6 +48,9 @@ class Folder:
     def size(self) -> int:
         return self._file_system.getContentSummary(self._location).getLength()
 
+    def modified_at(self) -> int:
+        return self._file_system.getFileStatus(self._location).getModificationTime()
+
     def names(self) -> Iterator[str]:
         """The entries that Spark would read: hidden ones start with '_' or '.'."""
         for status in self._file_system.listStatus(self._location) if self.exists() else ():

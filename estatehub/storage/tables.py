@@ -12,6 +12,7 @@ import dataclasses
 import functools
 import json
 import logging
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -35,6 +36,14 @@ _WRITTEN_IN = "_version"
 MAX_CHANGE_FOLDERS = 16
 MAX_CHANGE_SHARE = 0.25
 
+# A writer's note of which input a commit reflects. Writing again under the same mark is a replay.
+Mark = int | str | None
+
+
+def is_table_file(path: str) -> bool:
+    """Whether a file belongs to a `KeyedTable`, and so is never overwritten."""
+    return re.search("/data/rows-[0-9a-f]{32}/[^/]+$", path) is not None
+
 
 @dataclass(frozen=True)
 class Version:
@@ -42,7 +51,6 @@ class Version:
 
     `added` lists the folders that hold all that it changed, and is None if it replaced other
     content. `is_net` says that they hold exactly the changes, each with its kind.
-    `mark` is the writer's own note of how far its input had come.
     """
 
     number: int = 0
@@ -53,7 +61,7 @@ class Version:
     changes: Sequence[str] = ()
     added: Sequence[str] | None = ()
     is_net: bool = False
-    mark: int | None = None
+    mark: Mark = None
 
 
 class KeyedTable:
@@ -116,8 +124,10 @@ class KeyedTable:
         if not self.exists:
             self._commit(Version(schema=schema.jsonValue()))
 
-    def replace(self, rows: DataFrame, mark: int | None = None) -> KeyedTable:
-        """Make `rows` the whole content."""
+    def replace(self, rows: DataFrame, mark: Mark = None) -> KeyedTable:
+        """Make `rows` the whole content, unless the table has this `mark` already."""
+        if self._reflects(mark):
+            return self
         return self.commit_content(self.draft(rows), rows.schema, mark)
 
     def upsert(self, rows: DataFrame) -> KeyedTable:
@@ -127,13 +137,16 @@ class KeyedTable:
         return self._commit_changes(self._draft_changes(rows), rows.schema)
 
     def sync(
-        self, rows: DataFrame, within: DataFrame | None = None, mark: int | None = None
+        self, rows: DataFrame, within: DataFrame | None = None, mark: Mark = None
     ) -> KeyedTable:
         """Make the table equal `rows` by writing only the inserts, updates and deletes.
 
         `within` limits the comparison to the stored rows that match it in its columns; all others
-        stay. Nothing is committed when there is nothing new to record.
+        stay. Nothing is computed if the table has this `mark` already, and nothing is committed
+        when there is nothing new to record.
         """
+        if self._reflects(mark):
+            return self
         if not self.exists:
             logger.info("%s: first load", self.folder.path)
             return self.replace(rows, mark)
@@ -146,7 +159,7 @@ class KeyedTable:
         if counts:
             return self._commit_changes(written, rows.schema, mark, is_net=True)
         written.remove()
-        if mark is not None and mark != self.version.mark:
+        if mark is not None:
             self._commit(dataclasses.replace(self.version, added=(), is_net=True, mark=mark))
         return self
 
@@ -163,7 +176,7 @@ class KeyedTable:
         rows.write.parquet(target.path)
         return target
 
-    def commit_content(self, draft: Folder, schema: StructType, mark: int | None) -> KeyedTable:
+    def commit_content(self, draft: Folder, schema: StructType, mark: Mark) -> KeyedTable:
         """Make a `draft` the whole content."""
         is_first = not self.exists
         return self._commit(
@@ -191,6 +204,9 @@ class KeyedTable:
         used = {name for version in kept for name in (*version.base, *version.changes)}
         return [self._data / name for name in self._data.names() if name not in used]
 
+    def _reflects(self, mark: Mark) -> bool:
+        return mark is not None and mark == self.version.mark
+
     def _rows(self, version: Version, schema: StructType | None = None) -> DataFrame:
         base = self._data.scan(schema or self.schema, *version.base)
         if not version.changes:
@@ -218,7 +234,7 @@ class KeyedTable:
         return self.draft(rows.withColumn(_WRITTEN_IN, number))
 
     def _commit_changes(
-        self, written: Folder, schema: StructType, mark: int | None = None, is_net: bool = False
+        self, written: Folder, schema: StructType, mark: Mark = None, is_net: bool = False
     ) -> KeyedTable:
         base, earlier = self._compacted()
         return self._commit(
@@ -278,10 +294,19 @@ class TableGroup:
         with self.landed(rows) as landing:
             self.adopt(landing, rows.schema)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace each table that `rows` has rows for. The others keep their content."""
+    def replace(self, rows: DataFrame, mark: str = "") -> None:
+        """Replace each table that `rows` has rows for. The others keep their content.
+
+        Nothing happens if the last replacement had the same `mark` and reached all of its tables.
+        """
+        marks = self.folder / "_marks"
+        last = marks.last_number() or 0
+        if mark and last and marks.read_text(f"{last:012}") == mark:
+            return
+        marks.write_text(f"{last + 1:012}", "under way")
         with self.landed(rows) as landing:
             self.adopt(landing, rows.schema, replace=True)
+        marks.write_text(f"{last + 2:012}", mark)
 
     @contextmanager
     def landed(self, rows: DataFrame, *split_first_by: str) -> Iterator[Folder]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from estatehub.session import configure
 from estatehub.settings import Settings
@@ -24,3 +24,7 @@ class Workspace:
     def scratch(self) -> Folder:
         """Shared space for intermediate rows that a job's result still reads after it returns."""
         return shared_scratch(self.spark)
+
+    def fingerprint(self, rows: DataFrame) -> str | None:
+        """A text that changes whenever `rows` may have, or None to compute them every time."""
+        return None

@@ -1,7 +1,10 @@
 """Feeds and their destinations across runs: replays, deletes, pauses, stops and missing input."""
 
 import json
+from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from estatehub.feeds import billing, meters, users
@@ -69,6 +72,30 @@ def test_a_missing_input_fails_and_deletes_nothing(site, spark):
     assert site.stored("destinations/portal/reminders").count() == 1
 
 
+def test_a_refresh_recomputes_only_what_reads_a_changed_input(site):
+    def commits() -> set:
+        areas = ("entities", "destinations")
+        return {path for area in areas for path in site.store_dir.glob(f"{area}/**/versions/0*")}
+
+    def refresh(**choices) -> set[str]:
+        before = commits()
+        site.run(hub_refresh, site.settings(**choices), feeds=["envelope_feed", "global_project"])
+        return {commit.parent.parent.name for commit in commits() - before}
+
+    site.poll("project", {1: {"name": "old"}})
+    assert refresh() == {"envelopes", "projects"}
+    assert refresh() == set()
+    site.push("envelope", {"e": {}})
+    assert refresh() == {"envelopes"}
+
+    [poll] = (site.input_dir / "polled_entities.parquet").iterdir()
+    renamed = [row | {"record": '{"name": "new"}'} for row in pq.read_table(poll).to_pylist()]
+    pq.write_table(pa.Table.from_pylist(renamed), poll)
+    assert refresh() == {"projects"}
+    assert values(site.stored("destinations/manager/projects"), "name") == ["new"]
+    assert refresh(as_of=date(2026, 1, 1)) == {"envelopes", "projects"}
+
+
 def test_a_preview_writes_nothing(site):
     site.list_codes("ticket_category", {4: {"name": "Heis"}})
     assert values(site.run(feed_preview, feed="ticket_categories"), "`#id`") == ["property:4"]
@@ -89,7 +116,10 @@ def test_a_full_refresh_stores_the_specified_rows_and_a_rerun_commits_nothing(si
     assert len(first) == sum(len(feed.destinations) for feed in catalog.FEEDS.values())
     hub_refresh(site.spark, str(sample), site.settings())
     assert commits() == first
+    # Another day forces the feeds to be computed again, and they come out the same.
+    hub_refresh(site.spark, str(sample), site.settings(as_of=date(2026, 1, 1)))
     for feed in catalog.MAIN_FEEDS:
         for destination in (each for each in feed.destinations if each.view is None):
-            stored = dicts(destination.state(site.store).read())
-            assert_same_rows(stored, specified(feed.name, sample).to_pylist())
+            stored = destination.state(site.store)
+            assert (stored.version.number, stored.version.changes) == (2, [])
+            assert_same_rows(dicts(stored.read()), specified(feed.name, sample).to_pylist())
