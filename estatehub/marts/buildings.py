@@ -26,7 +26,7 @@ ENERGY_CATEGORIES = {
     "univ": "Universitets- og høgskolebygning",
 }
 WORST_GRADE = "G"
-# The highest fossil and direct-electric share, in percent, of heating classes 1 to 4.
+# The highest fossil share, in percent, of heating classes 1 to 4.
 HEATING_CLASS_LIMITS = (30, 47.5, 65, 82.5)
 
 AREA = {

@@ -46,6 +46,8 @@ INTEREST = {
     "name": text("name"),
 }
 
+FULL_NAME = "coalesce(full_name, first_name || ' ' || last_name)"
+
 _SHARED = ("nullif(contact_id, 0) AS contact_id", "email", "first_name", "last_name", "registered")
 
 
@@ -126,7 +128,6 @@ def internal_users(pushed: DataFrame, live_contacts: DataFrame, employees: DataF
     )
     staff = shred(employees, "record", {"email": text("epost"), "erp_name": text("fult_navn")})
     staff = staff.withColumn("email", F.lower("email")).where(is_email("email", True))
-    crm_name = "coalesce(full_name, first_name || ' ' || last_name)"
     return (
         best_per_key(staff, ["email"], "record_id")
         .join(best_users, "email", "full")
@@ -136,7 +137,7 @@ def internal_users(pushed: DataFrame, live_contacts: DataFrame, employees: DataF
             "email",
             "is_employee",
             "coalesce(person_id, 0) AS person_id",
-            f"IF(is_employee, erp_name, {crm_name}) AS name",
+            f"IF(is_employee, erp_name, {FULL_NAME}) AS name",
         )
     )
 

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from estatehub.functions import documents
-from estatehub.functions.fields import instant, read
+from estatehub.functions.fields import instant, number, read
 from estatehub.functions.keys import joined
 from estatehub.functions.numbers import is_close
 from estatehub.functions.text import composed
@@ -70,14 +70,40 @@ def repeated(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.greatest(*counts) > 1).select("dataset", "id", *counts)
 
 
+def _means_the_same(is_time: Column, exact_integers: bool) -> Column:
+    """Compare the variants ``actual`` and ``expected``, whose texts are in ``<side>_value``."""
+    ours, theirs = (F.col(f"{side}_value") for side in SIDES)
+    seconds = [F.date_trunc("second", read(side, instant())) for side in SIDES]
+    numbers = [read(side, number()) for side in SIDES]
+    integers, fractions = (
+        sum(F.schema_of_variant(side).rlike(kind).cast("int") for side in SIDES)
+        for kind in ("^BIGINT", "^(DECIMAL|DOUBLE)")
+    )
+    return (
+        F.when(ours.eqNullSafe(theirs), True)
+        .when(ours.isNull() | theirs.isNull(), False)
+        .when(is_time, F.equal_null(*seconds))
+        .when((integers == 2) & exact_integers, False)
+        .when(integers + fractions == 2, is_close(*numbers))
+        # Parsing forgets how a fraction was spelled, so it equals any text of exactly its value.
+        .when(fractions == 1, F.equal_null(*numbers))
+        .otherwise(composed(ours) == composed(theirs))
+        .eqNullSafe(True)
+    )
+
+
 def field_differences(
-    pairs: DataFrame, ignored: Collection[str], times: Mapping[str, Collection[str]]
+    pairs: DataFrame,
+    ignored: Collection[str],
+    times: Mapping[str, Collection[str]],
+    exact_integers: bool = False,
 ) -> DataFrame:
     """One row per matched id and top-level field whose values differ in more than spelling.
 
     Names match in any case; those in `ignored` or starting with '_' are skipped. A missing field
     is null, and null equals only null. The `times` of a dataset match to the second, numbers
-    within a tolerance, and all else as text in one Unicode form.
+    within a tolerance, and all else as text in one Unicode form. With `exact_integers`, two
+    integers get no tolerance, which could otherwise let a wrong id pass.
     """
     members = (F.coalesce(documents.folded_members(side), F.create_map()) for side in SIDES)
     side_by_side = F.map_zip_with(*members, lambda _, ours, theirs: F.array(ours, theirs))
@@ -90,20 +116,8 @@ def field_differences(
         .withColumns({f"{side}_value": documents.as_text(side) for side in SIDES})
     )
     time_fields = [f"{dataset}/{name.lower()}" for dataset in times for name in times[dataset]]
-    seconds = [F.date_trunc("second", read(side, instant())) for side in SIDES]
-    numbers = [
-        F.expr(f"IF(schema_of_variant({s}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', double({s}), NULL)")
-        for s in SIDES
-    ]
-    means_the_same = (
-        F.when(F.expr("actual_value <=> expected_value"), True)
-        .when(F.expr("actual_value IS NULL OR expected_value IS NULL"), False)
-        .when(F.expr("dataset || '/' || field").isin(time_fields), F.equal_null(*seconds))
-        .otherwise(
-            F.coalesce(is_close(*numbers), composed("actual_value") == composed("expected_value"))
-        )
-    )
-    return values.where(~means_the_same).selectExpr(
+    is_time = F.expr("dataset || '/' || field").isin(time_fields)
+    return values.where(~_means_the_same(is_time, exact_integers)).selectExpr(
         "dataset",
         "id",
         "field",

@@ -11,14 +11,13 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatehub.operators.joins import union_tagged
 from estatehub.plans import catalog
 from estatehub.plans.feed import ROW_ID, Feed
 from estatehub.plans.hub import Hub
 from estatehub.quality import compare
 from estatehub.session import concurrently
 from estatehub.settings import Settings
-from estatehub.storage.folders import Folder
+from estatehub.storage.folders import Folder, scratch_folder
 
 _SUFFIX = ".jsonl"
 
@@ -47,6 +46,14 @@ def _golden_records(folder: Folder, names: Sequence[str]) -> DataFrame:
     )
 
 
+def _store_preview(hub: Hub, feed: Feed, previews: Folder) -> list[str]:
+    """Write a feed's rows as records, and return which of its columns are times."""
+    rows = feed.preview(hub)
+    records = compare.as_records(rows, [ROW_ID]).withColumn("dataset", F.lit(feed.name))
+    records.write.parquet((previews / feed.name).path)
+    return compare.time_columns(rows)
+
+
 def check(
     hub: Hub, feeds: Sequence[Feed], expected_dir: str, ignored: Collection[str] = ()
 ) -> DataFrame:
@@ -58,31 +65,24 @@ def check(
     folder = Folder(hub.spark, expected_dir)
     present = {name.removesuffix(_SUFFIX) for name in folder.names() if name.endswith(_SUFFIX)}
     names = [feed.name for feed in feeds]
-    previews = hub.scratch.new_child("previews")
-
-    def store_preview(feed: Feed) -> list[str]:
-        rows = feed.preview(hub)
-        records = union_tagged("dataset", {feed.name: compare.as_records(rows, [ROW_ID])})
-        records.write.parquet((previews / feed.name).path)
-        return compare.time_columns(rows)
-
-    times = concurrently(hub.spark, (functools.partial(store_preview, feed) for feed in feeds))
-    pairs = compare.paired(
-        previews.scan("dataset string, id string, record string", *names),
-        _golden_records(folder, [name for name in names if name in present]),
-    )
-    differences = hub.scratch.keep(
-        compare.field_differences(pairs, ignored, dict(zip(names, times, strict=True)))
-    )
+    with scratch_folder(hub.spark) as previews:
+        writes = (functools.partial(_store_preview, hub, feed, previews) for feed in feeds)
+        times = dict(zip(names, concurrently(hub.spark, writes), strict=True))
+        pairs = compare.paired(
+            previews.scan("dataset string, id string, record string", *names),
+            _golden_records(folder, [name for name in names if name in present]),
+        )
+        found = compare.field_differences(pairs, ignored, times, exact_integers=True)
+        ids, differences = map(hub.scratch.keep, (pairs.drop(*compare.SIDES), found))
     hub.store.report("golden/differences", differences)
-    hub.store.report("golden/unmatched_ids", compare.unmatched(pairs))
+    hub.store.report("golden/unmatched_ids", compare.unmatched(ids))
     status = (
         F.when(~F.col("dataset").isin(*present), "MISSING")
         .when(F.expr("expected_ids = 0"), "EMPTY")
         .when(F.expr("actual_only + expected_only + repeated_ids + field_diffs > 0"), "FAIL")
         .otherwise("PASS")
     )
-    counts = compare.summary(pairs, differences, names)
+    counts = compare.summary(ids, differences, names)
     return counts.withColumn("status", status).withColumnRenamed("dataset", "feed")
 
 

@@ -179,7 +179,7 @@ def parity_report(
     ids, differences = concurrently(
         spark,
         [
-            lambda: hub.scratch.keep(pairs.drop("actual", "expected")),
+            lambda: hub.scratch.keep(pairs.drop(*compare.SIDES)),
             lambda: hub.scratch.keep(_differences(hub, pairs, BOOKKEEPING_FIELDS)),
         ],
     )

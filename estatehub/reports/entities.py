@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatehub.marts import buildings, credit, documents, vendors
+from estatehub.marts.users import FULL_NAME
 from estatehub.plans.hub import Hub
 from estatehub.settings import Settings
 from estatehub.sources.lookups import ENERGY_THRESHOLDS, VENDOR_CLASSES
@@ -30,8 +32,12 @@ def crm_contacts(
 
 
 def crm_users(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Typed CRM users from their current webhooks, with all three ways of being gone as flags."""
-    return Hub(spark, input_dir, settings).pushed_users.drop("interests")
+    """Typed CRM users from their current webhooks, with all three ways of being gone as flags.
+
+    A missing full name is put together from the first and last name, if there are both.
+    """
+    users = Hub(spark, input_dir, settings).pushed_users.drop("interests")
+    return users.withColumn("full_name", F.expr(FULL_NAME))
 
 
 def crm_tickets(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -39,6 +45,13 @@ def crm_tickets(spark: SparkSession, input_dir: str, settings: Settings | None =
     return Hub(spark, input_dir, settings).tickets.drop("messages")
 
 
+def crm_documents(
+    spark: SparkSession, input_dir: str, settings: Settings | None = None
+) -> DataFrame:
+    """Typed CRM documents from their current webhooks, without the deleted ones."""
+    return documents.live_crm_documents(Hub(spark, input_dir, settings).webhooks("document"))
+
+
 def global_customer(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:

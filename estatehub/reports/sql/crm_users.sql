@@ -1 +1,3 @@
-SELECT * EXCLUDE (interests) FROM pushed_users
+SELECT * EXCLUDE (interests)
+    REPLACE (coalesce(full_name, first_name || ' ' || last_name) AS full_name)
+FROM pushed_users

@@ -183,6 +183,9 @@ def same_value(ours, theirs) -> bool:
         return other is not None and ours.replace(microsecond=0) == other.replace(microsecond=0)
     if is_number(ours) and is_number(theirs):
         return math.isclose(ours, theirs, rel_tol=1e-6)
+    for fraction, other in ((ours, theirs), (theirs, ours)):
+        if isinstance(fraction, float | Decimal) and re.fullmatch(f" *{NUMERAL} *", str(other)):
+            return float(fraction) == float(other)
     spelled = (v if isinstance(v, str) else json.dumps(v, default=float) for v in (ours, theirs))
     return len(set(map(nfc, spelled))) == 1
 

@@ -79,6 +79,7 @@ def test_parity_finds_planted_differences_and_overlooks_spelling(site):
         "s:created": "whenever",
         "_hash": "f00",
     }
+    lease["felleskost"], respelled["s:felleskost"] = Decimal(5), "5.00"
     drifted = respelled | {"s:leie": "~f100.01", "s:gyldig_til": None, "s:byggnummer": ""}
     site.land("erp_contracts", lease | {"record_id": "same"}, lease | {"record_id": "drift"})
     site.poll("customer", {"a": {"navn": "x"}})

@@ -50,6 +50,20 @@ def test_only_a_present_filled_and_equal_golden_file_passes(site):
     assert site.report("golden/differences") == ["ticket_status;1;name;value;Ny;Gammel"]
 
 
+def test_golden_files_allow_drift_in_fractions_but_not_in_ids(site):
+    site.poll("sale", {1: {"contactId": 50_000_001, "amount": 0.30000001}})
+    row = {"contact_id": 50_000_001, "amount": 0.3}
+    approved = [
+        row | {"#id": "manager:1", "feed": "manager", "id": "1", "contact_id": 50_000_002},
+        row | {"#id": "portal:1:crm-sale", "feed": "portal", "id": "1:crm-sale"},
+    ]
+    (site.input_dir / "sale_feeds.jsonl").write_text("\n".join(map(json.dumps, approved)))
+    site.run(golden.golden_output_check, expected_dir=str(site.input_dir), feeds=["sale_feeds"])
+    assert site.report("golden/differences") == [
+        "sale_feeds;manager:1;contact_id;value;50000001;50000002"
+    ]
+
+
 def test_the_golden_command_drafts_files_and_fails_when_output_moves(spark, data_dir, tmp_path):
     def check(scale, *more):
         options = ["--input", str(data_dir / scale), "--expected", str(tmp_path)]
