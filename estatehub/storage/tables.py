@@ -314,7 +314,8 @@ class TableGroup:
         landing = self.folder.new_child("_landing")
         folders = (*split_first_by, "table")
         try:
-            # Without the rebalance, every task would write a small file to every table.
+            # A rebalance gathers a small table in one task and splits a large one over many.
+            # Without it, every task would write a small file to every table.
             split = rows.withColumn("table", F.col(self.by)).hint("rebalance", *folders)
             split.write.partitionBy(*folders).parquet(landing.path)
             yield landing

@@ -112,3 +112,22 @@ def test_repeated_keys_are_reported_instead_of_compared(site):
     site.land("legacy_entities", version("contract", "K1", {"s:leie": 5}))
     assert values(site.run(migration.value_parity, contract_key=["kontrakt_id"])) == []
     assert site.report("parity/repeated_keys") == ["contract;K1;2;1"]
+
+
+def test_counts_are_judged_by_the_closer_side_and_reported_worst_first(site):
+    site.poll("guarantee", {n: {"garanti_id": n if n < 2 else None} for n in range(9)})
+    site.poll("reminder", {n: {"purring_nummer": "1"} for n in range(6)})
+    site.land(
+        "legacy_entities",
+        *(version("guarantee", str(n), {}) for n in range(3)),
+        version("reminder", "gone", {}, deleted=True),
+        version("contract", "unlet", {"s:kundenummer": None}),
+    )
+    site.run(migration.feed_count_parity)
+    assert site.report("parity/feed_counts") == [
+        "reminder;6;6;0;6;MISMATCH;1",
+        "guarantee;9;2;3;-1;WARN;2",
+        "contract;0;0;0;0;OK;3",
+        "customer;0;0;;;SKIPPED;4",
+        "invoice;0;0;;;SKIPPED;5",
+    ]

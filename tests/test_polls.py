@@ -5,7 +5,9 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from estatehub.functions.keys import first_filled
 from estatehub.sources import polls, snapshots
 from estatehub.sources.inference import infer_poll_schema
 from estatehub.storage.tables import KeyedTable
@@ -121,3 +123,14 @@ def test_inference_creates_missing_tables_and_leaves_existing_ones(site):
     site.run(infer_poll_schema)
     created = site.stored("staging/inferred/table=thing")
     assert created.dtypes == [("n", "bigint"), ("on", "boolean"), ("v", "string")]
+
+
+def test_a_key_rule_collides_only_within_a_run_and_never_on_null(site):
+    land_invoices(site, 1, ["a", "A", "", None])
+    land_invoices(site, 2, ["a"])
+    rows = site.run(polls.derive_row_keys, rules={"folded": first_filled(F.lower("id"))})
+    assert values(rows.drop("seq")) == [
+        *[(1, None, False)] * 2,
+        *[(1, "a", True)] * 2,
+        (2, "a", False),
+    ]

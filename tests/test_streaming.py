@@ -21,6 +21,7 @@ from tests.support import (
     frame,
     read_input,
     specified,
+    utc,
     values,
 )
 
@@ -103,6 +104,8 @@ def test_refused_requests_are_quarantined_once_and_without_secrets(site):
     assert values(staged, "seq", "is_deleted") == [(1000, False), (1005, True)]
     refused = site.stored("quarantine/webhooks/table=contact")
     assert values(refused, "reason") == ["bad_key", "bad_payload", "bad_payload", "bad_signature"]
+    site.run(webhooks.webhook_rejections, site.settings(webhook_secret="s3cret"))
+    assert "contact;bad_payload;2" in site.report("webhook_rejections")
     written = (path.read_bytes().lower() for path in site.store_dir.rglob("*") if path.is_file())
     assert not any(b"s3cret" in content for content in written)
 
@@ -182,3 +185,12 @@ def test_leases_are_sent_on_real_changes_and_once_despite_a_stop(site, monkeypat
     with crash_before(monkeypatch, KeyedTable, "upsert"):
         site.run(rollout.lease_feed_without_backfill)
     assert values(site.run(rollout.lease_feed_without_backfill), "seq") == [1002, 1003]
+
+
+def test_failures_are_ranked_only_within_the_quarter_before_the_as_of_time(site):
+    times = {"edge": "11:45:00", "b": "11:50:00", "a": "11:50:00", "newest": "11:59:00"}
+    events = ({"unique_id": key, "logged_at": utc(f"2025-03-01T{at}")} for key, at in times.items())
+    site.land("hub_log", *(event | {"event_type": "SINK_FAIL"} for event in events))
+    rows = site.run(monitoring.sink_failures, as_of="2025-03-01T13:00:00+01:00")
+    ranks = dict(values(rows, "unique_id", "recent_rank"))
+    assert ranks == {"newest": 1, "a": 2, "b": 3, "edge": None}
