@@ -181,18 +181,18 @@ def contract_feed_takeover(
     table = INHERITED_CONTRACTS.state(hub.store)
     if not table.exists:
         entities = legacy.current_entities(hub.inputs.table("legacy_entities"), ["contract"])
-        table.replace(legacy.typed_rows(entities, legacy.CONTRACTS))
+        inherited = legacy.typed_rows(entities, legacy.CONTRACTS)
+        table.replace(inherited.withColumn("inherited", F.lit(True)))
     sent = (
         hub.inputs.table("erp_contracts")
         .where("kundenummer IS NOT NULL")
         .selectExpr("record_id", "kundenummer", "kontrakt_navn", "coalesce(leie, 0) AS leie")
     )
-    if not INHERITED_CONTRACTS.is_paused(hub):
-        table.merge_columns(sent)
-    inherited = table.read_version(1).selectExpr("record_id", "true AS inherited")
+    if INHERITED_CONTRACTS.is_paused(hub):
+        sent = sent.limit(0)
     return (
-        table.read()
-        .join(inherited, "record_id", "left")
+        table.merge_columns(sent)
+        .read()
         .join(sent.selectExpr("record_id", "true AS sent"), "record_id", "left")
         .selectExpr(
             "record_id",

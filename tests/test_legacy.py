@@ -3,6 +3,7 @@
 import itertools
 from decimal import Decimal
 
+from estatehub.feeds.leases import contract_feed_takeover
 from estatehub.functions.fields import number, text
 from estatehub.plans.refresh import hub_refresh
 from estatehub.quality import migration
@@ -131,3 +132,18 @@ def test_counts_are_judged_by_the_closer_side_and_reported_worst_first(site):
         "customer;0;0;;;SKIPPED;4",
         "invoice;0;0;;;SKIPPED;5",
     ]
+
+
+def test_a_takeover_overwrites_only_what_it_sends_and_can_be_replayed(site):
+    old = {"s:kundenummer": "old", "s:kontrakt_navn": "old", "s:byggnummer": "B"}
+    site.land("legacy_entities", version("contract", "K", old), version("contract", "k", old))
+    site.land("erp_contracts", *({"record_id": key, "kundenummer": "C"} for key in ("K", "N")))
+    paused = site.run(contract_feed_takeover, site.settings(paused=frozenset({"portal"})))
+    assert values(paused, "action") == ["untouched", "untouched"]
+    for _ in range(2):
+        assert values(site.run(contract_feed_takeover)) == [
+            ("K", "updated", "C", None, 0, "B"),
+            ("N", "inserted", "C", None, 0, None),
+            ("k", "untouched", "old", "old", None, "B"),
+        ]
+        assert site.store.table("destinations/portal/inherited_contracts").version.number == 2

@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from estatehub.feeds import billing, meters, users
+from estatehub.operators.joins import union_tagged
 from estatehub.plans import catalog
 from estatehub.plans.refresh import feed_preview, hub_refresh
 from estatehub.sinks.destinations import MESSAGE_SCHEMA, Topic
 from estatehub.sources.inputs import MissingInputError
 from estatehub.storage.store import BatchLog
+from estatehub.storage.tables import KeyedTable
 from estatehub.workspace import Workspace
 from tests.support import assert_same_rows, crash_before, dicts, frame, specified, values
 
@@ -96,6 +98,18 @@ def test_a_refresh_recomputes_only_what_reads_a_changed_input(site):
     assert refresh(as_of=date(2026, 1, 1)) == {"envelopes", "projects"}
 
 
+@pytest.mark.parametrize("table", ["table=sale", "contacts", "sales"])
+def test_a_stopped_refresh_is_completed_by_the_next(site, data_dir, monkeypatch, table):
+    sample = data_dir / "sf0.001"
+    arguments = site.spark, str(sample), site.settings(), ["sale_feeds"]
+    with crash_before(monkeypatch, KeyedTable, "_commit", lambda t, _: t.folder.name == table):
+        hub_refresh(*arguments)
+    hub_refresh(*arguments)
+    stored = {name: site.stored(f"destinations/{name}/sales") for name in ("manager", "portal")}
+    expected = specified("sale_feeds", sample).to_pylist()
+    assert_same_rows(dicts(union_tagged("feed", stored)), expected)
+
+
 def test_a_preview_writes_nothing(site):
     site.list_codes("ticket_category", {4: {"name": "Heis"}})
     assert values(site.run(feed_preview, feed="ticket_categories"), "`#id`") == ["property:4"]
