@@ -62,7 +62,11 @@ Field = Callable[[Node], str]
 
 
 def _first(paths: Sequence[str], read: Callable[[Node, str], str]) -> Field:
-    return lambda node: f"coalesce({', '.join(read(node, path) for path in paths or [''])})"
+    def field(node: Node) -> str:
+        choices = [read(node, path) for path in paths or [""]]
+        return choices[0] if len(choices) == 1 else f"coalesce({', '.join(choices)})"
+
+    return field
 
 
 def _converted(paths: Sequence[str], convert: Callable[[str], str]) -> Field:
@@ -162,7 +166,8 @@ def array(*paths: str) -> Field:
     return _first(
         paths,
         lambda node, path: (
-            f"{node.get(path, 'array<variant>')}, IF({node.get(path)} IS NULL, NULL, array())"
+            f"coalesce({node.get(path, 'array<variant>')},"
+            f" IF({node.get(path)} IS NULL, NULL, array()))"
         ),
     )
 

@@ -5,20 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatehub.functions.fields import Field, flag, instant, records, shred, text
+from estatehub.functions.fields import flag, instant, raw, records, shred, text
 from estatehub.operators.joins import lookup, merge_sources
 from estatehub.sources.webhooks import TOMBSTONE
 
 # The word by which a CRM category says that the customer relationship has ended.
 EXPIRED = "Utgått"
 
-
-def custom_field(number: int, display_text: bool = False) -> Field:
-    """A numbered CRM custom field, under any of the three names that senders give it."""
-    name = f"{number}:DisplayText" if display_text else number
-    return text(*(f"userDefinedFields.{prefix}{name}" for prefix in ("crm:", "Crm:", "")))
-
-
 POLLED_CONTACT = {
     "number": text("number"),
     "name_department": text("nameDepartment"),
@@ -37,12 +30,7 @@ PUSHED_CONTACT = POLLED_CONTACT | {
     "street_address": text("address.street.formatted"),
     "stop": flag("stop"),
     "interests": records("interests", name=text("name"), selected=flag("selected")),
-    "vendor_field": custom_field(15),
-    "class_field": custom_field(16),
-    "class_label": custom_field(16, display_text=True),
-    "location_label": custom_field(8, display_text=True),
-    "comment": custom_field(20),
-    "assessed_field": custom_field(26),
+    "custom_fields": raw("userDefinedFields"),
     "is_deleted": TOMBSTONE,
 }
 ERP_CUSTOMER = {

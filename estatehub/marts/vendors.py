@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatehub.functions.fields import integer, shred, text
+from estatehub.functions.fields import integer, read, shred, text
 from estatehub.functions.text import (
     bare_org_number,
     digits,
@@ -21,6 +21,15 @@ from estatehub.operators.ranking import best_per_key
 # The ERP's vendor group for companies of the same corporate group.
 INTRA_GROUP = "200"
 
+# The CRM's numbered custom fields that describe a vendor.
+CUSTOM_FIELDS = {
+    "location_label": "8:DisplayText",
+    "vendor_field": "15",
+    "class_field": "16",
+    "class_label": "16:DisplayText",
+    "comment": "20",
+    "assessed_field": "26",
+}
 ERP_VENDOR = {
     "navn": text("navn"),
     "organisasjonsnummer": text("organisasjonsnummer"),
@@ -56,6 +65,11 @@ def erp_vendors(polled: DataFrame) -> DataFrame:
     return shred(polled.withColumnRenamed("record_id", "vendor_id"), "record", ERP_VENDOR)
 
 
+def custom_field(number: str) -> Column:
+    """One of a contact's ``custom_fields``, under any of the three names that senders give it."""
+    return read("custom_fields", text(f"crm:{number}", f"Crm:{number}", number))
+
+
 def vendor_contacts(live_contacts: DataFrame) -> DataFrame:
     """The contacts that carry a vendor number, or are classified and have an org number.
 
@@ -63,7 +77,8 @@ def vendor_contacts(live_contacts: DataFrame) -> DataFrame:
     """
     placeholder = F.expr("concat('uuid-', contact_id)")
     return (
-        live_contacts.withColumn("vendor_number", F.nullif(digits("vendor_field"), F.lit("0")))
+        live_contacts.withColumns({name: custom_field(n) for name, n in CUSTOM_FIELDS.items()})
+        .withColumn("vendor_number", F.nullif(digits("vendor_field"), F.lit("0")))
         .where("contact_id > 0")
         .where("vendor_number IS NOT NULL OR (class_field != '[I:0]' AND orgnr != '')")
         .select(
