@@ -69,10 +69,11 @@ def send(prepared: DataFrame, last_sent: DataFrame, sender: Sender) -> DataFrame
     """
     stored = last_sent.selectExpr(*LANE, "digest AS stored_digest")
     own_lane_if_held = F.expr("IF(held_as IS NULL, NULL, message_id)")
+    task_count = [sender.connections] if sender.connections else []
     send_partition = functools.partial(send_in_order, sender=sender, carried=_CARRIED)
     return (
         lookup(prepared, stored, LANE)
-        .repartition(*LANE, own_lane_if_held)
+        .repartition(*task_count, *LANE, own_lane_if_held)
         .sortWithinPartitions(*LANE, "message_id")
         .mapInArrow(send_partition, OUTCOME_SCHEMA)
     )

@@ -41,7 +41,12 @@ RESULT_TYPES = (pa.string(), pa.int32(), pa.int32(), pa.int32())
 
 
 class Sender(Protocol):
-    """Whatever carries a request to its destination. It must be picklable."""
+    """Whatever carries a request to its destination. It must be picklable.
+
+    `connections` is how many tasks may send at once, or None for no limit.
+    """
+
+    connections: int | None
 
     def send(self, request: Request, attempt: int) -> int:
         """Make attempt number `attempt`, from 0, and return the HTTP status."""
@@ -53,6 +58,8 @@ class Sender(Protocol):
 class RecordedSender:
     """A stand-in without network or waiting, which answers as the queue has recorded, else 200."""
 
+    connections = None
+
     def send(self, request: Request, attempt: int) -> int:
         statuses = request.responses or ()
         status = statuses[attempt] if attempt < len(statuses) else None
@@ -63,23 +70,31 @@ class RecordedSender:
 
 
 class HttpSender:
-    """Sends to each subscription's base address. A connection that fails counts as status 503."""
+    """Sends to each subscription's base address. A connection that fails counts as status 503.
+
+    `connections` and `pause_seconds` before each call keep a cluster within an API's rate limit.
+    """
 
     def __init__(
         self,
         base_urls: Mapping[str, str],
         headers: Mapping[str, str] | None = None,
         timeout_seconds: float = 30,
+        connections: int = 16,
+        pause_seconds: float = 0,
     ):
         self.base_urls = dict(base_urls)
         self.headers = {"Content-Type": "application/json", **(headers or {})}
         self.timeout_seconds = timeout_seconds
+        self.connections = connections
+        self.pause_seconds = pause_seconds
 
     def send(self, request: Request, attempt: int) -> int:
         url = f"{self.base_urls[request.subscription].rstrip('/')}/{request.path}"
         call = urllib.request.Request(
             url, request.request.encode(), self.headers, method=request.method
         )
+        time.sleep(self.pause_seconds)
         try:
             with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
                 return response.status

@@ -30,6 +30,8 @@ def recording_sender(path):
     """A stand-in that also notes every attempt in a file, where the test can see it."""
 
     class Recording(sending.RecordedSender):
+        connections = 2
+
         def send(self, request, attempt):
             with open(path, "a") as notes:
                 notes.write(f"{request.method} {request.path} {request.request}\n")
