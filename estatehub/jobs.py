@@ -10,16 +10,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import estatehub
+HUB_PACKAGES = ("delivery", "feeds", "plans", "quality", "reports", "sources", "streaming")
 
 
 @functools.cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job in the package, grouped by the module that defines it."""
+    """Every job of the hub, grouped by the module that defines it."""
     jobs = {}
-    for found in pkgutil.walk_packages(estatehub.__path__, f"{estatehub.__name__}."):
-        if found.name.endswith("__main__"):
-            continue
+    packages = [importlib.import_module(f"estatehub.{name}") for name in HUB_PACKAGES]
+    for found in (m for p in packages for m in pkgutil.iter_modules(p.__path__, f"{p.__name__}.")):
         for name, member in vars(importlib.import_module(found.name)).items():
             if inspect.isfunction(member) and member.__module__ == found.name:
                 if list(inspect.signature(member).parameters)[:2] == ["spark", "input_dir"]:
