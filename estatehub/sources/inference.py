@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import logging
+import itertools
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from estatehub.functions.fields import raw, shred
-from estatehub.operators.joins import lookup
-from estatehub.operators.ranking import best_per_key
 from estatehub.settings import Settings
 from estatehub.storage.store import Store
 from estatehub.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
-# A source with more names than this uses names as data, and gets no table.
-MAX_COLUMNS = 1600
 _TYPES = {
     "bigint": LongType(),
     "double": DoubleType(),
@@ -66,20 +61,25 @@ def inferred_columns(polled_entities: DataFrame) -> DataFrame:
     )
 
 
+def _stored_fields(columns: Sequence[tuple[str, str]]) -> list[StructField]:
+    """A field per name and type, with the name itself in its metadata as ``source_name``.
+
+    Spark cannot tell apart names that differ only in case, so all but the first get a number.
+    """
+    given, taken, fields = {name.lower() for name, _ in columns}, set(), []
+    for name, kind in columns:
+        numbered = (f"{name}_{n}" for n in itertools.count(2) if f"{name}_{n}".lower() not in given)
+        stored = next(n for n in itertools.chain([name], numbered) if n.lower() not in taken)
+        taken.add(stored.lower())
+        fields.append(StructField(stored, _TYPES[kind], metadata={"source_name": name}))
+    return fields
+
+
 def create_missing_tables(store: Store, columns: DataFrame) -> None:
     """Create an empty table under ``staging/inferred`` for each entity that has none."""
-    # Spark cannot tell apart names that differ only in case, so the commoner spelling is taken.
-    distinct = best_per_key(
-        columns, ["entity", F.lower("column_name")], F.desc("filled"), "column_name"
-    )
-    widths = columns.groupBy("entity").agg(F.expr(f"count(*) <= {MAX_COLUMNS} AS fits"))
-    layout = "sort_array(collect_list(IF(fits, struct(column_name, column_type), NULL)))"
-    layouts = lookup(distinct, widths, "entity").groupBy("entity").agg(F.expr(layout))
-    for entity, fields in layouts.toLocalIterator():
-        if not fields:
-            logger.error("%s has more than %d names and gets no table", entity, MAX_COLUMNS)
-            continue
-        schema = StructType([StructField(name, _TYPES[kind]) for name, kind in fields])
+    layout = F.expr("sort_array(collect_list(struct(column_name, column_type)))")
+    for entity, fields in columns.groupBy("entity").agg(layout).toLocalIterator():
+        schema = StructType(_stored_fields(fields))
         store.table(f"staging/inferred/table={quote(entity, safe='')}").create(schema)
 
 
