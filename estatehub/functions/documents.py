@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FRAMED_ROOT = "$[0]"
-_FRAME_END = "end_of_text"
+# Drawn anew by each process, so that no text can be written to contain it.
+_FRAME_END = f"end_{secrets.token_hex(8)}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 

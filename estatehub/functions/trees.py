@@ -1,4 +1,4 @@
-"""The three walks over JSON of unknown depth that Spark's own functions cannot express.
+"""The walks over JSON of unknown depth that Spark's own functions cannot express.
 
 They run on Arrow batches, after Spark has filtered, deduplicated and paired the documents.
 """
@@ -10,7 +10,7 @@ import math
 import re
 import sys
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from decimal import Decimal
 from json.encoder import encode_basestring_ascii as _quote
 from typing import Any
@@ -27,6 +27,8 @@ from estatehub.functions.numbers import RELATIVE_TOLERANCE
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TAGGED_NUMBER = re.compile(r"~f([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,9})?)", re.ASCII)
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[][{}])', re.DOTALL)
+_BETWEEN_VALUES = re.compile(r"[\s,:]*")
 _RESERVED_PREFIXES = ("_", "rdf:")
 _LEAF = pa.struct(
     {"path": pa.string(), "kind": pa.string(), "text_value": pa.string(), "number_value": "float64"}
@@ -48,7 +50,7 @@ def leaves(document: Column | str) -> Column:
 
     def walk(text: str) -> list[tuple]:
         root = _parse(text)
-        return list(_leaves(root, "")) if isinstance(root, dict) else []
+        return list(_leaves(root)) if isinstance(root, dict) else []
 
     return _per_row(walk, pa.list_(_LEAF), document)
 
@@ -67,16 +69,36 @@ def differing_paths(left: Column | str, right: Column | str) -> Column:
         return {name: root[name] for name in root if not name.startswith(_RESERVED_PREFIXES)}
 
     def walk(one: str, other: str) -> list[str]:
-        return list(_differences(content(one), content(other), ""))
+        return list(_differences(content(one), content(other)))
 
     return _per_row(walk, pa.list_(pa.string()), left, right)
 
 
+def as_written(document: Column | str, path: Column | str) -> Column:
+    """The exact text of the value at a path of names. Parsing would respell its numbers."""
+
+    def walk(text: str, names: list[str]) -> str | None:
+        for name in names:
+            text = text and dict(_members_as_written(text)).get(name)
+        return text
+
+    return _per_row(walk, pa.string(), document, path)
+
+
+def _members_as_written(text: str) -> Iterator[tuple[str, str]]:
+    decoder, at = json.JSONDecoder(), text.index("{") + 1
+    while text[(at := _BETWEEN_VALUES.match(text, at).end())] == '"':
+        name, at = decoder.raw_decode(text, at)
+        start = _BETWEEN_VALUES.match(text, at).end()
+        _, at = decoder.raw_decode(text, start)
+        yield name, text[start:at]
+
+
 def _per_row(walk: Callable[..., Any], result: pa.DataType, *documents: Column | str) -> Column:
-    def guarded(*texts: str | None) -> Any:
+    def guarded(*texts: Any) -> Any:
         try:
             return None if None in texts else walk(*texts)
-        except (ValueError, ArithmeticError, RecursionError):
+        except (ValueError, ArithmeticError):
             return None
 
     def walk_json(*columns: pa.Array) -> pa.Array:
@@ -90,24 +112,67 @@ def _refuse(constant: str) -> None:
 
 
 def _parse(text: str, number: type = float) -> Any:
-    return json.loads(text, parse_float=number, parse_int=number, parse_constant=_refuse)
-
-
-def _clean(node: Any) -> str:
-    if isinstance(node, str):
-        if node.startswith("~f"):
-            tagged = _TAGGED_NUMBER.fullmatch(node)
-            return str(Decimal(tagged[1])) if tagged else _quote(node)
-        return _quote(node[2:] if node.startswith("~") and len(node) > 1 else node)
-    if isinstance(node, dict):
-        plain: dict[str, Any] = {}
-        for name, value in node.items():
-            keeps_prefix = name.startswith(_RESERVED_PREFIXES)
-            plain.setdefault(name if keeps_prefix else name.split(":", 1)[-1], value)
-        return "{" + ",".join([f"{_quote(name)}:{_clean(plain[name])}" for name in plain]) + "}"
-    if isinstance(node, list):
-        return "[" + ",".join(map(_clean, node)) + "]"
-    return "null" if node is None else str(node).lower()
+    numbers = {"parse_float": number, "parse_int": number}
+    try:
+        return json.loads(text, parse_constant=_refuse, **numbers)
+    except RecursionError:
+        return _parse_by_level(text, numbers)
+
+
+def _parse_by_level(text: str, numbers: dict[str, type]) -> Any:
+    """Parse each container when it closes, with NaN standing in for the containers inside it."""
+    levels: list[tuple[list[str], list[Any]]] = [([], [])]
+
+    def close() -> Any:
+        parts, inner = levels.pop()
+        waiting = iter(inner)
+        return json.loads("".join(parts), parse_constant=lambda _: next(waiting), **numbers)
+
+    for part in _STRING_OR_BRACKET.split(text):
+        if not part.startswith('"') and ("NaN" in part or "Infinity" in part):
+            _refuse(part)
+        if part in ("[", "{"):
+            levels.append(([], []))
+        levels[-1][0].append(part)
+        if part in ("]", "}") and len(levels) > 1:
+            value = close()
+            levels[-1][0].append(" NaN ")
+            levels[-1][1].append(value)
+    return close()
+
+
+def _clean(root: Any) -> str:
+    # A tuple on the stack holds finished text; anything else is still to be cleaned.
+    written, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, dict | list):
+            is_object = isinstance(node, dict)
+            members = _plain_members(node) if is_object else [("", value) for value in node]
+            written.append("{" if is_object else "[")
+            stack.append(("}" if is_object else "]",))
+            for index, (label, value) in reversed(list(enumerate(members))):
+                stack += [value, (f",{label}" if index else label,)]
+        else:
+            written.append(node[0] if isinstance(node, tuple) else _plain_scalar(node))
+    return "".join(written)
+
+
+def _plain_members(node: dict) -> list[tuple[str, Any]]:
+    plain: dict[str, Any] = {}
+    for name, value in node.items():
+        keeps_prefix = name.startswith(_RESERVED_PREFIXES)
+        plain.setdefault(name if keeps_prefix else name.split(":", 1)[-1], value)
+    return [(f"{_quote(name)}:", value) for name, value in plain.items()]
+
+
+def _plain_scalar(node: Any) -> str:
+    if not isinstance(node, str):
+        return "null" if node is None else str(node).lower()
+    if node.startswith("~f"):
+        tagged = _TAGGED_NUMBER.fullmatch(node)
+        return str(Decimal(tagged[1])) if tagged else _quote(node)
+    return _quote(node[2:] if node.startswith("~") and len(node) > 1 else node)
 
 
 def _encodable(text: str) -> str:
@@ -115,41 +180,44 @@ def _encodable(text: str) -> str:
     return text if text.isascii() else text.encode(errors="replace").decode()
 
 
-def _below(path: str, name: str) -> str:
-    return f"{path}/{_encodable(name).replace('~', '~0').replace('/', '~1')}"
-
-
-def _leaves(node: Any, path: str) -> Iterator[tuple]:
-    if isinstance(node, str):
-        yield path, "string", _encodable(node), None
-    elif isinstance(node, float):
-        yield path, "number", None, node
-    elif isinstance(node, dict):
-        for name, value in node.items():
-            yield from _leaves(value, _below(path, name))
-    elif isinstance(node, list):
-        for index, value in enumerate(node):
-            yield from _leaves(value, f"{path}/{index}")
-    elif node is None:
-        yield path, "null", None, None
-    else:
-        yield path, "boolean", str(node).lower(), None
-
-
-def _differences(one: Any, other: Any, path: str) -> Iterator[str]:
-    if type(one) is not type(other):
-        yield path
-    elif isinstance(one, dict):
-        for name in one | other:
-            if name in one and name in other:
-                yield from _differences(one[name], other[name], _below(path, name))
-            else:
-                yield _below(path, name)
-    elif isinstance(one, list) and len(one) == len(other):
-        for index, pair in enumerate(zip(one, other, strict=True)):
-            yield from _differences(*pair, f"{path}/{index}")
-    elif one != other and not _equivalent(one, other):
-        yield path
+def _below(path: str, name: str | int) -> str:
+    return f"{path}/{_encodable(str(name)).replace('~', '~0').replace('/', '~1')}"
+
+
+def _children(node: dict | list) -> Iterable[tuple[str | int, Any]]:
+    return node.items() if isinstance(node, dict) else enumerate(node)
+
+
+def _leaves(root: Any) -> Iterator[tuple]:
+    stack = [("", root)]
+    while stack:
+        path, node = stack.pop()
+        if isinstance(node, str):
+            yield path, "string", _encodable(node), None
+        elif isinstance(node, float):
+            yield path, "number", None, node
+        elif isinstance(node, dict | list):
+            stack += reversed([(_below(path, name), value) for name, value in _children(node)])
+        elif node is None:
+            yield path, "null", None, None
+        else:
+            yield path, "boolean", str(node).lower(), None
+
+
+def _differences(left: Any, right: Any) -> Iterator[str]:
+    # An empty tuple, which is no JSON value, stands for a name that a side lacks.
+    stack = [("", left, right)]
+    while stack:
+        path, one, other = stack.pop()
+        if type(one) is not type(other):
+            yield path
+        elif isinstance(one, dict):
+            names = reversed(one | other)
+            stack += [(_below(path, n), one.get(n, ()), other.get(n, ())) for n in names]
+        elif isinstance(one, list) and len(one) == len(other):
+            stack += [(_below(path, n), one[n], other[n]) for n in reversed(range(len(one)))]
+        elif one != other and not _equivalent(one, other):
+            yield path
 
 
 def _equivalent(one: Any, other: Any) -> bool:
