@@ -31,9 +31,10 @@ class Destination:
     key: Sequence[str]
     view: Callable[[DataFrame], DataFrame] | None = None
 
-    def state(self, store: Store) -> KeyedTable:
-        """The rows as last delivered."""
-        return store.table(f"destinations/{self.system}/{self.name}", self.key)
+    def state(self, store: Store, bucketed: bool = False) -> KeyedTable:
+        """The rows as last delivered; `bucketed` for a writer that touches few keys at a time."""
+        bucket_by = self.key[0] if bucketed else None
+        return store.table(f"destinations/{self.system}/{self.name}", self.key, bucket_by=bucket_by)
 
     def is_paused(self, run: Workspace) -> bool:
         return self.system in run.settings.paused
@@ -98,6 +99,11 @@ def columns(*expressions: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.selectExpr(*expressions)
 
 
+def without(*names: str) -> Callable[[DataFrame], DataFrame]:
+    """A view of all other columns."""
+    return lambda rows: rows.drop(*names)
+
+
 def branch(tag: str, name: str) -> Callable[[DataFrame], DataFrame]:
     """A view of one branch of a tagged union."""
     return only(f"{tag} = '{name}'", f"* EXCEPT ({tag})")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -48,8 +50,14 @@ class Folder:
     def size(self) -> int:
         return self._file_system.getContentSummary(self._location).getLength()
 
-    def modified_at(self) -> int:
-        return self._file_system.getFileStatus(self._location).getModificationTime()
+    def qualified(self) -> str:
+        """The path with its scheme, as Spark reports it."""
+        return self._file_system.makeQualified(self._location).toString()
+
+    def files(self) -> DataFrame:
+        """``path``, ``length`` and ``modificationTime`` of every file below. None is opened."""
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return listing.drop("content")
 
     def names(self) -> Iterator[str]:
         """The entries that Spark would read: hidden ones start with '_' or '.'."""
@@ -120,15 +128,26 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="estatehub-", ignore_cleanup_errors=True)
 
 
+_RUN_FOLDERS: dict[str, Folder] = {}
+
+
+@atexit.register
+def _remove_run_folders() -> None:
+    for folder in _RUN_FOLDERS.values():
+        with suppress(Py4JError, OSError):
+            folder.remove()
+
+
 def shared_scratch(spark: SparkSession) -> Folder:
-    """The folder that the cluster names in ``spark.checkpoint.dir``.
+    """A folder of this process's own under ``spark.checkpoint.dir``, which goes when it ends.
 
     A temporary folder stands in only where everything runs on one machine.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
-        return Folder(spark, configured) / "estatehub"
+        own = _RUN_FOLDERS.setdefault(configured, Folder(spark, configured).new_child("estatehub"))
+        return Folder(spark, own.path)
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return Folder(spark, _local_scratch().name)

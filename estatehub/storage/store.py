@@ -90,13 +90,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.root = Folder(spark, root) if root else shared_scratch(spark).new_child("store")
 
-    def table(self, name: str, key: Sequence[str] = (), sequence: str | None = None) -> KeyedTable:
-        return KeyedTable(self.root / name, key, sequence)
+    def table(self, name: str, key: Sequence[str] = (), **layout: str | None) -> KeyedTable:
+        return KeyedTable(self.root / name, key, **layout)
 
-    def tables(
-        self, name: str, by: str, key: Sequence[str], sequence: str | None = None
-    ) -> TableGroup:
-        return TableGroup(self.root / name, by, key, sequence)
+    def tables(self, name: str, by: str, key: Sequence[str], **layout: str | None) -> TableGroup:
+        return TableGroup(self.root / name, by, key, **layout)
 
     def log(self, name: str) -> BatchLog:
         return BatchLog(self.root / name)

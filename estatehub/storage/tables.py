@@ -13,11 +13,12 @@ import functools
 import json
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,10 @@ logger = logging.getLogger(__name__)
 
 CHANGE = "_change"
 _WRITTEN_IN = "_version"
+_BUCKET = "_bucket"
+BUCKETS = 2**20
+# Keys in more buckets than this are likely to be in most files, so all are read.
+MAX_PICKED_BUCKETS = 1000
 # Change folders are merged when there are this many, and into the base once they have grown
 # to this share of it. Reads stay cheap, and a large base is rewritten only rarely.
 MAX_CHANGE_FOLDERS = 16
@@ -40,9 +45,18 @@ MAX_CHANGE_SHARE = 0.25
 Mark = int | str | None
 
 
-def is_table_file(path: str) -> bool:
-    """Whether a file belongs to a `KeyedTable`, and so is never overwritten."""
-    return re.search("/data/rows-[0-9a-f]{32}/[^/]+$", path) is not None
+def is_table_folder(path: str) -> bool:
+    """Whether a folder holds rows of a `KeyedTable`, and so never changes."""
+    return re.search("/data/rows-[0-9a-f]{32}$", path) is not None
+
+
+def digest_of(*columns: str) -> Column:
+    """An aggregate that changes with the values of its rows, but not with their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38, 0)")))
+
+
+def _bucket(column: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(column).cast("string")), BUCKETS).cast("int")
 
 
 @dataclass(frozen=True)
@@ -70,10 +84,20 @@ class KeyedTable:
     Of two rows with one key, the later write wins. If `sequence` names a column, its highest
     value wins instead, so replayed and late rows can be appended without reading the table.
     Both are recorded with each commit, so only a writer has to state them.
+
+    With `bucket_by`, rows are stored in order of a hash of that key column. `read_for` and `sync`
+    then read only the files and pages that hold the buckets of the keys at hand.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str] = (), sequence: str | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        key: Sequence[str] = (),
+        sequence: str | None = None,
+        bucket_by: str | None = None,
+    ):
         self.folder = folder
+        self.bucket_by = bucket_by
         self._commits = folder / "versions"
         self._data = folder / "data"
         self.version = self._load(self._commits.last_number() or 0)
@@ -96,6 +120,14 @@ class KeyedTable:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         return self._data.scan(if_missing)
 
+    def read_for(self, keys: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """The current rows that match some row of `keys`, which should be cheap to evaluate."""
+        return with_key_in(self._rows(self.version, schema, self._buckets_of(keys)), keys)
+
+    def history(self) -> Iterator[Version]:
+        """The commits, newest first."""
+        return map(self._load, range(self.version.number, 0, -1))
+
     def read_version(self, number: int) -> DataFrame:
         """The rows of an earlier version, in today's columns."""
         return self._rows(self._load(number))
@@ -150,9 +182,8 @@ class KeyedTable:
         if not self.exists:
             logger.info("%s: first load", self.folder.path)
             return self.replace(rows, mark)
-        stored = self._rows(self.version, self._widened(rows.schema))
-        if within is not None:
-            stored = with_key_in(stored, within)
+        wide = self._widened(rows.schema)
+        stored = self._rows(self.version, wide) if within is None else self.read_for(within, wide)
         written = self._draft_changes(changes(stored, rows, self.key, CHANGE))
         counts = dict(self._change_rows([written.name]).groupBy(CHANGE).count().collect())
         logger.info("%s: %s", self.folder.path, counts or "no changes")
@@ -170,9 +201,12 @@ class KeyedTable:
         whole_rows = rows.join(stored.select(*self.key, *unsent), self.key, "left")
         return self.sync(whole_rows, within=rows.select(*self.key))
 
-    def draft(self, rows: DataFrame) -> Folder:
+    def draft(self, rows: DataFrame, is_base: bool = True) -> Folder:
         """Write rows beside the table without making them part of it yet."""
         target = self._data.new_child("rows")
+        if self.bucket_by:
+            rows = rows.withColumn(_BUCKET, _bucket(self.bucket_by))
+            rows = rows.sort(_BUCKET) if is_base else rows.sortWithinPartitions(_BUCKET)
         rows.write.parquet(target.path)
         return target
 
@@ -188,12 +222,16 @@ class KeyedTable:
             )
         )
 
-    def adopt(self, written: Folder, schema: StructType, replace: bool) -> None:
+    def clear(self, mark: Mark = None) -> None:
+        """Leave the table without rows."""
+        self._commit(Version(schema=self.version.schema, added=None, mark=mark))
+
+    def adopt(self, written: Folder, schema: StructType, replace: bool, mark: Mark = None) -> None:
         """Take over rows that lie written elsewhere: as new content, or as a sequenced upsert."""
         draft = self._data.new_child("rows")
         written.move_to(draft)
         if replace or not self.exists:
-            self.commit_content(draft, schema, mark=None)
+            self.commit_content(draft, schema, mark)
         else:
             self._commit_changes(draft, schema)
 
@@ -207,20 +245,45 @@ class KeyedTable:
     def _reflects(self, mark: Mark) -> bool:
         return mark is not None and mark == self.version.mark
 
-    def _rows(self, version: Version, schema: StructType | None = None) -> DataFrame:
-        base = self._data.scan(schema or self.schema, *version.base)
+    def _buckets_of(self, keys: DataFrame) -> list[int] | None:
+        """The buckets that hold the keys, or None for all."""
+        if self.bucket_by not in keys.columns:
+            return None
+        touched = keys.select(_bucket(self.bucket_by)).distinct().limit(MAX_PICKED_BUCKETS + 1)
+        buckets = [bucket for (bucket,) in touched.collect()]
+        return buckets if len(buckets) <= MAX_PICKED_BUCKETS else None
+
+    def _scan(
+        self, schema: StructType, names: Sequence[str], buckets: list[int] | None
+    ) -> DataFrame:
+        if buckets is None:
+            return self._data.scan(schema, *names)
+        # Rows that a writer without `bucket_by` left have no bucket, and are always read.
+        picked = f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'}) OR {_BUCKET} IS NULL"
+        rows = self._data.scan(StructType(list(schema)).add(_BUCKET, "integer"), *names)
+        return rows.where(picked).drop(_BUCKET)
+
+    def _rows(
+        self, version: Version, schema: StructType | None = None, buckets: list[int] | None = None
+    ) -> DataFrame:
+        base = self._scan(schema or self.schema, version.base, buckets)
         if not version.changes:
             return base
-        recent = self._change_rows(version.changes, schema)
+        recent = self._change_rows(version.changes, schema, buckets)
         touched = recent.select(*self.key)
         if self.sequence:
             recent = recent.unionByName(with_key_in(base, touched), allowMissingColumns=True)
         kept = self._newest(recent).where(f"NOT {CHANGE} <=> 'delete'").drop(CHANGE, _WRITTEN_IN)
         return without_key_in(base, touched).unionByName(kept)
 
-    def _change_rows(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    def _change_rows(
+        self,
+        names: Sequence[str],
+        schema: StructType | None = None,
+        buckets: list[int] | None = None,
+    ) -> DataFrame:
         columns = StructType(list(schema or self.schema))
-        return self._data.scan(columns.add(CHANGE, "string").add(_WRITTEN_IN, "long"), *names)
+        return self._scan(columns.add(CHANGE, "string").add(_WRITTEN_IN, "long"), names, buckets)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return best_per_key(rows, self.key, F.desc(self.sequence or _WRITTEN_IN))
@@ -231,7 +294,7 @@ class KeyedTable:
 
     def _draft_changes(self, rows: DataFrame) -> Folder:
         number = F.lit(self.version.number + 1).cast("long")
-        return self.draft(rows.withColumn(_WRITTEN_IN, number))
+        return self.draft(rows.withColumn(_WRITTEN_IN, number), is_base=False)
 
     def _commit_changes(
         self, written: Folder, schema: StructType, mark: Mark = None, is_net: bool = False
@@ -273,13 +336,25 @@ class KeyedTable:
         return self
 
 
+def _table_name(folder_name: str) -> str:
+    return unquote(folder_name.removeprefix("table="))
+
+
 class TableGroup:
     """One `KeyedTable` per value of a column, such as per topic, all written by one Spark job."""
 
-    def __init__(self, folder: Folder, by: str, key: Sequence[str], sequence: str | None = None):
+    def __init__(
+        self,
+        folder: Folder,
+        by: str,
+        key: Sequence[str],
+        sequence: str | None = None,
+        bucket_by: str | None = None,
+    ):
         self.folder = folder
         self.by = by
-        self._open = functools.partial(KeyedTable, key=key, sequence=sequence)
+        self.bucket_by = bucket_by
+        self._open = functools.partial(KeyedTable, key=key, sequence=sequence, bucket_by=bucket_by)
 
     def table(self, name: str) -> KeyedTable:
         return self._open(self.folder / f"table={name}")
@@ -294,18 +369,30 @@ class TableGroup:
         with self.landed(rows) as landing:
             self.adopt(landing, rows.schema)
 
-    def replace(self, rows: DataFrame, mark: str = "") -> None:
-        """Replace each table that `rows` has rows for. The others keep their content.
+    def replace(self, rows: DataFrame, marks: Mapping[str, Mark] | None = None) -> None:
+        """Replace each table that `rows` has rows for. The others keep their content."""
+        with self.landed(rows) as landing:
+            self.adopt(landing, rows.schema, replace=True, marks=marks)
+
+    def mirror(self, rows: DataFrame, mark: str) -> None:
+        """Make all tables together equal `rows`, committing only those whose content differs.
 
-        Nothing happens if the last replacement had the same `mark` and reached all of its tables.
+        Nothing is read if the last call had the same `mark` and reached all of its tables.
         """
         marks = self.folder / "_marks"
         last = marks.last_number() or 0
-        if mark and last and marks.read_text(f"{last:012}") == mark:
+        if last and marks.read_text(f"{last:012}") == mark:
             return
         marks.write_text(f"{last + 1:012}", "under way")
-        with self.landed(rows) as landing:
-            self.adopt(landing, rows.schema, replace=True)
+        digests = dict(rows.groupBy(self.by).agg(digest_of(*rows.columns)).collect())
+        current = []
+        for folder_name in list(self.folder.names()):
+            name, table = _table_name(folder_name), self._open(self.folder / folder_name)
+            if name not in digests and table.version.base:
+                table.clear()
+            elif table.version.mark == digests.get(name):
+                current.append(name)
+        self.replace(rows.where(~F.col(self.by).isin(current)), digests)
         marks.write_text(f"{last + 2:012}", mark)
 
     @contextmanager
@@ -316,16 +403,27 @@ class TableGroup:
         try:
             # A rebalance gathers a small table in one task and splits a large one over many.
             # Without it, every task would write a small file to every table.
-            split = rows.withColumn("table", F.col(self.by)).hint("rebalance", *folders)
+            split = rows.withColumn("table", F.col(self.by))
+            if self.bucket_by:
+                split = split.withColumn(_BUCKET, _bucket(self.bucket_by)).sort(*folders, _BUCKET)
+            else:
+                split = split.hint("rebalance", *folders)
             split.write.partitionBy(*folders).parquet(landing.path)
             yield landing
         finally:
             landing.remove()
 
-    def adopt(self, landing: Folder, schema: StructType, replace: bool = False) -> None:
+    def adopt(
+        self,
+        landing: Folder,
+        schema: StructType,
+        replace: bool = False,
+        marks: Mapping[str, Mark] | None = None,
+    ) -> None:
         """Commit each subfolder of a `landed` folder to its table."""
 
         def commit(name: str) -> None:
-            self._open(self.folder / name).adopt(landing / name, schema, replace)
+            mark = (marks or {}).get(_table_name(name))
+            self._open(self.folder / name).adopt(landing / name, schema, replace, mark)
 
         concurrently(landing.spark, (functools.partial(commit, name) for name in landing.names()))

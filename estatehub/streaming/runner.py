@@ -11,7 +11,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from estatehub.operators.joins import with_key_in
 from estatehub.sinks.destinations import Destination
 from estatehub.storage.tables import KeyedTable
 from estatehub.workspace import Workspace
@@ -22,6 +21,14 @@ def read_stream(run: Workspace, name: str) -> DataFrame:
     return run.inputs.stream(name, run.settings.files_per_batch)
 
 
+def read_backlog(run: Workspace, name: str) -> DataFrame:
+    """An input as a stream whose batches take all that has landed, for jobs that need its order.
+
+    Files may land in any order, so a batch of only some could pass over earlier rows.
+    """
+    return run.inputs.stream(name)
+
+
 def for_each_batch(
     run: Workspace, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
 ) -> None:
@@ -56,13 +63,13 @@ def follow(
     """
     if destination.is_paused(run) or not upstream.exists:
         return
-    table = destination.state(run.store)
+    table = destination.state(run.store, bucketed=True)
     done, latest = table.version.mark, upstream.version.number
     if done == latest - 1 and upstream.version.added is not None:
         touched = upstream.last_added().select(*destination.key)
         if len(destination.key) < len(upstream.key):
             touched = touched.distinct()
-        table.sync(build(with_key_in(upstream.read(), touched)), within=touched, mark=latest)
+        table.sync(build(upstream.read_for(touched)), within=touched, mark=latest)
     elif done != latest:
         table.sync(build(upstream.read()), mark=latest)
     destination.forward(run, table)
