@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,9 +67,9 @@ def _invoices(landed: DataFrame) -> DataFrame:
     )
 
 
-def _pages(responses: DataFrame, endpoint: str, is_readable: Column) -> DataFrame:
+def _pages(responses: DataFrame, is_readable: Column) -> DataFrame:
     """An endpoint's pages. The text of an unreadable one moves from ``body`` to ``broken``."""
-    pages = computed_once(responses.where(F.col("endpoint") == endpoint), "readable", is_readable)
+    pages = computed_once(responses, "readable", is_readable)
     return pages.selectExpr(
         "run_no",
         "response_id",
@@ -89,7 +90,7 @@ def _bookkeeping(positions: str, fault: str = "NULL", raw: str = "to_json(item)"
 
 
 def _service_agreements(responses: DataFrame) -> DataFrame:
-    pages = _pages(responses, "service_agreements", documents.is_array("body"))
+    pages = _pages(responses, documents.is_array("body"))
     # The variant tells which elements are objects; only their text keeps the order of the names.
     with_texts = pages.withColumn("texts", F.from_json("body", "array<string>"))
     listed = shred(with_texts, "body", {"objects": elements(each=Node.is_object)})
@@ -109,7 +110,7 @@ def _service_agreements(responses: DataFrame) -> DataFrame:
 
 
 def _facility_vendors(responses: DataFrame) -> DataFrame:
-    pages = _pages(responses, "facility_vendors", documents.is_object("body"))
+    pages = _pages(responses, documents.is_object("body"))
     layout = {"items": elements("items", each=if_object("data", **FACILITY_VENDOR))}
     fault = f"IF(coalesce(item.company_id, '') = '', '{MISSING_KEY}', NULL)"
     return (
@@ -120,7 +121,7 @@ def _facility_vendors(responses: DataFrame) -> DataFrame:
 
 
 def _task_definitions(responses: DataFrame) -> DataFrame:
-    pages = _pages(responses, "process_definitions", documents.is_array("body"))
+    pages = _pages(responses, documents.is_array("body"))
     layout = {"parents": records(id=text("id"), tasks=records("tasks", **TASK_DEFINITION))}
     process = "coalesce(parent_id, item.own_process)"
     return (
@@ -138,29 +139,59 @@ def _task_definitions(responses: DataFrame) -> DataFrame:
 
 
 INVOICES = Poll("invoices", "erp_invoices", "id", _invoices)
-SERVICE_AGREEMENTS = Poll("service_agreements", "poll_responses", "record_id", _service_agreements)
-TASK_DEFINITIONS = Poll("task_definitions", "poll_responses", "record_id", _task_definitions)
+SERVICE_AGREEMENTS = Poll(
+    "service_agreements",
+    "poll_responses",
+    "record_id",
+    _service_agreements,
+    where="endpoint = 'service_agreements'",
+)
+TASK_DEFINITIONS = Poll(
+    "task_definitions",
+    "poll_responses",
+    "record_id",
+    _task_definitions,
+    where="endpoint = 'process_definitions'",
+)
 FACILITY_VENDORS = Poll(
-    "facility_vendors", "poll_responses", "company_id", _facility_vendors, errors_block_deletes=True
+    "facility_vendors",
+    "poll_responses",
+    "company_id",
+    _facility_vendors,
+    where="endpoint = 'facility_vendors'",
+    errors_block_deletes=True,
+)
+POLLS = {p.name: p for p in (INVOICES, SERVICE_AGREEMENTS, TASK_DEFINITIONS, FACILITY_VENDORS)}
+INVOICE_SUMMARY = (
+    "id",
+    "run_no",
+    "seq",
+    "since_run",
+    "kunde_nummer",
+    "faktura_nummer",
+    "fakturadato",
+    "belop",
+    "sum_utestaaende",
 )
 
 
+def filtered(poll: Poll, where: str) -> Poll:
+    """A poll of part of a source. It has a table of its own, so that no feed takes it for all."""
+    name = f"{poll.name}_where_{hashlib.sha256(where.encode()).hexdigest()[:12]}"
+    return dataclasses.replace(poll, name=name, where=f"({poll.where or 'true'}) AND ({where})")
+
+
 def warehouse_poll_sync(
-    spark: SparkSession, input_dir: str, settings: Settings | None = None, where: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings | None = None,
+    table: str = INVOICES.name,
+    where: str | None = None,
 ) -> DataFrame:
-    """Keep the invoice staging table equal to the warehouse's snapshots, optionally filtered."""
-    poll = dataclasses.replace(INVOICES, where=where)
-    return snapshots.sync(Workspace(spark, input_dir, settings), poll).select(
-        "id",
-        "run_no",
-        "seq",
-        "since_run",
-        "kunde_nummer",
-        "faktura_nummer",
-        "fakturadato",
-        "belop",
-        "sum_utestaaende",
-    )
+    """Keep one of the `POLLS` equal to its source's snapshots, or to a `filtered` part of them."""
+    poll = filtered(POLLS[table], where) if where else POLLS[table]
+    rows = snapshots.sync(Workspace(spark, input_dir, settings), poll)
+    return rows.select(*INVOICE_SUMMARY) if table == INVOICES.name else rows
 
 
 def warehouse_poll_report(

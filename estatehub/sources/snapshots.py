@@ -2,15 +2,16 @@
 
 A run upserts its rows and then deletes the keys that it lacks. Deleting is what can do harm, so
 a run deletes only if it is known to be whole. All waiting runs are worked off together, in one
-shuffle and one commit, with the result that applying them one by one would give. A run is applied
-once, so it must land all at once.
+shuffle and one commit, with the result that applying them one by one would give. If more of a run
+lands after it was applied, the table goes back to before that run and takes it again.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from estatehub.operators.ranking import best_per_key
 from estatehub.session import concurrently
 from estatehub.storage.folders import cached
+from estatehub.storage.tables import KeyedTable
 from estatehub.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -79,11 +81,13 @@ class PollRun(NamedTuple):
         return self.held_back != UNREADABLE_PAGE
 
 
+def _landed(workspace: Workspace, poll: Poll) -> DataFrame:
+    return workspace.inputs.table(poll.source).where(poll.where or "true")
+
+
 def fetch(workspace: Workspace, poll: Poll, after: int | None = None) -> DataFrame:
     """The parsed rows of all runs, or of those after run number `after`."""
-    landed = workspace.inputs.table(poll.source)
-    if poll.where:
-        landed = landed.where(poll.where)
+    landed = _landed(workspace, poll)
     return poll.parse(landed if after is None else landed.where(f"run_no > {after}"))
 
 
@@ -104,9 +108,9 @@ def judge_runs(fetched: DataFrame, poll: Poll) -> list[PollRun]:
     return sorted(PollRun(*row) for row in ledger.collect())
 
 
-def final_rows(fetched: DataFrame, poll: Poll) -> DataFrame:
+def final_rows(fetched: DataFrame, poll: Poll, runs: Sequence[PollRun] | None = None) -> DataFrame:
     """What an empty table holds after all runs. Runs before the last deleting one are not read."""
-    runs = judge_runs(fetched, poll)
+    runs = judge_runs(fetched, poll) if runs is None else runs
     surviving = _loadable(fetched, runs).where(_outlives_deletes("run_no", runs))
     newest = best_per_key(surviving, [poll.key], F.desc("run_no"), F.desc("fetch_order"))
     return newest.drop(*_BOOKKEEPING)
@@ -119,28 +123,48 @@ def report(fetched: DataFrame, poll: Poll) -> DataFrame:
     return _accounts(_histories(sightings, poll.key, runs), runs, stored_up_to=None)
 
 
+def _starting_point(
+    table: KeyedTable, poll: Poll, sizes: Mapping[int, int]
+) -> tuple[int, dict[int, int]]:
+    """The last version that the landed rows have not overtaken, and its rows per applied run.
+
+    `sizes` has the rows that each run has now. Old runs may have been cleared away, but a run that
+    has grown, or has turned up between applied ones, was not taken into account.
+    """
+    for version in table.history():
+        where, applied = json.loads(version.mark) if isinstance(version.mark, str) else (None, [])
+        held = dict(applied)
+        if held and where == poll.where:
+            last = max(held)
+            if all(size <= held.get(run, 0) for run, size in sizes.items() if run <= last):
+                return version.number, held
+    return 0, {}
+
+
 def sync(workspace: Workspace, poll: Poll) -> DataFrame:
     """Apply the runs that the stored table has not seen, and return the table.
 
     Refused rows go to ``quarantine/<name>`` and the counts of each run to ``logs/polls/<name>``.
-    Upserts, deletes and the number of the last run are then committed in one step, so a stop at
+    Upserts, deletes and the size of each applied run are then committed in one step, so a stop at
     any point is made good by running again. ``since_run`` tells when a key last entered the table.
     Columns may be added to a poll: stored rows keep their values and get nulls in the new ones.
     """
     table = workspace.store.table(f"staging/{poll.name}", [poll.key])
-    done = table.version.mark
+    sizes = dict(_landed(workspace, poll).groupBy("run_no").count().collect())
+    start, held = _starting_point(table, poll, sizes)
+    mark, done = json.dumps([poll.where, sorted((sizes | held).items())]), max(held, default=None)
+    if mark == table.version.mark:
+        return table.read()
     with cached(fetch(workspace, poll, after=done)) as fetched:
         runs = judge_runs(fetched, poll)
-        if table.exists and not runs:
-            return table.read()
-        for held in (each for each in runs if each.held_back):
-            logger.warning("%s run %d deletes nothing: %s", poll.name, held.run_no, held.held_back)
+        for run in (each for each in runs if each.held_back):
+            logger.warning("%s run %d deletes nothing: %s", poll.name, run.run_no, run.held_back)
 
         sightings = _loadable(fetched, runs).selectExpr(
             "* EXCEPT (problem, raw)", "int(NULL) AS since_run", "run_no AS seen_in"
         )
         if done is not None:
-            stored = table.read().withColumn("seen_in", F.lit(done))
+            stored = table.read_version(start).withColumn("seen_in", F.lit(done))
             sightings = stored.unionByName(sightings, allowMissingColumns=True)
         refused = fetched.where(f"problem != '{NO_RECORD}'").select("run_no", *_BOOKKEEPING)
         quarantine = workspace.store.table(f"quarantine/{poll.name}", ["run_no", "fetch_order"])
@@ -152,8 +176,7 @@ def sync(workspace: Workspace, poll: Poll) -> DataFrame:
             lambda: log.upsert(_accounts(_histories(sightings, poll.key, runs), runs, done)),
         ]
         draft, *_ = concurrently(workspace.spark, writes)
-    last_run = runs[-1].run_no if runs else None
-    return table.commit_content(draft, reconciled.schema, mark=last_run).read()
+    return table.commit_content(draft, reconciled.schema, mark).read()
 
 
 def _loadable(fetched: DataFrame, runs: Sequence[PollRun]) -> DataFrame:
