@@ -9,14 +9,29 @@ from estatehub.functions.fields import flag, instant, integer, otherwise, shred,
 from estatehub.functions.keys import joined
 from estatehub.functions.times import or_epoch
 from estatehub.plans.feed import Feed
-from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
-from estatehub.sinks.destinations import Table
+from estatehub.sinks.destinations import Table, columns
 from estatehub.sources.polls import INVOICES
 
 # Destinations hold only invoices issued after this time.
 INVOICE_HORIZON = "2008-01-01 00:00:00"
 
+INVOICE_DETAILS = ("faktura_nummer", "kontraktsnummer", "sum_utestaaende_forsinket")
+# What every destination's invoice table has.
+INVOICE_COLUMNS = (
+    "id",
+    "kunde_nummer",
+    "faktura_nummer",
+    "kontraktsnummer",
+    "fakturadato",
+    "forfallsdato",
+    "belop",
+    "paid",
+    "sum_utestaaende",
+    "sum_utestaaende_forsinket",
+)
+
 REMINDER = {
     "kunde_nummer": text("kunde_nummer"),
     "purring_nummer": text("purring_nummer"),
@@ -49,6 +64,7 @@ def electronic_invoices(invoices: DataFrame) -> DataFrame:
             "coalesce(abs(sum_innbetalt), 0) AS paid",
             "bigint(round(sum_utestaaende_forsinket)) AS overdue_rounded",
             _PDF_NAME,
+            *INVOICE_DETAILS,
         )
     )
 
@@ -63,11 +79,16 @@ def reminders(polled: DataFrame) -> DataFrame:
     )
 
 
+MANAGER_INVOICES = Table(
+    "manager", "invoices", ["id"], columns(*INVOICE_COLUMNS, "overdue_rounded")
+)
+PORTAL_INVOICES = Table("portal", "invoices", ["id"], columns(*INVOICE_COLUMNS, "pdf_name"))
 ELECTRONIC_INVOICES = Feed(
     "invoice_feed",
     ["id"],
     lambda hub: electronic_invoices(hub.snapshot(INVOICES)),
-    [Table("manager", "invoices", ["id"]), Table("portal", "invoices", ["id"])],
+    [MANAGER_INVOICES, PORTAL_INVOICES],
+    extras=INVOICE_DETAILS,
 )
 REMINDERS = Feed(
     "reminder_feed",
@@ -81,11 +102,11 @@ def invoice_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the electronic invoices of the latest warehouse state to managers and tenants."""
-    return ELECTRONIC_INVOICES.publish(Hub(spark, input_dir, settings))
+    return ELECTRONIC_INVOICES.publish(open_hub(spark, input_dir, settings))
 
 
 def reminder_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish numbered payment reminders to the tenant portal."""
-    return REMINDERS.publish(Hub(spark, input_dir, settings))
+    return REMINDERS.publish(open_hub(spark, input_dir, settings))

@@ -17,8 +17,9 @@ from estatehub.operators.joins import lookup
 from estatehub.operators.ranking import best_per_key
 from estatehub.plans.feed import Feed
 from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
-from estatehub.sinks.destinations import Table, Topic, branch, columns, only
+from estatehub.sinks.destinations import Table, Topic, columns, only, without
 from estatehub.sources.polls import SERVICE_AGREEMENTS
 
 # The building types that the leasing system handles: retail and office.
@@ -151,7 +152,7 @@ BUILDINGS = Feed(
     _KEY,
     lambda hub: building_rows(hub.properties, hub.company_regions),
     [
-        Table("manager", "buildings", _KEY),
+        Table("manager", "buildings", _KEY, without("in_portal")),
         Table("portal", "buildings", _KEY, only("in_portal", "* EXCEPT (in_portal, area_text)")),
         Table("environment", "buildings", _KEY, only("in_portal", "* EXCEPT (in_portal)")),
         Table(
@@ -172,7 +173,7 @@ BUILDING_MESSAGES = Feed(
     "building_message_feeds",
     ["feed", "building_id"],
     lambda hub: building_messages(hub.properties),
-    [Topic(system, "buildings", _KEY, branch("feed", system)) for system in ("leasing", "search")],
+    [Topic(name, "buildings", _KEY, only(f"feed = '{name}'")) for name in ("leasing", "search")],
 )
 VACANT_AREAS = Feed(
     "vacant_area_feed",
@@ -201,21 +202,21 @@ def building_table_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish buildings to the manager, portal, environment and warehouse tables."""
-    return BUILDINGS.publish(Hub(spark, input_dir, settings))
+    return BUILDINGS.publish(open_hub(spark, input_dir, settings))
 
 
 def building_message_feeds(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Send buildings to the leasing system and the search index."""
-    return BUILDING_MESSAGES.publish(Hub(spark, input_dir, settings))
+    return BUILDING_MESSAGES.publish(open_hub(spark, input_dir, settings))
 
 
 def building_drawings(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """List lease drawings with their buildings, for the leasing system to read."""
-    hub = Hub(spark, input_dir, settings)
+    hub = open_hub(spark, input_dir, settings)
     return drawings(hub.polled("drawing"), hub.properties)
 
 
@@ -223,18 +224,18 @@ def vacant_area_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish vacant lettable areas, and withdraw those that have been let."""
-    return VACANT_AREAS.publish(Hub(spark, input_dir, settings))
+    return VACANT_AREAS.publish(open_hub(spark, input_dir, settings))
 
 
 def rental_object_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Store rental objects with their state on `Settings.as_of`, and publish the active ones."""
-    return RENTAL_OBJECTS.publish(Hub(spark, input_dir, settings, keep=["rental_objects"]))
+    return RENTAL_OBJECTS.publish(open_hub(spark, input_dir, settings, keep=["rental_objects"]))
 
 
 def service_agreement_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish service agreements to the warehouse, and without their price to the search index."""
-    return AGREEMENTS.publish(Hub(spark, input_dir, settings))
+    return AGREEMENTS.publish(open_hub(spark, input_dir, settings))

@@ -14,6 +14,7 @@ from estatehub.functions.text import basic_plane, cut, empty_to_null, is_blank
 from estatehub.functions.times import is_active, month
 from estatehub.marts.customers import (
     EXPIRED,
+    PUSHED_CONTACT,
     crm_customers,
     merged_contacts,
     published,
@@ -26,8 +27,9 @@ from estatehub.operators.joins import lookup
 from estatehub.operators.ranking import best_and_count, best_per_key
 from estatehub.plans.feed import Feed
 from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
-from estatehub.sinks.destinations import Table, Topic, collisions
+from estatehub.sinks.destinations import Table, Topic, collisions, without
 from estatehub.sources import webhooks
 
 # Widths of the destinations' columns.
@@ -213,7 +215,7 @@ PORTAL_CUSTOMERS = Feed(
     ["kundenummer"],
     lambda hub: portal_customers(hub.customers),
     [
-        Table("portal", "customers", ["kundenummer"]),
+        Table("portal", "customers", ["kundenummer"], without("candidates")),
         collisions("portal_customer", ["kundenummer"]),
     ],
 )
@@ -258,49 +260,49 @@ def customer_manager_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """From raw webhooks and polls to one merged row per customer in the managers' database."""
-    return MANAGER_CUSTOMERS.publish(Hub(spark, input_dir, settings))
+    return MANAGER_CUSTOMERS.publish(open_hub(spark, input_dir, settings))
 
 
 def customer_portal_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish named, unexpired customers to the tenant portal, and report shared numbers."""
-    return PORTAL_CUSTOMERS.publish(Hub(spark, input_dir, settings))
+    return PORTAL_CUSTOMERS.publish(open_hub(spark, input_dir, settings))
 
 
 def customer_orgnumber_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish one customer per organisation number, for the portal's lookups."""
-    return ORG_NUMBERS.publish(Hub(spark, input_dir, settings))
+    return ORG_NUMBERS.publish(open_hub(spark, input_dir, settings))
 
 
 def customer_warehouse_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Mirror unexpired customers that have both a CRM id and a number into the warehouse."""
-    return WAREHOUSE_CUSTOMERS.publish(Hub(spark, input_dir, settings))
+    return WAREHOUSE_CUSTOMERS.publish(open_hub(spark, input_dir, settings))
 
 
 def customer_leasing_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Send the leasing system each unexpired customer that has changed since the last run."""
-    return LEASING_CUSTOMERS.publish(Hub(spark, input_dir, settings))
+    return LEASING_CUSTOMERS.publish(open_hub(spark, input_dir, settings))
 
 
 def customer_rent_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Send the CRM each customer's yearly rent, and its rented area on `Settings.as_of`."""
-    return RENT.publish(Hub(spark, input_dir, settings))
+    return RENT.publish(open_hub(spark, input_dir, settings))
 
 
 def portal_activity_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish when each customer last used the portal."""
-    return PORTAL_ACTIVITY.publish(Hub(spark, input_dir, settings))
+    return PORTAL_ACTIVITY.publish(open_hub(spark, input_dir, settings))
 
 
 def customer_message_feed(
@@ -313,7 +315,7 @@ def customer_message_feed(
     hub = Hub(spark, input_dir, settings)
     events = hub.inputs.table("webhook_events")
     first_month = events.select(month(F.min("received_at"))).first()[0]
-    versions = webhooks.versions(events, hub.settings.webhook_secret, "contact")
+    versions = webhooks.versions(events, hub.settings.webhook_secret, "contact", PUSHED_CONTACT)
     history = hub.store.table("feeds/customer_message_feed", ["month", "contact_id"])
     history.sync(monthly_changes(versions, hub.polled_contacts, hub.erp_customers, first_month))
 
@@ -336,8 +338,8 @@ def customer_feed_changes(
     """The inserts, updates and deletes by which the managers' customers have moved `since`."""
     hub = Hub(spark, input_dir, settings)
     earlier = hub.inputs.table("webhook_events").where(F.col("received_at") < since)
-    pushed = pushed_contacts(webhooks.current(earlier, hub.settings.webhook_secret, "contact"))
-    contacts_then = merged_contacts(pushed_side(pushed), hub.polled_contacts)
+    pushed = webhooks.current(earlier, hub.settings.webhook_secret, "contact", PUSHED_CONTACT)
+    contacts_then = merged_contacts(pushed_side(pushed_contacts(pushed)), hub.polled_contacts)
     before = manager_customers(contacts_then, hub.erp_customers)
     moved = changes(before, MANAGER_CUSTOMERS.build(hub), ["id"])
     return moved.selectExpr("id", "change", "* EXCEPT (id, change)")

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatehub.functions.fields import shred, text
+from estatehub.functions.fields import text
 from estatehub.functions.keys import DIGITS_PATTERN, integer_key
 from estatehub.functions.times import or_epoch
 from estatehub.marts.documents import envelope_people
 from estatehub.operators.joins import lookup
 from estatehub.plans.feed import Feed
-from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table
 
 # The start of the CRM's template names for signed documents.
 SIGNED_TEMPLATE = "Signert"
 
+DOCUMENT_LINK = {"kundenummer": text("kundeNummer"), "link": text("kontraktLenke")}
+
 _IS_SIGNED = f"startswith(template, '{SIGNED_TEMPLATE}')"
 
 
@@ -78,11 +80,9 @@ def signed_pdfs(documents: DataFrame, contacts: DataFrame) -> DataFrame:
 def document_links(webhooks: DataFrame) -> DataFrame:
     """The links whose key is a positive CRM document id rather than a placeholder."""
     numbered = webhooks.withColumn("document_id", integer_key("entity_key", DIGITS_PATTERN))
-    links = numbered.where("document_id > 0").selectExpr(
-        "entity_key || ':crm-document' AS id", "document_id", "document"
+    return numbered.where("document_id > 0").selectExpr(
+        "entity_key || ':crm-document' AS id", "document_id", *DOCUMENT_LINK
     )
-    layout = {"kundenummer": text("kundeNummer"), "link": text("kontraktLenke")}
-    return shred(links, "document", layout)
 
 
 _ROLE_KEY = ["envelope_id", "role", "email"]
@@ -105,7 +105,7 @@ SIGNED_DOCUMENTS = Feed(
 DOCUMENT_LINKS = Feed(
     "document_link_feed",
     ["id"],
-    lambda hub: document_links(hub.webhooks("document_link")),
+    lambda hub: document_links(hub.webhooks("document_link", DOCUMENT_LINK)),
     [Table("manager", "document_links", ["id"])],
 )
 
@@ -114,28 +114,28 @@ def envelope_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the state of every live signing envelope, and withdraw deleted ones."""
-    return ENVELOPES.publish(Hub(spark, input_dir, settings))
+    return ENVELOPES.publish(open_hub(spark, input_dir, settings))
 
 
 def envelope_people_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the owners and recipients of each signing envelope."""
-    return ENVELOPE_ROLES.publish(Hub(spark, input_dir, settings))
+    return ENVELOPE_ROLES.publish(open_hub(spark, input_dir, settings))
 
 
 def signed_document_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish signed documents with signing date, project and author."""
-    return SIGNED_DOCUMENTS.publish(Hub(spark, input_dir, settings))
+    return SIGNED_DOCUMENTS.publish(open_hub(spark, input_dir, settings))
 
 
 def signed_pdf_catalog(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """List signed PDF files with their customer, for analysis."""
-    hub = Hub(spark, input_dir, settings)
+    hub = open_hub(spark, input_dir, settings)
     return signed_pdfs(hub.documents, hub.contacts)
 
 
@@ -143,4 +143,4 @@ def document_link_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish direct links to lease documents."""
-    return DOCUMENT_LINKS.publish(Hub(spark, input_dir, settings))
+    return DOCUMENT_LINKS.publish(open_hub(spark, input_dir, settings))

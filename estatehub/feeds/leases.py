@@ -12,6 +12,7 @@ from estatehub.operators.joins import lookup
 from estatehub.operators.ranking import best_per_key
 from estatehub.plans.feed import Feed
 from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table
 from estatehub.sources import legacy
@@ -145,28 +146,28 @@ def contract_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the leases that have a customer to the tenant portal."""
-    return CONTRACTS.publish(Hub(spark, input_dir, settings))
+    return CONTRACTS.publish(open_hub(spark, input_dir, settings))
 
 
 def contract_line_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish lease lines with their customer, building and region to the managers' database."""
-    return LINES.publish(Hub(spark, input_dir, settings))
+    return LINES.publish(open_hub(spark, input_dir, settings))
 
 
 def contract_notice_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the notice deadlines of each lease line to the tenant portal."""
-    return NOTICES.publish(Hub(spark, input_dir, settings))
+    return NOTICES.publish(open_hub(spark, input_dir, settings))
 
 
 def guarantee_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish lease guarantees to the tenant portal."""
-    return GUARANTEES.publish(Hub(spark, input_dir, settings))
+    return GUARANTEES.publish(open_hub(spark, input_dir, settings))
 
 
 def contract_feed_takeover(
@@ -175,14 +176,18 @@ def contract_feed_takeover(
     """Take over a table that the legacy hub filled, leaving unsent rows and columns as they are.
 
     The table starts as the legacy hub's leases. ``action`` tells for each row whether the feed
-    has 'inserted' or 'updated' it, or left it 'untouched'.
+    has 'inserted' or 'updated' it, or left it 'untouched'. A portal database, which has the legacy
+    hub's rows already, gets only the columns that are sent.
     """
     hub = Hub(spark, input_dir, settings)
     table = INHERITED_CONTRACTS.state(hub.store)
+    inherited = hub.store.table("state/takeover/inherited", ["record_id"])
+    taken_over = hub.store.table("state/takeover/sent", ["record_id"])
     if not table.exists:
         entities = legacy.current_entities(hub.inputs.table("legacy_entities"), ["contract"])
-        inherited = legacy.typed_rows(entities, legacy.CONTRACTS)
-        table.replace(inherited.withColumn("inherited", F.lit(True)))
+        table.replace(legacy.typed_rows(entities, legacy.CONTRACTS))
+    if not inherited.exists:
+        inherited.replace(table.read().selectExpr("record_id", "true AS inherited"))
     sent = (
         hub.inputs.table("erp_contracts")
         .where("kundenummer IS NOT NULL")
@@ -190,9 +195,12 @@ def contract_feed_takeover(
     )
     if INHERITED_CONTRACTS.is_paused(hub):
         sent = sent.limit(0)
-    return (
+    else:
         table.merge_columns(sent)
-        .read()
+        INHERITED_CONTRACTS.forward(hub, taken_over.sync(sent, within=sent.select("record_id")))
+    return (
+        table.read()
+        .join(inherited.read(), "record_id", "left")
         .join(sent.selectExpr("record_id", "true AS sent"), "record_id", "left")
         .selectExpr(
             "record_id",

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from estatehub.functions.keys import joined
 from estatehub.operators.ranking import best_and_count, best_per_key
 from estatehub.plans.feed import Feed
-from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
-from estatehub.sinks.destinations import Table, branch, collisions
+from estatehub.sinks.destinations import Table, branch, collisions, without
 
 KEY_RULES = {
     "energy": ("building_id", "meter_id", "mnd", "reading_type", "unit"),
@@ -94,7 +94,7 @@ WATER = Feed(
     "water_consumption_feed",
     ["id"],
     lambda hub: water(hub.inputs.table("meter_readings")),
-    [Table("environment", "water", ["id"]), collisions("water", ["id"])],
+    [Table("environment", "water", ["id"], without("candidates")), collisions("water", ["id"])],
 )
 
 
@@ -102,18 +102,18 @@ def energy_consumption_feeds(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish monthly energy use per meter, per customer and adjusted for weather."""
-    return ENERGY.publish(Hub(spark, input_dir, settings))
+    return ENERGY.publish(open_hub(spark, input_dir, settings))
 
 
 def waste_consumption_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish monthly waste by type."""
-    return WASTE.publish(Hub(spark, input_dir, settings))
+    return WASTE.publish(open_hub(spark, input_dir, settings))
 
 
 def water_consumption_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish monthly water use per building, and report where meters displace one another."""
-    return WATER.publish(Hub(spark, input_dir, settings))
+    return WATER.publish(open_hub(spark, input_dir, settings))

@@ -14,6 +14,7 @@ from estatehub.operators.joins import union_tagged
 from estatehub.operators.ranking import best_per_key
 from estatehub.plans.feed import Feed
 from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.session import concurrently
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table
@@ -125,7 +126,7 @@ def mirror_feeds(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish all `MIRRORS` side by side, and list the id and label of every delivered row."""
-    hub = Hub(spark, input_dir, settings)
+    hub = open_hub(spark, input_dir, settings)
     stored = concurrently(spark, (functools.partial(each.feed.publish, hub) for each in MIRRORS))
     listings = {
         mirror.name: rows.selectExpr("id", f"{mirror.label} AS label")

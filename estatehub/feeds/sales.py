@@ -10,7 +10,7 @@ from estatehub.functions.fields import instant, number, shred, text
 from estatehub.operators.joins import lookup, union_tagged
 from estatehub.operators.ranking import best_and_count
 from estatehub.plans.feed import Feed
-from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table, Topic, branch, collisions, only
 
@@ -100,6 +100,7 @@ LEDGER = Feed(
         Table("manager", "budgets", ["id"], only("feed = 'budget'", *_LEDGER_COLUMNS)),
         collisions("budget", ["id"]),
     ],
+    extras=["candidates"],
 )
 
 
@@ -107,23 +108,23 @@ def global_project(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Merge polled and pushed CRM projects, and publish them to the managers' database."""
-    return PROJECTS.publish(Hub(spark, input_dir, settings))
+    return PROJECTS.publish(open_hub(spark, input_dir, settings))
 
 
 def sale_feeds(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
     """Publish sales with their customer number to the managers' database and the portal."""
-    return SALES.publish(Hub(spark, input_dir, settings))
+    return SALES.publish(open_hub(spark, input_dir, settings))
 
 
 def project_legal_owner_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Tell the CRM which company owns the building behind each property project."""
-    return LEGAL_OWNERS.publish(Hub(spark, input_dir, settings))
+    return LEGAL_OWNERS.publish(open_hub(spark, input_dir, settings))
 
 
 def project_ledger_feeds(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish project vouchers and budget lines, and report budgets that displace one another."""
-    return LEDGER.publish(Hub(spark, input_dir, settings)).drop("candidates")
+    return LEDGER.publish(open_hub(spark, input_dir, settings))

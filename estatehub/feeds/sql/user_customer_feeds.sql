@@ -4,4 +4,4 @@ FROM present WHERE contact_id IS NOT NULL GROUP BY contact_id, user_key
 UNION ALL
 SELECT 'warehouse', person_id, w.contact_id, user_key
 FROM present JOIN pushed_users w USING (person_id)
-WHERE source = 'webhook' AND NOT present.retired AND w.contact_id IS NOT NULL
+WHERE NOT present.retired AND w.contact_id IS NOT NULL

@@ -9,7 +9,7 @@ from estatehub.functions.text import basic_plane
 from estatehub.marts.tickets import attachments
 from estatehub.operators.joins import lookup
 from estatehub.plans.feed import Feed
-from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table, columns
 
@@ -104,30 +104,30 @@ def ticket_categories(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Align the portal's categories with the CRM's two lists, and show which were renamed."""
-    return CATEGORIES.publish(Hub(spark, input_dir, settings))
+    return CATEGORIES.publish(open_hub(spark, input_dir, settings))
 
 
 def ticket_feed(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
     """Publish live tickets, and withdraw deleted ones."""
-    return TICKETS.publish(Hub(spark, input_dir, settings))
+    return TICKETS.publish(open_hub(spark, input_dir, settings))
 
 
 def ticket_message_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish ticket messages, and withdraw those that turn internal or are deleted."""
-    return MESSAGES.publish(Hub(spark, input_dir, settings))
+    return MESSAGES.publish(open_hub(spark, input_dir, settings))
 
 
 def ticket_attachment_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the attachments of visible ticket messages."""
-    return ATTACHMENTS.publish(Hub(spark, input_dir, settings))
+    return ATTACHMENTS.publish(open_hub(spark, input_dir, settings))
 
 
 def ticket_support_links(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish which support category each ticket belongs to."""
-    return SUPPORT_LINKS.publish(Hub(spark, input_dir, settings))
+    return SUPPORT_LINKS.publish(open_hub(spark, input_dir, settings))

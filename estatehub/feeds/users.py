@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from estatehub.functions.fields import instant, shred, text
 from estatehub.functions.keys import first_filled
 from estatehub.functions.text import basic_plane, is_email
-from estatehub.marts.users import PORTAL_INTEREST, has_interest, internal_users
+from estatehub.marts.users import BOTH_NAMES, PORTAL_INTEREST, has_interest, internal_users
 from estatehub.operators.joins import lookup, union_tagged
 from estatehub.operators.ranking import best_per_key
 from estatehub.plans.feed import Feed
-from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
-from estatehub.sinks.destinations import Table, Topic, branch
+from estatehub.sinks.destinations import Table, Topic, branch, columns
 
 # The earliest time that the project app's database accepts.
 EARLIEST_TIME = "1753-01-01 00:00:00"
@@ -47,13 +47,12 @@ def portal_logins(users: DataFrame) -> DataFrame:
 def contact_persons(users: DataFrame, primary_numbers: DataFrame) -> DataFrame:
     """The people who have a company and an email, each with the best name there is."""
     employed = users.where("contact_id IS NOT NULL").where(is_email("user_key"))
-    both_names = F.expr("trim(concat_ws(' ', first_name, last_name))")
     return lookup(employed, primary_numbers, "contact_id").select(
         F.expr("person_id || '-' || user_key AS id"),
         "person_id",
         "contact_id",
         F.expr("user_key AS email"),
-        first_filled("full_name", both_names, "user_key").alias("name"),
+        first_filled("full_name", F.expr(BOTH_NAMES), "user_key").alias("name"),
         "kundenummer",
     )
 
@@ -98,11 +97,21 @@ def user_roles(polled: DataFrame) -> DataFrame:
     )
 
 
+MANAGER_USERS = Table(
+    "manager",
+    "users",
+    ["id"],
+    columns("email AS id", "name", "person_id", "first_name", "last_name"),
+)
+APP_USERS = Table(
+    "projects", "users", ["id"], columns("email AS id", f"IF(is_employee, name, {BOTH_NAMES}) name")
+)
 INTERNAL_USERS = Feed(
     "internal_user_feed",
     ["email"],
     lambda hub: internal_users(hub.pushed_users, hub.live_contacts, hub.polled("employee")),
-    [Table("manager", "users", ["email"]), Table("projects", "users", ["email"])],
+    [MANAGER_USERS, APP_USERS],
+    extras=("first_name", "last_name"),
 )
 PORTAL_USERS = Feed(
     "portal_user_feed",
@@ -128,7 +137,7 @@ MEMBERSHIPS = Feed(
 LEASING_USERS = Feed(
     "user_message_feed",
     ["person_id"],
-    lambda hub: hub.leasing_users,
+    lambda hub: hub.leasing_users.drop("name", "updated"),
     [Topic("leasing", "users", ["person_id"])],
 )
 INTERESTS = Feed(
@@ -149,44 +158,44 @@ def internal_user_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish employees and dashboard users to the managers' database and the project app."""
-    return INTERNAL_USERS.publish(Hub(spark, input_dir, settings))
+    return INTERNAL_USERS.publish(open_hub(spark, input_dir, settings))
 
 
 def portal_user_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Collapse all CRM persons that share an email into one portal login."""
-    return PORTAL_USERS.publish(Hub(spark, input_dir, settings))
+    return PORTAL_USERS.publish(open_hub(spark, input_dir, settings))
 
 
 def person_feed(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
     """Publish contact persons with their company's customer number."""
-    return PERSONS.publish(Hub(spark, input_dir, settings))
+    return PERSONS.publish(open_hub(spark, input_dir, settings))
 
 
 def user_customer_feeds(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish which login belongs to which company, to the portal and the warehouse."""
-    return MEMBERSHIPS.publish(Hub(spark, input_dir, settings))
+    return MEMBERSHIPS.publish(open_hub(spark, input_dir, settings))
 
 
 def user_message_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Send the leasing system each CRM user with customer number and access flags."""
-    return LEASING_USERS.publish(Hub(spark, input_dir, settings))
+    return LEASING_USERS.publish(open_hub(spark, input_dir, settings))
 
 
 def person_interest_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the interests of users who have an email."""
-    return INTERESTS.publish(Hub(spark, input_dir, settings))
+    return INTERESTS.publish(open_hub(spark, input_dir, settings))
 
 
 def user_role_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish user roles to the project app."""
-    return ROLES.publish(Hub(spark, input_dir, settings))
+    return ROLES.publish(open_hub(spark, input_dir, settings))

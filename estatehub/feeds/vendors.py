@@ -11,7 +11,7 @@ from estatehub.functions.text import is_blank
 from estatehub.marts.vendors import MESSAGE_DETAILS
 from estatehub.operators.ranking import best_and_count
 from estatehub.plans.feed import Feed
-from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table, Topic, columns
 from estatehub.sources.polls import FACILITY_VENDORS
@@ -138,6 +138,7 @@ WRITEBACK = Feed(
     ["company_id"],
     lambda hub: writeback(hub.snapshot(FACILITY_VENDORS), hub.desired_vendors),
     [WRITEBACK_TOPIC],
+    extras=MESSAGE_DETAILS,
 )
 
 
@@ -145,32 +146,32 @@ def credit_assessment_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Send rating, auditor, equity ratio and sanctions verdict to each matching CRM contact."""
-    return CREDIT.publish(Hub(spark, input_dir, settings))
+    return CREDIT.publish(open_hub(spark, input_dir, settings))
 
 
 def vendor_assessment(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Assess each vendor by CRM class, bureau rating, ERP blocks and sanctions, and publish it."""
-    return ASSESSMENTS.publish(Hub(spark, input_dir, settings))
+    return ASSESSMENTS.publish(open_hub(spark, input_dir, settings))
 
 
 def vendor_warehouse_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Mirror vendor assessments into the warehouse."""
-    return WAREHOUSE_VENDORS.publish(Hub(spark, input_dir, settings))
+    return WAREHOUSE_VENDORS.publish(open_hub(spark, input_dir, settings))
 
 
 def vendor_turnover_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Send each vendor's turnover for this year and last to its CRM contact."""
-    return TURNOVERS.publish(Hub(spark, input_dir, settings))
+    return TURNOVERS.publish(open_hub(spark, input_dir, settings))
 
 
 def vendor_writeback_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Send desired vendor state to the facilities companies that match without doubt."""
-    return WRITEBACK.publish(Hub(spark, input_dir, settings)).drop(*MESSAGE_DETAILS)
+    return WRITEBACK.publish(open_hub(spark, input_dir, settings))

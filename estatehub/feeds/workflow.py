@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatehub.operators.joins import lookup
 from estatehub.plans.feed import Feed
-from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table
 from estatehub.sources.polls import TASK_DEFINITIONS
@@ -61,4 +61,4 @@ def task_instance_feed(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the tasks in the workflow change log with their owner role."""
-    return TASKS.publish(Hub(spark, input_dir, settings))
+    return TASKS.publish(open_hub(spark, input_dir, settings))

@@ -1,4 +1,4 @@
-"""Finding jobs by name. A job is a public function that starts with ``(spark, input_dir)``."""
+"""Finding jobs by name. A job is a function from ``(spark, input_dir, …)`` to a DataFrame."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 HUB_PACKAGES = ("delivery", "feeds", "plans", "quality", "reports", "sources", "streaming")
+_FIRST_PARAMETERS = ["spark", "input_dir"]
 
 
 @functools.cache
@@ -21,6 +22,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     for found in (m for p in packages for m in pkgutil.iter_modules(p.__path__, f"{p.__name__}.")):
         for name, member in vars(importlib.import_module(found.name)).items():
             if inspect.isfunction(member) and member.__module__ == found.name:
-                if list(inspect.signature(member).parameters)[:2] == ["spark", "input_dir"]:
+                takes_input = list(inspect.signature(member).parameters)[:2] == _FIRST_PARAMETERS
+                if takes_input and member.__annotations__["return"] == "DataFrame":
                     jobs[name] = member
     return jobs

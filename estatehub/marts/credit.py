@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,14 @@ from estatehub.functions.fields import (
     integer,
     number,
     records,
-    shred,
     text,
 )
 from estatehub.functions.text import bare_org_number
 from estatehub.functions.times import date_of_parts
 from estatehub.operators.joins import attach_all, lookup
 from estatehub.operators.ranking import best_per_key
+from estatehub.session import concurrently
+from estatehub.storage.folders import Folder
 
 _IDS = "companyInformation.identifiers"
 _REGISTERED = "companyInformation.registrationInformation.registrationDate"
@@ -63,8 +66,7 @@ def companies(webhooks: DataFrame) -> DataFrame:
     ranked = "transform(key_figures, (each, i) -> struct(each.year, -i AS earliness, each.ratio))"
     registered = F.coalesce(date_of_parts("year", "month", "day"), F.to_date("registered_at"))
     return (
-        shred(webhooks, "document", BUREAU_RECORD)
-        .withColumn("registered", registered)
+        webhooks.withColumn("registered", registered)
         .selectExpr(
             "entity_key AS bureau_key",
             "orgnr",
@@ -84,8 +86,7 @@ def companies(webhooks: DataFrame) -> DataFrame:
 def screenings(webhooks: DataFrame) -> DataFrame:
     """One typed row per screening. ``sanctioned`` is null where the screening has no result."""
     return (
-        shred(webhooks, "document", SCREENING)
-        .withColumn("org_key", F.lower(bare_org_number("orgnr")))
+        webhooks.withColumn("org_key", F.lower(bare_org_number("orgnr")))
         .selectExpr(
             "entity_key AS screening_key",
             "company_name",
@@ -115,15 +116,20 @@ def with_verdict(rows: DataFrame, screened: DataFrame) -> DataFrame:
     return lookup(folded, verdicts, "screened_as").drop("screened_as")
 
 
-def profiles(contacts: DataFrame, bureau: DataFrame, screened: DataFrame) -> DataFrame:
-    """Every contact with all bureau records of its org number, and those with all screenings."""
-    keyed = contacts.select("contact_id", bare_org_number("orgnr").alias("org_key"))
-    rated = attach_all(
+def profiles(
+    contacts: DataFrame, bureau: DataFrame, screened: DataFrame, scratch: Folder
+) -> DataFrame:
+    """Every contact with all bureau records of its org number, and those with all screenings.
+
+    The joins read each side several times, so its few columns are written to `scratch` first.
+    """
+    sides = (
+        contacts.select("contact_id", bare_org_number("orgnr").alias("org_key")),
         bureau.selectExpr("bureau_key", "orgnr AS org_key", "duns", "rating"),
         screened.where("duns != ''").select("screening_key", "duns", "name_match_level"),
-        "duns",
     )
-    return attach_all(keyed, rated, "org_key").select(
+    keyed, records, results = concurrently(scratch.spark, (partial(scratch.keep, s) for s in sides))
+    return attach_all(keyed, attach_all(records, results, "duns"), "org_key").select(
         "contact_id", "bureau_key", "screening_key", "org_key", "duns", "rating", "name_match_level"
     )
 

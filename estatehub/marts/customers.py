@@ -59,9 +59,8 @@ _IS_COMPANY = "contact_id > 0 AND trim(name_department) != ''"
 
 
 def pushed_contacts(webhooks: DataFrame) -> DataFrame:
-    """Typed contact webhooks, tombstones included."""
-    contacts = webhooks.selectExpr("entity_key AS contact_id", "* EXCEPT (entity_key, payload)")
-    return shred(contacts, "document", PUSHED_CONTACT)
+    """Contacts from webhooks read as `PUSHED_CONTACT`, tombstones included."""
+    return webhooks.selectExpr("entity_key AS contact_id", "* EXCEPT (entity_key, payload)")
 
 
 def pushed_side(contacts: DataFrame, *carried: str) -> DataFrame:

@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatehub.functions.fields import (
-    Field,
     array,
     elements,
     flag,
     instant,
     integer,
     otherwise,
-    shred,
     text,
     unnest,
 )
 from estatehub.operators.joins import lookup
 from estatehub.operators.ranking import best_per_key
-from estatehub.sources.webhooks import TOMBSTONE
+from estatehub.sources.webhooks import TOMBSTONE, fields_by
 
 PARTY = {
     "email": text("email"),
@@ -69,19 +65,18 @@ LEASE = {
 }
 
 
-def _live(webhooks: DataFrame, key: str, layout: Mapping[str, Field]) -> DataFrame:
-    typed = shred(webhooks.selectExpr(f"entity_key AS {key}", "document"), "document", layout)
-    return typed.where("NOT is_deleted").drop("is_deleted")
+def _live(webhooks: DataFrame, key: str) -> DataFrame:
+    return fields_by(webhooks, key).where("NOT is_deleted").drop("is_deleted")
 
 
 def live_envelopes(webhooks: DataFrame) -> DataFrame:
     """Typed signing envelopes that are not deleted."""
-    return _live(webhooks, "envelope_id", ENVELOPE)
+    return _live(webhooks, "envelope_id")
 
 
 def live_crm_documents(webhooks: DataFrame) -> DataFrame:
     """Typed CRM documents that are not deleted."""
-    return _live(webhooks, "document_id", CRM_DOCUMENT)
+    return _live(webhooks, "document_id")
 
 
 def enveloped(envelopes: DataFrame) -> DataFrame:
@@ -137,7 +132,7 @@ def lease_per_signing_key(webhooks: DataFrame) -> DataFrame:
         replace(envelope_path, '/envelopes/', '')
         || replace(document_path, '/api' || envelope_path || '/documents/', '') AS signing_key
     """
-    signed = shred(webhooks, "document", LEASE).where("document_path != ''")
+    signed = webhooks.where("document_path != ''")
     return signed.groupBy(F.expr(signing_key)).agg(F.max("entity_key").alias("lease_id"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from estatehub.functions.fields import Field, flag, instant, integer, number, record, shred, text
 from estatehub.functions.text import first_quoted
 from estatehub.operators.joins import lookup, merge_sources
+from estatehub.sources.webhooks import fields_by
 
 PROJECT = {
     "name": text("name"),
@@ -41,8 +42,7 @@ def _poll_over_webhook(
     polled: DataFrame, webhooks: DataFrame, key: str, layout: Mapping[str, Field]
 ) -> DataFrame:
     from_poll = shred(polled.selectExpr(f"record_id AS {key}", "record"), "record", layout)
-    pushed = shred(webhooks.selectExpr(f"entity_key AS {key}", "document"), "document", layout)
-    return merge_sources(key, {"poller": from_poll, "webhook": pushed})
+    return merge_sources(key, {"poller": from_poll, "webhook": fields_by(webhooks, key)})
 
 
 def merged_projects(polled: DataFrame, webhooks: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from estatehub.functions.fields import (
 from estatehub.functions.times import or_epoch
 from estatehub.operators.joins import merge_sources, union_tagged
 from estatehub.operators.ranking import best_per_key
-from estatehub.sources.webhooks import TOMBSTONE
+from estatehub.sources.webhooks import TOMBSTONE, fields_by
 
 # The level of a message that tenants must never see.
 INTERNAL = "Internal"
@@ -78,8 +78,7 @@ PORTAL_CATEGORY = {
 
 def live_tickets(webhooks: DataFrame) -> DataFrame:
     """Typed tickets that are not deleted, each with its array of ``messages``."""
-    tickets = shred(webhooks.selectExpr("entity_key AS ticket_id", "document"), "document", TICKET)
-    return tickets.where("NOT is_deleted").drop("is_deleted")
+    return fields_by(webhooks, "ticket_id").where("NOT is_deleted").drop("is_deleted")
 
 
 def embedded_messages(tickets: DataFrame) -> DataFrame:
@@ -93,8 +92,7 @@ def embedded_messages(tickets: DataFrame) -> DataFrame:
 
 def message_updates(webhooks: DataFrame) -> DataFrame:
     """Typed messages that were pushed on their own, tombstones included."""
-    updates = webhooks.selectExpr("entity_key AS message_id", "document")
-    return shred(updates, "document", MESSAGE_UPDATE)
+    return fields_by(webhooks, "message_id")
 
 
 def visible_messages(embedded: DataFrame, updates: DataFrame) -> DataFrame:

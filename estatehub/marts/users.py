@@ -11,7 +11,7 @@ from estatehub.functions.text import is_email
 from estatehub.functions.times import or_epoch
 from estatehub.operators.joins import lookup, merge_sources
 from estatehub.operators.ranking import best_per_key
-from estatehub.sources.webhooks import TOMBSTONE
+from estatehub.sources.webhooks import TOMBSTONE, fields_by
 
 # CRM interests that grant access: to the managers' dashboard, the tenant portal and lease signing.
 DASHBOARD_INTEREST = "Forvalterdashboard"
@@ -47,8 +47,10 @@ INTEREST = {
 }
 
 FULL_NAME = "coalesce(full_name, first_name || ' ' || last_name)"
+BOTH_NAMES = "trim(concat_ws(' ', first_name, last_name))"
 
 _SHARED = ("nullif(contact_id, 0) AS contact_id", "email", "first_name", "last_name", "registered")
+_PUSHED = (*_SHARED, "full_name", "retired", "is_deleted", "interests")
 
 
 def has_interest(word: str) -> str:
@@ -58,8 +60,7 @@ def has_interest(word: str) -> str:
 
 def pushed_users(webhooks: DataFrame) -> DataFrame:
     """Typed user webhooks. Tombstones stay, because destinations must learn to lock the login."""
-    users = webhooks.selectExpr("entity_key AS person_id", "document")
-    return shred(users, "document", PUSHED_USER)
+    return fields_by(webhooks, "person_id")
 
 
 def interests(polled: DataFrame) -> DataFrame:
@@ -68,22 +69,28 @@ def interests(polled: DataFrame) -> DataFrame:
 
 
 def merged_users(pushed: DataFrame, polled: DataFrame) -> DataFrame:
-    """One row per person that either channel knows, the webhook winning field by field."""
-    from_webhook = pushed.where("person_id > 0").selectExpr(
+    """One row per person that either channel knows, the webhook winning field by field.
+
+    The CRM pushes id 0 for a person that it has not numbered yet. Such a webhook makes no row and
+    wins no field, but its company is still passed on in ``pushed_contact_id``.
+    """
+    from_webhook = pushed.selectExpr(
         "person_id",
-        *_SHARED,
-        "full_name",
-        "retired",
-        "is_deleted",
-        "interests",
+        f"IF(person_id > 0, struct({', '.join(_PUSHED)}), NULL) AS stated",
         "contact_id AS pushed_contact_id",
-    )
+    ).select("person_id", "stated.*", "pushed_contact_id")
     numbered = shred(polled, "record", POLLED_USER).withColumn(
         "person_id", integer_key("person", DIGITS_PATTERN)
     )
     first = best_per_key(numbered.where("person_id IS NOT NULL"), ["person_id"], "record_id")
     from_poll = first.selectExpr("person_id", *_SHARED, "false AS retired", "false AS is_deleted")
-    merged = merge_sources("person_id", {"webhook": from_webhook, "poller": from_poll})
+    sides = {"webhook": from_webhook, "poller": from_poll.withColumn("is_polled", F.lit(True))}
+    merged = (
+        merge_sources("person_id", sides)
+        .where("person_id > 0 OR is_polled")
+        .withColumn("source", F.expr("IF(person_id > 0, source, 'poller')"))
+        .drop("is_polled")
+    )
     return merged.withColumns({"user_key": F.lower("email"), "registered": or_epoch("registered")})
 
 
@@ -138,6 +145,8 @@ def internal_users(pushed: DataFrame, live_contacts: DataFrame, employees: DataF
             "is_employee",
             "coalesce(person_id, 0) AS person_id",
             f"IF(is_employee, erp_name, {FULL_NAME}) AS name",
+            "first_name",
+            "last_name",
         )
     )
 
@@ -156,4 +165,6 @@ def leasing_users(pushed: DataFrame, contacts: DataFrame) -> DataFrame:
         "retired OR is_deleted AS deleted",
         f"{has_interest(PORTAL_INTEREST)} AS has_portal_interest",
         f"{has_interest(CONTRACT_INTEREST)} AS is_contract_responsible",
+        f"{BOTH_NAMES} AS name",
+        "updated",
     )

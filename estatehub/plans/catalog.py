@@ -76,24 +76,6 @@ OTHER_FEEDS = (
 )
 FEEDS = {feed.name: feed for feed in (*MAIN_FEEDS, *OTHER_FEEDS)}
 
-# The entities of `Hub` that several feeds read, and that a run of many feeds therefore stores.
-SHARED_ENTITIES = (
-    "pushed_contacts",
-    "contacts",
-    "erp_customers",
-    "customers",
-    "pushed_users",
-    "users",
-    "projects",
-    "bureau_companies",
-    "screenings",
-    "vendor_assessments",
-    "properties",
-    "tickets",
-    "ticket_messages",
-    "envelopes",
-)
-
 
 def select(names: Sequence[str] | None) -> list[Feed]:
     """The named feeds, or all of them."""

@@ -18,14 +18,21 @@ ROW_ID = "#id"
 
 @dataclass(frozen=True)
 class Feed:
+    """`extras` are columns that `build` adds only for the views of some destinations."""
+
     name: str
     key: Sequence[str]
     build: Callable[[Hub], DataFrame]
     destinations: Sequence[Destination]
+    extras: Sequence[str] = ()
+
+    def rows(self, hub: Hub) -> DataFrame:
+        """The feed's rows, without writing anything."""
+        return self.build(hub).drop(*self.extras)
 
     def preview(self, hub: Hub) -> DataFrame:
         """The rows that the feed would send, with their key as text in `ROW_ID`."""
-        return self.build(hub).select(joined(*self.key, separator=":").alias(ROW_ID), "*")
+        return self.rows(hub).select(joined(*self.key, separator=":").alias(ROW_ID), "*")
 
     def publish(self, hub: Hub) -> DataFrame:
         """Bring every destination that is not paused up to date, and return the stored rows.
@@ -46,4 +53,4 @@ class Feed:
         rows = stored.read()
         tasks += [functools.partial(d.deliver, hub, rows) for d in waiting if d is not takes_all]
         concurrently(hub.spark, tasks)
-        return rows
+        return rows.drop(*self.extras)

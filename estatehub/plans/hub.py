@@ -13,10 +13,29 @@ from pyspark.sql import functions as F
 from estatehub.marts import buildings, credit, customers, documents, sales, tickets, users, vendors
 from estatehub.settings import Settings
 from estatehub.sources import cdc, lookups, polled, snapshots, webhooks
+from estatehub.sources.webhooks import Layout
 from estatehub.workspace import Workspace
 
 T = TypeVar("T")
 
+# The entities of `Hub` that several feeds read, and that a run of many feeds therefore stores.
+SHARED_ENTITIES = (
+    "pushed_contacts",
+    "contacts",
+    "erp_customers",
+    "customers",
+    "pushed_users",
+    "users",
+    "projects",
+    "bureau_companies",
+    "screenings",
+    "vendor_assessments",
+    "properties",
+    "tickets",
+    "ticket_messages",
+    "envelopes",
+)
+
 
 def entity(build: Callable[[Hub], DataFrame]) -> property:
     """A DataFrame that is planned once per hub, and stored first if the hub is to keep it."""
@@ -72,10 +91,12 @@ class Hub(Workspace):
 
     # Sources
 
-    def webhooks(self, topic: str) -> DataFrame:
-        """The current webhook per ``entity_key``, tombstones included."""
-        events = self.inputs.table("webhook_events")
-        return webhooks.current(events, self.settings.webhook_secret, topic)
+    def webhook_events(self) -> DataFrame:
+        return self.inputs.table("webhook_events")
+
+    def webhooks(self, topic: str, layout: Layout = None) -> DataFrame:
+        """The current webhook per ``entity_key``, tombstones too, with the fields of `layout`."""
+        return webhooks.current(self.webhook_events(), self.settings.webhook_secret, topic, layout)
 
     def polled_together(self, *names: str) -> DataFrame:
         """``entity``, ``record_id`` and JSON ``record`` of several polled entities."""
@@ -105,7 +126,7 @@ class Hub(Workspace):
 
     @entity
     def pushed_contacts(self) -> DataFrame:
-        return customers.pushed_contacts(self.webhooks("contact"))
+        return customers.pushed_contacts(self.webhooks("contact", customers.PUSHED_CONTACT))
 
     @entity
     def live_contacts(self) -> DataFrame:
@@ -136,7 +157,7 @@ class Hub(Workspace):
 
     @entity
     def pushed_users(self) -> DataFrame:
-        return users.pushed_users(self.webhooks("user"))
+        return users.pushed_users(self.webhooks("user", users.PUSHED_USER))
 
     @entity
     def interests(self) -> DataFrame:
@@ -155,21 +176,23 @@ class Hub(Workspace):
 
     @entity
     def projects(self) -> DataFrame:
-        return sales.merged_projects(self.polled("project"), self.webhooks("project"))
+        pushed = self.webhooks("project", sales.PROJECT)
+        return sales.merged_projects(self.polled("project"), pushed)
 
     @entity
     def sales(self) -> DataFrame:
-        return sales.merged_sales(self.polled("sale"), self.webhooks("sale"), self.projects)
+        pushed = self.webhooks("sale", sales.SALE)
+        return sales.merged_sales(self.polled("sale"), pushed, self.projects)
 
     # Credit and vendors
 
     @entity
     def bureau_companies(self) -> DataFrame:
-        return credit.companies(self.webhooks("bureau"))
+        return credit.companies(self.webhooks("bureau", credit.BUREAU_RECORD))
 
     @entity
     def screenings(self) -> DataFrame:
-        return credit.screenings(self.webhooks("sanctions"))
+        return credit.screenings(self.webhooks("sanctions", credit.SCREENING))
 
     @entity
     def credit_assessments(self) -> DataFrame:
@@ -224,11 +247,11 @@ class Hub(Workspace):
 
     @entity
     def tickets(self) -> DataFrame:
-        return tickets.live_tickets(self.webhooks("ticket"))
+        return tickets.live_tickets(self.webhooks("ticket", tickets.TICKET))
 
     @entity
     def ticket_messages(self) -> DataFrame:
-        updates = tickets.message_updates(self.webhooks("ticket_message"))
+        updates = tickets.message_updates(self.webhooks("ticket_message", tickets.MESSAGE_UPDATE))
         return tickets.visible_messages(tickets.embedded_messages(self.tickets), updates)
 
     @entity
@@ -240,12 +263,16 @@ class Hub(Workspace):
 
     @entity
     def envelopes(self) -> DataFrame:
-        return documents.live_envelopes(self.webhooks("envelope"))
+        return documents.live_envelopes(self.webhooks("envelope", documents.ENVELOPE))
+
+    @entity
+    def crm_documents(self) -> DataFrame:
+        return documents.live_crm_documents(self.webhooks("document", documents.CRM_DOCUMENT))
 
     @entity
     def documents(self) -> DataFrame:
         return documents.merged_documents(
-            documents.live_crm_documents(self.webhooks("document")),
+            self.crm_documents,
             documents.enveloped(self.envelopes),
-            documents.lease_per_signing_key(self.webhooks("lease")),
+            documents.lease_per_signing_key(self.webhooks("lease", documents.LEASE)),
         )

@@ -2,84 +2,20 @@
 
 from __future__ import annotations
 
-import dataclasses
 import functools
-import hashlib
 from collections.abc import Sequence
-from importlib import resources
-from importlib.resources.abc import Traversable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from estatehub.feeds import billing, users
+from estatehub.operators.joins import union_tagged
 from estatehub.plans import catalog
 from estatehub.plans.hub import Hub
+from estatehub.plans.staged import StagedHub, open_hub
 from estatehub.quality.compare import row_counts
 from estatehub.session import concurrently
 from estatehub.settings import Settings
-from estatehub.sources import cdc, legacy, snapshots, webhooks
-from estatehub.sources.inputs import SCHEMAS
-from estatehub.storage.folders import Folder
-from estatehub.storage.tables import TableGroup, is_table_file
-from estatehub.streaming.ingest import stage_webhooks, stage_workflow
-
-
-def _code_digest(folder: Traversable) -> str:
-    """A digest of all Python source below a folder."""
-    digest = hashlib.sha256()
-    for entry in sorted(folder.iterdir(), key=lambda entry: entry.name):
-        if entry.name.endswith(".py"):
-            digest.update(entry.read_bytes())
-        elif entry.is_dir() and not entry.name.startswith("_"):
-            digest.update(_code_digest(entry).encode())
-    return digest.hexdigest()
-
-
-class StagedHub(Hub):
-    """A hub whose entities read staging tables, each brought up to date on first use.
-
-    A mixed input is then scanned once instead of once per topic or entity, and of the logs only
-    what has landed since the last run.
-    """
-
-    def fingerprint(self, rows: DataFrame) -> str:
-        """Covers all that a result depends on: the code, the as-of day and the files it reads.
-
-        The files of a stored table never change, so their names suffice. Others can.
-        """
-        parts = [self.once("code", lambda: _code_digest(resources.files("estatehub")))]
-        parts.append(self.settings.as_of)
-        for path in sorted(map(unquote, rows.inputFiles())):
-            modified_at = None if is_table_file(path) else Folder(self.spark, path).modified_at()
-            parts.append((path, modified_at))
-        return hashlib.sha256(repr(parts).encode()).hexdigest()
-
-    def webhooks(self, topic: str) -> DataFrame:
-        topics = self.once("staged webhooks", lambda: stage_webhooks(self))
-        staged = topics.table(topic).read(webhooks.STAGED_SCHEMA)
-        if (backfill := legacy.payload_tables(self).table(topic)).exists:
-            inherited = backfill.read().join(staged, "entity_key", "left_anti")
-            inherited = inherited.selectExpr("dataset AS topic", "entity_key", "payload")
-            staged = staged.unionByName(inherited, allowMissingColumns=True)
-        return webhooks.from_staging(staged, topic)
-
-    def polled_together(self, *names: str) -> DataFrame:
-        entities = self.once("staged polls", self._stage_polled)
-        tables = (entities.table(name).read(SCHEMAS["polled_entities"]) for name in names)
-        return functools.reduce(DataFrame.unionByName, tables)
-
-    def snapshot(self, poll: snapshots.Poll) -> DataFrame:
-        return self.once(poll.name, lambda: snapshots.sync(self, poll))
-
-    def workflow(self, source_table: str) -> DataFrame:
-        mirrors = self.once("staged workflow", lambda: stage_workflow(self))
-        return cdc.present(mirrors.table(source_table).read(cdc.LAST_CHANGE_SCHEMA))
-
-    def _stage_polled(self) -> TableGroup:
-        entities = self.store.tables("staging/polled", by="entity", key=["record_id"])
-        landed = self.inputs.table("polled_entities")
-        entities.replace(landed, self.fingerprint(landed))
-        return entities
 
 
 def hub_refresh(
@@ -96,13 +32,35 @@ def hub_refresh(
     destinations as they were.
     """
     chosen = catalog.MAIN_FEEDS if feeds is None else catalog.select(feeds)
-    until_caught_up = dataclasses.replace(settings or Settings(), trigger_interval=None)
-    hub = StagedHub(spark, input_dir, until_caught_up, keep=catalog.SHARED_ENTITIES)
+    hub = StagedHub(spark, input_dir, settings)
     stored = concurrently(spark, (functools.partial(feed.publish, hub) for feed in chosen))
     by_name = {feed.name: rows for feed, rows in zip(chosen, stored, strict=True)}
     return row_counts(by_name, "row_count").withColumnRenamed("dataset", "feed")
 
 
+def destination_tables(
+    spark: SparkSession, input_dir: str, settings: Settings | None = None
+) -> DataFrame:
+    """Publish invoices and internal users, and read back each table with the columns it has."""
+    hub = open_hub(spark, input_dir, settings)
+    feeds = (billing.ELECTRONIC_INVOICES, users.INTERNAL_USERS)
+    concurrently(spark, (functools.partial(feed.publish, hub) for feed in feeds))
+    tables = {
+        "manager_invoices": (billing.ELECTRONIC_INVOICES, billing.MANAGER_INVOICES),
+        "portal_invoices": (billing.ELECTRONIC_INVOICES, billing.PORTAL_INVOICES),
+        "manager_users": (users.INTERNAL_USERS, users.MANAGER_USERS),
+        "app_users": (users.INTERNAL_USERS, users.APP_USERS),
+    }
+    stored = {}
+    for name, (feed, table) in tables.items():
+        state = table.state(hub.store)
+        rows = state.read() if state.exists else table.view(feed.build(hub)).limit(0)
+        stored[name] = rows.withColumn("stored_columns", F.lit(sorted(rows.columns)))
+    return union_tagged("destination", stored).selectExpr(
+        "destination", "id", "stored_columns", "* EXCEPT (destination, id, stored_columns)"
+    )
+
+
 def feed_preview(
     spark: SparkSession,
     input_dir: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from estatehub.plans import catalog
 from estatehub.plans.feed import ROW_ID, Feed
-from estatehub.plans.hub import Hub
+from estatehub.plans.hub import SHARED_ENTITIES, Hub
 from estatehub.quality import compare
 from estatehub.session import concurrently
 from estatehub.settings import Settings
@@ -95,5 +95,5 @@ def golden_output_check(
 ) -> DataFrame:
     """`check` some feeds, or all, against `expected_dir`, by default ``expected`` in the input."""
     chosen = catalog.select(feeds)
-    hub = Hub(spark, input_dir, settings, reuse=catalog.SHARED_ENTITIES)
+    hub = Hub(spark, input_dir, settings, reuse=SHARED_ENTITIES)
     return check(hub, chosen, expected_dir or (hub.inputs.folder / "expected").path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from estatehub.marts import buildings, credit, documents, vendors
 from estatehub.marts.users import FULL_NAME
-from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sources.lookups import ENERGY_THRESHOLDS, VENDOR_CLASSES
 
@@ -16,7 +16,7 @@ def crm_contacts(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Typed CRM contacts from their current webhooks, without the deleted ones."""
-    return Hub(spark, input_dir, settings).live_contacts.select(
+    return open_hub(spark, input_dir, settings).live_contacts.select(
         "contact_id",
         "name",
         "name_department",
@@ -36,27 +36,27 @@ def crm_users(spark: SparkSession, input_dir: str, settings: Settings | None = N
 
     A missing full name is put together from the first and last name, if there are both.
     """
-    users = Hub(spark, input_dir, settings).pushed_users.drop("interests")
+    users = open_hub(spark, input_dir, settings).pushed_users.drop("interests")
     return users.withColumn("full_name", F.expr(FULL_NAME))
 
 
 def crm_tickets(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
     """Typed CRM tickets from their current webhooks in either casing, without the deleted ones."""
-    return Hub(spark, input_dir, settings).tickets.drop("messages")
+    return open_hub(spark, input_dir, settings).tickets.drop("messages")
 
 
 def crm_documents(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Typed CRM documents from their current webhooks, without the deleted ones."""
-    return documents.live_crm_documents(Hub(spark, input_dir, settings).webhooks("document"))
+    return open_hub(spark, input_dir, settings).crm_documents
 
 
 def global_customer(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Merge CRM contacts with ERP customers, and store the result for the feeds that share it."""
-    return Hub(spark, input_dir, settings, keep=["customers"]).customers.select(
+    return open_hub(spark, input_dir, settings, keep=["customers"]).customers.select(
         "contact_id",
         "kundenummer",
         "name_department",
@@ -78,7 +78,7 @@ def global_customer(
 
 def global_user(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
     """Merge pushed and polled CRM users, and store the result for the feeds that share it."""
-    return Hub(spark, input_dir, settings, keep=["users"]).users.select(
+    return open_hub(spark, input_dir, settings, keep=["users"]).users.select(
         "person_id",
         "source",
         "contact_id",
@@ -96,43 +96,43 @@ def global_user(spark: SparkSession, input_dir: str, settings: Settings | None =
 
 def global_sale(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
     """Polled and pushed CRM sales merged, with their project's name filled in."""
-    return Hub(spark, input_dir, settings).sales
+    return open_hub(spark, input_dir, settings).sales
 
 
 def bureau_companies(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Typed company facts from credit-bureau payloads of either API generation."""
-    return Hub(spark, input_dir, settings).bureau_companies
+    return open_hub(spark, input_dir, settings).bureau_companies
 
 
 def sanction_screenings(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Typed sanctions screenings, each with a verdict of true, false or unknown."""
-    return Hub(spark, input_dir, settings).screenings
+    return open_hub(spark, input_dir, settings).screenings
 
 
 def global_credit_profile(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Every contact linked to bureau records by org number, and those to screenings by DUNS."""
-    hub = Hub(spark, input_dir, settings)
-    return credit.profiles(hub.live_contacts, hub.bureau_companies, hub.screenings)
+    hub = open_hub(spark, input_dir, settings)
+    return credit.profiles(hub.live_contacts, hub.bureau_companies, hub.screenings, hub.scratch)
 
 
 def crm_vendor_contacts(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """The vendors among the CRM's contacts, with their numbered custom fields decoded."""
-    return Hub(spark, input_dir, settings).vendor_contacts.drop("orgnr", "email", "stop")
+    return open_hub(spark, input_dir, settings).vendor_contacts.drop("orgnr", "email", "stop")
 
 
 def global_vendor(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Every ERP vendor with all the CRM contacts that claim its number."""
-    hub = Hub(spark, input_dir, settings)
+    hub = open_hub(spark, input_dir, settings)
     return vendors.vendors_with_contacts(hub.erp_vendors, hub.vendor_contacts)
 
 
@@ -140,7 +140,7 @@ def vendor_desired_state(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """How each vendor should look in the facilities system: active unless a source objects."""
-    hub = Hub(spark, input_dir, settings, keep=[VENDOR_CLASSES.name])
+    hub = open_hub(spark, input_dir, settings, keep=[VENDOR_CLASSES.name])
     return hub.desired_vendors.drop(*vendors.MESSAGE_DETAILS)
 
 
@@ -148,21 +148,21 @@ def building_area_totals(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Total, rented and vacant area per building."""
-    return buildings.area_totals(Hub(spark, input_dir, settings).areas)
+    return buildings.area_totals(open_hub(spark, input_dir, settings).areas)
 
 
 def building_energy_grades(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Each facility's energy grade by the threshold lookup, and its heating class."""
-    return Hub(spark, input_dir, settings, keep=[ENERGY_THRESHOLDS.name]).energy_grades
+    return open_hub(spark, input_dir, settings, keep=[ENERGY_THRESHOLDS.name]).energy_grades
 
 
 def global_property(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Merge all that is known of each building, and store it for the feeds that share it."""
-    return Hub(spark, input_dir, settings, keep=["properties"]).properties.select(
+    return open_hub(spark, input_dir, settings, keep=["properties"]).properties.select(
         "building_id",
         "has_department",
         "department_name",
@@ -184,14 +184,14 @@ def envelope_documents(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """One row per document of a live signing envelope, with its latest signature."""
-    return documents.enveloped(Hub(spark, input_dir, settings).envelopes)
+    return documents.enveloped(open_hub(spark, input_dir, settings).envelopes)
 
 
 def global_document(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """CRM documents matched with their e-signed copies and their leases."""
-    return Hub(spark, input_dir, settings).documents.select(
+    return open_hub(spark, input_dir, settings).documents.select(
         "document_id",
         "signing_key",
         "envelope_id",

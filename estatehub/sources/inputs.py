@@ -6,7 +6,7 @@ are added. Schemas are declared, so nothing is inferred and extra columns are ne
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +25,7 @@ SCHEMAS = {
         seq bigint, received_at timestamp, topic string, entity_key string, signature string,
         payload string
     """,
+    "webhook_bodies": "seq bigint, topic string, signature string, body string",
     "polled_entities": "record_id string, entity string, record string",
     "code_lists": "code string, list_name string, record string",
     "poll_responses": """
@@ -83,6 +84,7 @@ class Inputs:
         self.folder = Folder(spark, input_dir)
         self._elsewhere = {name: Folder(spark, path) for name, path in elsewhere.items()}
         self._opened: dict[str, DataFrame] = {}
+        self.before_opening: Callable[[Folder], object] = lambda location: None
 
     def require(self, name: str) -> Folder:
         """The location of an input, which must hold something."""
@@ -94,7 +96,9 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """The input as it stood when this run first asked for it."""
         if name not in self._opened:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._prepare(name).path)
+            location = self._prepare(name)
+            self.before_opening(location)
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(location.path)
             self._opened.setdefault(name, rows)
         return self._opened[name]
 

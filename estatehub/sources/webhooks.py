@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.functions import documents
-from estatehub.functions.fields import Node, flag, json_text, otherwise, parsed, shred, text
+from estatehub.functions.fields import Field, Node, flag, json_text, otherwise, parsed, shred, text
 from estatehub.functions.keys import ID_PATTERN
 from estatehub.operators.ranking import best_per_key
 from estatehub.settings import Settings
@@ -32,16 +33,24 @@ STAGED_SCHEMA = """
 """
 REJECTION_COLUMNS = ("seq", "topic", "entity_key", "received_at", "reason")
 
+Layout = Mapping[str, Field] | None
+
 _DOCUMENT = Node("document", documents.FRAMED_ROOT)
 
 
-def from_envelopes(requests: DataFrame, topic: str, key_field: str) -> DataFrame:
-    """Requests whose ``body`` is ``{"<key_field>": …, "payload": …}``, in the columns of the log.
+def from_envelopes(requests: DataFrame, key_names: Mapping[str, str]) -> DataFrame:
+    """Requests whose ``body`` is ``{"<key name>": …, "payload": …}``, in the columns of the log.
 
-    This is for listeners that land bodies as they come. It works on batches and streams alike.
+    A topic without a key name uses ``id``. ``is_readable`` says whether the body is one object.
     """
-    layout = {"entity_key": text(key_field), "payload": json_text("payload")}
-    return shred(requests.withColumn("topic", F.lit(topic)), "body", layout)
+
+    def key(body: Node) -> str:
+        named = (f"WHEN {topic!r} THEN {text(name)(body)}" for topic, name in key_names.items())
+        plain = text("id")(body)
+        return f"CASE topic {' '.join(named)} ELSE {plain} END" if key_names else plain
+
+    layout = {"entity_key": key, "payload": json_text("payload"), "is_readable": Node.is_object}
+    return shred(requests, "body", layout)
 
 
 def _with_document(requests: DataFrame) -> DataFrame:
@@ -51,14 +60,15 @@ def _with_document(requests: DataFrame) -> DataFrame:
     return parsed(requests, content, "document")
 
 
-def screened(events: DataFrame, secret: str) -> DataFrame:
+def screened(events: DataFrame, secret: str, id_topics: Collection[str] = ID_TOPICS) -> DataFrame:
     """The requests without their signature, and in ``reason`` why one is refused, if it is.
 
     Signatures are compared by digest, which keeps the secret out of plans and logs. The parsed
     ``document`` stays with the row, so that no later step has to parse the payload again.
     """
     digest = hashlib.sha256(secret.encode()).hexdigest()
-    good_key = f"IF(topic IN {ID_TOPICS}, entity_key RLIKE r'{ID_PATTERN}', entity_key != '')"
+    has_id = f"topic IN ({', '.join(map(repr, id_topics)) or 'NULL'})"
+    good_key = f"IF({has_id}, entity_key RLIKE r'{ID_PATTERN}', entity_key != '')"
     return _with_document(events).selectExpr(
         "* EXCEPT (signature)",
         f"""
@@ -74,15 +84,19 @@ def rejected(screened_events: DataFrame) -> DataFrame:
     return screened_events.where("reason IS NOT NULL").select(*REJECTION_COLUMNS).distinct()
 
 
-def last_arrivals(screened_events: DataFrame) -> DataFrame:
-    """The last accepted request per topic and key, and each refused one once, without payload."""
-    refused_stay_apart = F.expr("IF(reason IS NULL, NULL, seq)")
-    storable = screened_events.selectExpr(
+def storable(screened_events: DataFrame) -> DataFrame:
+    """The requests with ``is_deleted`` instead of their document, and no payload if refused."""
+    return screened_events.selectExpr(
         "* EXCEPT (payload, document)",
         "IF(reason IS NULL, payload, NULL) AS payload",
         f"{TOMBSTONE(_DOCUMENT)} AS is_deleted",
     )
-    return best_per_key(storable, ["entity_key", "topic", refused_stay_apart], F.desc("seq"))
+
+
+def last_arrivals(requests: DataFrame) -> DataFrame:
+    """Of `storable` requests, the last accepted per topic and key, and each refused one once."""
+    refused_stay_apart = F.expr("IF(reason IS NULL, NULL, seq)")
+    return best_per_key(requests, ["entity_key", "topic", refused_stay_apart], F.desc("seq"))
 
 
 def _of_topic(requests: DataFrame, topic: str) -> DataFrame:
@@ -90,25 +104,31 @@ def _of_topic(requests: DataFrame, topic: str) -> DataFrame:
     return requests.where(F.col("topic") == topic).withColumn("topic", F.lit(topic))
 
 
-def _with_typed_key(requests: DataFrame, topic: str) -> DataFrame:
+def _typed(requests: DataFrame, topic: str, layout: Layout) -> DataFrame:
     key = "try_cast(entity_key AS BIGINT)" if topic in ID_TOPICS else "entity_key"
-    return requests.selectExpr(f"{key} AS entity_key", "seq", "received_at", "payload", "document")
+    keyed = requests.selectExpr(f"{key} AS entity_key", "seq", "received_at", "payload", "document")
+    return shred(keyed, "document", layout or {})
 
 
-def from_staging(staged: DataFrame, topic: str) -> DataFrame:
+def from_staging(staged: DataFrame, topic: str, layout: Layout = None) -> DataFrame:
     """A topic's staging table in the same columns as `current`."""
-    return _with_typed_key(_with_document(_of_topic(staged, topic)), topic)
+    return _typed(_with_document(_of_topic(staged, topic)), topic, layout)
 
 
-def versions(events: DataFrame, secret: str, topic: str) -> DataFrame:
-    """Every accepted webhook of a topic, with a typed ``entity_key`` and its ``document``."""
+def versions(events: DataFrame, secret: str, topic: str, layout: Layout = None) -> DataFrame:
+    """Every accepted webhook of a topic, with a typed ``entity_key`` and the fields of `layout`."""
     requests = screened(_of_topic(events, topic), secret)
-    return _with_typed_key(requests.where("reason IS NULL"), topic)
+    return _typed(requests.where("reason IS NULL"), topic, layout)
+
+
+def current(events: DataFrame, secret: str, topic: str, layout: Layout = None) -> DataFrame:
+    """The last of the `versions` of each entity. Only the fields that are used get shuffled."""
+    return best_per_key(versions(events, secret, topic, layout), ["entity_key"], F.desc("seq"))
 
 
-def current(events: DataFrame, secret: str, topic: str) -> DataFrame:
-    """The last of the `versions` of each entity."""
-    return best_per_key(versions(events, secret, topic), ["entity_key"], F.desc("seq"))
+def fields_by(webhooks: DataFrame, key: str) -> DataFrame:
+    """Typed webhooks as just their fields, with the entity's key under the name `key`."""
+    return webhooks.withColumnRenamed("entity_key", key).drop("seq", "received_at", "payload")
 
 
 def webhook_rejections(

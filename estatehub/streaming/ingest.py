@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from estatehub.marts.customers import pushed_contacts
+from estatehub.marts.customers import PUSHED_CONTACT, pushed_contacts
 from estatehub.operators.joins import with_key_in
 from estatehub.settings import Settings
 from estatehub.sources import cdc, webhooks
@@ -16,21 +16,28 @@ from estatehub.streaming.runner import for_each_batch, read_stream
 from estatehub.workspace import Workspace
 
 
-def stage_webhooks(run: Workspace) -> TableGroup:
-    """Work new requests into one table per topic, and refused ones into ``quarantine/webhooks``."""
-    topics = run.store.tables("staging/webhooks", by="topic", key=["entity_key"], sequence="seq")
+def webhook_tables(run: Workspace) -> TableGroup:
+    """The current request of each entity, in one table per topic."""
+    return run.store.tables("staging/webhooks", by="topic", key=["entity_key"], sequence="seq")
+
+
+def stage_requests(run: Workspace, requests: DataFrame) -> None:
+    """Add `storable` requests to their topic's table, or if refused to ``quarantine/webhooks``."""
+    topics = webhook_tables(run)
     quarantine = run.store.tables("quarantine/webhooks", by="topic", key=["seq"], sequence="seq")
+    rows = webhooks.last_arrivals(requests).selectExpr("*", "reason IS NULL AS accepted")
+    # Both kinds of request go out in one write, so the batch is read and parsed once.
+    with topics.landed(rows, "accepted") as landing:
+        topics.adopt(landing / "accepted=true", StructType.fromDDL(webhooks.STAGED_SCHEMA))
+        quarantine.adopt(landing / "accepted=false", webhooks.rejected(rows).schema)
 
-    def stage(batch: DataFrame, _number: int) -> None:
-        rows = webhooks.last_arrivals(batch).selectExpr("*", "reason IS NULL AS accepted")
-        # Both kinds of request go out in one write, so the batch is read and parsed once.
-        with topics.landed(rows, "accepted") as landing:
-            topics.adopt(landing / "accepted=true", StructType.fromDDL(webhooks.STAGED_SCHEMA))
-            quarantine.adopt(landing / "accepted=false", webhooks.rejected(rows).schema)
 
+def stage_webhooks(run: Workspace) -> TableGroup:
+    """`stage_requests` for all that is new in the log."""
     requests = webhooks.screened(read_stream(run, "webhook_events"), run.settings.webhook_secret)
-    for_each_batch(run, "webhooks", requests, stage)
-    return topics
+    storable = webhooks.storable(requests)
+    for_each_batch(run, "webhooks", storable, lambda batch, _number: stage_requests(run, batch))
+    return webhook_tables(run)
 
 
 def stage_workflow(run: Workspace) -> TableGroup:
@@ -90,7 +97,7 @@ def latest_by_event_time(
     events = read_stream(run, "webhook_events")
     # Structs compare field by field, and a null time is lower than any other.
     candidates = pushed_contacts(
-        webhooks.versions(events, run.settings.webhook_secret, "contact")
+        webhooks.versions(events, run.settings.webhook_secret, "contact", PUSHED_CONTACT)
     ).selectExpr(
         "contact_id",
         "struct(updated, seq, is_deleted, name_department, number) AS version",

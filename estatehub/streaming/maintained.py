@@ -2,17 +2,19 @@
 
 Each job stores an intermediate table whose key includes the destination's key. A row that moves
 then shows as a delete under its old key and an insert under its new one, so both get recomputed.
-The queries themselves are the batch feeds' own functions.
+The queries themselves are the batch feeds' own functions. State is bucketed by key, so whole rows
+are read only for the keys at hand. Following a link backwards still scans its two columns.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estatehub.feeds.customers import MANAGER_TABLE, number_holders, one_per_id
 from estatehub.feeds.workflow import PROCESS_TABLE, project_processes
-from estatehub.marts.customers import merged_contacts, pushed_contacts, pushed_side
+from estatehub.marts.customers import PUSHED_CONTACT, merged_contacts, pushed_contacts, pushed_side
 from estatehub.operators.joins import lookup, with_key_in
 from estatehub.operators.ranking import best_per_key
 from estatehub.plans.hub import Hub
@@ -27,6 +29,7 @@ from estatehub.workspace import Workspace
 OPEN_TASK_TOTALS = Table("projects", "open_task_totals", ["assignee"])
 
 _CLAIM = ("contact_id", "kundenummer")
+_LOG_LAYOUT = {"sequence": "lsn", "bucket_by": "id_"}
 
 
 def affected_numbers(arrived: DataFrame, polled: DataFrame, holders: DataFrame) -> DataFrame:
@@ -36,11 +39,10 @@ def affected_numbers(arrived: DataFrame, polled: DataFrame, holders: DataFrame)
     return claims.select("kundenummer").dropna().distinct()
 
 
-def contacts_with_number(numbers: DataFrame, pushed: DataFrame, polled: DataFrame) -> DataFrame:
-    """The merged contacts that have one of the numbers, without merging all the others."""
+def claimants(numbers: DataFrame, pushed: DataFrame, polled: DataFrame) -> DataFrame:
+    """The ids of the contacts that state one of the numbers through either channel."""
     claims = pushed.select(*_CLAIM).union(polled.select(*_CLAIM))
-    ids = with_key_in(claims, numbers).select("contact_id")
-    return with_key_in(merged_contacts(with_key_in(pushed, ids), with_key_in(polled, ids)), numbers)
+    return with_key_in(claims, numbers).select("contact_id")
 
 
 def customer_feed_maintained(
@@ -54,10 +56,12 @@ def customer_feed_maintained(
     """
     hub = Hub(spark, input_dir, settings, reuse=["polled_contacts", "erp_customers"])
     events = read_stream(hub, "webhook_events")
-    versions = webhooks.versions(events, hub.settings.webhook_secret, "contact")
+    versions = webhooks.versions(events, hub.settings.webhook_secret, "contact", PUSHED_CONTACT)
     polled, erp = concurrently(spark, [lambda: hub.polled_contacts, lambda: hub.erp_customers])
-    pushed = hub.store.table("state/customers/contacts", ["contact_id"], sequence="seq")
-    holders = hub.store.table("state/customers/holders", ["kundenummer", "id"])
+    pushed = hub.store.table(
+        "state/customers/contacts", ["contact_id"], sequence="seq", bucket_by="contact_id"
+    )
+    holders = hub.store.table("state/customers/holders", ["kundenummer", "id"], bucket_by="id")
 
     def typed(rows: DataFrame) -> DataFrame:
         return pushed_side(pushed_contacts(rows), "seq")
@@ -68,7 +72,9 @@ def customer_feed_maintained(
     def recompute_affected() -> None:
         with scratch_folder(spark) as scratch:
             numbers = scratch.keep(affected_numbers(pushed.last_added(), polled, holders.read()))
-            rivals = contacts_with_number(numbers, pushed.read(), polled)
+            ids = scratch.keep(claimants(numbers, pushed.read(), polled))
+            merged = merged_contacts(pushed.read_for(ids), with_key_in(polled, ids))
+            rivals = with_key_in(merged, numbers)
             holders.sync(number_holders(rivals, with_key_in(erp, numbers)), within=numbers)
 
     def absorb(batch: DataFrame, number: int) -> None:
@@ -93,7 +99,7 @@ def process_instance_feed(
 ) -> DataFrame:
     """Stream project workflows to the project app, withdrawing those that stop qualifying."""
     run = Workspace(spark, input_dir, settings)
-    processes = run.store.table("state/process_instances", ["id_"], sequence="lsn")
+    processes = run.store.table("state/process_instances", ["id_"], **_LOG_LAYOUT)
 
     def build(latest: DataFrame) -> DataFrame:
         return project_processes(cdc.present(latest))
@@ -130,24 +136,29 @@ def open_task_totals_maintained(
 ) -> DataFrame:
     """Keep the open tasks per assignee right under updates and deletes of tasks and processes."""
     run = Workspace(spark, input_dir, settings)
-    mirrors = run.store.tables("state/workload/log", by="source_table", key=["id_"], sequence="lsn")
-    opened = run.store.table("state/workload/open_tasks", ["id_", "assignee"])
+    mirrors = run.store.tables("state/workload/log", by="source_table", key=["id_"], **_LOG_LAYOUT)
+    opened = run.store.table("state/workload/open_tasks", ["id_", "assignee"], bucket_by="id_")
+
+    def current(name: str, ids: DataFrame | None = None) -> DataFrame:
+        table, schema = mirrors.table(name), StructType.fromDDL(cdc.LAST_CHANGE_SCHEMA)
+        return cdc.present(table.read(schema) if ids is None else table.read_for(ids, schema))
+
+    def recompute_affected(batch: DataFrame) -> None:
+        moved = batch.where("source_table = 'process'").selectExpr("id_ AS proc_inst_id_")
+        changed = batch.where("source_table = 'task'").select("id_")
+        affected = changed.union(with_key_in(current("task"), moved.distinct()).select("id_"))
+        with scratch_folder(spark) as scratch:
+            ids = scratch.keep(affected.distinct())
+            tasks = scratch.keep(current("task", ids))
+            processes = current("process", tasks.selectExpr("proc_inst_id_ AS id_").distinct())
+            opened.sync(open_tasks(tasks, processes), within=ids)
 
     def absorb(batch: DataFrame, _number: int) -> None:
         mirrors.upsert(cdc.last_changes(batch))
-        tasks, processes = (
-            cdc.present(mirrors.table(name).read(cdc.LAST_CHANGE_SCHEMA))
-            for name in ("task", "process")
-        )
-        if not opened.exists:
-            opened.sync(open_tasks(tasks, processes))
+        if opened.exists:
+            recompute_affected(batch)
         else:
-            moved = batch.where("source_table = 'process'").selectExpr("id_ AS proc_inst_id_")
-            changed = batch.where("source_table = 'task'").select("id_")
-            affected = changed.union(with_key_in(tasks, moved.distinct()).select("id_")).distinct()
-            with scratch_folder(spark) as scratch:
-                ids = scratch.keep(affected)
-                opened.sync(open_tasks(with_key_in(tasks, ids), processes), within=ids)
+            opened.sync(open_tasks(current("task"), current("process")))
         follow(run, OPEN_TASK_TOTALS, opened, totals_per_assignee)
 
     for_each_batch(run, "workload", read_stream(run, "workflow_changes"), absorb)

@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.feeds.documents import ENVELOPE_TABLE, envelope_states
-from estatehub.marts.documents import live_envelopes
-from estatehub.operators.joins import lookup, union_tagged
+from estatehub.functions.fields import json_text, shred
+from estatehub.marts.documents import ENVELOPE, live_envelopes
+from estatehub.operators.joins import lookup, union_tagged, without_key_in
 from estatehub.operators.ranking import best_per_key, with_previous
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import MESSAGE_SCHEMA, Topic
 from estatehub.sources import webhooks
 from estatehub.storage.folders import cached, scratch_folder
 from estatehub.storage.tables import CHANGE
-from estatehub.streaming.runner import follow, for_each_batch, read_stream
+from estatehub.streaming.runner import follow, for_each_batch, read_backlog, read_stream
 from estatehub.workspace import Workspace
 
 LEASE_TOPIC = Topic("leasing", "leases", ["entity_key"])
@@ -49,8 +50,8 @@ class EnvelopeStream:
 
     @staticmethod
     def _states(current: DataFrame) -> DataFrame:
-        as_webhooks = current.selectExpr("envelope_id AS entity_key", "payload AS document")
-        return envelope_states(live_envelopes(as_webhooks))
+        as_webhooks = current.selectExpr("envelope_id AS entity_key", "payload")
+        return envelope_states(live_envelopes(shred(as_webhooks, "payload", ENVELOPE)))
 
 
 def feed_pause_resume(
@@ -113,22 +114,22 @@ def lease_feed_without_backfill(
     """Send each change of a lease from `start` on, to a system that already has the earlier ones.
 
     Earlier webhooks only build the state: the digest of each lease's last payload. A webhook
-    whose JSON means the same as its predecessor's sends nothing, and neither does one that lands
-    after a newer one has been handled, since it would set the lease back. While the destination
-    is paused, the stream does not advance.
+    whose JSON means the same as its predecessor's sends nothing. All that has landed is put in
+    order first. A webhook that lands only after a newer one has gone out would set the lease
+    back, and goes to ``quarantine/late_leases``. A paused destination holds the stream up.
     """
     run = Workspace(spark, input_dir, settings)
     state = run.store.table("state/lease_digests", ["entity_key"], sequence="known_seq")
     topic = LEASE_TOPIC.log(run.store)
+    arrivals, late = run.store.log("logs/lease_arrivals"), run.store.log("quarantine/late_leases")
 
     def send(batch: DataFrame, number: int) -> None:
         with cached(batch.distinct()) as arrived, scratch_folder(spark) as scratch:
             last = best_per_key(arrived, ["entity_key"], F.desc("seq")).selectExpr(
                 "entity_key", "seq AS known_seq", "digest AS known_digest"
             )
-            unseen = lookup(arrived, state.read(last.schema), "entity_key").where(
-                "known_seq IS NULL OR seq > known_seq"
-            )
+            placed = lookup(arrived, state.read(last.schema), "entity_key")
+            unseen = placed.where("known_seq IS NULL OR seq > known_seq")
             messages = (
                 with_previous(unseen, ["entity_key"], "seq", "digest", "previous", scratch)
                 .where(F.col("received_at") >= start)
@@ -137,13 +138,18 @@ def lease_feed_without_backfill(
             )
             # Messages first: if the job stops in between, the replay finds them already there.
             topic.append(messages.sortWithinPartitions("key", "sequence"), number)
+            if state.exists:
+                replays = arrivals.overlapping("seq bigint", arrived, rising="seq")
+                overtaken = without_key_in(placed.where("seq < known_seq"), replays)
+                late.append(overtaken.select("seq", "entity_key", "payload"), number)
+            arrivals.append(arrived.select("seq"), number)
             state.upsert(last)
 
-    events = read_stream(run, "webhook_events")
-    leases = webhooks.versions(events, run.settings.webhook_secret, "lease")
+    events = read_backlog(run, "webhook_events")
+    # Parsed JSON is written with sorted names, no white space and uniform escapes.
+    leases = webhooks.versions(events, run.settings.webhook_secret, "lease", {"json": json_text()})
     if not LEASE_TOPIC.is_paused(run):
-        # A variant is written with sorted names, no white space and uniform escapes.
-        digested = leases.withColumn("digest", F.sha2(F.to_json("document"), 256)).drop("document")
+        digested = leases.withColumn("digest", F.sha2("json", 256)).drop("json")
         for_each_batch(run, "leases", digested, send)
     return topic.read(MESSAGE_SCHEMA).selectExpr(
         "sequence AS seq", "key AS entity_key", "value AS payload"

@@ -141,14 +141,16 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         pytest.fail(f"{len(extra)} extra: {extra[:2]}\n{len(missing)} missing: {missing[:2]}")
 
 
-def specified(name: str, input_dir: Path) -> pa.Table:
-    """What the SQL statement of a job gives for an input folder."""
+def specified(name: str, input_dir: Path, **filters: str) -> pa.Table:
+    """What the SQL statement of a job gives for an input folder, with `filters` by input name."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(input_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            if path.exists():
+                rows = f"FROM read_parquet('{files}') WHERE {filters.get(table, 'true')}"
+                database.execute(f"CREATE VIEW {table} AS {rows}")
         return pa.table(database.sql(specification.statement(name)))
 
 

@@ -9,8 +9,11 @@ from estatehub.operators.joins import attach_all, lookup
 from estatehub.operators.ranking import best_per_key
 from estatehub.plans import catalog
 from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
+from estatehub.reports import entities, search
 from estatehub.session import fit_shuffles
 from estatehub.settings import DEMO_SECRET, Settings
+from estatehub.storage.folders import Folder
 from estatehub.streaming.ingest import webhook_ingest
 from tests.support import spark_settings
 
@@ -26,6 +29,13 @@ def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows) -> set[str]:
+    mode = rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = rows._jdf.queryExecution().explainString(mode)
+    inputs = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", text)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 @pytest.fixture(scope="module")
 def hub(spark, data_dir):
     return Hub(spark, str(data_dir / "sf0.001"))
@@ -37,6 +47,7 @@ def test_no_feed_needs_python_a_broadcast_a_product_or_a_single_task(spark, hub)
             text = plan(feed.build(hub))
         assert not re.search("Python|Broadcast|Cartesian|SinglePartition", text), feed.name
         assert DEMO_SECRET not in text
+        assert "document" not in shuffled_columns(feed.build(hub)), feed.name
         # Every window is a ranking that is cut down before its shuffle.
         group_limits = re.findall("WindowGroupLimit .*Final", text)
         assert text.count("Window [") == len(group_limits), feed.name
@@ -57,6 +68,37 @@ def test_webhooks_are_filtered_at_the_scan_parsed_once_and_reduced_before_the_sh
     assert "userDefinedFields" not in text
 
 
+def test_only_used_fields_of_a_webhook_are_shuffled(hub):
+    shuffled = shuffled_columns(hub.live_contacts.select("contact_id", "name"))
+    assert shuffled == {"entity_key", "seq", "name", "is_deleted"}
+
+
+def test_credit_profiles_scan_each_topic_once_and_no_page_takes_one_task(spark, hub, monkeypatch):
+    plans, keep = [], Folder.keep
+    monkeypatch.setattr(Folder, "keep", lambda to, rows: plans.append(plan(rows)) or keep(to, rows))
+    plans.append(plan(entities.global_credit_profile(spark, hub.inputs.folder.path)))
+    assert "".join(plans).count("EqualTo(topic") == 3
+    plans.append(plan(search.page(hub, search.Search(offset=10**8, limit=10))))
+    assert not re.search("TakeOrdered|SinglePartition", "".join(plans))
+
+
+def test_with_a_store_a_single_feed_reads_the_stored_entities(spark, hub, tmp_path):
+    lasting = open_hub(spark, hub.inputs.folder.path, Settings(store_dir=str(tmp_path)))
+    files = catalog.FEEDS["portal_user_feed"].build(lasting).inputFiles()
+    assert files and all("/entities/users/" in path for path in files)
+
+
+def test_a_few_keys_read_little_of_a_bucketed_table(spark, site):
+    table = site.store.table("state/large", ["id"], bucket_by="id")
+    with spark_settings(spark, SKEW_SHOWS_EARLY):
+        table.replace(spark.range(400_000).selectExpr("id", "md5(string(id)) AS content"))
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        picked = table.read_for(spark.range(5, 7))
+        assert len(picked.collect()) == 2
+    scan = picked._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 40_000
+
+
 def test_a_log_that_is_partitioned_by_topic_is_pruned_and_can_be_streamed(spark, hub, tmp_path):
     landed = str(tmp_path / "by_topic")
     hub.inputs.table("webhook_events").write.partitionBy("topic").parquet(landed)

@@ -1,6 +1,7 @@
 """Feeds and their destinations across runs: replays, deletes, pauses, stops and missing input."""
 
 import json
+import os
 from datetime import date
 
 import pyarrow as pa
@@ -98,6 +99,19 @@ def test_a_refresh_recomputes_only_what_reads_a_changed_input(site):
     assert refresh(as_of=date(2026, 1, 1)) == {"envelopes", "projects"}
 
 
+def test_a_vanished_entity_is_emptied_and_the_others_are_not_committed_again(site):
+    site.poll("project", {1: {}})
+    site.poll("sale", {1: {"contactId": 1}})
+    assert values(site.run(hub_refresh, feeds=["sale_feeds"]), "row_count") == [2]
+    last = max((site.input_dir / "polled_entities.parquet").iterdir())
+    landed_at = last.stat().st_mtime
+    pq.write_table(pq.read_table(last).slice(0, 0), last)
+    os.utime(last, (landed_at, landed_at))
+    assert values(site.run(hub_refresh, feeds=["sale_feeds"]), "row_count") == [0]
+    assert site.stored("destinations/portal/sales").isEmpty()
+    assert site.store.table("staging/polled/table=project").version.number == 1
+
+
 @pytest.mark.parametrize("table", ["table=sale", "contacts", "sales"])
 def test_a_stopped_refresh_is_completed_by_the_next(site, data_dir, monkeypatch, table):
     sample = data_dir / "sf0.001"
@@ -126,6 +140,9 @@ def test_a_full_refresh_stores_the_specified_rows_and_a_rerun_commits_nothing(si
 
     counts = hub_refresh(site.spark, str(sample), site.settings(), feeds=list(catalog.FEEDS))
     assert values(counts, "feed") == sorted(catalog.FEEDS)
+    for feed in catalog.FEEDS.values():
+        for destination in (each for each in feed.destinations if each.system != "reports"):
+            assert not {"candidates", "in_portal"} & {*destination.state(site.store).schema.names}
     first = commits()
     assert len(first) == sum(len(feed.destinations) for feed in catalog.FEEDS.values())
     hub_refresh(site.spark, str(sample), site.settings())
