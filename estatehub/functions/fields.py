@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import IntegralType, NumericType, StructField, StructType, VariantType
 
 from estatehub.functions import documents
 
@@ -189,6 +189,20 @@ def if_object(path: str, **fields: Field) -> Field:
     )
 
 
+def layout_of(columns: str, named: bool = True) -> dict[str, Field]:
+    """The layout for columns given as DDL: for `shred`, or if not `named` for `conform`."""
+
+    def field(column: StructField) -> Field:
+        path, data_type = column.name if named else "", column.dataType.simpleString()
+        if isinstance(column.dataType, IntegralType):
+            return lambda node: f"try_cast({integer(path)(node)} AS {data_type})"
+        if isinstance(column.dataType, NumericType):
+            return number(path, data_type=data_type)
+        return {"string": text, "boolean": flag, "timestamp": instant}[data_type](path)
+
+    return {column.name: field(column) for column in StructType.fromDDL(columns)}
+
+
 def either_case(path: str) -> list[str]:
     """The spellings of a path in which each name is as written or starts in lower case."""
     names = [dict.fromkeys([name, name[0].lower() + name[1:]]) for name in path.split(".")]

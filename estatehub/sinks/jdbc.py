@@ -17,9 +17,6 @@ from pyspark.sql.types import StringType
 from estatehub.settings import Database
 from estatehub.storage.tables import CHANGE
 
-# Some databases map text to a large-object type, which they can neither compare nor index.
-KEY_WIDTH = 450
-
 
 def merge(database: Database, table: str, changes: DataFrame, key: Sequence[str]) -> None:
     """Apply the output of `KeyedTable.changes_since` to an existing table.
@@ -32,7 +29,9 @@ def merge(database: Database, table: str, changes: DataFrame, key: Sequence[str]
     text_keys = [name for name in key if isinstance(rows.schema[name].dataType, StringType)]
     writer = rows.repartition(database.connections, *key).write
     if text_keys:
-        widths = ", ".join(f"`{name}` VARCHAR({KEY_WIDTH})" for name in text_keys)
+        # Some databases map text to a large-object type, which they can neither compare nor index.
+        longest = rows.selectExpr(*(f"max(octet_length(`{name}`))" for name in text_keys)).first()
+        widths = ", ".join(f"`{name}` VARCHAR({n or 1})" for name, n in zip(text_keys, longest))
         writer = writer.option("createTableColumnTypes", widths)
     quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier
     try:

@@ -5,10 +5,11 @@ import uuid
 import pytest
 from pyspark.sql.types import StructType
 
-from estatehub.feeds.leases import guarantee_feed
+from estatehub.feeds.leases import contract_feed_takeover, guarantee_feed
 from estatehub.settings import Database
 from estatehub.sinks.jdbc import execute
 from estatehub.sources import jdbc
+from estatehub.sources.configured import SourceTable, configured_poll_sync
 from estatehub.sources.inputs import SCHEMAS
 from estatehub.sources.polls import warehouse_poll_sync
 from tests.support import frame, utc, values
@@ -52,6 +53,34 @@ def test_a_feed_is_mirrored_all_or_nothing_and_spares_what_it_does_not_own(site,
     assert mirrored() == [("a", None, "theirs"), ("c", -3, None), ("z", 9, "theirs")]
 
 
+def test_a_takeover_reaches_the_database_with_only_its_own_columns(site, spark, database):
+    execute(
+        spark,
+        database,
+        'CREATE TABLE inherited_contracts ("record_id" VARCHAR(600), "kundenummer" VARCHAR(9),'
+        ' "kontrakt_navn" VARCHAR(9), "leie" DECIMAL(18, 2), "byggnummer" VARCHAR(9))',
+        "INSERT INTO inherited_contracts VALUES ('a', 'old', 'old', 1, 'theirs')",
+    )
+    long_key = "k" * 500
+    site.land("erp_contracts", *({"record_id": key, "kundenummer": "7"} for key in ("a", long_key)))
+    site.run(contract_feed_takeover, site.settings(databases={"portal": database}))
+    rows = jdbc.read_snapshot(spark, database, "inherited_contracts")
+    assert values(rows) == [("a", "7", None, 0, "theirs"), (long_key, "7", None, 0, None)]
+    assert "inherited" not in site.stored("destinations/portal/inherited_contracts").columns
+
+
+def test_a_configured_table_is_polled_straight_from_a_database(site, spark, database):
+    execute(
+        spark,
+        database,
+        "CREATE TABLE units (n INT, area DOUBLE, extra INT)",
+        "INSERT INTO units VALUES (1, 7.9, 0), (2, -1, 0)",
+    )
+    table = SourceTable("units", "units", "n", "area > 0", "n long, area int", database="erp")
+    site.run(configured_poll_sync, site.settings(databases={"erp": database}), tables=[table])
+    assert values(site.stored("staging/configured/units"), "row_key", "area") == [("1", 7)]
+
+
 def test_snapshots_land_as_runs_that_the_poll_sync_applies(site, spark, database):
     execute(
         spark,

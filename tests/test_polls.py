@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatehub.functions.keys import first_filled
-from estatehub.sources import polls, snapshots
+from estatehub.sources import configured, polls, snapshots
 from estatehub.sources.inference import infer_poll_schema
 from estatehub.storage.tables import KeyedTable
 from estatehub.workspace import Workspace
@@ -63,8 +63,8 @@ def test_a_stop_before_the_commit_changes_nothing(site, monkeypatch):
 
 
 def test_a_partial_poll_with_a_new_column_keeps_stored_rows(site, spark):
-    land_invoices(site, 1, "abx")
-    assert values(site.run(polls.warehouse_poll_sync, where="id != 'x'"), "id") == ["a", "b"]
+    land_invoices(site, 1, "ab")
+    site.run(polls.warehouse_poll_sync)
     land_invoices(site, 2, "b")
     wider = dataclasses.replace(
         polls.INVOICES,
@@ -75,6 +75,58 @@ def test_a_partial_poll_with_a_new_column_keeps_stored_rows(site, spark):
     assert values(table, "id", "run_no", "extra") == [("a", 1, None), ("b", 2, "new")]
 
 
+def test_a_filtered_poll_has_a_table_of_its_own(site):
+    land_invoices(site, 1, "abx")
+    site.run(polls.warehouse_poll_sync)
+    assert values(site.run(polls.warehouse_poll_sync, where="id != 'x'"), "id") == ["a", "b"]
+    assert values(site.stored("staging/invoices"), "id") == ["a", "b", "x"]
+
+
+LANDINGS = {
+    "invoices": land_invoices,
+    "service_agreements": lambda site, run_no, key: site.respond(
+        "service_agreements", run_no, [{"byggId": key}]
+    ),
+    "facility_vendors": lambda site, run_no, key: site.respond(
+        "facility_vendors", run_no, {"items": [{"data": {"companyId": key}}]}
+    ),
+    "task_definitions": lambda site, run_no, key: site.respond(
+        "process_definitions", run_no, [{"id": key, "tasks": [{}]}]
+    ),
+}
+
+
+@pytest.mark.parametrize("table", LANDINGS)
+def test_a_run_that_lands_in_two_parts_is_applied_whole(site, table):
+    for landed in ([(1, "a"), (1, "b"), (1, "c"), (2, "a")], [(2, "b")]):
+        for run_no, key in landed:
+            LANDINGS[table](site, run_no, key)
+        rows = site.run(polls.warehouse_poll_sync, table=table)
+    assert values(rows, f"left({polls.POLLS[table].key}, 1)", "since_run") == [("a", 1), ("b", 1)]
+
+
+def test_configured_tables_keep_their_own_rules_and_survive_a_failing_one(site):
+    tables = [
+        configured.SourceTable("mirror", "erp_invoices", "upper(id)"),
+        configured.SourceTable("archive", "erp_invoices", "id", "id != 'c'", deletes=False),
+    ]
+    land_invoices(site, 1, ["a", "b", None])
+    broken = configured.SourceTable("broken", "erp_invoices", "no_such_column")
+    with pytest.raises(ExceptionGroup):
+        site.run(configured.configured_poll_sync, tables=[broken, *tables])
+    assert sorted(site.report("configured_polls")) == [
+        "archive;2;0;0;",
+        "broken;;;;AnalysisException",
+        "mirror;2;1;0;",
+    ]
+    land_invoices(site, 2, "bc")
+    for report in (["archive;1;0;0;", "mirror;2;1;1;"], ["archive;0;0;0;", "mirror;0;1;0;"]):
+        rows = site.run(configured.configured_poll_sync, tables=tables)
+        assert values(rows, "row_key") == ["B", "C", "a", "b"]
+        assert sorted(site.report("configured_polls")) == report
+    assert site.stored("quarantine/configured/mirror").count() == 1
+
+
 def test_array_responses_are_conformed_and_a_cut_page_voids_its_run(site):
     site.respond("service_agreements", 1, [{"byggId": "gone", "id": 1}])
     site.respond(
@@ -122,7 +174,14 @@ def test_inference_creates_missing_tables_and_leaves_existing_ones(site):
     site.poll("thing", {"0": {"n": "text", "later": 1}})
     site.run(infer_poll_schema)
     created = site.stored("staging/inferred/table=thing")
-    assert created.dtypes == [("n", "bigint"), ("on", "boolean"), ("v", "string")]
+    assert dict(created.dtypes) == {"N": "bigint", "n_2": "bigint", "on": "boolean", "v": "string"}
+    assert created.schema["n_2"].metadata == {"source_name": "n"}
+
+
+def test_a_very_wide_entity_gets_its_table(site):
+    site.poll("wide", {1: {f"c{n}": n for n in range(2000)}})
+    site.run(infer_poll_schema)
+    assert len(site.stored("staging/inferred/table=wide").columns) == 2000
 
 
 def test_a_key_rule_collides_only_within_a_run_and_never_on_null(site):
