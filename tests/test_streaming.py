@@ -9,23 +9,24 @@ import pytest
 
 from estatehub.delivery.dispatch import message_delivery
 from estatehub.session import concurrently
+from estatehub.settings import DEMO_SECRET
 from estatehub.sources import webhooks
 from estatehub.storage.tables import KeyedTable
-from estatehub.streaming import ingest, maintained, monitoring, rollout
+from estatehub.streaming import envelopes, ingest, maintained, monitoring, rollout
 from tests import brute_force
 from tests.support import (
     Site,
     assert_same_rows,
     crash_before,
     dicts,
-    frame,
     read_input,
     specified,
     utc,
     values,
 )
 
-# Each job with its input, and the column by which that must arrive, where order matters.
+# Each job with its input, and for those that send in order, the column that gives the order.
+# Between two runs of such a job, files may land in any order.
 STREAMS = [
     (maintained.customer_feed_maintained, "webhook_events", None),
     (ingest.webhook_ingest, "webhook_events", None),
@@ -50,7 +51,7 @@ def test_every_stream_is_right_after_batches_replays_and_a_restart(spark, data_d
         rows.sort(key=lambda row: row[order] if order else chance.random())
         third = len(rows) // 3
         replayed = chance.sample(rows[:third], 50)
-        for files in ([rows[:third]], [rows[third : 2 * third], rows[2 * third :] + replayed]):
+        for files in ([rows[:third]], [rows[third::2], rows[third + 1 :: 2] + replayed]):
             for content in files:
                 site.land(table, *content)
             actual = dicts(site.run(job, site.settings(files_per_batch=1)))
@@ -97,27 +98,40 @@ def test_refused_requests_are_quarantined_once_and_without_secrets(site):
         request("contact", "01", {}),
         request("contact", 2, json.dumps("{}")),
         request("bureau", "b", json.dumps('{"_deleted": true}')),
+        request("contact", 3, '{"a":1},{"end_of_text":0}] junk'),
     ]
     for _ in range(2):
         site.land("webhook_events", *requests)
         staged = site.run(ingest.webhook_ingest, site.settings(webhook_secret="s3cret"))
     assert values(staged, "seq", "is_deleted") == [(1000, False), (1005, True)]
     refused = site.stored("quarantine/webhooks/table=contact")
-    assert values(refused, "reason") == ["bad_key", "bad_payload", "bad_payload", "bad_signature"]
+    assert values(refused, "reason") == ["bad_key", *["bad_payload"] * 3, "bad_signature"]
     site.run(webhooks.webhook_rejections, site.settings(webhook_secret="s3cret"))
-    assert "contact;bad_payload;2" in site.report("webhook_rejections")
+    assert "contact;bad_payload;3" in site.report("webhook_rejections")
     written = (path.read_bytes().lower() for path in site.store_dir.rglob("*") if path.is_file())
     assert not any(b"s3cret" in content for content in written)
 
 
-def test_envelopes_are_split_into_key_and_payload(spark):
-    bodies = ['{"ticketId": 7, "payload": {"a": 1}}', '{"payload": {"ticketId": 8}}', "cut"]
-    rows = webhooks.from_envelopes(frame(spark, "body string", *bodies), "ticket", "ticketId")
-    assert values(rows, "entity_key", "payload") == [
-        (None, None),
-        (None, '{"ticketId":8}'),
-        ("7", '{"a":1}'),
+def test_raw_bodies_are_staged_and_accounted_for_across_restarts(site):
+    cases = [
+        ("ticket", '{"ticketId": 7, "payload": {"a": 1}}', "superseded", "7", False),
+        ("ticket", '{"payload": {"_deleted": true}, "ticketId": "7"}', "current", "7", True),
+        ("ticket", '{"id": 8, "payload": {"ticketId": 8}}', "bad_key", None, None),
+        ("ticket", '{"ticketId": 9, "payload": "{}"}', "bad_payload", None, None),
+        ("ticket", '{"ticketId": 9, "payload": {}', "bad_body", None, None),
+        ("bureau", '{"id": "\\u00e5", "payload": "{}"}', "current", "å", False),
+        ("lease", None, "bad_signature", None, None),
     ]
+    requests = [
+        {"seq": seq, "topic": topic, "signature": body and DEMO_SECRET, "body": body}
+        for seq, (topic, body, *_) in enumerate(cases)
+    ]
+    for landed in (requests[1:], requests[:3] * 2):
+        site.land("webhook_bodies", *landed)
+        rows = site.run(envelopes.raw_webhook_ingest)
+    assert [row[2:] for row in values(rows)] == [case[2:] for case in cases]
+    assert values(site.stored("staging/webhooks/table=ticket"), "payload") == ['{"_deleted":true}']
+    assert values(site.stored("quarantine/webhooks/table=ticket"), "seq") == [2, 3, 4]
 
 
 def test_a_leaving_holder_promotes_the_runner_up_and_frees_its_id(site):
@@ -187,6 +201,19 @@ def test_leases_are_sent_on_real_changes_and_once_despite_a_stop(site, monkeypat
     assert values(site.run(rollout.lease_feed_without_backfill), "seq") == [1002, 1003]
 
 
+def test_landed_leases_are_put_in_order_and_one_that_comes_too_late_is_recorded(site):
+    first, second, third, fourth = (
+        site.webhook("lease", "L", {"n": n}, at="2025-08-01") for n in range(4)
+    )
+    one_by_one = site.settings(files_per_batch=1)
+    site.land("webhook_events", fourth)
+    site.land("webhook_events", first, second)
+    site.run(rollout.lease_feed_without_backfill, one_by_one)
+    site.land("webhook_events", second, third)
+    assert values(site.run(rollout.lease_feed_without_backfill), "seq") == [1000, 1001, 1003]
+    assert values(site.store.log("quarantine/late_leases").read("seq bigint")) == [1002]
+
+
 def test_failures_are_ranked_only_within_the_quarter_before_the_as_of_time(site):
     times = {"edge": "11:45:00", "b": "11:50:00", "a": "11:50:00", "newest": "11:59:00"}
     events = ({"unique_id": key, "logged_at": utc(f"2025-03-01T{at}")} for key, at in times.items())
