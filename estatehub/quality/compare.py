@@ -20,6 +20,8 @@ from estatehub.functions.text import composed
 from estatehub.operators.joins import listed, union_tagged
 
 SIDES = ("actual", "expected")
+# What the kinds of difference are called where the sides are the hub and the legacy hub.
+HUB_KINDS = {"actual_null": "hub_null", "expected_null": "legacy_null"}
 
 
 def as_records(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -83,10 +85,8 @@ def _means_the_same(is_time: Column, exact_integers: bool) -> Column:
         F.when(ours.eqNullSafe(theirs), True)
         .when(ours.isNull() | theirs.isNull(), False)
         .when(is_time, F.equal_null(*seconds))
-        .when((integers == 2) & exact_integers, False)
-        .when(integers + fractions == 2, is_close(*numbers))
-        # Parsing forgets how a fraction was spelled, so it equals any text of exactly its value.
-        .when(fractions == 1, F.equal_null(*numbers))
+        .when((integers > 0) & (fractions == 0) & exact_integers, False)
+        .when(integers + fractions > 0, is_close(*numbers))
         .otherwise(composed(ours) == composed(theirs))
         .eqNullSafe(True)
     )
@@ -101,9 +101,9 @@ def field_differences(
     """One row per matched id and top-level field whose values differ in more than spelling.
 
     Names match in any case; those in `ignored` or starting with '_' are skipped. A missing field
-    is null, and null equals only null. The `times` of a dataset match to the second, numbers
-    within a tolerance, and all else as text in one Unicode form. With `exact_integers`, two
-    integers get no tolerance, which could otherwise let a wrong id pass.
+    is null, and null equals only null. The `times` of a dataset match to the second, a number
+    matches a number or a quoted numeral within a tolerance, and all else is text in one Unicode
+    form. With `exact_integers`, integers get no tolerance, which could let a wrong id pass.
     """
     members = (F.coalesce(documents.folded_members(side), F.create_map()) for side in SIDES)
     side_by_side = F.map_zip_with(*members, lambda _, ours, theirs: F.array(ours, theirs))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.feeds import billing, customers, leases
 from estatehub.functions import documents, trees
-from estatehub.functions.fields import shred, text
+from estatehub.functions.fields import conform, shred, text
+from estatehub.functions.keys import joined
 from estatehub.operators.joins import union_tagged
 from estatehub.operators.ranking import first_per_group, numbered
 from estatehub.plans.hub import Hub
@@ -31,9 +32,18 @@ COUNT_TOLERANCE = 5
 WORKLIST_LENGTH = 40
 
 
-def _pairs(hub: Hub, contract_key: Sequence[str] = ("record_id",)) -> DataFrame:
-    ours = {name: hub.polled(name).toDF("id", "record") for name in POLLED_DATASETS}
-    ours["contract"] = compare.as_records(hub.inputs.table("erp_contracts"), contract_key)
+def _records(hub: Hub, dataset: str, key: Sequence[str] | None) -> DataFrame:
+    """The hub's rows of a dataset, identified by the fields `key` or else by their record id."""
+    if dataset not in POLLED_DATASETS:
+        return compare.as_records(hub.inputs.table("erp_contracts"), key or ["record_id"])
+    if not key:
+        return hub.polled(dataset).toDF("id", "record")
+    keyed = conform(hub.polled(dataset), "record", dict.fromkeys(key, text()))
+    return keyed.select(joined(*key, separator=":").alias("id"), "record")
+
+
+def _pairs(hub: Hub, keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    ours = {name: _records(hub, name, (keys or {}).get(name)) for name in DATASETS}
     theirs = legacy.current_entities(hub.inputs.table("legacy_entities"), DATASETS)
     return compare.paired(
         union_tagged("dataset", ours),
@@ -50,7 +60,7 @@ def _differences(hub: Hub, pairs: DataFrame, ignored: Collection[str]) -> DataFr
     times = {"contract": compare.time_columns(hub.inputs.table("erp_contracts"))}
     return (
         compare.field_differences(pairs, ignored, times)
-        .replace({"actual_null": "hub_null", "expected_null": "legacy_null"}, subset="kind")
+        .replace(compare.HUB_KINDS, subset="kind")
         .withColumnsRenamed({"actual_value": "hub_value", "expected_value": "legacy_value"})
     )
 
@@ -160,12 +170,15 @@ def value_parity(
     spark: SparkSession,
     input_dir: str,
     settings: Settings | None = None,
-    contract_key: Sequence[str] = ("record_id",),
+    keys: Mapping[str, Sequence[str]] | None = None,
     ignored: Collection[str] = BOOKKEEPING_FIELDS,
 ) -> DataFrame:
-    """List the fields in which matched rows of the two hubs differ, and report repeated keys."""
+    """List the fields in which matched rows of the two hubs differ, and report repeated keys.
+
+    `keys` names, per dataset, the fields that make up the legacy id where the record id does not.
+    """
     hub = Hub(spark, input_dir, settings)
-    pairs = _pairs(hub, contract_key)
+    pairs = hub.scratch.keep(_pairs(hub, keys).where("actual_rows + expected_rows > 1"))
     hub.store.report("parity/repeated_keys", compare.repeated(pairs))
     return _differences(hub, pairs, ignored)
 

@@ -3,11 +3,14 @@
 import itertools
 from decimal import Decimal
 
+import pytest
+
 from estatehub.feeds.leases import contract_feed_takeover
 from estatehub.functions.fields import number, text
 from estatehub.plans.refresh import hub_refresh
 from estatehub.quality import migration
-from estatehub.sources import legacy
+from estatehub.quality.feeds import Comparison, feed_parity
+from estatehub.sources import cutover, legacy
 from estatehub.workspace import Workspace
 from tests.support import as_json, utc, values
 
@@ -111,8 +114,50 @@ def test_parity_finds_planted_differences_and_overlooks_spelling(site):
 def test_repeated_keys_are_reported_instead_of_compared(site):
     site.land("erp_contracts", *({"record_id": key, "kontrakt_id": "K1"} for key in "ab"))
     site.land("legacy_entities", version("contract", "K1", {"s:leie": 5}))
-    assert values(site.run(migration.value_parity, contract_key=["kontrakt_id"])) == []
-    assert site.report("parity/repeated_keys") == ["contract;K1;2;1"]
+    site.poll("reminder", {key: {"Nr": 7} for key in "ab"})
+    keys = {"contract": ["kontrakt_id"], "reminder": ["nr"]}
+    assert values(site.run(migration.value_parity, keys=keys)) == []
+    assert sorted(site.report("parity/repeated_keys")) == ["contract;K1;2;1", "reminder;7;2;0"]
+
+
+@pytest.mark.parametrize("depth", [2000, 30_000])
+def test_an_entity_of_any_depth_gives_its_leaf(site, depth):
+    nested = '{"s:a": [' * depth + '"~f1.5"' + "]}" * depth
+    site.land("legacy_entities", version("deep", "1", nested), version("deep", "2", nested[:-1]))
+    leaves = site.run(legacy.legacy_clean_values)
+    assert values(leaves, "entity_id", "path", "number_value") == [("1", "/a/0" * depth, 1.5)]
+
+
+def test_any_feed_is_compared_by_a_chosen_key_and_impossible_comparisons_are_reported(site):
+    site.poll("user_role", {1: {"BrukerId": "a", "Rolle": "x"}, 2: {"BrukerId": "b"}, 3: {}})
+    site.land("legacy_entities", version("role", "r", {"s:BRUKER": "a", "s:role": "y"}))
+    comparisons = [
+        Comparison("invoice_feed", "invoice", ["id"]),
+        Comparison("contract_feed", "role", ["nope"]),
+        Comparison("user_role_feed", "role", ["user_key"], {"user_key": "bruker"}, ["created"]),
+    ]
+    assert values(site.run(feed_parity, comparisons=comparisons).drop("feed")) == [
+        ("a", "role", "value"),
+        ("a", "role_id", "legacy_null"),
+        ("b", None, "hub_only"),
+    ]
+    assert len(site.report("parity/skipped_feeds")) == 2
+    assert not (site.store_dir / "destinations").exists()
+
+
+def test_a_cutover_seeds_once_unless_forced_and_a_dry_run_writes_nothing(site):
+    def cut_over(**options):
+        rows = site.run(cutover.legacy_cutover, datasets=["ticket"], **options)
+        return values(rows, "row_key", "state", "final_value")
+
+    site.land("legacy_entities", version("ticket", "a", {"s:TicketId": 1, "s:Title": "old"}))
+    site.push("ticket", {2: {"title": "live"}})
+    first = [("1", "seeded", "old"), ("2", "added", "live")]
+    assert cut_over(dry_run=True) == first and not site.store_dir.exists()
+    cut_over()
+    site.land("legacy_entities", version("ticket", "b", {"s:TicketId": 2}))
+    assert cut_over() == first
+    assert cut_over(force=True) == [first[0], ("2", "replaced", "live")]
 
 
 def test_counts_are_judged_by_the_closer_side_and_reported_worst_first(site):

@@ -2,9 +2,13 @@
 
 import json
 
+from estatehub import specification
 from estatehub.cli import main
+from estatehub.feeds import billing
+from estatehub.plans import catalog
 from estatehub.quality import constraints, golden
-from tests.support import values
+from tests.brute_force import as_sent
+from tests.support import specified, values
 
 
 def test_every_rule_gets_a_verdict_and_nulls_break_only_not_null(site):
@@ -50,6 +54,27 @@ def test_only_a_present_filled_and_equal_golden_file_passes(site):
     assert site.report("golden/differences") == ["ticket_status;1;name;value;Ny;Gammel"]
 
 
+def test_feeds_pass_against_independent_golden_files_until_a_rule_changes(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    def statuses(*feeds):
+        rows = golden.golden_output_check(spark, str(sample), None, str(tmp_path), feeds)
+        return dict(values(rows, "feed", "status"))
+
+    sample, stated = data_dir / "sf0.001", {}
+    for name in filter(specification.has, catalog.FEEDS):
+        rows = specified(name, sample).to_pylist()
+        for row in rows:
+            key = (row[column] for column in catalog.FEEDS[name].key)
+            row["#id"] = ":".join("" if part is None else str(part) for part in key)
+        lines = (json.dumps(row, default=as_sent) for row in rows)
+        (tmp_path / f"{name}.jsonl").write_text("\n".join(lines))
+        stated[name] = "PASS" if rows else "EMPTY"
+    assert statuses(*stated) == stated
+    monkeypatch.setattr(billing, "INVOICE_HORIZON", "2025-06-01 00:00:00")
+    assert statuses("invoice_feed") == {"invoice_feed": "FAIL"}
+
+
 def test_golden_files_allow_drift_in_fractions_but_not_in_ids(site):
     site.poll("sale", {1: {"contactId": 50_000_001, "amount": 0.30000001}})
     row = {"contact_id": 50_000_001, "amount": 0.3}
