@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from estatehub.marts.customers import published
 from estatehub.operators.joins import union_tagged
 from estatehub.operators.ranking import best_per_key, numbered
 from estatehub.plans.hub import Hub
+from estatehub.plans.staged import open_hub
 from estatehub.session import concurrently
 from estatehub.settings import Settings
 
@@ -25,14 +27,15 @@ class View:
     rows: Callable[[Hub], DataFrame]
     order: str
     numbers: tuple[str, ...]
-    name: str
-    updated: str | None = None
+    name: str = "name"
+    updated: str = "timestamp(NULL)"
 
 
 @dataclass(frozen=True)
 class Search:
     """One request. All filters that are given apply, and a null never passes one."""
 
+    view: str = "customer"
     since: str | None = None
     number: str | None = None
     name: str | None = None
@@ -40,8 +43,20 @@ class Search:
     offset: int = 0
 
 
+@dataclass(frozen=True)
+class CustomerLookup:
+    """A request for the first customer with a number or name, together with its users."""
+
+    number: str | None = None
+    name: str | None = None
+
+    def __post_init__(self):
+        if not self.number and not self.name:
+            raise ValueError("a customer lookup needs a number or a name")
+
+
 VIEWS = {
-    "customers": View(
+    "customer": View(
         lambda hub: published(hub.contacts).select(
             "contact_id", "kundenummer", "name_department", "updated"
         ),
@@ -50,68 +65,115 @@ VIEWS = {
         name="name_department",
         updated="updated",
     ),
-    "users": View(
+    "user": View(
         lambda hub: hub.leasing_users,
         order="person_id",
         numbers=("kundenummer", "contact_id", "person_id"),
-        name="email",
+        updated="updated",
     ),
-    "buildings": View(
+    "building": View(
         lambda hub: building_messages(hub.properties).where("feed = 'leasing'").drop("feed"),
         order="building_id",
         numbers=("building_id",),
-        name="name",
     ),
-    "drawings": View(
+    "drawing": View(
         lambda hub: drawings(hub.polled("drawing"), hub.properties),
         order="drawing_id",
         numbers=("drawing_id",),
-        name="name",
     ),
 }
 EXAMPLE_SEARCHES = {
     "recent": Search(since="2025-04-01T00:00:00Z", name="EN", offset=5, limit=100),
     "by_number": Search(number="000010000", offset=-3),
 }
+EXAMPLE_LOOKUPS = {
+    "users": Search("user", name="Ø", since="2025-04-01T00:00:00Z"),
+    "buildings": Search("building", name="Ø"),
+    "drawings": Search("drawing", name="Ø"),
+    "customer_users": CustomerLookup(name="as"),
+}
 
 
-def page(hub: Hub, view_name: str, search: Search) -> DataFrame:
-    """One page of a view's matches, each with its ``position`` among all of them, from 1."""
-    if view_name not in VIEWS:
-        raise ValueError(f"{view_name!r} is not readable; choose from {sorted(VIEWS)}")
-    view = VIEWS[view_name]
+def matches(hub: Hub, search: Search) -> DataFrame:
+    """The rows of a view that pass the filters."""
+    if search.view not in VIEWS:
+        raise ValueError(f"{search.view!r} is not readable; choose from {sorted(VIEWS)}")
+    view = VIEWS[search.view]
     rows = view.rows(hub)
     if search.since is not None:
-        if view.updated is None:
-            raise ValueError(f"{view_name} has no update time to filter on")
-        rows = rows.where(F.col(view.updated) >= search.since)
+        rows = rows.where(F.expr(view.updated) >= search.since)
     if search.number is not None:
         numbers = (F.col(name).cast("string") for name in view.numbers)
         rows = rows.where(F.lit(search.number).isin(*numbers))
     if search.name is not None:
-        rows = rows.where(F.lower(view.name).contains(search.name.lower()))
-    skipped = max(search.offset, 0)
+        rows = rows.where(F.lower(view.name).contains(F.lower(F.lit(search.name))))
+    return rows
+
+
+def _paged(hub: Hub, rows: DataFrame, search: Search) -> DataFrame:
+    """Rows are numbered across tasks and cut by position, so a deep page costs what any does."""
+    order, skipped = VIEWS[search.view].order, max(search.offset, 0)
+    placed = numbered(rows, "position", order, scratch=hub.scratch).where(f"position > {skipped}")
     if search.limit is not None:
-        rows = rows.orderBy(view.order).limit(skipped + search.limit)
-    placed = numbered(rows, "position", view.order, scratch=hub.scratch)
-    return placed.where(f"position > {skipped}").selectExpr(
-        view.order, "position", f"* EXCEPT ({view.order}, position)"
-    )
+        placed = placed.where(f"position <= {skipped + search.limit}")
+    return placed.selectExpr(order, "position", f"* EXCEPT ({order}, position)")
+
+
+def page(hub: Hub, search: Search) -> DataFrame:
+    """One page of a view's matches, each with its ``position`` among all of them, from 1."""
+    return _paged(hub, matches(hub, search), search)
+
+
+def customer_and_users(hub: Hub, wanted: CustomerLookup) -> dict[str, DataFrame]:
+    """By view, the lowest customer that matches and all users of its contact or its number."""
+    search = Search("customer", **dataclasses.asdict(wanted))
+    customer = _paged(hub, matches(hub, search).orderBy("contact_id").limit(1), search)
+    contact_id, number = customer.select("contact_id", "kundenummer").first() or (None, None)
+    belongs = (F.col("contact_id") == F.lit(contact_id)) | (F.col("kundenummer") == F.lit(number))
+    users = matches(hub, Search("user")).where(belongs)
+    return {"customer": customer, "user": _paged(hub, users, Search("user"))}
 
 
 def customer_search_page(
     spark: SparkSession,
     input_dir: str,
     settings: Settings | None = None,
-    view: str = "customers",
     searches: Mapping[str, Search] = EXAMPLE_SEARCHES,
 ) -> DataFrame:
-    """Answer named, filtered and paged reads of one of the `VIEWS`."""
-    hub = Hub(spark, input_dir, settings, reuse=["contacts"])
-    pages = concurrently(spark, (functools.partial(page, hub, view, s) for s in searches.values()))
+    """Answer named, filtered and paged reads of the `VIEWS`, with all of their columns."""
+    hub = open_hub(spark, input_dir, settings)
+    pages = concurrently(spark, (functools.partial(page, hub, each) for each in searches.values()))
     return union_tagged("request", dict(zip(searches, pages, strict=True)))
 
 
+def name_search(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings | None = None,
+    requests: Mapping[str, Search | CustomerLookup] = EXAMPLE_LOOKUPS,
+) -> DataFrame:
+    """Look up users, buildings, drawings or a customer with its users, as ids and names."""
+    hub = open_hub(spark, input_dir, settings, reuse=["contacts"])
+
+    def listed(view: View, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            f"string({view.order}) AS id",
+            "position",
+            f"{view.name} AS name",
+            f"{view.updated} AS updated",
+        )
+
+    def answer(request: Search | CustomerLookup) -> DataFrame:
+        if isinstance(request, CustomerLookup):
+            found = customer_and_users(hub, request)
+        else:
+            found = {request.view: page(hub, request)}
+        return union_tagged("view_name", {name: listed(VIEWS[name], found[name]) for name in found})
+
+    answers = concurrently(spark, (functools.partial(answer, each) for each in requests.values()))
+    return union_tagged("request", dict(zip(requests, answers, strict=True)))
+
+
 def customer_with_users(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
@@ -120,7 +182,7 @@ def customer_with_users(
     A user's number comes from its contact, so matching by number also finds that contact's own
     users. The list is the result, and only bare ids are gathered for it.
     """
-    hub = Hub(spark, input_dir, settings)
+    hub = open_hub(spark, input_dir, settings)
     numbered_customers = published(hub.contacts).where("kundenummer IS NOT NULL")
     users = (
         hub.leasing_users.where("kundenummer IS NOT NULL")

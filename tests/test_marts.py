@@ -156,10 +156,21 @@ def test_deadlines_do_not_depend_on_the_session_time_zone(site, spark):
 def test_searches_page_through_allowed_views_only(site):
     site.push("user", {n: {"email": f"p{n}@x.example", "contactId": 7} for n in range(1, 7)})
     searches = {
-        "page": search.Search(number="7", offset=2, limit=2),
-        "literal": search.Search(name="%"),
+        "page": search.Search("user", number="7", offset=2, limit=2),
+        "literal": search.Search("user", name="%"),
     }
-    rows = site.run(search.customer_search_page, view="users", searches=searches)
+    rows = site.run(search.customer_search_page, searches=searches)
     assert values(rows, "request", "person_id", "position") == [("page", 3, 3), ("page", 4, 4)]
     with pytest.raises(ValueError, match="not readable"):
-        site.run(search.customer_search_page, view="screenings")
+        site.run(search.customer_search_page, searches={"other": search.Search("screening")})
+    with pytest.raises(ValueError, match="needs a number or a name"):
+        search.CustomerLookup()
+
+
+def test_the_webhook_of_person_zero_gives_only_the_warehouse_its_company(site):
+    site.poll("user", {"r": {"personid": "0", "contactid": "4", "email": "polled@x.example"}})
+    site.push("user", {0: {"contactId": 9, "email": "pushed@x.example", "retired": True}})
+    assert values(site.run(users.user_customer_feeds)) == [
+        ("portal", 0, 4, "polled@x.example"),
+        ("warehouse", 0, 9, "polled@x.example"),
+    ]
