@@ -7,31 +7,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from estatehub.delivery.routing import UNDELIVERABLE, routed
-from estatehub.delivery.sending import RecordedSender, Sender, send_in_order
+from estatehub.delivery.sending import RecordedSender, Result, Sender, send_in_order
 from estatehub.delivery.shaping import shaped
 from estatehub.delivery.subscriptions import SUBSCRIPTIONS, VENDOR_WRITEBACK, Subscription, setting
 from estatehub.feeds.vendors import WRITEBACK, WRITEBACK_TOPIC
-from estatehub.operators.joins import lookup, without_key_in
-from estatehub.operators.ranking import best_per_key, in_slices
-from estatehub.plans.hub import Hub
+from estatehub.operators.joins import lookup, with_key_in, without_key_in
+from estatehub.operators.ranking import best_per_key
+from estatehub.plans.staged import open_hub
 from estatehub.session import concurrently
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import MESSAGE_SCHEMA, Topic
 from estatehub.storage.folders import scratch_folder
-from estatehub.streaming.runner import for_each_batch, read_stream
+from estatehub.streaming.runner import for_each_batch, read_backlog
 from estatehub.workspace import Workspace
 
-# This bounds both the work of a task that has a hot key, and what a stop can make us repeat.
-MESSAGES_PER_COMMIT = 1_000_000
+# A key with more requests than this waiting would keep all others from being recorded.
+BUSY_KEY_REQUESTS = 10_000
 LANE = ["subscription", "message_key"]
-_CARRIED = ["message_id", *LANE, "digest", "body"]
 _SENT_SCHEMA = "message_id bigint, subscription string, message_key string, digest string"
-OUTCOME_SCHEMA = (
-    f"{_SENT_SCHEMA}, body string, outcome string, attempts int, last_status int,"
-    " backoff_seconds int"
-)
+_RESULT_SCHEMA = "outcome string, attempts int, last_status int, backoff_seconds int"
+OUTCOME_SCHEMA = f"{_SENT_SCHEMA}, body string, {_RESULT_SCHEMA}"
 
 
 def requests(messages: DataFrame, subscriptions: Sequence[Subscription]) -> DataFrame:
@@ -60,45 +58,57 @@ def requests(messages: DataFrame, subscriptions: Sequence[Subscription]) -> Data
     ).drop("members", "route")
 
 
-def send(prepared: DataFrame, last_sent: DataFrame, sender: Sender) -> DataFrame:
+def send(
+    prepared: DataFrame, last_sent: DataFrame, sender: Sender, schema: StructType
+) -> DataFrame:
     """The outcome of each of the `requests`. Every action on the result sends them again.
 
     Order within a key is the point, so its requests do pass through one task, one by one. All
-    parsing and shaping happens before that, spread evenly, and messages that are held back take
-    no part in the order.
+    parsing and shaping happens before that, spread evenly, and messages that are held back are
+    settled without a shuffle or Python.
     """
+    carried = [name for name in schema.fieldNames() if name not in Result._fields]
+    held = prepared.where("held_as IS NOT NULL").selectExpr(*carried, "held_as", "0", "NULL", "0")
     stored = last_sent.selectExpr(*LANE, "digest AS stored_digest")
-    own_lane_if_held = F.expr("IF(held_as IS NULL, NULL, message_id)")
     task_count = [sender.connections] if sender.connections else []
-    send_partition = functools.partial(send_in_order, sender=sender, carried=_CARRIED)
     return (
-        lookup(prepared, stored, LANE)
-        .repartition(*task_count, *LANE, own_lane_if_held)
+        lookup(prepared.where("held_as IS NULL"), stored, LANE)
+        .repartition(*task_count, *LANE)
         .sortWithinPartitions(*LANE, "message_id")
-        .mapInArrow(send_partition, OUTCOME_SCHEMA)
+        .mapInArrow(functools.partial(send_in_order, sender=sender, carried=carried), schema)
+        .union(held)
     )
 
 
+def record_name(name: str, sender: Sender) -> str:
+    """The name under which a queue's progress is stored. A stand-in has its own."""
+    return name if sender.live else f"rehearsal/{name}"
+
+
 def deliver_queue(
     run: Workspace,
     name: str,
     queue: DataFrame,
     sender: Sender,
     subscriptions: Sequence[Subscription] = SUBSCRIPTIONS,
+    recorded: Sequence[str] = (),
 ) -> DataFrame:
     """Deliver the messages of a stream that have no outcome yet, and return all its outcomes.
 
-    A large backlog goes out in slices of `MESSAGES_PER_COMMIT`, oldest first. Each slice's
+    A backlog of any size goes out in one pass, and its busy keys, if any, in a second. A pass's
     outcomes are stored before anything else happens, and dead letters and the last body sent per
-    key are derived from that record. So a stop repeats only requests of the slice at hand.
+    key are derived from that record. So a stop repeats only requests of the pass at hand.
+    `recorded` declares, as DDL, further columns of the queue or the `requests` to store.
     """
+    name = record_name(name, sender)
+    schema = StructType.fromDDL(", ".join([*recorded, OUTCOME_SCHEMA]))
     outcomes = run.store.log(f"logs/deliveries/{name}")
     dead_letters = run.store.log(f"quarantine/undelivered/{name}")
     last_sent = run.store.table(f"state/last_sent/{name}", LANE, sequence="message_id")
     is_dead = F.col("outcome").isin("error", "failed")
 
     def follow_up(number: int) -> None:
-        stored = outcomes.read_batch(OUTCOME_SCHEMA, number)
+        stored = outcomes.read_batch(schema, number)
         sent = stored.where("outcome = 'sent'").select("message_id", *LANE, "digest")
         steps = [
             lambda: dead_letters.append(stored.where(is_dead), number),
@@ -106,25 +116,30 @@ def deliver_queue(
         ]
         concurrently(run.spark, steps)
 
-    def deliver_slice(messages: DataFrame) -> None:
-        recorded = outcomes.overlapping(OUTCOME_SCHEMA, messages, rising="message_id")
-        settled = recorded.select("message_id", "message_key")
-        waiting = without_key_in(requests(messages.distinct(), subscriptions), settled)
-        results = send(waiting, last_sent.read(_SENT_SCHEMA), sender)
+    def one_pass(waiting: DataFrame) -> None:
+        results = send(waiting, last_sent.read(_SENT_SCHEMA), sender, schema)
         number = (outcomes.last_batch() or 0) + 1
         outcomes.append(results.withColumn("body", F.when(is_dead, F.col("body"))), number)
         follow_up(number)
 
     def deliver(batch: DataFrame, _number: int) -> None:
+        settled = outcomes.overlapping(schema, batch, "message_id").select("message_id", *LANE)
+        prepared = requests(batch.distinct(), subscriptions)
         with scratch_folder(run.spark) as scratch:
-            for messages in in_slices(batch, "message_id", MESSAGES_PER_COMMIT, scratch):
-                deliver_slice(messages)
+            waiting = scratch.keep(without_key_in(prepared, settled))
+            per_key = waiting.where("held_as IS NULL").groupBy(*LANE).count()
+            busy = per_key.where(F.col("count") > BUSY_KEY_REQUESTS).select(*LANE)
+            if busy.isEmpty():
+                one_pass(waiting)
+            else:
+                one_pass(without_key_in(waiting, busy))
+                one_pass(with_key_in(waiting, busy))
 
     # The last run may have stopped between storing outcomes and following them up.
     if last_number := outcomes.last_batch():
         follow_up(last_number)
     for_each_batch(run, f"deliveries/{name}", queue, deliver)
-    return outcomes.read(OUTCOME_SCHEMA).drop("digest", "body")
+    return outcomes.read(schema).drop("digest", "body")
 
 
 def deliver_topic(
@@ -148,7 +163,7 @@ def message_delivery(
 ) -> DataFrame:
     """Deliver the landed queue. By default to a stand-in; pass an `HttpSender` to go live."""
     run = Workspace(spark, input_dir, settings)
-    queue = read_stream(run, "outbound_messages").drop("published_at")
+    queue = read_backlog(run, "outbound_messages").drop("published_at")
     return deliver_queue(run, "queue", queue, sender or RecordedSender())
 
 
@@ -159,6 +174,6 @@ def vendor_writeback_delivery(
     sender: Sender | None = None,
 ) -> DataFrame:
     """The whole write-back: work out which vendors have changed, and send their update requests."""
-    hub = Hub(spark, input_dir, settings)
+    hub = open_hub(spark, input_dir, settings)
     WRITEBACK.publish(hub)
     return deliver_topic(hub, WRITEBACK_TOPIC, VENDOR_WRITEBACK, sender or RecordedSender())

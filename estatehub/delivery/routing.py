@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.delivery.subscriptions import SUBSCRIPTIONS, Subscription, setting
-from estatehub.functions import documents
+from estatehub.functions import documents, trees
 from estatehub.functions.fields import computed_once
 from estatehub.functions.text import is_blank
 from estatehub.settings import Settings
@@ -20,29 +20,46 @@ UNKNOWN_KEY = "unknown_key"
 UNDELIVERABLE = ("invalid", "no_id")
 
 
-def _key_text(level: Column, key_fields: Column) -> Column:
-    """The value of the first key field that an object has, JSON null being ''; else null."""
+def _key_name(level: Column, key_fields: Column) -> Column:
+    """How an object spells the first of the key fields that it has; null if it has none."""
 
     def first_present(found: Column, name: Column) -> Column:
         return F.coalesce(found, documents.spelling(level, name))
 
-    def value(name: Column) -> Column:
-        return F.when(name.isNotNull(), F.coalesce(documents.as_text(level[name]), F.lit("")))
+    return F.aggregate(key_fields, F.lit(None).cast("string"), first_present)
 
-    return F.aggregate(key_fields, F.lit(None).cast("string"), first_present, value)
 
+def _key_member(members: Column, key_fields: Column) -> Column:
+    """``path`` and ``value`` of the key: in the message, else in the outermost ``payload``."""
 
-def _message_key(members: Column, key_fields: Column) -> Column:
-    """The key in the message itself, else in the outermost nested ``payload`` that has one."""
+    def at(level: Column, depth: Column) -> Column:
+        return F.struct(level.alias("level"), depth.alias("depth"))
 
-    def descend(level: Column, _step: Column) -> Column:
-        lacks_key = _key_text(level, key_fields).isNull()
-        return F.when(lacks_key, documents.as_map(level["payload"])).otherwise(level)
+    def descend(place: Column, _step: Column) -> Column:
+        below = at(documents.as_map(place["level"]["payload"]), place["depth"] + 1)
+        return F.when(_key_name(place["level"], key_fields).isNull(), below).otherwise(place)
+
+    def member(place: Column) -> Column:
+        name = _key_name(place["level"], key_fields)
+        path = F.array_append(F.array_repeat(F.lit("payload"), place["depth"]), name)
+        return F.struct(path.alias("path"), place["level"][name].alias("value"))
 
     # Each level down takes the name once, spelled out or with an escaped letter.
     steps = F.array_repeat(F.lit(0), F.regexp_count("body", F.lit(r"payload|\\u00[67]")))
-    key = F.aggregate(steps, members, descend, lambda level: _key_text(level, key_fields))
-    return F.coalesce(key, F.lit(UNKNOWN_KEY))
+    return F.aggregate(steps, at(members, F.lit(0)), descend, member)
+
+
+def _message_key() -> Column:
+    """The text of the member ``key``. Only one that parsing may have respelled takes Python."""
+    kind, plain = F.schema_of_variant("key.value"), documents.as_text("key.value")
+    is_plain = kind.isin("STRING", "BOOLEAN", "VOID") | ((kind == "BIGINT") & (plain != "0"))
+    return (
+        F.when(F.col("members").isNull(), None)
+        .when(kind.isNull(), UNKNOWN_KEY)
+        .when(kind == "BOOLEAN", F.initcap(plain))
+        .when(is_plain, F.coalesce(plain, F.lit("")))
+        .otherwise(trees.as_written(F.when(~is_plain, F.col("body")), "key.path"))
+    )
 
 
 def routed(messages: DataFrame, subscriptions: Sequence[Subscription] = SUBSCRIPTIONS) -> DataFrame:
@@ -62,9 +79,11 @@ def routed(messages: DataFrame, subscriptions: Sequence[Subscription] = SUBSCRIP
         .otherwise("send")
     )
     parsed = F.when(documents.is_object("body"), documents.members("body"))
-    key = F.when(members.isNotNull(), _message_key(members, key_fields))
-    return computed_once(messages, "members", parsed).withColumns(
-        {"message_key": key, "route": route}
+    return (
+        computed_once(messages, "members", parsed)
+        .withColumn("key", _key_member(members, key_fields))
+        .withColumns({"message_key": _message_key(), "route": route})
+        .drop("key")
     )
 
 

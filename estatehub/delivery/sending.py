@@ -43,10 +43,12 @@ RESULT_TYPES = (pa.string(), pa.int32(), pa.int32(), pa.int32())
 class Sender(Protocol):
     """Whatever carries a request to its destination. It must be picklable.
 
-    `connections` is how many tasks may send at once, or None for no limit.
+    `connections` is how many tasks may send at once, or None for no limit. What a sender that is
+    not `live` has been given is recorded apart, and so is still to be sent by one that is.
     """
 
     connections: int | None
+    live: bool
 
     def send(self, request: Request, attempt: int) -> int:
         """Make attempt number `attempt`, from 0, and return the HTTP status."""
@@ -59,6 +61,7 @@ class RecordedSender:
     """A stand-in without network or waiting, which answers as the queue has recorded, else 200."""
 
     connections = None
+    live = False
 
     def send(self, request: Request, attempt: int) -> int:
         statuses = request.responses or ()
@@ -75,6 +78,8 @@ class HttpSender:
     `connections` and `pause_seconds` before each call keep a cluster within an API's rate limit.
     """
 
+    live = True
+
     def __init__(
         self,
         base_urls: Mapping[str, str],
@@ -131,9 +136,7 @@ def send_in_order(
         for row in batch.drop_columns("body").to_pylist():
             if lane != (row["subscription"], row["message_key"]):
                 lane, last_sent = (row["subscription"], row["message_key"]), row["stored_digest"]
-            if row["held_as"]:
-                result = Result(row["held_as"])
-            elif row["suppress_unchanged"] and row["digest"] == last_sent:
+            if row["suppress_unchanged"] and row["digest"] == last_sent:
                 result = Result("unchanged")
             else:
                 result = send_with_retries(sender, Request(*map(row.get, Request._fields)))

@@ -7,7 +7,7 @@ import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from urllib.parse import quote
 
@@ -181,11 +181,9 @@ def same_value(ours, theirs) -> bool:
     if isinstance(ours, datetime):
         other = as_time(theirs)
         return other is not None and ours.replace(microsecond=0) == other.replace(microsecond=0)
-    if is_number(ours) and is_number(theirs):
-        return math.isclose(ours, theirs, rel_tol=1e-6)
-    for fraction, other in ((ours, theirs), (theirs, ours)):
-        if isinstance(fraction, float | Decimal) and re.fullmatch(f" *{NUMERAL} *", str(other)):
-            return float(fraction) == float(other)
+    if is_number(ours) or is_number(theirs):
+        are_numerals = all(re.fullmatch(f" *{NUMERAL} *", str(side)) for side in (ours, theirs))
+        return are_numerals and math.isclose(float(ours), float(theirs), rel_tol=1e-6)
     spelled = (v if isinstance(v, str) else json.dumps(v, default=float) for v in (ours, theirs))
     return len(set(map(nfc, spelled))) == 1
 
@@ -204,6 +202,77 @@ def value_parity(input_dir):
                     yield {"dataset": dataset, "id": key, "field": name, "kind": kind}
 
 
+def feed_parity(input_dir):
+    lease = {"annual_rent": "leie", "shared_costs": "felleskost", "property_tax": "eiendomsskatt"}
+    customer = {"land": "region_id", "epost": "kontakt_epost", "telefon": "kontakt_tlf"}
+    names = lease | customer | {"reminder_type": "purring_kode", "pdf_name": "pdf_filnavn"}
+    ignored = {"display_name", "contact_id", "candidates", "due_at", "invoiced_at"}
+    for feed, dataset, key in [
+        ("contract_feed", "contract", ["id"]),
+        ("customer_portal_feed", "customer", ["kundenummer"]),
+        ("reminder_feed", "reminder", ["kunde_nummer", "purring_nummer"]),
+    ]:
+        entities = [
+            folded(each["value"]) | ({"id": each["entity_id"]} if key == ["id"] else {})
+            for each in legacy(input_dir, dataset)
+        ]
+        by_id = defaultdict(lambda: ([], []))
+        for side, rows in enumerate([specified(feed, input_dir).to_pylist(), entities]):
+            for row in rows:
+                if any(parts := [as_text(row.get(name)) or "" for name in key]):
+                    by_id[":".join(parts)][side].append(row)
+        for row_id, (ours, theirs) in by_id.items():
+            finding = {"feed": feed, "id": row_id, "field": None}
+            if len(ours) > 1 or len(theirs) > 1:
+                yield finding | {"kind": "repeated_key"}
+            elif not ours or not theirs:
+                yield finding | {"kind": "hub_only" if ours else "legacy_only"}
+            else:
+                for name in ours[0].keys() - ignored:
+                    a, b = ours[0][name], theirs[0].get(names.get(name, name))
+                    if not same_value(a, b):
+                        kind = "hub_null" if a is None else "legacy_null" if b is None else "value"
+                        yield finding | {"field": name, "kind": kind}
+
+
+def legacy_cutover(input_dir):
+    shown = {
+        "contract": ["kontrakt_navn"],
+        "customer": ["navn"],
+        "guarantee": ["kontrakt_id"],
+        "reminder": ["purring_nummer"],
+        "bureau": ["risk.creditRatings.currentCreditRating.code"],
+        "sanctions": ["reference"],
+        "ticket": ["Title", "title"],
+    }
+    pushed = specified("current_webhooks", input_dir).to_pylist()
+    for dataset, paths in shown.items():
+        if dataset in DATASETS:
+            entities = legacy(input_dir, dataset)
+            seeds = {e["entity_id"]: (e["entity_id"], folded(e["value"])) for e in entities}
+            live = {key: row for key, row in hub_records(input_dir, dataset).items() if key}
+        else:
+            loaded = (r for r in legacy_backfill_payloads(input_dir) if r["dataset"] == dataset)
+            seeds = {r["entity_key"]: (r["entity_id"], r["payload"]) for r in loaded}
+            live = {r["entity_key"]: parse(r["doc"]) for r in pushed if r["topic"] == dataset}
+        for key in filter(None, seeds | live):
+            entity_id, seed = seeds.get(key, (None, None))
+            if key in live:
+                state, final = "replaced" if key in seeds else "added", live[key]
+            elif live and dataset in DATASETS:
+                state, final = "deleted", None
+            else:
+                state, final = "seeded", seed
+            yield {
+                "dataset": dataset,
+                "row_key": key,
+                "state": state,
+                "entity_id": entity_id,
+                "seeded_value": text_at(seed, *paths),
+                "final_value": text_at(final, *paths),
+            }
+
+
 def parity_report(input_dir):
     differences = list(value_parity(input_dir))
     for dataset in DATASETS:
@@ -326,7 +395,7 @@ def any_text(value) -> str:
 def message_key(body, names) -> str:
     while isinstance(body, dict):
         for name in filter(None, (spelled(body, name) for name in names)):
-            return any_text(body[name])
+            return str(body[name]) if isinstance(body[name], bool) else any_text(body[name])
         body = body.get("payload")
     return "unknown_key"
 
@@ -446,3 +515,43 @@ def message_delivery(input_dir):
             "last_status": statuses[-1] if statuses else None,
             "backoff_seconds": (0, 0, 2, 6, 14)[len(statuses)],
         }
+
+
+def as_sent(value):
+    """A value of a feed's row, as it reads back from the JSON of its message."""
+    if isinstance(value, datetime):
+        return value.isoformat(timespec="milliseconds").replace("+00:00", "Z")
+    if isinstance(value, date):
+        return value.isoformat()
+    return float(value) if isinstance(value, Decimal) else value
+
+
+def topic_requests(input_dir):
+    """What `topic_delivery` posts; the write-back's requests are without their body."""
+    topics = [
+        ("credit_assessment_feed", "credit_assessment_feed", "contact_id", "crm"),
+        ("vendor_assessment", "vendor_assessment", "contact_id", "crm"),
+        ("vendor_turnover_feed", "vendor_turnover_feed", "contact_id", "crm"),
+        ("customer_rent_feed", "customer_rent_feed", "kundenummer", "crm"),
+        ("project_legal_owner_feed", "project_legal_owner_feed", "project_id", "crm"),
+        ("user_message_feed", "user_message_feed", "person_id", "leasing"),
+        ("building_message_feeds", "building_message_feeds", "building_id", "leasing"),
+        ("customer_message_feed", "customer_leasing_feed", "contact_id", "leasing"),
+        ("vendor_writeback_delivery", "vendor_writeback_messages", "company_id", "facilities"),
+    ]
+    for topic, feed, key, destination in topics:
+        before, is_patch = {}, destination == "facilities"
+        for run_no, seen in enumerate(["received_at < '2025-10-01 00:00:00Z'", "true"], start=1):
+            rows = specified(feed, input_dir, webhook_events=seen).to_pylist()
+            rows = {row[key]: row for row in rows if row.get("feed", "leasing") == "leasing"}
+            for changed in (each for each in rows if rows[each] != before.get(each)):
+                yield {
+                    "run_no": run_no,
+                    "topic": topic,
+                    "message_key": str(changed),
+                    "destination": destination,
+                    "method": "PATCH" if is_patch else "POST",
+                    "status": 200,
+                    "body": None if is_patch else {n: as_sent(v) for n, v in rows[changed].items()},
+                }
+            before = rows

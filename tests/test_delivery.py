@@ -8,7 +8,7 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from estatehub.delivery import dispatch, routing, sending, shaping
+from estatehub.delivery import dispatch, routing, sending, shaping, topics
 from estatehub.delivery.subscriptions import VENDOR_WRITEBACK, Subscription
 from estatehub.storage.tables import KeyedTable
 from tests.support import as_json, crash_before, dicts, frame, utc, values
@@ -49,6 +49,9 @@ def test_keys_are_found_by_configuration_then_fallbacks_then_depth(site):
         '{"p\\u0061yload": {"id": 5}}': ("5", "send"),
         '{"id": 1, "_deleted": true}': ("1", "deleted"),
         '{"id": 1, "_deleted": "true"}': ("1", "send"),
+        '{"id": false}': ("False", "send"),
+        '{"id": 1, "x": {"id": 2}, "id": 1.50e0 }': ("1.50e0", "send"),
+        '{"payload": {"ID": {"b": [1, -0], "a": "}"}}}': ('{"b": [1, -0], "a": "}"}', "send"),
         '[{"id": 1}]': (None, "invalid"),
     }
     queue(site, "credit", *cases)
@@ -138,21 +141,54 @@ def test_only_the_last_successful_body_is_suppressed_even_across_runs(site):
     queue(site, "unconfigured", a, a)
     outcomes = [outcome for (outcome,) in in_order(site.run(dispatch.message_delivery), "outcome")]
     assert outcomes == "sent unchanged sent sent failed unchanged sent sent sent".split()
-    dead_letters = site.store.log("quarantine/undelivered/queue").read(dispatch.OUTCOME_SCHEMA)
-    assert values(dead_letters, "body") == [json.dumps(b)]
+    dead_letters = site.store.log("quarantine/undelivered/rehearsal/queue")
+    assert values(dead_letters.read(dispatch.OUTCOME_SCHEMA), "body") == [json.dumps(b)]
 
 
-def test_requests_go_out_in_order_and_not_again_once_recorded(site, tmp_path, monkeypatch):
-    monkeypatch.setattr(dispatch, "MESSAGES_PER_COMMIT", 12)
+def test_a_busy_key_goes_last_in_order_and_nothing_recorded_goes_again(site, tmp_path, monkeypatch):
+    monkeypatch.setattr(dispatch, "BUSY_KEY_REQUESTS", 12)
     bodies = [json.dumps({"Id": 1, "n": n}) for n in range(30)]
     for body in bodies:
         queue(site, "customer", body)
+    queue(site, "customer", '{"Id": 2}')
     sender = recording_sender(str(tmp_path / "sent"))
     with crash_before(monkeypatch, KeyedTable, "upsert"):
         site.run(dispatch.message_delivery, sender=sender)
-    assert len((tmp_path / "sent").read_text().splitlines()) == 10
-    assert site.run(dispatch.message_delivery, sender=sender).count() == 30
-    assert (tmp_path / "sent").read_text().splitlines() == [f"POST tenants {b}" for b in bodies]
+    assert len((tmp_path / "sent").read_text().splitlines()) == 1
+    assert site.run(dispatch.message_delivery, sender=sender).count() == 31
+    sent = (tmp_path / "sent").read_text().splitlines()
+    assert sent == [f"POST tenants {body}" for body in ['{"Id": 2}', *bodies]]
+
+
+def test_a_backlog_is_put_in_order_and_a_rehearsal_hides_nothing_from_a_live_run(site, tmp_path):
+    def message(number, rating):
+        body = json.dumps({"ContactId": 1, "rating": rating})
+        return {"message_id": number, "subscription": "credit", "body": body}
+
+    site.land("outbound_messages", message(1, "A"), message(3, "A"))
+    site.land("outbound_messages", message(2, "B"))
+    settings = site.settings(files_per_batch=1)
+    assert values(site.run(dispatch.message_delivery, settings), "outcome") == ["sent"] * 3
+    sender = recording_sender(str(tmp_path / "sent"))
+    sender.live = True
+    site.run(dispatch.message_delivery, settings, sender=sender)
+    assert [line[-3] for line in (tmp_path / "sent").read_text().splitlines()] == ["A", "B", "A"]
+
+
+def test_topics_send_only_changes_and_a_paused_destination_catches_up(site):
+    names = ("user_message_feed", "customer_rent_feed")
+    routes = [route for route in topics.ROUTES if route.subscription.name in names]
+
+    def deliver(*paused):
+        settings = site.settings(paused=frozenset(paused))
+        rows = site.run(topics.topic_delivery, settings, routes=routes, replay=[])
+        return values(rows, "run_no", "destination", "message_key")
+
+    site.poll("customer", {"K1": {}})
+    site.push("user", {n: {"email": f"{n}@example.org", "contactId": 5} for n in (1, 2)})
+    assert deliver("crm") == [(1, "leasing", "1"), (1, "leasing", "2")]
+    site.push("user", {n: {"email": "1@example.org", "contactId": 5} for n in (1, 2)})
+    assert deliver()[2:] == [(2, "crm", "K1"), (2, "leasing", "2")]
 
 
 def test_the_write_back_sends_one_request_per_changed_vendor(site, tmp_path):

@@ -42,13 +42,6 @@ def test_previous_value_crosses_partitions_but_not_keys(spark, scratch):
     assert values(found, "id", "before") == expected
 
 
-def test_slices_are_consecutive_and_lose_nothing(spark, scratch):
-    numbers = [-5] * 6 + list(range(10)) + [2**60 + 1, 2**60 + 2]
-    slices = list(map(values, ranking.in_slices(frame(spark, "n long", *numbers), "n", 4, scratch)))
-    assert [number for part in slices for number in part] == numbers
-    assert max(map(len, slices)) == 6
-
-
 def test_attach_all_equals_a_left_join(spark):
     rows = frame(spark, "k string, a int", ("x", 1), ("x", 2), ("y", 3), (None, 4))
     partners = frame(spark, "k string, b int", ("x", 5), ("x", 5), ("z", 6), (None, 7))

@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, read_input, specified
 SPECIFIED = [name for name in all_jobs() if specification.has(name)]
 BRUTE_FORCED = [name for name in all_jobs() if hasattr(brute_force, name)]
 ESTIMATED = ["approx_key_counts", "task_duration_quantiles", "ticket_category_suggestion"]
+TESTED_APART = ["golden_output_check", "raw_webhook_ingest", "topic_delivery"]
 
 # Columns that are compared by their JSON meaning, and those whose spelling is free.
 JSON_COLUMNS = {"payload", "body", "item"}
@@ -48,7 +49,7 @@ def result_of(request, spark, input_dir):
 
 
 def test_every_job_is_covered():
-    assert set(all_jobs()) == {*SPECIFIED, *BRUTE_FORCED, *ESTIMATED, "golden_output_check"}
+    assert set(all_jobs()) == {*SPECIFIED, *BRUTE_FORCED, *ESTIMATED, *TESTED_APART}
 
 
 @pytest.mark.parametrize("job", SPECIFIED)
@@ -74,6 +75,15 @@ def test_result_equals_brute_force(job, result_of, input_dir):
     assert expected
 
 
+def test_each_run_of_topic_delivery_sends_the_rows_that_changed(result_of, input_dir):
+    actual = [
+        row | {"body": json.loads(row["body"]) if row["method"] == "POST" else None}
+        for row in result_of("topic_delivery").to_pylist()
+    ]
+    assert_same_rows(actual, list(brute_force.topic_requests(input_dir)))
+    assert {row["run_no"] for row in actual} == {1, 2}
+
+
 def test_key_counts_are_close(result_of, input_dir):
     exact = defaultdict(set)
     for row in read_input(input_dir, "webhook_events"):
