@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -13,17 +14,23 @@ from pathlib import Path
 from estatehub.delivery.sending import HttpSender
 from estatehub.jobs import all_jobs
 from estatehub.plans import catalog
-from estatehub.plans.hub import Hub
+from estatehub.plans.hub import SHARED_ENTITIES, Hub
 from estatehub.quality import golden
+from estatehub.quality.feeds import Comparison
 from estatehub.session import start
-from estatehub.settings import Database, Settings
+from estatehub.settings import SECRET_VARIABLE, Database, Settings
+from estatehub.sources.configured import SourceTable
 from estatehub.storage.store import Store
 
+# Arguments of jobs that are given as a JSON list of objects, and what each object describes.
+_CONFIGURED = {"tables": SourceTable, "comparisons": Comparison}
+
 
 def _option(text: str) -> tuple[str, object]:
-    """``name=value``, where the value is text or a JSON list."""
+    """``name=value``, where the value is text, or a JSON list, object or flag."""
     name, _, value = text.partition("=")
-    return name, json.loads(value) if value.startswith("[") else value
+    is_json = value.startswith(("[", "{")) or value in ("true", "false")
+    return name, json.loads(value) if is_json else value
 
 
 def _databases(path: str) -> dict[str, Database]:
@@ -38,9 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder with the landed inputs")
     shared.add_argument("--store", help="folder for the hub's state and output; default: a new one")
-    shared.add_argument(
-        "--as-of", type=date.fromisoformat, default=Settings.as_of, help="day for active leases"
-    )
+    shared.add_argument("--as-of", type=date.fromisoformat, help="day for active leases")
 
     parser = argparse.ArgumentParser(prog="estatehub", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -99,6 +104,8 @@ def _run(args: argparse.Namespace) -> int:
         trigger_interval=args.trigger_interval,
     )
     arguments = dict(args.set) | ({"sender": args.http} if args.http else {})
+    for name in arguments.keys() & _CONFIGURED:
+        arguments[name] = [_CONFIGURED[name](**entry) for entry in arguments[name]]
     result = all_jobs()[args.job](start(args.job), args.input, settings, **arguments)
     if args.output:
         result.write.parquet(args.output)
@@ -109,7 +116,7 @@ def _run(args: argparse.Namespace) -> int:
 
 def _golden(args: argparse.Namespace) -> int:
     settings = Settings(store_dir=args.store, as_of=args.as_of)
-    hub = Hub(start("golden"), args.input, settings, reuse=catalog.SHARED_ENTITIES)
+    hub = Hub(start("golden"), args.input, settings, reuse=SHARED_ENTITIES)
     feeds = catalog.select(args.feed)
     if args.draft:
         golden.draft_golden_files(hub, feeds, args.expected)
@@ -128,7 +135,12 @@ def _unused(args: argparse.Namespace) -> int:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "as_of" in args:
+        if args.store and not (args.as_of and os.environ.get(SECRET_VARIABLE)):
+            parser.error(f"a lasting --store needs --as-of and {SECRET_VARIABLE}")
+        args.as_of = args.as_of or Settings.as_of
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("estatehub").setLevel(logging.INFO)
     return args.command(args)

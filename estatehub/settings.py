@@ -7,12 +7,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-# The secret that signs the demo data. Deployments set ESTATEHUB_WEBHOOK_SECRET instead.
+# The secret that signs the demo data. Deployments set the environment variable instead.
 DEMO_SECRET = "demo-hook-secret"
+SECRET_VARIABLE = "ESTATEHUB_WEBHOOK_SECRET"
 
 
 def _webhook_secret() -> str:
-    return os.environ.get("ESTATEHUB_WEBHOOK_SECRET", DEMO_SECRET)
+    return os.environ.get(SECRET_VARIABLE, DEMO_SECRET)
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class Settings:
         paused: Destination systems that are switched off. They catch up when switched on again.
         databases: Per destination system, the database that mirrors its tables.
         files_per_batch: Most input files in one micro-batch. By default a batch takes the whole
-            backlog, which also keeps order when files did not land in log order.
+            backlog, as it always does in the jobs that send messages in order.
         trigger_interval: Keeps streams running, such as "10 seconds". By default they work off
             the backlog and stop.
         webhook_secret: The signature that a webhook request must carry.

@@ -2,8 +2,11 @@
 
 from unittest.mock import Mock
 
+import pytest
+
 from estatehub.cli import main
 from estatehub.jobs import all_jobs
+from estatehub.settings import DEMO_SECRET, SECRET_VARIABLE
 from tests.support import values
 
 
@@ -26,9 +29,20 @@ def test_an_endpoint_file_turns_the_stand_in_into_a_real_sender(spark, tmp_path,
     assert job.call_args.kwargs["sender"].base_urls == {"credit": "https://crm.example"}
 
 
-def test_a_job_takes_settings_and_options_of_its_own(spark, data_dir, tmp_path):
+def test_a_lasting_store_needs_its_own_day_and_secret(monkeypatch):
+    command = ["run", "hub_refresh", "--input", "landed", "--store", "hub"]
+    monkeypatch.delenv(SECRET_VARIABLE, raising=False)
+    with pytest.raises(SystemExit):
+        main([*command, "--as-of", "2026-01-01"])
+    monkeypatch.setenv(SECRET_VARIABLE, DEMO_SECRET)
+    with pytest.raises(SystemExit):
+        main(command)
+
+
+def test_a_job_takes_settings_and_options_of_its_own(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setenv(SECRET_VARIABLE, DEMO_SECRET)
     folders = {"--input": data_dir / "sf0.001", "--store": tmp_path, "--output": tmp_path / "out"}
-    options = ["--pause", "portal", "--set", 'feeds=["invoice_feed"]']
+    options = ["--as-of", "2025-12-31", "--pause", "portal", "--set", 'feeds=["invoice_feed"]']
     assert main(["run", "hub_refresh", *(f"{k}={v}" for k, v in folders.items()), *options]) == 0
     assert values(spark.read.parquet(str(tmp_path / "out")), "feed") == ["invoice_feed"]
     assert [path.name for path in (tmp_path / "destinations").iterdir()] == ["manager"]
