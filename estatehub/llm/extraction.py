@@ -116,6 +116,7 @@ def _features(pages: Pages) -> np.ndarray:
     short = pc.if_else(length <= SHORT_RUN, text, "")
     telltale = np.asarray(pc.match_substring_regex(short, BOILERPLATE_PHRASES, ignore_case=True))
     tags = [pages.has_tag(group) for group in TAG_GROUPS]
+    is_box = ~np.any(tags, axis=0)
     names = [pages.is_named(words) for words in (CONTENT_NAMES, HEADER_NAMES, BOILERPLATE_NAMES)]
     chars, runs = pages.total(length), pages.total(pages.is_text)
     link_share = pages.total(pages.link_chars) / np.maximum(chars, 1)
@@ -129,6 +130,9 @@ def _features(pages: Pages) -> np.ndarray:
     paragraphs = np.bincount(parent, prose * (runs == 1), count) * (runs > 1)
     most = pages.forest.gathered(paragraphs, np.maximum)[root]
     headlines_before = np.cumsum(headline)
+    # The story is the smallest element that holds the headline and some prose beside it.
+    titled = has_headline & (pages.total(prose * headline) < prose)
+    story, twin = titled & (pages.total(titled) == 1), _has_twin(pages)
 
     measures = [
         np.log1p(np.minimum(chars / np.maximum(runs, 1), 500)) / 3,
@@ -138,7 +142,8 @@ def _features(pages: Pages) -> np.ndarray:
         pages.total(length * telltale) / np.maximum(chars, 1),
         pages.total(pages.controls).clip(max=1) / np.sqrt(np.maximum(runs, 1)),
         has_headline,
-        _has_twin(pages),
+        twin,
+        np.bincount(parent, chars * (twin & is_box), count) / np.maximum(chars, 1),
         pc.binary_length(pages.names).to_numpy() > 0,
         np.ones(count),
     ]
@@ -150,11 +155,12 @@ def _features(pages: Pages) -> np.ndarray:
         has_headline[root] & ~has_headline & (headlines_before == headlines_before[root]),
         paragraphs[parent] / np.maximum(most, 1),
         *_place(pages, (paragraphs == most) & (most > 0)),
+        *_place(pages, story),
         *_place(pages, pages.has_tag("article") & ~in_suspect),
         *_place(pages, (pages.has_tag("main") | names[0]) & ~in_suspect),
     ]
     # The same measure means one thing in a paragraph and another in a box of one or many runs.
-    is_box, measured = ~np.any(tags, axis=0), np.column_stack(measures)
+    measured = np.column_stack(measures)
     shapes = (np.ones(count), is_box & (runs == 1), is_box & (runs > 1))
     return np.column_stack([*tags, *names, *context, *(measured * s[:, None] for s in shapes)])
 

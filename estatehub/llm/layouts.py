@@ -144,7 +144,8 @@ class _Layout:
         if kind < 0.07:
             return self.kept("h2", 6) + self.kept(self.paragraph_tag)
         if kind < 0.12:
-            return f"<ul>{self.several(2, 4, lambda: self.kept('li', self.draw.randint(2, 20)))}</ul>"
+            items = self.several(2, 4, lambda: self.kept("li", self.draw.randint(2, 20)))
+            return f"<ul>{items}</ul>"
         if kind < 0.15:
             return f"<blockquote>{self.kept('p', 40)}</blockquote>"
         if kind < 0.18:
@@ -159,7 +160,8 @@ class _Layout:
 
     def article(self) -> str:
         title = self.sometimes(0.9, self.kept, "h1", self.draw.randint(1, 12))
-        title = self.sometimes(0.15, self.wrap, "title", title) or title
+        if self.draw.random() < 0.15:
+            title = self.wrap("title", title + self.sometimes(0.3, self.kept, "p", 25))
         if self.draw.random() < 0.15:
             body = self.several(2, 3, lambda: self.wrap("section", self.several(1, 3, self.block)))
         else:
@@ -171,6 +173,9 @@ class _Layout:
         return self.wrap("article", title + body)
 
     def page(self) -> str:
+        if self.draw.random() < 0.04:
+            self.paragraph_tag = self.draw.choice(["p", "br"])
+            return self.sometimes(0.3, self.kept, "h1", 6) + self.several(1, 2, self.block)
         middle = self.sometimes(0.3, self.remark, "advert") + self.article()
         middle += self.sometimes(0.2, self.insert) + self.sometimes(0.4, self.thread)
         columns = [self.sometimes(0.5, self.wrap, "main", middle) or middle]
