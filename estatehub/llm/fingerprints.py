@@ -13,6 +13,7 @@ logarithm of its length. Bands of its digits find candidates, and edit distance
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ COINS = 2**16
 SAMPLES_PER_OCTAVE = 16
 BANDS_PER_WALK, DIGITS_PER_BAND = 4, 12
 MAX_EDITS, MAX_EDIT_SHARE = 32, 0.1
+TALLIES = 32
 # Texts of similar length are walked side by side, up to this many bytes at once.
 LOCKSTEP_BYTES = 4 * 2**20
 SLICE_BYTES = 32 * 2**20
@@ -147,6 +149,33 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.arrow_udf(compare, "double")(left, right)
 
 
+@dataclass(frozen=True)
+class EditSimilarity:
+    """Texts are alike within `max_edits` edits, if those are at most a tenth of the longer one."""
+
+    max_edits: int
+
+    def sketched(self, texts: DataFrame) -> DataFrame:
+        """Add a ``sketch``: how many of the text's characters fall into each of a few classes."""
+
+        def tally(part: pa.Array) -> pa.Array:
+            codes = (np.frombuffer(text.encode("utf-32-le"), "<u4") for text in part.to_pylist())
+            counts = [np.bincount(each % TALLIES, minlength=TALLIES) for each in codes]
+            return pa.array(counts, pa.list_(pa.int64()))
+
+        return texts.withColumn("sketch", per_text(tally, "text", "array<bigint>"))
+
+    def could_be_alike(self) -> Column:
+        """An edit changes at most two of the tallies, by one each."""
+        apart = " + ".join(f"abs(sketch_a[{n}] - sketch_b[{n}])" for n in range(TALLIES))
+        return F.expr(apart) <= 2 * self.max_edits
+
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        longer = F.greatest(F.length("text_a"), F.length("text_b"))
+        pairs = pairs.withColumn("edits", F.levenshtein("text_a", "text_b", self.max_edits))
+        return pairs.withColumn("alike", F.col("edits").between(0, MAX_EDIT_SHARE * longer))
+
+
 def digest(text: Column | str) -> Column:
     """Identifies a text among all others."""
     return F.unhex(F.sha2(whole(text), 256))
@@ -165,11 +194,6 @@ def components(prints: DataFrame, documents: DataFrame, max_edits: int = MAX_EDI
         keys = [embedding.buckets(fingerprint, length, max_edits) for fingerprint, length in texts]
         return pa.array(keys, pa.list_(pa.int64()))
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        longer = F.greatest(F.length("text_a"), F.length("text_b"))
-        pairs = pairs.withColumn("edits", F.levenshtein("text_a", "text_b", max_edits))
-        return pairs.withColumn("alike", F.col("edits").between(0, MAX_EDIT_SHARE * longer))
-
     buckets = F.arrow_udf(band, "array<bigint>")("fingerprint", "n_chars").alias("buckets")
     with staged_steps(documents.sparkSession) as steps:
         distinct = steps.keep(
@@ -184,7 +208,7 @@ def components(prints: DataFrame, documents: DataFrame, max_edits: int = MAX_EDI
             return lookup(texts, wanted, "digest", "inner").select("node", "text").distinct()
 
         members = distinct.selectExpr("node", "explode(buckets) AS bucket")
-        roots = link_buckets(members, fetch, verify, steps)
+        roots = link_buckets(members, fetch, EditSimilarity(max_edits), steps)
         grouped = with_root(distinct.drop("buckets"), roots, "node", "root")
         names = grouped.groupBy("root").agg(F.min("lowest").alias("component_id"))
         named = lookup(grouped, names, "root", "inner").select("digest", "component_id")

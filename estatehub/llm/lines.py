@@ -24,7 +24,9 @@ PADDING = " \t\r"
 # Lines are shingled in UTF-32, where the n-th character is found without reading up to it.
 CHARACTER_BYTES = 4
 # So many shingles are hashed per row, which spreads the cost of aggregating a row.
-SHINGLES_PER_ROW = 8
+SHINGLES_PER_ROW = 16
+# The 64-bit words of the bitmap that stands in for a line while pairs are sifted.
+BITMAP_WORDS = 32
 SEED = 5
 
 
@@ -78,6 +80,28 @@ class LineSimilarity:
         corners = (2**32 * n // count // width * width for n in range(count))
         return [corner + draw.randrange(1, width) - 2**31 for corner in corners]
 
+    def sketched(self, texts: DataFrame) -> DataFrame:
+        """Add a ``sketch``: a bitmap of the line's shingles, followed by how many it has at most."""
+        starts = f"sequence(1, {self._last_start('encoded')}, {CHARACTER_BYTES})"
+        words = ", ".join(f"bit_or(IF(word = {n}, bits, 0))" for n in range(BITMAP_WORDS))
+        sketches = (
+            texts.repartition("node")
+            .selectExpr("node", f"{self._encoded('text')} AS encoded")
+            .selectExpr("*", f"explode({starts}) AS start")
+            .selectExpr("node", f"hash({self._shingle('encoded', 'start')}) AS code")
+            .groupBy("node", F.expr(f"pmod(shiftright(code, 6), {BITMAP_WORDS}) AS word"))
+            .agg(F.expr("bit_or(shiftleft(1L, code & 63)) AS bits"), F.expr("count(*) AS shingles"))
+            .groupBy("node")
+            .agg(F.expr(f"array({words}, sum(shingles)) AS sketch"))
+        )
+        return texts.join(sketches, "node")
+
+    def could_be_alike(self) -> Column:
+        """Each bit in which two bitmaps differ proves a shingle that only one of the lines has."""
+        apart = " + ".join(f"bit_count(sketch_a[{n}] ^ sketch_b[{n}])" for n in range(BITMAP_WORDS))
+        shingles = F.expr(f"sketch_a[{BITMAP_WORDS}] + sketch_b[{BITMAP_WORDS}]")
+        return F.expr(apart) <= F.ceil(shingles * (1 - self.threshold) / (1 + self.threshold))
+
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Add ``alike`` to rows with ``text_a`` and ``text_b``."""
         for end in "ab":
@@ -135,7 +159,7 @@ def _surviving_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFr
             )
 
         members = signed.selectExpr("node", "explode(buckets) AS bucket")
-        roots = link_buckets(members, fetch, similarity.verify, steps)
+        roots = link_buckets(members, fetch, similarity, steps)
         linked = roots.selectExpr("root", "explode(array(node, root)) AS node").distinct()
         firsts = places.join(linked, "node").groupBy("root")
         firsts = firsts.agg(F.expr("min_by(node, struct(version, number)) AS node"))

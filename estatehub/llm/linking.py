@@ -6,8 +6,9 @@ Everything here is DataFrame functions, and every pass is written to the shared
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatehub.operators.joins import lookup
@@ -17,6 +18,19 @@ from estatehub.storage.folders import Folder
 SHARE_SIZE = 256
 
 
+class Similarity(Protocol):
+    """Whether two texts are alike: a cheap test that may say yes too often, and the exact one."""
+
+    def sketched(self, texts: DataFrame) -> DataFrame:
+        """Add a ``sketch`` of fixed size to rows of ``node`` and ``text``."""
+
+    def could_be_alike(self) -> Column:
+        """A test of ``sketch_a`` and ``sketch_b`` that no texts fail if they are alike."""
+
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        """Add ``alike`` to rows with ``text_a`` and ``text_b``."""
+
+
 def union_find(links: DataFrame, steps: Folder) -> DataFrame:
     """``node`` and ``root``, the lowest node of its set, from links between ``a`` and ``b``.
 
@@ -57,13 +71,12 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 def link_buckets(
     members: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
-    verify: Callable[[DataFrame], DataFrame],
+    similarity: Similarity,
     steps: Folder,
 ) -> DataFrame:
     """The `union_find` of all pairs of ``node`` that share a ``bucket`` and are alike.
 
-    `fetch` gives the ``node`` and ``text`` of some nodes. `verify` adds ``alike`` to rows with
-    ``text_a`` and ``text_b``.
+    `fetch` gives the ``node`` and ``text`` of some nodes.
 
     The result is that of verifying every pair, at far less cost. Members are first compared with
     their bucket's leader alone, which unites a group of copies in linear time. A pair can then
@@ -71,32 +84,43 @@ def link_buckets(
     set meet the other members.
     """
     crowd = steps.keep(shared_buckets(members))
-    texts = steps.keep(fetch(crowd.select("node").distinct()))
+    texts = steps.keep(similarity.sketched(steps.keep(fetch(crowd.select("node").distinct()))))
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct()
         for end in "ab":
-            side = texts.selectExpr(f"node AS {end}", f"text AS text_{end}")
+            side = texts.selectExpr(f"node {end}", f"text text_{end}", f"sketch sketch_{end}")
             pairs = lookup(pairs, side, end, "inner")
-        return steps.keep(verify(pairs).select("a", "b", "alike")).where("alike").drop("alike")
+        judged = similarity.verify(pairs.where(similarity.could_be_alike()))
+        return steps.keep(judged.select("a", "b", "alike")).where("alike").drop("alike")
 
     followers = crowd.where("node != leader")
     roots = union_find(verified(followers.selectExpr("node AS a", "leader AS b")), steps)
-
     placed = with_root(followers.where("size > 2"), roots, "node", "root")
-    placed = steps.keep(
-        with_root(placed, roots, "leader", "leader_root").selectExpr(
-            "bucket",
-            "node",
-            "root",
-            "root != leader_root AS stray",
-            f"size DIV {SHARE_SIZE} + 1 AS shares",
-        )
+    placed = with_root(placed, roots, "leader", "leader_root").join(texts.drop("text"), "node")
+    more = verified(_open_pairs(steps.keep(placed), similarity))
+    return union_find(roots.toDF("a", "b").union(more), steps) if more.count() else roots
+
+
+def _open_pairs(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of a stray and a member of another set. Sketches reject most within the join."""
+    placed = placed.withColumn("shares", F.expr(f"size DIV {SHARE_SIZE} + 1"))
+    strays = placed.where("root != leader_root").selectExpr(
+        "bucket",
+        "explode(sequence(0, shares - 1)) AS share",
+        "node AS a",
+        "root AS root_a",
+        "sketch AS sketch_a",
     )
-    strays = placed.where("stray").selectExpr(
-        "bucket", "explode(sequence(0, shares - 1)) AS share", "node AS a", "root AS root_a"
+    others = placed.selectExpr(
+        "bucket",
+        "pmod(xxhash64(node), shares) AS share",
+        "node AS b",
+        "IF(root = leader_root, NULL, root) AS root_b",
+        "sketch AS sketch_b",
+    )
+    return (
+        strays.join(others, ["bucket", "share"])
+        .where(F.expr("root_b IS NULL OR root_a < root_b") & similarity.could_be_alike())
+        .selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
     )
-    others = placed.selectExpr("bucket", "pmod(xxhash64(node), shares) AS share", "node", "root")
-    open_pairs = strays.join(others, ["bucket", "share"]).where("root_a != root")
-    more = verified(open_pairs.selectExpr("greatest(a, node) AS a", "least(a, node) AS b"))
-    return union_find(roots.toDF("a", "b").union(more), steps) if more.count() else roots
