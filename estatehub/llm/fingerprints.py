@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatehub.llm.linking import link_buckets, with_root
+from estatehub.llm.linking import link_buckets, pick, with_root
 from estatehub.llm.staging import staged_steps
 from estatehub.llm.texts import per_text, whole
 from estatehub.operators.joins import lookup
@@ -38,7 +38,6 @@ MAX_EDITS, MAX_EDIT_SHARE = 32, 0.1
 TALLIES = 32
 # Texts of similar length are walked side by side, up to this many bytes at once.
 LOCKSTEP_BYTES = 4 * 2**20
-SLICE_BYTES = 32 * 2**20
 SEED = 7
 DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 # Stands for a walk that has ended while another goes on.
@@ -76,13 +75,14 @@ class Embedding:
         return cells
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
-        content = [np.frombuffer(text, np.uint8) for text in texts.cast(pa.binary()).to_pylist()]
+        distinct = texts.cast(pa.large_binary()).dictionary_encode()
+        content = [np.frombuffer(text, np.uint8) for text in distinct.dictionary.to_pylist()]
         found = [""] * len(content)
         for group in _similar_lengths([len(text) for text in content]):
             times = self.dwell_times([content[n] for n in group])
             for column, n in enumerate(group):
                 found[n] = self._sampled(content[n], times[: len(content[n]), column])
-        return pa.array(found, pa.string())
+        return pa.array(found, pa.string()).take(distinct.indices)
 
     def _sampled(self, text: np.ndarray, times: np.ndarray) -> str:
         leaves_at = np.cumsum(times.T, axis=1, dtype=np.int64)
@@ -130,9 +130,21 @@ def _similar_lengths(lengths: Sequence[int]) -> Iterator[list[int]]:
         del order[-count:]
 
 
-def edit_fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a whole text. Equal texts have equal ones, and null is empty."""
-    return per_text(Embedding().fingerprints, text, "string", SLICE_BYTES)
+def edit_fingerprints(*columns: str) -> Column:
+    """A struct with the fingerprint of the whole text in each column. Null is empty.
+
+    Equal texts have equal fingerprints, and are walked once if they lie near each other.
+    """
+    embedding = Embedding()
+
+    def compute(texts: pa.Array) -> pa.Array:
+        found = embedding.fingerprints(pa.concat_arrays(texts.flatten()))
+        parts = [found.slice(n * len(texts), len(texts)) for n in range(len(columns))]
+        return pa.StructArray.from_arrays(parts, columns)
+
+    fields = ", ".join(f"`{name}` string" for name in columns)
+    texts = F.struct(*(whole(name).alias(name) for name in columns))
+    return F.arrow_udf(compute, f"struct<{fields}>").asNondeterministic()(texts)
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -149,6 +161,33 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.arrow_udf(compare, "double")(left, right)
 
 
+def within_edits(a: str, b: str, limit: int) -> bool:
+    """Whether the edit distance is at most `limit`.
+
+    Each round finds how far into `a` one more edit gets at every shift against `b`. Unlike Spark's
+    own function, this takes time in proportion to the length of the texts, not to its square.
+    """
+
+    def slide(at: int, shift: int) -> int:
+        step, end = 1, min(len(a), len(b) - shift)
+        while step:
+            if at + step <= end and b.startswith(a[at : at + step], at + shift):
+                at, step = at + step, 2 * step
+            else:
+                step //= 2
+        return min(at, end)
+
+    reach, never = {0: -1}, -2
+    for edits in range(limit + 1):
+        last, reach = reach.get, {}
+        for shift in range(-min(edits, len(a)), min(edits, len(b)) + 1):
+            at = max(last(shift - 1, never), last(shift, never) + 1, last(shift + 1, never) + 1)
+            reach[shift] = slide(at, shift)
+        if reach.get(len(b) - len(a)) == len(a):
+            return True
+    return False
+
+
 @dataclass(frozen=True)
 class EditSimilarity:
     """Texts are alike within `max_edits` edits, if those are at most a tenth of the longer one."""
@@ -171,9 +210,14 @@ class EditSimilarity:
         return F.expr(apart) <= 2 * self.max_edits
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        longer = F.greatest(F.length("text_a"), F.length("text_b"))
-        pairs = pairs.withColumn("edits", F.levenshtein("text_a", "text_b", self.max_edits))
-        return pairs.withColumn("alike", F.col("edits").between(0, MAX_EDIT_SHARE * longer))
+        def alike(a: str, b: str) -> bool:
+            allowed = min(self.max_edits, int(MAX_EDIT_SHARE * max(len(a), len(b))))
+            return within_edits(a, b, allowed)
+
+        def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+            return pa.array(map(alike, lefts.to_pylist(), rights.to_pylist()), pa.bool_())
+
+        return pairs.withColumn("alike", F.arrow_udf(compare, "boolean")("text_a", "text_b"))
 
 
 def digest(text: Column | str) -> Column:
@@ -204,8 +248,8 @@ def components(prints: DataFrame, documents: DataFrame, max_edits: int = MAX_EDI
 
         def fetch(nodes: DataFrame) -> DataFrame:
             texts = documents.select(digest("text").alias("digest"), whole("text").alias("text"))
-            wanted = distinct.join(nodes, "node").select("digest", "node")
-            return lookup(texts, wanted, "digest", "inner").select("node", "text").distinct()
+            wanted = steps.keep(distinct.join(nodes, "node").select("digest", "node"))
+            return pick(texts, wanted, "digest").select("node", "text").distinct()
 
         members = distinct.selectExpr("node", "explode(buckets) AS bucket")
         roots = link_buckets(members, fetch, EditSimilarity(max_edits), steps)
@@ -226,7 +270,7 @@ def near_duplicates(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFra
             "doc_id",
             digest("text").alias("digest"),
             F.length(whole("text")).alias("n_chars"),
-            edit_fingerprint("text").alias("fingerprint"),
+            edit_fingerprints("text")["text"].alias("fingerprint"),
         )
     )
     grouped = lookup(prints, components(prints, documents, max_edits), "digest")

@@ -83,7 +83,7 @@ def _literal(bits: int) -> str:
     return f"bigint('{bits - (bits >> (BITS - 1) << BITS)}')"
 
 
-def _tiles(distinct: DataFrame, max_distance: int) -> DataFrame:
+def _tiles(distinct: DataFrame, max_distance: int, steps: Folder) -> DataFrame:
     """Lists of ``members`` to compare: each share of a bucket, and each pair of its shares."""
     draw = random.Random(HASH_SEED)
     distances = (
@@ -94,7 +94,7 @@ def _tiles(distinct: DataFrame, max_distance: int) -> DataFrame:
     keys = (f"xxhash64({n}, fingerprint & {_literal(mask)})" for n, mask in enumerate(masks))
     members = distinct.selectExpr("*", f"explode(array({', '.join(keys)})) AS bucket")
     return (
-        shared_buckets(members)
+        shared_buckets(members, steps)
         .selectExpr("*", f"array({', '.join(distances)}) AS pivots", f"size DIV {SHARE_SIZE} last")
         .selectExpr("*", "pmod(xxhash64(node), last + 1) own", "explode(sequence(0, last)) other")
         .groupBy("bucket", F.least("own", "other"), F.greatest("own", "other"))
@@ -144,7 +144,7 @@ def components(prints: DataFrame, max_distance: int, steps: Folder) -> DataFrame
     distinct = steps.keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")))
     nodes = distinct.selectExpr("fingerprint", "fingerprint AS node")
     compare = functools.partial(_spanning_links, max_distance=max_distance)
-    links = _tiles(nodes, max_distance).mapInArrow(compare, "a bigint, b bigint")
+    links = _tiles(nodes, max_distance, steps).mapInArrow(compare, "a bigint, b bigint")
     roots = union_find(steps.keep(links.distinct()), steps)
     grouped = steps.keep(with_root(distinct, roots, "fingerprint", "root"))
     names = grouped.groupBy("root").agg(F.min("lowest").alias("component_id"))
