@@ -62,7 +62,8 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     completion task, whose answer is its second half.
     """
     items = benchmark.select("item_id", F.split(F.trim(whole("text")), r"\s+").alias("chunks"))
-    marks = "transform(chunks, (c, n) -> IF(endswith(c, '?') AND n + 1 < size(chunks), n + 1, NULL))"
+    ends_question = "endswith(chunk, '?') AND n + 1 < size(chunks)"
+    marks = f"transform(chunks, (chunk, n) -> IF({ends_question}, n + 1, NULL))"
     cut = f"coalesce(array_max({marks}), int(size(chunks) / 2))"
     return items.selectExpr("*", f"{cut} AS cut").selectExpr(
         "item_id",

@@ -87,8 +87,8 @@ class RandomField:
     ) -> RandomField:
         """The field under which `labels` are likeliest. With no nodes, all states are as likely."""
         observed = np.eye(states)[labels]
-        observed_transitions = observed[forest.parent[forest.children]].T @ observed[forest.children]
-        observed_counts = np.vstack([features.T @ observed, observed_transitions]).ravel()
+        parents, children = observed[forest.parent[forest.children]], observed[forest.children]
+        observed_counts = np.vstack([features.T @ observed, parents.T @ children]).ravel()
 
         def unpack(flat: np.ndarray) -> RandomField:
             table = flat.reshape(-1, states)

@@ -72,8 +72,8 @@ class BlockMaxIndex:
             hits.append(np.column_stack([query[starts], pivots, scores])[scores >= threshold])
 
             # Otherwise nothing can qualify until one of those blocks ends or another term joins.
-            chance = np.minimum.reduceat(np.where(leading, self.block_last[block] + 1, item), starts)
-            target = np.where(promising, pivots + 1, chance)[own]
+            chances = np.where(leading, self.block_last[block] + 1, item)
+            target = np.where(promising, pivots + 1, np.minimum.reduceat(chances, starts))[own]
             moving = leading & (self.item[cursor] < target)
             cursor[moving] = self._seek(cursor[moving], target[moving])
             alive = (pivot < self.end) & (self.item[cursor] < self.end)
