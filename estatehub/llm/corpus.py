@@ -35,6 +35,11 @@ def held_out() -> Column:
     return fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out")
 
 
+def version() -> Column:
+    """Tells a document from others, also from those with the same or no ``doc_id``."""
+    return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("version")
+
+
 def bounded_sample(
     rows: DataFrame, text: str, max_rows: int, max_bytes: int, per: Sequence[str] = ()
 ) -> pa.Table:

@@ -9,6 +9,7 @@ from estatehub.llm import decontamination, fingerprints, layouts, lines, packing
 from estatehub.llm.corpus import held_out, read_table
 from estatehub.llm.extraction import ExtractionModel
 from estatehub.llm.language import LanguageModel
+from estatehub.llm.lines_arrow import ArrowLineSimilarity
 from estatehub.llm.quality import QualityModel
 from estatehub.llm.tokens import Vocabulary
 from estatehub.llm.toxicity import CATEGORY_SEEDS, ToxicityChain
@@ -65,9 +66,13 @@ def simhash_components(spark: SparkSession, input_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every document without the lines that are like an earlier one of the corpus."""
-    return lines.dedup_lines(read_table(spark, input_dir, "documents"))
+def deduplicated_lines(spark: SparkSession, input_dir: str, native: bool = False) -> DataFrame:
+    """Give every document without the lines that are like an earlier one of the corpus.
+
+    With `native`, the executors run no Python, and need more CPU.
+    """
+    similarity = lines.LineSimilarity() if native else ArrowLineSimilarity()
+    return lines.dedup_lines(read_table(spark, input_dir, "documents"), similarity)
 
 
 def secret_spans(spark: SparkSession, input_dir: str, ledger_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatehub.llm.linking import link_buckets
+from estatehub.llm.corpus import version
+from estatehub.llm.linking import link_buckets, pick
 from estatehub.llm.staging import staged_steps
 from estatehub.llm.texts import whole
 from estatehub.operators.joins import lookup
@@ -30,6 +31,19 @@ BITMAP_WORDS = 32
 SEED = 5
 
 
+def _lines(text: Column | str) -> Column:
+    return F.split(whole(text), "\n")
+
+
+def first_copies(lines: DataFrame, content: str) -> DataFrame:
+    """Per 128-bit digest ``high`` and ``low``: its `content`, first place and number of copies."""
+    return (
+        lines.groupBy("high", "low")
+        .agg(F.expr(f"min(struct(version.*, number, {content})) first"), F.expr("count(*) copies"))
+        .select("high", "low", "copies", "first.*")
+    )
+
+
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines are alike from a Jaccard similarity of `threshold` on shingles of `shingle` characters.
@@ -52,7 +66,17 @@ class LineSimilarity:
     def _shingle(self, encoded: str, start: str) -> str:
         return f"substring({encoded}, {start}, {self.shingle * CHARACTER_BYTES})"
 
-    def banded(self, lines: DataFrame) -> DataFrame:
+    def signed_lines(self, documents: DataFrame) -> DataFrame:
+        """The `first_copies` of all lines, with their ``buckets``."""
+        lines = (
+            documents.select(version(), F.posexplode(_lines("text")).alias("number", "line"))
+            .withColumn("line", F.btrim("line", F.lit(PADDING)))
+            .where("line != ''")
+            .withColumns({"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(SEED), "line")})
+        )
+        return self._banded(first_copies(lines, "line"))
+
+    def _banded(self, lines: DataFrame) -> DataFrame:
         """Replace the ``line`` of distinct rows by ``buckets``, a key for each band."""
         key = [name for name in lines.columns if name != "line"]
         last, step = self._last_start("encoded"), SHINGLES_PER_ROW * CHARACTER_BYTES
@@ -81,7 +105,7 @@ class LineSimilarity:
         return [corner + draw.randrange(1, width) - 2**31 for corner in corners]
 
     def sketched(self, texts: DataFrame) -> DataFrame:
-        """Add a ``sketch``: a bitmap of the line's shingles, followed by how many it has at most."""
+        """Add a ``sketch``: a bitmap of the line's shingles, and then their number."""
         starts = f"sequence(1, {self._last_start('encoded')}, {CHARACTER_BYTES})"
         words = ", ".join(f"bit_or(IF(word = {n}, bits, 0))" for n in range(BITMAP_WORDS))
         sketches = (
@@ -114,34 +138,13 @@ class LineSimilarity:
         return pairs.withColumn("alike", jaccard >= self.threshold)
 
 
-def _version() -> Column:
-    """Tells a document from others, also from those with the same or no ``doc_id``."""
-    return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("version")
-
-
-def _lines(text: Column | str) -> Column:
-    return F.split(whole(text), "\n")
-
-
-def _distinct_lines(documents: DataFrame) -> DataFrame:
-    """Each trimmed line under a 128-bit digest, with its first place and its number of copies."""
-    return (
-        documents.select(_version(), F.posexplode(_lines("text")).alias("number", "line"))
-        .withColumn("line", F.btrim("line", F.lit(PADDING)))
-        .where("line != ''")
-        .groupBy(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(SEED), "line").alias("low"))
-        .agg(F.expr("min(struct(version.*, number, line)) first"), F.expr("count(*) copies"))
-        .select("high", "low", "copies", "first.*")
-    )
-
-
 def _surviving_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each document ``version``, the ``numbers`` of its lines that stand for a component."""
     with staged_steps(documents.sparkSession) as steps:
         # Frequent lines get the lowest nodes. They lead their buckets, and variants are near them.
         node = "monotonically_increasing_id() - shiftleft(bigint(log2(copies)), 56) AS node"
         signed = steps.keep(
-            similarity.banded(_distinct_lines(documents)).selectExpr(
+            similarity.signed_lines(documents).selectExpr(
                 node, "struct(doc_id, digest) AS version", "number", "buckets"
             )
         )
@@ -151,7 +154,7 @@ def _surviving_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFr
             wanted = places.join(nodes, "node").groupBy("version")
             wanted = wanted.agg(F.collect_list(F.struct("node", "number")).alias("wanted"))
             return (
-                lookup(documents.select(_version(), "text"), wanted, "version", "inner")
+                pick(documents.select(version(), "text"), steps.keep(wanted), "version")
                 .select("wanted", _lines("text").alias("lines"))
                 .selectExpr("inline(transform(wanted, w -> struct(w.node, lines[w.number] line)))")
                 .select("node", F.btrim("line", F.lit(PADDING)).alias("text"))
@@ -171,7 +174,7 @@ def _surviving_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFr
 
 def _rewritten(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each document as a ``row`` beside its new ``text``, ``lines_kept`` and ``lines_removed``."""
-    rows = documents.select(F.struct("*").alias("row"), _version())
+    rows = documents.select(F.struct("*").alias("row"), version())
     surviving = _surviving_lines(documents.select("doc_id", "text"), similarity)
     blank = F.transform("lines", lambda line, n: F.when(F.btrim(line, F.lit(PADDING)) == "", n))
     return (

@@ -1,0 +1,117 @@
+"""The per-character steps of `lines` as array code, for clusters whose executors can run Python.
+
+They find the same lines alike with the same recall, for much less CPU. Spark still merges the
+copies, makes the buckets and links the components.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from estatehub.llm.corpus import version
+from estatehub.llm.lines import BITMAP_WORDS, PADDING, LineSimilarity, first_copies
+from estatehub.llm.texts import offsets_of, per_text, ranges, struct
+
+# Odd multipliers that scatter 32-bit and 64-bit values.
+MIX_32, MIX_64 = np.uint32(0x9E3779B1), np.uint64(0x9E3779B97F4A7C15)
+EMPTY = np.iinfo(np.uint32).max
+SLICE_BYTES = 2**20
+SIGNED = "array<struct<number int, high bigint, low bigint, buckets array<bigint>>>"
+
+
+def _rows_of(table: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(table) + 1) * table.shape[1]
+    return pa.ListArray.from_arrays(offsets, table.ravel().view(np.int64))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    return (values ^ values >> 15) * MIX_32
+
+
+def _shingle_hashes(lines: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every shingle of every line, end to end, and how many each line has."""
+    padded = [line.ljust(width, "\n") for line in lines]
+    lengths = np.fromiter(map(len, padded), np.int64, len(padded))
+    codes = np.frombuffer("".join([*padded, "\n" * (width - 1)]).encode("utf-32-le"), "<u4")
+    hashes = np.zeros(lengths.sum(), np.uint32)
+    for shift in range(width):
+        hashes += codes[shift : shift + len(hashes)]
+        hashes *= MIX_32
+    fits = np.ones(len(hashes), bool)
+    fits[np.cumsum(lengths)[:, None] - np.arange(1, width)] = False
+    return _mixed(hashes[fits]), lengths - width + 1
+
+
+def _band_keys(lines: list[str], width: int, bands: int, rows: int) -> np.ndarray:
+    """MinHash by the least hash in each bin. An empty bin gets a permutation of its own."""
+    (hashes, counts), bins = _shingle_hashes(lines, width), bands * rows
+    cells = np.repeat(np.arange(len(lines)) * bins, counts)
+    cells += (hashes >> 16) * np.uint32(bins) >> 16
+    least = np.full((len(lines), bins), EMPTY, np.uint32)
+    np.minimum.at(least.ravel(), cells, hashes)
+    starts = offsets_of(counts)
+    for number, column in enumerate(least.T):
+        short = np.flatnonzero(column == EMPTY)
+        permuted = _mixed((hashes[ranges(starts[short], counts[short])] + number) * MIX_32)
+        column[short] = np.minimum.reduceat(permuted, offsets_of(counts[short])[:-1])
+    keys = np.arange(1, bands + 1, dtype=np.uint64) * MIX_64
+    for row in np.split(least, rows, axis=1):
+        keys = (keys ^ keys >> 29 ^ row) * MIX_64
+    return keys
+
+
+class ArrowLineSimilarity(LineSimilarity):
+    def signed_lines(self, documents: DataFrame) -> DataFrame:
+        """Signing is cheaper here than shuffling a line, so copies are merged after it."""
+        shape = self.shingle, self.bands, self.rows
+
+        def sign(texts: pa.Array) -> pa.ListArray:
+            split = pc.split_pattern(texts, "\n")
+            counts, trimmed = split.value_lengths().to_numpy(), pc.utf8_trim(split.values, PADDING)
+            filled = pc.binary_length(trimmed).to_numpy() > 0
+            lines = trimmed.filter(filled)
+            digests = map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_numpy(False))
+            high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+            signed = struct(
+                number=ranges(np.zeros_like(counts), counts)[filled].astype(np.int32),
+                high=high,
+                low=low,
+                buckets=_rows_of(_band_keys(lines.to_numpy(False).tolist(), *shape)),
+            )
+            return pa.ListArray.from_arrays(offsets_of(filled)[offsets_of(counts)], signed)
+
+        signed = per_text(sign, "text", SIGNED, SLICE_BYTES).alias("signed")
+        lines = documents.select(version(), signed).select("version", F.inline("signed"))
+        return first_copies(lines, "buckets")
+
+    def sketched(self, texts: DataFrame) -> DataFrame:
+        width = self.shingle
+
+        def sketch(lines: pa.Array) -> pa.ListArray:
+            hashes, counts = _shingle_hashes(lines.to_pylist(), width)
+            bits = np.zeros((len(lines), 64 * BITMAP_WORDS), bool)
+            bits[np.repeat(np.arange(len(lines)), counts), (hashes >> 16) % bits.shape[1]] = True
+            return _rows_of(np.column_stack([np.packbits(bits, axis=1).view(np.int64), counts]))
+
+        return texts.withColumn("sketch", per_text(sketch, "text", "array<bigint>", SLICE_BYTES))
+
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        width, threshold = self.shingle, self.threshold
+
+        def shingles(line: str) -> set[str]:
+            return {line[at : at + width] for at in range(max(len(line) - width, 0) + 1)}
+
+        def alike(left: str, right: str) -> bool:
+            a, b = shingles(left), shingles(right)
+            shared = len(a & b)
+            return shared / (len(a) + len(b) - shared) >= threshold
+
+        def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+            return pa.array(map(alike, lefts.to_pylist(), rights.to_pylist()), pa.bool_())
+
+        return pairs.withColumn("alike", F.arrow_udf(compare, "boolean")("text_a", "text_b"))

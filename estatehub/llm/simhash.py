@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatehub.llm.corpus import version
 from estatehub.llm.linking import shared_buckets, union_find, with_root
 from estatehub.llm.staging import staged_steps
 from estatehub.llm.texts import per_text
@@ -176,11 +177,10 @@ def drop_near_duplicates(
     That is the row with the lowest ``doc_id``, null last. Of repeated rows one stays too.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    version = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("version")
     with staged_steps(documents.sparkSession) as steps:
-        prints = steps.keep(documents.select("doc_id", version, fingerprint))
+        prints = steps.keep(documents.select("doc_id", version(), fingerprint))
         first = F.expr("min_by(version, struct(doc_id IS NULL, version)) AS version")
         chosen = components(prints, max_distance, steps).groupBy("root").agg(first)
         chosen = shared_scratch(documents.sparkSession).keep(chosen.select("version"))
-    rows = documents.select(version, F.struct("*").alias("row")).dropDuplicates(["version"])
+    rows = documents.select(version(), F.struct("*").alias("row")).dropDuplicates(["version"])
     return rows.join(chosen, "version", "left_semi").select("row.*")
