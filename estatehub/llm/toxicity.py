@@ -28,7 +28,7 @@ CATEGORY_SEEDS = {
 }
 # A word's first letters are terms too, so that its inflections count together.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
-TERMS_PER_MODEL = 64
+TERMS_PER_MODEL = 160
 # A term is used only if it is in this many positive texts, with at least this G statistic.
 MIN_SUPPORT, MIN_EVIDENCE = 3, 15.0
 # A term's density is its count in about this many words.
