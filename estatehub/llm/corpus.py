@@ -50,13 +50,14 @@ def bounded_sample(
     """
     drawn = rows.withColumn("_draw", F.xxhash64(*rows.columns))
     sizes = drawn.select(*per, "_draw", F.octet_length(text).alias("_bytes"))
-    sizes = sizes.where(F.col("_bytes") <= max_bytes * LARGEST_SHARE).distinct()
-    in_order = Window.partitionBy(*per).orderBy("_draw")
+    sizes = sizes.where(F.col("_bytes") <= max_bytes * LARGEST_SHARE)
     if per:
-        first = sizes.withColumn("_n", F.row_number().over(in_order)).where(F.col("_n") <= max_rows)
+        # Each group fills `max_rows` lots with one row, so that a large group is never together.
+        lots = sizes.groupBy(*per, F.pmod("_draw", max_rows))
+        first = lots.agg(F.min("_draw").alias("_draw"), F.min_by("_bytes", "_draw").alias("_bytes"))
     else:
-        first = sizes.orderBy("_draw").limit(max_rows)
-    so_far = F.sum("_bytes").over(in_order)
+        first = sizes.distinct().orderBy("_draw").limit(max_rows)
+    so_far = F.sum("_bytes").over(Window.partitionBy(*per).orderBy("_draw"))
     chosen = first.withColumn("_so_far", so_far).where(F.col("_so_far") <= max_bytes)
     sample = drawn.join(F.broadcast(chosen.select("_draw")), "_draw", "left_semi").distinct()
     return sample.toArrow().sort_by("_draw").drop_columns("_draw")
