@@ -18,6 +18,8 @@ VOID = BREAKS | frozenset("area base col embed img input link meta param source
 # Elements whose content is not markup, and others whose content a reader does not see as text.
 RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
 UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
+# A page's body counts as shown even where it waits for a script to reveal it.
+NEVER_OPEN = VOID | RAW | {"body", "html"}
 CONTROLS = frozenset({"button", "input", "select", "textarea"})
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
@@ -36,6 +38,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are beyond Unicode already, and thousands of them would not convert to a number.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW}
 
@@ -64,7 +68,7 @@ class _TreeBuilder:
 
     def text(self, text: str) -> None:
         if self.stack[-1][1] is not None:
-            self.run.append(html.unescape(text))
+            self.run.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             if self.link_level:
                 self.link_chars += len(self.run[-1])
 
@@ -78,7 +82,7 @@ class _TreeBuilder:
         parent = self.stack[-1][1]
         if tag in CONTROLS and parent is not None:
             self.nodes[parent] = self.nodes[parent]._replace(controls=1)
-        if tag in VOID or tag in RAW or (tag in UNSEEN and attribute_text.endswith("/")):
+        if tag in NEVER_OPEN or (tag in UNSEEN and attribute_text.endswith("/")):
             return
         hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", ""))
         if parent is None or hidden or tag in UNSEEN:

@@ -164,7 +164,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 def within_edits(a: str, b: str, limit: int) -> bool:
     """Whether the edit distance is at most `limit`.
 
-    Each round finds how far into `a` one more edit gets at every shift against `b`. Unlike Spark's
+    Each pass finds how far into `a` one more edit gets at every shift against `b`. Unlike Spark's
     own function, this takes time in proportion to the length of the texts, not to its square.
     """
 

@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash, with pivot distance tables to discard pairs.
 
-Every distinct fingerprint gets a table of its Hamming distances to fixed reference fingerprints.
+Every distinct fingerprint gets a table of its Hamming distances to fixed pivot fingerprints.
 By the triangle inequality, two fingerprints are at least as far apart as the largest difference
 between their tables, so only pairs whose tables are close everywhere need to be verified.
 

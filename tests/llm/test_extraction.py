@@ -52,6 +52,7 @@ def main_texts(model, pages) -> list[str]:
         ("<!DOCTYPE html>a<!-- <p>b</p> -->c<!-- never closed <p>d", ["ac"]),
         ('<p title="1 > 0">a < b</p><p', ["a < b"]),
         ('<div hidden><div>a</div>b</div>c<i style="display: none">d</i><svg/>e', ["ce"]),
+        pytest.param(f"<body hidden>&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="long"),
         ("<select><option>a</select></b></div>b<script>c", ["b"]),
     ],
 )
