@@ -58,6 +58,8 @@ ROUTES = (
         dataclasses.replace(VENDOR_WRITEBACK, name="vendor_writeback_delivery"),
     ),
 )
+# A rehearsal starts a quarter before the end of the demo data, so that it shows a second run.
+REHEARSAL_REPLAY = ("2025-10-01T00:00:00Z",)
 
 
 class EarlierHub(Hub):
@@ -100,14 +102,18 @@ def topic_delivery(
     settings: Settings | None = None,
     sender: Sender | None = None,
     routes: Sequence[Route] = ROUTES,
-    replay: Sequence[str] = ("2025-10-01T00:00:00Z",),
+    replay: Sequence[str] | None = None,
 ) -> DataFrame:
     """Send every subscribed topic's changes, and list all requests made so far by their run.
 
     Topics that have never been published first get a run for each time in `replay`, which sees the
-    webhooks received before it. A paused destination is sent nothing, and catches up later.
+    webhooks received before it; by default only a rehearsal has one. A paused destination is sent
+    nothing, and catches up later. The write-back is among the `ROUTES`, so schedule either this
+    job or `vendor_writeback_delivery`.
     """
     run, sender = Workspace(spark, input_dir, settings), sender or RecordedSender()
+    if replay is None:
+        replay = () if sender.live else REHEARSAL_REPLAY
     store_dir = run.store.root.path
     lasting = dataclasses.replace(run.settings, store_dir=store_dir, trigger_interval=None)
     next_run = run.store.root / "logs" / record_name("topic_runs", sender)

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RELATIVE_TOLERANCE = 1e-6
+_LARGE = 2**46
 _EVERY_FRACTION_DIGIT = "0." + "#" * 340
 
 
@@ -15,13 +16,11 @@ def stable_sum(value_sql: str) -> Column:
     """A sum of doubles that does not depend on the order of the rows; null if all are null.
 
     A plain sum differs in its last bits from run to run, which a feed would take for an update.
-    So the values are added as decimals, unless one of them is too large for that.
+    So each value is split: its multiples of `_LARGE` add up exactly as they are, and the rest is
+    added as a decimal with 14 places.
     """
-    exact = f"try_cast({value_sql} AS DECIMAL(28, 14))"
-    return F.expr(
-        f"coalesce(IF(count({exact}) = count({value_sql}), double(try_sum({exact})), NULL),"
-        f" sum({value_sql}))"
-    )
+    rest = f"nanvl(({value_sql}) % {_LARGE}D, 0D)"
+    return F.expr(f"double(sum(CAST({rest} AS DECIMAL(28, 14)))) + sum(({value_sql}) - {rest})")
 
 
 def plain_text(value: Column) -> Column:

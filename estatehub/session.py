@@ -36,7 +36,8 @@ STARTUP_SETTINGS = {
 CONCURRENT_JOBS = 16
 # Compressed input per shuffle partition. JSON grows about eightfold when it is read.
 INPUT_BYTES_PER_PARTITION = 32 * 2**20
-MAX_SHUFFLE_PARTITIONS = 50_000
+# Beyond this, tracking the blocks costs more than larger partitions do. It gives 256 MB at 100 TB.
+MAX_SHUFFLE_PARTITIONS = 400_000
 
 
 def configure(spark: SparkSession) -> SparkSession:
