@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from estatehub.llm.linking import link_buckets, pick, with_root
 from estatehub.llm.staging import staged_steps
-from estatehub.llm.texts import per_text, whole
+from estatehub.llm.texts import per_slice, per_text, whole
 from estatehub.operators.joins import lookup
 from estatehub.storage.folders import shared_scratch
 
@@ -37,7 +37,8 @@ BANDS_PER_WALK, DIGITS_PER_BAND = 4, 12
 MAX_EDITS, MAX_EDIT_SHARE = 32, 0.1
 TALLIES = 32
 # Texts of similar length are walked side by side, up to this many bytes at once.
-LOCKSTEP_BYTES = 4 * 2**20
+LOCKSTEP_BYTES = 2 * 2**20
+SLICE_BYTES = 16 * 2**20
 SEED = 7
 DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 # Stands for a walk that has ended while another goes on.
@@ -75,7 +76,7 @@ class Embedding:
         return cells
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
-        distinct = texts.cast(pa.large_binary()).dictionary_encode()
+        distinct = texts.cast(pa.binary()).dictionary_encode()
         content = [np.frombuffer(text, np.uint8) for text in distinct.dictionary.to_pylist()]
         found = [""] * len(content)
         for group in _similar_lengths([len(text) for text in content]):
@@ -144,7 +145,7 @@ def edit_fingerprints(*columns: str) -> Column:
 
     fields = ", ".join(f"`{name}` string" for name in columns)
     texts = F.struct(*(whole(name).alias(name) for name in columns))
-    return F.arrow_udf(compute, f"struct<{fields}>").asNondeterministic()(texts)
+    return per_slice(compute, texts, f"struct<{fields}>", SLICE_BYTES)
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:

@@ -28,17 +28,25 @@ def per_text(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that `compute` makes of arrays of whole texts."""
+    return per_slice(compute, whole(text), returns, slice_bytes)
+
+
+def per_slice(
+    compute: Callable[[pa.Array], pa.Array], column: Column, returns: str, slice_bytes: int
+) -> Column:
+    """The column that `compute` makes of the `slices` of a column without nulls."""
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
 
     # Otherwise the optimizer repeats the call in any filter on its result.
-    return F.arrow_udf(run, returns).asNondeterministic()(whole(text))
+    return F.arrow_udf(run, returns).asNondeterministic()(column)
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of texts, each of less than `size` bytes plus one text."""
-    part = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // size
+    """Consecutive runs of texts, or of structs of texts, each under `size` bytes plus one row."""
+    columns = texts.flatten() if isinstance(texts, pa.StructArray) else [texts]
+    part = offsets_of(sum(pc.binary_length(each).to_numpy() for each in columns))[:-1] // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     return (texts[start:end] for start, end in itertools.pairwise(cuts))
 
