@@ -128,14 +128,15 @@ class LineSimilarity:
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Add ``alike`` to rows with ``text_a`` and ``text_b``."""
-        for end in "ab":
-            encoded = f"encoded_{end}"
-            starts = f"sequence(1, {self._last_start(encoded)}, {CHARACTER_BYTES})"
-            shingles = f"transform({starts}, at -> xxhash64({self._shingle(encoded, 'at')}))"
-            pairs = pairs.selectExpr("*", f"{self._encoded(f'text_{end}')} AS {encoded}")
-            pairs = pairs.selectExpr("*", f"{shingles} AS set_{end}")
+        starts = f"sequence(1, {self._last_start('line')}, {CHARACTER_BYTES})"
+        shingles = f"line -> transform({starts}, at -> xxhash64({self._shingle('line', 'at')}))"
+        # A lambda copies a binary column on every call, so the line is bound to a variable first.
+        sets = (
+            f"transform(array({self._encoded(f'text_{end}')}), {shingles})[0] AS set_{end}"
+            for end in "ab"
+        )
         jaccard = F.expr("size(array_intersect(set_a, set_b)) / size(array_union(set_a, set_b))")
-        return pairs.withColumn("alike", jaccard >= self.threshold)
+        return pairs.selectExpr("*", *sets).withColumn("alike", jaccard >= self.threshold)
 
 
 def _surviving_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:

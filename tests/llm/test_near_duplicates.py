@@ -164,8 +164,8 @@ def test_line_dedup_equals_all_pairs(spark, monkeypatch, similarity):
     assert ("Python" in "".join(plans)) == isinstance(similarity, ArrowLineSimilarity)
 
 
-def test_a_document_goes_only_with_its_last_line(spark):
-    line = prose(1, 40)
+def test_a_document_goes_only_with_its_last_line_however_long_that_is(spark):
+    line = prose(1, 150_000)
     rows = [(1, line), (2, f"{line}!\n"), (3, f"own\n{line}"), (4, None), (5, "\n")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = lines.drop_repeated_lines(docs)
