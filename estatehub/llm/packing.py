@@ -18,14 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatehub.llm.texts import offsets_of, per_text, ranges
-from estatehub.llm.tokens import Vocabulary
+from estatehub.llm.tokens import Encoder, Vocabulary
 from estatehub.storage.folders import shared_scratch
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 ID_TYPE = np.dtype("<u4")
-# Larger slices hold more repeats of each word, which are encoded once.
-TOKENIZER_SLICE_BYTES = 16 * 2**20
 
 
 class Pattern(NamedTuple):
@@ -61,9 +59,10 @@ def cut_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian
     unsigned 32-bit integers. A null or empty text is one piece of length 1.
     """
+    encoder = Encoder(vocabulary)
 
     def cut(texts: pa.Array) -> pa.ListArray:
-        encoded = vocabulary.encode(texts)
+        encoded = encoder.encode(texts)
         offsets = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype(ID_TYPE, copy=False)
         lengths = np.diff(offsets) + 1
@@ -73,7 +72,7 @@ def cut_pieces(
         cuts = [part.tobytes() for part in np.split(ids, starts)[1:]]
         return pa.ListArray.from_arrays(offsets_of(pieces), pa.array(cuts, pa.binary()))
 
-    pieces = per_text(cut, "text", "array<binary>", TOKENIZER_SLICE_BYTES)
+    pieces = per_text(cut, "text", "array<binary>")
     return (
         documents.select("doc_id", pieces.alias("pieces"))
         .selectExpr("doc_id", "posexplode(pieces) AS (piece, ids)")

@@ -37,7 +37,10 @@ def per_slice(
     """The column that `compute` makes of the `slices` of a column without nulls."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+        results = pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+        # A worker outlives its task, and would otherwise hold on to its peak through later stages.
+        pa.default_memory_pool().release_unused()
+        return results
 
     # Otherwise the optimizer repeats the call in any filter on its result.
     return F.arrow_udf(run, returns).asNondeterministic()(column)

@@ -18,6 +18,7 @@ from estatehub.llm.texts import per_chunk
 
 DEFAULT_FILE = "word_bpe_49k.json"
 IDS = pa.list_(pa.uint32())
+REMEMBERED_WORDS = 200_000
 
 # The steps of a tokenizer that encodes each lower-cased word by itself and drops white space.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -69,37 +70,48 @@ class Vocabulary:
         )
         return cls(json.dumps(steps), wordwise)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, without added special tokens.
-
-        Where the tokenizer treats each word by itself, each distinct word is encoded only once.
-        """
-        tokenizer = Tokenizer.from_str(self.definition)
-        if self.wordwise:
-            return per_chunk(texts, functools.partial(_encode_chunks, tokenizer))
-        return _encode(tokenizer, texts)
 
+class Encoder:
+    """Gives texts their ids, without added special tokens.
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    encoded = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-    return pa.array([np.array(text.ids, np.uint32) for text in encoded], IDS)
+    Where the tokenizer treats each word by itself, a word is encoded once and then remembered.
+    """
 
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], IDS)
 
-def _encode_chunks(tokenizer: Tokenizer, chunks: pa.Array) -> pa.ListArray:
-    """Plain chunks are lowered and split in bulk. The others take the tokenizer's own steps."""
-    plain = np.asarray(pc.match_substring_regex(chunks, PLAIN_CHUNK))
-    for token in tokenizer.get_added_tokens_decoder().values():
-        plain = plain & ~np.asarray(pc.match_substring(chunks, token.content))
-    spaced = pc.replace_substring_regex(pc.utf8_lower(chunks.filter(plain)), WORD, r"\0 ")
-    merge = tokenizer.model.tokenize
+    @functools.cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self.vocabulary.definition)
 
-    def encode_words(words: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self.vocabulary.wordwise:
+            return per_chunk(texts, self._encode_chunks)
+        return self._encode_each(texts)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        encode = functools.partial(self._tokenizer.encode, add_special_tokens=False)
+        return pa.array([np.array(encode(text).ids, np.uint32) for text in texts.to_pylist()], IDS)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """Plain chunks are lowered and split in bulk. The others take the tokenizer's own steps."""
+        plain = np.asarray(pc.match_substring_regex(chunks, PLAIN_CHUNK))
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            plain = plain & ~np.asarray(pc.match_substring(chunks, token.content))
+        spaced = pc.replace_substring_regex(pc.utf8_lower(chunks.filter(plain)), WORD, r"\0 ")
+        encoded = [per_chunk(spaced, self._encode_words), self._encode_each(chunks.filter(~plain))]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(~plain, kind="stable")))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        known, merge = len(self._words), self._tokenizer.model.tokenize
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = numbered.dictionary[known:]
         spelled = (
             word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SPELLING)
-            for word in words.to_pylist()
+            for word in new.to_numpy(zero_copy_only=False)
         )
-        ids = ([token.id for token in merge(word)] for word in spelled)
-        return pa.array(ids, IDS, size=len(words))
-
-    encoded = [per_chunk(spaced, encode_words), _encode(tokenizer, chunks.filter(~plain))]
-    return pa.concat_arrays(encoded).take(np.argsort(np.argsort(~plain, kind="stable")))
+        merged = ([token.id for token in merge(word)] for word in spelled)
+        ids = pa.concat_arrays([self._ids, pa.array(merged, IDS, size=len(new))])
+        self._words, self._ids = numbered.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        return ids.take(numbered.indices[known:])

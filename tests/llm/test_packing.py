@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from estatehub.llm import packing
-from estatehub.llm.tokens import DEFAULT_FILE, Vocabulary
+from estatehub.llm.tokens import DEFAULT_FILE, Encoder, Vocabulary
 from tests.llm.support import documents, odd_rows, prose, strings, with_clashing_columns
 from tests.support import dicts
 
@@ -30,7 +30,7 @@ def test_ids_equal_the_tokenizers_own(name, wordwise):
     vocabulary = Vocabulary.load(tokenizer_path(name))
     own = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
     assert vocabulary.wordwise == wordwise
-    assert vocabulary.encode(strings(texts)).to_pylist() == [each.ids for each in own]
+    assert Encoder(vocabulary).encode(strings(texts)).to_pylist() == [each.ids for each in own]
 
 
 @settings(max_examples=300)
