@@ -26,6 +26,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Rows that are cached after a shuffle get their partitions sized like any others.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Both the JVM and Python hold a batch outside the heap, and rows here can be whole documents.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 # These cut planning time, but can be chosen only when a session starts.
 STARTUP_SETTINGS = {
