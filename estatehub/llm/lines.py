@@ -29,6 +29,7 @@ SHINGLES_PER_ROW = 16
 # The 64-bit words of the bitmap that stands in for a line while pairs are sifted.
 BITMAP_WORDS = 32
 SEED = 5
+_BOTH_SIZES = f"sketch_a[{BITMAP_WORDS}] + sketch_b[{BITMAP_WORDS}]"
 
 
 def _lines(text: Column | str) -> Column:
@@ -104,17 +105,22 @@ class LineSimilarity:
         corners = (2**32 * n // count // width * width for n in range(count))
         return [corner + draw.randrange(1, width) - 2**31 for corner in corners]
 
+    def _hashes(self, line: str) -> str:
+        """SQL for the 64-bit hash of each of a line's shingles."""
+        starts = f"sequence(1, {self._last_start('line')}, {CHARACTER_BYTES})"
+        hashes = f"transform({starts}, at -> xxhash64({self._shingle('line', 'at')}))"
+        # A lambda copies a binary column on every call, so the line is bound to a variable first.
+        return f"transform(array({self._encoded(line)}), line -> {hashes})[0]"
+
     def sketched(self, texts: DataFrame) -> DataFrame:
-        """Add a ``sketch``: a bitmap of the line's shingles, and then their number."""
-        starts = f"sequence(1, {self._last_start('encoded')}, {CHARACTER_BYTES})"
+        """Add a ``sketch``: a bitmap with a bit flipped per distinct shingle, and the count."""
         words = ", ".join(f"bit_or(IF(word = {n}, bits, 0))" for n in range(BITMAP_WORDS))
         sketches = (
             texts.repartition("node")
-            .selectExpr("node", f"{self._encoded('text')} AS encoded")
-            .selectExpr("*", f"explode({starts}) AS start")
-            .selectExpr("node", f"hash({self._shingle('encoded', 'start')}) AS code")
+            .selectExpr("node", f"array_distinct({self._hashes('text')}) AS codes")
+            .selectExpr("node", "explode_outer(codes) AS code")
             .groupBy("node", F.expr(f"pmod(shiftright(code, 6), {BITMAP_WORDS}) AS word"))
-            .agg(F.expr("bit_or(shiftleft(1L, code & 63)) AS bits"), F.expr("count(*) AS shingles"))
+            .agg(F.expr("bit_xor(shiftleft(1L, int(code & 63))) bits"), F.expr("count(*) shingles"))
             .groupBy("node")
             .agg(F.expr(f"array({words}, sum(shingles)) AS sketch"))
         )
@@ -123,20 +129,16 @@ class LineSimilarity:
     def could_be_alike(self) -> Column:
         """Each bit in which two bitmaps differ proves a shingle that only one of the lines has."""
         apart = " + ".join(f"bit_count(sketch_a[{n}] ^ sketch_b[{n}])" for n in range(BITMAP_WORDS))
-        shingles = F.expr(f"sketch_a[{BITMAP_WORDS}] + sketch_b[{BITMAP_WORDS}]")
-        return F.expr(apart) <= F.ceil(shingles * (1 - self.threshold) / (1 + self.threshold))
+        allowed = F.expr(_BOTH_SIZES) * (1 - self.threshold) / (1 + self.threshold)
+        return F.expr(apart) <= F.ceil(allowed)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """Add ``alike`` to rows with ``text_a`` and ``text_b``."""
-        starts = f"sequence(1, {self._last_start('line')}, {CHARACTER_BYTES})"
-        shingles = f"line -> transform({starts}, at -> xxhash64({self._shingle('line', 'at')}))"
-        # A lambda copies a binary column on every call, so the line is bound to a variable first.
-        sets = (
-            f"transform(array({self._encoded(f'text_{end}')}), {shingles})[0] AS set_{end}"
-            for end in "ab"
+        """Add ``alike`` to rows with the ``text`` and ``sketch`` of lines ``a`` and ``b``."""
+        shared = f"size(array_intersect({self._hashes('text_a')}, {self._hashes('text_b')}))"
+        jaccard = F.expr(f"shared / ({_BOTH_SIZES} - shared)")
+        return pairs.withColumn("shared", F.expr(shared)).withColumn(
+            "alike", jaccard >= self.threshold
         )
-        jaccard = F.expr("size(array_intersect(set_a, set_b)) / size(array_union(set_a, set_b))")
-        return pairs.selectExpr("*", *sets).withColumn("alike", jaccard >= self.threshold)
 
 
 def _surviving_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:

@@ -94,9 +94,12 @@ class ArrowLineSimilarity(LineSimilarity):
 
         def sketch(lines: pa.Array) -> pa.ListArray:
             hashes, counts = _shingle_hashes(lines.to_pylist(), width)
-            bits = np.zeros((len(lines), 64 * BITMAP_WORDS), bool)
-            bits[np.repeat(np.arange(len(lines)), counts), (hashes >> 16) % bits.shape[1]] = True
-            return _rows_of(np.column_stack([np.packbits(bits, axis=1).view(np.int64), counts]))
+            keys = np.sort(np.repeat(np.arange(len(lines)) << 32, counts) | hashes)
+            keys = keys[np.diff(keys, prepend=-1) != 0] >> 16
+            words = np.zeros((len(lines), BITMAP_WORDS), np.int64)
+            word = (keys >> 16) * BITMAP_WORDS + (keys >> 6) % BITMAP_WORDS
+            np.bitwise_xor.at(words.ravel(), word, 1 << (keys & 63))
+            return _rows_of(np.column_stack([words, counts]))
 
         return texts.withColumn("sketch", per_text(sketch, "text", "array<bigint>", SLICE_BYTES))
 

@@ -30,7 +30,7 @@ class Similarity(Protocol):
         """A test of ``sketch_a`` and ``sketch_b`` that no texts fail if they are alike."""
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """Add ``alike`` to rows with ``text_a`` and ``text_b``."""
+        """Add ``alike`` to rows with ``text_a``, ``text_b`` and their sketches."""
 
 
 def union_find(links: DataFrame, steps: Folder) -> DataFrame:
