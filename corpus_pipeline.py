@@ -17,7 +17,6 @@ from estatehub import session
 from estatehub.llm import decontamination, jobs, language, lines, simhash
 from estatehub.llm.corpus import held_out, read_table
 from estatehub.llm.staging import staged_steps
-from estatehub.storage.folders import shared_scratch
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -74,10 +73,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with staged_steps(spark) as steps:
+    with staged_steps(docs) as steps:
         for _, stage in filters:
             docs = steps.keep(stage(spark, docs, sf_dir))
-        return shared_scratch(spark).keep(last(spark, docs, sf_dir))
+        return steps.result(last(spark, docs, sf_dir))
 
 
 if __name__ == "__main__":

@@ -23,7 +23,6 @@ from estatehub.llm.staging import staged_steps
 from estatehub.llm.texts import Words, offsets_of, per_text, whole, words_of
 from estatehub.llm.wand import BlockMaxIndex
 from estatehub.operators.joins import lookup
-from estatehub.storage.folders import shared_scratch
 
 # BM25's saturation of term frequency, and its correction for length.
 K1, B = 1.2, 0.75
@@ -195,7 +194,6 @@ def _with_leaks(documents: DataFrame, items: DataFrame, index_words: int) -> Dat
     Items of more than `index_words` words in all are dealt into several indexes, which share
     their statistics. Each index but the last has a pass of its own, and leaves only its finds.
     """
-    spark = documents.sparkSession
     rows = documents.select(F.struct("*").alias("row"), "text")
     digest = F.sha2(whole("text"), 256).alias("digest")
     parts = [per_text(_word_lists, n, "array<string>").alias(n) for n in ("question", "answer")]
@@ -205,7 +203,7 @@ def _with_leaks(documents: DataFrame, items: DataFrame, index_words: int) -> Dat
         .where(F.size("words") >= GRAM_WORDS)
         .distinct()
     )
-    with staged_steps(spark) as steps:
+    with staged_steps(documents) as steps:
         items = steps.keep(items.withColumn("item", F.monotonically_increasing_id()))
         count, words = items.agg(F.count("*"), F.sum(F.size("words"))).first()
         if not count:
@@ -217,7 +215,7 @@ def _with_leaks(documents: DataFrame, items: DataFrame, index_words: int) -> Dat
             return ItemIndex(own.toArrow()).leaks("text").alias("leaks")
 
         earlier = [
-            shared_scratch(spark).keep(rows.select(digest, leaks(n)).where("size(leaks) > 0"))
+            steps.result(rows.select(digest, leaks(n)).where("size(leaks) > 0"))
             for n in range(1, indexes)
         ]
         found = rows.select("row", digest, leaks(0))

@@ -240,7 +240,7 @@ def components(prints: DataFrame, documents: DataFrame, max_edits: int = MAX_EDI
         return pa.array(keys, pa.list_(pa.int64()))
 
     buckets = F.arrow_udf(band, "array<bigint>")("fingerprint", "n_chars").alias("buckets")
-    with staged_steps(documents.sparkSession) as steps:
+    with staged_steps(documents) as steps:
         distinct = steps.keep(
             prints.groupBy("digest", "n_chars", "fingerprint")
             .agg(F.min("doc_id").alias("lowest"))
@@ -257,7 +257,7 @@ def components(prints: DataFrame, documents: DataFrame, max_edits: int = MAX_EDI
         grouped = with_root(distinct.drop("buckets"), roots, "node", "root")
         names = grouped.groupBy("root").agg(F.min("lowest").alias("component_id"))
         named = lookup(grouped, names, "root", "inner").select("digest", "component_id")
-        return shared_scratch(documents.sparkSession).keep(named)
+        return steps.result(named)
 
 
 def near_duplicates(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:

@@ -19,7 +19,6 @@ from estatehub.llm.linking import link_buckets, pick
 from estatehub.llm.staging import staged_steps
 from estatehub.llm.texts import whole
 from estatehub.operators.joins import lookup
-from estatehub.storage.folders import shared_scratch
 
 PADDING = " \t\r"
 # Lines are shingled in UTF-32, where the n-th character is found without reading up to it.
@@ -143,7 +142,7 @@ class LineSimilarity:
 
 def _surviving_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each document ``version``, the ``numbers`` of its lines that stand for a component."""
-    with staged_steps(documents.sparkSession) as steps:
+    with staged_steps(documents) as steps:
         # Frequent lines get the lowest nodes. They lead their buckets, and variants are near them.
         node = "monotonically_increasing_id() - shiftleft(bigint(log2(copies)), 56) AS node"
         signed = steps.keep(
@@ -172,7 +171,7 @@ def _surviving_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFr
         repeats = linked.join(firsts, "node", "left_anti")
         kept = places.join(repeats, "node", "left_anti").groupBy("version")
         kept = kept.agg(F.collect_list("number").alias("numbers"))
-        return shared_scratch(documents.sparkSession).keep(kept)
+        return steps.result(kept)
 
 
 def _rewritten(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:

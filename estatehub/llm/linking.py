@@ -11,8 +11,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatehub.llm.staging import Steps
 from estatehub.operators.joins import lookup
-from estatehub.storage.folders import Folder
 
 # The members of a large bucket are compared in shares of about this many.
 SHARE_SIZE = 256
@@ -33,7 +33,7 @@ class Similarity(Protocol):
         """Add ``alike`` to rows with ``text_a``, ``text_b`` and their sketches."""
 
 
-def union_find(links: DataFrame, steps: Folder) -> DataFrame:
+def union_find(links: DataFrame, steps: Steps) -> DataFrame:
     """``node`` and ``root``, the lowest node of its set, from links between ``a`` and ``b``.
 
     Roots get no row. In each pass a node's parent is its lowest neighbour. The link to the parent
@@ -52,7 +52,7 @@ def union_find(links: DataFrame, steps: Folder) -> DataFrame:
             )
         )
         if not moved.where("changed").count():
-            return moved.selectExpr("a AS node", "b AS root").distinct()
+            return steps.keep(moved.selectExpr("a AS node", "b AS root").distinct())
         edges = moved.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS low")
 
 
@@ -76,7 +76,7 @@ def pick(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return passed.join(wanted, key)
 
 
-def shared_buckets(members: DataFrame, steps: Folder) -> DataFrame:
+def shared_buckets(members: DataFrame, steps: Steps) -> DataFrame:
     """The `members` of buckets that hold several, with its ``size`` and lowest node, ``leader``."""
     buckets = members.groupBy("bucket").agg(
         F.min("node").alias("leader"), F.count("*").alias("size")
@@ -88,7 +88,7 @@ def link_buckets(
     members: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
     similarity: Similarity,
-    steps: Folder,
+    steps: Steps,
 ) -> DataFrame:
     """The `union_find` of all pairs of ``node`` that share a ``bucket`` and are alike.
 
@@ -114,7 +114,7 @@ def link_buckets(
     roots = union_find(verified(followers.selectExpr("node AS a", "leader AS b")), steps)
     placed = with_root(followers.where("size > 2"), roots, "node", "root")
     placed = with_root(placed, roots, "leader", "leader_root").join(texts.drop("text"), "node")
-    more = verified(_open_pairs(steps.keep(placed), similarity))
+    more = verified(steps.keep(_open_pairs(steps.keep(placed), similarity)))
     return union_find(roots.toDF("a", "b").union(more), steps) if more.count() else roots
 
 

@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from estatehub.llm.corpus import version
 from estatehub.llm.linking import shared_buckets, union_find, with_root
-from estatehub.llm.staging import staged_steps
+from estatehub.llm.staging import Steps, staged_steps
 from estatehub.llm.texts import per_text
 from estatehub.operators.joins import lookup
-from estatehub.storage.folders import Folder, shared_scratch
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -84,7 +83,7 @@ def _literal(bits: int) -> str:
     return f"bigint('{bits - (bits >> (BITS - 1) << BITS)}')"
 
 
-def _tiles(distinct: DataFrame, max_distance: int, steps: Folder) -> DataFrame:
+def _tiles(distinct: DataFrame, max_distance: int, steps: Steps) -> DataFrame:
     """Lists of ``members`` to compare: each share of a bucket, and each pair of its shares."""
     draw = random.Random(HASH_SEED)
     distances = (
@@ -137,7 +136,7 @@ def _united(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return root
 
 
-def components(prints: DataFrame, max_distance: int, steps: Folder) -> DataFrame:
+def components(prints: DataFrame, max_distance: int, steps: Steps) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``: the lowest id reachable.
 
     Equal fingerprints are one node from the start, so copies cost no comparisons.
@@ -162,11 +161,11 @@ def near_duplicates(
     lowest ``doc_id``, or null if it has only null ones. Null and blank texts link like any other.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    with staged_steps(documents.sparkSession) as steps:
+    with staged_steps(documents) as steps:
         prints = steps.keep(documents.select("doc_id", fingerprint))
         found = components(prints, max_distance, steps)
         found = found.select("doc_id", "fingerprint", "component_id")
-        return shared_scratch(documents.sparkSession).keep(found)
+        return steps.result(found)
 
 
 def drop_near_duplicates(
@@ -177,10 +176,10 @@ def drop_near_duplicates(
     That is the row with the lowest ``doc_id``, null last. Of repeated rows one stays too.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    with staged_steps(documents.sparkSession) as steps:
+    with staged_steps(documents) as steps:
         prints = steps.keep(documents.select("doc_id", version(), fingerprint))
         first = F.expr("min_by(version, struct(doc_id IS NULL, version)) AS version")
         chosen = components(prints, max_distance, steps).groupBy("root").agg(first)
-        chosen = shared_scratch(documents.sparkSession).keep(chosen.select("version"))
+        chosen = steps.result(chosen.select("version"))
     rows = documents.select(version(), F.struct("*").alias("row")).dropDuplicates(["version"])
     return rows.join(chosen, "version", "left_semi").select("row.*")

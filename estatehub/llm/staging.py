@@ -5,24 +5,47 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
-from estatehub.storage.folders import Folder, scratch_folder
+from estatehub.storage.folders import Folder, scratch_folder, shared_scratch
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+INPUT_BYTES_PER_FILE = 4 * 2**20
+
+
+class Steps:
+    """Writes the steps of an operator, in no more files than the size of its input warrants.
+
+    Iterative steps are read again and again, so a file for each shuffle partition would cost a
+    small input more than its rows do. Every core still gets a file to write.
+    """
+
+    def __init__(self, folder: Folder, source: DataFrame):
+        size = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        cores = folder.spark.sparkContext.defaultParallelism
+        self._folder, self._files = folder, min(max(size // INPUT_BYTES_PER_FILE, cores), 2**31 - 1)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write rows for later steps, and read them back."""
+        return self._folder.keep(rows.coalesce(self._files))
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Write rows that are still read after the steps have gone."""
+        return shared_scratch(self._folder.spark).keep(rows.coalesce(self._files))
 
 
 @contextmanager
-def staged_steps(spark: SparkSession) -> Iterator[Folder]:
-    """A shared folder for the tables that steps write, removed when the block ends.
+def staged_steps(source: DataFrame) -> Iterator[Steps]:
+    """`Steps` for work on `source`, whose tables are removed when the block ends.
 
     A written step is never computed again, even after an executor is lost. So within the block,
     Spark frees a step's shuffle files at once instead of waiting for garbage collection.
     """
+    spark = source.sparkSession
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         with scratch_folder(spark) as folder:
-            yield folder
+            yield Steps(folder, source)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)

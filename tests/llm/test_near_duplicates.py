@@ -45,8 +45,9 @@ def test_union_find_joins_paths_cycles_and_stars(spark):
     links += [(999, n) for n in range(100, 150)] + [(200, 201), (201, 202), (202, 200), (7, 7)] * 2
     known = {*links, *((b, a) for a, b in links)}
     expected = lowest_reachable({a for a, _ in known}, lambda *pair: pair in known)
-    with staged_steps(spark) as steps:
-        found = values(linking.union_find(frame(spark, "a long, b long", *links), steps))
+    rows = frame(spark, "a long, b long", *links)
+    with staged_steps(rows) as steps:
+        found = values(linking.union_find(rows, steps))
     assert found == sorted((node, root) for node, root in expected.items() if node != root)
 
 
@@ -67,7 +68,7 @@ def test_links_are_found_that_pass_by_the_leader_of_a_split_bucket(spark, monkey
     monkeypatch.setattr(linking, "SHARE_SIZE", 3)
     nodes = [0, 1, 2, 3, 10, 11, 12, 20, 30, 31]
     members = frame(spark, "bucket long, node long", *((5, node) for node in nodes), (6, 21))
-    with staged_steps(spark) as steps:
+    with staged_steps(members) as steps:
         roots = linking.link_buckets(
             members, lambda wanted: wanted.selectExpr("node", "node AS text"), Neighbours(), steps
         )
@@ -102,7 +103,7 @@ def test_simhash_components_equal_all_pairs_when_buckets_are_cut_into_tiles(spar
     prints += [prints[-1]] * 300
     expected = lowest_reachable(range(900), lambda a, b: bits_apart(prints[a], prints[b]) <= 4)
     rows = frame(spark, "doc_id long, fingerprint long", *enumerate(prints))
-    with staged_steps(spark) as steps:
+    with staged_steps(rows) as steps:
         found = dict(values(simhash.components(rows, 4, steps), "doc_id", "component_id"))
     assert found == expected
     assert 50 < len(set(expected.values())) < 500
