@@ -27,11 +27,17 @@ class Steps:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write rows for later steps, and read them back."""
-        return self._folder.keep(rows.coalesce(self._files))
+        return self._folder.keep(self._gathered(rows))
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Write rows that are still read after the steps have gone."""
-        return shared_scratch(self._folder.spark).keep(rows.coalesce(self._files))
+        return shared_scratch(self._folder.spark).keep(self._gathered(rows))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        # Spark holds a page of memory for each partition that it sends to Python until the task
+        # ends, so those partitions must stay tasks of their own.
+        runs_python = "ArrowEvalPython" in rows._jdf.queryExecution().optimizedPlan().toString()
+        return rows if runs_python else rows.coalesce(self._files)
 
 
 @contextmanager
