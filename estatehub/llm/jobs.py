@@ -66,10 +66,10 @@ def simhash_components(spark: SparkSession, input_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def deduplicated_lines(spark: SparkSession, input_dir: str, native: bool = False) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, input_dir: str, native: bool = True) -> DataFrame:
     """Give every document without the lines that are like an earlier one of the corpus.
 
-    With `native`, the executors run no Python, and need more CPU.
+    Unless it is `native`, the executors run Python, and need less CPU.
     """
     similarity = lines.LineSimilarity() if native else ArrowLineSimilarity()
     return lines.dedup_lines(read_table(spark, input_dir, "documents"), similarity)

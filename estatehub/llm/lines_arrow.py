@@ -1,7 +1,7 @@
 """The per-character steps of `lines` as array code, for clusters whose executors can run Python.
 
-They find the same lines alike with the same recall, for much less CPU. Spark still merges the
-copies, makes the buckets and links the components.
+They find the same lines alike with the same recall, for a third less CPU. Spark still merges
+the copies, makes the buckets and links the components.
 """
 
 from __future__ import annotations
