@@ -12,8 +12,8 @@ logarithm of its length. Bands of its digits find candidates, and edit distance
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,10 @@ COINS = 2**16
 # Each doubling of the number of steps has this many samples.
 SAMPLES_PER_OCTAVE = 16
 BANDS_PER_WALK, DIGITS_PER_BAND = 4, 12
-MAX_EDITS, MAX_EDIT_SHARE = 32, 0.1
+# Texts are alike if their edit distance is at most this share of the longer one.
+MAX_EDIT_SHARE = 0.1
+# Each class of length starts at this multiple of the one before.
+CLASS_RATIO = 1.5
 TALLIES = 32
 # Texts of similar length are walked side by side, up to this many bytes at once.
 LOCKSTEP_BYTES = 2 * 2**20
@@ -102,15 +105,12 @@ class Embedding:
         spans, written = self.spans[: len(a), None], (a != ENDED) | (b != ENDED)
         return float((spans * (written & (a == b))).sum() / (spans * written).sum())
 
-    def buckets(self, fingerprint: str, length: int, max_edits: int) -> list[int]:
-        """Band keys whose digits are spread over as many steps as texts of this length have.
-
-        A text is in two neighbouring classes of length, and so shares one with all its partners.
-        """
+    def buckets(self, fingerprint: str, length: int) -> list[int]:
+        """Band keys whose digits are spread over as many steps as texts of this length have."""
         digits, keys = _digits(fingerprint, len(fingerprint) + WALKS), []
         walks = np.arange(WALKS)[:, None, None]
-        for size in (length // (max_edits + 1), length // (max_edits + 1) + 1):
-            steps = self.band_places * STEPS_PER_BYTE * max(size, 0.5) * (max_edits + 1)
+        for size in length_classes(length):
+            steps = self.band_places * STEPS_PER_BYTE * (1 - MAX_EDIT_SHARE) * CLASS_RATIO**size
             samples = np.minimum(self.ends.searchsorted(steps, "right"), len(digits) - 1)
             bands = digits[samples, walks].reshape(-1, DIGITS_PER_BAND)
             for number, band in enumerate(bands, start=size * len(bands)):
@@ -118,6 +118,17 @@ class Embedding:
         return keys
 
 
+def length_classes(length: int) -> range:
+    """A text's own class and that of its longest possible partner, so partners share one."""
+    longest = math.ceil(length / (1 - MAX_EDIT_SHARE))
+    first, last = (int(math.log(max(n, 1), CLASS_RATIO)) for n in (length, longest))
+    return range(first, last + 1)
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<i4")
+
+
 def _digits(fingerprint: str, size: int) -> np.ndarray:
     return np.frombuffer(fingerprint.ljust(size, chr(ENDED)).encode(), np.uint8).reshape(-1, WALKS)
 
@@ -166,8 +177,11 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     """Whether the edit distance is at most `limit`.
 
     Each pass finds how far into `a` one more edit gets at every shift against `b`. Unlike Spark's
-    own function, this takes time in proportion to the length of the texts, not to its square.
+    own function, this takes time by the square of the distance, not by that of the length.
     """
+    goal = len(b) - len(a)
+    if abs(goal) > limit:
+        return False
 
     def slide(at: int, shift: int) -> int:
         step, end = 1, min(len(a), len(b) - shift)
@@ -178,28 +192,37 @@ def within_edits(a: str, b: str, limit: int) -> bool:
                 step //= 2
         return min(at, end)
 
-    reach, never = {0: -1}, -2
+    # The end marks match nothing. A shift that no pass has reached is at -2.
+    left, right = np.append(_codes(a), np.int32(-1)), np.append(_codes(b), np.int32(-2))
+    reach, middle = np.full(2 * limit + 3, -2), limit + 1
+    reach[middle] = -1
     for edits in range(limit + 1):
-        last, reach = reach.get, {}
-        for shift in range(-min(edits, len(a)), min(edits, len(b)) + 1):
-            at = max(last(shift - 1, never), last(shift, never) + 1, last(shift + 1, never) + 1)
-            reach[shift] = slide(at, shift)
-        if reach.get(len(b) - len(a)) == len(a):
+        low = max(-edits, -len(a), goal - (limit - edits))
+        high = min(edits, len(b), goal + (limit - edits))
+        shifts, last = np.arange(low, high + 1), reach[middle + low - 1 : middle + high + 2]
+        at = np.maximum(last[:-2], np.maximum(last[1:-1], last[2:]) + 1)
+        at = np.minimum(at, np.minimum(len(a), len(b) - shifts))
+        going = np.flatnonzero(left[at] == right[at + shifts])
+        # Chance matches end within a few characters, which all shifts take together.
+        for _ in range(len(going).bit_length() - 2):
+            at[going] += 1
+            going = going[left[at[going]] == right[at[going] + shifts[going]]]
+        for n in going.tolist():
+            at[n] = slide(int(at[n]), low + n)
+        last[1:-1] = at
+        if reach[middle + goal] == len(a):
             return True
     return False
 
 
-@dataclass(frozen=True)
 class EditSimilarity:
-    """Texts are alike within `max_edits` edits, if those are at most a tenth of the longer one."""
-
-    max_edits: int
+    """Texts are alike if their edit distance is at most `MAX_EDIT_SHARE` of the longer one."""
 
     def sketched(self, texts: DataFrame) -> DataFrame:
         """Add a ``sketch``: how many of the text's characters fall into each of a few classes."""
 
         def tally(part: pa.Array) -> pa.Array:
-            codes = (np.frombuffer(text.encode("utf-32-le"), "<u4") for text in part.to_pylist())
+            codes = map(_codes, part.to_pylist())
             counts = [np.bincount(each % TALLIES, minlength=TALLIES) for each in codes]
             return pa.array(counts, pa.list_(pa.int64()))
 
@@ -208,12 +231,12 @@ class EditSimilarity:
     def could_be_alike(self) -> Column:
         """An edit changes at most two of the tallies, by one each."""
         apart = " + ".join(f"abs(sketch_a[{n}] - sketch_b[{n}])" for n in range(TALLIES))
-        return F.expr(apart) <= 2 * self.max_edits
+        lengths = (F.expr(f"aggregate(sketch_{end}, 0L, (sum, n) -> sum + n)") for end in "ab")
+        return F.expr(apart) <= 2 * MAX_EDIT_SHARE * F.greatest(*lengths)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         def alike(a: str, b: str) -> bool:
-            allowed = min(self.max_edits, int(MAX_EDIT_SHARE * max(len(a), len(b))))
-            return within_edits(a, b, allowed)
+            return within_edits(a, b, int(MAX_EDIT_SHARE * max(len(a), len(b))))
 
         def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
             return pa.array(map(alike, lefts.to_pylist(), rights.to_pylist()), pa.bool_())
@@ -226,17 +249,17 @@ def digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(whole(text), 256))
 
 
-def components(prints: DataFrame, documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def components(prints: DataFrame, documents: DataFrame) -> DataFrame:
     """The ``component_id`` of each ``digest``, given stored fingerprints of `documents`.
 
     `prints` has ``doc_id``, `digest`, ``n_chars`` and ``fingerprint``. Texts link if they share a
-    band and are at most `max_edits` edits apart, and no more than a tenth of the longer one.
+    band and their edit distance is at most `MAX_EDIT_SHARE` of the longer one.
     """
     embedding = Embedding()
 
     def band(fingerprints: pa.Array, lengths: pa.Array) -> pa.Array:
         texts = zip(fingerprints.to_pylist(), lengths.to_pylist())
-        keys = [embedding.buckets(fingerprint, length, max_edits) for fingerprint, length in texts]
+        keys = [embedding.buckets(fingerprint, length) for fingerprint, length in texts]
         return pa.array(keys, pa.list_(pa.int64()))
 
     buckets = F.arrow_udf(band, "array<bigint>")("fingerprint", "n_chars").alias("buckets")
@@ -253,14 +276,14 @@ def components(prints: DataFrame, documents: DataFrame, max_edits: int = MAX_EDI
             return pick(texts, wanted, "digest").select("node", "text").distinct()
 
         members = distinct.selectExpr("node", "explode(buckets) AS bucket")
-        roots = link_buckets(members, fetch, EditSimilarity(max_edits), steps)
+        roots = link_buckets(members, fetch, EditSimilarity(), steps)
         grouped = with_root(distinct.drop("buckets"), roots, "node", "root")
         names = grouped.groupBy("root").agg(F.min("lowest").alias("component_id"))
         named = lookup(grouped, names, "root", "inner").select("digest", "component_id")
         return steps.result(named)
 
 
-def near_duplicates(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def near_duplicates(documents: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id of its group.
 
     Equal texts, null and empty among them, are always in one group, and no link is false. Texts
@@ -274,5 +297,5 @@ def near_duplicates(documents: DataFrame, max_edits: int = MAX_EDITS) -> DataFra
             edit_fingerprints("text")["text"].alias("fingerprint"),
         )
     )
-    grouped = lookup(prints, components(prints, documents, max_edits), "digest")
+    grouped = lookup(prints, components(prints, documents), "digest")
     return grouped.select("doc_id", "fingerprint", "component_id")

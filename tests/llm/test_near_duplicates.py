@@ -212,7 +212,7 @@ def test_likeness_falls_with_edit_distance_and_bands_find_small_edits(embedding)
         prints = embedding.fingerprints(strings(copies)).to_pylist()
         means.append(np.mean(list(map(embedding.likeness, originals, prints))))
         shared = (
-            {*embedding.buckets(a, len(text), 32)} & {*embedding.buckets(b, len(copy), 32)}
+            {*embedding.buckets(a, len(text))} & {*embedding.buckets(b, len(copy))}
             for a, text, b, copy in zip(originals, texts, prints, copies, strict=True)
         )
         assert np.mean(list(map(bool, shared))) >= least_recall
@@ -235,8 +235,29 @@ def test_the_bounded_edit_distance_equals_the_full_table(a, b):
 def test_edit_groups_hold_near_copies_but_not_texts_that_only_share_bands(spark):
     base = prose(1, 600)
     rows = [(5, base), (2, f"{base[:3000]}x{base[3000:]}"), (7, base), *odd_rows()]
-    rows.append((3, base[:-80] + base[:-81:-1]))
+    rows += [(3, base[:-80] + base[:-81:-1]), (4, base[:-900] + base[:-901:-1])]
     found = fingerprints.near_duplicates(with_clashing_columns(documents(spark, rows)))
-    groups = {5: 2, 7: 2, 9002: 9001}
+    groups = {3: 2, 5: 2, 7: 2, 9002: 9001}
     expected = Counter((key, groups.get(key, key)) for key, _ in rows)
     assert Counter(values(found, "doc_id", "component_id")) == expected
+
+
+@given(st.integers(0, 10**9), st.floats(0, fingerprints.MAX_EDIT_SHARE))
+def test_lengths_that_can_be_alike_share_a_class(length, share):
+    shorter = length - int(share * length)
+    assert {*fingerprints.length_classes(length)} & {*fingerprints.length_classes(shorter)}
+
+
+@pytest.mark.parametrize("base", [prose(1, 400), "ab" * 1000], ids=["prose", "periodic"])
+def test_large_edit_distances_are_exact(spark, base):
+    copy = edited(base, 250, random.Random(7))
+    (distance,) = spark.range(1).select(F.levenshtein(F.lit(base), F.lit(copy))).first()
+    assert fingerprints.within_edits(base, copy, distance)
+    assert not fingerprints.within_edits(base, copy, distance - 1)
+
+
+def test_the_allowed_edits_are_a_tenth_of_the_length_however_long_that_is(spark):
+    one, other = (prose(seed, 3000)[:18_000] for seed in "ab")
+    rows = [(1, one), (2, one + "#" * 2000), (3, other), (4, other + "#" * 2001)]
+    found = fingerprints.near_duplicates(documents(spark, rows))
+    assert dict(values(found, "doc_id", "component_id")) == {1: 1, 2: 1, 3: 3, 4: 4}
