@@ -39,6 +39,13 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
     return text
 
 
+def reworded(text: str, share: float, draw: random.Random) -> str:
+    words = text.split()
+    for at in draw.sample(range(len(words)), int(share * len(words))):
+        words[at] = prose(draw.random(), 1)
+    return " ".join(words)
+
+
 def test_union_find_joins_paths_cycles_and_stars(spark):
     draw = random.Random(3)
     links = [*itertools.pairwise(range(-70, 0)), *itertools.pairwise(draw.sample(range(70), 70))]
@@ -261,3 +268,27 @@ def test_the_allowed_edits_are_a_tenth_of_the_length_however_long_that_is(spark)
     rows = [(1, one), (2, one + "#" * 2000), (3, other), (4, other + "#" * 2001)]
     found = fingerprints.near_duplicates(documents(spark, rows))
     assert dict(values(found, "doc_id", "component_id")) == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
+def test_nine_in_ten_near_copies_link_at_every_length_up_to_the_threshold(spark):
+    # The texts and the damage to their copies are made up for the test.
+    draw, cases = random.Random(8), []
+    for length, share in itertools.product([20, 100, 300, 1000, 5000], [0.05, 0.1]):
+        for text in (prose(draw.random(), length // 2)[:length] for _ in range(100)):
+            cases.append(((length, share), 0.9, text, edited(text, int(share * length), draw)))
+    for words, share in itertools.product([400, 3000, 15_000], [0.01, 0.02, 0.03]):
+        text = prose(draw.random(), words)
+        cases.append(("reworded", 1, text, reworded(text, share, draw)))
+    for text in (prose(draw.random(), 500) for _ in range(10)):
+        cases.append(("line added", 1, text, f"{prose(draw.random(), 40)}\n{text}"))
+    for text in (prose(draw.random(), 6) * 60 for _ in range(10)):
+        cases.append(("repetitive", 1, text, edited(text, len(text) // 20, draw)))
+    rows = enumerate(text for case in cases for text in case[2:])
+    found = fingerprints.near_duplicates(documents(spark, rows))
+    groups, linked = dict(values(found, "doc_id", "component_id")), {}
+    for n, (kind, least, text, copy) in enumerate(cases):
+        assert fingerprints.within_edits(text, copy, max(len(text), len(copy)) // 10)
+        assert groups[2 * n] == 2 * n <= groups[2 * n + 1]
+        linked.setdefault((kind, least), []).append(groups[2 * n + 1] == 2 * n)
+    for (kind, least), hits in linked.items():
+        assert np.mean(hits) >= least, kind
