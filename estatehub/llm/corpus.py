@@ -20,6 +20,7 @@ SCHEMAS = {
 FOLDS, HELD_OUT_FOLD = 4, 2
 # No single text may take more than this share of a sample's bytes.
 LARGEST_SHARE = 0.05
+EXCERPTS = 16
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -40,6 +41,20 @@ def version() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("version")
 
 
+def excerpted(text: str, max_bytes: int) -> Column:
+    """A text that fits into a `bounded_sample` of `max_bytes`.
+
+    One that is too long gives way to `EXCERPTS` pieces, evenly spaced from its start to its end.
+    """
+    largest, valid = int(max_bytes * LARGEST_SHARE), F.make_valid_utf8(text)
+    # A character has up to four bytes, and a space follows each piece.
+    size = (largest // EXCERPTS - 1) // 4
+    room = F.length(valid).cast("bigint") - size
+    starts = ((room * n / (EXCERPTS - 1)).cast("int") + 1 for n in range(EXCERPTS))
+    pieces = F.concat_ws(" ", *(F.substring(valid, start, size) for start in starts))
+    return F.when(F.octet_length(text) > largest, pieces).otherwise(F.col(text))
+
+
 def bounded_sample(
     rows: DataFrame, text: str, max_rows: int, max_bytes: int, per: Sequence[str] = ()
 ) -> pa.Table:
@@ -47,6 +62,7 @@ def bounded_sample(
 
     Rows are drawn by a hash of their content, so the sample does not depend on partitioning.
     The draw is made on hashes and sizes alone, and only the chosen texts leave their scan.
+    A text over `LARGEST_SHARE` of `max_bytes` is not drawn, unless it is `excerpted` first.
     """
     drawn = rows.withColumn("_draw", F.xxhash64(*rows.columns))
     sizes = drawn.select(*per, "_draw", F.octet_length(text).alias("_bytes"))

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatehub.llm.corpus import bounded_sample
+from estatehub.llm.corpus import bounded_sample, excerpted
 from estatehub.llm.texts import per_text, struct
 
 UNDETERMINED = "und"
@@ -75,12 +75,16 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from ``text`` and ``lang``, on at most `max_documents` of each language.
 
+        A language's sample has at most 16 times `dictionary_bytes`. A text over a twentieth of
+        that, 52,428 bytes by default, takes part through excerpts spread over its whole length.
         Rows without a language or without a letter teach nothing.
         """
         examples = documents.select("lang", "text").where(F.col("lang") != UNDETERMINED)
         if examples.select("lang").distinct().count() > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        sample = bounded_sample(examples, "text", max_documents, 16 * dictionary_bytes, ["lang"])
+        max_bytes = 16 * dictionary_bytes
+        examples = examples.withColumn("text", excerpted("text", max_bytes))
+        sample = bounded_sample(examples, "text", max_documents, max_bytes, ["lang"])
         sample = sample.filter(pc.match_substring_regex(sample["text"], LETTER))
         texts = defaultdict(list)
         for lang, text in zip(sample["lang"].to_pylist(), _plain(sample["text"])):

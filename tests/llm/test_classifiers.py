@@ -114,6 +114,15 @@ def test_the_language_of_most_of_a_text_wins_and_a_narrow_margin_rejects(languag
     assert list(languages.dictionaries) == ["aa", "bb"]
 
 
+def test_languages_are_learned_from_long_texts_alone(spark):
+    scripts = {"aa": "ka lo mi ren".split(), "bb": OTHER_SYLLABLES, "cc": list("𐌰𐌱𐌲𐌳𐌴𐌵")}
+    rows = [(lang, "0" * 60_000 + prose(1, 20_000, own)) for lang, own in scripts.items()]
+    model = LanguageModel.fit(frame(spark, "lang string, text string", *rows))
+    unseen = strings(prose("x", 50, own) for own in scripts.values())
+    found = model.identify_array(unseen, 0.005).to_pylist()
+    assert [(row["lang_pred"], row["rejected"]) for row in found] == [(n, False) for n in scripts]
+
+
 def test_one_language_is_measured_against_none_and_no_language_rejects_all(languages):
     text = strings([prose("x", 50)])
     for known, expected in [(["aa"], ("aa", False)), ([], ("und", True))]:
