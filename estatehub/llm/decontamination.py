@@ -4,11 +4,14 @@ The items are indexed by their pairs of adjacent words. Every passage of every d
 block-max WAND retrieves all items above their threshold, and each of those is verified by how much
 of its question and of its answer stands around the passage. Case and punctuation do not count.
 The corpus is never shuffled: the index goes to the documents, in parts of bounded size.
+
+Items of few but long words, or in a script without spaces, are also searched for by their letters.
 """
 
 from __future__ import annotations
 
 import functools
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,8 +22,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatehub.llm.staging import staged_steps
-from estatehub.llm.texts import Words, offsets_of, per_text, whole, words_of
+from estatehub.llm.staging import Steps, staged_steps
+from estatehub.llm.texts import BETWEEN_WORDS, Words, offsets_of, per_text, whole, words_of
 from estatehub.llm.wand import BlockMaxIndex
 from estatehub.operators.joins import lookup
 
@@ -39,6 +42,10 @@ THRESHOLD_SHARE = 0.75
 # Impacts are scaled so that every item's threshold is this integer.
 THRESHOLD = 2**20
 INDEX_WORDS = 1_000_000
+# So many bytes of letters say about as much as `GRAM_WORDS` words: 24 Latin ones, or 8 Chinese.
+MIN_LETTER_BYTES = 24
+# Scripts without spaces have such letters. Their items can merge with the words around them.
+CASELESS = r"\p{Lo}"
 
 LEAKS = "array<struct<item_id bigint, bm25 double, question_overlap double, answer_overlap double>>"
 
@@ -76,6 +83,11 @@ def _word_lists(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(words.offsets, words.vocabulary.take(words.ids))
 
 
+def _leak_lists(found: list[list[Leak]]) -> pa.ListArray:
+    fields = zip(Leak._fields, [pa.int64(), pa.float64(), pa.float64(), pa.float64()])
+    return pa.array(found, pa.list_(pa.struct(fields)))
+
+
 def _with_weights(items: DataFrame, count: int, words: int) -> DataFrame:
     """Add ``weights``: the BM25 weight in the item of each successive pair of its ``words``."""
     pairs = "transform(sequence(1, size(words) - 1), n -> concat_ws(' ', words[n - 1], words[n]))"
@@ -142,8 +154,7 @@ class ItemIndex:
             leak = self._verify(item, score, own, start)
             if leak and (item not in found[text] or leak.strength > found[text][item].strength):
                 found[text][item] = leak
-        fields = zip(Leak._fields, [pa.int64(), pa.float64(), pa.float64(), pa.float64()])
-        return pa.array([list(leaks.values()) for leaks in found], pa.list_(pa.struct(fields)))
+        return _leak_lists([list(leaks.values()) for leaks in found])
 
     def _queries(
         self, words: Words, ids: np.ndarray, first_passage: np.ndarray
@@ -175,6 +186,42 @@ class ItemIndex:
         return Leak(self.item_ids[item], float(score * self.unit[item]), *overlaps)
 
 
+class LetterIndex:
+    """Some of the items, to be found where all their ``letters`` stand in a row."""
+
+    def __init__(self, items: pa.Table):
+        self.items, self.sizes = defaultdict(list), defaultdict(set)
+        for item in items.select(["item_id", "letters"]).to_pylist():
+            letters = item["letters"].encode()
+            self.items[letters].append(Leak(item["item_id"], 0.0, 1.0, 1.0))
+            self.sizes[_openings(letters[:MIN_LETTER_BYTES]).item()].add(len(letters))
+        self.openings = np.array(sorted(self.sizes), np.int64)
+
+    def leaks(self, text: Column | str) -> Column:
+        return per_text(self.leaks_array, text, LEAKS)
+
+    def leaks_array(self, texts: pa.Array) -> pa.ListArray:
+        letters = pc.replace_substring_regex(pc.utf8_lower(texts), BETWEEN_WORDS, "")
+        return _leak_lists([self._contained(own) for own in letters.cast(pa.binary()).to_pylist()])
+
+    def _contained(self, letters: bytes) -> list[Leak]:
+        if not self.items or len(letters) < MIN_LETTER_BYTES:
+            return []
+        hashes = _openings(letters)
+        known = self.openings.take(self.openings.searchsorted(hashes), mode="clip") == hashes
+        places = np.flatnonzero(known).tolist()
+        runs = (letters[at : at + size] for at in places for size in self.sizes[hashes[at]])
+        found = sorted({run for run in runs if run in self.items})
+        return [leak for run in found for leak in self.items[run]]
+
+
+def _openings(letters: bytes) -> np.ndarray:
+    """A hash of the `MIN_LETTER_BYTES` that start at each place."""
+    shape = len(letters) - MIN_LETTER_BYTES + 1, MIN_LETTER_BYTES // 8
+    parts = np.ndarray(shape, "<i8", letters, strides=(1, 8)).T
+    return functools.reduce(lambda hashes, part: hashes * 0x2545F4914F6CDD1D + part, parts)
+
+
 def _grams(ids: np.ndarray) -> Iterator[tuple[int, ...]]:
     words = ids.tolist()
     return zip(*(words[shift:] for shift in range(GRAM_WORDS)))
@@ -188,6 +235,27 @@ def _weakest_excerpt(term: np.ndarray, weight: np.ndarray) -> float:
     return (weight[runs] * is_new).sum(axis=1).min()
 
 
+def _indexes(items: DataFrame, index_words: int, steps: Steps) -> Iterator[ItemIndex | LetterIndex]:
+    """Indexes of about `index_words` words each. In those of letters, a letter counts as one."""
+
+    def dealt(rows: DataFrame, size: int) -> Iterator[pa.Table]:
+        parts = -(-size // index_words)
+        return (rows.where(F.pmod(F.xxhash64("item"), parts) == n).toArrow() for n in range(parts))
+
+    has_words = F.size("words") >= GRAM_WORDS
+    worded = items.where(has_words)
+    count, words = worded.agg(F.count("*"), F.sum(F.size("words"))).first()
+    if count:
+        yield from map(ItemIndex, dealt(steps.keep(_with_weights(worded, count, words)), words))
+    spelled = (
+        items.withColumn("letters", F.array_join("words", ""))
+        .where(~has_words | F.col("letters").rlike(CASELESS))
+        .where(F.octet_length("letters") >= MIN_LETTER_BYTES)
+    )
+    (letters,) = spelled.agg(F.sum(F.length("letters"))).first()
+    yield from map(LetterIndex, dealt(spelled, letters or 0))
+
+
 def _with_leaks(documents: DataFrame, items: DataFrame, index_words: int) -> DataFrame:
     """Each document as a ``row`` beside its ``leaks``.
 
@@ -200,31 +268,25 @@ def _with_leaks(documents: DataFrame, items: DataFrame, index_words: int) -> Dat
     items = (
         items.select(F.col("item_id").cast("bigint"), *parts)
         .selectExpr("item_id", "concat(question, answer) words", "size(question) question_words")
-        .where(F.size("words") >= GRAM_WORDS)
         .distinct()
     )
     with staged_steps(documents) as steps:
         items = steps.keep(items.withColumn("item", F.monotonically_increasing_id()))
-        count, words = items.agg(F.count("*"), F.sum(F.size("words"))).first()
-        if not count:
-            return rows.select("row", F.array().cast(LEAKS).alias("leaks"))
-        items, indexes = steps.keep(_with_weights(items, count, words)), -(-words // index_words)
-
-        def leaks(number: int) -> Column:
-            own = items.where(F.pmod(F.xxhash64("item"), indexes) == number)
-            return ItemIndex(own.toArrow()).leaks("text").alias("leaks")
-
+        searches = (
+            index.leaks("text").alias("leaks") for index in _indexes(items, index_words, steps)
+        )
+        found = rows.select("row", digest, next(searches, F.array().cast(LEAKS).alias("leaks")))
         earlier = [
-            steps.result(rows.select(digest, leaks(n)).where("size(leaks) > 0"))
-            for n in range(1, indexes)
+            steps.result(rows.select(digest, leaks).where("size(leaks) > 0")) for leaks in searches
         ]
-        found = rows.select("row", digest, leaks(0))
     if not earlier:
         return found.drop("digest")
     more = functools.reduce(DataFrame.union, earlier).groupBy("digest")
     more = more.agg(F.flatten(F.collect_set("leaks")).alias("more"))
     merged = lookup(found, more, "digest")
-    return merged.selectExpr("row", "concat(leaks, coalesce(more, array())) AS leaks")
+    merged = merged.selectExpr("row", "concat(leaks, coalesce(more, array())) AS leaks")
+    by_words = "exists(leaks, other -> other.bm25 > 0 AND other.item_id <=> leak.item_id)"
+    return merged.selectExpr("row", f"filter(leaks, leak -> leak.bm25 > 0 OR NOT {by_words}) leaks")
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, index_words: int = INDEX_WORDS) -> DataFrame:
@@ -232,7 +294,9 @@ def find_leaks(documents: DataFrame, items: DataFrame, index_words: int = INDEX_
 
     `items` has ``item_id``, ``question`` and ``answer``. Any whole item, and any `EXCERPT_WORDS`
     successive words of one, are certain to be found. An empty question or answer takes the overlap
-    of the other. Repeated items count once. An item of under `GRAM_WORDS` words cannot be told
+    of the other. Repeated items count once. An item of under `GRAM_WORDS` words, or in a script
+    without spaces, is found wherever all its letters and digits stand in a row; if only so, its
+    ``bm25`` is 0. One with under `GRAM_WORDS` words and under `MIN_LETTER_BYTES` cannot be told
     from chance and matches nothing, and neither does a null or empty text.
     """
     found = _with_leaks(documents.select("doc_id", "text"), items, index_words)

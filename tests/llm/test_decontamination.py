@@ -64,6 +64,26 @@ def test_an_edited_item_needs_both_question_and_answer(spark):
     assert drop_contaminated(wide, items.limit(0)).count() == 3
 
 
+@pytest.mark.parametrize("with_words", [False, True], ids=["alone", "beside items of many words"])
+def test_items_of_few_words_but_many_letters_are_found(spark, with_words):
+    question, answer, clauses = "山谷里的小河流向哪里？", "它流向东边的大湖。", "春风，夏雨，秋月，冬雪，四季"
+    items = [(50, question, answer), (51, "Kalomirentasvelor", "shipundraesquo"), (52, "小河", "")]
+    cases = {
+        f"他问{question}\n{answer[:-1]}然后走了": [50],
+        "so: KALOMIRENTASVELOR, shipundraesquo!": [51],
+        f"{question}没有人知道。": [],
+        None: [],
+    }
+    if with_words:
+        items += [*ITEMS, (53, clauses, "")]
+        cases |= {clauses: [53], f"他说{clauses}很美": [53]}
+        cases[" ".join([question, answer, *ITEMS[3][1:]] * 2)] = [3, 50]
+    docs, items = documents(spark, enumerate(cases)), frame(spark, ITEM_SCHEMA, *items)
+    found = values(find_leaks(docs, items), "doc_id", "leaks.item_id")
+    assert dict(found) == dict(enumerate(cases.values()))
+    assert values(drop_contaminated(docs, items), "doc_id") == [2, 3]
+
+
 def test_the_score_is_bm25_over_pairs_of_words(spark):
     terms = [Counter(pairwise(f"{question} {answer}".split())) for _, question, answer in ITEMS]
     k1, b = decontamination.K1, decontamination.B
