@@ -277,7 +277,8 @@ def _with_leaks(documents: DataFrame, items: DataFrame, index_words: int) -> Dat
         )
         found = rows.select("row", digest, next(searches, F.array().cast(LEAKS).alias("leaks")))
         earlier = [
-            steps.result(rows.select(digest, leaks).where("size(leaks) > 0")) for leaks in searches
+            steps.result(rows.select(digest, leaks).where("size(leaks) > 0"), runs_python=True)
+            for leaks in searches
         ]
     if not earlier:
         return found.drop("digest")

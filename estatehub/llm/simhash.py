@@ -162,7 +162,7 @@ def near_duplicates(
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     with staged_steps(documents) as steps:
-        prints = steps.keep(documents.select("doc_id", fingerprint))
+        prints = steps.keep(documents.select("doc_id", fingerprint), runs_python=True)
         found = components(prints, max_distance, steps)
         found = found.select("doc_id", "fingerprint", "component_id")
         return steps.result(found)
@@ -177,7 +177,7 @@ def drop_near_duplicates(
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     with staged_steps(documents) as steps:
-        prints = steps.keep(documents.select("doc_id", version(), fingerprint))
+        prints = steps.keep(documents.select("doc_id", version(), fingerprint), runs_python=True)
         first = F.expr("min_by(version, struct(doc_id IS NULL, version)) AS version")
         chosen = components(prints, max_distance, steps).groupBy("root").agg(first)
         chosen = steps.result(chosen.select("version"))

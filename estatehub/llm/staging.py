@@ -25,19 +25,18 @@ class Steps:
         cores = folder.spark.sparkContext.defaultParallelism
         self._folder, self._files = folder, min(max(size // INPUT_BYTES_PER_FILE, cores), 2**31 - 1)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Write rows for later steps, and read them back."""
-        return self._folder.keep(self._gathered(rows))
-
-    def result(self, rows: DataFrame) -> DataFrame:
-        """Write rows that are still read after the steps have gone."""
-        return shared_scratch(self._folder.spark).keep(self._gathered(rows))
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        # Spark holds a page of memory for each partition that it sends to Python until the task
-        # ends, so those partitions must stay tasks of their own.
-        runs_python = "ArrowEvalPython" in rows._jdf.queryExecution().optimizedPlan().toString()
-        return rows if runs_python else rows.coalesce(self._files)
+    def keep(self, rows: DataFrame, runs_python: bool = False) -> DataFrame:
+        """Write rows for later steps, and read them back.
+
+        Spark holds a page of memory for each partition that it sends to Python until the task ends.
+        So if the last stage `runs_python`, its partitions stay tasks of their own.
+        """
+        return self._folder.keep(rows if runs_python else rows.coalesce(self._files))
+
+    def result(self, rows: DataFrame, runs_python: bool = False) -> DataFrame:
+        """`keep` for rows that are still read after the steps have gone."""
+        lasting = shared_scratch(self._folder.spark)
+        return lasting.keep(rows if runs_python else rows.coalesce(self._files))
 
 
 @contextmanager
