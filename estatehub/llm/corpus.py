@@ -16,6 +16,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 FOLDS, HELD_OUT_FOLD = 4, 2
 # No single text may take more than this share of a sample's bytes.

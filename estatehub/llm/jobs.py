@@ -5,17 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatehub.llm import decontamination, fingerprints, layouts, lines, packing, secrets, simhash
+from estatehub.llm import (
+    decontamination,
+    fingerprints,
+    layouts,
+    lines,
+    packing,
+    secrets,
+    sharding,
+    simhash,
+    spelling,
+)
 from estatehub.llm.corpus import held_out, read_table
 from estatehub.llm.extraction import ExtractionModel
 from estatehub.llm.language import LanguageModel
 from estatehub.llm.lines_arrow import ArrowLineSimilarity
 from estatehub.llm.quality import QualityModel
+from estatehub.llm.staging import staged_steps
 from estatehub.llm.tokens import Vocabulary
 from estatehub.llm.toxicity import CATEGORY_SEEDS, ToxicityChain
+from estatehub.llm.whitening import Whitening, quantised
 
 GOOD_FROM = 0.7
 TOXIC_ABOVE = 0.5
+SHARDS = 40
+COMPONENTS = 4
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -128,3 +142,64 @@ def languages(spark: SparkSession, input_dir: str) -> DataFrame:
     model = LanguageModel.fit(documents.where(~held_out()))
     found = documents.select("doc_id", held_out(), model.identify("text").alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def document_shards(spark: SparkSession, input_dir: str, shards: int = SHARDS) -> DataFrame:
+    """Give every document its place in shards of nearly equal bytes, copies staying together.
+
+    ``law`` names what the shards balance. One more shard would move rows between all of them, so no
+    ``grown_shard`` is promised. A null text is empty, also for its checksum.
+    """
+    described = read_table(spark, input_dir, "documents").select(
+        "doc_id",
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        sharding.stored_size().alias("size"),
+        sharding.copies().alias("digest"),
+    )
+    return sharding.assign_shards(described, shards, "size", "digest", "doc_id").selectExpr(
+        "row.doc_id",
+        "size",
+        "row.text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every word of the corpus the more frequent spelling of which it is a variant, if any."""
+    words = spelling.occurrences(read_table(spark, input_dir, "documents"))
+    return spelling.group_variants(spelling.vocabulary(words))
+
+
+def whitened_components(embeddings: DataFrame, components: int = COMPONENTS) -> DataFrame:
+    """One row for each ``vec_id`` with a finite ``embedding`` and each leading component, from 1.
+
+    Vectors are `quantised`, and the ``n`` distinct ones are fitted, so that copies bend no axis.
+    """
+    points = embeddings.select("vec_id", quantised("embedding").alias("x")).where("x IS NOT NULL")
+    with staged_steps(embeddings) as steps:
+        distinct = steps.keep(points.select("x").distinct())
+        model = Whitening.fit(distinct, "x", components)
+        error = model.identity_error(distinct, "x")
+    measured = points.select("vec_id", model.moments.deviation("x"), model.apply("x"))
+    shares = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        measured.toDF("vec_id", "deviation", "coordinates")
+        .select("*", F.posexplode(shares).alias("axis", "explained"))
+        .select(
+            "vec_id",
+            F.expr("axis + 1 AS component"),
+            F.lit(model.moments.count).cast("bigint").alias("n"),
+            "deviation",
+            F.expr("coordinates[axis] AS whitened"),
+            "explained",
+            F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whiten every embedding, and measure how nearly that gives unit covariance."""
+    return whitened_components(read_table(spark, input_dir, "embeddings"))

@@ -27,8 +27,16 @@ PER_DOCUMENT = [
     jobs.secret_spans,
     jobs.benchmark_leaks,
     jobs.simhash_components,
+    jobs.document_shards,
+]
+OTHERS = [
+    jobs.main_texts,
+    jobs.packed_pieces,
+    jobs.deduplicated_lines,
+    jobs.edit_components,
+    jobs.spelling_variants,
+    jobs.whitened_embeddings,
 ]
-OTHERS = [jobs.main_texts, jobs.packed_pieces, jobs.deduplicated_lines, jobs.edit_components]
 
 
 def write_tables(spark, folder, **rows) -> str:
@@ -71,6 +79,7 @@ def test_every_odd_row_gets_a_defined_result(spark, tmp_path):
         jobs.toxicity_scores: {"toxic": False},
         jobs.languages: {"lang_pred": "und", "score": 0, "rejected": True},
         jobs.secret_spans: {"n_hex": 0, "spans": ""},
+        jobs.document_shards: {"size": 16, "text_crc32": 0},
         jobs.benchmark_leaks: {"contaminated": False},
         jobs.simhash_components: {"fingerprint": "0" * 16, "component_id": 9001},
         jobs.packed_pieces: {"length": 1, "ids_crc32": zlib.crc32(b"\1\0\0\0")},
