@@ -143,6 +143,12 @@ def instant(*paths: str) -> Field:
     )
 
 
+def as_instant(value: Column) -> Column:
+    """A text as `instant` reads it."""
+    stated = F.regexp_extract(value, _ISO_TIME, 1)
+    return F.try_to_timestamp(F.regexp_replace(stated, _OFFSET_AFTER_MINUTES, ":00"))
+
+
 def otherwise(field: Field, default_sql: str) -> Field:
     """`field`, with a default in place of null."""
     return lambda node: f"coalesce({field(node)}, {default_sql})"

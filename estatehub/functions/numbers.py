@@ -12,15 +12,22 @@ _LARGE = 2**46
 _EVERY_FRACTION_DIGIT = "0." + "#" * 340
 
 
+def exact_parts(value_sql: str) -> tuple[str, str]:
+    """SQL for the two parts of a double that add up without rounding.
+
+    The small part is a decimal with 14 places, and the large one a multiple of `_LARGE`.
+    """
+    rest = f"nanvl(({value_sql}) % {_LARGE}D, 0D)"
+    return f"CAST({rest} AS DECIMAL(28, 14))", f"({value_sql}) - {rest}"
+
+
 def stable_sum(value_sql: str) -> Column:
     """A sum of doubles that does not depend on the order of the rows; null if all are null.
 
     A plain sum differs in its last bits from run to run, which a feed would take for an update.
-    So each value is split: its multiples of `_LARGE` add up exactly as they are, and the rest is
-    added as a decimal with 14 places.
     """
-    rest = f"nanvl(({value_sql}) % {_LARGE}D, 0D)"
-    return F.expr(f"double(sum(CAST({rest} AS DECIMAL(28, 14)))) + sum(({value_sql}) - {rest})")
+    small, large = exact_parts(value_sql)
+    return F.expr(f"double(sum({small})) + sum({large})")
 
 
 def plain_text(value: Column) -> Column:

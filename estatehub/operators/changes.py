@@ -3,30 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class Delta(NamedTuple):
+    """The rows that have left a table and those that have entered it. An update is one of each.
+
+    If it `is_whole`, they are the table's two states, unchanged rows included.
+    """
+
+    old: DataFrame
+    new: DataFrame
+    is_empty: bool = False
+    is_whole: bool = False
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.old.unionByName(self.new)
+
+
 def changes(
-    before: DataFrame, after: DataFrame, key: Sequence[str], name: str = "change"
+    before: DataFrame,
+    after: DataFrame,
+    key: Sequence[str],
+    name: str = "change",
+    replaced: str | None = None,
 ) -> DataFrame:
     """At most one 'insert', 'update' or 'delete' per key that takes `before` to `after`.
 
     The result has the columns of `after`, with the old values for a delete, and the kind of
-    change in `name`. Unchanged rows give nothing; null equals null. Keys must be unique.
+    change in `name`. The struct `replaced`, if asked for, has the old values of an update.
+    Unchanged rows give nothing; null equals null. Keys must be unique.
+
+    The sides are grouped rather than joined. A join in which null keys match would shuffle both,
+    whereas a grouping leaves them in place if they are partitioned alike.
     """
-    row = F.struct(*(f"`{column}`" for column in after.columns)).alias("_row")
-    old = before.select(*key, row).alias("old")
-    new = after.select(*key, row).alias("new")
-    same_key = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in key)
+    row = f"struct({', '.join(f'`{column}`' for column in after.columns)})"
+    names = [f"`{column}` AS _key_{n}" for n, column in enumerate(key)]
+    old = before.selectExpr(*names, f"{row} AS _old", "NULL AS _new")
+    new = after.selectExpr(*names, "NULL AS _old", f"{row} AS _new")
     return (
-        old.join(new, F.expr(same_key), "full")
-        .where("NOT old._row <=> new._row")
+        old.union(new)
+        .groupBy(*old.columns[: len(key)])
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("_old", "_new")))
+        .where("NOT _old <=> _new")
+        .selectExpr("coalesce(_new, _old) AS _row", "_old", "_new")
         .selectExpr(
-            "coalesce(new._row, old._row) AS _row",
-            "CASE WHEN old._row IS NULL THEN 'insert' WHEN new._row IS NULL THEN 'delete'"
+            "_row.*",
+            "CASE WHEN _old IS NULL THEN 'insert' WHEN _new IS NULL THEN 'delete'"
             f" ELSE 'update' END AS `{name}`",
+            *([f"IF(_new IS NULL, NULL, _old) AS `{replaced}`"] if replaced else []),
         )
-        .select("_row.*", name)
     )

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side that it finds to be small, and otherwise
-shuffles both and splits the partitions that turn out to be skewed.
+Nothing here forces a table to be broadcast. Spark does that to a side that it finds to be small,
+and otherwise shuffles both and splits the partitions that turn out to be skewed.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The 64-bit words of the bitmap that `pick` broadcasts.
+SIEVE_WORDS = 2**17
+
 
 def _names(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -34,6 +37,20 @@ def lookup(
     return rows.join(_splittable(table, _names(on)), _names(on), how)
 
 
+def pick(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """An inner join of many `rows` with the few, already stored keys that are `wanted`.
+
+    A bitmap of fixed size over the keys' hashes stops most other rows before the shuffle. It never
+    stops a match: with very many keys it merely lets more rows through to the join.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), SIEVE_WORDS).alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    sieve = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    passed = rows.select("*", word).join(F.broadcast(sieve), "_word")
+    passed = passed.where(bit.bitwiseAND(F.col("_bits")) != 0).select(*rows.columns)
+    return passed.join(wanted, key)
+
+
 def attach_all(rows: DataFrame, partners: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """A left join whose key may be hot among the `partners` too.
 

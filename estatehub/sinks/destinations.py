@@ -32,9 +32,9 @@ class Destination:
     view: Callable[[DataFrame], DataFrame] | None = None
 
     def state(self, store: Store, bucketed: bool = False) -> KeyedTable:
-        """The rows as last delivered; `bucketed` for a writer that touches few keys at a time."""
-        bucket_by = self.key[0] if bucketed else None
-        return store.table(f"destinations/{self.system}/{self.name}", self.key, bucket_by=bucket_by)
+        """The rows as last delivered, always `bucketed` for a writer that delivers often."""
+        table = store.bucketed if bucketed else store.synced
+        return table(f"destinations/{self.system}/{self.name}", self.key)
 
     def is_paused(self, run: Workspace) -> bool:
         return self.system in run.settings.paused

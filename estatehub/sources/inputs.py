@@ -1,7 +1,8 @@
 """The landed inputs and their schemas.
 
 Each input is ``<name>.parquet`` in the input folder: one file, or a folder to which new files
-are added. Schemas are declared, so nothing is inferred and extra columns are never read.
+are added. Schemas are declared, so nothing is inferred and extra columns are never read. Only
+``arrivals`` is a folder of text files.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from estatehub.session import fit_shuffles
-from estatehub.storage.folders import Folder
+from estatehub.storage.folders import Folder, file_stream
+from estatehub.storage.tables import digest_of
 
 WORKFLOW_IMAGE = """
     proc_inst_id_ string, proc_def_key_ string, business_key_ string,
@@ -84,11 +86,13 @@ class Inputs:
         self.folder = Folder(spark, input_dir)
         self._elsewhere = {name: Folder(spark, path) for name, path in elsewhere.items()}
         self._opened: dict[str, DataFrame] = {}
+        self._editions: dict[str, str] = {}
         self.before_opening: Callable[[Folder], object] = lambda location: None
 
     def require(self, name: str) -> Folder:
         """The location of an input, which must hold something."""
-        location = self._elsewhere.get(name, self.folder / f"{name}.parquet")
+        usual = self.folder / (f"{name}.parquet" if name in SCHEMAS else name)
+        location = self._elsewhere.get(name, usual)
         if not any(location.names()):
             raise MissingInputError(f"input {name} has not landed at {location.path}")
         return location
@@ -105,14 +109,28 @@ class Inputs:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The input as a stream of its files, oldest first."""
         location = self._prepare(name)
-        # By default Spark skips a file that is dated a week before one that it has read.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(SCHEMAS[name])
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         source = location.parent / f"{{{location.name}}}" if location.is_file() else location
         return reader.parquet(source.path)
 
+    def lines(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A folder of ``<number>.jsonl`` as a stream of each line's ``value``, file and split."""
+        reader = file_stream(self.spark, files_per_batch)
+        lines = reader.text(self._prepare(name).path, pathGlobFilter="[0-9]*.{jsonl,jsonl.gz}")
+        return lines.select("value", "_metadata.file_name", "_metadata.file_block_start")
+
+    def edition(self, name: str) -> str:
+        """A text that changes whenever a file of the input does, as of this run's first asking."""
+        return self.edition_at(self.require(name).qualified())
+
+    def edition_at(self, path: str) -> str:
+        """A digest of the names, sizes and times of the files at a path. None is opened for it."""
+        if path not in self._editions:
+            files = Folder(self.spark, path).files()
+            self._editions.setdefault(path, files.agg(digest_of(*files.columns)).first()[0])
+        return self._editions[path]
+
     def _prepare(self, name: str) -> Folder:
         location = self.require(name)
         fit_shuffles(self.spark, location.size())

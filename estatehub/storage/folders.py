@@ -11,6 +11,7 @@ from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 
@@ -122,6 +123,13 @@ class Folder:
         return self.scan(rows.schema, target.name)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of landed files that takes every one, oldest first, however long it has waited."""
+    # By default Spark skips a file that is dated a week before one that it has read.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 @functools.cache
 def _local_scratch() -> tempfile.TemporaryDirectory:
     """A folder of this process's own, which goes when the process ends."""

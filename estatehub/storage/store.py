@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from estatehub.storage.folders import Folder, shared_scratch
+from estatehub.storage.folders import Folder, file_stream, shared_scratch
 from estatehub.storage.tables import KeyedTable, TableGroup
 
 # CSV that spreadsheets open as it is, and that keeps padding, line breaks and '' apart from null.
@@ -68,7 +68,7 @@ class BatchLog:
     def stream(self, schema: StructType | str) -> DataFrame:
         """The batches as a stream, including those that are yet to be appended."""
         batches = self.folder / _ALL_BATCHES
-        return self.folder.spark.readStream.schema(schema).parquet(batches.path)
+        return file_stream(self.folder.spark).schema(schema).parquet(batches.path)
 
 
 class Store:
@@ -89,9 +89,20 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.root = Folder(spark, root) if root else shared_scratch(spark).new_child("store")
+        self.lasts = bool(root)
 
-    def table(self, name: str, key: Sequence[str] = (), **layout: str | None) -> KeyedTable:
-        return KeyedTable(self.root / name, key, **layout)
+    def table(self, name: str, key: Sequence[str] = (), sequence: str | None = None) -> KeyedTable:
+        return KeyedTable(self.root / name, key, sequence)
+
+    def bucketed(
+        self, name: str, by: Sequence[str], then: Sequence[str] = (), sequence: str | None = None
+    ) -> KeyedTable:
+        """A table that is looked up `by` some columns, and `then` has any others of its key."""
+        return KeyedTable(self.root / name, [*by, *then], sequence, bucket_by=by)
+
+    def synced(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A table that each run compares with its new rows: bucketed if the store lasts."""
+        return self.bucketed(name, key) if self.lasts else self.table(name, key)
 
     def tables(self, name: str, by: str, key: Sequence[str], **layout: str | None) -> TableGroup:
         return TableGroup(self.root / name, by, key, **layout)

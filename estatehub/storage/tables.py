@@ -13,29 +13,28 @@ import functools
 import json
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from estatehub.operators.changes import changes
+from estatehub.operators.changes import Delta, changes
 from estatehub.operators.joins import with_key_in, without_key_in
 from estatehub.operators.ranking import best_per_key
 from estatehub.session import concurrently
+from estatehub.storage.buckets import Buckets, count_for
 from estatehub.storage.folders import Folder
 
 logger = logging.getLogger(__name__)
 
 CHANGE = "_change"
 _WRITTEN_IN = "_version"
-_BUCKET = "_bucket"
-BUCKETS = 2**20
-# Keys in more buckets than this are likely to be in most files, so all are read.
-MAX_PICKED_BUCKETS = 1000
+_REPLACED = "_replaced"
+KINDS = ("insert", "update", "delete")
 # Change folders are merged when there are this many, and into the base once they have grown
 # to this share of it. Reads stay cheap, and a large base is rewritten only rarely.
 MAX_CHANGE_FOLDERS = 16
@@ -55,16 +54,13 @@ def digest_of(*columns: str) -> Column:
     return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38, 0)")))
 
 
-def _bucket(column: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(column).cast("string")), BUCKETS).cast("int")
-
-
 @dataclass(frozen=True)
 class Version:
     """One commit.
 
     `added` lists the folders that hold all that it changed, and is None if it replaced other
-    content. `is_net` says that they hold exactly the changes, each with its kind.
+    content. `is_net` says that they hold exactly the changes, each with its kind, and `counts`
+    how many there are of each kind.
     """
 
     number: int = 0
@@ -76,6 +72,13 @@ class Version:
     added: Sequence[str] | None = ()
     is_net: bool = False
     mark: Mark = None
+    bucket_by: Sequence[str] = ()
+    buckets: int = 0
+    counts: Mapping[str, int] | None = None
+
+    @property
+    def folders(self) -> list[str]:
+        return [*self.base, *self.changes]
 
 
 class KeyedTable:
@@ -85,8 +88,9 @@ class KeyedTable:
     value wins instead, so replayed and late rows can be appended without reading the table.
     Both are recorded with each commit, so only a writer has to state them.
 
-    With `bucket_by`, rows are stored in order of a hash of that key column. `read_for` and `sync`
-    then read only the files and pages that hold the buckets of the keys at hand.
+    With `bucket_by`, some or all columns of the key, the folders are `Buckets`, and get more of
+    them as the table grows. `read_for` then opens only the files of the keys at hand. If it is the
+    whole key, `sync` compares without shuffling a stored row.
     """
 
     def __init__(
@@ -94,20 +98,24 @@ class KeyedTable:
         folder: Folder,
         key: Sequence[str] = (),
         sequence: str | None = None,
-        bucket_by: str | None = None,
+        bucket_by: Sequence[str] = (),
     ):
         self.folder = folder
-        self.bucket_by = bucket_by
         self._commits = folder / "versions"
         self._data = folder / "data"
         self.version = self._load(self._commits.last_number() or 0)
         self.key = list(key or self.version.key)
         self.sequence = sequence or self.version.sequence
+        self.bucket_by = list(bucket_by or self.version.bucket_by)
 
     @property
     def exists(self) -> bool:
         return self.version.number > 0
 
+    @property
+    def has_files(self) -> bool:
+        return bool(self.version.folders)
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.version.schema)
@@ -121,8 +129,13 @@ class KeyedTable:
         return self._data.scan(if_missing)
 
     def read_for(self, keys: DataFrame, schema: StructType | None = None) -> DataFrame:
-        """The current rows that match some row of `keys`, which should be cheap to evaluate."""
-        return with_key_in(self._rows(self.version, schema, self._buckets_of(keys)), keys)
+        """The current rows that match `keys`, some key columns that are cheap to evaluate."""
+        version = self.version
+        rows = self._change_rows(version.folders, schema)
+        if version.folders and version.buckets and set(version.bucket_by) <= set(keys.columns):
+            rows = rows.where(self._buckets(version).holding(keys, rows.schema))
+        rows = with_key_in(rows, keys)
+        return self._surviving(rows) if version.changes else rows.drop(CHANGE, _WRITTEN_IN)
 
     def history(self) -> Iterator[Version]:
         """The commits, newest first."""
@@ -143,9 +156,27 @@ class KeyedTable:
             return self._change_rows(last.added).drop(_WRITTEN_IN)
         return changes(self.read_version(number), self._rows(last), self.key, CHANGE)
 
-    def last_added(self) -> DataFrame:
-        """The rows that the last commit wrote or deleted. Of an upsert, some may have lost."""
-        return self._change_rows(self.version.added)
+    def delta_since(self, number: int) -> Delta:
+        """What has left and entered after version `number`. Net commits spare reading the table."""
+        commits = self._commits_since(number)
+        if not number or any(each.counts is None or not each.is_net for each in commits):
+            return Delta(self.read_version(number), self.read(), is_whole=True)
+        names = [name for each in commits for name in each.added]
+        columns = self.schema.add(CHANGE, "string").add(_REPLACED, self.schema)
+        rows = self._data.scan(columns, *names)
+        new = rows.where(f"{CHANGE} != 'delete'").drop(CHANGE, _REPLACED)
+        old = rows.where(f"{CHANGE} = 'delete'").drop(CHANGE, _REPLACED)
+        old = old.union(rows.where(f"{CHANGE} = 'update'").select(f"{_REPLACED}.*"))
+        if len(names) > 1:
+            return Delta(old.exceptAll(new), new.exceptAll(old))
+        return Delta(old, new, is_empty=not names)
+
+    def touched_since(self, number: int) -> DataFrame | None:
+        """The rows written or deleted after a version, or None if other content was replaced."""
+        commits = self._commits_since(number)
+        if not number or any(each.added is None for each in commits):
+            return None
+        return self._change_rows([name for each in commits for name in each.added])
 
     def upserts_since(self, number: int) -> DataFrame:
         """The rows that are new or changed after version `number`."""
@@ -166,33 +197,58 @@ class KeyedTable:
         """Insert or replace whole rows, given one per key. New columns widen the table."""
         if not self.exists:
             return self.replace(rows)
-        return self._commit_changes(self._draft_changes(rows), rows.schema)
+        return self._commit_changes(self.draft(self._stamped(rows)), rows.schema)
 
     def sync(
         self, rows: DataFrame, within: DataFrame | None = None, mark: Mark = None
     ) -> KeyedTable:
         """Make the table equal `rows` by writing only the inserts, updates and deletes.
 
-        `within` limits the comparison to the stored rows that match it in its columns; all others
-        stay. Nothing is computed if the table has this `mark` already, and nothing is committed
-        when there is nothing new to record.
+        `within` limits the comparison to the stored rows that match it in its key columns; all
+        others stay. Nothing is computed if the table has this `mark` already, and nothing is
+        committed when there is nothing new to record.
         """
         if self._reflects(mark):
             return self
         if not self.exists:
             logger.info("%s: first load", self.folder.path)
             return self.replace(rows, mark)
-        wide = self._widened(rows.schema)
-        stored = self._rows(self.version, wide) if within is None else self.read_for(within, wide)
-        written = self._draft_changes(changes(stored, rows, self.key, CHANGE))
-        counts = dict(self._change_rows([written.name]).groupBy(CHANGE).count().collect())
+        return self.apply(self.difference(rows, within), mark=mark)
+
+    def changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """What takes some stored rows to new ones, in the form that `apply` takes."""
+        return changes(before, after, self.key, CHANGE, _REPLACED)
+
+    def difference(self, rows: DataFrame, within: DataFrame | None = None) -> DataFrame:
+        """The `changes` that `sync` would write."""
+        version, wide = self.version, self._widened(rows.schema)
+        if within is not None:
+            return self.changes(self.read_for(within, wide), rows)
+        if not version.folders or list(version.bucket_by) != self.key:
+            return self.changes(self._rows(version, wide), rows)
+        buckets, folders = self._buckets(version), [self._data / name for name in version.folders]
+        stored = buckets.open(folders, self._with_bookkeeping(wide))
+        if version.changes:
+            stored = self._surviving(stored, buckets.aliases)
+        stored = stored.withColumns(dict(zip(self.key, map(F.col, buckets.aliases))))
+        return self.changes(stored, buckets.aligned(rows))
+
+    def apply(self, net: DataFrame, mark: Mark = None) -> KeyedTable:
+        """Commit `changes` to the current rows. They are counted while they are written."""
+        tally = Observation()
+        kinds = (F.count_if(F.col(CHANGE) == kind).alias(kind) for kind in KINDS)
+        written = self.draft(self._stamped(net), lambda rows: rows.observe(tally, *kinds))
+        counts = {kind: count for kind, count in tally.get.items() if count}
         logger.info("%s: %s", self.folder.path, counts or "no changes")
         if counts:
-            return self._commit_changes(written, rows.schema, mark, is_net=True)
+            return self._commit_changes(written, net.drop(CHANGE, _REPLACED).schema, mark, counts)
         written.remove()
-        if mark is not None:
-            self._commit(dataclasses.replace(self.version, added=(), is_net=True, mark=mark))
-        return self
+        return self if mark is None else self.note(mark)
+
+    def note(self, mark: Mark) -> KeyedTable:
+        """Record that the rows, as they are, also reflect `mark`."""
+        unchanged = dataclasses.replace(self.version, added=(), is_net=True, counts={}, mark=mark)
+        return self._commit(unchanged)
 
     def merge_columns(self, rows: DataFrame) -> KeyedTable:
         """Upsert only the columns of `rows`. A sent null overwrites; what is not sent stays."""
@@ -201,26 +257,32 @@ class KeyedTable:
         whole_rows = rows.join(stored.select(*self.key, *unsent), self.key, "left")
         return self.sync(whole_rows, within=rows.select(*self.key))
 
-    def draft(self, rows: DataFrame, is_base: bool = True) -> Folder:
-        """Write rows beside the table without making them part of it yet."""
+    def draft(
+        self,
+        rows: DataFrame,
+        watched: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        count: int | None = None,
+    ) -> Folder:
+        """Write rows beside the table without making them part of it yet.
+
+        `watched` may add observations. They then lie in the last stage, where retries count once.
+        """
         target = self._data.new_child("rows")
         if self.bucket_by:
-            rows = rows.withColumn(_BUCKET, _bucket(self.bucket_by))
-            rows = rows.sort(_BUCKET) if is_base else rows.sortWithinPartitions(_BUCKET)
-        rows.write.parquet(target.path)
+            buckets = Buckets(count or self._bucket_count(), self.bucket_by, self.key)
+            buckets.write(watched(buckets.gathered(rows)), target)
+        else:
+            watched(rows).write.parquet(target.path)
         return target
 
     def commit_content(self, draft: Folder, schema: StructType, mark: Mark) -> KeyedTable:
         """Make a `draft` the whole content."""
-        is_first = not self.exists
-        return self._commit(
-            Version(
-                schema=schema.jsonValue(),
-                base=[draft.name],
-                added=[draft.name] if is_first else None,
-                mark=mark,
-            )
-        )
+        content = Version(schema=schema.jsonValue(), base=[draft.name], mark=mark)
+        content = self._roomy(content, self._bucket_count())
+        if draft.name not in content.base:
+            draft.remove()
+        added = None if self.exists else content.base
+        return self._commit(dataclasses.replace(content, added=added))
 
     def clear(self, mark: Mark = None) -> None:
         """Leave the table without rows."""
@@ -239,77 +301,80 @@ class KeyedTable:
         """The data folders that none of the last versions reads, abandoned drafts included."""
         first = max(self.version.number - max(keep_versions, 1), 0) + 1
         kept = map(self._load, range(first, self.version.number + 1))
-        used = {name for version in kept for name in (*version.base, *version.changes)}
+        used = {name for version in kept for name in (*version.folders, *(version.added or ()))}
         return [self._data / name for name in self._data.names() if name not in used]
 
     def _reflects(self, mark: Mark) -> bool:
         return mark is not None and mark == self.version.mark
 
-    def _buckets_of(self, keys: DataFrame) -> list[int] | None:
-        """The buckets that hold the keys, or None for all."""
-        if self.bucket_by not in keys.columns:
-            return None
-        touched = keys.select(_bucket(self.bucket_by)).distinct().limit(MAX_PICKED_BUCKETS + 1)
-        buckets = [bucket for (bucket,) in touched.collect()]
-        return buckets if len(buckets) <= MAX_PICKED_BUCKETS else None
-
-    def _scan(
-        self, schema: StructType, names: Sequence[str], buckets: list[int] | None
-    ) -> DataFrame:
-        if buckets is None:
-            return self._data.scan(schema, *names)
-        # Rows that a writer without `bucket_by` left have no bucket, and are always read.
-        picked = f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'}) OR {_BUCKET} IS NULL"
-        rows = self._data.scan(StructType(list(schema)).add(_BUCKET, "integer"), *names)
-        return rows.where(picked).drop(_BUCKET)
-
-    def _rows(
-        self, version: Version, schema: StructType | None = None, buckets: list[int] | None = None
-    ) -> DataFrame:
-        base = self._scan(schema or self.schema, version.base, buckets)
+    def _commits_since(self, number: int) -> list[Version]:
+        return [*map(self._load, range(number + 1, self.version.number + 1))] if number else []
+
+    def _buckets(self, version: Version) -> Buckets:
+        return Buckets(version.buckets, version.bucket_by, self.key)
+
+    def _bucket_count(self) -> int:
+        return (self.version.buckets or count_for(self.folder.spark, 0)) if self.bucket_by else 0
+
+    def _roomy(self, version: Version, count: int) -> Version:
+        """A version whose folders have `count` buckets, rewritten if it has outgrown them twice."""
+        if not self.bucket_by:
+            return version
+        fitting = count_for(self.folder.spark, self._size(version.folders))
+        if fitting > 2 * count:
+            rows = self._rows(version, StructType.fromJson(version.schema))
+            base = self.draft(rows, count=fitting)
+            version, count = dataclasses.replace(version, base=[base.name], changes=()), fitting
+        return dataclasses.replace(version, bucket_by=self.bucket_by, buckets=count)
+
+    def _rows(self, version: Version, schema: StructType | None = None) -> DataFrame:
+        base = self._data.scan(schema or self.schema, *version.base)
         if not version.changes:
             return base
-        recent = self._change_rows(version.changes, schema, buckets)
+        recent = self._change_rows(version.changes, schema)
         touched = recent.select(*self.key)
         if self.sequence:
             recent = recent.unionByName(with_key_in(base, touched), allowMissingColumns=True)
-        kept = self._newest(recent).where(f"NOT {CHANGE} <=> 'delete'").drop(CHANGE, _WRITTEN_IN)
-        return without_key_in(base, touched).unionByName(kept)
+        return without_key_in(base, touched).unionByName(self._surviving(recent))
 
-    def _change_rows(
-        self,
-        names: Sequence[str],
-        schema: StructType | None = None,
-        buckets: list[int] | None = None,
-    ) -> DataFrame:
-        columns = StructType(list(schema or self.schema))
-        return self._scan(columns.add(CHANGE, "string").add(_WRITTEN_IN, "long"), names, buckets)
+    def _with_bookkeeping(self, schema: StructType) -> StructType:
+        return StructType(list(schema)).add(CHANGE, "string").add(_WRITTEN_IN, "long")
+
+    def _change_rows(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        return self._data.scan(self._with_bookkeeping(schema or self.schema), *names)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return best_per_key(rows, self.key, F.desc(self.sequence or _WRITTEN_IN))
+    def _newest(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        return best_per_key(rows, key or self.key, F.desc(self.sequence or _WRITTEN_IN))
+
+    def _surviving(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        return self._newest(rows, key).where(f"NOT {CHANGE} <=> 'delete'").drop(CHANGE, _WRITTEN_IN)
 
     def _widened(self, schema: StructType) -> StructType:
         stored = self.schema
         return StructType([*stored, *(f for f in schema if f.name not in stored.fieldNames())])
 
-    def _draft_changes(self, rows: DataFrame) -> Folder:
-        number = F.lit(self.version.number + 1).cast("long")
-        return self.draft(rows.withColumn(_WRITTEN_IN, number), is_base=False)
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_WRITTEN_IN, F.lit(self.version.number + 1).cast("long"))
 
     def _commit_changes(
-        self, written: Folder, schema: StructType, mark: Mark = None, is_net: bool = False
+        self,
+        written: Folder,
+        schema: StructType,
+        mark: Mark = None,
+        counts: Mapping[str, int] | None = None,
     ) -> KeyedTable:
         base, earlier = self._compacted()
-        return self._commit(
-            Version(
-                schema=self._widened(schema).jsonValue(),
-                base=base,
-                changes=[*earlier, written.name],
-                added=[written.name],
-                is_net=is_net,
-                mark=mark,
-            )
+        version = Version(
+            schema=self._widened(schema).jsonValue(),
+            base=base,
+            changes=[*earlier, written.name],
+            added=[written.name],
+            is_net=counts is not None,
+            mark=mark,
+            counts=counts,
         )
+        is_uniform = list(self.version.bucket_by) == self.bucket_by or not self.has_files
+        return self._commit(self._roomy(version, self._bucket_count() if is_uniform else 0))
 
     def _compacted(self) -> tuple[Sequence[str], Sequence[str]]:
         base, earlier = self.version.base, self.version.changes
@@ -343,25 +408,21 @@ def _table_name(folder_name: str) -> str:
 class TableGroup:
     """One `KeyedTable` per value of a column, such as per topic, all written by one Spark job."""
 
-    def __init__(
-        self,
-        folder: Folder,
-        by: str,
-        key: Sequence[str],
-        sequence: str | None = None,
-        bucket_by: str | None = None,
-    ):
+    def __init__(self, folder: Folder, by: str, key: Sequence[str], sequence: str | None = None):
         self.folder = folder
         self.by = by
-        self.bucket_by = bucket_by
-        self._open = functools.partial(KeyedTable, key=key, sequence=sequence, bucket_by=bucket_by)
+        self._open = functools.partial(KeyedTable, key=key, sequence=sequence)
 
     def table(self, name: str) -> KeyedTable:
         return self._open(self.folder / f"table={name}")
 
+    def items(self) -> list[tuple[str, KeyedTable]]:
+        """Each table that has been written, with its name."""
+        return [(_table_name(name), self._open(self.folder / name)) for name in self.folder.names()]
+
     def read(self, schema: StructType | str) -> DataFrame:
         """The current rows of all tables."""
-        tables = (self._open(self.folder / name).read(schema) for name in self.folder.names())
+        tables = (table.read(schema) for _, table in self.items())
         return functools.reduce(DataFrame.unionByName, tables, self.folder.scan(schema))
 
     def upsert(self, rows: DataFrame) -> None:
@@ -374,10 +435,11 @@ class TableGroup:
         with self.landed(rows) as landing:
             self.adopt(landing, rows.schema, replace=True, marks=marks)
 
-    def mirror(self, rows: DataFrame, mark: str) -> None:
+    def mirror(self, rows: DataFrame, mark: str, spared: Collection[str] = ()) -> None:
         """Make all tables together equal `rows`, committing only those whose content differs.
 
-        Nothing is read if the last call had the same `mark` and reached all of its tables.
+        Tables that are `spared` are not emptied for lack of rows. Nothing is read if the last call
+        had the same `mark` and reached all of its tables.
         """
         marks = self.folder / "_marks"
         last = marks.last_number() or 0
@@ -386,9 +448,8 @@ class TableGroup:
         marks.write_text(f"{last + 1:012}", "under way")
         digests = dict(rows.groupBy(self.by).agg(digest_of(*rows.columns)).collect())
         current = []
-        for folder_name in list(self.folder.names()):
-            name, table = _table_name(folder_name), self._open(self.folder / folder_name)
-            if name not in digests and table.version.base:
+        for name, table in self.items():
+            if name not in digests and name not in spared and table.has_files:
                 table.clear()
             elif table.version.mark == digests.get(name):
                 current.append(name)
@@ -403,11 +464,7 @@ class TableGroup:
         try:
             # A rebalance gathers a small table in one task and splits a large one over many.
             # Without it, every task would write a small file to every table.
-            split = rows.withColumn("table", F.col(self.by))
-            if self.bucket_by:
-                split = split.withColumn(_BUCKET, _bucket(self.bucket_by)).sort(*folders, _BUCKET)
-            else:
-                split = split.hint("rebalance", *folders)
+            split = rows.withColumn("table", F.col(self.by)).hint("rebalance", *folders)
             split.write.partitionBy(*folders).parquet(landing.path)
             yield landing
         finally:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 
 from estatehub.session import configure
@@ -20,6 +22,11 @@ class Workspace:
         self.inputs = Inputs(spark, input_dir, self.settings.input_paths)
         self.store = Store(spark, self.settings.store_dir)
 
+    @property
+    def lasting(self) -> Settings:
+        """The settings with which further runs share this one's store, even a temporary one."""
+        return dataclasses.replace(self.settings, store_dir=self.store.root.path)
+
     @property
     def scratch(self) -> Folder:
         """Shared space for intermediate rows that a job's result still reads after it returns."""

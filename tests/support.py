@@ -68,6 +68,12 @@ class Site:
         os.utime(hidden, (1_700_000_000 + number,) * 2)
         hidden.rename(path)
 
+    def land_lines(self, folder: Path, *lines, number: int | None = None) -> None:
+        """Add a numbered file of JSON lines. Text stands as it is."""
+        folder.mkdir(parents=True, exist_ok=True)
+        texts = (x if isinstance(x, str) else json.dumps(x, default=str) for x in lines)
+        (folder / f"{number or next(self._files)}.jsonl").write_text("\n".join(texts))
+
     def webhook(self, topic, key, payload, at="2025-01-15", **overrides) -> dict:
         """A correctly signed request that arrives after all earlier ones."""
         return {
@@ -127,6 +133,22 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] if len(row) == 1 else row for row in found]
 
 
+def bytes_listed(rows: DataFrame) -> int:
+    """Run a query, and add up the sizes of the files that its scans were given."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        size, children = node.metrics().get("filesSize"), node.children()
+        own = size.get().value() if size.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return tuple(sorted((name, _frozen(inner)) for name, inner in value.items()))
