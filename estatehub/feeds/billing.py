@@ -12,7 +12,6 @@ from estatehub.plans.feed import Feed
 from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table, columns
-from estatehub.sources.polls import INVOICES
 
 # Destinations hold only invoices issued after this time.
 INVOICE_HORIZON = "2008-01-01 00:00:00"
@@ -86,7 +85,7 @@ PORTAL_INVOICES = Table("portal", "invoices", ["id"], columns(*INVOICE_COLUMNS,
 ELECTRONIC_INVOICES = Feed(
     "invoice_feed",
     ["id"],
-    lambda hub: electronic_invoices(hub.snapshot(INVOICES)),
+    lambda hub: electronic_invoices(hub.erp("erp_invoices")),
     [MANAGER_INVOICES, PORTAL_INVOICES],
     extras=INVOICE_DETAILS,
 )

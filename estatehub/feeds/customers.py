@@ -22,7 +22,6 @@ from estatehub.marts.customers import (
     pushed_side,
     with_preferred_values,
 )
-from estatehub.operators.changes import changes
 from estatehub.operators.joins import lookup
 from estatehub.operators.ranking import best_and_count, best_per_key
 from estatehub.plans.feed import Feed
@@ -31,6 +30,8 @@ from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table, Topic, collisions, without
 from estatehub.sources import webhooks
+from estatehub.storage.store import Store
+from estatehub.storage.tables import CHANGE
 
 # Widths of the destinations' columns.
 EMAIL_WIDTH = 150
@@ -242,8 +243,8 @@ RENT = Feed(
     ["kundenummer"],
     lambda hub: rent_per_customer(
         hub.polled("customer").selectExpr("record_id AS kundenummer"),
-        hub.inputs.table("erp_contracts"),
-        hub.inputs.table("erp_contract_lines"),
+        hub.erp("erp_contracts"),
+        hub.erp("erp_contract_lines"),
         hub.settings.as_of,
     ),
     [Topic("crm", "customer_rent", ["kundenummer"])],
@@ -335,11 +336,15 @@ def customer_feed_changes(
     settings: Settings | None = None,
     since: str = "2025-10-01T00:00:00Z",
 ) -> DataFrame:
-    """The inserts, updates and deletes by which the managers' customers have moved `since`."""
+    """The inserts, updates and deletes by which the managers' customers have moved `since`.
+
+    The earlier state is laid out in scratch space as the destination held it, and compared there.
+    """
     hub = Hub(spark, input_dir, settings)
     earlier = hub.inputs.table("webhook_events").where(F.col("received_at") < since)
     pushed = webhooks.current(earlier, hub.settings.webhook_secret, "contact", PUSHED_CONTACT)
     contacts_then = merged_contacts(pushed_side(pushed_contacts(pushed)), hub.polled_contacts)
-    before = manager_customers(contacts_then, hub.erp_customers)
-    moved = changes(before, MANAGER_CUSTOMERS.build(hub), ["id"])
-    return moved.selectExpr("id", "change", "* EXCEPT (id, change)")
+    before = MANAGER_TABLE.state(Store(spark), bucketed=True)
+    before.replace(manager_customers(contacts_then, hub.erp_customers))
+    after = MANAGER_CUSTOMERS.build(hub)
+    return before.difference(after).select("id", F.col(CHANGE).alias("change"), *after.columns[1:])

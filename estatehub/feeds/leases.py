@@ -112,13 +112,13 @@ def guarantees(polled: DataFrame) -> DataFrame:
 
 
 def _lines(hub: Hub) -> DataFrame:
-    return with_contract(hub.inputs.table("erp_contract_lines"), hub.inputs.table("erp_contracts"))
+    return with_contract(hub.erp("erp_contract_lines"), hub.erp("erp_contracts"))
 
 
 CONTRACTS = Feed(
     "contract_feed",
     ["id"],
-    lambda hub: portal_contracts(hub.inputs.table("erp_contracts")),
+    lambda hub: portal_contracts(hub.erp("erp_contracts")),
     [Table("portal", "contracts", ["id"])],
 )
 LINES = Feed(
@@ -189,7 +189,7 @@ def contract_feed_takeover(
     if not inherited.exists:
         inherited.replace(table.read().selectExpr("record_id", "true AS inherited"))
     sent = (
-        hub.inputs.table("erp_contracts")
+        hub.erp("erp_contracts")
         .where("kundenummer IS NOT NULL")
         .selectExpr("record_id", "kundenummer", "kontrakt_navn", "coalesce(leie, 0) AS leie")
     )

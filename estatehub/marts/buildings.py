@@ -79,6 +79,30 @@ ERP_SOURCES = {
 }
 IMAGE = {"pictured": text("byggNavnId"), "image_link": text("bildearkivLink")}
 
+AREA_MEASURES = {
+    "total_area": "physical_area",
+    "rented_area": f"IF(kontrakt_id != '{NONE}', physical_area, 0)",
+    "vacant_area": "coalesce(vacant_area, 0)",
+    "vacant_market_price": "coalesce(market_price, 0)",
+}
+# What is shown of `properties`. Their other columns serve single feeds.
+PROPERTY_SUMMARY = (
+    "building_id",
+    "has_department",
+    "department_name",
+    "building_name",
+    "parcel_name",
+    "owner_id",
+    "owner_name",
+    "owner_orgnr",
+    "facility_id",
+    "image_link",
+    "total_area",
+    "vacant_area",
+    "energy_grade",
+    "heating_class",
+)
+
 
 def areas(polled: DataFrame) -> DataFrame:
     """Typed lettable areas."""
@@ -92,13 +116,7 @@ def facilities(polled: DataFrame) -> DataFrame:
 
 def area_totals(typed_areas: DataFrame) -> DataFrame:
     """Total, rented and vacant area and the market price of the vacant area, per building."""
-    measures = {
-        "total_area": "physical_area",
-        "rented_area": f"IF(kontrakt_id != '{NONE}', physical_area, 0)",
-        "vacant_area": "coalesce(vacant_area, 0)",
-        "vacant_market_price": "coalesce(market_price, 0)",
-    }
-    sums = (stable_sum(sql).alias(name) for name, sql in measures.items())
+    sums = (stable_sum(sql).alias(name) for name, sql in AREA_MEASURES.items())
     return typed_areas.where("bygg_id IS NOT NULL").groupBy("bygg_id").agg(*sums)
 
 

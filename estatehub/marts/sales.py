@@ -59,9 +59,13 @@ def merged_projects(polled: DataFrame, webhooks: DataFrame) -> DataFrame:
     )
 
 
-def merged_sales(polled: DataFrame, webhooks: DataFrame, projects: DataFrame) -> DataFrame:
-    """One row per sale. A sale that does not name its project gets the project's own name."""
-    sales = _poll_over_webhook(polled, webhooks, "sale_id", SALE)
+def unnamed_sales(polled: DataFrame, webhooks: DataFrame) -> DataFrame:
+    """One row per sale, with only the project name that it states itself."""
+    return _poll_over_webhook(polled, webhooks, "sale_id", SALE)
+
+
+def with_project_names(sales: DataFrame, projects: DataFrame) -> DataFrame:
+    """A sale that does not name its project gets the project's own name."""
     return (
         lookup(sales, projects.select("project_id", "name"), "project_id")
         .withColumn("project_name", F.coalesce("project_name", "name"))

@@ -12,6 +12,7 @@ from estatehub.functions.keys import joined
 from estatehub.plans.hub import Hub
 from estatehub.session import concurrently
 from estatehub.sinks.destinations import Destination
+from estatehub.storage.tables import KeyedTable
 
 ROW_ID = "#id"
 
@@ -34,23 +35,24 @@ class Feed:
         """The rows that the feed would send, with their key as text in `ROW_ID`."""
         return self.rows(hub).select(joined(*self.key, separator=":").alias(ROW_ID), "*")
 
+    def _takes_all(self, hub: Hub) -> Destination | None:
+        return next((d for d in self.destinations if d.view is None and not d.is_paused(hub)), None)
+
+    def stored(self, hub: Hub) -> KeyedTable:
+        """The table with all of the feed's rows: a destination's, or else one in ``feeds/``."""
+        if takes_all := self._takes_all(hub):
+            return takes_all.state(hub.store)
+        return hub.store.synced(f"feeds/{self.name}", self.key)
+
     def publish(self, hub: Hub) -> DataFrame:
-        """Bring every destination that is not paused up to date, and return the stored rows.
+        """Bring every destination that is not paused up to date, and return the `stored` rows.
 
-        The query runs once. Its rows go to a destination that takes all of them, or else to
-        ``feeds/``, and the other destinations are served from there.
+        The query runs once, and all other destinations are served from what it has stored.
         """
-        waiting = [each for each in self.destinations if not each.is_paused(hub)]
-        takes_all = next((each for each in waiting if each.view is None), None)
-        query = self.build(hub)
-        mark = hub.fingerprint(query)
-        if takes_all is None:
-            stored = hub.store.table(f"feeds/{self.name}", self.key).replace(query, mark)
-            tasks = []
-        else:
-            stored = takes_all.state(hub.store).sync(query, mark=mark)
-            tasks = [functools.partial(takes_all.forward, hub, stored)]
+        query, takes_all = self.build(hub), self._takes_all(hub)
+        stored = self.stored(hub).sync(query, mark=hub.fingerprint(query))
         rows = stored.read()
-        tasks += [functools.partial(d.deliver, hub, rows) for d in waiting if d is not takes_all]
-        concurrently(hub.spark, tasks)
+        tasks = [functools.partial(takes_all.forward, hub, stored)] if takes_all else []
+        others = (each for each in self.destinations if each is not takes_all)
+        concurrently(hub.spark, tasks + [functools.partial(d.deliver, hub, rows) for d in others])
         return rows.drop(*self.extras)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from estatehub.marts import buildings, credit, customers, documents, sales, tickets, users, vendors
 from estatehub.settings import Settings
-from estatehub.sources import cdc, lookups, polled, snapshots, webhooks
+from estatehub.sources import cdc, configured, lookups, polled, snapshots, webhooks
+from estatehub.sources.polls import INVOICES
 from estatehub.sources.webhooks import Layout
 from estatehub.workspace import Workspace
 
@@ -118,6 +119,18 @@ class Hub(Workspace):
         """A polled table after all of its runs."""
         return self.once(poll.name, lambda: snapshots.final_rows(snapshots.fetch(self, poll), poll))
 
+    def erp(self, name: str) -> DataFrame:
+        """The current rows of one of the ERP's inputs."""
+        return self.snapshot(INVOICES) if name == INVOICES.source else self.inputs.table(name)
+
+    def configured(self, table: configured.SourceTable) -> DataFrame:
+        """The staging table of any configured source, polled first."""
+        self.once(f"configured {table.target}", lambda: self.stage_configured(table))
+        return configured.staged(self, table).read()
+
+    def stage_configured(self, table: configured.SourceTable) -> None:
+        configured.poll_table(self, table)
+
     def workflow(self, source_table: str) -> DataFrame:
         """The current rows of a workflow table."""
         return cdc.table_rows(self.inputs.table("workflow_changes"), source_table)
@@ -181,8 +194,8 @@ class Hub(Workspace):
 
     @entity
     def sales(self) -> DataFrame:
-        pushed = self.webhooks("sale", sales.SALE)
-        return sales.merged_sales(self.polled("sale"), pushed, self.projects)
+        merged = sales.unnamed_sales(self.polled("sale"), self.webhooks("sale", sales.SALE))
+        return sales.with_project_names(merged, self.projects)
 
     # Credit and vendors
 

@@ -10,14 +10,14 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from estatehub.plans.hub import SHARED_ENTITIES, Hub
 from estatehub.settings import Settings
-from estatehub.sources import cdc, legacy, snapshots, webhooks
+from estatehub.sources import cdc, configured, legacy, polled, snapshots, webhooks
 from estatehub.sources.inputs import SCHEMAS
 from estatehub.sources.webhooks import Layout
-from estatehub.storage.folders import Folder
-from estatehub.storage.tables import TableGroup, digest_of, is_table_folder
+from estatehub.storage.tables import TableGroup, is_table_folder
 from estatehub.streaming.ingest import stage_webhooks, stage_workflow
 
 
@@ -67,18 +67,11 @@ class StagedHub(Hub):
         return hashlib.sha256(repr([code, self.settings.as_of, editions]).encode()).hexdigest()
 
     def _edition(self, path: str) -> str | None:
-        """A digest of the names, sizes and times of landed files, which Spark lists once a run."""
-        if is_table_folder(path):
-            return None
-
-        def listed() -> str:
-            files = Folder(self.spark, path).files()
-            return files.agg(digest_of(*files.columns)).first()[0]
-
-        return self.once(path, listed)
+        """The edition of landed files. A table's folders need none, since they never change."""
+        return None if is_table_folder(path) else self.inputs.edition_at(path)
 
     def webhooks(self, topic: str, layout: Layout = None) -> DataFrame:
-        topics = self.once("staged webhooks", lambda: stage_webhooks(self))
+        topics = self.once("staged webhooks", self.stage_webhooks)
         staged = topics.table(topic).read(webhooks.STAGED_SCHEMA)
         if (backfill := legacy.payload_tables(self).table(topic)).exists:
             inherited = backfill.read().join(staged, "entity_key", "left_anti")
@@ -87,10 +80,14 @@ class StagedHub(Hub):
         return webhooks.from_staging(staged, topic, layout)
 
     def polled_together(self, *names: str) -> DataFrame:
-        entities = self.once("staged polls", self._stage_polled)
+        entities = self.once("staged polls", self.stage_polled)
         tables = (entities.table(name).read(SCHEMAS["polled_entities"]) for name in names)
         return functools.reduce(DataFrame.unionByName, tables)
 
+    def erp(self, name: str) -> DataFrame:
+        columns = StructType.fromDDL(SCHEMAS[name]).names
+        return self.configured(configured.ERP_TABLES[name]).select(*columns)
+
     def snapshot(self, poll: snapshots.Poll) -> DataFrame:
         return self.once(poll.name, lambda: snapshots.sync(self, poll))
 
@@ -98,11 +95,11 @@ class StagedHub(Hub):
         mirrors = self.once("staged workflow", lambda: stage_workflow(self))
         return cdc.present(mirrors.table(source_table).read(cdc.LAST_CHANGE_SCHEMA))
 
-    def _stage_polled(self) -> TableGroup:
-        entities = self.store.tables("staging/polled", by="entity", key=["record_id"])
-        landed = self.inputs.table("polled_entities")
-        entities.mirror(landed, self.fingerprint(landed))
-        return entities
+    def stage_webhooks(self) -> TableGroup:
+        return stage_webhooks(self)
+
+    def stage_polled(self) -> TableGroup:
+        return polled.stage(self)
 
 
 def open_hub(

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import functools
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from estatehub.functions.fields import layout_of, shred
 from estatehub.functions.times import is_active
 from estatehub.operators.joins import union_tagged
+from estatehub.operators.ranking import best_per_key
 from estatehub.session import concurrently
 from estatehub.settings import Settings
 from estatehub.sources import jdbc, snapshots
-from estatehub.storage.tables import CHANGE, KeyedTable
+from estatehub.storage.tables import KeyedTable
 from estatehub.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -54,7 +56,18 @@ class SourceTable:
     split_by: str | None = None
 
 
+class Progress(NamedTuple):
+    """What a staging table reflects: its `rules`, the input's `edition` and each run's size."""
+
+    rules: str = ""
+    edition: str | None = None
+    sizes: Sequence[tuple[int, int]] = ()
+    errors: int = 0
+
+
 class Outcome(NamedTuple):
+    """What one poll has written and deleted, and how many rows the table's quarantine holds."""
+
     table: str
     written: int | None = None
     errors: int | None = None
@@ -63,13 +76,18 @@ class Outcome(NamedTuple):
 
 
 OUTCOME = "table string, written bigint, errors bigint, deleted bigint, failure string"
+INVOICES = SourceTable("invoices", "erp_invoices", "id")
+LINES = SourceTable("lines", "erp_contract_lines", "unik_id", expires="gyldig_til")
+LEASES = SourceTable("leases", "erp_contracts", "'lease:' || record_id")
+# The staging tables from which feeds read the ERP's inputs.
+ERP_TABLES = {table.source: table for table in (INVOICES, LINES, LEASES)}
 SOURCE_TABLES = (
-    SourceTable("invoices", "erp_invoices", "id"),
+    INVOICES,
     SourceTable(
         "invoice_archive", "erp_invoices", "id", "faktura_sendt_elektronisk = 1", deletes=False
     ),
     SourceTable("contracts", "erp_contracts", "concat_ws('', kontrakt_id, '.', utleier_id)"),
-    SourceTable("lines", "erp_contract_lines", "unik_id", expires="gyldig_til"),
+    LINES,
     SourceTable(
         "employees",
         "polled_entities",
@@ -119,24 +137,70 @@ def _parse(run: Workspace, table: SourceTable, rows: DataFrame) -> DataFrame:
     )
 
 
+def _newest(fetched: DataFrame) -> DataFrame:
+    order = (F.desc("run_no"), F.desc("fetch_order"))
+    return best_per_key(fetched.where("problem IS NULL"), ["row_key"], *order).drop(
+        "fetch_order", "problem", "raw"
+    )
+
+
 def staged(run: Workspace, table: SourceTable) -> KeyedTable:
-    return run.store.table(f"staging/configured/{table.target}", ["row_key"])
-
-
-def poll_table(run: Workspace, table: SourceTable) -> Outcome:
-    """Write to a staging table only what differs from its source, in one commit."""
-    parse = functools.partial(_parse, run, table)
-    poll = snapshots.Poll(table.target, table.source, "row_key", parse, table.where, table.deletes)
-    fetched, stored = poll.parse(_source_rows(run, table)), staged(run, table)
-    runs = snapshots.judge_runs(fetched, poll)
-    if errors := sum(each.errors for each in runs):
-        refused = fetched.where("problem IS NOT NULL").select("run_no", "source_id", "raw")
-        run.store.table(f"quarantine/configured/{table.target}").replace(refused)
-
-    rows, before = snapshots.final_rows(fetched, poll, runs), stored.version.number
-    is_whole = any(not each.held_back for each in runs)
-    stored.sync(rows, within=None if is_whole else rows.select("row_key"))
-    moves = dict(stored.changes_since(before).groupBy(CHANGE).count().collect())
+    return run.store.synced(f"staging/configured/{table.target}", ["row_key"])
+
+
+def seed_table(run: Workspace, table: SourceTable, rows: DataFrame) -> None:
+    """Fill a staging table with rows in its source's columns. They have no ``run_no``."""
+    seeds = _newest(_parse(run, table, rows)).withColumn("run_no", F.expr("int(NULL)"))
+    staged(run, table).replace(seeds)
+
+
+def _quarantine(run: Workspace, table: SourceTable, fetched: DataFrame, is_all: bool) -> dict:
+    """Store the refused rows. That scan counts these ``errors`` and finds the ``last_loaded``."""
+    tally = Observation()
+    counters = ("count(problem) errors", "max(IF(problem IS NULL, run_no, NULL)) last_loaded")
+    refused = fetched.observe(tally, *map(F.expr, counters)).where("problem IS NOT NULL")
+    kept = run.store.table(f"quarantine/configured/{table.target}", ["run_no", "source_id", "raw"])
+    write = kept.replace if is_all else kept.upsert
+    write(refused.select(*kept.key))
+    return tally.get
+
+
+def poll_table(run: Workspace, table: SourceTable, through_run: int | None = None) -> Outcome:
+    """Write to a staging table only what differs from its source, in one commit.
+
+    An input whose files are unchanged is not read. Of any other, only the snapshots that have not
+    been applied are, up to `through_run`, unless more of an applied one has landed.
+    """
+    stored = staged(run, table)
+    before = Progress(*json.loads(stored.version.mark or "[]"))
+    rules = repr([table, table.expires and run.settings.as_of])
+    edition = None if table.database else f"{run.inputs.edition(table.source)} to {through_run}"
+    if edition and (before.rules, before.edition) == (rules, edition):
+        return Outcome(table.target, 0, before.errors, 0)
+
+    landed, sizes = _source_rows(run, table), {}
+    if "run_no" in landed.columns:
+        landed = landed if through_run is None else landed.where(F.col("run_no") <= through_run)
+        sizes = snapshots.run_sizes(landed)
+    if before.rules == rules and snapshots.is_caught_up(dict(before.sizes), sizes):
+        landed = landed.where(F.col("run_no") > max(dict(before.sizes)))
+    else:
+        before = Progress()
+    fetched = _parse(run, table, landed)
+    seen = _quarantine(run, table, fetched, is_all=not before.sizes)
+    errors, sizes = before.errors + seen["errors"], sizes | dict(before.sizes)
+    mark = json.dumps(Progress(rules, edition, sorted(sizes.items()), errors))
+
+    is_whole = table.deletes and seen["last_loaded"] is not None
+    rows = _newest(fetched.where(F.col("run_no") == seen["last_loaded"]) if is_whole else fetched)
+    if stored.exists:
+        net = stored.difference(rows, within=None if is_whole else rows.select("row_key"))
+        moves = dict(stored.apply(net, mark=mark).version.counts)
+    else:
+        tally = Observation()
+        draft = stored.draft(rows, lambda new: new.observe(tally, F.expr("count(*) insert")))
+        stored.commit_content(draft, rows.schema, mark)
+        moves = tally.get
     deleted = moves.pop("delete", 0)
     return Outcome(table.target, sum(moves.values()), errors, deleted)
 

@@ -1,10 +1,12 @@
 """Switching over from the legacy hub: seed staging from its export, then let live data take over.
 
-A stored row has the ``entity_id`` of its seed until live data replaces it.
+Seeds go to the tables that polls and webhooks write and that feeds read, in the same form. So a
+seeded row shows in its feeds until live data replaces it, whichever job brings that.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import functools
 import logging
 from collections.abc import Sequence
@@ -19,96 +21,141 @@ from estatehub.operators.joins import union_tagged
 from estatehub.operators.ranking import best_per_key
 from estatehub.session import concurrently
 from estatehub.settings import Settings
-from estatehub.sources import legacy, webhooks
+from estatehub.sources import configured, legacy, polled, webhooks
 from estatehub.sources.inputs import SCHEMAS
 from estatehub.storage.folders import cached
-from estatehub.storage.store import Store
-from estatehub.storage.tables import KeyedTable
+from estatehub.storage.tables import KeyedTable, digest_of
 from estatehub.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-_NO_SEED = "string(NULL) AS entity_id"
 _SEEDS = "row_key string, entity_id string, value string"
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def _typed_seeds(run: Workspace, entities: DataFrame, dataset: str, columns: str) -> DataFrame:
+    """Entities under their id as ``record_id``, in `columns`. Other fields are reported."""
+    fields = layout_of(columns, named=False)
+    fields.pop("record_id", None)
+    backfill = legacy.Backfill(dataset, fields)
+    run.store.report(f"dropped_fields/{dataset}", legacy.dropped_fields(entities, backfill))
+    rows = conform(entities.where("entity_id != ''"), "entity", fields)
+    return rows.select(F.col("entity_id").alias("record_id"), *fields)
+
+
+@dataclass(frozen=True)
+class ErpTable:
+    """A dataset of typed rows, whose live data are the snapshots of a configured `source`."""
+
+    dataset: str
+    source: configured.SourceTable
+    shown: str
+
+    def table(self, run: Workspace) -> KeyedTable:
+        return configured.staged(run, self.source)
+
+    def seed(self, run: Workspace, entities: DataFrame) -> DataFrame:
+        rows = _typed_seeds(run, entities, self.dataset, SCHEMAS[self.source.source])
+        configured.seed_table(run, self.source, rows)
+        return rows.selectExpr("record_id", "record_id", f"string({self.shown})")
+
+    def take_over(self, run: Workspace) -> None:
+        configured.poll_table(run, self.source)
+
+    def values(self, table: KeyedTable) -> DataFrame:
+        return table.read().selectExpr("record_id", "run_no IS NOT NULL", f"string({self.shown})")
 
 
 @dataclass(frozen=True)
-class TypedTable:
-    """A dataset of `columns`, given as DDL, whose live data are full snapshots in `source`."""
+class PolledTable:
+    """A dataset of `columns`, given as DDL, whose live data are the polled entity of its name."""
 
     dataset: str
     columns: str
     shown: str
-    source: str = "polled_entities"
 
-    def _layout(self, named: bool) -> dict[str, Field]:
-        fields = layout_of(self.columns, named)
-        return {name: field for name, field in fields.items() if name != "record_id"}
+    def table(self, run: Workspace) -> KeyedTable:
+        return polled.tables(run).table(self.dataset)
 
-    def seed(self, entities: DataFrame, store: Store) -> DataFrame:
-        backfill = legacy.Backfill(self.dataset, self._layout(named=False))
-        store.report(f"dropped_fields/{self.dataset}", legacy.dropped_fields(entities, backfill))
-        rows = conform(entities, "entity", backfill.fields)
-        return rows.selectExpr("entity_id AS row_key", "* EXCEPT (dataset, update_no, entity)")
+    def seed(self, run: Workspace, entities: DataFrame) -> DataFrame:
+        rows = _typed_seeds(run, entities, self.dataset, self.columns)
+        record = F.to_json(F.struct(*rows.columns[1:]), _EXACT_TIMES).alias("record")
+        records = rows.select("record_id", F.lit(self.dataset).alias("entity"), record)
+        table = self.table(run)
+        table.commit_content(table.draft(records), records.schema, polled.SEEDED)
+        return rows.selectExpr("record_id", "record_id", f"string({self.shown})")
 
-    def take_over(self, run: Workspace, table: KeyedTable) -> None:
-        rows, layout = run.inputs.table(self.source), self._layout(named=True)
-        if "record" in rows.columns:
-            rows = shred(rows.where(F.col("entity") == self.dataset), "record", layout)
-        live = rows.where("record_id != ''").select(
-            F.col("record_id").alias("row_key"), F.expr(_NO_SEED), *layout
-        )
-        if not table.exists or not live.isEmpty():
-            table.sync(live)
+    def take_over(self, run: Workspace) -> None:
+        live = run.inputs.table("polled_entities").where(F.col("entity") == self.dataset)
+        loads, digest = live.agg(F.expr("any(record_id != '')"), digest_of(*live.columns)).first()
+        if loads:
+            self.table(run).sync(live, mark=digest)
 
-    def values(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("row_key", "entity_id", f"string(`{self.shown}`) AS value")
+    def values(self, table: KeyedTable) -> DataFrame:
+        rows = shred(table.read(), "record", {"value": text(self.shown)})
+        return rows.select("record_id", F.lit(table.version.mark != polled.SEEDED), "value")
 
 
 @dataclass(frozen=True)
 class PayloadTable:
-    """A dataset of keys and payloads, whose live data are the webhooks of its topic."""
+    """A dataset of keys and payloads, whose live data are the webhooks of its topic.
+
+    A seed has no ``seq``, and so loses to any request.
+    """
 
     dataset: str
     shown: Field
 
-    def seed(self, entities: DataFrame, store: Store) -> DataFrame | None:
+    def table(self, run: Workspace) -> KeyedTable:
+        return webhooks.tables(run).table(self.dataset)
+
+    def seed(self, run: Workspace, entities: DataFrame) -> DataFrame | None:
         """None if some entity has no key, since a partial table would pass for the whole."""
         keyed = legacy.keyed_payloads(entities)
         if refused := legacy.refusals(keyed).first():
             logger.error("%s not seeded: %d keys are missing, as for %s", *refused)
             return None
-        winners = best_per_key(keyed, ["entity_key"], F.desc("update_no"))
-        return winners.selectExpr("entity_key AS row_key", "entity_id", "payload")
-
-    def take_over(self, run: Workspace, table: KeyedTable) -> None:
-        events, secret = run.inputs.table("webhook_events"), run.settings.webhook_secret
-        live = webhooks.current(events, secret, self.dataset).selectExpr(
-            "string(entity_key) AS row_key",
-            _NO_SEED,
-            f"{documents.decoded_once('payload')} AS payload",
-        )
-        table.sync(live, within=live.select("row_key"))
-
-    def values(self, rows: DataFrame) -> DataFrame:
-        return shred(rows, "payload", {"value": self.shown})
-
+        winners = best_per_key(keyed.where("entity_key != ''"), ["entity_key"], F.desc("update_no"))
+        table = self.table(run)
+        live = table.read(webhooks.STAGED_SCHEMA).where("seq IS NOT NULL")
+        seeds = winners.selectExpr("dataset AS topic", "entity_key", "payload", "false is_deleted")
+        rows = live.unionByName(seeds, allowMissingColumns=True)
+        table.replace(best_per_key(rows, ["entity_key"], F.desc("seq")))
+        shown = shred(winners, "payload", {"value": self.shown})
+        return shown.select("entity_key", "entity_id", "value")
+
+    def take_over(self, run: Workspace) -> None:
+        events = run.inputs.table("webhook_events").where(F.col("topic") == self.dataset)
+        requests = webhooks.storable(webhooks.screened(events, run.settings.webhook_secret))
+        live = webhooks.last_arrivals(requests.where("reason IS NULL")).drop("reason")
+        with cached(live):
+            self.table(run).sync(live, within=live.select("entity_key"))
+
+    def values(self, table: KeyedTable) -> DataFrame:
+        decoded = table.read().withColumn("payload", F.expr(documents.decoded_once("payload")))
+        shown = shred(decoded, "payload", {"value": self.shown})
+        return shown.selectExpr("entity_key", "seq IS NOT NULL", "value")
+
+
+# Each kind's `seed` stores the entities and returns their key, id and shown value. Its `values` are
+# the key of each stored row, whether live data has written it, and its shown value.
+Layout = ErpTable | PolledTable | PayloadTable
 
 TABLES = (
-    TypedTable("contract", SCHEMAS["erp_contracts"], "kontrakt_navn", source="erp_contracts"),
-    TypedTable(
+    ErpTable("contract", configured.LEASES, "kontrakt_navn"),
+    PolledTable(
         "customer",
         """kundenummer string, navn string, adresse string, gate_adresse string, postnummer string,
         `by` string, region_id string, kontakt_tlf string, kontakt_epost string,
         kundegruppe string, mva_nummer string, opprettet_dato timestamp""",
         "navn",
     ),
-    TypedTable(
+    PolledTable(
         "guarantee",
         "garanti_id string, kontrakt_id string, firma_id string, garantibelop decimal(18,2)",
         "kontrakt_id",
     ),
-    TypedTable(
+    PolledTable(
         "reminder",
         """id string, kunde_nummer string, purring_nummer string, status bigint,
         purring_kode bigint, forfallsdato timestamp, faktura_dato timestamp, pdf_filnavn string,
@@ -121,31 +168,39 @@ TABLES = (
 )
 
 
-def _stored(store: Store, dataset: str) -> tuple[KeyedTable, KeyedTable]:
-    """A dataset's staging table, and the record of what it was seeded with."""
-    staging, seeds = f"staging/cutover/{dataset}", f"state/cutover_seeds/{dataset}"
-    return store.table(staging, ["row_key"]), store.table(seeds, ["row_key"])
+def datasets_of(kind: type[Layout]) -> list[str]:
+    """The names of the `TABLES` of one kind."""
+    return [each.dataset for each in TABLES if isinstance(each, kind)]
 
 
-def cut_over(
-    run: Workspace, store: Store, layout: TypedTable | PayloadTable, force: bool
-) -> DataFrame:
-    """Seed one table of `store` and apply its live data. Returns what became of each key."""
-    table, seeds = _stored(store, layout.dataset)
-    if force or not table.exists or table.read().isEmpty():
-        export = run.inputs.table("legacy_entities")
-        with cached(legacy.current_entities(export, [layout.dataset])) as entities:
-            if (rows := layout.seed(entities, store)) is not None:
-                rows = rows.where("row_key != ''")
-                seeds.replace(layout.values(rows))
-                table.replace(rows)
-    layout.take_over(run, table)
-
-    seeded = seeds.read(_SEEDS).withColumnRenamed("value", "seeded_value")
-    final = layout.values(table.read()).selectExpr(
-        "row_key", "entity_id IS NULL AS is_live", "value AS final_value"
-    )
-    return seeded.join(final, "row_key", "full").selectExpr(
+def _seeds(run: Workspace, layout: Layout) -> KeyedTable:
+    """The record of what a table was seeded with."""
+    return run.store.table(f"state/cutover_seeds/{layout.dataset}", ["row_key"])
+
+
+def seed(run: Workspace, layout: Layout, force: bool = False) -> None:
+    """Fill a staging table from the export, unless it has rows and there is no `force`.
+
+    Seeds that a stopped run has stored but not put on record do not count as rows.
+    """
+    table, seeds = layout.table(run), _seeds(run, layout)
+    if table.exists and not force:
+        held = layout.values(table).toDF("row_key", "is_live", "value")
+        if not held.where(F.col("is_live") | seeds.exists).isEmpty():
+            return
+    export = run.inputs.table("legacy_entities")
+    with cached(legacy.current_entities(export, [layout.dataset])) as entities:
+        if (seeded := layout.seed(run, entities)) is not None:
+            seeds.replace(seeded.toDF("row_key", "entity_id", "value"))
+
+
+def cut_over(run: Workspace, layout: Layout, force: bool) -> DataFrame:
+    """Seed one table and apply its live data. Returns what became of each key."""
+    seed(run, layout, force)
+    layout.take_over(run)
+    seeded = _seeds(run, layout).read(_SEEDS).withColumnRenamed("value", "seeded_value")
+    final = layout.values(layout.table(run)).toDF("row_key", "is_live", "final_value")
+    return seeded.join(final.where("row_key != ''"), "row_key", "full").selectExpr(
         "row_key",
         """
         CASE WHEN is_live IS NULL THEN 'deleted' WHEN NOT is_live THEN 'seeded'
@@ -170,18 +225,17 @@ def legacy_cutover(
     A table that has rows is seeded again only with `force`. A `dry_run` works on copies in scratch
     space, and so gives the same report while the store stays as it is.
     """
-    run = Workspace(spark, input_dir, settings)
-    store = Store(spark) if dry_run else run.store
+    real = run = Workspace(spark, input_dir, settings)
+    if dry_run:
+        run = Workspace(spark, input_dir, dataclasses.replace(real.settings, store_dir=None))
     known = {table.dataset: table for table in TABLES}
     chosen = [known[name] for name in dict.fromkeys(datasets or known)]
 
-    def switch(layout: TypedTable | PayloadTable) -> tuple[str, DataFrame]:
-        if dry_run:
-            originals, copies = (_stored(each, layout.dataset) for each in (run.store, store))
-            for original, copy in zip(originals, copies, strict=True):
-                if original.exists:
-                    copy.replace(original.read())
-        return layout.dataset, cut_over(run, store, layout, force)
+    def switch(layout: Layout) -> tuple[str, DataFrame]:
+        for table_of in (layout.table, lambda each: _seeds(each, layout)) if dry_run else ():
+            if (original := table_of(real)).exists:
+                table_of(run).replace(original.read(), original.version.mark)
+        return layout.dataset, cut_over(run, layout, force)
 
     fates = concurrently(spark, (functools.partial(switch, layout) for layout in chosen))
     return union_tagged("dataset", dict(fates))

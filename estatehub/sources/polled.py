@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatehub.functions.keys import integer_key
+from estatehub.storage.tables import TableGroup
+from estatehub.workspace import Workspace
 
+# The mark of a staging table that holds seeds from the legacy hub, and has not been polled since.
+SEEDED = "seeded"
 # Sources keyed by an integer id. Their records with any other key do not count.
 ID_KEYED = frozenset(
     {"contact", "project", "sale", "user_role", "drawing", "ticket_category", "support_category"}
@@ -23,3 +27,22 @@ def keyed(rows: DataFrame, source: str, key: str) -> DataFrame:
 def entries_of(code_lists: DataFrame, list_name: str) -> DataFrame:
     """``code`` and JSON ``record`` of one code list."""
     return keyed(code_lists.where(F.col("list_name") == list_name), list_name, "code")
+
+
+def tables(run: Workspace) -> TableGroup:
+    """The polled records, in one staging table per entity."""
+    return run.store.tables("staging/polled", by="entity", key=["record_id"])
+
+
+def stage(run: Workspace, keep_seeds: bool = False) -> TableGroup:
+    """Make the `tables` equal the landed records, if those have changed.
+
+    Seeds give way to the first poll that has their entity, unless the run is to `keep_seeds`.
+    """
+    entities, edition = tables(run), run.inputs.edition("polled_entities")
+    seeded = {name: t.version.number for name, t in entities.items() if t.version.mark == SEEDED}
+    landed = run.inputs.table("polled_entities")
+    if keep_seeds:
+        landed = landed.where(~F.col("entity").isin(*seeded))
+    entities.mirror(landed, repr([edition, keep_seeds, sorted(seeded.items())]), spared=seeded)
+    return entities

@@ -1,26 +1,25 @@
 """Keeping a staging table equal to successive full polls of its source.
 
 A run upserts its rows and then deletes the keys that it lacks. Deleting is what can do harm, so
-a run deletes only if it is known to be whole. All waiting runs are worked off together, in one
+a run deletes only if it is known to be whole. Waiting runs are worked off together, in one
 shuffle and one commit, with the result that applying them one by one would give. If more of a run
 lands after it was applied, the table goes back to before that run and takes it again.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.operators.ranking import best_per_key
-from estatehub.session import concurrently
 from estatehub.storage.folders import cached
 from estatehub.storage.tables import KeyedTable
 from estatehub.workspace import Workspace
@@ -40,7 +39,14 @@ ACCOUNT = pa.schema(
 )
 
 _BOOKKEEPING = ("fetch_order", "problem", "raw")
-_IS_ERROR = f"problem IN ('{MISSING_KEY}', '{BAD_VALUE}')"
+# What is counted of each run: loadable rows, refused rows and unreadable pages.
+_TALLIES = (
+    "problem IS NULL",
+    f"problem IN ('{MISSING_KEY}', '{BAD_VALUE}')",
+    f"problem = '{UNREADABLE_PAGE}'",
+)
+# Each run has counters of its own on the writes, so a longer backlog takes several commits.
+RUNS_PER_COMMIT = 32
 
 
 @dataclass(frozen=True)
@@ -85,32 +91,31 @@ def _landed(workspace: Workspace, poll: Poll) -> DataFrame:
     return workspace.inputs.table(poll.source).where(poll.where or "true")
 
 
-def fetch(workspace: Workspace, poll: Poll, after: int | None = None) -> DataFrame:
-    """The parsed rows of all runs, or of those after run number `after`."""
-    landed = _landed(workspace, poll)
-    return poll.parse(landed if after is None else landed.where(f"run_no > {after}"))
+def fetch(workspace: Workspace, poll: Poll) -> DataFrame:
+    """The parsed rows of all runs."""
+    return poll.parse(_landed(workspace, poll))
 
 
-def judge_runs(fetched: DataFrame, poll: Poll) -> list[PollRun]:
-    """Count each run and decide whether it may delete. This collects one row per run."""
+def _judged(poll: Poll, run_no: int, loadable: int, errors: int, unreadable: int) -> PollRun:
+    """Decide from the `_TALLIES` of a run whether it may delete."""
     doubts = {
-        UNREADABLE_PAGE: f"count_if(problem = '{UNREADABLE_PAGE}') > 0",
-        "partial_snapshot": str(not poll.full_snapshots),
-        "nothing_loaded": "count_if(problem IS NULL) = 0",
-        "row_errors": f"{poll.errors_block_deletes} AND count_if({_IS_ERROR}) > 0",
+        UNREADABLE_PAGE: unreadable,
+        "partial_snapshot": not poll.full_snapshots,
+        "nothing_loaded": not loadable,
+        "row_errors": poll.errors_block_deletes and errors,
     }
-    first_doubt = " ".join(f"WHEN {test} THEN '{doubt}'" for doubt, test in doubts.items())
-    ledger = fetched.groupBy("run_no").agg(
-        F.expr(f"count_if(problem IS NULL OR {_IS_ERROR})"),
-        F.expr(f"count_if({_IS_ERROR})"),
-        F.expr(f"CASE {first_doubt} END"),
-    )
-    return sorted(PollRun(*row) for row in ledger.collect())
+    return PollRun(run_no, loadable + errors, errors, next(filter(doubts.get, doubts), None))
 
 
-def final_rows(fetched: DataFrame, poll: Poll, runs: Sequence[PollRun] | None = None) -> DataFrame:
+def judge_runs(fetched: DataFrame, poll: Poll) -> list[PollRun]:
+    """Count each run and decide whether it may delete. This collects one row per run."""
+    ledger = fetched.groupBy("run_no").agg(*(F.expr(f"count_if({test})") for test in _TALLIES))
+    return sorted(_judged(poll, *row) for row in ledger.collect())
+
+
+def final_rows(fetched: DataFrame, poll: Poll) -> DataFrame:
     """What an empty table holds after all runs. Runs before the last deleting one are not read."""
-    runs = judge_runs(fetched, poll) if runs is None else runs
+    runs = judge_runs(fetched, poll)
     surviving = _loadable(fetched, runs).where(_outlives_deletes("run_no", runs))
     newest = best_per_key(surviving, [poll.key], F.desc("run_no"), F.desc("fetch_order"))
     return newest.drop(*_BOOKKEEPING)
@@ -120,24 +125,37 @@ def report(fetched: DataFrame, poll: Poll) -> DataFrame:
     """The `ACCOUNT` of what each run does to a table that starts empty."""
     runs = judge_runs(fetched, poll)
     sightings = _loadable(fetched, runs).selectExpr(poll.key, "run_no AS seen_in")
-    return _accounts(_histories(sightings, poll.key, runs), runs, stored_up_to=None)
+    per_run = _histories(sightings, poll.key, runs).selectExpr("entered", "explode(seen) AS run_no")
+    counts = F.expr("array(count(*), count_if(array_contains(entered, run_no)))")
+    counted = dict(per_run.groupBy("run_no").agg(counts).collect())
+    return _accounts(fetched.sparkSession, counted, runs, stored_up_to=None)
+
+
+def run_sizes(landed: DataFrame) -> dict[int, int]:
+    """How many rows each run has. Only the column of run numbers is read for it."""
+    return dict(landed.groupBy("run_no").count().collect())
+
+
+def is_caught_up(applied: Mapping[int, int], sizes: Mapping[int, int]) -> bool:
+    """Whether some runs were `applied`, and by their `run_sizes` only later ones have landed.
+
+    Old runs may have been cleared away, but a run that has grown, or has turned up between applied
+    ones, was not taken into account.
+    """
+    if not applied:
+        return False
+    last = max(applied)
+    return all(size <= applied.get(run, 0) for run, size in sizes.items() if run <= last)
 
 
 def _starting_point(
     table: KeyedTable, poll: Poll, sizes: Mapping[int, int]
 ) -> tuple[int, dict[int, int]]:
-    """The last version that the landed rows have not overtaken, and its rows per applied run.
-
-    `sizes` has the rows that each run has now. Old runs may have been cleared away, but a run that
-    has grown, or has turned up between applied ones, was not taken into account.
-    """
+    """The last version that the landed rows have not overtaken, and its rows per applied run."""
     for version in table.history():
         where, applied = json.loads(version.mark) if isinstance(version.mark, str) else (None, [])
-        held = dict(applied)
-        if held and where == poll.where:
-            last = max(held)
-            if all(size <= held.get(run, 0) for run, size in sizes.items() if run <= last):
-                return version.number, held
+        if where == poll.where and is_caught_up(dict(applied), sizes):
+            return version.number, dict(applied)
     return 0, {}
 
 
@@ -150,13 +168,47 @@ def sync(workspace: Workspace, poll: Poll) -> DataFrame:
     Columns may be added to a poll: stored rows keep their values and get nulls in the new ones.
     """
     table = workspace.store.table(f"staging/{poll.name}", [poll.key])
-    sizes = dict(_landed(workspace, poll).groupBy("run_no").count().collect())
+    sizes = run_sizes(_landed(workspace, poll))
     start, held = _starting_point(table, poll, sizes)
-    mark, done = json.dumps([poll.where, sorted((sizes | held).items())]), max(held, default=None)
-    if mark == table.version.mark:
-        return table.read()
-    with cached(fetch(workspace, poll, after=done)) as fetched:
-        runs = judge_runs(fetched, poll)
+    waiting = sorted(run_no for run_no in sizes if not held or run_no > max(held))
+    for numbers in list(itertools.batched(waiting, RUNS_PER_COMMIT)) or [()]:
+        done, held = max(held, default=None), held | {run_no: sizes[run_no] for run_no in numbers}
+        mark = json.dumps([poll.where, sorted(held.items())])
+        if mark != table.version.mark:
+            _apply(workspace, poll, table, numbers, mark, start, done)
+        start = table.version.number
+    return table.read()
+
+
+def _per_run(numbers: Sequence[int], tests: Sequence[str]) -> Column:
+    """A counter ``runs``: for each run, how many rows meet each test, given its number as {run}."""
+    counts = (", ".join(f"count_if({test.format(run=n)})" for test in tests) for n in numbers)
+    return F.expr(f"array({', '.join(f'array({each})' for each in counts)}) AS runs")
+
+
+def _apply(
+    workspace: Workspace,
+    poll: Poll,
+    table: KeyedTable,
+    numbers: Sequence[int],
+    mark: str,
+    start: int,
+    done: int | None,
+) -> None:
+    """Commit some runs on top of version `start`, which holds those up to `done`.
+
+    The two writes also do all counting: that of the quarantine for each run's rows, and that of
+    the table for its keys.
+    """
+    quarantine = workspace.store.table(f"quarantine/{poll.name}", ["run_no", "fetch_order"])
+    log = workspace.store.table(f"logs/polls/{poll.name}", ["run_no"])
+    rows_seen, keys_seen = Observation(), Observation()
+    landed = _landed(workspace, poll).where(F.col("run_no").isin(*numbers))
+    with cached(poll.parse(landed)) as fetched:
+        tallies = _per_run(numbers, [f"run_no = {{run}} AND {test}" for test in _TALLIES])
+        refused = fetched.observe(rows_seen, tallies).where(f"problem != '{NO_RECORD}'")
+        quarantine.upsert(refused.select("run_no", *_BOOKKEEPING))
+        runs = [_judged(poll, n, *counts) for n, counts in zip(numbers, rows_seen.get["runs"])]
         for run in (each for each in runs if each.held_back):
             logger.warning("%s run %d deletes nothing: %s", poll.name, run.run_no, run.held_back)
 
@@ -166,17 +218,12 @@ def sync(workspace: Workspace, poll: Poll) -> DataFrame:
         if done is not None:
             stored = table.read_version(start).withColumn("seen_in", F.lit(done))
             sightings = stored.unionByName(sightings, allowMissingColumns=True)
-        refused = fetched.where(f"problem != '{NO_RECORD}'").select("run_no", *_BOOKKEEPING)
-        quarantine = workspace.store.table(f"quarantine/{poll.name}", ["run_no", "fetch_order"])
-        log = workspace.store.table(f"logs/polls/{poll.name}", ["run_no"])
-        reconciled = _reconciled(sightings, poll.key, runs)
-        writes = [
-            lambda: table.draft(reconciled),
-            lambda: quarantine.upsert(refused),
-            lambda: log.upsert(_accounts(_histories(sightings, poll.key, runs), runs, done)),
-        ]
-        draft, *_ = concurrently(workspace.spark, writes)
-    return table.commit_content(draft, reconciled.schema, mark).read()
+            numbers = [done, *numbers]
+        moves = _per_run(numbers, ["array_contains(seen, {run})", "array_contains(entered, {run})"])
+        reconciled = _reconciled(sightings, poll.key, runs, lambda h: h.observe(keys_seen, moves))
+        draft = table.draft(reconciled)
+    log.upsert(_accounts(workspace.spark, dict(zip(numbers, keys_seen.get["runs"])), runs, done))
+    table.commit_content(draft, reconciled.schema, mark)
 
 
 def _loadable(fetched: DataFrame, runs: Sequence[PollRun]) -> DataFrame:
@@ -211,8 +258,16 @@ def _histories(
     )
 
 
-def _reconciled(sightings: DataFrame, key: str, runs: Sequence[PollRun]) -> DataFrame:
-    """The table after the runs: the newest row per key, unless a deleting run lacked the key."""
+def _reconciled(
+    sightings: DataFrame,
+    key: str,
+    runs: Sequence[PollRun],
+    watched: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The table after the runs: the newest row per key, unless a deleting run lacked the key.
+
+    The `_histories` of all keys, deleted ones included, pass through `watched`.
+    """
     columns = [name for name in sightings.columns if name not in ("fetch_order", "seen_in")]
     row = f"struct({', '.join(f'`{name}`' for name in columns)})"
     # Rows that a later run replaces or deletes anyway travel through the shuffle as bare keys.
@@ -226,24 +281,26 @@ def _reconciled(sightings: DataFrame, key: str, runs: Sequence[PollRun]) -> Data
     )
     since = "coalesce(IF(size(entered) = 1, stored_since, NULL), array_max(entered))"
     dated = F.col("newest").withField("since_run", F.expr(since))
-    return histories.where("newest IS NOT NULL").select(dated.alias("row")).select("row.*")
+    return watched(histories).where("newest IS NOT NULL").select(dated.alias("row")).select("row.*")
 
 
-def _accounts(histories: DataFrame, runs: Sequence[PollRun], stored_up_to: int | None) -> DataFrame:
-    """The `ACCOUNT` of each run. Spark counts the keys; only the running size is kept here.
+def _accounts(
+    spark: SparkSession,
+    counts: Mapping[int, Sequence[int]],
+    runs: Sequence[PollRun],
+    stored_up_to: int | None,
+) -> DataFrame:
+    """The `ACCOUNT` of each run, from the `counts` of the keys that it had and that it inserted.
 
-    The stored table takes part in the histories as a run numbered `stored_up_to`.
+    The stored table is counted as a run numbered `stored_up_to`.
     """
-    per_run = histories.selectExpr("entered", "explode(seen) AS run_no").groupBy("run_no")
-    counted = per_run.agg(F.expr("array(count(*), count_if(array_contains(entered, run_no)))"))
-    counts = defaultdict(lambda: (0, 0), counted.collect())
-    size, _ = counts[stored_up_to]
+    size, _ = counts.get(stored_up_to, (0, 0))
     accounts = []
     for run in runs:
-        keys, inserted = counts[run.run_no]
+        keys, inserted = counts.get(run.run_no, (0, 0))
         deleted = 0 if run.held_back else size + inserted - keys
         size += inserted - deleted
         moves = {"inserted": inserted, "replaced": keys - inserted, "deleted": deleted}
         outcome = {"reconciled": not run.held_back, "rows_after": size}
         accounts.append(run._asdict() | moves | outcome)
-    return histories.sparkSession.createDataFrame(pa.Table.from_pylist(accounts, ACCOUNT))
+    return spark.createDataFrame(pa.Table.from_pylist(accounts, ACCOUNT))

@@ -18,6 +18,7 @@ from estatehub.functions.fields import Field, Node, flag, json_text, otherwise,
 from estatehub.functions.keys import ID_PATTERN
 from estatehub.operators.ranking import best_per_key
 from estatehub.settings import Settings
+from estatehub.storage.tables import TableGroup
 from estatehub.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -38,6 +39,11 @@ Layout = Mapping[str, Field] | None
 _DOCUMENT = Node("document", documents.FRAMED_ROOT)
 
 
+def tables(run: Workspace) -> TableGroup:
+    """The current request of each entity, in one staging table per topic."""
+    return run.store.tables("staging/webhooks", by="topic", key=["entity_key"], sequence="seq")
+
+
 def from_envelopes(requests: DataFrame, key_names: Mapping[str, str]) -> DataFrame:
     """Requests whose ``body`` is ``{"<key name>": …, "payload": …}``, in the columns of the log.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from estatehub.settings import Settings
 from estatehub.sources import webhooks
 from estatehub.storage.folders import cached
-from estatehub.streaming.ingest import stage_requests, webhook_tables
+from estatehub.streaming.ingest import stage_requests
 from estatehub.streaming.runner import for_each_batch, read_stream
 from estatehub.workspace import Workspace
 
@@ -57,7 +57,7 @@ def raw_webhook_ingest(
         }
     )
     for_each_batch(run, "webhook_bodies", webhooks.storable(requests.drop("is_readable")), stage)
-    staged = webhook_tables(run).read(webhooks.STAGED_SCHEMA)
+    staged = webhooks.tables(run).read(webhooks.STAGED_SCHEMA)
     return (
         receipts.read(_RECEIPTS)
         .join(staged.selectExpr("seq", "topic", "true AS is_staged"), ["seq", "topic"], "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,21 +11,16 @@ from pyspark.sql.types import StructType
 from estatehub.marts.customers import PUSHED_CONTACT, pushed_contacts
 from estatehub.operators.joins import with_key_in
 from estatehub.settings import Settings
-from estatehub.sources import cdc, webhooks
-from estatehub.storage.folders import cached
+from estatehub.sources import arrivals, cdc, webhooks
+from estatehub.storage.folders import cached, scratch_folder
 from estatehub.storage.tables import TableGroup
 from estatehub.streaming.runner import for_each_batch, read_stream
 from estatehub.workspace import Workspace
 
 
-def webhook_tables(run: Workspace) -> TableGroup:
-    """The current request of each entity, in one table per topic."""
-    return run.store.tables("staging/webhooks", by="topic", key=["entity_key"], sequence="seq")
-
-
 def stage_requests(run: Workspace, requests: DataFrame) -> None:
     """Add `storable` requests to their topic's table, or if refused to ``quarantine/webhooks``."""
-    topics = webhook_tables(run)
+    topics = webhooks.tables(run)
     quarantine = run.store.tables("quarantine/webhooks", by="topic", key=["seq"], sequence="seq")
     rows = webhooks.last_arrivals(requests).selectExpr("*", "reason IS NULL AS accepted")
     # Both kinds of request go out in one write, so the batch is read and parsed once.
@@ -32,12 +29,15 @@ def stage_requests(run: Workspace, requests: DataFrame) -> None:
         quarantine.adopt(landing / "accepted=false", webhooks.rejected(rows).schema)
 
 
-def stage_webhooks(run: Workspace) -> TableGroup:
-    """`stage_requests` for all that is new in the log."""
-    requests = webhooks.screened(read_stream(run, "webhook_events"), run.settings.webhook_secret)
-    storable = webhooks.storable(requests)
-    for_each_batch(run, "webhooks", storable, lambda batch, _number: stage_requests(run, batch))
-    return webhook_tables(run)
+def stage_webhooks(run: Workspace, held_back: Collection[str] = ()) -> TableGroup:
+    """`stage_requests` for all that is new in the log. Topics that are `held_back` stay new."""
+    events = read_stream(run, "webhook_events")
+    if held_back:
+        events = events.where(~F.col("topic").isin(*held_back))
+    storable = webhooks.storable(webhooks.screened(events, run.settings.webhook_secret))
+    name = "-without-".join(["webhooks", *sorted(held_back)])
+    for_each_batch(run, name, storable, lambda batch, _number: stage_requests(run, batch))
+    return webhooks.tables(run)
 
 
 def stage_workflow(run: Workspace) -> TableGroup:
@@ -58,6 +58,22 @@ def webhook_ingest(
     return stage_webhooks(Workspace(spark, input_dir, settings)).read(webhooks.STAGED_SCHEMA)
 
 
+def webhook_line_ingest(
+    spark: SparkSession, input_dir: str, settings: Settings | None = None
+) -> DataFrame:
+    """`webhook_ingest` for requests that land in ``arrivals`` as lines, without a ``seq``."""
+    run = Workspace(spark, input_dir, settings)
+
+    def stage(lines: DataFrame, _number: int) -> None:
+        with scratch_folder(spark) as scratch:
+            arrived = arrivals.in_order(lines, run.settings.webhook_secret, scratch)
+            stage_requests(run, arrivals.requests(arrived))
+
+    lines = run.inputs.lines(arrivals.INPUT, run.settings.files_per_batch)
+    for_each_batch(run, "webhook_lines", lines, stage)
+    return webhooks.tables(run).read(webhooks.STAGED_SCHEMA)
+
+
 def workflow_cdc_mirror(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
