@@ -162,22 +162,8 @@ def global_property(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Merge all that is known of each building, and store it for the feeds that share it."""
-    return open_hub(spark, input_dir, settings, keep=["properties"]).properties.select(
-        "building_id",
-        "has_department",
-        "department_name",
-        "building_name",
-        "parcel_name",
-        "owner_id",
-        "owner_name",
-        "owner_orgnr",
-        "facility_id",
-        "image_link",
-        "total_area",
-        "vacant_area",
-        "energy_grade",
-        "heating_class",
-    )
+    hub = open_hub(spark, input_dir, settings, keep=["properties"])
+    return hub.properties.select(*buildings.PROPERTY_SUMMARY)
 
 
 def envelope_documents(

@@ -1,96 +1,92 @@
 """Feeds that are right after every micro-batch, at a cost that follows the size of the batch.
 
-Each job stores an intermediate table whose key includes the destination's key. A row that moves
-then shows as a delete under its old key and an insert under its new one, so both get recomputed.
-The queries themselves are the batch feeds' own functions. State is bucketed by key, so whole rows
-are read only for the keys at hand. Following a link backwards still scans its two columns.
+Each job is a chain of `views` that ends in a table whose key includes the destination's key. A row
+that moves then shows as a delete under its old key and an insert under its new one, so both get
+recomputed. The queries themselves are the batch feeds' own functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from estatehub.feeds.customers import MANAGER_TABLE, number_holders, one_per_id
 from estatehub.feeds.workflow import PROCESS_TABLE, project_processes
 from estatehub.marts.customers import PUSHED_CONTACT, merged_contacts, pushed_contacts, pushed_side
-from estatehub.operators.joins import lookup, with_key_in
-from estatehub.operators.ranking import best_per_key
+from estatehub.operators.changes import Delta, changes
+from estatehub.operators.joins import lookup
 from estatehub.plans.hub import Hub
 from estatehub.session import concurrently
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table
 from estatehub.sources import cdc, webhooks
-from estatehub.storage.folders import scratch_folder
+from estatehub.storage.folders import cached
+from estatehub.storage.tables import KeyedTable
+from estatehub.streaming import views
 from estatehub.streaming.runner import delivered, follow, for_each_batch, read_stream
+from estatehub.streaming.views import Scope
 from estatehub.workspace import Workspace
 
 OPEN_TASK_TOTALS = Table("projects", "open_task_totals", ["assignee"])
 
-_CLAIM = ("contact_id", "kundenummer")
-_LOG_LAYOUT = {"sequence": "lsn", "bucket_by": "id_"}
-
-
-def affected_numbers(arrived: DataFrame, polled: DataFrame, holders: DataFrame) -> DataFrame:
-    """The customer numbers that newly arrived contacts held, state, or may fall back to."""
-    known = holders.select(*_CLAIM).union(polled.select(*_CLAIM))
-    claims = with_key_in(known, arrived.select("contact_id")).union(arrived.select(*_CLAIM))
-    return claims.select("kundenummer").dropna().distinct()
-
-
-def claimants(numbers: DataFrame, pushed: DataFrame, polled: DataFrame) -> DataFrame:
-    """The ids of the contacts that state one of the numbers through either channel."""
-    claims = pushed.select(*_CLAIM).union(polled.select(*_CLAIM))
-    return with_key_in(claims, numbers).select("contact_id")
-
 
 def customer_feed_maintained(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Keep the managers' customers right while contacts change, move, vanish and return.
 
-    Each start takes in the polled records as they stand and backfills the destination. A batch
-    then recomputes only the customer numbers that its contacts held or now claim, which promotes
-    the runner-up or the ERP customer where a holder has left.
+    Each start takes in the polled records if their files have changed. A change on either side
+    recomputes only the customer numbers that its contact held or now claims. An index of the claims
+    names the runner-up where a holder has left, and that contact alone is read.
     """
-    hub = Hub(spark, input_dir, settings, reuse=["polled_contacts", "erp_customers"])
+    hub = Hub(spark, input_dir, settings)
     events = read_stream(hub, "webhook_events")
     versions = webhooks.versions(events, hub.settings.webhook_secret, "contact", PUSHED_CONTACT)
-    polled, erp = concurrently(spark, [lambda: hub.polled_contacts, lambda: hub.erp_customers])
-    pushed = hub.store.table(
-        "state/customers/contacts", ["contact_id"], sequence="seq", bucket_by="contact_id"
+    arriving = pushed_side(pushed_contacts(versions), "seq")
+    pushed, polled, merged = (
+        hub.store.bucketed(f"state/customers/{name}", ["contact_id"])
+        for name in ("contacts", "polled", "merged")
     )
-    holders = hub.store.table("state/customers/holders", ["kundenummer", "id"], bucket_by="id")
-
-    def typed(rows: DataFrame) -> DataFrame:
-        return pushed_side(pushed_contacts(rows), "seq")
-
-    def recompute_all() -> None:
-        holders.sync(number_holders(merged_contacts(pushed.read(), polled), erp))
-
-    def recompute_affected() -> None:
-        with scratch_folder(spark) as scratch:
-            numbers = scratch.keep(affected_numbers(pushed.last_added(), polled, holders.read()))
-            ids = scratch.keep(claimants(numbers, pushed.read(), polled))
-            merged = merged_contacts(pushed.read_for(ids), with_key_in(polled, ids))
-            rivals = with_key_in(merged, numbers)
-            holders.sync(number_holders(rivals, with_key_in(erp, numbers)), within=numbers)
-
-    def absorb(batch: DataFrame, number: int) -> None:
-        pushed.upsert(typed(best_per_key(batch, ["entity_key"], F.desc("seq"))))
-        # The first batch is the backlog, which touches too many numbers to pick them out.
-        if number == 0:
-            recompute_all()
-        else:
-            recompute_affected()
-        follow(hub, MANAGER_TABLE, holders, one_per_id)
-
-    pushed.create(typed(versions).schema)
-    recompute_all()
-    follow(hub, MANAGER_TABLE, holders, one_per_id)
-    for_each_batch(hub, "customers", versions, absorb)
-    table = delivered(hub, MANAGER_TABLE, holders, one_per_id)
+    erp = hub.store.bucketed("state/customers/erp", ["kundenummer"])
+    claims = hub.store.bucketed("state/customers/claims", ["kundenummer"], ["contact_id"])
+    holders = hub.store.bucketed("state/customers/by_number", ["kundenummer"])
+    by_id = hub.store.bucketed("state/customers/by_id", ["id"], ["kundenummer"])
+
+    def touched(key: str) -> Callable[[Delta, Delta], DataFrame]:
+        return lambda left, right: left.rows.select(key).union(right.rows.select(key)).dropna()
+
+    def merge(ids: Scope) -> DataFrame:
+        return merged_contacts(ids.read(pushed).drop("seq"), ids.read(polled))
+
+    def choose(numbers: Scope) -> DataFrame:
+        newest = F.max("contact_id").alias("contact_id")
+        winners = numbers.onward(lambda: numbers.read(claims).groupBy("kundenummer").agg(newest))
+        return number_holders(winners.read(merged, "contact_id"), numbers.read(erp))
+
+    def pass_on() -> None:
+        views.refresh(merged, [pushed, polled], touched("contact_id"), merge)
+        views.index(claims, merged, lambda rows: rows.select(*claims.key).dropna())
+        views.refresh(holders, [merged, erp], touched("kundenummer"), choose)
+        views.index(by_id, holders, lambda rows: rows)
+        follow(hub, MANAGER_TABLE, by_id, one_per_id)
+
+    def absorb(batch: DataFrame, _number: int) -> None:
+        with cached(batch):
+            views.absorb(pushed, batch, "seq")
+        pass_on()
+
+    edition = hub.inputs.edition("polled_entities")
+    polls = [
+        lambda: polled.sync(hub.polled_contacts, mark=edition),
+        lambda: erp.sync(hub.erp_customers, mark=edition),
+    ]
+    concurrently(spark, polls)
+    pushed.create(arriving.schema)
+    pass_on()
+    for_each_batch(hub, "customers", arriving, absorb)
+    table = delivered(hub, MANAGER_TABLE, by_id, one_per_id)
     return table.select("id", "kundenummer", "contact_id", "navn", "city", "email")
 
 
@@ -99,7 +95,7 @@ def process_instance_feed(
 ) -> DataFrame:
     """Stream project workflows to the project app, withdrawing those that stop qualifying."""
     run = Workspace(spark, input_dir, settings)
-    processes = run.store.table("state/process_instances", ["id_"], **_LOG_LAYOUT)
+    processes = run.store.bucketed("state/process_instances", ["id_"], sequence="lsn")
 
     def build(latest: DataFrame) -> DataFrame:
         return project_processes(cdc.present(latest))
@@ -113,15 +109,23 @@ def process_instance_feed(
     return delivered(run, PROCESS_TABLE, processes, build)
 
 
-def open_tasks(tasks: DataFrame, processes: DataFrame) -> DataFrame:
-    """The unfinished tasks of active processes. An unassigned one has '' as its ``assignee``."""
-    active = processes.where("state_ = 'ACTIVE'").selectExpr("id_ AS proc_inst_id_")
-    unfinished = tasks.where("end_time_ IS NULL")
-    return lookup(unfinished, active, "proc_inst_id_", "left_semi").selectExpr(
+def unfinished(tasks: DataFrame) -> DataFrame:
+    """The tasks without an end. An unassigned one has '' as its ``assignee``."""
+    return tasks.where("end_time_ IS NULL AND proc_inst_id_ IS NOT NULL").selectExpr(
         "id_", "coalesce(assignee_, '') AS assignee", "proc_inst_id_", "start_time_"
     )
 
 
+def active(processes: DataFrame) -> DataFrame:
+    """The ``proc_inst_id_`` of each running process."""
+    return processes.where("state_ = 'ACTIVE'").selectExpr("id_ AS proc_inst_id_")
+
+
+def open_tasks(tasks: DataFrame, processes: DataFrame) -> DataFrame:
+    """The `unfinished` tasks of `active` processes."""
+    return lookup(unfinished(tasks), active(processes), "proc_inst_id_", "left_semi")
+
+
 def totals_per_assignee(tasks: DataFrame) -> DataFrame:
     """How many `open_tasks` each assignee has, in how many processes, and since when."""
     return tasks.groupBy("assignee").agg(
@@ -134,32 +138,38 @@ def totals_per_assignee(tasks: DataFrame) -> DataFrame:
 def open_task_totals_maintained(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Keep the open tasks per assignee right under updates and deletes of tasks and processes."""
+    """Keep the open tasks per assignee right under updates and deletes of tasks and processes.
+
+    A process that starts or stops running finds its unfinished tasks through an index.
+    """
     run = Workspace(spark, input_dir, settings)
-    mirrors = run.store.tables("state/workload/log", by="source_table", key=["id_"], **_LOG_LAYOUT)
-    opened = run.store.table("state/workload/open_tasks", ["id_", "assignee"], bucket_by="id_")
-
-    def current(name: str, ids: DataFrame | None = None) -> DataFrame:
-        table, schema = mirrors.table(name), StructType.fromDDL(cdc.LAST_CHANGE_SCHEMA)
-        return cdc.present(table.read(schema) if ids is None else table.read_for(ids, schema))
-
-    def recompute_affected(batch: DataFrame) -> None:
-        moved = batch.where("source_table = 'process'").selectExpr("id_ AS proc_inst_id_")
-        changed = batch.where("source_table = 'task'").select("id_")
-        affected = changed.union(with_key_in(current("task"), moved.distinct()).select("id_"))
-        with scratch_folder(spark) as scratch:
-            ids = scratch.keep(affected.distinct())
-            tasks = scratch.keep(current("task", ids))
-            processes = current("process", tasks.selectExpr("proc_inst_id_ AS id_").distinct())
-            opened.sync(open_tasks(tasks, processes), within=ids)
+    tasks = run.store.bucketed("state/workload/task", ["id_"])
+    processes = run.store.bucketed("state/workload/process", ["id_"])
+    by_process = run.store.bucketed("state/workload/by_process", ["proc_inst_id_"], ["id_"])
+    opened = run.store.bucketed("state/workload/open_tasks", ["assignee"], ["id_"])
+
+    def affected(of_tasks: Delta, of_processes: Delta) -> DataFrame:
+        was, now = (active(cdc.present(rows)) for rows in (of_processes.old, of_processes.new))
+        switched = by_process.read_for(changes(was, now, ["proc_inst_id_"]).drop("change"))
+        return unfinished(cdc.present(of_tasks.rows)).union(switched)
+
+    def build(scope: Scope) -> DataFrame:
+        parents = scope.read(processes, "proc_inst_id_ AS id_")
+        return open_tasks(cdc.present(scope.read(tasks, "id_")), cdc.present(parents))
 
     def absorb(batch: DataFrame, _number: int) -> None:
-        mirrors.upsert(cdc.last_changes(batch))
-        if opened.exists:
-            recompute_affected(batch)
-        else:
-            opened.sync(open_tasks(current("task"), current("process")))
+        def mirror(table: KeyedTable) -> Callable[[], None]:
+            own = batch.where(F.col("source_table") == table.folder.name)
+            return lambda: views.absorb(table, cdc.last_changes(own), "lsn")
+
+        concurrently(spark, map(mirror, (tasks, processes)))
+        # The index may be read before or after this batch, whose tasks are all affected anyway.
+        steps = [
+            lambda: views.index(by_process, tasks, lambda rows: unfinished(cdc.present(rows))),
+            lambda: views.refresh(opened, [tasks, processes], affected, build),
+        ]
+        concurrently(spark, steps)
         follow(run, OPEN_TASK_TOTALS, opened, totals_per_assignee)
 
-    for_each_batch(run, "workload", read_stream(run, "workflow_changes"), absorb)
+    for_each_batch(run, "open_tasks", read_stream(run, "workflow_changes"), absorb)
     return delivered(run, OPEN_TASK_TOTALS, opened, totals_per_assignee)

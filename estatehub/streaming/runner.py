@@ -58,20 +58,19 @@ def follow(
     """Bring a destination up to ``build(upstream)`` by recomputing only the keys that changed.
 
     The destination's key must be part of the upstream key, and `build` must work key by key.
-    The destination notes which upstream version it reflects. If it has missed more than the last
-    one, as after a pause, it is compared with the whole result instead.
+    The destination notes which upstream version it reflects, and so also catches up after a pause.
     """
     if destination.is_paused(run) or not upstream.exists:
         return
     table = destination.state(run.store, bucketed=True)
     done, latest = table.version.mark, upstream.version.number
-    if done == latest - 1 and upstream.version.added is not None:
-        touched = upstream.last_added().select(*destination.key)
-        if len(destination.key) < len(upstream.key):
-            touched = touched.distinct()
-        table.sync(build(upstream.read_for(touched)), within=touched, mark=latest)
-    elif done != latest:
-        table.sync(build(upstream.read()), mark=latest)
+    if done != latest:
+        touched = upstream.touched_since(done) if isinstance(done, int) and done < latest else None
+        if touched is None:
+            table.sync(build(upstream.read()), mark=latest)
+        else:
+            keys = touched.select(*destination.key).distinct()
+            table.sync(build(upstream.read_for(keys)), within=keys, mark=latest)
     destination.forward(run, table)
 
 

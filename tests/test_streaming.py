@@ -160,7 +160,7 @@ def test_totals_recover_from_a_stop_between_two_writes(site, data_dir, monkeypat
     site.land("workflow_changes", *log[:600])
     site.run(maintained.open_task_totals_maintained)
     site.land("workflow_changes", *log[600:])
-    with crash_before(monkeypatch, KeyedTable, "sync", lambda self, _: self.folder.name == table):
+    with crash_before(monkeypatch, KeyedTable, "apply", lambda self, _: self.folder.name == table):
         site.run(maintained.open_task_totals_maintained)
     expected = specified("open_task_totals_maintained", site.input_dir).to_pylist()
     assert_same_rows(dicts(site.run(maintained.open_task_totals_maintained)), expected)
