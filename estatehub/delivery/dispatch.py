@@ -1,158 +1,30 @@
-"""Delivering the message queue: in order per key, at least once, with every outcome on record."""
+"""The jobs that deliver the landed message queue, and the vendor write-back."""
 
 from __future__ import annotations
 
-import functools
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from estatehub.delivery.routing import UNDELIVERABLE, routed
-from estatehub.delivery.sending import RecordedSender, Result, Sender, send_in_order
-from estatehub.delivery.shaping import shaped
-from estatehub.delivery.subscriptions import SUBSCRIPTIONS, VENDOR_WRITEBACK, Subscription, setting
+from estatehub.delivery.outbox import LANE, Outbox, Redelivery
+from estatehub.delivery.sending import OutageSender, RecordedSender, Result, Sender
+from estatehub.delivery.subscriptions import SUBSCRIPTIONS, VENDOR_WRITEBACK, Subscription
 from estatehub.feeds.vendors import WRITEBACK, WRITEBACK_TOPIC
-from estatehub.operators.joins import lookup, with_key_in, without_key_in
-from estatehub.operators.ranking import best_per_key
 from estatehub.plans.staged import open_hub
-from estatehub.session import concurrently
 from estatehub.settings import Settings
-from estatehub.sinks.destinations import MESSAGE_SCHEMA, Topic
-from estatehub.storage.folders import scratch_folder
-from estatehub.streaming.runner import for_each_batch, read_backlog
+from estatehub.sinks.destinations import MESSAGE_SCHEMA
+from estatehub.streaming.runner import read_backlog
 from estatehub.workspace import Workspace
 
-# A key with more requests than this waiting would keep all others from being recorded.
-BUSY_KEY_REQUESTS = 10_000
-LANE = ["subscription", "message_key"]
-_SENT_SCHEMA = "message_id bigint, subscription string, message_key string, digest string"
-_RESULT_SCHEMA = "outcome string, attempts int, last_status int, backoff_seconds int"
-OUTCOME_SCHEMA = f"{_SENT_SCHEMA}, body string, {_RESULT_SCHEMA}"
-
-
-def requests(messages: DataFrame, subscriptions: Sequence[Subscription]) -> DataFrame:
-    """Each message routed and shaped, with ``held_as`` set if it is not to be sent.
-
-    A subscription that nobody configured is posted as it is, to a path of its own name.
-    """
-    reshaping = {each.name: each for each in subscriptions if each.reshapes}
-    decided, queue = routed(messages, subscriptions), F.col("subscription")
-    as_it_is = {"path": setting(subscriptions, "path", default=queue), "request": F.col("body")}
-    rows = decided.where(~queue.isin(*reshaping)).withColumns(as_it_is)
-    for name, subscription in reshaping.items():
-        rows = rows.unionByName(shaped(decided.where(queue == name), subscription))
-    held_as = (
-        F.when(F.col("route").isin(*UNDELIVERABLE), "error")
-        .when(F.col("route") == "deleted", "skipped")
-        .when(~setting(subscriptions, "enabled"), "disabled")
-    )
-    return rows.withColumns(
-        {
-            "held_as": held_as,
-            "method": setting(subscriptions, "method", default=F.lit("POST")),
-            "suppress_unchanged": setting(subscriptions, "suppress_unchanged"),
-            "digest": F.sha2("body", 256),
-        }
-    ).drop("members", "route")
-
-
-def send(
-    prepared: DataFrame, last_sent: DataFrame, sender: Sender, schema: StructType
-) -> DataFrame:
-    """The outcome of each of the `requests`. Every action on the result sends them again.
-
-    Order within a key is the point, so its requests do pass through one task, one by one. All
-    parsing and shaping happens before that, spread evenly, and messages that are held back are
-    settled without a shuffle or Python.
-    """
-    carried = [name for name in schema.fieldNames() if name not in Result._fields]
-    held = prepared.where("held_as IS NOT NULL").selectExpr(*carried, "held_as", "0", "NULL", "0")
-    stored = last_sent.selectExpr(*LANE, "digest AS stored_digest")
-    task_count = [sender.connections] if sender.connections else []
-    return (
-        lookup(prepared.where("held_as IS NULL"), stored, LANE)
-        .repartition(*task_count, *LANE)
-        .sortWithinPartitions(*LANE, "message_id")
-        .mapInArrow(functools.partial(send_in_order, sender=sender, carried=carried), schema)
-        .union(held)
-    )
-
-
-def record_name(name: str, sender: Sender) -> str:
-    """The name under which a queue's progress is stored. A stand-in has its own."""
-    return name if sender.live else f"rehearsal/{name}"
-
-
-def deliver_queue(
-    run: Workspace,
-    name: str,
-    queue: DataFrame,
-    sender: Sender,
-    subscriptions: Sequence[Subscription] = SUBSCRIPTIONS,
-    recorded: Sequence[str] = (),
-) -> DataFrame:
-    """Deliver the messages of a stream that have no outcome yet, and return all its outcomes.
-
-    A backlog of any size goes out in one pass, and its busy keys, if any, in a second. A pass's
-    outcomes are stored before anything else happens, and dead letters and the last body sent per
-    key are derived from that record. So a stop repeats only requests of the pass at hand.
-    `recorded` declares, as DDL, further columns of the queue or the `requests` to store.
-    """
-    name = record_name(name, sender)
-    schema = StructType.fromDDL(", ".join([*recorded, OUTCOME_SCHEMA]))
-    outcomes = run.store.log(f"logs/deliveries/{name}")
-    dead_letters = run.store.log(f"quarantine/undelivered/{name}")
-    last_sent = run.store.table(f"state/last_sent/{name}", LANE, sequence="message_id")
-    is_dead = F.col("outcome").isin("error", "failed")
-
-    def follow_up(number: int) -> None:
-        stored = outcomes.read_batch(schema, number)
-        sent = stored.where("outcome = 'sent'").select("message_id", *LANE, "digest")
-        steps = [
-            lambda: dead_letters.append(stored.where(is_dead), number),
-            lambda: last_sent.upsert(best_per_key(sent, LANE, F.desc("message_id"))),
-        ]
-        concurrently(run.spark, steps)
-
-    def one_pass(waiting: DataFrame) -> None:
-        results = send(waiting, last_sent.read(_SENT_SCHEMA), sender, schema)
-        number = (outcomes.last_batch() or 0) + 1
-        outcomes.append(results.withColumn("body", F.when(is_dead, F.col("body"))), number)
-        follow_up(number)
-
-    def deliver(batch: DataFrame, _number: int) -> None:
-        settled = outcomes.overlapping(schema, batch, "message_id").select("message_id", *LANE)
-        prepared = requests(batch.distinct(), subscriptions)
-        with scratch_folder(run.spark) as scratch:
-            waiting = scratch.keep(without_key_in(prepared, settled))
-            per_key = waiting.where("held_as IS NULL").groupBy(*LANE).count()
-            busy = per_key.where(F.col("count") > BUSY_KEY_REQUESTS).select(*LANE)
-            if busy.isEmpty():
-                one_pass(waiting)
-            else:
-                one_pass(without_key_in(waiting, busy))
-                one_pass(with_key_in(waiting, busy))
-
-    # The last run may have stopped between storing outcomes and following them up.
-    if last_number := outcomes.last_batch():
-        follow_up(last_number)
-    for_each_batch(run, f"deliveries/{name}", queue, deliver)
-    return outcomes.read(schema).drop("digest", "body")
-
-
-def deliver_topic(
-    run: Workspace, topic: Topic, subscription: Subscription, sender: Sender
-) -> DataFrame:
-    """`deliver_queue` for one of the hub's own topics, whose ``sequence`` serves as message id."""
-    queue = topic.log(run.store).stream(MESSAGE_SCHEMA).selectExpr(
-        "sequence AS message_id",
-        f"{subscription.name!r} AS subscription",
-        "value AS body",
-        "CAST(NULL AS array<int>) AS responses",
-    )
-    return deliver_queue(run, subscription.name, queue, sender, [subscription])
+_SHOWN = ("message_id", *LANE, *Result._fields)
+SENT_WITHOUT_EXCEPTION = tuple(
+    dataclasses.replace(each, enabled=True, suppress_unchanged=False) for each in SUBSCRIPTIONS
+)
+# A rehearsal takes the demo year in three runs, and the CRM is down during the second.
+REHEARSAL_REPLAY = ("2025-07-01T00:00:00Z", "2025-10-01T00:00:00Z")
+REHEARSAL_OUTAGES = {2: ("customer_rent", "credit")}
 
 
 def message_delivery(
@@ -163,8 +35,48 @@ def message_delivery(
 ) -> DataFrame:
     """Deliver the landed queue. By default to a stand-in; pass an `HttpSender` to go live."""
     run = Workspace(spark, input_dir, settings)
-    queue = read_backlog(run, "outbound_messages").drop("published_at")
-    return deliver_queue(run, "queue", queue, sender or RecordedSender())
+    outbox = Outbox(run, "queue", sender or RecordedSender())
+    outbox.follow(read_backlog(run, "outbound_messages").drop("published_at"))
+    return outbox.outcomes().select(*_SHOWN)
+
+
+def outage_redelivery(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings | None = None,
+    sender: Sender | None = None,
+    max_deliveries: int = 3,
+    subscriptions: Sequence[Subscription] = SENT_WITHOUT_EXCEPTION,
+    replay: Sequence[str] | None = None,
+) -> DataFrame:
+    """Deliver the landed queue, keep what fails for later runs, and say how each message left.
+
+    It leaves as 'sent', as 'superseded' by a newer one of its key, or as 'dead' after
+    `max_deliveries`. A new queue first gets a run for each time in `replay`, which sees what was
+    published before it; by default only a rehearsal has any. A live sender then gets one run per
+    start, so that an outage can pass in between, and a stand-in runs until the queue is empty.
+    Schedule either this job or `message_delivery`.
+    """
+    run, sender = Workspace(spark, input_dir, settings), sender or OutageSender(REHEARSAL_OUTAGES)
+    if replay is None:
+        replay = () if sender.live else REHEARSAL_REPLAY
+    outbox = Outbox(run, "redelivered", sender, subscriptions, Redelivery(max_deliveries))
+    for time in replay[outbox.next_run - 1 :]:
+        published = run.inputs.table("outbound_messages").where(F.col("published_at") < time)
+        outbox.deliver(published.drop("published_at"))
+    outbox.follow(read_backlog(run, "outbound_messages").drop("published_at"))
+    is_draining = not sender.live
+    while is_draining:
+        is_draining = outbox.retry()
+    settled = outbox.outcomes().where("outcome NOT IN ('queued', 'error', 'skipped')")
+    return settled.selectExpr(
+        "message_id",
+        *LANE,
+        "IF(outcome = 'failed', 'dead', outcome) AS outcome",
+        "in_run AS settled_run",
+        "earlier_deliveries + int(attempts > 0) AS deliveries",
+        "earlier_attempts + attempts AS attempts",
+    )
 
 
 def vendor_writeback_delivery(
@@ -172,8 +84,21 @@ def vendor_writeback_delivery(
     input_dir: str,
     settings: Settings | None = None,
     sender: Sender | None = None,
+    max_deliveries: int = Redelivery.max_deliveries,
 ) -> DataFrame:
-    """The whole write-back: work out which vendors have changed, and send their update requests."""
-    hub = open_hub(spark, input_dir, settings)
+    """The whole write-back: work out which vendors have changed, and send their update requests.
+
+    A request that fails is made again by later runs, up to `max_deliveries` times in all.
+    """
+    hub, sender = open_hub(spark, input_dir, settings), sender or RecordedSender()
     WRITEBACK.publish(hub)
-    return deliver_topic(hub, WRITEBACK_TOPIC, VENDOR_WRITEBACK, sender or RecordedSender())
+    name, topic = VENDOR_WRITEBACK.name, WRITEBACK_TOPIC.log(hub.store).stream(MESSAGE_SCHEMA)
+    messages = topic.selectExpr(
+        "sequence AS message_id",
+        f"{name!r} AS subscription",
+        "value AS body",
+        "CAST(NULL AS array<int>) AS responses",
+    )
+    outbox = Outbox(hub, name, sender, [VENDOR_WRITEBACK], Redelivery(max_deliveries))
+    outbox.follow(messages)
+    return outbox.outcomes().select(*_SHOWN)

@@ -7,7 +7,7 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -21,13 +21,19 @@ TIMEOUT, TOO_MANY_REQUESTS, SERVER_ERROR, UNAVAILABLE = 408, 429, 500, 503
 
 
 class Request(NamedTuple):
-    """One HTTP request. `responses` is the queue's record of how the destination answers it."""
+    """One HTTP request, with the run that makes it and what earlier runs have tried.
+
+    `responses` is the queue's record of how the destination answers it.
+    """
 
     subscription: str
     method: str
     path: str
     request: str
     responses: Sequence[int | None] | None
+    in_run: int = 1
+    earlier_deliveries: int = 0
+    earlier_attempts: int = 0
 
 
 class Result(NamedTuple):
@@ -72,6 +78,25 @@ class RecordedSender:
         pass
 
 
+class OutageSender(RecordedSender):
+    """A stand-in whose recorded answers go on from run to run, the last one repeating.
+
+    `outages` names, for some runs, the subscriptions that get 503 instead of their next answer.
+    """
+
+    def __init__(self, outages: Mapping[int, Collection[str]]):
+        self.outages = dict(outages)
+
+    def send(self, request: Request, attempt: int) -> int:
+        runs = range(request.in_run - request.earlier_deliveries, request.in_run + 1)
+        *was_down, is_down = (request.subscription in self.outages.get(n, ()) for n in runs)
+        if is_down:
+            return UNAVAILABLE
+        answered = request.earlier_attempts - sum(was_down) * (len(BACKOFF_SECONDS) + 1) + attempt
+        statuses = [status for status in request.responses or () if status is not None] or [200]
+        return statuses[min(answered, len(statuses) - 1)]
+
+
 class HttpSender:
     """Sends to each subscription's base address. A connection that fails counts as status 503.
 
@@ -136,7 +161,9 @@ def send_in_order(
         for row in batch.drop_columns("body").to_pylist():
             if lane != (row["subscription"], row["message_key"]):
                 lane, last_sent = (row["subscription"], row["message_key"]), row["stored_digest"]
-            if row["suppress_unchanged"] and row["digest"] == last_sent:
+            if row["overtaken"]:
+                result = Result("superseded")
+            elif row["suppress_unchanged"] and row["digest"] == last_sent:
                 result = Result("unchanged")
             else:
                 result = send_with_retries(sender, Request(*map(row.get, Request._fields)))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatehub.delivery.dispatch import deliver_queue, record_name
+from estatehub.delivery.outbox import Outbox, Redelivery, record_name
 from estatehub.delivery.sending import RecordedSender, Sender
 from estatehub.delivery.subscriptions import VENDOR_WRITEBACK, Subscription
 from estatehub.feeds import buildings, customers, sales, users, vendors
@@ -73,7 +73,9 @@ class EarlierHub(Hub):
         return super().webhook_events().where(F.col("received_at") < self.before)
 
 
-def deliver_topics(hub: Hub, routes: Sequence[Route], sender: Sender, run_no: int) -> DataFrame:
+def deliver_topics(
+    hub: Hub, routes: Sequence[Route], sender: Sender, max_deliveries: int, run_no: int
+) -> DataFrame:
     """Append each feed's changes to its topic, send what waits, and return all outcomes so far."""
     active = [route for route in routes if not route.topic.is_paused(hub)]
 
@@ -90,10 +92,12 @@ def deliver_topics(hub: Hub, routes: Sequence[Route], sender: Sender, run_no: in
         name.alias("subscription"),
         F.col("value").alias("body"),
         F.expr("CAST(NULL AS array<int>) AS responses"),
-        F.lit(run_no).alias("run_no"),
     )
-    recorded = ["run_no int", "method string", "request string"]
-    return deliver_queue(hub, "topics", queue, sender, [r.subscription for r in routes], recorded)
+    recorded = {"run_no int": str(run_no), "method string": "method", "request string": "request"}
+    redelivery = Redelivery(max_deliveries, subscriptions=list(names.values()))
+    outbox = Outbox(hub, "topics", sender, [r.subscription for r in routes], redelivery, recorded)
+    outbox.follow(queue)
+    return outbox.outcomes()
 
 
 def topic_delivery(
@@ -103,12 +107,14 @@ def topic_delivery(
     sender: Sender | None = None,
     routes: Sequence[Route] = ROUTES,
     replay: Sequence[str] | None = None,
+    max_deliveries: int = Redelivery.max_deliveries,
 ) -> DataFrame:
     """Send every subscribed topic's changes, and list all requests made so far by their run.
 
     Topics that have never been published first get a run for each time in `replay`, which sees the
     webhooks received before it; by default only a rehearsal has one. A paused destination is sent
-    nothing, and catches up later. The write-back is among the `ROUTES`, so schedule either this
+    nothing, and catches up later. A request that fails is made again by later runs, up to
+    `max_deliveries` times in all. The write-back is among the `ROUTES`, so schedule either this
     job or `vendor_writeback_delivery`.
     """
     run, sender = Workspace(spark, input_dir, settings), sender or RecordedSender()
@@ -122,10 +128,11 @@ def topic_delivery(
         next_run.write_text(f"{1 if is_new else len(replay) + 1:06}", "")
     for run_no in range(next_run.last_number(), len(replay) + 1):
         earlier = EarlierHub(spark, input_dir, lasting, before=replay[run_no - 1])
-        deliver_topics(earlier, routes, sender, run_no)
+        deliver_topics(earlier, routes, sender, max_deliveries, run_no)
         next_run.write_text(f"{run_no + 1:06}", "")
     run_no = next_run.last_number()
-    outcomes = deliver_topics(StagedHub(spark, input_dir, lasting), routes, sender, run_no)
+    hub = StagedHub(spark, input_dir, lasting)
+    outcomes = deliver_topics(hub, routes, sender, max_deliveries, run_no)
     next_run.write_text(f"{run_no + 1:06}", "")
 
     topic = F.col("subscription")

@@ -2,15 +2,18 @@
 
 import itertools
 import json
+import os
 import urllib.error
 import urllib.request
 from unittest.mock import MagicMock
 
 import pytest
 
-from estatehub.delivery import dispatch, routing, sending, shaping, topics
+from estatehub.delivery import dispatch, outbox, routing, sending, shaping, topics
 from estatehub.delivery.subscriptions import VENDOR_WRITEBACK, Subscription
 from estatehub.storage.tables import KeyedTable
+from estatehub.streaming.runner import for_each_batch
+from estatehub.workspace import Workspace
 from tests.support import as_json, crash_before, dicts, frame, utc, values
 
 MESSAGE_IDS = itertools.count()
@@ -107,7 +110,7 @@ def test_each_shaping_option_works_on_its_own(spark):
     ]
     queued = ((each.name, '{"n": 1, "x": null}') for each in subscriptions)
     messages = frame(spark, "subscription string, body string", *queued)
-    rows = dispatch.requests(messages, subscriptions)
+    rows = outbox.requests(messages, subscriptions)
     assert values(rows, "path", "request") == [
         ("a", '{"n": 1, "x": null}'),
         ("b/1", '{"x":null}'),
@@ -142,11 +145,11 @@ def test_only_the_last_successful_body_is_suppressed_even_across_runs(site):
     outcomes = [outcome for (outcome,) in in_order(site.run(dispatch.message_delivery), "outcome")]
     assert outcomes == "sent unchanged sent sent failed unchanged sent sent sent".split()
     dead_letters = site.store.log("quarantine/undelivered/rehearsal/queue")
-    assert values(dead_letters.read(dispatch.OUTCOME_SCHEMA), "body") == [json.dumps(b)]
+    assert values(dead_letters.read(outbox.OUTCOME_SCHEMA), "body") == [json.dumps(b)]
 
 
 def test_a_busy_key_goes_last_in_order_and_nothing_recorded_goes_again(site, tmp_path, monkeypatch):
-    monkeypatch.setattr(dispatch, "BUSY_KEY_REQUESTS", 12)
+    monkeypatch.setattr(outbox, "BUSY_KEY_REQUESTS", 12)
     bodies = [json.dumps({"Id": 1, "n": n}) for n in range(30)]
     for body in bodies:
         queue(site, "customer", body)
@@ -225,3 +228,57 @@ def test_the_http_sender_turns_every_answer_into_a_status(monkeypatch):
     call = urlopen.call_args.args[0]
     assert (call.method, call.full_url) == ("PATCH", "https://crm.example/contacts/1")
     assert (call.data.decode(), call.get_header("Authorization")) == ('{"å": 1}', "made-up")
+
+
+def test_a_late_message_does_not_hide_the_next_one(site):
+    for number, rating in [(3, "A"), (2, "B"), (4, "A")]:
+        body = json.dumps({"ContactId": 1, "rating": rating})
+        site.land("outbound_messages", dict(message_id=number, subscription="credit", body=body))
+        rows = site.run(dispatch.message_delivery)
+    assert values(rows, "outcome") == ["sent"] * 3
+
+
+def live_sender(outages) -> sending.Sender:
+    """A stand-in that gets one run per start, as a real destination does."""
+    sender = sending.OutageSender(outages)
+    sender.live = True
+    return sender
+
+
+def test_failed_messages_outlast_an_outage_and_a_stop_and_set_nothing_back(site, monkeypatch):
+    def start():
+        rows = site.run(dispatch.outage_redelivery, sender=live_sender({1: ["credit"]}))
+        return in_order(rows, "outcome", "settled_run", "deliveries", "attempts")
+
+    queue(site, "credit", {"ContactId": 1}, "not JSON")
+    queue(site, "credit", {"ContactId": 2}, {"ContactId": 3}, responses=[400])
+    assert start() == []
+    queue(site, "credit", {"ContactId": 2})
+    with crash_before(monkeypatch, KeyedTable, "_commit", lambda _table, version: version.counts):
+        start()
+    assert start() == [("sent", 2, 2, 5), ("sent", 2, 1, 1)]
+    for _ in range(2):
+        assert start()[1:3] == [("superseded", 3, 2, 5), ("dead", 3, 3, 6)]
+    assert values(site.stored("state/queued/redelivered")) == []
+    dead_letters = site.store.log("quarantine/undelivered/redelivered").read("body string")
+    assert values(dead_letters, "body") == ["not JSON", '{"ContactId": 3}']
+
+
+def test_a_topic_message_that_failed_goes_out_with_a_later_run_unless_paused(site):
+    routes = [route for route in topics.ROUTES if route.subscription.name == "user_message_feed"]
+    sender = live_sender({1: ["user_message_feed"]})
+    site.push("user", {1: {"email": "1@example.org", "contactId": 5}})
+    for paused in ([], ["leasing"], []):
+        settings = site.settings(paused=frozenset(paused))
+        rows = site.run(topics.topic_delivery, settings, sender=sender, routes=routes)
+    assert values(rows, "run_no", "status") == [(1, 503), (3, 200)]
+
+
+def test_a_topic_batch_is_read_however_long_it_has_waited(site, spark):
+    run, log, seen = Workspace(spark, str(site.input_dir), site.settings()), site.store.log("t"), []
+    for number in (1, 2):
+        log.append(frame(spark, "n int", number), number)
+        for path in site.store_dir.glob("t/batch=*2/part-*"):
+            os.utime(path, (1_000_000_000,) * 2)
+        for_each_batch(run, "t", log.stream("n int"), lambda new, _: seen.extend(values(new, "n")))
+    assert seen == [1, 2]
