@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.functions.keys import joined
+from estatehub.operators.joins import union_tagged
 from estatehub.operators.ranking import best_and_count, best_per_key
 from estatehub.plans.feed import Feed
 from estatehub.plans.staged import open_hub
@@ -31,6 +32,10 @@ UNTYPED_WASTE = "(No chapter)"
 UNCODED_WASTE = "(Ingen"
 WASTE_CODE_LENGTH = 4
 
+# What a reading of some series must meet to compete for its key at all.
+_COUNTS = {"waste": f"reading_type != '{UNTYPED_WASTE}'", "water": "building_id IS NOT NULL"}
+_WATER_SOURCE = [f"coalesce({name}, '')" for name in ("meter_id", "reading_type", "unit")]
+
 
 def _keyed(readings: DataFrame, *series: str) -> DataFrame:
     rules = (F.when(F.col("series") == s, joined(*KEY_RULES[s], separator="-")) for s in series)
@@ -52,7 +57,7 @@ def energy(readings: DataFrame) -> DataFrame:
 
 def waste(readings: DataFrame) -> DataFrame:
     """Waste readings, with a label such as ``1111 Matavfall`` split into code and description."""
-    typed = readings.where(f"reading_type != '{UNTYPED_WASTE}'")
+    typed = readings.where(_COUNTS["waste"])
     uncoded = f"startswith(reading_type, '{UNCODED_WASTE}')"
     return _last_statements(_keyed(typed, "waste")).selectExpr(
         "id",
@@ -70,14 +75,28 @@ def water(readings: DataFrame) -> DataFrame:
     The destination's key has no room for the meter, so ``candidates`` counts the different
     readings that competed for it.
     """
-    keyed = _keyed(readings.where("building_id IS NOT NULL"), "water")
-    source = [F.expr(f"coalesce({name}, '')") for name in ("meter_id", "reading_type", "unit")]
-    per_source = best_per_key(keyed, ["id", *source], F.desc("seq"))
+    keyed = _keyed(readings.where(_COUNTS["water"]), "water")
+    per_source = best_per_key(keyed, ["id", *map(F.expr, _WATER_SOURCE)], F.desc("seq"))
     return best_and_count(per_source, ["id"], F.bitwise_not("seq")).select(
         "id", "building_id", "meter_id", "mnd", "reading_type", "unit", "amount", "candidates"
     )
 
 
+def statements(readings: DataFrame) -> DataFrame:
+    """The readings that compete: of one ``series``, ``id`` and ``source``, the last counts."""
+    tests = " ".join(f"WHEN '{series}' THEN {test}" for series, test in _COUNTS.items())
+    source = F.expr(f"IF(series = 'water', to_json(array({', '.join(_WATER_SOURCE)})), '')")
+    counting = readings.where(f"CASE series {tests} ELSE true END")
+    return _keyed(counting, *KEY_RULES).withColumn("source", source)
+
+
+def all_series(stated: DataFrame) -> DataFrame:
+    """The rows of all meter feeds over some `statements`, with nulls for what a feed lacks."""
+    readings = stated.drop("id", "source")
+    others = union_tagged("series", {"waste": waste(readings), "water": water(readings)})
+    return energy(readings).unionByName(others, allowMissingColumns=True)
+
+
 ENERGY = Feed(
     "energy_consumption_feeds",
     ["series", "id"],
