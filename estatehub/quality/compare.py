@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from estatehub.functions import documents
-from estatehub.functions.fields import instant, number, read
+from estatehub.functions.fields import as_instant, instant, number, read
 from estatehub.functions.keys import joined
 from estatehub.functions.numbers import is_close
 from estatehub.functions.text import composed
@@ -47,7 +47,11 @@ def paired(actual: DataFrame, expected: DataFrame) -> DataFrame:
 
     Grouping instead of joining means that a repeated key is counted, never multiplied.
     """
-    both = union_tagged("side", {"actual": actual, "expected": expected})
+    return side_by_side(union_tagged("side", {"actual": actual, "expected": expected}))
+
+
+def side_by_side(both: DataFrame) -> DataFrame:
+    """`paired` for records that name their ``side``."""
     measures = [
         measure
         for side in SIDES
@@ -92,6 +96,37 @@ def _means_the_same(is_time: Column, exact_integers: bool) -> Column:
     )
 
 
+def _is_compared(field: Column, ignored: Collection[str]) -> Column:
+    return ~field.isin([name.lower() for name in ignored]) & ~field.startswith("_")
+
+
+def _is_time(field: Column, times: Mapping[str, Collection[str]]) -> Column:
+    names = [f"{dataset}/{name.lower()}" for dataset in times for name in times[dataset]]
+    return F.concat_ws("/", "dataset", field).isin(names)
+
+
+def meaning(ignored: Collection[str], times: Mapping[str, Collection[str]]) -> Column:
+    """A ``record`` without the usual differences of spelling, as sorted names and texts.
+
+    Records with the same meaning have no `field_differences`. Others may have none either.
+    """
+
+    def spelled(field: Column, value: Column) -> Column:
+        text = documents.as_text(value)
+        is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        second = F.unix_seconds(as_instant(text)).cast("string")
+        return (
+            F.when(_is_time(field, times), F.coalesce(second, F.concat(F.lit("'"), text)))
+            .when(is_number, text.cast("double").cast("string"))
+            .otherwise(F.concat(F.lit("'"), text))
+        )
+
+    members = F.coalesce(documents.folded_members("record"), F.create_map())
+    compared = F.map_filter(members, lambda field, _: _is_compared(field, ignored))
+    present = F.map_filter(F.transform_values(compared, spelled), lambda _, text: text.isNotNull())
+    return F.sort_array(F.map_entries(present))
+
+
 def field_differences(
     pairs: DataFrame,
     ignored: Collection[str],
@@ -110,13 +145,11 @@ def field_differences(
     values = (
         pairs.where("actual_rows = 1 AND expected_rows = 1 AND NOT actual <=> expected")
         .select("dataset", "id", F.explode(side_by_side).alias("field", "both"))
-        .where(~F.col("field").isin([name.lower() for name in ignored]))
-        .where("NOT startswith(field, '_')")
+        .where(_is_compared(F.col("field"), ignored))
         .withColumns({side: F.col("both")[index] for index, side in enumerate(SIDES)})
         .withColumns({f"{side}_value": documents.as_text(side) for side in SIDES})
     )
-    time_fields = [f"{dataset}/{name.lower()}" for dataset in times for name in times[dataset]]
-    is_time = F.expr("dataset || '/' || field").isin(time_fields)
+    is_time = _is_time(F.col("field"), times)
     return values.where(~_means_the_same(is_time, exact_integers)).selectExpr(
         "dataset",
         "id",

@@ -15,7 +15,7 @@ from estatehub.functions.keys import joined
 from estatehub.operators.joins import union_tagged
 from estatehub.plans import catalog
 from estatehub.plans.hub import Hub
-from estatehub.quality import compare
+from estatehub.quality import compare, digests
 from estatehub.settings import Settings
 from estatehub.sources import legacy
 
@@ -100,7 +100,7 @@ def findings(hub: Hub, feeds: Sequence[tuple[Comparison, DataFrame]]) -> DataFra
         theirs[each.feed] = _legacy_records(hub.inputs.table("legacy_entities"), each, columns)
         times[each.feed] = compare.time_columns(rows)
     sides = (union_tagged("dataset", side) for side in (ours, theirs))
-    pairs = hub.scratch.keep(compare.paired(*sides))
+    pairs = digests.paired(*sides, compare.meaning((), times), hub.scratch)
     whole_rows = pairs.where("actual_rows != 1 OR expected_rows != 1").selectExpr(
         "dataset",
         "id",

@@ -15,11 +15,11 @@ from estatehub.functions.keys import joined
 from estatehub.operators.joins import union_tagged
 from estatehub.operators.ranking import first_per_group, numbered
 from estatehub.plans.hub import Hub
-from estatehub.quality import compare
+from estatehub.quality import compare, digests
 from estatehub.session import concurrently
 from estatehub.settings import Settings
 from estatehub.sources import legacy
-from estatehub.sources.polls import INVOICES, TASK_DEFINITIONS
+from estatehub.sources.polls import TASK_DEFINITIONS
 
 POLLED_DATASETS = ("customer", "guarantee", "reminder")
 DATASETS = ("contract", *POLLED_DATASETS)
@@ -35,20 +35,32 @@ WORKLIST_LENGTH = 40
 def _records(hub: Hub, dataset: str, key: Sequence[str] | None) -> DataFrame:
     """The hub's rows of a dataset, identified by the fields `key` or else by their record id."""
     if dataset not in POLLED_DATASETS:
-        return compare.as_records(hub.inputs.table("erp_contracts"), key or ["record_id"])
+        return compare.as_records(hub.erp("erp_contracts"), key or ["record_id"])
     if not key:
         return hub.polled(dataset).toDF("id", "record")
     keyed = conform(hub.polled(dataset), "record", dict.fromkeys(key, text()))
     return keyed.select(joined(*key, separator=":").alias("id"), "record")
 
 
-def _pairs(hub: Hub, keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+def _sides(hub: Hub, keys: Mapping[str, Sequence[str]] | None = None) -> list[DataFrame]:
     ours = {name: _records(hub, name, (keys or {}).get(name)) for name in DATASETS}
     theirs = legacy.current_entities(hub.inputs.table("legacy_entities"), DATASETS)
-    return compare.paired(
+    return [
         union_tagged("dataset", ours),
         theirs.selectExpr("dataset", "entity_id AS id", "entity AS record"),
-    )
+    ]
+
+
+def _times(hub: Hub) -> dict[str, list[str]]:
+    return {"contract": compare.time_columns(hub.erp("erp_contracts"))}
+
+
+def _pairs(
+    hub: Hub, ignored: Collection[str], keys: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """Every id, with its records only if they may differ."""
+    meaning = compare.meaning(ignored, _times(hub))
+    return digests.paired(*_sides(hub, keys), meaning, hub.scratch, expected_ids_repeat=False)
 
 
 def _unmatched(pairs: DataFrame) -> DataFrame:
@@ -57,9 +69,8 @@ def _unmatched(pairs: DataFrame) -> DataFrame:
 
 
 def _differences(hub: Hub, pairs: DataFrame, ignored: Collection[str]) -> DataFrame:
-    times = {"contract": compare.time_columns(hub.inputs.table("erp_contracts"))}
     return (
-        compare.field_differences(pairs, ignored, times)
+        compare.field_differences(pairs, ignored, _times(hub))
         .replace(compare.HUB_KINDS, subset="kind")
         .withColumnsRenamed({"actual_value": "hub_value", "expected_value": "legacy_value"})
     )
@@ -79,7 +90,7 @@ def staging_count_parity(
     """Check that each staging table has exactly as many rows as the legacy hub's dataset."""
     hub = Hub(spark, input_dir, settings)
     tables = (
-        {"contract": hub.inputs.table("erp_contracts")}
+        {"contract": hub.erp("erp_contracts")}
         | {name: hub.polled(name) for name in (*POLLED_DATASETS, "vendor")}
         | {topic: hub.webhooks(topic) for topic in ("bureau", "sanctions", "ticket")}
         | {"process_definition": hub.snapshot(TASK_DEFINITIONS)}
@@ -125,11 +136,11 @@ def feed_count_parity(
     hub = Hub(spark, input_dir, settings, reuse=["contacts"])
     export = hub.inputs.table("legacy_entities")
     compared = {
-        "contract": (hub.inputs.table("erp_contracts"), leases.CONTRACTS),
+        "contract": (hub.erp("erp_contracts"), leases.CONTRACTS),
         "customer": (hub.customers, customers.MANAGER_CUSTOMERS),
         "guarantee": (hub.polled("guarantee"), leases.GUARANTEES),
         "reminder": (hub.polled("reminder"), billing.REMINDERS),
-        "invoice": (hub.snapshot(INVOICES), billing.ELECTRONIC_INVOICES),
+        "invoice": (hub.erp("erp_invoices"), billing.ELECTRONIC_INVOICES),
     }
     marts = {name: mart for name, (mart, _) in compared.items()}
     feeds = {name: feed.build(hub) for name, (_, feed) in compared.items()}
@@ -161,7 +172,7 @@ def feed_count_parity(
 def key_parity(spark: SparkSession, input_dir: str, settings: Settings | None = None) -> DataFrame:
     """List the ids that only one of the two hubs has, and write them as CSV."""
     hub = Hub(spark, input_dir, settings)
-    ids = hub.scratch.keep(_unmatched(_pairs(hub)))
+    ids = hub.scratch.keep(_unmatched(compare.paired(*_sides(hub))))
     hub.store.report("parity/unmatched_ids", ids)
     return ids
 
@@ -178,7 +189,7 @@ def value_parity(
     `keys` names, per dataset, the fields that make up the legacy id where the record id does not.
     """
     hub = Hub(spark, input_dir, settings)
-    pairs = hub.scratch.keep(_pairs(hub, keys).where("actual_rows + expected_rows > 1"))
+    pairs = _pairs(hub, ignored, keys)
     hub.store.report("parity/repeated_keys", compare.repeated(pairs))
     return _differences(hub, pairs, ignored)
 
@@ -188,7 +199,7 @@ def parity_report(
 ) -> DataFrame:
     """The migration verdict per dataset, written as CSV together with two worklists."""
     hub = Hub(spark, input_dir, settings)
-    pairs = _pairs(hub)
+    pairs = _pairs(hub, BOOKKEEPING_FIELDS)
     ids, differences = concurrently(
         spark,
         [
