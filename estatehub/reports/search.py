@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import functools
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,10 @@ from estatehub.operators.joins import union_tagged
 from estatehub.operators.ranking import best_per_key, numbered
 from estatehub.plans.hub import Hub
 from estatehub.plans.staged import open_hub
+from estatehub.reports.text_index import TextIndex, contains
 from estatehub.session import concurrently
 from estatehub.settings import Settings
+from estatehub.workspace import Workspace
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,24 @@ EXAMPLE_LOOKUPS = {
     "drawings": Search("drawing", name="Ø"),
     "customer_users": CustomerLookup(name="as"),
 }
+EXAMPLE_NAMES = ("WOLD",)
+
+
+def _named(hub: Hub, view_name: str, name: str | None) -> DataFrame:
+    """The rows of a view whose name contains another. A lasting store keeps an index for that."""
+    view = VIEWS[view_name]
+
+    def indexed() -> TextIndex:
+        rows = view.rows(hub)
+        return TextIndex(hub.store, view_name, view.order, view.name).update(
+            rows, hub.fingerprint(rows)
+        )
+
+    if name is None:
+        return view.rows(hub)
+    if hub.store.lasts:
+        return hub.once(f"index of {view_name}", indexed).containing(name)
+    return view.rows(hub).where(contains(view.name, name))
 
 
 def matches(hub: Hub, search: Search) -> DataFrame:
@@ -99,14 +119,12 @@ def matches(hub: Hub, search: Search) -> DataFrame:
     if search.view not in VIEWS:
         raise ValueError(f"{search.view!r} is not readable; choose from {sorted(VIEWS)}")
     view = VIEWS[search.view]
-    rows = view.rows(hub)
+    rows = _named(hub, search.view, search.name)
     if search.since is not None:
         rows = rows.where(F.expr(view.updated) >= search.since)
     if search.number is not None:
         numbers = (F.col(name).cast("string") for name in view.numbers)
         rows = rows.where(F.lit(search.number).isin(*numbers))
-    if search.name is not None:
-        rows = rows.where(F.lower(view.name).contains(F.lower(F.lit(search.name))))
     return rows
 
 
@@ -174,6 +192,20 @@ def name_search(
     return union_tagged("request", dict(zip(requests, answers, strict=True)))
 
 
+def indexed_name_search(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings | None = None,
+    names: Sequence[str] = EXAMPLE_NAMES,
+) -> DataFrame:
+    """Look for each of some names in all of the `VIEWS`, through their stored trigram indexes.
+
+    An index is built on first use and then follows its view's changes.
+    """
+    requests = {f"{view}: {name}": Search(view, name=name) for view in VIEWS for name in names}
+    return name_search(spark, input_dir, Workspace(spark, input_dir, settings).lasting, requests)
+
+
 def customer_with_users(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:

@@ -5,13 +5,17 @@ from __future__ import annotations
 import json
 import math
 import re
+import tempfile
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 from urllib.parse import quote
 
-from tests.support import read_input, specified
+import pyarrow as pa
+
+from tests.support import Site, arrow_schema, read_input, specified
 
 UNREADABLE = object()
 DATASETS = ("contract", "customer", "guarantee", "reminder")
@@ -517,6 +521,37 @@ def message_delivery(input_dir):
         }
 
 
+def outage_redelivery(input_dir):
+    def first_run(row) -> int:
+        return 1 + sum(row["published_at"] >= datetime(2025, m, 1, tzinfo=UTC) for m in (7, 10))
+
+    untried = {"deliveries": 0, "attempts": 0}
+    queue = [row | untried for row in routed(input_dir) if row["route"] == "send"]
+    highest, run = {}, 0
+    while queue := [row for row in queue if "outcome" not in row]:
+        run += 1
+        for row in (each for each in queue if first_run(each) <= run):
+            lane = row["subscription"], row["message_key"]
+            answers = row["responses"] = [*filter(None, row["responses"] or ())] or [200]
+            if highest.get(lane, -math.inf) > row["message_id"]:
+                row["outcome"] = "superseded"
+            else:
+                row["deliveries"] += 1
+                for _ in range(4):
+                    row["attempts"] += 1
+                    is_down = run == 2 and lane[0] in ("customer_rent", "credit")
+                    status = 503 if is_down else answers.pop(0) if answers[1:] else answers[0]
+                    if status < 500 and status not in (408, 429):
+                        break
+                if status // 100 == 2:
+                    row["outcome"], highest[lane] = "sent", row["message_id"]
+                elif row["deliveries"] == 3:
+                    row["outcome"] = "dead"
+            if "outcome" in row:
+                shown = "message_id subscription message_key outcome deliveries attempts".split()
+                yield {name: row[name] for name in shown} | {"settled_run": run}
+
+
 def as_sent(value):
     """A value of a feed's row, as it reads back from the JSON of its message."""
     if isinstance(value, datetime):
@@ -555,3 +590,100 @@ def topic_requests(input_dir):
                     "body": None if is_patch else {n: as_sent(v) for n, v in rows[changed].items()},
                 }
             before = rows
+
+
+def typed(value, kind: pa.DataType):
+    """A JSON value as a column of some type holds it."""
+    if pa.types.is_timestamp(kind):
+        return as_time(value)
+    if pa.types.is_string(kind):
+        return as_text(value)
+    if not re.fullmatch(NUMERAL, numeral := str(value).strip(" ")):
+        return None
+    number = Decimal(numeral).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return number if pa.types.is_decimal(kind) else int(number)
+
+
+def cutover_inputs(input_dir, site: Site, is_live: bool) -> Path:
+    """An input folder that holds what staging does before or after going live."""
+    names = ("polled_entities", "code_lists", "erp_contracts", "erp_contract_lines", "erp_invoices")
+    tables = {name: read_input(input_dir, name) for name in names}
+    events, columns = read_input(input_dir, "webhook_events"), arrow_schema("erp_contracts")
+    records = [row for row in tables["polled_entities"] if row["entity"] in DATASETS]
+    if not is_live:
+        records = [
+            {"entity": name, "record_id": e["entity_id"], "record": json.dumps(folded(e["value"]))}
+            for name in DATASETS[1:]
+            for e in legacy(input_dir, name)
+        ]
+        tables["erp_contracts"] = [
+            {c.name: typed(folded(e["value"]).get(c.name), c.type) for c in columns}
+            | {"record_id": e["entity_id"]}
+            for e in legacy(input_dir, "contract")
+        ]
+        tables["erp_invoices"] = [row for row in tables["erp_invoices"] if row["run_no"] <= 2]
+        events = [row for row in events if row["topic"] not in ("bureau", "sanctions", "ticket")]
+    others = [row for row in tables["polled_entities"] if row["entity"] not in DATASETS]
+    tables["polled_entities"] = others + [row for row in records if row["record_id"]]
+    tables["erp_contracts"] = [row for row in tables["erp_contracts"] if row["record_id"]]
+    tables["webhook_events"] = events + [
+        site.webhook(seed["dataset"], seed["entity_key"], seed["payload"], seq=-(2**40) - n)
+        for n, seed in enumerate(legacy_backfill_payloads(input_dir))
+    ]
+    site.new_input()
+    for name, rows in tables.items():
+        site.land(name, *rows)
+    return site.input_dir
+
+
+def cutover_to_feeds(input_dir):
+    feeds = {
+        "customer_manager_feed": ("id", "navn"),
+        "contract_feed": ("id", "display_name"),
+        "contract_line_feed": ("unik_id", "byggnummer"),
+        "invoice_feed": ("id", "common_id"),
+        "guarantee_feed": ("id", "contract_id"),
+        "reminder_feed": ("id", "kunde_nummer"),
+        "vendor_assessment": ("contact_id", "rating"),
+        "ticket_feed": ("external_id", "title"),
+    }
+    with tempfile.TemporaryDirectory() as root:
+        site = Site(None, Path(root))
+        folders = [cutover_inputs(input_dir, site, is_live) for is_live in (False, True)]
+        for feed, (key, shown) in feeds.items():
+            old, new = ({r[key]: r for r in specified(feed, f).to_pylist()} for f in folders)
+            for each in old | new:
+                change = "same" if old.get(each) == new.get(each) else "update"
+                yield {
+                    "feed": feed,
+                    "row_key": str(each),
+                    "change": "insert" if each not in old else change if each in new else "delete",
+                    "seeded_value": old.get(each, {}).get(shown),
+                    "live_value": new.get(each, {}).get(shown),
+                }
+
+
+def meter_rows(input_dir, **filters: str) -> list[dict]:
+    """The rows of all meter feeds, each with its series."""
+    rows = specified("energy_consumption_feeds", input_dir, **filters).to_pylist()
+    for series in ("waste", "water"):
+        feed = specified(f"{series}_consumption_feed", input_dir, **filters)
+        rows += [row | {"series": series} for row in feed.to_pylist()]
+    return rows
+
+
+def load_account(load_no: int, before: list[dict], after: list[dict]):
+    """What a load did to each month, from the `meter_rows` around it."""
+    for month in {(row["series"], row["mnd"]) for row in before + after}:
+        old, new = (
+            {row["id"]: row for row in rows if (row["series"], row["mnd"]) == month}
+            for rows in (before, after)
+        )
+        changed = sum(old.get(key) != new.get(key) for key in old | new)
+        yield dict(zip(("series", "mnd"), month)) | {
+            "load_no": load_no,
+            "changed_rows": changed,
+            "rewritten": changed > 0,
+            "row_count": len(new),
+            "control_total": float(sum(abs(Decimal(str(r["amount"] or 0))) for r in new.values())),
+        }

@@ -18,7 +18,14 @@ from tests.support import assert_same_rows, read_input, specified
 SPECIFIED = [name for name in all_jobs() if specification.has(name)]
 BRUTE_FORCED = [name for name in all_jobs() if hasattr(brute_force, name)]
 ESTIMATED = ["approx_key_counts", "task_duration_quantiles", "ticket_category_suggestion"]
-TESTED_APART = ["golden_output_check", "raw_webhook_ingest", "topic_delivery"]
+TESTED_APART = [
+    "golden_output_check",
+    "hub_standing_views",
+    "meter_restatement_merge",
+    "raw_webhook_ingest",
+    "topic_delivery",
+    "webhook_line_ingest",
+]
 
 # Columns that are compared by their JSON meaning, and those whose spelling is free.
 JSON_COLUMNS = {"payload", "body", "item"}
