@@ -7,53 +7,28 @@ the walks of two texts fall back into step soon after an edit (Chakraborty, Gold
 
 A fingerprint samples four bits of what several walks wrote at shared steps, one hex digit each.
 The steps thin out as they rise, so a fingerprint covers its whole text and grows only with the
-logarithm of its length. Bands of its digits find candidates, and edit distance verifies them.
-
-After some dozens of edits two walks seldom fall back into step, however many walks there are. So
-candidates also come from `Snippets`, each of which depends only on a few adjacent characters.
+logarithm of its length. Near duplicates are found by `walk_bands` and verified in `edit_groups`.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatehub.llm.linking import link_buckets, pick, with_root
-from estatehub.llm.staging import Steps, staged_steps
-from estatehub.llm.texts import per_slice, per_text, whole
+from estatehub.llm.edit_groups import components, digest
+from estatehub.llm.staging import staged_steps
+from estatehub.llm.texts import per_slice, whole
 from estatehub.operators.joins import lookup
 from estatehub.storage.folders import shared_scratch
 
 WALKS = 3
-# A walk takes two steps per byte on average.
-STEPS_PER_BYTE = 2
 COINS = 2**16
 # Each doubling of the number of steps has this many samples.
 SAMPLES_PER_OCTAVE = 16
-BANDS_PER_WALK, DIGITS_PER_BAND = 4, 12
-# Texts are alike if their edit distance is at most this share of the longer one.
-MAX_EDIT_SHARE = 0.1
-# Each class of length starts at this multiple of the one before.
-CLASS_RATIO = 1.5
-TALLIES = 32
-# Edits to a tenth of the characters, at random, leave two in five snippets of this width whole.
-SNIPPET_CHARS, SNIPPET_BANDS = 9, 64
-# A sketch has a few bits of each snippet that is drawn from each zone of a text.
-ZONES, DRAWS, BITS_PER_DRAW = 4, 128, 4
-# Sketches agree in about 0.07 of their draws by chance, and in 0.3 at `MAX_EDIT_SHARE`.
-MIN_AGREEMENT = 0.18
-# In shorter texts the agreement varies too much, and the tallies alone tell them apart.
-MIN_SKETCHED_CHARS = 256
-# After an edit, a quick alignment goes on where so many characters are equal again.
-ANCHOR_CHARS = 8
-SKETCH = "struct<length int, tallies array<int>, bits array<bigint>>"
 # Texts of similar length are walked side by side, up to this many bytes at once.
 LOCKSTEP_BYTES = 2 * 2**20
 SLICE_BYTES = 16 * 2**20
@@ -77,8 +52,6 @@ class Embedding:
         self.spans = np.repeat([1, *2 ** np.arange(30)], SAMPLES_PER_OCTAVE)
         self.ends = np.cumsum(self.spans)
         self.samples = self.ends - 1 - (draw.random(len(self.spans)) * self.spans).astype(int)
-        strata = np.arange(DIGITS_PER_BAND) + draw.random((WALKS, BANDS_PER_WALK, DIGITS_PER_BAND))
-        self.band_places = strata / DIGITS_PER_BAND
 
     def dwell_times(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """How many steps each walk stays on each byte, by byte, text and walk."""
@@ -120,90 +93,6 @@ class Embedding:
         spans, written = self.spans[: len(a), None], (a != ENDED) | (b != ENDED)
         return float((spans * (written & (a == b))).sum() / (spans * written).sum())
 
-    def buckets(self, fingerprint: str, length: int) -> list[int]:
-        """Band keys whose digits are spread over as many steps as texts of this length have."""
-        digits, keys = _digits(fingerprint, len(fingerprint) + WALKS), []
-        walks = np.arange(WALKS)[:, None, None]
-        for size in length_classes(length):
-            steps = self.band_places * STEPS_PER_BYTE * (1 - MAX_EDIT_SHARE) * CLASS_RATIO**size
-            samples = np.minimum(self.ends.searchsorted(steps, "right"), len(digits) - 1)
-            bands = digits[samples, walks].reshape(-1, DIGITS_PER_BAND)
-            for number, band in enumerate(bands, start=size * len(bands)):
-                keys.append(xxhash.xxh64_intdigest(band.tobytes(), number) - 2**63)
-        return keys
-
-
-class Snippets:
-    """Short runs of characters, drawn by their hashes from every zone of a text.
-
-    Two zones yield the same snippet about as often as their sets of snippets overlap. A band is
-    two snippets from zones far apart, so that a common line or phrase does not make a bucket.
-    """
-
-    def __init__(self):
-        draw = np.random.RandomState(SEED)
-        pivots = [draw.permutation(DRAWS) * (2**32 // DRAWS) for _ in range(ZONES)]
-        self.pivots = np.array(pivots, np.uint32)
-        self.bands = np.arange(SNIPPET_BANDS)
-        self.zones = self.bands % (ZONES // 2) + [[0], [ZONES // 2]]
-
-    def drawn(self, codes: np.ndarray, width: int) -> np.ndarray:
-        """By zone and pivot, the next higher hash of a snippet of `width` characters."""
-        hashes, covered = np.zeros(max(len(codes), width + ZONES - 1), np.uint32), 1
-        hashes[: len(codes)] = codes
-        while covered < width:
-            step = min(covered, width - covered)
-            hashes = (hashes[:-step] * 0x85EBCA6B + hashes[step:]) * 0x9E3779B1
-            hashes ^= hashes >> 15
-            covered += step
-        found = np.empty((ZONES, DRAWS), np.int64)
-        for n, pivots in enumerate(self.pivots):
-            zone = np.sort(hashes[n * len(hashes) // ZONES : (n + 1) * len(hashes) // ZONES])
-            # Each repeat is a snippet of its own, or edits would outweigh a repetitive text.
-            repeats = (zone[1:] == zone[:-1]).nonzero()[0] + 1
-            if len(repeats):
-                ranks = (repeats - zone.searchsorted(zone[repeats])).astype(np.uint32)
-                zone[repeats] += ranks * 0x9E3779B1
-                zone.sort()
-            found[n] = zone.take(zone.searchsorted(pivots), mode="wrap")
-        return found
-
-    def signature(self, text: str) -> tuple[np.ndarray, tuple[int, np.ndarray, np.ndarray]]:
-        """A text's band keys and its `SKETCH`. The bands of short texts have shorter snippets."""
-        codes, keys = _codes(text), []
-        full = self.drawn(codes, SNIPPET_CHARS)
-        for size in length_classes(len(text)):
-            width = max(int(size * math.log2(CLASS_RATIO)), 2)
-            drawn = self.drawn(codes, width) if width < SNIPPET_CHARS else full
-            first, second = drawn[self.zones, self.bands]
-            keys.append((first << 32 | second) + size * SNIPPET_BANDS + self.bands)
-        planes = full.reshape(-1, 1, 64) >> np.arange(BITS_PER_DRAW)[:, None] & 1
-        tallies = np.bincount(codes % TALLIES, minlength=TALLIES).astype(np.int32)
-        return np.concatenate(keys), (len(text), tallies, np.packbits(planes > 0).view(np.int64))
-
-
-def signature(text: Column | str) -> Column:
-    """A struct of the band ``keys`` and the ``sketch`` of a text's `Snippets`."""
-    snippets, longs = Snippets(), pa.list_(pa.int64())
-    sketch = pa.struct({"length": pa.int32(), "tallies": pa.list_(pa.int32()), "bits": longs})
-    fields = pa.struct({"keys": longs, "sketch": sketch})
-
-    def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([snippets.signature(each) for each in texts.to_pylist()], fields)
-
-    return per_text(compute, text, f"struct<keys array<bigint>, sketch {SKETCH}>")
-
-
-def length_classes(length: int) -> range:
-    """A text's own class and that of its longest possible partner, so partners share one."""
-    longest = math.ceil(length / (1 - MAX_EDIT_SHARE))
-    first, last = (int(math.log(max(n, 1), CLASS_RATIO)) for n in (length, longest))
-    return range(first, last + 1)
-
-
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<i4")
-
 
 def _digits(fingerprint: str, size: int) -> np.ndarray:
     return np.frombuffer(fingerprint.ljust(size, chr(ENDED)).encode(), np.uint8).reshape(-1, WALKS)
@@ -249,175 +138,39 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.arrow_udf(compare, "double")(left, right)
 
 
-def within_edits(a: str, b: str, limit: int) -> bool:
-    """Whether the edit distance is at most `limit`.
-
-    Each pass finds how far into `a` one more edit gets at every shift against `b`. Unlike Spark's
-    own function, this takes time by the square of the distance, not by that of the length.
-    """
-    goal = len(b) - len(a)
-    if abs(goal) > limit:
-        return False
-
-    def slide(at: int, shift: int) -> int:
-        step, end = 1, min(len(a), len(b) - shift)
-        while step:
-            if at + step <= end and b.startswith(a[at : at + step], at + shift):
-                at, step = at + step, 2 * step
-            else:
-                step //= 2
-        return min(at, end)
-
-    # Any alignment bounds the distance from above, and a greedy one settles most near copies.
-    at = done = shift = spent = 0
-    while at < len(a) and spent + at - done <= limit:
-        gap, start = at - done, done + shift
-        found = b.find(a[at : at + ANCHOR_CHARS], start, start + 4 * (gap + ANCHOR_CHARS))
-        if found < 0:
-            at += 1
-        else:
-            spent, shift = spent + max(gap, found - start), found - at
-            at = done = slide(at, shift)
-    if spent + max(len(a) - done, len(b) - done - shift) <= limit:
-        return True
-
-    # The end marks match nothing. A shift that no pass has reached is at -2.
-    left, right = np.append(_codes(a), np.int32(-1)), np.append(_codes(b), np.int32(-2))
-    reach, middle = np.full(2 * limit + 3, -2), limit + 1
-    reach[middle] = -1
-    for edits in range(limit + 1):
-        low = max(-edits, -len(a), goal - (limit - edits))
-        high = min(edits, len(b), goal + (limit - edits))
-        shifts, last = np.arange(low, high + 1), reach[middle + low - 1 : middle + high + 2]
-        at = np.maximum(last[:-2], np.maximum(last[1:-1], last[2:]) + 1)
-        at = np.minimum(at, np.minimum(len(a), len(b) - shifts))
-        going = np.flatnonzero(left[at] == right[at + shifts])
-        # Chance matches end within a few characters, which all shifts take together.
-        for _ in range(len(going).bit_length() - 2):
-            at[going] += 1
-            going = going[left[at[going]] == right[at[going] + shifts[going]]]
-        for n in going.tolist():
-            at[n] = slide(int(at[n]), low + n)
-        last[1:-1] = at
-        if reach[middle + goal] == len(a):
-            return True
-    return False
-
-
-@dataclass(frozen=True)
-class EditSimilarity:
-    """Texts are alike if their edit distance is at most `MAX_EDIT_SHARE` of the longer one.
-
-    Nodes come with their `SKETCH`, and with their `digest` in place of their text. Only for pairs
-    that pass the sketch test is the ``text`` of a ``digest`` looked up in `texts`.
-    """
-
-    texts: DataFrame
-    steps: Steps
-
-    def sketched(self, texts: DataFrame) -> DataFrame:
-        return texts
-
-    def could_be_alike(self) -> Column:
-        """An edit changes two tallies, or one and the length, by one each. Snippets must agree.
-
-        The first is certain. The second is an estimate as bands are, but misses far fewer pairs.
-        """
-
-        def differing(word: int) -> str:
-            planes = range(word * BITS_PER_DRAW, (word + 1) * BITS_PER_DRAW)
-            either = " | ".join(f"(sketch_a.bits[{n}] ^ sketch_b.bits[{n}])" for n in planes)
-            return f"bit_count({either})"
-
-        def agreeing(zone: int) -> str:
-            words = range(zone * DRAWS // 64, (zone + 1) * DRAWS // 64)
-            return f"({DRAWS}D - {' - '.join(map(differing, words))})"
-
-        counts = ["length", *(f"tallies[{n}]" for n in range(TALLIES))]
-        apart = F.expr(" + ".join(f"abs(sketch_a.{name} - sketch_b.{name})" for name in counts))
-        longer = F.greatest("sketch_a.length", "sketch_b.length")
-        agree = F.expr(" * ".join(map(agreeing, range(ZONES)))) >= (MIN_AGREEMENT * DRAWS) ** ZONES
-        return ((longer < MIN_SKETCHED_CHARS) | agree) & (apart <= 2 * MAX_EDIT_SHARE * longer)
-
-    def verify(self, pairs: DataFrame) -> DataFrame:
-        def alike(a: str, b: str) -> bool:
-            return within_edits(a, b, int(MAX_EDIT_SHARE * max(len(a), len(b))))
-
-        def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            found = [alike(a.as_py(), b.as_py()) for a, b in zip(lefts, rights)]
-            pa.default_memory_pool().release_unused()
-            return pa.array(found, pa.bool_())
-
-        pairs = self.steps.keep(pairs.selectExpr("a", "b", "text_a digest_a", "text_b digest_b"))
-        wanted = pairs.selectExpr("explode(array(digest_a, digest_b)) AS digest").distinct()
-        texts = self.steps.keep(pick(self.texts, self.steps.keep(wanted), "digest").distinct())
-        for end in "ab":
-            side = texts.selectExpr(f"digest digest_{end}", f"text text_{end}")
-            pairs = lookup(pairs, side, f"digest_{end}", "inner")
-        return pairs.withColumn("alike", F.arrow_udf(compare, "boolean")("text_a", "text_b"))
-
-
-def digest(text: Column | str) -> Column:
-    """Identifies a text among all others."""
-    return F.unhex(F.sha2(whole(text), 256))
-
-
-def components(prints: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``component_id`` of each ``digest``, given stored fingerprints of `documents`.
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id of its group.
 
-    `prints` has ``doc_id``, `digest`, ``n_chars`` and ``fingerprint``. Texts link if they share a
-    band and their edit distance is at most `MAX_EDIT_SHARE` of the longer one.
+    Equal texts, null and empty among them, are always in one group, and no link is false. Texts
+    of any length are linked at least nine times in ten if random edits change a tenth of them, and
+    nearly always if fewer or adjacent ones do. Edits that are evenly spaced, at every twelfth
+    character or closer, leave few walks undisturbed, and are missed more often.
     """
-    embedding = Embedding()
+    fingerprint = edit_fingerprints("text")["text"].alias("fingerprint")
+    prints = documents.select("doc_id", digest("text").alias("digest"), fingerprint)
+    return lookup(prints, components(documents), "digest").drop("digest")
 
-    def band(fingerprints: pa.Array, lengths: pa.Array) -> pa.Array:
-        texts = zip(fingerprints.to_pylist(), lengths.to_pylist())
-        keys = [embedding.buckets(fingerprint, length) for fingerprint, length in texts]
-        return pa.array(keys, pa.list_(pa.int64()))
-
-    bands = F.arrow_udf(band, "array<bigint>")("fingerprint", "n_chars")
-    texts = documents.select(digest("text").alias("digest"), whole("text").alias("text"))
-    signed = texts.select("digest", signature("text").alias("signed")).dropDuplicates(["digest"])
-    with staged_steps(documents) as steps:
-        distinct = steps.keep(
-            prints.groupBy("digest")
-            .agg(*(F.min(name).alias(name) for name in ("doc_id", "n_chars", "fingerprint")))
-            .join(signed, "digest")
-            .select(
-                "digest",
-                F.col("doc_id").alias("lowest"),
-                F.concat(bands, "signed.keys").alias("buckets"),
-                "signed.sketch",
-                F.monotonically_increasing_id().alias("node"),
-            )
-        )
-
-        def fetch(nodes: DataFrame) -> DataFrame:
-            return distinct.join(nodes, "node").selectExpr("node", "digest AS text", "sketch")
-
-        members = distinct.selectExpr("node", "explode(buckets) AS bucket")
-        roots = link_buckets(members, fetch, EditSimilarity(texts, steps), steps)
-        grouped = with_root(distinct.drop("buckets", "sketch"), roots, "node", "root")
-        names = grouped.groupBy("root").agg(F.min("lowest").alias("component_id"))
-        named = lookup(grouped, names, "root", "inner").select("digest", "component_id")
-        return steps.result(named)
 
+def compare_edits(versions: DataFrame, documents: DataFrame) -> DataFrame:
+    """How much of each ``text`` is left in its ``edited`` version, by their fingerprints.
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id of its group.
-
-    Equal texts, null and empty among them, are always in one group, and no link is false. Texts
-    of any length are linked at least nine times in ten if random edits change `MAX_EDIT_SHARE` of
-    them, and nearly always if fewer or adjacent ones do. Evenly spaced edits close to that share
-    leave few snippets whole, and are missed more often.
+    `versions` also has ``doc_id``, and as a yardstick the ``next`` document's text. ``near_edited``
+    and ``near_next`` are the `likeness` to those two, and ``component_id`` is the text's group
+    among the `documents`, as in `near_duplicates`. Null is empty, and long texts are walked whole.
     """
-    prints = shared_scratch(documents.sparkSession).keep(
-        documents.select(
-            "doc_id",
-            digest("text").alias("digest"),
-            F.length(whole("text")).alias("n_chars"),
-            edit_fingerprints("text")["text"].alias("fingerprint"),
-        )
+    groups = components(documents)
+    texts = versions.select("doc_id", *(whole(n).alias(n) for n in ("text", "edited", "next")))
+    compared = texts.withColumn("of", edit_fingerprints("text", "edited", "next")).select(
+        "doc_id",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.col("of.text").alias("fingerprint"),
+        F.col("of.edited").alias("edited_fingerprint"),
+        likeness("of.text", "of.edited").alias("near_edited"),
+        likeness("of.text", "of.next").alias("near_next"),
+        digest("text").alias("digest"),
     )
-    grouped = lookup(prints, components(prints, documents), "digest")
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    stored = shared_scratch(documents.sparkSession).new_child("fingerprints")
+    with staged_steps(documents):
+        compared.write.parquet(stored.path, compression="zstd")
+    return lookup(stored.parent.scan(compared.schema, stored.name), groups, "digest").drop("digest")

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatehub.llm.corpus import version
-from estatehub.llm.linking import link_buckets, pick
+from estatehub.llm.linking import link_buckets
 from estatehub.llm.staging import staged_steps
 from estatehub.llm.texts import whole
-from estatehub.operators.joins import lookup
+from estatehub.operators.joins import lookup, pick
 
 PADDING = " \t\r"
 # Lines are shingled in UTF-32, where the n-th character is found without reading up to it.

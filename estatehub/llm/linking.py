@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatehub.llm.staging import Steps
-from estatehub.operators.joins import lookup
+from estatehub.operators.joins import lookup, pick
 
 # The members of a large bucket are compared in shares of about this many.
 SHARE_SIZE = 256
-# The 64-bit words of a sieve, which is all that is ever broadcast here.
-SIEVE_WORDS = 2**17
 
 
 class Similarity(Protocol):
@@ -62,20 +60,6 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFr
     return labelled.withColumn(name, F.coalesce(name, node))
 
 
-def pick(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """An inner join of many `rows` with the few, already stored keys that are `wanted`.
-
-    A bitmap of fixed size over the keys' hashes stops most other rows before the shuffle. It never
-    stops a match: with very many keys it merely lets more rows through to the join.
-    """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), SIEVE_WORDS).alias("_word")
-    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
-    sieve = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    passed = rows.select("*", word).join(F.broadcast(sieve), "_word")
-    passed = passed.where(bit.bitwiseAND(F.col("_bits")) != 0).select(*rows.columns)
-    return passed.join(wanted, key)
-
-
 def shared_buckets(members: DataFrame, steps: Steps) -> DataFrame:
     """The `members` of buckets that hold several, with its ``size`` and lowest node, ``leader``."""
     buckets = members.groupBy("bucket").agg(

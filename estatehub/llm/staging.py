@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from estatehub.session import MAX_SHUFFLE_PARTITIONS
 from estatehub.storage.folders import Folder, scratch_folder, shared_scratch
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,6 +25,8 @@ class Steps:
         size = int(str(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
         cores = folder.spark.sparkContext.defaultParallelism
         self._folder, self._files = folder, min(max(size // INPUT_BYTES_PER_FILE, cores), 2**31 - 1)
+        # For work that costs far more than its bytes suggest, and so must not be sized by those.
+        self.tasks = max(min(self._files // 4, MAX_SHUFFLE_PARTITIONS), 2 * cores)
 
     def keep(self, rows: DataFrame, runs_python: bool = False) -> DataFrame:
         """Write rows for later steps, and read them back.

@@ -1,18 +1,16 @@
-"""Union-find, SimHash, fuzzy lines and edit fingerprints, against comparing all pairs."""
+"""Union-find, SimHash and fuzzy lines, against comparing all pairs."""
 
 import itertools
 import random
 import re
-from collections import Counter
 
-import numpy as np
 import pytest
 import xxhash
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from estatehub.llm import fingerprints, lines, linking, simhash
+from estatehub.llm import lines, linking, simhash
 from estatehub.llm.lines_arrow import ArrowLineSimilarity
 from estatehub.llm.staging import staged_steps
 from estatehub.storage.folders import Folder
@@ -22,7 +20,6 @@ from tests.llm.support import (
     nulls_first,
     odd_rows,
     prose,
-    strings,
     with_clashing_columns,
 )
 from tests.support import frame, values
@@ -39,13 +36,6 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
     return text
 
 
-def reworded(text: str, share: float, draw: random.Random) -> str:
-    words = text.split()
-    for at in draw.sample(range(len(words)), int(share * len(words))):
-        words[at] = prose(draw.random(), 1)
-    return " ".join(words)
-
-
 def test_union_find_joins_paths_cycles_and_stars(spark):
     draw = random.Random(3)
     links = [*itertools.pairwise(range(-70, 0)), *itertools.pairwise(draw.sample(range(70), 70))]
@@ -189,106 +179,3 @@ def test_lines_just_over_the_threshold_nearly_always_share_a_band(spark, similar
     signed = similarity.signed_lines(documents(spark, enumerate(originals + extended)))
     buckets = dict(values(signed, "doc_id", "buckets"))
     assert sum(bool({*buckets[n]} & {*buckets[n + 1000]}) for n in range(1000)) >= 985
-
-
-@pytest.fixture(scope="module")
-def embedding():
-    return fingerprints.Embedding()
-
-
-def test_lockstep_walks_equal_walking_one_step_at_a_time(embedding):
-    def walked(text: bytes, walk: int) -> str:
-        written, at = [], 0
-        while at < len(text):
-            coin = (len(written) + int(embedding.offsets[text[at], walk])) % fingerprints.COINS
-            written.append(chr(embedding.digits[walk][text[at]]))
-            at += embedding.dwell[coin] == 1
-        return "".join(written[step] for step in embedding.samples if step < len(written))
-
-    texts = ["a", "é😀", prose(1, 50), prose(2, 7000)]
-    for text, found in zip(texts, embedding.fingerprints(strings(texts)).to_pylist(), strict=True):
-        for walk in range(fingerprints.WALKS):
-            assert found[walk :: fingerprints.WALKS].rstrip("-") == walked(text.encode(), walk)
-
-
-def test_likeness_falls_with_edit_distance_and_bands_find_small_edits(embedding):
-    draw, texts = random.Random(6), [prose(n, 300) for n in range(200)]
-    originals, means = embedding.fingerprints(strings(texts)).to_pylist(), []
-    for edits, least_recall in [(0, 1), (1, 0.98), (4, 0.95), (30, 0), (1500, 0)]:
-        copies = [edited(text, edits, draw) for text in texts]
-        prints = embedding.fingerprints(strings(copies)).to_pylist()
-        means.append(np.mean(list(map(embedding.likeness, originals, prints))))
-        shared = (
-            {*embedding.buckets(a, len(text))} & {*embedding.buckets(b, len(copy))}
-            for a, text, b, copy in zip(originals, texts, prints, copies, strict=True)
-        )
-        assert np.mean(list(map(bool, shared))) >= least_recall
-    assert means == sorted(means, reverse=True)
-    assert means[0] == 1 and means[1] > 0.9 and means[-1] < 0.2
-
-
-@settings(max_examples=1000)
-@given(st.text("ab😀", max_size=12), st.text("ab😀", max_size=12))
-def test_the_bounded_edit_distance_equals_the_full_table(a, b):
-    row = list(range(len(b) + 1))
-    for done, x in enumerate(a, start=1):
-        above, row = row, [done]
-        for n, y in enumerate(b):
-            row.append(min(row[n] + 1, above[n + 1] + 1, above[n] + (x != y)))
-    assert fingerprints.within_edits(a, b, row[-1])
-    assert not fingerprints.within_edits(a, b, row[-1] - 1)
-
-
-def test_edit_groups_hold_near_copies_but_not_texts_that_only_share_bands(spark):
-    base = prose(1, 600)
-    rows = [(5, base), (2, f"{base[:3000]}x{base[3000:]}"), (7, base), *odd_rows()]
-    rows += [(3, base[:-80] + base[:-81:-1]), (4, base[:-900] + base[:-901:-1])]
-    found = fingerprints.near_duplicates(with_clashing_columns(documents(spark, rows)))
-    groups = {3: 2, 5: 2, 7: 2, 9002: 9001}
-    expected = Counter((key, groups.get(key, key)) for key, _ in rows)
-    assert Counter(values(found, "doc_id", "component_id")) == expected
-
-
-@given(st.integers(0, 10**9), st.floats(0, fingerprints.MAX_EDIT_SHARE))
-def test_lengths_that_can_be_alike_share_a_class(length, share):
-    shorter = length - int(share * length)
-    assert {*fingerprints.length_classes(length)} & {*fingerprints.length_classes(shorter)}
-
-
-@pytest.mark.parametrize("base", [prose(1, 400), "ab" * 1000], ids=["prose", "periodic"])
-def test_large_edit_distances_are_exact(spark, base):
-    copy = edited(base, 250, random.Random(7))
-    (distance,) = spark.range(1).select(F.levenshtein(F.lit(base), F.lit(copy))).first()
-    assert fingerprints.within_edits(base, copy, distance)
-    assert not fingerprints.within_edits(base, copy, distance - 1)
-
-
-def test_the_allowed_edits_are_a_tenth_of_the_length_however_long_that_is(spark):
-    one, other = (prose(seed, 3000)[:18_000] for seed in "ab")
-    rows = [(1, one), (2, one + "#" * 2000), (3, other), (4, other + "#" * 2001)]
-    found = fingerprints.near_duplicates(documents(spark, rows))
-    assert dict(values(found, "doc_id", "component_id")) == {1: 1, 2: 1, 3: 3, 4: 4}
-
-
-def test_nine_in_ten_near_copies_link_at_every_length_up_to_the_threshold(spark):
-    # The texts and the damage to their copies are made up for the test.
-    draw, cases = random.Random(8), []
-    for length, share in itertools.product([20, 100, 300, 1000, 5000], [0.05, 0.1]):
-        for text in (prose(draw.random(), length // 2)[:length] for _ in range(100)):
-            cases.append(((length, share), 0.9, text, edited(text, int(share * length), draw)))
-    for words, share in itertools.product([400, 3000, 15_000], [0.01, 0.02, 0.03]):
-        text = prose(draw.random(), words)
-        cases.append(("reworded", 1, text, reworded(text, share, draw)))
-    for text in (prose(draw.random(), 500) for _ in range(10)):
-        cases.append(("line added", 1, text, f"{prose(draw.random(), 40)}\n{text}"))
-    for text in (prose(draw.random(), 6) * 60 for _ in range(10)):
-        cases.append(("repetitive", 1, text, edited(text, len(text) // 20, draw)))
-    rows = enumerate(text for case in cases for text in case[2:])
-    found = fingerprints.near_duplicates(documents(spark, rows))
-    groups, linked = dict(values(found, "doc_id", "component_id")), {}
-    for n, (kind, least, text, copy) in enumerate(cases):
-        assert fingerprints.within_edits(text, copy, max(len(text), len(copy)) // 10)
-        assert groups[2 * n] == 2 * n <= groups[2 * n + 1]
-        linked.setdefault((kind, least), []).append(groups[2 * n + 1] == 2 * n)
-    for (kind, least), hits in linked.items():
-        assert np.mean(hits) >= least, kind
