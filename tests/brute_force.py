@@ -604,6 +604,12 @@ def typed(value, kind: pa.DataType):
     return number if pa.types.is_decimal(kind) else int(number)
 
 
+def seeded_record(value) -> str:
+    """A guarantee counts if it has an id, so one that cannot be read as such must be left out."""
+    fields = folded(value)
+    return json.dumps(fields | {"garanti_id": as_text(fields.get("garanti_id"))})
+
+
 def cutover_inputs(input_dir, site: Site, is_live: bool) -> Path:
     """An input folder that holds what staging does before or after going live."""
     names = ("polled_entities", "code_lists", "erp_contracts", "erp_contract_lines", "erp_invoices")
@@ -612,7 +618,7 @@ def cutover_inputs(input_dir, site: Site, is_live: bool) -> Path:
     records = [row for row in tables["polled_entities"] if row["entity"] in DATASETS]
     if not is_live:
         records = [
-            {"entity": name, "record_id": e["entity_id"], "record": json.dumps(folded(e["value"]))}
+            {"entity": name, "record_id": e["entity_id"], "record": seeded_record(e["value"])}
             for name in DATASETS[1:]
             for e in legacy(input_dir, name)
         ]
