@@ -8,7 +8,7 @@ The groups are those that verifying every pair in every bucket would give. Most
 3. By the triangle inequality, texts can be alike only if their centres are within the limit plus
    their radii of each other. Only such texts are then compared themselves.
 
-Steps 2 and 3 work in tiles of bounded size, so no pair of texts is ever a row.
+All three work in tiles of bounded size, so no pair of texts is ever a row.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from estatehub.operators.joins import lookup, pick
 # A tile is two blocks, each of about so many texts or so many characters.
 BLOCK_TEXTS, BLOCK_CHARS = 128, 2**22
 _NEAR = "a bigint, b bigint, distance bigint, alike boolean"
+_LENGTHS_FIT = f"abs(length - its_length) <= {MAX_EDIT_SHARE}D * greatest(length, its_length)"
 
 
 def digest(text: Column | str) -> Column:
@@ -41,14 +42,28 @@ def allowed_edits(*lengths: int) -> int:
     return int(MAX_EDIT_SHARE * max(lengths))
 
 
-def _crowd(signed: DataFrame, steps: Steps) -> DataFrame:
-    """``bucket``, its ``size``, ``node`` and ``length`` for each distinct text that has company."""
-    members = signed.selectExpr("node", "xxhash64(digest) copy", "length", "explode(keys) bucket")
-    shared = steps.keep(members.groupBy("bucket").count().where("count > 1").drop("count"))
-    distinct = pick(members, shared, "bucket").groupBy("bucket", "copy", "length")
-    distinct = steps.keep(distinct.agg(F.min("node").alias("node")).drop("copy"))
-    sizes = distinct.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return steps.keep(lookup(distinct, sizes, "bucket", "inner"))
+def _banded(rows: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """The distinct texts with their ``node``, and the crowd of those that share a ``bucket``.
+
+    Two texts that are alone in a bucket and too unequal in length are no crowd.
+    """
+    described = {
+        "node": F.monotonically_increasing_id(),
+        "length": F.length("text"),
+        "keys": band_keys("text"),
+    }
+    with staged_steps(rows) as brief:
+        signed = brief.keep(rows.withColumns(described).drop("text"), runs_python=True)
+        distinct = signed.groupBy("digest", "length").agg(F.min("node"), F.min("doc_id"))
+        distinct = steps.keep(distinct.toDF("digest", "length", "node", "lowest"))
+        copies = brief.keep(signed.select("node").join(distinct, "node", "left_anti"))
+        members = signed.join(copies, "node", "left_anti")
+        members = members.selectExpr("node", "length", "explode(keys) AS bucket")
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+        crowd = brief.keep(pick(members, brief.keep(sizes), "bucket"))
+        twos = crowd.where("size = 2").groupBy("bucket").agg(F.min("length"), F.max("length"))
+        unequal = twos.toDF("bucket", "length", "its_length").where(f"NOT {_LENGTHS_FIT}")
+        return distinct, steps.keep(lookup(crowd, brief.keep(unequal), "bucket", "left_anti"))
 
 
 def _leaders(crowd: DataFrame) -> DataFrame:
@@ -58,34 +73,14 @@ def _leaders(crowd: DataFrame) -> DataFrame:
     ranked = crowd.join(crowd.groupBy("node").agg(rank), "node").groupBy("bucket")
     heads = ranked.agg(F.max_by("node", "rank"), F.max_by("length", "rank"), F.max("rank"))
     led = lookup(crowd, heads.toDF("bucket", "leader", "its_length", "rank"), "bucket", "inner")
-    fits = f"abs(length - its_length) <= {MAX_EDIT_SHARE}D * greatest(length, its_length)"
     votes = led.groupBy("node", "leader", "rank").agg(
-        F.expr(f"nullif(count_if(node != leader AND {fits}), 0) AS votes")
+        F.expr(f"nullif(count_if(node != leader AND {_LENGTHS_FIT}), 0) AS votes")
     )
     return votes.groupBy("node").agg(
         F.max_by("leader", "rank").alias("top"), F.max_by("leader", "votes").alias("leader")
     )
 
 
-def _followers(leaders: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
-    """``node``, ``centre`` and ``radius`` of the texts that are like their leader."""
-
-    def radii(own: pa.Array, theirs: pa.Array) -> pa.Array:
-        found = []
-        for a, b in zip(own.to_pylist(), theirs.to_pylist()):
-            limit = allowed_edits(len(a), len(b))
-            found.append(radius if (radius := edits(a, b, limit, limit)) <= limit else None)
-        return pa.array(found, pa.int64())
-
-    pairs = leaders.dropna().selectExpr("node", "leader AS centre")
-    centres = texts.selectExpr("node AS centre", "text AS theirs")
-    centres = pick(centres, pairs.select("centre").distinct(), "centre")
-    paired = lookup(pick(texts, pairs, "node"), centres, "centre", "inner")
-    radius = F.arrow_udf(radii, "bigint").asNondeterministic()("text", "theirs").alias("radius")
-    verified = paired.repartition(steps.tasks, "node").select("node", "centre", radius)
-    return steps.keep(verified.dropna(), runs_python=True)
-
-
 def _compare_tile(rows: Sequence[dict]) -> Iterator[tuple[int, int, int, bool]]:
     """The pairs of one tile that are near, leaving out those that its own links have united."""
     blocks = [list(block) for _, block in itertools.groupby(rows, lambda row: row["block"])]
@@ -110,6 +105,32 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(list(zip(*some)), ["a", "b", "distance", "alike"])
 
 
+def _in_tiles(seats: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+    """The `_NEAR` pairs of tiles, in which each ``node`` of a ``block`` meets an ``other``."""
+    seats = seats.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    tiles = pick(texts.select("node", "text"), steps.keep(seats), "node")
+    tiles = tiles.repartition(steps.tasks, "low", "high")
+    tiles = tiles.sortWithinPartitions("low", "high", "block")
+    return steps.keep(tiles.mapInArrow(_compare_tiles, _NEAR), runs_python=True)
+
+
+def _blocks(nodes: DataFrame, by: str) -> DataFrame:
+    """Deal the nodes with one value of `by` into as many blocks as their ``length`` calls for."""
+    shares = f"greatest(count(*) DIV {BLOCK_TEXTS}, sum(length) DIV {BLOCK_CHARS}) + 1 AS shares"
+    block = f"shiftrightunsigned(xxhash64({by}, pmod(xxhash64(node), shares)), 1) AS block"
+    return lookup(nodes, nodes.groupBy(by).agg(F.expr(shares)), by).selectExpr("node", by, block)
+
+
+def _followers(texts: DataFrame, steps: Steps) -> DataFrame:
+    """``centre``, ``node`` and ``radius`` of the texts that are like their ``leader``."""
+    blocks = _blocks(texts.where("leader IS NOT NULL").drop("text"), "leader")
+    # Facing each block is one of its leader alone, which sorts first.
+    facing = blocks.selectExpr("leader AS node", "~block AS block", "block AS other").distinct()
+    seats = facing.union(blocks.selectExpr("node", "block", "~block"))
+    seats = seats.selectExpr("*", "node AS root", "0 AS radius", "array(0) AS buckets")
+    return _in_tiles(seats, texts, steps).selectExpr("a AS centre", "b AS node", "distance radius")
+
+
 def _near(members: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
     """The `_NEAR` pairs: of one ``bucket`` and two roots, and within the limit plus their radii.
 
@@ -119,11 +140,7 @@ def _near(members: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
     mixed = members.groupBy("bucket").agg(F.expr("min(root) != max(root) AS is_mixed"))
     members = steps.keep(lookup(members, mixed.where("is_mixed"), "bucket", "left_semi"))
     nodes = texts.select("node", "top", "length").join(members, "node", "left_semi")
-    shares = f"greatest(count(*) DIV {BLOCK_TEXTS}, sum(length) DIV {BLOCK_CHARS}) + 1 AS shares"
-    blocks = lookup(nodes, nodes.groupBy("top").agg(F.expr(shares)), "top").selectExpr(
-        "node", "xxhash64(top, pmod(xxhash64(node), shares)) AS block"
-    )
-    placed = steps.keep(members.join(blocks, "node"))
+    placed = steps.keep(members.join(_blocks(nodes, "top"), "node"))
     met = placed.groupBy("bucket", F.col("block").alias("other")).agg(
         F.expr("IF(min(root) = max(root), min(root), NULL) AS only_root")
     )
@@ -132,12 +149,8 @@ def _near(members: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
         .where("NOT root <=> only_root")
         .groupBy("node", "root", "radius", "block", "other")
         .agg(F.collect_list("bucket").alias("buckets"))
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
     )
-    tiles = pick(texts.select("node", "text"), steps.keep(seats), "node")
-    tiles = tiles.repartition(steps.tasks, "low", "high")
-    tiles = tiles.sortWithinPartitions("low", "high", "block")
-    return steps.keep(tiles.mapInArrow(_compare_tiles, _NEAR), runs_python=True)
+    return _in_tiles(seats, texts, steps)
 
 
 def _doubtful(near: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -154,14 +167,14 @@ def _doubtful(near: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame
     )
 
 
-def _link(crowd: DataFrame, leaders: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+def _link(crowd: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
     """The `union_find` of the crowd."""
 
     def united(roots: DataFrame, near: DataFrame) -> DataFrame:
         links = near.where("alike").select("a", "b")
         return roots if links.isEmpty() else union_find(roots.toDF("a", "b").union(links), steps)
 
-    followers = _followers(leaders, texts, steps)
+    followers = _followers(texts, steps)
     roots = union_find(followers.selectExpr("node AS a", "centre AS b"), steps)
     nodes = texts.join(followers, "node", "left").selectExpr(
         "node", "length", "coalesce(centre, node) AS centre", "coalesce(radius, 0) AS radius"
@@ -182,19 +195,10 @@ def components(documents: DataFrame) -> DataFrame:
     """The ``component_id`` of each text's `digest`: the lowest ``doc_id`` of its group."""
     rows = documents.select("doc_id", digest("text").alias("digest"), whole("text").alias("text"))
     with staged_steps(documents) as steps:
-        described = {
-            "node": F.monotonically_increasing_id(),
-            "length": F.length("text"),
-            "keys": band_keys("text"),
-        }
-        signed = steps.keep(rows.withColumns(described).drop("text"), runs_python=True)
-        crowd = _crowd(signed, steps)
-        leaders = steps.keep(_leaders(crowd))
-        distinct = signed.groupBy("digest", "length").agg(F.min("node"), F.min("doc_id"))
-        distinct = steps.keep(distinct.toDF("digest", "length", "node", "lowest"))
-        wanted = steps.keep(distinct.join(leaders, "node").drop("lowest", "leader"))
+        distinct, crowd = _banded(rows, steps)
+        wanted = steps.keep(distinct.join(_leaders(crowd), "node").drop("lowest"))
         texts = steps.keep(pick(rows.drop("doc_id"), wanted, "digest").distinct().drop("digest"))
-        grouped = with_root(distinct, _link(crowd, leaders, texts, steps), "node", "root")
+        grouped = with_root(distinct, _link(crowd, texts, steps), "node", "root")
         names = grouped.groupBy("root").agg(F.min("lowest").alias("component_id"))
         named = lookup(grouped, names, "root", "inner")
         return steps.result(named.select("digest", "component_id"))
