@@ -83,8 +83,9 @@ def _leaders(crowd: DataFrame) -> DataFrame:
 
 def _compare_tile(rows: Sequence[dict]) -> Iterator[tuple[int, int, int, bool]]:
     """The pairs of one tile that are near, leaving out those that its own links have united."""
-    blocks = [list(block) for _, block in itertools.groupby(rows, lambda row: row["block"])]
-    for a, b in itertools.product(*blocks) if blocks[1:] else itertools.combinations(rows, 2):
+    sides = ([row for row in rows if row["block"] == row[side]] for side in ("low", "high"))
+    is_one_block = rows[0]["low"] == rows[0]["high"]
+    for a, b in itertools.combinations(rows, 2) if is_one_block else itertools.product(*sides):
         if a["root"] == b["root"] or a["buckets"].isdisjoint(b["buckets"]):
             continue
         enough = allowed_edits(len(a["text"]), len(b["text"]))
@@ -118,7 +119,7 @@ def _blocks(nodes: DataFrame, by: str) -> DataFrame:
     """Deal the nodes with one value of `by` into as many blocks as their ``length`` calls for."""
     shares = f"greatest(count(*) DIV {BLOCK_TEXTS}, sum(length) DIV {BLOCK_CHARS}) + 1 AS shares"
     block = f"shiftrightunsigned(xxhash64({by}, pmod(xxhash64(node), shares)), 1) AS block"
-    return lookup(nodes, nodes.groupBy(by).agg(F.expr(shares)), by).selectExpr("node", by, block)
+    return lookup(nodes, nodes.groupBy(by).agg(F.expr(shares)), by).selectExpr("*", block)
 
 
 def _followers(texts: DataFrame, steps: Steps) -> DataFrame:
@@ -135,18 +136,28 @@ def _near(members: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
     """The `_NEAR` pairs: of one ``bucket`` and two roots, and within the limit plus their radii.
 
     `members` has ``bucket``, ``node``, ``root`` and ``radius``. Texts with the same ``top`` share
-    many buckets, so blocks are made of those, and a text is sent once to each block that it meets.
+    many buckets, so a block is made of such texts of similar length. A text is sent once to each
+    block in which it may have a partner.
     """
     mixed = members.groupBy("bucket").agg(F.expr("min(root) != max(root) AS is_mixed"))
     members = steps.keep(lookup(members, mixed.where("is_mixed"), "bucket", "left_semi"))
-    nodes = texts.select("node", "top", "length").join(members, "node", "left_semi")
-    placed = steps.keep(members.join(_blocks(nodes, "top"), "node"))
+    kin = F.expr(f"xxhash64(top, int(log({1 + 2 * MAX_EDIT_SHARE}D, length + 1))) AS kin")
+    nodes = texts.select("node", kin, "length").join(members, "node", "left_semi")
+    placed = steps.keep(
+        members.join(_blocks(nodes, "kin"), "node").selectExpr(
+            "* EXCEPT (kin, length)",
+            f"floor((length - radius) * {1 - MAX_EDIT_SHARE}D) AS shortest",
+            "length + radius AS longest",
+        )
+    )
     met = placed.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.expr("IF(min(root) = max(root), min(root), NULL) AS only_root")
+        F.expr("IF(min(root) = max(root), min(root), NULL) AS only_root"),
+        F.expr("min(shortest) AS lower"),
+        F.expr("max(longest) AS upper"),
     )
     seats = (
         lookup(placed, met, "bucket", "inner")
-        .where("NOT root <=> only_root")
+        .where("NOT root <=> only_root AND shortest <= upper AND longest >= lower")
         .groupBy("node", "root", "radius", "block", "other")
         .agg(F.collect_list("bucket").alias("buckets"))
     )

@@ -24,7 +24,7 @@ ZONES, ZONES_APART = 8, (3, 4)
 # The runs of a zone fall into bins by so many bits of their hash.
 BIN_BITS = 6
 # A walk reads about so many characters, at two steps for each. Its anchor is the first few of them.
-MAX_SPAN, ANCHOR_SHARE = 13, 0.6
+MAX_SPAN, ANCHOR_SHARE = 13, 0.75
 BITS_PER_STEP = 2
 # Each class of length starts at this multiple of the one before.
 CLASS_RATIO = 1.5
