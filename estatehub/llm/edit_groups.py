@@ -108,7 +108,8 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _in_tiles(seats: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
     """The `_NEAR` pairs of tiles, in which each ``node`` of a ``block`` meets an ``other``."""
-    seats = seats.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    tile = ("least(block, other) AS low", "greatest(block, other) AS high")
+    seats = seats.selectExpr(*tile, "block", "node", "root", "radius", "buckets")
     tiles = pick(texts.select("node", "text"), steps.keep(seats), "node")
     tiles = tiles.repartition(steps.tasks, "low", "high")
     tiles = tiles.sortWithinPartitions("low", "high", "block")
@@ -132,6 +133,23 @@ def _followers(texts: DataFrame, steps: Steps) -> DataFrame:
     return _in_tiles(seats, texts, steps).selectExpr("a AS centre", "b AS node", "distance radius")
 
 
+def _meetings(placed: DataFrame) -> DataFrame:
+    """For each ``block`` and ``other``: the buckets ``shared``, and what the other has in those."""
+    present = placed.groupBy("bucket", "block").agg(
+        F.expr("struct(min(root) first, max(root) last, min(shortest) low, max(longest) high) has")
+    )
+    pairs = lookup(present, present.toDF("bucket", "other", "theirs"), "bucket", "inner").where(
+        "least(has.first, theirs.first) < greatest(has.last, theirs.last)"
+        " AND has.low <= theirs.high AND has.high >= theirs.low"
+    )
+    return pairs.groupBy("block", "other").agg(
+        F.expr("collect_list(bucket) AS shared"),
+        F.expr("IF(min(theirs.first) = max(theirs.last), min(theirs.first), NULL) AS only_root"),
+        F.expr("min(theirs.low) AS lower"),
+        F.expr("max(theirs.high) AS upper"),
+    )
+
+
 def _near(members: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
     """The `_NEAR` pairs: of one ``bucket`` and two roots, and within the limit plus their radii.
 
@@ -150,16 +168,11 @@ def _near(members: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
             "length + radius AS longest",
         )
     )
-    met = placed.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.expr("IF(min(root) = max(root), min(root), NULL) AS only_root"),
-        F.expr("min(shortest) AS lower"),
-        F.expr("max(longest) AS upper"),
-    )
-    seats = (
-        lookup(placed, met, "bucket", "inner")
-        .where("NOT root <=> only_root AND shortest <= upper AND longest >= lower")
-        .groupBy("node", "root", "radius", "block", "other")
-        .agg(F.collect_list("bucket").alias("buckets"))
+    buckets = F.collect_list("bucket").alias("buckets")
+    each_once = placed.groupBy(*placed.drop("bucket").columns).agg(buckets)
+    seats = each_once.join(_meetings(placed), "block").where(
+        "NOT root <=> only_root AND shortest <= upper AND longest >= lower"
+        " AND arrays_overlap(buckets, shared)"
     )
     return _in_tiles(seats, texts, steps)
 
