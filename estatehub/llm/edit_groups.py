@@ -24,7 +24,7 @@ from estatehub.llm.edit_distance import edits
 from estatehub.llm.linking import union_find, with_root
 from estatehub.llm.staging import Steps, staged_steps
 from estatehub.llm.texts import whole
-from estatehub.llm.walk_bands import MAX_EDIT_SHARE, band_keys
+from estatehub.llm.walk_bands import MAX_EDIT_SHARE, band_keys, shared_keys
 from estatehub.operators.joins import lookup, pick
 
 # A tile is two blocks, each of about so many texts or so many characters.
@@ -57,10 +57,12 @@ def _banded(rows: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
         distinct = signed.groupBy("digest", "length").agg(F.min("node"), F.min("doc_id"))
         distinct = steps.keep(distinct.toDF("digest", "length", "node", "lowest"))
         copies = brief.keep(signed.select("node").join(distinct, "node", "left_anti"))
-        members = signed.join(copies, "node", "left_anti")
-        members = members.selectExpr("node", "length", "explode(keys) AS bucket")
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        crowd = brief.keep(pick(members, brief.keep(sizes), "bucket"))
+        signed = signed.join(copies, "node", "left_anti")
+        sizes = shared_keys(signed, "keys").selectExpr("xxhash64(key) AS bucket", "size")
+        members = signed.selectExpr("*", "explode(sequence(1, length(keys), 8)) AS at").selectExpr(
+            "node", "length", "xxhash64(substring(keys, at, 8)) AS bucket"
+        )
+        crowd = brief.keep(pick(members, brief.keep(sizes, runs_python=True), "bucket"))
         twos = crowd.where("size = 2").groupBy("bucket").agg(F.min("length"), F.max("length"))
         unequal = twos.toDF("bucket", "length", "its_length").where(f"NOT {_LENGTHS_FIT}")
         return distinct, steps.keep(lookup(crowd, brief.keep(unequal), "bucket", "left_anti"))

@@ -12,6 +12,7 @@ logarithm of its length. Near duplicates are found by `walk_bands` and verified
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -31,6 +32,8 @@ COINS = 2**16
 SAMPLES_PER_OCTAVE = 16
 # Texts of similar length are walked side by side, up to this many bytes at once.
 LOCKSTEP_BYTES = 2 * 2**20
+# Fewer texts than this are walked more quickly one by one, with the same result.
+MIN_LOCKSTEP_TEXTS = 8
 SLICE_BYTES = 16 * 2**20
 SEED = 7
 DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
@@ -53,8 +56,10 @@ class Embedding:
         self.ends = np.cumsum(self.spans)
         self.samples = self.ends - 1 - (draw.random(len(self.spans)) * self.spans).astype(int)
 
-    def dwell_times(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """How many steps each walk stays on each byte, by byte, text and walk."""
+    def clocks(self, texts: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """For each text, by walk and byte, the step at which the walk moves on, modulo `COINS`."""
+        if len(texts) < MIN_LOCKSTEP_TEXTS:
+            return [np.array([*map(self._alone, self.offsets[text].T)]) for text in texts]
         padded = np.zeros((max(map(len, texts)), len(texts)), np.uint8)
         for column, text in enumerate(texts):
             padded[: len(text), column] = text
@@ -63,21 +68,27 @@ class Embedding:
         for row in cells.reshape(-1, len(clock)):
             np.add(clock, row, coin)
             self.dwell.take(coin, None, row, "wrap")
-            np.add(clock, row, clock)
-        return cells
+            clock = np.add(clock, row, row)
+        return [cells[: len(text), column].T for column, text in enumerate(texts)]
+
+    def _alone(self, offsets: np.ndarray) -> np.ndarray:
+        dwell, last, clock = self.dwell.astype(np.uint8).tobytes(), COINS - 1, 0
+        steps = (clock := clock + dwell[clock + each & last] & last for each in offsets.copy().data)
+        return np.fromiter(steps, np.uint16, len(offsets))
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
         distinct = texts.cast(pa.binary()).dictionary_encode()
         content = [np.frombuffer(text, np.uint8) for text in distinct.dictionary.to_pylist()]
         found = [""] * len(content)
         for group in _similar_lengths([len(text) for text in content]):
-            times = self.dwell_times([content[n] for n in group])
-            for column, n in enumerate(group):
-                found[n] = self._sampled(content[n], times[: len(content[n]), column])
+            for n, clocks in zip(group, self.clocks([content[n] for n in group])):
+                found[n] = self._sampled(content[n], np.ascontiguousarray(clocks))
         return pa.array(found, pa.string()).take(distinct.indices)
 
-    def _sampled(self, text: np.ndarray, times: np.ndarray) -> str:
-        leaves_at = np.cumsum(times.T, axis=1, dtype=np.int64)
+    def _sampled(self, text: np.ndarray, clocks: np.ndarray) -> str:
+        leaves_at, wraps = clocks.astype(np.int64), clocks[:, 1:] < clocks[:, :-1]
+        if wraps.any():
+            leaves_at[:, 1:] += COINS * np.cumsum(wraps, axis=1)
         counts = np.searchsorted(self.samples, leaves_at[:, -1]) if len(text) else [0] * WALKS
         digits = np.full((max(*counts, 1), WALKS), ENDED, np.uint8)
         for walk, count in enumerate(counts):
@@ -102,7 +113,9 @@ def _similar_lengths(lengths: Sequence[int]) -> Iterator[list[int]]:
     """Groups of indices whose texts fit into `LOCKSTEP_BYTES` when padded to the longest."""
     order = sorted(range(len(lengths)), key=lengths.__getitem__)
     while order:
-        count = max(LOCKSTEP_BYTES // max(lengths[order[-1]], 1), 1)
+        longest = lengths[order[-1]]
+        alike = len(order) - bisect.bisect_left(order, longest // 3, key=lengths.__getitem__)
+        count = min(max(LOCKSTEP_BYTES // max(longest, 1), 1), alike)
         yield order[-count:]
         del order[-count:]
 
@@ -159,7 +172,7 @@ def compare_edits(versions: DataFrame, documents: DataFrame) -> DataFrame:
     among the `documents`, as in `near_duplicates`. Null is empty, and long texts are walked whole.
     """
     groups = components(documents)
-    texts = versions.select("doc_id", *(whole(n).alias(n) for n in ("text", "edited", "next")))
+    texts = versions.select("doc_id", "text", "edited", "next").fillna("")
     compared = texts.withColumn("of", edit_fingerprints("text", "edited", "next")).select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_chars"),

@@ -9,10 +9,11 @@ line or passage that many texts share does not make a bucket.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
 from estatehub.llm.edit_distance import code_points
 from estatehub.llm.texts import offsets_of, per_text
@@ -29,6 +30,7 @@ BITS_PER_STEP = 2
 # Each class of length starts at this multiple of the one before.
 CLASS_RATIO = 1.5
 TEXTS_PER_BLOCK = 128
+KEYS_PER_PART = 2**19
 SEED = 7
 _EMPTY = np.iinfo(np.int64).max
 
@@ -111,5 +113,46 @@ class AnchoredWalks:
 
 
 def band_keys(text: Column | str) -> Column:
-    """The keys of the buckets that a whole text falls into. Null is empty."""
-    return per_text(AnchoredWalks().bands, text, "array<bigint>")
+    """The buckets that a whole text falls into, as keys of 8 bytes end to end. Null is empty.
+
+    In that form Spark stores and moves them far more cheaply than as an array.
+    """
+    walks = AnchoredWalks()
+
+    def packed(texts: pa.Array) -> pa.Array:
+        keys = walks.bands(texts)
+        each = np.split(keys.values.to_numpy(), keys.offsets.to_numpy()[1:])[:-1]
+        return pa.array([own.tobytes() for own in each], pa.binary())
+
+    return per_text(packed, text, "binary")
+
+
+def shared_keys(rows: DataFrame, keys: str) -> DataFrame:
+    """Each ``key`` that is among the `band_keys` of several stored rows, and its ``size``.
+
+    Nearly all keys occur once. So instead of a row each, they travel in packets: counted within
+    their batch, and dealt by value into parts of bounded size.
+    """
+    parts = rows.count() * BANDS // KEYS_PER_PART + 1
+
+    def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = np.column_stack(np.unique(_longs(batch[0]), return_counts=True))
+            counted = counted[np.argsort(counted[:, 0] % parts)]
+            numbers, starts = np.unique(counted[:, 0] % parts, return_index=True)
+            content = [each.tobytes() for each in np.split(counted, starts)[1:]]
+            yield pa.record_batch({"part": numbers, "packet": pa.array(content, pa.binary())})
+
+    def add_up(part: pa.Table) -> pa.Table:
+        found, counts = _longs(part["packet"]).reshape(-1, 2).T
+        distinct, which = np.unique(found, return_inverse=True)
+        sizes = np.bincount(which, counts).astype(np.int64)
+        shared = pa.array(distinct[sizes > 1]).view(pa.binary(8)).cast(pa.binary())
+        return pa.table({"key": shared, "size": sizes[sizes > 1]})
+
+    dealt = rows.select(keys).mapInArrow(packets, "part bigint, packet binary")
+    return dealt.groupBy("part").applyInArrow(add_up, "key binary, size bigint")
+
+
+def _longs(packed: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), np.int64)

@@ -45,7 +45,10 @@ def embedding():
     return fingerprints.Embedding()
 
 
-def test_lockstep_walks_equal_walking_one_step_at_a_time(embedding):
+@pytest.mark.parametrize("together", [1, 8])
+def test_lockstep_walks_equal_walking_one_step_at_a_time(embedding, monkeypatch, together):
+    monkeypatch.setattr(fingerprints, "MIN_LOCKSTEP_TEXTS", together)
+
     def walked(text: bytes, walk: int) -> str:
         written, at = [], 0
         while at < len(text):
