@@ -11,7 +11,7 @@ from __future__ import annotations
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatehub.llm.corpus import version
@@ -139,6 +139,22 @@ class LineSimilarity:
             "alike", jaccard >= self.threshold
         )
 
+    def prefixes(self, texts: DataFrame) -> DataFrame:
+        """Each line's rarest shingles among the `texts`: one more than an alike line can lack.
+
+        So the rarest shingle that alike lines share is in both prefixes. The shorter of them can
+        have still fewer shingles to itself, and there it ``is_early`` (Xiao, Wang, Lin and Yu,
+        "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+        """
+        coded = texts.selectExpr("node", f"array_distinct({self._hashes('text')}) AS codes")
+        tokens = coded.selectExpr("node", "size(codes) AS size", "explode_outer(codes) AS token")
+        counted = lookup(tokens, tokens.groupBy("token").count(), "token", "inner")
+        before = F.row_number().over(Window.partitionBy("node").orderBy("count", "token")) - 1
+        unshared = F.col("size") * (1 - self.threshold)
+        is_early = F.col("before") <= F.ceil(unshared / (1 + self.threshold))
+        ranked = counted.withColumn("before", before).where(F.col("before") <= F.ceil(unshared))
+        return ranked.select("node", "token", is_early.alias("is_early"))
+
 
 def _surviving_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each document ``version``, the ``numbers`` of its lines that stand for a component."""
@@ -199,7 +215,7 @@ def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarit
 
     Lines end at a line feed and are compared without their padding. Blank lines always stay and
     are not counted, and a null text stays null. A null ``doc_id`` comes first. Rows with the same
-    id and text are one document, and get the same result.
+    id and text are one document, and get the same result. A line of any length is compared whole.
     """
     rewritten = _rewritten(documents.select("doc_id", "text"), similarity)
     return rewritten.select("row.doc_id", "text", "lines_kept", "lines_removed")

@@ -16,6 +16,8 @@ from estatehub.operators.joins import lookup, pick
 
 # The members of a large bucket are compared in shares of about this many.
 SHARE_SIZE = 256
+# A bucket with more strays than this is searched by prefixes. Neither way loses a link.
+FEW_STRAYS = 32
 
 
 class Similarity(Protocol):
@@ -30,6 +32,9 @@ class Similarity(Protocol):
     def verify(self, pairs: DataFrame) -> DataFrame:
         """Add ``alike`` to rows with ``text_a``, ``text_b`` and their sketches."""
 
+    def prefixes(self, texts: DataFrame) -> DataFrame:
+        """Rows of ``node``, ``token`` and ``is_early``. Alike texts share a token early in one."""
+
 
 def union_find(links: DataFrame, steps: Steps) -> DataFrame:
     """``node`` and ``root``, the lowest node of its set, from links between ``a`` and ``b``.
@@ -81,7 +86,8 @@ def link_buckets(
     The result is that of verifying every pair, at far less cost. Members are first compared with
     their bucket's leader alone, which unites a group of copies in linear time. A pair can then
     matter only if its ends are still in different sets, so only strays outside their leader's
-    set meet the other members.
+    set meet the other members. Where strays are many, as among texts from one template, members
+    meet only if their prefixes have a token in common.
     """
     crowd = steps.keep(shared_buckets(members, steps))
     texts = steps.keep(similarity.sketched(steps.keep(fetch(crowd.select("node").distinct()))))
@@ -98,7 +104,16 @@ def link_buckets(
     roots = union_find(verified(followers.selectExpr("node AS a", "leader AS b")), steps)
     placed = with_root(followers.where("size > 2"), roots, "node", "root")
     placed = with_root(placed, roots, "leader", "leader_root").join(texts.drop("text"), "node")
-    more = verified(steps.keep(_open_pairs(steps.keep(placed), similarity)))
+    placed = steps.keep(placed)
+    strays = placed.where("root != leader_root").groupBy("bucket").count()
+    scattered = steps.keep(strays.where(F.col("count") > FEW_STRAYS).select("bucket"))
+    pairs = _open_pairs(lookup(placed, scattered, "bucket", "left_anti"), similarity)
+    if not scattered.isEmpty():
+        nodes = lookup(placed, scattered, "bucket", "left_semi").select("node", "root").distinct()
+        tokens = similarity.prefixes(texts.join(nodes, "node").repartition(steps.tasks, "node"))
+        tokens = steps.keep(tokens.join(nodes, "node"))
+        pairs = pairs.union(_prefix_pairs(tokens, texts.drop("text"), similarity))
+    more = verified(steps.keep(pairs))
     return union_find(roots.toDF("a", "b").union(more), steps) if more.count() else roots
 
 
@@ -124,3 +139,29 @@ def _open_pairs(placed: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.expr("root_b IS NULL OR root_a < root_b") & similarity.could_be_alike())
         .selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
     )
+
+
+def _prefix_pairs(tokens: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs from different sets that share a token which is early in at least one of them.
+
+    The largest set that has a token is on one side only, so that its members never meet each other.
+    """
+    sets = tokens.groupBy("token", "root").agg(F.expr("count(*) n"), F.expr("any(is_early) early"))
+    usage = sets.groupBy("token").agg(
+        F.expr("max_by(root, struct(n, root)) AS largest"),
+        F.expr(f"sum(n) DIV {SHARE_SIZE} + 1 AS shares"),
+        F.expr("count(*) > 1 AND any(early) AS matters"),
+    )
+    used = lookup(tokens, usage.where("matters"), "token", "inner").join(sketches, "node")
+    # In role 0 the early token is on the left side, and in role 1 on the right.
+    left = used.where("root != largest").selectExpr("*", "explode(sequence(0, shares - 1)) share")
+    left = left.selectExpr("*", "explode(sequence(int(NOT is_early), 1)) AS role")
+    right = used.selectExpr("*", "pmod(xxhash64(node), shares) AS share")
+    right = right.selectExpr("*", "explode(sequence(0, int(is_early))) AS role")
+    key = ["token", "share", "role"]
+    left, right = (
+        side.selectExpr(*key, f"node AS {end}", f"root AS root_{end}", f"sketch AS sketch_{end}")
+        for end, side in {"a": left, "b": right}.items()
+    )
+    met = left.join(right, key).where(F.expr("root_a != root_b") & similarity.could_be_alike())
+    return met.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")

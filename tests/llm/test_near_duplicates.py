@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from estatehub.llm import lines, linking, simhash
-from estatehub.llm.lines_arrow import ArrowLineSimilarity
 from estatehub.llm.staging import staged_steps
 from estatehub.storage.folders import Folder
 from tests.llm.support import (
@@ -24,10 +23,6 @@ from tests.llm.support import (
 )
 from tests.support import frame, values
 
-BOTH_FORMS = pytest.mark.parametrize(
-    "similarity", [lines.LineSimilarity(), ArrowLineSimilarity()], ids=["native", "arrow"]
-)
-
 
 def edited(text: str, edits: int, draw: random.Random) -> str:
     for _ in range(edits):
@@ -143,8 +138,7 @@ def plain_line_dedup(rows) -> list[tuple]:
     return nulls_first(results)
 
 
-@BOTH_FORMS
-def test_line_dedup_equals_all_pairs(spark, monkeypatch, similarity):
+def test_line_dedup_equals_all_pairs(spark, monkeypatch):
     plans, keep = [], Folder.keep
 
     def recording(folder, rows):
@@ -156,10 +150,9 @@ def test_line_dedup_equals_all_pairs(spark, monkeypatch, similarity):
     stock = [prose(n, draw.choice([1, 12, 30, 60])) + "é😀" for n in range(40)]
     picks = ([edited(draw.choice(stock), draw.randint(0, 3), draw) for _ in "1234"] for _ in stock)
     rows = [(n, "\n".join([*own, "", " Read more\r"])) for n, own in enumerate(picks)] + odd_rows()
-    found = values(lines.dedup_lines(with_clashing_columns(documents(spark, rows)), similarity))
+    found = values(lines.dedup_lines(with_clashing_columns(documents(spark, rows))))
     assert found == plain_line_dedup(rows)
-    assert not re.search("InArrow|InPandas|Cartesian|NestedLoop", "".join(plans))
-    assert ("Python" in "".join(plans)) == isinstance(similarity, ArrowLineSimilarity)
+    assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", "".join(plans))
 
 
 def test_a_document_goes_only_with_its_last_line_however_long_that_is(spark):
@@ -171,11 +164,23 @@ def test_a_document_goes_only_with_its_last_line_however_long_that_is(spark):
     assert values(kept, "doc_id", "text") == [(1, line), (3, "own"), (4, None), (5, "\n")]
 
 
-@BOTH_FORMS
 @pytest.mark.parametrize("words", [5, 14, 60])
-def test_lines_just_over_the_threshold_nearly_always_share_a_band(spark, similarity, words):
+def test_lines_just_over_the_threshold_nearly_always_share_a_band(spark, words):
     originals = [prose(n, words).ljust(16, "x") for n in range(1000)]
     extended = [line + prose(-1, 50)[: len(shingles(line)) // 4] for line in originals]
-    signed = similarity.signed_lines(documents(spark, enumerate(originals + extended)))
+    signed = lines.LineSimilarity().signed_lines(documents(spark, enumerate(originals + extended)))
     buckets = dict(values(signed, "doc_id", "buckets"))
     assert sum(bool({*buckets[n]} & {*buckets[n + 1000]}) for n in range(1000)) >= 985
+
+
+def test_lines_from_one_template_lose_no_link_and_are_not_all_paired(spark):
+    draw, template = random.Random(11), f"{prose('head', 14)} {{}} {prose('tail', 14)}"
+    filled = [template.format(f"{draw.getrandbits(128):032x}") for _ in range(400)]
+    filled += [line.replace("7", "8", 1)[:-2] for line in filled[100:140]]
+    rows = list(enumerate(filled))
+    expected = plain_line_dedup(rows)
+    assert values(lines.dedup_lines(documents(spark, rows))) == expected
+    assert sum(removed for *_, removed in expected) == 40
+    tokens = lines.LineSimilarity().prefixes(frame(spark, "node long, text string", *rows))
+    meetings = tokens.groupBy("token").agg(F.expr("count_if(is_early) * (count(*) - 1) AS n"))
+    assert sum(values(meetings, "n")) < 10 * len(rows)
