@@ -24,7 +24,7 @@ PADDING = " \t\r"
 # Lines are shingled in UTF-32, where the n-th character is found without reading up to it.
 CHARACTER_BYTES = 4
 # So many shingles are hashed per row, which spreads the cost of aggregating a row.
-SHINGLES_PER_ROW = 16
+SHINGLES_PER_ROW = 32
 # The 64-bit words of the bitmap that stands in for a line while pairs are sifted.
 BITMAP_WORDS = 32
 SEED = 5
