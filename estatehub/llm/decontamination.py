@@ -5,13 +5,13 @@ block-max WAND retrieves all items above their threshold, and each of those is v
 of its question and of its answer stands around the passage. Case and punctuation do not count.
 The corpus is never shuffled: the index goes to the documents, in parts of bounded size.
 
-Items of few but long words, or in a script without spaces, are also searched for by their letters.
+Every item is indexed: one of a single word by that word, and in scripts without spaces each
+character is a word.
 """
 
 from __future__ import annotations
 
 import functools
-from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatehub.llm.staging import Steps, staged_steps
-from estatehub.llm.texts import BETWEEN_WORDS, Words, offsets_of, per_text, whole, words_of
+from estatehub.llm.texts import Words, offsets_of, per_text, whole, words_of
 from estatehub.llm.wand import BlockMaxIndex
 from estatehub.operators.joins import lookup
 
@@ -42,12 +42,12 @@ THRESHOLD_SHARE = 0.75
 # Impacts are scaled so that every item's threshold is this integer.
 THRESHOLD = 2**20
 INDEX_WORDS = 1_000_000
-# So many bytes of letters say about as much as `GRAM_WORDS` words: 24 Latin ones, or 8 Chinese.
-MIN_LETTER_BYTES = 24
-# Scripts without spaces have such letters. Their items can merge with the words around them.
-CASELESS = r"\p{Lo}"
+# A character, with its marks, of a script that puts no spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
 
-LEAKS = "array<struct<item_id bigint, bm25 double, question_overlap double, answer_overlap double>>"
+LEAKS = """array<struct<
+    item_id bigint, bm25 double, question_overlap double, answer_overlap double, is_short boolean
+>>"""
 
 
 class Leak(NamedTuple):
@@ -55,6 +55,7 @@ class Leak(NamedTuple):
     bm25: float
     question_overlap: float
     answer_overlap: float
+    is_short: bool
 
     @property
     def strength(self) -> tuple[float, float]:
@@ -79,27 +80,27 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 
 
 def _word_lists(texts: pa.Array) -> pa.ListArray:
-    words = words_of(texts)
+    words = words_of(texts, alone=UNSPACED)
     return pa.ListArray.from_arrays(words.offsets, words.vocabulary.take(words.ids))
 
 
 def _leak_lists(found: list[list[Leak]]) -> pa.ListArray:
-    fields = zip(Leak._fields, [pa.int64(), pa.float64(), pa.float64(), pa.float64()])
+    fields = zip(Leak._fields, [pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.bool_()])
     return pa.array(found, pa.list_(pa.struct(fields)))
 
 
-def _with_weights(items: DataFrame, count: int, words: int) -> DataFrame:
-    """Add ``weights``: the BM25 weight in the item of each successive pair of its ``words``."""
-    pairs = "transform(sequence(1, size(words) - 1), n -> concat_ws(' ', words[n - 1], words[n]))"
+def _with_weights(items: DataFrame, count: int, terms: int) -> DataFrame:
+    """Add ``weights``: the BM25 weight in the item of each of its ``size`` successive terms."""
+    pairs = "transform(sequence(1, size), n -> concat_ws(' ', words[n - 1], get(words, n)))"
     postings = (
-        items.selectExpr("item", "size(words) - 1 AS size", f"posexplode({pairs}) AS (place, term)")
+        items.selectExpr("item", "size", f"posexplode({pairs}) AS (place, term)")
         .groupBy("item", "size", "term")
         .agg(F.collect_list("place").alias("places"))
     )
     rarity = postings.groupBy("term").agg(
         F.expr(f"ln(1 + ({count} - count(*) + 0.5D) / (count(*) + 0.5D)) AS idf")
     )
-    damping = K1 * (1 - B + B * F.col("size") / (words / count - 1))
+    damping = K1 * (1 - B + B * F.col("size") / (terms / count))
     weight = F.col("idf") * F.size("places") * (K1 + 1) / (F.size("places") + damping)
     weights = (
         lookup(postings, rarity, "term", "inner")
@@ -122,25 +123,29 @@ class ItemIndex:
         offsets = offsets_of(words.value_lengths().to_numpy())
         self.words = Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
-        owner = self.words.owners
-        places = np.flatnonzero(owner[:-1] == owner[1:])
-        self.pairs, term = np.unique(self._pairs(self.words.ids, places), return_inverse=True)
+        owner, ids = self.words.owners, self.words.ids
+        is_alone = (self.words.counts == 1)[owner]
+        places = np.flatnonzero(np.append(owner[:-1] == owner[1:], False)[: len(ids)] | is_alone)
+        self.single_words = np.unique(ids[is_alone])
+        following = np.where(is_alone, -1, np.roll(ids, -1))[places]
+        self.pairs, term = np.unique(self._pairs(ids[places], following), return_inverse=True)
         item, weight = owner[places], items["weights"].combine_chunks().flatten().to_numpy()
-        cuts = offsets_of(self.words.counts - 1)[:-1]
+        cuts = offsets_of(items["size"].to_numpy())[:-1]
         weakest = map(_weakest_excerpt, np.split(term, cuts)[1:], np.split(weight, cuts)[1:])
         self.unit = THRESHOLD_SHARE * np.fromiter(weakest, float) / THRESHOLD
         _, once = np.unique(item * len(self.pairs) + term, return_index=True)
         impact = np.ceil(weight / self.unit[item]).astype(np.int64)
         self.postings = BlockMaxIndex(term[once], item[once], impact[once])
 
-    def _pairs(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return ids[places].astype(np.int64) * len(self.words.vocabulary) + ids[places + 1]
+    def _pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """A number for each term. That of a single word has -1 as its second."""
+        return first.astype(np.int64) * (len(self.words.vocabulary) + 1) + second
 
     def leaks(self, text: Column | str) -> Column:
         return per_text(self.leaks_array, text, LEAKS)
 
     def leaks_array(self, texts: pa.Array) -> pa.ListArray:
-        words = words_of(texts)
+        words = words_of(texts, alone=UNSPACED)
         known = pc.index_in(words.vocabulary, self.words.vocabulary).fill_null(-1)
         ids = known.to_numpy()[words.ids]
         first_passage = offsets_of(-(-words.counts // PASSAGE_STRIDE))
@@ -162,7 +167,11 @@ class ItemIndex:
         """Distinct pairs of a passage's number and a term of the index that it holds."""
         owner = words.owners
         places = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0) & (owner[:-1] == owner[1:]))
-        term = pc.index_in(self._pairs(ids, places), pa.array(self.pairs)).fill_null(-1).to_numpy()
+        singles = np.flatnonzero(np.isin(ids, self.single_words))
+        following = np.append(ids[places + 1], np.full(len(singles), -1))
+        places = np.append(places, singles)
+        term = pc.index_in(self._pairs(ids[places], following), pa.array(self.pairs))
+        term = term.fill_null(-1).to_numpy()
         places, term = places[term >= 0], term[term >= 0]
         number, within = np.divmod(places - words.offsets[owner[places]], PASSAGE_STRIDE)
         terms = max(len(self.pairs), 1)
@@ -175,56 +184,22 @@ class ItemIndex:
         """Compare the item with a passage and as much on either side as the item is long."""
         wanted = self.words.ids[self.words.offsets[item] : self.words.offsets[item + 1]]
         around = text[max(start - len(wanted), 0) : start + PASSAGE_WORDS + len(wanted)]
-        there = set(_grams(around))
-        shared = [gram in there for gram in _grams(wanted)]
-        present = np.convolve(shared, np.ones(GRAM_WORDS)) > 0
+        size = min(GRAM_WORDS, len(wanted))
+        there = set(_grams(around, size))
+        shared = [gram in there for gram in _grams(wanted, size)]
+        present = np.convolve(shared, np.ones(size)) > 0
         parts = np.split(present, [self.question_words[item]])
         overlaps = [float((part if len(part) else present).mean()) for part in parts]
         has_excerpt = bytes([True] * (EXCERPT_WORDS - GRAM_WORDS + 1)) in bytes(shared)
         if min(overlaps) < MIN_OVERLAP and not has_excerpt:
             return None
-        return Leak(self.item_ids[item], float(score * self.unit[item]), *overlaps)
+        bm25 = float(score * self.unit[item])
+        return Leak(self.item_ids[item], bm25, *overlaps, is_short=size < GRAM_WORDS)
 
 
-class LetterIndex:
-    """Some of the items, to be found where all their ``letters`` stand in a row."""
-
-    def __init__(self, items: pa.Table):
-        self.items, self.sizes = defaultdict(list), defaultdict(set)
-        for item in items.select(["item_id", "letters"]).to_pylist():
-            letters = item["letters"].encode()
-            self.items[letters].append(Leak(item["item_id"], 0.0, 1.0, 1.0))
-            self.sizes[_openings(letters[:MIN_LETTER_BYTES]).item()].add(len(letters))
-        self.openings = np.array(sorted(self.sizes), np.int64)
-
-    def leaks(self, text: Column | str) -> Column:
-        return per_text(self.leaks_array, text, LEAKS)
-
-    def leaks_array(self, texts: pa.Array) -> pa.ListArray:
-        letters = pc.replace_substring_regex(pc.utf8_lower(texts), BETWEEN_WORDS, "")
-        return _leak_lists([self._contained(own) for own in letters.cast(pa.binary()).to_pylist()])
-
-    def _contained(self, letters: bytes) -> list[Leak]:
-        if not self.items or len(letters) < MIN_LETTER_BYTES:
-            return []
-        hashes = _openings(letters)
-        known = self.openings.take(self.openings.searchsorted(hashes), mode="clip") == hashes
-        places = np.flatnonzero(known).tolist()
-        runs = (letters[at : at + size] for at in places for size in self.sizes[hashes[at]])
-        found = sorted({run for run in runs if run in self.items})
-        return [leak for run in found for leak in self.items[run]]
-
-
-def _openings(letters: bytes) -> np.ndarray:
-    """A hash of the `MIN_LETTER_BYTES` that start at each place."""
-    shape = len(letters) - MIN_LETTER_BYTES + 1, MIN_LETTER_BYTES // 8
-    parts = np.ndarray(shape, "<i8", letters, strides=(1, 8)).T
-    return functools.reduce(lambda hashes, part: hashes * 0x2545F4914F6CDD1D + part, parts)
-
-
-def _grams(ids: np.ndarray) -> Iterator[tuple[int, ...]]:
+def _grams(ids: np.ndarray, size: int) -> Iterator[tuple[int, ...]]:
     words = ids.tolist()
-    return zip(*(words[shift:] for shift in range(GRAM_WORDS)))
+    return zip(*(words[shift:] for shift in range(size)))
 
 
 def _weakest_excerpt(term: np.ndarray, weight: np.ndarray) -> float:
@@ -235,25 +210,14 @@ def _weakest_excerpt(term: np.ndarray, weight: np.ndarray) -> float:
     return (weight[runs] * is_new).sum(axis=1).min()
 
 
-def _indexes(items: DataFrame, index_words: int, steps: Steps) -> Iterator[ItemIndex | LetterIndex]:
-    """Indexes of about `index_words` words each. In those of letters, a letter counts as one."""
-
-    def dealt(rows: DataFrame, size: int) -> Iterator[pa.Table]:
-        parts = -(-size // index_words)
-        return (rows.where(F.pmod(F.xxhash64("item"), parts) == n).toArrow() for n in range(parts))
-
-    has_words = F.size("words") >= GRAM_WORDS
-    worded = items.where(has_words)
-    count, words = worded.agg(F.count("*"), F.sum(F.size("words"))).first()
+def _indexes(items: DataFrame, index_words: int, steps: Steps) -> Iterator[ItemIndex]:
+    """Indexes of about `index_words` words each."""
+    sized = items.where("size(words) > 0").selectExpr("*", "greatest(size(words) - 1, 1) AS size")
+    count, terms = sized.agg(F.count("*"), F.sum("size")).first()
     if count:
-        yield from map(ItemIndex, dealt(steps.keep(_with_weights(worded, count, words)), words))
-    spelled = (
-        items.withColumn("letters", F.array_join("words", ""))
-        .where(~has_words | F.col("letters").rlike(CASELESS))
-        .where(F.octet_length("letters") >= MIN_LETTER_BYTES)
-    )
-    (letters,) = spelled.agg(F.sum(F.length("letters"))).first()
-    yield from map(LetterIndex, dealt(spelled, letters or 0))
+        weighted, parts = steps.keep(_with_weights(sized, count, terms)), -(-terms // index_words)
+        for part in range(parts):
+            yield ItemIndex(weighted.where(F.pmod(F.xxhash64("item"), parts) == part).toArrow())
 
 
 def _with_leaks(documents: DataFrame, items: DataFrame, index_words: int) -> DataFrame:
@@ -285,9 +249,7 @@ def _with_leaks(documents: DataFrame, items: DataFrame, index_words: int) -> Dat
     more = functools.reduce(DataFrame.union, earlier).groupBy("digest")
     more = more.agg(F.flatten(F.collect_set("leaks")).alias("more"))
     merged = lookup(found, more, "digest")
-    merged = merged.selectExpr("row", "concat(leaks, coalesce(more, array())) AS leaks")
-    by_words = "exists(leaks, other -> other.bm25 > 0 AND other.item_id <=> leak.item_id)"
-    return merged.selectExpr("row", f"filter(leaks, leak -> leak.bm25 > 0 OR NOT {by_words}) leaks")
+    return merged.selectExpr("row", "concat(leaks, coalesce(more, array())) AS leaks")
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, index_words: int = INDEX_WORDS) -> DataFrame:
@@ -295,17 +257,23 @@ def find_leaks(documents: DataFrame, items: DataFrame, index_words: int = INDEX_
 
     `items` has ``item_id``, ``question`` and ``answer``. Any whole item, and any `EXCERPT_WORDS`
     successive words of one, are certain to be found. An empty question or answer takes the overlap
-    of the other. Repeated items count once. An item of under `GRAM_WORDS` words, or in a script
-    without spaces, is found wherever all its letters and digits stand in a row; if only so, its
-    ``bm25`` is 0. One with under `GRAM_WORDS` words and under `MIN_LETTER_BYTES` cannot be told
-    from chance and matches nothing, and neither does a null or empty text.
+    of the other. Repeated items count once. An item of under `GRAM_WORDS` words must be there
+    whole, and its leak ``is_short``, since a common phrase may also stand there by chance. An item
+    without a word matches nothing, and neither does a null or empty text.
     """
     found = _with_leaks(documents.select("doc_id", "text"), items, index_words)
     return found.select("row.doc_id", F.sort_array("leaks").alias("leaks"))
 
 
 def drop_contaminated(
-    documents: DataFrame, items: DataFrame, index_words: int = INDEX_WORDS
+    documents: DataFrame,
+    items: DataFrame,
+    index_words: int = INDEX_WORDS,
+    spare_short: bool = False,
 ) -> DataFrame:
-    """The rows, with all their columns, in which `find_leaks` finds nothing."""
-    return _with_leaks(documents, items, index_words).where("size(leaks) = 0").select("row.*")
+    """The rows, with all their columns, in which `find_leaks` finds nothing.
+
+    With `spare_short`, the leaks of short items are no reason to drop a row.
+    """
+    is_clean = F.forall("leaks", lambda leak: leak["is_short"] & spare_short)
+    return _with_leaks(documents, items, index_words).where(is_clean).select("row.*")

@@ -97,10 +97,12 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Runs of letters, marks and digits, in lower case."""
+def words_of(texts: pa.Array, alone: str | None = None) -> Words:
+    """Runs of letters, marks and digits, in lower case. A match of `alone` is a word by itself."""
 
     def split(chunks: pa.Array) -> pa.ListArray:
+        if alone:
+            chunks = pc.replace_substring_regex(chunks, alone, r" \0 ")
         parts = pc.split_pattern_regex(pc.utf8_lower(chunks), BETWEEN_WORDS)
         is_word = pc.binary_length(parts.values).to_numpy() > 0
         offsets = offsets_of(is_word)[parts.offsets.to_numpy()]

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -44,7 +45,7 @@ def test_every_item_and_excerpt_is_found_wherever_it_stands(spark, index_words):
         if size >= 13:
             expected[n] = [item]
     rows.append((300, " ".join([prose("far", 30_000), *ITEMS[3][1:], *ITEMS[20][1:]])))
-    items = frame(spark, ITEM_SCHEMA, *ITEMS, ITEMS[3], (40, None, None), (41, "ka", "lo"))
+    items = frame(spark, ITEM_SCHEMA, *ITEMS, ITEMS[3], (40, None, None), (41, "?", "!"))
     docs = with_clashing_columns(documents(spark, rows))
     found = values(find_leaks(docs, items, index_words), "doc_id", "leaks.item_id")
     assert len(found) == len(rows)
@@ -69,19 +70,20 @@ def test_items_of_few_words_but_many_letters_are_found(spark, with_words):
     question, answer, clauses = "山谷里的小河流向哪里？", "它流向东边的大湖。", "春风，夏雨，秋月，冬雪，四季"
     items = [(50, question, answer), (51, "Kalomirentasvelor", "shipundraesquo"), (52, "小河", "")]
     cases = {
-        f"他问{question}\n{answer[:-1]}然后走了": [50],
+        f"他问{question}\n{answer[:-1]}然后走了": [50, 52],
         "so: KALOMIRENTASVELOR, shipundraesquo!": [51],
-        f"{question}没有人知道。": [],
+        f"{question}没有人知道。": [52],
         None: [],
     }
     if with_words:
         items += [*ITEMS, (53, clauses, "")]
         cases |= {clauses: [53], f"他说{clauses}很美": [53]}
-        cases[" ".join([question, answer, *ITEMS[3][1:]] * 2)] = [3, 50]
+        cases[" ".join([question, answer, *ITEMS[3][1:]] * 2)] = [3, 50, 52]
     docs, items = documents(spark, enumerate(cases)), frame(spark, ITEM_SCHEMA, *items)
     found = values(find_leaks(docs, items), "doc_id", "leaks.item_id")
     assert dict(found) == dict(enumerate(cases.values()))
-    assert values(drop_contaminated(docs, items), "doc_id") == [2, 3]
+    assert values(drop_contaminated(docs, items), "doc_id") == [3]
+    assert values(drop_contaminated(docs, items, spare_short=True), "doc_id") == [1, 2, 3]
 
 
 def test_the_score_is_bm25_over_pairs_of_words(spark):
@@ -107,3 +109,38 @@ def test_an_item_is_cut_after_its_question_or_else_in_half(spark):
         ("", ""),
         ("", ""),
     ]
+
+
+def plain_leak(text: str, question: str, answer: str) -> bool:
+    """Whether a whole text holds enough of an item, without passages or an index."""
+    own, asked, answered = (re.findall(r"\w+", part.lower()) for part in (text, question, answer))
+    wanted = asked + answered
+
+    def present(size: int) -> set[int]:
+        runs = {tuple(own[at : at + size]) for at in range(len(own))}
+        starts = (at for at in range(len(wanted) - size + 1) if tuple(wanted[at:][:size]) in runs)
+        return {at + shift for at in starts for shift in range(size)}
+
+    covered = present(min(5, len(wanted)))
+    parts = filter(None, [range(len(asked)), range(len(asked), len(wanted))])
+    return bool(present(13)) or all(len(covered & {*part}) >= 0.6 * len(part) for part in parts)
+
+
+def test_short_and_edited_items_against_trying_every_item_on_every_text(spark):
+    draw = random.Random(12)
+    short = [(60, "Capital of Peru?", "Lima"), (61, "7391*4482?", "33126462"), (62, "", "kalo")]
+    items, texts = [*ITEMS[:8], *short, (63, "ka", "lo")], []
+    for n in range(240):
+        words = " ".join(items[n % len(items)][1:]).split()
+        damaged = ("x" if draw.random() < n // 60 * 0.04 else word for word in words)
+        texts.append(" ".join([prose(n, n % 70), *damaged, prose(-n, 20)]))
+    found = find_leaks(documents(spark, enumerate(texts)), frame(spark, ITEM_SCHEMA, *items))
+    found = values(found.selectExpr("doc_id", "inline(leaks)"), "doc_id", "item_id", "is_short")
+    expected = {
+        (n, key, key >= 60)
+        for n, text in enumerate(texts)
+        for key, *parts in items
+        if plain_leak(text, *parts)
+    }
+    assert set(found) <= expected and len(found) >= 0.98 * len(expected)
+    assert {leak for leak in expected if leak[2]} <= set(found)
