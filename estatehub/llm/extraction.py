@@ -51,6 +51,11 @@ BOILERPLATE_NAMES = (
     "notice|pagination|popup|promo|related|repl(y|ies)|search|share|side|sidebar|signup|social|"
     "sponsor[a-z]*|subscribe|tags|widget"
 )
+# Words that only say where or what shape a part is, and so leave the meaning of a name as it is.
+LAYOUT_WORDS = (
+    "area|bar|block|bottom|box|buttons|container|form|global|inner|item|left|links|list|page|"
+    f"posts|right|section|site|slot|unit|wrap|wrapper|{CONTENT_NAMES}|{HEADER_NAMES}"
+)
 # Phrases that give boilerplate away in a short run of text.
 BOILERPLATE_PHRASES = (
     r"©|\b(advertisement|all rights reserved|comments?|cookies|log in|newsletter|privacy|reply|"
@@ -84,6 +89,12 @@ class Pages:
     def is_named(self, words: str) -> np.ndarray:
         return np.asarray(pc.match_substring_regex(self.names, f"(^|[^a-z])({words})($|[^a-z])"))
 
+    def is_wholly_named(self, words: str) -> np.ndarray:
+        """Whether some name is one of the words, with only `LAYOUT_WORDS` and numbers beside it."""
+        filler = f"({words}|{LAYOUT_WORDS}|[0-9]+)"
+        name = f"({filler}[-_]*)*({words})([-_]*{filler})*"
+        return np.asarray(pc.match_substring_regex(self.names, rf"(^|[^\w-]){name}($|[^\w-])"))
+
     def runs(self, chosen: np.ndarray) -> list[np.ndarray]:
         """For each page, its `chosen` text nodes."""
         nodes = np.flatnonzero(chosen & self.is_text)
@@ -117,7 +128,12 @@ def _features(pages: Pages) -> np.ndarray:
     telltale = np.asarray(pc.match_substring_regex(short, BOILERPLATE_PHRASES, ignore_case=True))
     tags = [pages.has_tag(group) for group in TAG_GROUPS]
     is_box = ~np.any(tags, axis=0)
-    names = [pages.is_named(words) for words in (CONTENT_NAMES, HEADER_NAMES, BOILERPLATE_NAMES)]
+    names = [pages.is_named(words) for words in (CONTENT_NAMES, HEADER_NAMES)]
+    names.append(pages.is_wholly_named(BOILERPLATE_NAMES))
+    # Such a word in a longer name, as in "has-sidebar" or "side-effects", is only a hint.
+    hinted = pages.is_named(BOILERPLATE_NAMES) & ~names[-1]
+    heading = pages.has_tag("h1 h2 h3 h4 h5 h6")
+    opens_with_heading = np.roll(heading & (parent == np.arange(count) - 1), -1)
     chars, runs = pages.total(length), pages.total(pages.is_text)
     link_share = pages.total(pages.link_chars) / np.maximum(chars, 1)
 
@@ -150,6 +166,13 @@ def _features(pages: Pages) -> np.ndarray:
     context = [
         suspect,
         in_suspect,
+        hinted & is_box & ~opens_with_heading & (runs <= 3),
+        hinted & is_box,
+        hinted & (link_share > 0.3),
+        opens_with_heading,
+        heading * (paragraphs[parent] + paragraphs[parent[parent]] * (runs[parent] <= 2) > 0),
+        heading * prose[parent] / np.maximum(prose[root], 1),
+        heading[parent] * link_share,
         runs == 0,
         has_headline[parent],
         has_headline[root] & ~has_headline & (headlines_before == headlines_before[root]),
@@ -208,7 +231,7 @@ class ExtractionModel:
     def extract(self, html: Column | str) -> Column:
         """The main ``text``, a line per block in page order, and counts of the page's blocks.
 
-        A null or empty page, and one without an article, give an empty text.
+        A null or empty page, and one without an article, give an empty text. No page is cut.
         """
         return per_text(self.extract_array, html, RESULT, SLICE_BYTES)
 

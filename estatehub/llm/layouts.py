@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from estatehub.llm import dom
-from estatehub.llm.corpus import bounded_sample
+from estatehub.llm.corpus import bounded_sample, excerpted
 
 # For each part of a page, its HTML5 tag and class names that sites commonly give it.
 PARTS = {
@@ -36,6 +36,10 @@ PARTS = {
     "thread": ("section", "comment-list comments discussion replies"),
     "comment": ("article", "comment comment-body item reply"),
 }
+# Names with a word of boilerplate in them that sites give to an article or to what is around it,
+# and that authors give to the sections of one.
+STATES = "has-ads comments-open with-sidebar no-menu category-social tag-search nav-closed"
+TOPICS = "social-life side-dishes search-methods related-species foot-care menu-planning"
 # Stock phrases of boilerplate.
 PHRASES = {
     "footer": ("© Example", "All rights reserved.", "Privacy"),
@@ -47,6 +51,8 @@ PHRASES = {
 }
 BY_TAGS, BY_NAMES, UNNAMED = range(3)
 PARAGRAPH_WORDS = 120
+# Stands in for prose where the sampled pages have none. Only its length matters to a layout.
+FILLER = "lorem ipsum dolor sit amet "
 
 
 class _Layout:
@@ -80,6 +86,12 @@ class _Layout:
             name = own.choice(names.split())
         else:
             name = ""
+        if part in ("frame", "main", "article", "body"):
+            name = f"{name} {self.sometimes(0.2, self.draw.choice, STATES.split())}".strip()
+        elif part == "section":
+            name = self.sometimes(0.4, self.draw.choice, TOPICS.split()) or name
+        elif name and part != "title" and own.random() < 0.35:
+            name += "-x"
         tag = tag if self.style == BY_TAGS or tag == "form" else "div"
         return f'<{tag} class="{name}">{inner}</{tag}>' if name else f"<{tag}>{inner}</{tag}>"
 
@@ -137,7 +149,19 @@ class _Layout:
         if tag != "h1" and len(words) > 4 and self.draw.random() < 0.2:
             linked = self.draw.randint(1, len(words) // 2)
             words = ['<a href="/">' + " ".join(words[:linked]) + "</a>", *words[linked:]]
-        return f"{' '.join(words)}<br>" if tag == "br" else f"<{tag}>{' '.join(words)}</{tag}>"
+        topic = self.sometimes(0.3 * (tag == "h2"), self.draw.choice, TOPICS.split())
+        opening = f'{tag} id="{topic}"' if topic else tag
+        return f"{' '.join(words)}<br>" if tag == "br" else f"<{opening}>{' '.join(words)}</{tag}>"
+
+    def title(self) -> str:
+        tag, words = self.draw.choice(["h1"] * 3 + ["h2"]), self.words(self.draw.randint(1, 12))
+        self.main_text.append(html.unescape(words))
+        linked = self.sometimes(0.15, str, f'<a href="/">{words}</a>')
+        return f"<{tag}>{linked or words}</{tag}>"
+
+    def section(self) -> str:
+        heading = self.sometimes(0.6, self.kept, "h2", 6)
+        return self.wrap("section", heading + self.several(1, 3, self.block))
 
     def block(self) -> str:
         kind = self.draw.random()
@@ -159,11 +183,11 @@ class _Layout:
         return self.kept(self.paragraph_tag, most) + self.sometimes(0.1, self.insert)
 
     def article(self) -> str:
-        title = self.sometimes(0.9, self.kept, "h1", self.draw.randint(1, 12))
+        title = self.sometimes(0.9, self.title)
         if self.draw.random() < 0.15:
             title = self.wrap("title", title + self.sometimes(0.3, self.kept, "p", 25))
-        if self.draw.random() < 0.15:
-            body = self.several(2, 3, lambda: self.wrap("section", self.several(1, 3, self.block)))
+        if self.draw.random() < 0.2:
+            body = self.several(0, 2, self.block) + self.several(1, 3, self.section)
         else:
             body = self.several(1, self.draw.choice([2, 6, 12]), self.block)
         body = self.sometimes(0.3, self.wrap, "body", body) or body
@@ -203,8 +227,14 @@ def compose(prose: Sequence[str], count: int, seed: int = 0) -> pa.Table:
 def labelled_pages(
     pages: DataFrame, count: int = 800, max_pages: int = 300, max_bytes: int = 16 * 2**20
 ) -> DataFrame:
-    """`count` pages composed of the prose in a sample of ``html`` that both limits bound."""
-    sample = bounded_sample(pages.select("html"), "html", max_pages, max_bytes)
+    """`count` pages composed of the prose in a sample of ``html`` that both limits bound.
+
+    A very long page is `excerpted`. If the sample has no prose, `FILLER` takes its place, so there
+    are always pages to learn from.
+    """
+    fitting = pages.select(excerpted("html", max_bytes).alias("html"))
+    sample = bounded_sample(fitting, "html", max_pages, max_bytes)
     nodes = (node for page in sample["html"].to_pylist() for node in dom.parse(page))
-    prose = [node.text for node in nodes if node.text and not node.link_chars]
+    prose = [node.text for node in nodes if 2 * node.link_chars < len(node.text)]
+    prose = prose or [FILLER * (1 + n) for n in range(PARAGRAPH_WORDS // 5)]
     return pages.sparkSession.createDataFrame(compose(prose, count))

@@ -4,9 +4,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from estatehub.llm import dom, layouts
+from estatehub.llm import dom, jobs, layouts
 from estatehub.llm.extraction import ExtractionModel
 from tests.llm.support import prose, strings
+from tests.llm.test_jobs import write_tables
+from tests.support import values
 
 PROSE = [prose(n, 5 + n % 90) for n in range(400)]
 A, B, C, OTHER = (prose(seed, 45) for seed in "abco")
@@ -30,6 +32,21 @@ PAGES = {
     "all in a form": f"""<form id="page"><div class="menu">{MENU}</div><div id="content">
         <h1>Title</h1><p>{A}</p><h2>Part</h2><p>{B}</p><p>{C}</p></div>
         <div class="footer">Site</div></form>""",
+    "state in a class": f"""<nav>{MENU}</nav><article class="post has-comments"><h2>Title</h2>
+        <p>{A}</p><h3>Part</h3><p>{B}</p><p>{C}</p></article><footer>Site</footer>""",
+    "state around a small title": f"""<nav>{MENU}</nav><div class="layout has-sidebar"><article>
+        <h2>Title</h2><p>{A}</p><h2>Part</h2><p>{B}</p><p>{C}</p></article>
+        <aside><p>{OTHER}</p></aside></div>""",
+    "state around a linked title": f"""<header><h1><a href="/">Site</a></h1></header>
+        <div class="layout has-sidebar"><article><h1><a href="/p">Title</a></h1><p>{A}</p>
+        <h2 id="related-work">Part</h2><p>{B}</p><p>{C}</p></article>
+        <div class="sidebar">{MENU}</div></div>""",
+    "topics as ids": f"""<nav>{MENU}</nav><article><h1>Title</h1><p>{A}</p>
+        <section id="side-effects"><h2>Part</h2><p>{B}</p></section>
+        <section id="social-history"><p>{C}</p></section></article><footer>Site</footer>""",
+    "topics in boxes": f"""<div id="navTop">{MENU}</div><div class="entry modal-on"><h1>Title</h1>
+        <p>{A}</p><div id="share-prices"><h2>Part</h2><p>{B}</p></div><p class="cookie-recipe">{C}
+        </p><div class="ad-leaderboard">{prose("ad", 9)}</div></div><div id="footer2">Site</div>""",
 }
 
 
@@ -96,3 +113,11 @@ def test_no_markup_is_an_error(model, parts):
 
 def test_a_model_without_examples_keeps_nothing():
     assert main_texts(ExtractionModel.from_examples([], []), [f"<p>{A}</p>"]) == [""]
+
+
+@pytest.mark.parametrize("kind", ["very long", "all linked"])
+def test_a_crawl_of_only_unusual_pages_still_trains_a_model(spark, tmp_path, kind):
+    blocks = [prose(n, 40) for n in range(4000 if kind == "very long" else 1)]
+    body = "".join(f'<p>{block} <a href="/">more</a></p>' for block in blocks)
+    folder = write_tables(spark, tmp_path, pages=[(1, "u", f"<article>{body}</article>")])
+    assert values(jobs.main_texts(spark, folder), "text") == [" more\n".join(blocks) + " more"]
