@@ -4,7 +4,8 @@ Each operator module works on DataFrames; `jobs` applies them to the tables of a
 Nothing else in the library depends on this package.
 
 Unless an operator says otherwise, a null text counts as empty, ``doc_id`` may be null or repeated,
-every input row gets its own result row, and columns that it does not name are never read.
+every input row gets its own result row, and columns that it does not name are never read. A text
+of any length is processed whole, within one task, and an empty table gives an empty result.
 """
 
 import sys

@@ -85,10 +85,12 @@ def labelled_sample(
 ) -> pa.Table:
     """A `bounded_sample` of ``text`` with the 0/1 label columns `names`.
 
-    Of a document's conflicting labels the highest counts. Null labels and texts teach nothing.
+    Of a document's conflicting labels the highest counts. Null labels and texts teach nothing, and
+    a very long text is `excerpted`.
     """
     known = labels.groupBy("doc_id").agg(*(F.max(name).cast("int").alias(name) for name in names))
     present = known.dropna().join(documents.select("doc_id").distinct(), "doc_id")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return bounded_sample(examples.drop("doc_id"), "text", max_rows, max_bytes)
+    examples = examples.drop("doc_id").withColumn("text", excerpted("text", max_bytes))
+    return bounded_sample(examples, "text", max_rows, max_bytes)

@@ -22,11 +22,12 @@ from estatehub.llm.language import LanguageModel
 from estatehub.llm.quality import QualityModel
 from estatehub.llm.staging import staged_steps
 from estatehub.llm.tokens import Vocabulary
-from estatehub.llm.toxicity import CATEGORY_SEEDS, ToxicityChain
+from estatehub.llm.toxicity import ToxicityChain
 from estatehub.llm.whitening import Whitening, quantised
 
 GOOD_FROM = 0.7
 TOXIC_ABOVE = 0.5
+TOXIC_KINDS = 3
 SHARDS = 40
 COMPONENTS = 4
 
@@ -60,15 +61,19 @@ def main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Say of every document whether it is toxic, how likely, and how likely of each kind."""
+    """Say of every document whether it is toxic, how likely, and how likely of each kind.
+
+    The ``kinds`` are those found among the toxic training documents, named after their main word.
+    """
     documents = read_table(spark, input_dir, "documents")
     labels = read_table(spark, input_dir, "labels").where(~held_out())
-    chain = ToxicityChain.fit(documents, labels, ["toxic"], CATEGORY_SEEDS)
+    chain = ToxicityChain.fit(documents, labels, ["toxic"], TOXIC_KINDS)
+    *kinds, _ = (f"struct('{name}', found.`{name}`)" for name in chain.links)
     return documents.select("doc_id", held_out(), chain.predict("text").alias("found")).selectExpr(
         "doc_id",
         f"found.toxic > {TOXIC_ABOVE}D AS toxic",
         "found.toxic AS score",
-        *(f"found.{category} AS p_{category}" for category in CATEGORY_SEEDS),
+        f"CAST(array({', '.join(kinds)}) AS array<struct<kind string, score double>>) AS kinds",
         "held_out",
     )
 

@@ -35,8 +35,6 @@ EXCERPT_BYTES = 256
 LEVEL, SHORTEST_MATCH = 6, 4
 # The margin at which the score is one half.
 HALF_SCORE_MARGIN = 0.02
-# Bounds the sample and the model. More values than this are not languages.
-MAX_LANGUAGES = 500
 RESULT = "lang_pred string, score double, margin double, rejected boolean"
 
 
@@ -71,17 +69,22 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, max_documents: int = 500, dictionary_bytes: int = 2**16
+        cls,
+        documents: DataFrame,
+        max_documents: int = 500,
+        dictionary_bytes: int = 2**16,
+        max_languages: int = 500,
     ) -> LanguageModel:
         """Learn from ``text`` and ``lang``, on at most `max_documents` of each language.
 
         A language's sample has at most 16 times `dictionary_bytes`. A text over a twentieth of
         that, 52,428 bytes by default, takes part through excerpts spread over its whole length.
-        Rows without a language or without a letter teach nothing.
+        Rows without a language or without a letter teach nothing. More than `max_languages` values
+        are an error, which bounds the sample and the model without leaving any out.
         """
         examples = documents.select("lang", "text").where(F.col("lang") != UNDETERMINED)
-        if examples.select("lang").distinct().count() > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        if examples.select("lang").distinct().count() > max_languages:
+            raise ValueError(f"lang has more than {max_languages} values")
         max_bytes = 16 * dictionary_bytes
         examples = examples.withColumn("text", excerpted("text", max_bytes))
         sample = bounded_sample(examples, "text", max_documents, max_bytes, ["lang"])

@@ -123,7 +123,8 @@ def place(pieces: DataFrame, capacity: int = CAPACITY, shards: int = 1024) -> Da
     """Give rows with ``doc_id``, ``piece`` and ``length`` a ``sequence_id`` and ``offset``.
 
     Other columns are carried along, and a repeated row gets a slot each time. The pieces of one
-    length are ranked in `shards` parts, so that a common length is spread over many tasks.
+    length are ranked in `shards` parts, so that a common length is spread over many tasks. Which
+    of them takes which of their slots depends on the partitioning; the sequences' sizes do not.
     """
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")

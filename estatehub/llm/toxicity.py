@@ -20,12 +20,9 @@ from estatehub.llm.corpus import labelled_sample
 from estatehub.llm.optimize import minimize
 from estatehub.llm.texts import Words, offsets_of, per_text, ranges, slices, struct, words_of
 
-# English words that tell which kind of toxicity a text labelled as toxic has.
-CATEGORY_SEEDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "worthless"),
-    "threat": ("kill", "murder", "shoot", "stab", "strangle"),
-}
+# A kind of toxicity that is found among the positive texts needs so many of them.
+MIN_KIND_TEXTS = 8
+FACTORING_STEPS = 200
 # A word's first letters are terms too, so that its inflections count together.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 TERMS_PER_MODEL = 160
@@ -98,10 +95,41 @@ def _telling_terms(counts: Counts, labels: np.ndarray, rows: np.ndarray) -> np.n
     return np.sort(best[evidence[best] >= MIN_EVIDENCE])
 
 
-def _features(counts: Counts, terms: np.ndarray, earlier: Sequence[np.ndarray]) -> np.ndarray:
+def kinds_among(texts: pa.Array, positive: np.ndarray, count: int) -> dict[str, np.ndarray]:
+    """Up to `count` kinds of the `positive` texts, by their main terms, and which texts have each.
+
+    The counts of the telling terms are factored into non-negative themes. A text has a kind if that
+    theme makes up at least an even share of it.
+    """
+    terms = _supported_terms(texts.filter(positive))
+    counts = _count_all(texts, terms)
+    telling = _telling_terms(counts, positive, np.ones(len(texts), bool))
+    if not len(telling):
+        return {}
+    table, draw = np.log1p(_table(counts, telling)[positive]), np.random.default_rng(0)
+    loads, themes = draw.random((len(table), count)), draw.random((count, len(telling)))
+    for _ in range(FACTORING_STEPS):
+        themes *= loads.T @ table / np.maximum(loads.T @ loads @ themes, 1e-12)
+        loads *= table @ themes.T / np.maximum(loads @ themes @ themes.T, 1e-12)
+    shares, kinds = loads * themes.sum(axis=1), {}
+    for theme, share in zip(themes, shares.T):
+        has = np.zeros(len(texts), bool)
+        has[positive] = (share > 0) & (share * count >= shares.sum(axis=1))
+        main = terms.take(telling[theme >= 0.9 * theme.max()]).to_pylist()
+        if has.sum() >= MIN_KIND_TEXTS:
+            kinds[f"like {max(main, key=len).rstrip('$')}"] = has
+    return kinds
+
+
+def _table(counts: Counts, terms: np.ndarray) -> np.ndarray:
     used = np.isin(counts.term, terms)
     table = np.zeros((len(counts.words), len(terms)))
     table[counts.text[used], np.searchsorted(terms, counts.term[used])] = counts.count[used]
+    return table
+
+
+def _features(counts: Counts, terms: np.ndarray, earlier: Sequence[np.ndarray]) -> np.ndarray:
+    table = _table(counts, terms)
     dilution = np.maximum(counts.words / DENSITY_WORDS, 1)[:, None]
     density = np.log1p(table / dilution)
     return np.column_stack([np.ones(len(table)), np.log(dilution), table > 0, density, *earlier])
@@ -147,25 +175,21 @@ class ToxicityChain:
         documents: DataFrame,
         labels: DataFrame,
         categories: Sequence[str] = ("toxic",),
-        seeds: Mapping[str, Sequence[str]] | None = None,
+        kinds: int = 0,
         max_documents: int = 8000,
         max_bytes: int = 24 * 2**20,
     ) -> ToxicityChain:
         """Learn the 0/1 columns `categories` in that order, on a sample bounded by both limits.
 
-        Where annotators gave only an overall verdict, `seeds` puts finer categories at the head
-        of the chain: a text has one if it is positive in the last category and uses a seed word.
+        Where annotators gave only an overall verdict, up to so many `kinds` of it are looked for
+        among the positives of the last category, and put at the head of the chain.
         Without labels, every probability is one half.
         """
         sample = labelled_sample(documents, labels, categories, max_documents, max_bytes)
         texts = sample["text"].combine_chunks()
         given = {name: sample[name].to_numpy() > 0 for name in categories}
-        flagged = np.flatnonzero(given[categories[-1]])
-        seeded = {}
-        for name, words in (seeds or {}).items():
-            uses = _count_all(texts.take(flagged), _terms_of(pa.array(words))[0])
-            seeded[name] = np.isin(np.arange(len(texts)), flagged[uses.text])
-        return cls.from_examples(texts, seeded | given)
+        found = kinds_among(texts, given[categories[-1]], kinds) if kinds else {}
+        return cls.from_examples(texts, found | given)
 
     @classmethod
     def from_examples(

@@ -1,12 +1,16 @@
 """Quality, toxicity and language. The junk, insults and languages are made up for the tests."""
 
+import itertools
+import math
+import re
+
 import numpy as np
 import pytest
 
 from estatehub.llm import language, toxicity
 from estatehub.llm.corpus import SCHEMAS
 from estatehub.llm.language import LanguageModel
-from estatehub.llm.quality import QualityModel
+from estatehub.llm.quality import CHARACTER_KINDS, QualityModel
 from estatehub.llm.toxicity import ToxicityChain
 from tests.llm.support import documents, prose, strings, with_clashing_columns
 from tests.support import frame, values
@@ -49,6 +53,36 @@ def test_quality_reads_to_the_end_and_ignores_other_texts_of_the_batch(quality):
     assert together == pytest.approx(alone)
 
 
+def plain_surface(line: str, lines: list[str]) -> list[float]:
+    content, words = line.encode(), re.findall(r"[^\W_]+", line.lower())
+    counts = [
+        sum(a == b for a, b in itertools.pairwise(words)),
+        len(words) - len(set(words)),
+        sum(len(word) <= 3 for word in words),
+        sum(len(word) >= 20 for word in words),
+    ]
+    shares = [sum(byte in kind for byte in content) / len(content) for kind in CHARACTER_KINDS]
+    shares = np.sqrt(shares + [count / max(len(words), 1) for count in counts])
+    size = math.log(1 + min(len(line), 1000), 1000)
+    return [*shares, *shares * size, size, lines.count(line) > 1, line[-1] in '.?"']
+
+
+def test_quality_equals_the_sum_over_all_labellings_of_the_lines(quality):
+    lines = [good_line(1), "ÉN TO 12", bad_line(2), "?!", "ÉN TO 12", good_line(3)[:40]]
+    surface, last = [plain_surface(line, lines) for line in lines], len(lines) - 1
+    features = [
+        [1, n == 0, n == last, *surface[n], *surface[max(n - 1, 0)], *surface[min(n + 1, last)]]
+        for n in range(len(lines))
+    ]
+    own = np.array(features) @ quality.field.weights
+    labellings = np.array(list(itertools.product((0, 1), repeat=len(lines))))
+    steps = quality.field.transitions[labellings[:, :-1], labellings[:, 1:]]
+    odds = np.exp(own[range(len(lines)), labellings].sum(axis=1) + steps.sum(axis=1))
+    expected = np.average(odds @ labellings / odds.sum(), weights=list(map(len, lines)))
+    (found,) = quality.assess_array(strings(["\n".join(lines)])).to_pylist()
+    assert found["score"] == pytest.approx(expected)
+
+
 @pytest.fixture(scope="module")
 def toxic_examples():
     rude, menacing = np.arange(600) % 7 == 0, np.arange(600) % 11 == 0
@@ -68,6 +102,27 @@ def test_each_category_is_learned_also_for_unseen_inflections(toxic_examples):
     assert (chain.links["toxic"].weights[-2:] > 0.5).all()
 
 
+def test_kinds_are_found_among_the_positives_and_each_has_support(toxic_examples):
+    texts, labels = toxic_examples
+    kinds = toxicity.kinds_among(texts, labels["toxic"], 2)
+    assert sorted(name[:10] for name in kinds) == ["like gronk", "like wibbl"]
+    for name, has in kinds.items():
+        assert (has == labels["rude" if "gronk" in name else "menacing"]).mean() > 0.98
+
+
+def test_the_chain_equals_counting_terms_word_by_word(toxic_examples):
+    chain = ToxicityChain.from_examples(*toxic_examples)
+    for text in ("", f"Gronks, WIBBLE! {prose(1, 500)} wib gronk", prose(2, 40)):
+        words, expected = [f"{word}$" for word in re.findall(r"\w+", text.lower())], {}
+        dilution = max(len(words) / 200, 1)
+        for name, link in chain.links.items():
+            terms = chain.terms.take(link.terms).to_pylist()
+            counts = np.array([sum(word.startswith(term) for word in words) for term in terms])
+            features = [1, math.log(dilution), *(counts > 0), *np.log1p(counts / dilution)]
+            expected[name] = 1 / (1 + math.exp(-link.weights @ [*features, *expected.values()]))
+        assert chain.predict_array(strings([text]))[0].as_py() == pytest.approx(expected)
+
+
 def test_later_models_learn_from_predictions_made_out_of_fold(toxic_examples, monkeypatch):
     fits, fit_link = [], toxicity._fit_link
 
@@ -86,7 +141,7 @@ def test_later_models_learn_from_predictions_made_out_of_fold(toxic_examples, mo
 
 def test_without_labels_both_classifiers_are_undecided(spark):
     docs, labels = documents(spark, [(1, "Some text.")]), frame(spark, SCHEMAS["labels"])
-    chain = ToxicityChain.fit(docs, labels, seeds=toxicity.CATEGORY_SEEDS)
+    chain = ToxicityChain.fit(docs, labels, kinds=3)
     scores = QualityModel.fit(docs, labels).assess("text")["score"], chain.predict("text")["toxic"]
     assert tuple(docs.select(*scores).first()) == pytest.approx((0.5, 0.5))
 
@@ -114,6 +169,17 @@ def test_the_language_of_most_of_a_text_wins_and_a_narrow_margin_rejects(languag
     assert list(languages.dictionaries) == ["aa", "bb"]
 
 
+def test_the_margin_equals_compressing_with_each_dictionary_in_turn(languages):
+    texts = [prose(n, 5 + 90 * n).upper() + prose(n, 300, OTHER_SYLLABLES) for n in range(12)]
+    for text, found in zip(texts, languages.identify_array(strings(texts), 0.005).to_pylist()):
+        blocks = list(map(bytes, itertools.batched(text.lower().encode(), 4096)))
+        (least, best), (second, _) = sorted(
+            (sum(len(language._compressor(content).compress(block)) for block in blocks), name)
+            for name, content in languages.dictionaries.items()
+        )
+        assert (found["lang_pred"], found["margin"]) == (best, pytest.approx(1 - least / second))
+
+
 def test_languages_are_learned_from_long_texts_alone(spark):
     scripts = {"aa": "ka lo mi ren".split(), "bb": OTHER_SYLLABLES, "cc": list("𐌰𐌱𐌲𐌳𐌴𐌵")}
     rows = [(lang, "0" * 60_000 + prose(1, 20_000, own)) for lang, own in scripts.items()]

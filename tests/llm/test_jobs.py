@@ -157,3 +157,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert values(pieces.where("piece = 0"), "doc_id") == values(docs, "doc_id")
     filled = values(pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")), "n")
     assert max(filled) == 4096 and len(filled) == pytest.approx(sum(filled) / 4096, abs=1.1)
+
+
+def test_a_crawl_without_languages_keeps_its_documents(spark, tmp_path):
+    rows = [*((n, prose(n, 80)) for n in range(20)), (20, None), (21, "123")]
+    crawl = documents(spark, rows).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_languages(spark, crawl, str(tmp_path))
+    assert values(kept, "doc_id") == list(range(20))
