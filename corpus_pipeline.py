@@ -3,12 +3,14 @@
     spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 
 Each stage takes what the one before it kept, and all but the last return the columns of
-``documents``. An empty table stays empty, and columns beyond those are left out.
+``documents``. An empty table stays empty, and columns beyond those are left out. Every stage
+reads texts whole, however long they are.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from estatehub.llm import decontamination, jobs, language, lines, simhash
 from estatehub.llm.corpus import held_out, read_table
 from estatehub.llm.staging import staged_steps
 
+logger = logging.getLogger(__name__)
+
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -29,10 +33,15 @@ def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, null ones among them, and those of no clear language.
 
-    ``lang`` is learned from and left as it is. If no row has one, no document can be identified.
+    ``lang`` is learned from and left as it is. If no row has one, as in a raw crawl, there is
+    nothing to judge a language by, and every document with a letter stays.
     """
     docs = _documents(spark, docs)
-    return language.drop_unidentified(docs, language.LanguageModel.fit(docs.where(~held_out())))
+    model = language.LanguageModel.fit(docs.where(~held_out()))
+    if not model.dictionaries:
+        logger.warning("no document has a language to learn from, so none is identified")
+        return docs.where(F.col("text").rlike(language.LETTER))
+    return language.drop_unidentified(docs, model)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
