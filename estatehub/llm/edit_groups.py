@@ -54,8 +54,10 @@ def _banded(rows: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
     }
     with staged_steps(rows) as brief:
         signed = brief.keep(rows.withColumns(described).drop("text"), runs_python=True)
-        distinct = signed.groupBy("digest", "length").agg(F.min("node"), F.min("doc_id"))
-        distinct = steps.keep(distinct.toDF("digest", "length", "node", "lowest"))
+        distinct = signed.groupBy("digest", "length").agg(
+            F.expr("min(node) AS node"), F.expr("min(doc_id) AS lowest"), F.expr("count(*) AS size")
+        )
+        distinct = steps.keep(distinct)
         copies = brief.keep(signed.select("node").join(distinct, "node", "left_anti"))
         signed = signed.join(copies, "node", "left_anti")
         sizes = shared_keys(signed, "keys").selectExpr("xxhash64(key) AS bucket", "size")
@@ -218,13 +220,20 @@ def _link(crowd: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
 
 
 def components(documents: DataFrame) -> DataFrame:
-    """The ``component_id`` of each text's `digest`: the lowest ``doc_id`` of its group."""
+    """By `digest`, the lowest ``doc_id`` of each group of several rows as its ``component_id``."""
     rows = documents.select("doc_id", digest("text").alias("digest"), whole("text").alias("text"))
     with staged_steps(documents) as steps:
         distinct, crowd = _banded(rows, steps)
-        wanted = steps.keep(distinct.join(_leaders(crowd), "node").drop("lowest"))
+        wanted = steps.keep(distinct.join(_leaders(crowd), "node").drop("lowest", "size"))
         texts = steps.keep(pick(rows.drop("doc_id"), wanted, "digest").distinct().drop("digest"))
         grouped = with_root(distinct, _link(crowd, texts, steps), "node", "root")
-        names = grouped.groupBy("root").agg(F.min("lowest").alias("component_id"))
+        names = grouped.groupBy("root").agg(F.min("lowest"), F.sum("size") > 1)
+        names = names.toDF("root", "component_id", "has_several").where("has_several")
         named = lookup(grouped, names, "root", "inner")
         return steps.result(named.select("digest", "component_id"))
+
+
+def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Replace ``digest`` by the ``component_id`` in `components`, or else by the own ``doc_id``."""
+    named = lookup(rows, groups, "digest").drop("digest")
+    return named.withColumn("component_id", F.coalesce("component_id", "doc_id"))

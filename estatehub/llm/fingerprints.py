@@ -20,10 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatehub.llm.edit_groups import components, digest
+from estatehub.llm.edit_groups import components, digest, with_component
 from estatehub.llm.staging import staged_steps
 from estatehub.llm.texts import per_slice, whole
-from estatehub.operators.joins import lookup
 from estatehub.storage.folders import shared_scratch
 
 WALKS = 3
@@ -161,7 +160,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     fingerprint = edit_fingerprints("text")["text"].alias("fingerprint")
     prints = documents.select("doc_id", digest("text").alias("digest"), fingerprint)
-    return lookup(prints, components(documents), "digest").drop("digest")
+    return with_component(prints, components(documents))
 
 
 def compare_edits(versions: DataFrame, documents: DataFrame) -> DataFrame:
@@ -186,4 +185,4 @@ def compare_edits(versions: DataFrame, documents: DataFrame) -> DataFrame:
     stored = shared_scratch(documents.sparkSession).new_child("fingerprints")
     with staged_steps(documents):
         compared.write.parquet(stored.path, compression="zstd")
-    return lookup(stored.parent.scan(compared.schema, stored.name), groups, "digest").drop("digest")
+    return with_component(stored.parent.scan(compared.schema, stored.name), groups)
