@@ -12,8 +12,7 @@ logarithm of its length. Near duplicates are found by `walk_bands` and verified
 
 from __future__ import annotations
 
-import bisect
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ WALKS = 3
 COINS = 2**16
 # Each doubling of the number of steps has this many samples.
 SAMPLES_PER_OCTAVE = 16
-# Texts of similar length are walked side by side, up to this many bytes at once.
+# Texts are walked side by side, up to this many bytes at once.
 LOCKSTEP_BYTES = 2 * 2**20
 # Fewer texts than this are walked more quickly one by one, with the same result.
 MIN_LOCKSTEP_TEXTS = 8
@@ -57,31 +56,38 @@ class Embedding:
 
     def clocks(self, texts: Sequence[np.ndarray]) -> list[np.ndarray]:
         """For each text, by walk and byte, the step at which the walk moves on, modulo `COINS`."""
-        if len(texts) < MIN_LOCKSTEP_TEXTS:
-            return [np.array([*map(self._alone, self.offsets[text].T)]) for text in texts]
-        padded = np.zeros((max(map(len, texts)), len(texts)), np.uint8)
-        for column, text in enumerate(texts):
-            padded[: len(text), column] = text
-        cells = self.offsets.take(padded, axis=0)
-        clock, coin = np.zeros((2, len(texts) * WALKS), np.uint16)
-        for row in cells.reshape(-1, len(clock)):
-            np.add(clock, row, coin)
-            self.dwell.take(coin, None, row, "wrap")
-            clock = np.add(clock, row, row)
-        return [cells[: len(text), column].T for column, text in enumerate(texts)]
-
-    def _alone(self, offsets: np.ndarray) -> np.ndarray:
-        dwell, last, clock = self.dwell.astype(np.uint8).tobytes(), COINS - 1, 0
-        steps = (clock := clock + dwell[clock + each & last] & last for each in offsets.copy().data)
-        return np.fromiter(steps, np.uint16, len(offsets))
+        found = [np.empty((WALKS, len(text)), np.uint16) for text in texts]
+        going = sorted(range(len(texts)), key=lambda n: -len(texts[n]))
+        clock, done = np.zeros((len(texts), WALKS), np.uint16), 0
+        while going := [n for n in going if len(texts[n]) > done]:
+            # A stretch ends with half of the texts at the latest, so that little of it is padding.
+            end = min(done + LOCKSTEP_BYTES // len(going) + 1, len(texts[going[len(going) // 2]]))
+            padded = np.zeros((end - done, len(going)), np.uint8)
+            for column, n in enumerate(going):
+                padded[: len(texts[n]) - done, column] = texts[n][done:end]
+            cells = self.offsets.take(padded, axis=0)
+            walk = self._one_by_one if len(going) < MIN_LOCKSTEP_TEXTS else self._in_lockstep
+            walk(cells.reshape(len(cells), -1), clock[: len(going)].ravel())
+            for column, n in enumerate(going):
+                found[n][:, done:end] = cells[: len(texts[n]) - done, column].T
+            clock, done = cells[-1], end
+        return found
+
+    def _in_lockstep(self, cells: np.ndarray, clock: np.ndarray) -> None:
+        """Turn each column of offsets into the clock of its walk, which goes on from `clock`."""
+        coin, add, dwell = np.empty_like(clock), np.add, self.dwell.take
+        for row in cells:
+            clock = add(clock, dwell(add(clock, row, coin)), row)
+
+    def _one_by_one(self, cells: np.ndarray, clocks: np.ndarray) -> None:
+        dwell, last = self.dwell.astype(np.uint8).tobytes(), COINS - 1
+        for column, clock in zip(cells.T, clocks.tolist()):
+            column[:] = [clock := clock + dwell[clock + n & last] & last for n in column.tolist()]
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
         distinct = texts.cast(pa.binary()).dictionary_encode()
         content = [np.frombuffer(text, np.uint8) for text in distinct.dictionary.to_pylist()]
-        found = [""] * len(content)
-        for group in _similar_lengths([len(text) for text in content]):
-            for n, clocks in zip(group, self.clocks([content[n] for n in group])):
-                found[n] = self._sampled(content[n], np.ascontiguousarray(clocks))
+        found = map(self._sampled, content, self.clocks(content))
         return pa.array(found, pa.string()).take(distinct.indices)
 
     def _sampled(self, text: np.ndarray, clocks: np.ndarray) -> str:
@@ -108,17 +114,6 @@ def _digits(fingerprint: str, size: int) -> np.ndarray:
     return np.frombuffer(fingerprint.ljust(size, chr(ENDED)).encode(), np.uint8).reshape(-1, WALKS)
 
 
-def _similar_lengths(lengths: Sequence[int]) -> Iterator[list[int]]:
-    """Groups of indices whose texts fit into `LOCKSTEP_BYTES` when padded to the longest."""
-    order = sorted(range(len(lengths)), key=lengths.__getitem__)
-    while order:
-        longest = lengths[order[-1]]
-        alike = len(order) - bisect.bisect_left(order, longest // 3, key=lengths.__getitem__)
-        count = min(max(LOCKSTEP_BYTES // max(longest, 1), 1), alike)
-        yield order[-count:]
-        del order[-count:]
-
-
 def edit_fingerprints(*columns: str) -> Column:
     """A struct with the fingerprint of the whole text in each column. Null is empty.
 

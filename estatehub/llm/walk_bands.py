@@ -33,6 +33,7 @@ TEXTS_PER_BLOCK = 128
 KEYS_PER_PART = 2**19
 SEED = 7
 _EMPTY = np.iinfo(np.int64).max
+_ZONE_NUMBERS = np.arange(ZONES + 1)
 
 
 def length_classes(length: int) -> range:
@@ -72,10 +73,13 @@ class AnchoredWalks:
             hashes = (hashes[:-step] * 0x85EBCA6B + hashes[step:]) * 0x9E3779B1
             hashes ^= hashes >> 15
             covered += step
-        places = np.arange(len(hashes))
-        bins = places * ZONES // len(places) << BIN_BITS | hashes & (1 << BIN_BITS) - 1
+        edges = _ZONE_NUMBERS * -len(hashes) // ZONES
+        bins = (_ZONE_NUMBERS[:-1] << BIN_BITS).repeat(edges[:-1] - edges[1:])
+        bins |= hashes & (1 << BIN_BITS) - 1
+        runs = np.arange(len(hashes), dtype="<i8")
+        runs.view("<u4")[1::2] = hashes >> 1
         lowest = np.full(ZONES << BIN_BITS, _EMPTY)
-        np.minimum.at(lowest, bins, (hashes >> 1).astype(np.int64) << 32 | places)
+        np.minimum.at(lowest, bins, runs)
         filled = np.flatnonzero(lowest != _EMPTY)
         found = filled.take(filled.searchsorted(self.bins), mode="wrap")
         first = filled[filled.searchsorted(self.zones << BIN_BITS)]
