@@ -103,7 +103,8 @@ def _compare_tile(rows: Sequence[dict]) -> Iterator[tuple[int, int, int, bool]]:
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row | {"buckets": set(row["buckets"])} for each in batches for row in each.to_pylist())
+    parts = (b.slice(n, BLOCK_TEXTS) for b in batches for n in range(0, len(b), BLOCK_TEXTS))
+    rows = (row | {"buckets": set(row["buckets"])} for part in parts for row in part.to_pylist())
     tiles = itertools.groupby(rows, lambda row: (row["low"], row["high"]))
     near = (pair for _, tile in tiles for pair in _compare_tile(list(tile)))
     for some in itertools.batched(near, BLOCK_TEXTS**2):

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from estatehub.llm.edit_groups import components, digest, with_component
 from estatehub.llm.staging import staged_steps
-from estatehub.llm.texts import per_slice, whole
+from estatehub.llm.texts import offsets_of, per_slice, whole
 from estatehub.storage.folders import shared_scratch
 
 WALKS = 3
@@ -29,10 +29,10 @@ COINS = 2**16
 # Each doubling of the number of steps has this many samples.
 SAMPLES_PER_OCTAVE = 16
 # Texts are walked side by side, up to this many bytes at once.
-LOCKSTEP_BYTES = 2 * 2**20
+LOCKSTEP_BYTES = 2**20
 # Fewer texts than this are walked more quickly one by one, with the same result.
 MIN_LOCKSTEP_TEXTS = 8
-SLICE_BYTES = 16 * 2**20
+SLICE_BYTES = 9 * 2**20
 SEED = 7
 DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 # Stands for a walk that has ended while another goes on.
@@ -56,7 +56,9 @@ class Embedding:
 
     def clocks(self, texts: Sequence[np.ndarray]) -> list[np.ndarray]:
         """For each text, by walk and byte, the step at which the walk moves on, modulo `COINS`."""
-        found = [np.empty((WALKS, len(text)), np.uint16) for text in texts]
+        # One block, which unlike many small ones goes back to the system when it is freed.
+        ends = offsets_of([len(text) for text in texts])
+        found = np.split(np.empty((WALKS, ends[-1]), np.uint16), ends[1:-1], axis=1)
         going = sorted(range(len(texts)), key=lambda n: -len(texts[n]))
         clock, done = np.zeros((len(texts), WALKS), np.uint16), 0
         while going := [n for n in going if len(texts[n]) > done]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from estatehub.llm.edit_distance import code_points
-from estatehub.llm.texts import offsets_of, per_text
+from estatehub.llm.texts import offsets_of, per_text, slices
 
 # Texts are alike if their edit distance is at most this share of the longer one.
 MAX_EDIT_SHARE = 0.1
@@ -31,6 +31,7 @@ BITS_PER_STEP = 2
 CLASS_RATIO = 1.5
 TEXTS_PER_BLOCK = 128
 KEYS_PER_PART = 2**19
+SLICE_BYTES = 2 * 2**20
 SEED = 7
 _EMPTY = np.iinfo(np.int64).max
 _ZONE_NUMBERS = np.arange(ZONES + 1)
@@ -128,7 +129,7 @@ def band_keys(text: Column | str) -> Column:
         each = np.split(keys.values.to_numpy(), keys.offsets.to_numpy()[1:])[:-1]
         return pa.array([own.tobytes() for own in each], pa.binary())
 
-    return per_text(packed, text, "binary")
+    return per_text(packed, text, "binary", SLICE_BYTES)
 
 
 def shared_keys(rows: DataFrame, keys: str) -> DataFrame:
@@ -140,8 +141,8 @@ def shared_keys(rows: DataFrame, keys: str) -> DataFrame:
     parts = rows.count() * BANDS // KEYS_PER_PART + 1
 
     def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = np.column_stack(np.unique(_longs(batch[0]), return_counts=True))
+        for some in (each for batch in batches for each in slices(batch[0], SLICE_BYTES)):
+            counted = np.column_stack(np.unique(_longs(some), return_counts=True))
             counted = counted[np.argsort(counted[:, 0] % parts)]
             numbers, starts = np.unique(counted[:, 0] % parts, return_index=True)
             content = [each.tobytes() for each in np.split(counted, starts)[1:]]
