@@ -45,7 +45,8 @@ def allowed_edits(*lengths: int) -> int:
 def _banded(rows: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
     """The distinct texts with their ``node``, and the crowd of those that share a ``bucket``.
 
-    Two texts that are alone in a bucket and too unequal in length are no crowd.
+    Near copies share many buckets, so of those with the same texts one is kept. A bucket of just two
+    texts goes if they are too unequal in length.
     """
     described = {
         "node": F.monotonically_increasing_id(),
@@ -65,9 +66,14 @@ def _banded(rows: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
             "node", "length", "xxhash64(substring(keys, at, 8)) AS bucket"
         )
         crowd = brief.keep(pick(members, brief.keep(sizes, runs_python=True), "bucket"))
-        twos = crowd.where("size = 2").groupBy("bucket").agg(F.min("length"), F.max("length"))
-        unequal = twos.toDF("bucket", "length", "its_length").where(f"NOT {_LENGTHS_FIT}")
-        return distinct, steps.keep(lookup(crowd, brief.keep(unequal), "bucket", "left_anti"))
+        buckets = crowd.groupBy("bucket", "size").agg(
+            F.expr("bit_xor(xxhash64(node)) AS nodes"),
+            F.expr("min(length) AS length"),
+            F.expr("max(length) AS its_length"),
+        )
+        telling = buckets.where(f"size > 2 OR {_LENGTHS_FIT}").groupBy("nodes")
+        telling = brief.keep(telling.agg(F.min("bucket").alias("bucket")).drop("nodes"))
+        return distinct, steps.keep(pick(crowd, telling, "bucket"))
 
 
 def _leaders(crowd: DataFrame) -> DataFrame:
