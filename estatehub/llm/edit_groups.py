@@ -45,8 +45,8 @@ def allowed_edits(*lengths: int) -> int:
 def _banded(rows: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
     """The distinct texts with their ``node``, and the crowd of those that share a ``bucket``.
 
-    Near copies share many buckets, so of those with the same texts one is kept. A bucket of just two
-    texts goes if they are too unequal in length.
+    Near copies share many buckets, so of those with the same texts one is kept. A bucket of just
+    two texts goes if they are too unequal in length.
     """
     described = {
         "node": F.monotonically_increasing_id(),
