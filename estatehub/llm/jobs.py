@@ -68,7 +68,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     documents = read_table(spark, input_dir, "documents")
     labels = read_table(spark, input_dir, "labels").where(~held_out())
     chain = ToxicityChain.fit(documents, labels, ["toxic"], TOXIC_KINDS)
-    *kinds, _ = (f"struct('{name}', found.`{name}`)" for name in chain.links)
+    *kinds, _ = (f"struct('{name}' AS kind, found.`{name}` AS score)" for name in chain.links)
     return documents.select("doc_id", held_out(), chain.predict("text").alias("found")).selectExpr(
         "doc_id",
         f"found.toxic > {TOXIC_ABOVE}D AS toxic",
