@@ -13,6 +13,7 @@ from estatehub.plans.staged import open_hub
 from estatehub.reports import entities, search
 from estatehub.session import fit_shuffles
 from estatehub.settings import DEMO_SECRET, Settings
+from estatehub.storage import buckets
 from estatehub.storage.folders import Folder
 from estatehub.streaming.ingest import webhook_ingest
 from tests.support import spark_settings
@@ -88,8 +89,9 @@ def test_with_a_store_a_single_feed_reads_the_stored_entities(spark, hub, tmp_pa
     assert files and all("/entities/users/" in path for path in files)
 
 
-def test_a_few_keys_read_little_of_a_bucketed_table(spark, site):
-    table = site.store.table("state/large", ["id"], bucket_by="id")
+def test_a_few_keys_read_little_of_a_bucketed_table(spark, site, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 2**18)
+    table = site.store.bucketed("state/large", ["id"])
     with spark_settings(spark, SKEW_SHOWS_EARLY):
         table.replace(spark.range(400_000).selectExpr("id", "md5(string(id)) AS content"))
     with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
