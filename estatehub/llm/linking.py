@@ -16,8 +16,9 @@ from estatehub.operators.joins import lookup, pick
 
 # The members of a large bucket are compared in shares of about this many.
 SHARE_SIZE = 256
-# A bucket with more strays than this is searched by prefixes. Neither way loses a link.
-FEW_STRAYS = 32
+# A bucket with more strays than this is searched by prefixes. Neither way loses a link, but
+# ranking a line's shingles costs about as much as comparing its sketch with a thousand others.
+FEW_STRAYS = 1024
 
 
 class Similarity(Protocol):

@@ -173,7 +173,8 @@ def test_lines_just_over_the_threshold_nearly_always_share_a_band(spark, words):
     assert sum(bool({*buckets[n]} & {*buckets[n + 1000]}) for n in range(1000)) >= 985
 
 
-def test_lines_from_one_template_lose_no_link_and_are_not_all_paired(spark):
+def test_lines_from_one_template_lose_no_link_and_are_not_all_paired(spark, monkeypatch):
+    monkeypatch.setattr(linking, "FEW_STRAYS", 32)
     draw, template = random.Random(11), f"{prose('head', 14)} {{}} {prose('tail', 14)}"
     filled = [template.format(f"{draw.getrandbits(128):032x}") for _ in range(400)]
     filled += [line.replace("7", "8", 1)[:-2] for line in filled[100:140]]
