@@ -11,6 +11,7 @@ from estatehub.functions.times import or_epoch
 from estatehub.marts.documents import envelope_people
 from estatehub.operators.joins import lookup
 from estatehub.plans.feed import Feed
+from estatehub.plans.following import row_by_row, topic
 from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table
@@ -21,6 +22,7 @@ SIGNED_TEMPLATE = "Signert"
 DOCUMENT_LINK = {"kundenummer": text("kundeNummer"), "link": text("kontraktLenke")}
 
 _IS_SIGNED = f"startswith(template, '{SIGNED_TEMPLATE}')"
+_LINK_ID = "entity_key || ':crm-document' AS id"
 
 
 def envelope_states(envelopes: DataFrame) -> DataFrame:
@@ -80,21 +82,25 @@ def signed_pdfs(documents: DataFrame, contacts: DataFrame) -> DataFrame:
 def document_links(webhooks: DataFrame) -> DataFrame:
     """The links whose key is a positive CRM document id rather than a placeholder."""
     numbered = webhooks.withColumn("document_id", integer_key("entity_key", DIGITS_PATTERN))
-    return numbered.where("document_id > 0").selectExpr(
-        "entity_key || ':crm-document' AS id", "document_id", *DOCUMENT_LINK
-    )
+    return numbered.where("document_id > 0").selectExpr(_LINK_ID, "document_id", *DOCUMENT_LINK)
 
 
 _ROLE_KEY = ["envelope_id", "role", "email"]
 ENVELOPE_TABLE = Table("manager", "envelopes", ["envelope_id"])
+_PER_ENVELOPE = [row_by_row("entities/envelopes", "envelope_id")]
 ENVELOPES = Feed(
-    "envelope_feed", ["envelope_id"], lambda hub: envelope_states(hub.envelopes), [ENVELOPE_TABLE]
+    "envelope_feed",
+    ["envelope_id"],
+    lambda hub: envelope_states(hub.envelopes),
+    [ENVELOPE_TABLE],
+    follows=_PER_ENVELOPE,
 )
 ENVELOPE_ROLES = Feed(
     "envelope_people_feed",
     _ROLE_KEY,
     lambda hub: envelope_roles(hub.envelopes),
     [Table("manager", "envelope_people", _ROLE_KEY)],
+    follows=_PER_ENVELOPE,
 )
 SIGNED_DOCUMENTS = Feed(
     "signed_document_feed",
@@ -107,6 +113,7 @@ DOCUMENT_LINKS = Feed(
     ["id"],
     lambda hub: document_links(hub.webhooks("document_link", DOCUMENT_LINK)),
     [Table("manager", "document_links", ["id"])],
+    follows=[topic("document_link", _LINK_ID)],
 )
 
 

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from estatehub.functions.fields import anything, number, shred, text
 from estatehub.functions.keys import integer_key
 from estatehub.functions.times import months_before
-from estatehub.operators.joins import lookup
+from estatehub.operators.joins import lookup, with_key_in
 from estatehub.operators.ranking import best_per_key
 from estatehub.plans.feed import Feed
+from estatehub.plans.following import Follows, row_by_row
 from estatehub.plans.hub import Hub
 from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table
 from estatehub.sources import legacy
+from estatehub.sources.configured import ERP_TABLES
 
 LINE_NAME_WIDTH = 50
 # The ERP's codes: the cost group that tenants are not shown, the status of a line in force, the
@@ -32,6 +34,9 @@ GUARANTEE = {
     "amount": number("garantibelop"),
 }
 
+_LEASE_OF_CONTRACT = "lower(record_id) AS lease"
+_LEASE_OF_LINE = "lower(concat_ws('', kontrakt_nummer, '.', firma)) AS lease"
+
 
 def portal_contracts(contracts: DataFrame) -> DataFrame:
     """The leases that have a customer, with zero for unknown amounts."""
@@ -51,9 +56,9 @@ def portal_contracts(contracts: DataFrame) -> DataFrame:
 def with_contract(lines: DataFrame, contracts: DataFrame) -> DataFrame:
     """The lines whose lease has a customer. The two tables disagree on case, so it is ignored."""
     let = contracts.where("kundenummer IS NOT NULL").selectExpr(
-        "lower(record_id) AS lease", "record_id AS contract_id", "kundenummer", "byggnummer"
+        _LEASE_OF_CONTRACT, "record_id AS contract_id", "kundenummer", "byggnummer"
     )
-    keyed = lines.selectExpr("*", "lower(concat_ws('', kontrakt_nummer, '.', firma)) AS lease")
+    keyed = lines.selectExpr("*", _LEASE_OF_LINE)
     return lookup(keyed, best_per_key(let, ["lease"], "contract_id"), "lease", "inner")
 
 
@@ -115,23 +120,36 @@ def _lines(hub: Hub) -> DataFrame:
     return with_contract(hub.erp("erp_contract_lines"), hub.erp("erp_contracts"))
 
 
+def _lines_of(hub: Hub, contracts: DataFrame) -> DataFrame:
+    lines = hub.erp("erp_contract_lines").selectExpr("unik_id", _LEASE_OF_LINE)
+    return with_key_in(lines, contracts.selectExpr(_LEASE_OF_CONTRACT)).select("unik_id")
+
+
+_STAGED_CONTRACTS = ERP_TABLES["erp_contracts"].staged_as
+_PER_LINE = [
+    row_by_row(ERP_TABLES["erp_contract_lines"].staged_as, "unik_id"),
+    Follows(_STAGED_CONTRACTS, _lines_of, uses=["record_id", "kundenummer", "byggnummer"]),
+]
 CONTRACTS = Feed(
     "contract_feed",
     ["id"],
     lambda hub: portal_contracts(hub.erp("erp_contracts")),
     [Table("portal", "contracts", ["id"])],
+    follows=[row_by_row(_STAGED_CONTRACTS, "record_id AS id")],
 )
 LINES = Feed(
     "contract_line_feed",
     ["unik_id"],
     lambda hub: manager_lines(_lines(hub), hub.company_regions),
     [Table("manager", "contract_lines", ["unik_id"])],
+    follows=_PER_LINE,
 )
 NOTICES = Feed(
     "contract_notice_feed",
     ["unik_id"],
     lambda hub: notice_deadlines(_lines(hub)),
     [Table("portal", "notice_deadlines", ["unik_id"])],
+    follows=_PER_LINE,
 )
 GUARANTEES = Feed(
     "guarantee_feed",

@@ -9,10 +9,13 @@ from estatehub.functions.text import basic_plane
 from estatehub.marts.tickets import attachments
 from estatehub.operators.joins import lookup
 from estatehub.plans.feed import Feed
+from estatehub.plans.following import looked_up, row_by_row
 from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table, columns
 
+_EXTERNAL_ID = "ticket_id || ':crm-ticket' AS external_id"
+
 
 def portal_tickets(
     tickets: DataFrame, contacts: DataFrame, pushed_users: DataFrame, categories: DataFrame
@@ -22,7 +25,7 @@ def portal_tickets(
     enriched = lookup(tickets, contacts.select("contact_id", "kundenummer"), "contact_id")
     enriched = lookup(enriched, pushed_users.select("person_id", "email"), "person_id")
     return lookup(enriched, in_portal, "category_id").selectExpr(
-        "ticket_id || ':crm-ticket' AS external_id",
+        _EXTERNAL_ID,
         "title",
         "status",
         "created_at",
@@ -79,12 +82,20 @@ TICKETS = Feed(
     ["external_id"],
     lambda hub: portal_tickets(hub.tickets, hub.contacts, hub.pushed_users, hub.ticket_categories),
     [Table("portal", "tickets", ["external_id"])],
+    follows=[
+        row_by_row("entities/tickets", _EXTERNAL_ID),
+        looked_up("entities/contacts", "tickets", "contact_id", ["kundenummer"], _EXTERNAL_ID),
+        looked_up("entities/pushed_users", "tickets", "person_id", ["email"], _EXTERNAL_ID),
+    ],
 )
 MESSAGES = Feed(
     "ticket_message_feed",
     ["message_id"],
     lambda hub: portal_messages(hub.ticket_messages, hub.pushed_users),
     [Table("portal", "ticket_messages", ["message_id"])],
+    follows=[
+        looked_up("entities/pushed_users", "ticket_messages", "person_id", ["email"], "message_id")
+    ],
 )
 ATTACHMENTS = Feed(
     "ticket_attachment_feed",
@@ -97,6 +108,7 @@ SUPPORT_LINKS = Feed(
     ["ticket_id", "portal_id"],
     lambda hub: support_links(hub.tickets, hub.ticket_categories),
     [Table("portal", "ticket_support_links", ["ticket_id", "portal_id"])],
+    follows=[row_by_row("entities/tickets", "ticket_id")],
 )
 
 

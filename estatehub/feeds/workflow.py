@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatehub.operators.joins import lookup
 from estatehub.plans.feed import Feed
+from estatehub.plans.following import row_by_row
 from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table
@@ -48,12 +49,14 @@ PROCESSES = Feed(
     ["id_"],
     lambda hub: project_processes(hub.workflow("process")),
     [PROCESS_TABLE],
+    follows=[row_by_row("staging/workflow/table=process", "id_")],
 )
 TASKS = Feed(
     "task_instance_feed",
     ["id_"],
     lambda hub: project_tasks(hub.workflow("task"), hub.snapshot(TASK_DEFINITIONS)),
     [Table("projects", "task_instances", ["id_"])],
+    follows=[row_by_row("staging/workflow/table=task", "id_")],
 )
 
 

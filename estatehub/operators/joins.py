@@ -9,11 +9,15 @@ from __future__ import annotations
 import functools
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The 64-bit words of the bitmap that `pick` broadcasts.
 SIEVE_WORDS = 2**17
+# The most words in that of `narrowed`: 8 MB, which stop six rows in seven for ten million keys.
+MAX_FILTER_WORDS = 2**20
 
 
 def _names(key: str | Sequence[str]) -> list[str]:
@@ -79,6 +83,25 @@ def with_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_semi")
 
 
+def narrowed(query: DataFrame, keys: DataFrame) -> DataFrame:
+    """`with_key_in` for stored `keys`, sparing the query most of its work on other rows.
+
+    A semi-join stays above any projection that computes something. A filter sinks through those,
+    and through lookups and rankings, to the scan. So the keys also become a filter: a bitmap over
+    their hashes, of bounded size. More keys only let more rows through to the exact join.
+    """
+    typed = (f"CAST(`{n}` AS {query.schema[n].dataType.simpleString()})" for n in keys.columns)
+    code = f"xxhash64({', '.join(typed)})"
+    word, bit = F.expr(f"shiftright({code}, 6)"), F.expr(f"shiftleft(1L, int({code} & 63))")
+    marked = keys.groupBy(F.pmod(word, MAX_FILTER_WORDS)).agg(F.bit_or(bit)).toArrow()
+    words = np.zeros(min(2 ** len(marked).bit_length(), MAX_FILTER_WORDS), np.int64)
+    np.bitwise_or.at(words, marked[0].to_numpy() % len(words), marked[1].to_numpy())
+    # Unlike a literal, the value of a subquery is not spelled out in every copy of the plan.
+    bitmap = query.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    may_match = F.get(bitmap, F.pmod(word, len(words)).cast("int")).bitwiseAND(bit) != 0
+    return with_key_in(query.where(may_match), keys)
+
+
 def without_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `with_key_in` leaves out."""
     return _filter_by_keys(rows, keys, "left_anti")

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from estatehub.functions.keys import joined
+from estatehub.operators.joins import narrowed
+from estatehub.plans.following import Follows
 from estatehub.plans.hub import Hub
 from estatehub.session import concurrently
 from estatehub.sinks.destinations import Destination
@@ -19,13 +21,17 @@ ROW_ID = "#id"
 
 @dataclass(frozen=True)
 class Feed:
-    """`extras` are columns that `build` adds only for the views of some destinations."""
+    """`extras` are columns that `build` adds only for the views of some destinations.
+
+    A change in a table that the feed `follows` has only the keys that it reaches computed again.
+    """
 
     name: str
     key: Sequence[str]
     build: Callable[[Hub], DataFrame]
     destinations: Sequence[Destination]
     extras: Sequence[str] = ()
+    follows: Sequence[Follows] = ()
 
     def rows(self, hub: Hub) -> DataFrame:
         """The feed's rows, without writing anything."""
@@ -49,8 +55,9 @@ class Feed:
 
         The query runs once, and all other destinations are served from what it has stored.
         """
-        query, takes_all = self.build(hub), self._takes_all(hub)
-        stored = self.stored(hub).sync(query, mark=hub.fingerprint(query))
+        query, takes_all, stored = self.build(hub), self._takes_all(hub), self.stored(hub)
+        with hub.outdated(stored, query, self.follows) as (keys, mark):
+            stored.sync(query if keys is None else narrowed(query, keys), keys, mark)
         rows = stored.read()
         tasks = [functools.partial(takes_all.forward, hub, stored)] if takes_all else []
         others = (each for each in self.destinations if each is not takes_all)

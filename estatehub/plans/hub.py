@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import functools
 import threading
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.marts import buildings, credit, customers, documents, sales, tickets, users, vendors
+from estatehub.plans.following import Follows
 from estatehub.settings import Settings
 from estatehub.sources import cdc, configured, lookups, polled, snapshots, webhooks
 from estatehub.sources.polls import INVOICES
 from estatehub.sources.webhooks import Layout
+from estatehub.storage.tables import KeyedTable, Mark
 from estatehub.workspace import Workspace
 
 T = TypeVar("T")
@@ -84,6 +87,13 @@ class Hub(Workspace):
             return self.store.table(f"entities/{name}").replace(rows, self.fingerprint(rows)).read()
         return self.scratch.keep(rows) if name in self.reuse else rows
 
+    @contextmanager
+    def outdated(
+        self, stored: KeyedTable, query: DataFrame, follows: Sequence[Follows]
+    ) -> Iterator[tuple[DataFrame | None, Mark]]:
+        """The keys at which a table may differ from its query, None for any, and its next mark."""
+        yield None, self.fingerprint(query)
+
     def table(self, name: str) -> DataFrame:
         """An entity or a raw input by its name, for configuration that refers to one."""
         if isinstance(getattr(Hub, name, None), property):

@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.feeds import billing, users
+from estatehub.functions.keys import joined
 from estatehub.operators.joins import union_tagged
 from estatehub.plans import catalog
+from estatehub.plans.feed import Feed
 from estatehub.plans.hub import Hub
 from estatehub.plans.staged import StagedHub, open_hub
 from estatehub.quality.compare import row_counts
 from estatehub.session import concurrently
 from estatehub.settings import Settings
+from estatehub.storage.tables import CHANGE
 
 
 def hub_refresh(
@@ -38,6 +41,30 @@ def hub_refresh(
     return row_counts(by_name, "row_count").withColumnRenamed("dataset", "feed")
 
 
+def refresh_changes(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings | None = None,
+    feeds: Sequence[str] | None = None,
+) -> DataFrame:
+    """Publish feeds as `hub_refresh` does, and list each row inserted, updated or deleted.
+
+    By default these are the feeds that follow their sources, and so are cheap to refresh often.
+    Returns the ``feed``, the row's key as text in ``row_id``, and the kind of ``change``.
+    """
+    hub = StagedHub(spark, input_dir, settings)
+    chosen = [feed for feed in catalog.select(feeds) if feeds or feed.follows]
+
+    def published(feed: Feed) -> tuple[str, DataFrame]:
+        before = feed.stored(hub).version.number
+        feed.publish(hub)
+        moved = feed.stored(hub).changes_since(before)
+        return feed.name, moved.select(joined(*feed.key, separator=":").alias("row_id"), CHANGE)
+
+    by_name = dict(concurrently(spark, (functools.partial(published, feed) for feed in chosen)))
+    return union_tagged("feed", by_name).withColumnRenamed(CHANGE, "change")
+
+
 def destination_tables(
     spark: SparkSession, input_dir: str, settings: Settings | None = None
 ) -> DataFrame:

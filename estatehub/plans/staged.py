@@ -5,21 +5,38 @@ from __future__ import annotations
 import dataclasses
 import functools
 import hashlib
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from estatehub.operators.joins import narrowed
+from estatehub.plans import following
+from estatehub.plans.following import Follows
 from estatehub.plans.hub import SHARED_ENTITIES, Hub
 from estatehub.settings import Settings
 from estatehub.sources import cdc, configured, legacy, polled, snapshots, webhooks
 from estatehub.sources.inputs import SCHEMAS
 from estatehub.sources.webhooks import Layout
-from estatehub.storage.tables import TableGroup, is_table_folder
+from estatehub.storage.folders import scratch_folder
+from estatehub.storage.tables import CHANGE, KeyedTable, Mark, TableGroup, is_table_folder
 from estatehub.streaming.ingest import stage_webhooks, stage_workflow
 
+# The shared entities that have at most one row per webhook: their topic, key and type of key.
+PARSED_ENTITIES = {
+    "pushed_contacts": ("contact", "contact_id", "bigint"),
+    "pushed_users": ("user", "person_id", "bigint"),
+    "tickets": ("ticket", "ticket_id", "bigint"),
+    "envelopes": ("envelope", "envelope_id", "string"),
+    "bureau_companies": ("bureau", "bureau_key", "string"),
+    "screenings": ("sanctions", "screening_key", "string"),
+}
+
 
 def _code_digest(folder: Traversable) -> str:
     """A digest of all Python source below a folder."""
@@ -62,10 +79,54 @@ class StagedHub(Hub):
 
     def fingerprint(self, rows: DataFrame) -> str:
         """Covers all that a result depends on: the code, the as-of day and what it reads."""
+        return self._digest(_locations(rows))
+
+    def _digest(self, paths: Collection[str]) -> str:
         code = self.once("code", lambda: _code_digest(resources.files("estatehub")))
-        editions = [(path, self._edition(path)) for path in sorted(_locations(rows))]
+        editions = [(path, self._edition(path)) for path in sorted(paths)]
         return hashlib.sha256(repr([code, self.settings.as_of, editions]).encode()).hexdigest()
 
+    @contextmanager
+    def outdated(
+        self, stored: KeyedTable, query: DataFrame, follows: Sequence[Follows]
+    ) -> Iterator[tuple[DataFrame | None, Mark]]:
+        """The mark is a fingerprint of all that is not followed, then the versions of what is.
+
+        So a change of code, of day or of a source that is not listed leads to a full comparison.
+        """
+        others, versions = _locations(query), {}
+        for source in follows:
+            version = self.store.table(source.table).version
+            read = {path for path in others if path.rpartition("/")[2] in version.folders}
+            if len(read) == len(version.folders):
+                others, versions[source.table] = others - read, following.stamp(version)
+        rest = self._digest(others)
+        mark = f"{rest} {json.dumps(versions)}" if versions else rest
+        rest_before, _, noted = str(stored.version.mark).partition(" ")
+        seen = json.loads(noted) if noted and rest_before == rest else {}
+        moved = [each for each in follows if seen.get(each.table) != versions.get(each.table)]
+        is_traceable = moved and seen.keys() == versions.keys()
+        keys = following.affected_keys(self, moved, seen) if is_traceable else None
+        if keys is None:
+            yield None, mark
+        else:
+            with scratch_folder(self.spark) as scratch:
+                yield scratch.keep(keys), mark
+
+    def kept(self, name: str, rows: DataFrame) -> DataFrame:
+        """Of the `PARSED_ENTITIES`, only the rows whose webhook is new are built and written."""
+        if name not in PARSED_ENTITIES:
+            return super().kept(name, rows)
+        source, key, kind = PARSED_ENTITIES[name]
+        stored = self.store.table(f"entities/{name}", [key])
+        follows = [following.topic(source, f"try_cast(entity_key AS {kind}) AS {key}")]
+        with self.outdated(stored, rows, follows) as (keys, mark):
+            if keys is None:
+                return stored.replace(rows, mark).read()
+            found = narrowed(rows, keys).withColumn(CHANGE, F.lit("update"))
+            patch = keys.join(found, key, "left").fillna({CHANGE: "delete"})
+            return stored.upsert(patch, mark).read()
+
     def _edition(self, path: str) -> str | None:
         """The edition of landed files. A table's folders need none, since they never change."""
         return None if is_table_folder(path) else self.inputs.edition_at(path)

@@ -55,6 +55,11 @@ class SourceTable:
     database: str | None = None
     split_by: str | None = None
 
+    @property
+    def staged_as(self) -> str:
+        """The staging table's name in the store."""
+        return f"staging/configured/{self.target}"
+
 
 class Progress(NamedTuple):
     """What a staging table reflects: its `rules`, the input's `edition` and each run's size."""
@@ -145,7 +150,7 @@ def _newest(fetched: DataFrame) -> DataFrame:
 
 
 def staged(run: Workspace, table: SourceTable) -> KeyedTable:
-    return run.store.synced(f"staging/configured/{table.target}", ["row_key"])
+    return run.store.synced(table.staged_as, ["row_key"])
 
 
 def seed_table(run: Workspace, table: SourceTable, rows: DataFrame) -> None:

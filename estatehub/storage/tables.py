@@ -193,11 +193,14 @@ class KeyedTable:
             return self
         return self.commit_content(self.draft(rows), rows.schema, mark)
 
-    def upsert(self, rows: DataFrame) -> KeyedTable:
-        """Insert or replace whole rows, given one per key. New columns widen the table."""
+    def upsert(self, rows: DataFrame, mark: Mark = None) -> KeyedTable:
+        """Insert or replace whole rows, given one per key. New columns widen the table.
+
+        In a table that exists, a row whose `CHANGE` is 'delete' takes its key out instead.
+        """
         if not self.exists:
-            return self.replace(rows)
-        return self._commit_changes(self.draft(self._stamped(rows)), rows.schema)
+            return self.replace(rows, mark)
+        return self._commit_changes(self.draft(self._stamped(rows)), rows.drop(CHANGE).schema, mark)
 
     def sync(
         self, rows: DataFrame, within: DataFrame | None = None, mark: Mark = None

@@ -23,6 +23,7 @@ TESTED_APART = [
     "hub_standing_views",
     "meter_restatement_merge",
     "raw_webhook_ingest",
+    "refresh_changes",
     "topic_delivery",
     "webhook_line_ingest",
 ]
