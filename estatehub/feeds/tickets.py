@@ -9,7 +9,7 @@ from estatehub.functions.text import basic_plane
 from estatehub.marts.tickets import attachments
 from estatehub.operators.joins import lookup
 from estatehub.plans.feed import Feed
-from estatehub.plans.following import looked_up, row_by_row
+from estatehub.plans.following import ALL_COLUMNS, Follows, looked_up, row_by_row
 from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table, columns
@@ -94,7 +94,8 @@ MESSAGES = Feed(
     lambda hub: portal_messages(hub.ticket_messages, hub.pushed_users),
     [Table("portal", "ticket_messages", ["message_id"])],
     follows=[
-        looked_up("entities/pushed_users", "ticket_messages", "person_id", ["email"], "message_id")
+        row_by_row("entities/ticket_messages", "message_id"),
+        looked_up("entities/pushed_users", "ticket_messages", "person_id", ["email"], "message_id"),
     ],
 )
 ATTACHMENTS = Feed(
@@ -102,6 +103,13 @@ ATTACHMENTS = Feed(
     ["attachment_id"],
     lambda hub: portal_attachments(hub.ticket_messages),
     [Table("portal", "ticket_attachments", ["attachment_id"])],
+    follows=[
+        Follows(
+            "entities/ticket_messages",
+            lambda _hub, versions: attachments(versions).select("attachment_id"),
+            ALL_COLUMNS,
+        )
+    ],
 )
 SUPPORT_LINKS = Feed(
     "ticket_support_links",

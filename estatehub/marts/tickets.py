@@ -90,6 +90,12 @@ def embedded_messages(tickets: DataFrame) -> DataFrame:
     return kept.drop("position")
 
 
+def embedded_ids(tickets: DataFrame) -> DataFrame:
+    """The ``message_id`` of each message inside the tickets, once per copy."""
+    listed = unnest(tickets.select("messages"), "messages", EMBEDDED_MESSAGE)
+    return listed.select("message_id").dropna()
+
+
 def message_updates(webhooks: DataFrame) -> DataFrame:
     """Typed messages that were pushed on their own, tombstones included."""
     return fields_by(webhooks, "message_id")

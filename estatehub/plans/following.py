@@ -26,6 +26,8 @@ if TYPE_CHECKING:
 
 logger = logging.getLogger(__name__)
 
+ALL_COLUMNS = ("*",)
+
 
 def stamp(version: Version) -> str:
     """Names a version, and tells it from one of the same number in a table that was built anew."""
@@ -37,7 +39,8 @@ class Follows:
     """A `table` of the store, and the keys of a result that its changed rows `reach`.
 
     If the result `uses` only some columns, a change in any other reaches nothing, and `reach` gets
-    both the old and the new values of those. Otherwise it may rely on the table's key alone.
+    both the old and the new values of those. With `ALL_COLUMNS` it gets both versions of each row
+    that was written. If nothing is stated it gets either one, and may rely only on the table's key.
     """
 
     table: str
@@ -51,12 +54,14 @@ class Follows:
         if seen not in map(stamp, recent):
             return None
         touched = table.touched_since(since)
-        if not self.uses:
+        if not self.uses or (touched is None and self.uses == ALL_COLUMNS):
             return touched
         old, new = table.read_version(since), table.read()
         both = old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
         if touched is not None:
             both = with_key_in(both, touched.select(*table.key))
+        if self.uses == ALL_COLUMNS:
+            return both.drop("_side")
         balance = both.groupBy(*self.uses).agg(F.sum("_side").alias("_side"))
         return balance.where("_side != 0").drop("_side")
 
@@ -80,6 +85,11 @@ def topic(name: str, key_sql: str) -> Follows:
     return row_by_row(f"staging/webhooks/table={name}", key_sql)
 
 
+def id_topic(name: str, key: str) -> Follows:
+    """A `topic` whose key is an integer id, which the result has as `key`."""
+    return topic(name, f"try_cast(entity_key AS BIGINT) AS {key}")
+
+
 def affected_keys(
     hub: Hub, sources: Sequence[Follows], seen: Mapping[str, str]
 ) -> DataFrame | None:

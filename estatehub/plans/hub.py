@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.marts import buildings, credit, customers, documents, sales, tickets, users, vendors
-from estatehub.plans.following import Follows
+from estatehub.plans.following import ALL_COLUMNS, Follows, id_topic, row_by_row, topic
 from estatehub.settings import Settings
 from estatehub.sources import cdc, configured, lookups, polled, snapshots, webhooks
 from estatehub.sources.polls import INVOICES
@@ -21,6 +21,8 @@ from estatehub.storage.tables import KeyedTable, Mark
 from estatehub.workspace import Workspace
 
 T = TypeVar("T")
+# Cuts rows down to the keys for which an entity is being built.
+Only = Callable[[DataFrame], DataFrame]
 
 # The entities of `Hub` that several feeds read, and that a run of many feeds therefore stores.
 SHARED_ENTITIES = (
@@ -39,6 +41,10 @@ SHARED_ENTITIES = (
     "ticket_messages",
     "envelopes",
 )
+# A ticket reaches the messages that it has lost as well as those that it carries.
+_EMBEDDED_MESSAGES = Follows(
+    "entities/tickets", lambda _hub, versions: tickets.embedded_ids(versions), ALL_COLUMNS
+)
 
 
 def entity(build: Callable[[Hub], DataFrame]) -> property:
@@ -51,6 +57,23 @@ def entity(build: Callable[[Hub], DataFrame]) -> property:
     return property(get)
 
 
+def keyed_entity(key: str, *follows: Follows) -> Callable[[Callable], property]:
+    """A shared `entity` with one row per `key`, which need be built only where its sources reach.
+
+    Its function passes each of its inputs through ``only``, as soon as they have the key.
+    """
+
+    def declare(build: Callable[[Hub, Only], DataFrame]) -> property:
+        @functools.wraps(build)
+        def get(hub: Hub) -> DataFrame:
+            name, bound = build.__name__, functools.partial(build, hub)
+            return hub.once(name, lambda: hub.renewed(name, key, follows, bound))
+
+        return property(get)
+
+    return declare
+
+
 class Hub(Workspace):
     """The shared entities over one input folder, each built on first use.
 
@@ -87,6 +110,12 @@ class Hub(Workspace):
             return self.store.table(f"entities/{name}").replace(rows, self.fingerprint(rows)).read()
         return self.scratch.keep(rows) if name in self.reuse else rows
 
+    def renewed(
+        self, name: str, key: str, follows: Sequence[Follows], build: Callable[[Only], DataFrame]
+    ) -> DataFrame:
+        """The current rows of a `keyed_entity`. Without staging it is built for all keys."""
+        return self.kept(name, build(lambda rows: rows))
+
     @contextmanager
     def outdated(
         self, stored: KeyedTable, query: DataFrame, follows: Sequence[Follows]
@@ -147,9 +176,9 @@ class Hub(Workspace):
 
     # Customers
 
-    @entity
-    def pushed_contacts(self) -> DataFrame:
-        return customers.pushed_contacts(self.webhooks("contact", customers.PUSHED_CONTACT))
+    @keyed_entity("contact_id", id_topic("contact", "contact_id"))
+    def pushed_contacts(self, only: Only) -> DataFrame:
+        return only(customers.pushed_contacts(self.webhooks("contact", customers.PUSHED_CONTACT)))
 
     @entity
     def live_contacts(self) -> DataFrame:
@@ -159,10 +188,10 @@ class Hub(Workspace):
     def polled_contacts(self) -> DataFrame:
         return customers.polled_side(self.polled("contact"))
 
-    @entity
-    def contacts(self) -> DataFrame:
+    @keyed_entity("contact_id", row_by_row("entities/pushed_contacts", "contact_id"))
+    def contacts(self, only: Only) -> DataFrame:
         pushed = customers.pushed_side(self.pushed_contacts)
-        return customers.merged_contacts(pushed, self.polled_contacts)
+        return customers.merged_contacts(only(pushed), only(self.polled_contacts))
 
     @entity
     def primary_numbers(self) -> DataFrame:
@@ -178,9 +207,9 @@ class Hub(Workspace):
 
     # People
 
-    @entity
-    def pushed_users(self) -> DataFrame:
-        return users.pushed_users(self.webhooks("user", users.PUSHED_USER))
+    @keyed_entity("person_id", id_topic("user", "person_id"))
+    def pushed_users(self, only: Only) -> DataFrame:
+        return only(users.pushed_users(self.webhooks("user", users.PUSHED_USER)))
 
     @entity
     def interests(self) -> DataFrame:
@@ -209,13 +238,13 @@ class Hub(Workspace):
 
     # Credit and vendors
 
-    @entity
-    def bureau_companies(self) -> DataFrame:
-        return credit.companies(self.webhooks("bureau", credit.BUREAU_RECORD))
+    @keyed_entity("bureau_key", topic("bureau", "entity_key AS bureau_key"))
+    def bureau_companies(self, only: Only) -> DataFrame:
+        return only(credit.companies(self.webhooks("bureau", credit.BUREAU_RECORD)))
 
-    @entity
-    def screenings(self) -> DataFrame:
-        return credit.screenings(self.webhooks("sanctions", credit.SCREENING))
+    @keyed_entity("screening_key", topic("sanctions", "entity_key AS screening_key"))
+    def screenings(self, only: Only) -> DataFrame:
+        return only(credit.screenings(self.webhooks("sanctions", credit.SCREENING)))
 
     @entity
     def credit_assessments(self) -> DataFrame:
@@ -268,14 +297,15 @@ class Hub(Workspace):
 
     # Tickets
 
-    @entity
-    def tickets(self) -> DataFrame:
-        return tickets.live_tickets(self.webhooks("ticket", tickets.TICKET))
+    @keyed_entity("ticket_id", id_topic("ticket", "ticket_id"))
+    def tickets(self, only: Only) -> DataFrame:
+        return only(tickets.live_tickets(self.webhooks("ticket", tickets.TICKET)))
 
-    @entity
-    def ticket_messages(self) -> DataFrame:
+    @keyed_entity("message_id", _EMBEDDED_MESSAGES, id_topic("ticket_message", "message_id"))
+    def ticket_messages(self, only: Only) -> DataFrame:
+        embedded = tickets.embedded_messages(self.tickets)
         updates = tickets.message_updates(self.webhooks("ticket_message", tickets.MESSAGE_UPDATE))
-        return tickets.visible_messages(tickets.embedded_messages(self.tickets), updates)
+        return tickets.visible_messages(only(embedded), only(updates))
 
     @entity
     def ticket_categories(self) -> DataFrame:
@@ -284,9 +314,9 @@ class Hub(Workspace):
 
     # Documents
 
-    @entity
-    def envelopes(self) -> DataFrame:
-        return documents.live_envelopes(self.webhooks("envelope", documents.ENVELOPE))
+    @keyed_entity("envelope_id", topic("envelope", "entity_key AS envelope_id"))
+    def envelopes(self, only: Only) -> DataFrame:
+        return only(documents.live_envelopes(self.webhooks("envelope", documents.ENVELOPE)))
 
     @entity
     def crm_documents(self) -> DataFrame:

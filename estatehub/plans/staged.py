@@ -6,7 +6,7 @@ import dataclasses
 import functools
 import hashlib
 import json
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from estatehub.operators.joins import narrowed
 from estatehub.plans import following
 from estatehub.plans.following import Follows
-from estatehub.plans.hub import SHARED_ENTITIES, Hub
+from estatehub.plans.hub import SHARED_ENTITIES, Hub, Only
 from estatehub.settings import Settings
 from estatehub.sources import cdc, configured, legacy, polled, snapshots, webhooks
 from estatehub.sources.inputs import SCHEMAS
@@ -27,16 +27,6 @@ from estatehub.storage.folders import scratch_folder
 from estatehub.storage.tables import CHANGE, KeyedTable, Mark, TableGroup, is_table_folder
 from estatehub.streaming.ingest import stage_webhooks, stage_workflow
 
-# The shared entities that have at most one row per webhook: their topic, key and type of key.
-PARSED_ENTITIES = {
-    "pushed_contacts": ("contact", "contact_id", "bigint"),
-    "pushed_users": ("user", "person_id", "bigint"),
-    "tickets": ("ticket", "ticket_id", "bigint"),
-    "envelopes": ("envelope", "envelope_id", "string"),
-    "bureau_companies": ("bureau", "bureau_key", "string"),
-    "screenings": ("sanctions", "screening_key", "string"),
-}
-
 
 def _code_digest(folder: Traversable) -> str:
     """A digest of all Python source below a folder."""
@@ -113,17 +103,15 @@ class StagedHub(Hub):
             with scratch_folder(self.spark) as scratch:
                 yield scratch.keep(keys), mark
 
-    def kept(self, name: str, rows: DataFrame) -> DataFrame:
-        """Of the `PARSED_ENTITIES`, only the rows whose webhook is new are built and written."""
-        if name not in PARSED_ENTITIES:
-            return super().kept(name, rows)
-        source, key, kind = PARSED_ENTITIES[name]
-        stored = self.store.table(f"entities/{name}", [key])
-        follows = [following.topic(source, f"try_cast(entity_key AS {kind}) AS {key}")]
-        with self.outdated(stored, rows, follows) as (keys, mark):
+    def renewed(
+        self, name: str, key: str, follows: Sequence[Follows], build: Callable[[Only], DataFrame]
+    ) -> DataFrame:
+        """Only the `outdated` keys are built and written. Those that give no row are deleted."""
+        stored, whole = self.store.table(f"entities/{name}", [key]), build(lambda rows: rows)
+        with self.outdated(stored, whole, follows) as (keys, mark):
             if keys is None:
-                return stored.replace(rows, mark).read()
-            found = narrowed(rows, keys).withColumn(CHANGE, F.lit("update"))
+                return stored.replace(whole, mark).read()
+            found = build(lambda rows: narrowed(rows, keys)).withColumn(CHANGE, F.lit("update"))
             patch = keys.join(found, key, "left").fillna({CHANGE: "delete"})
             return stored.upsert(patch, mark).read()
 

@@ -78,7 +78,7 @@ def test_feeds_equal_their_sql_after_changes_on_every_side(site, data_dir, tmp_p
     assert_same_rows(changes, expected)
     assert {row["change"] for row in changes} == {"insert", "update", "delete"}
     whole = {name for name, keys in compared.items() if keys is None}
-    assert whole == {"leases", "lines", "ticket_messages"}
+    assert whole == {"leases", "lines"}
 
 
 def test_only_new_webhooks_are_parsed_and_only_used_values_reach_a_ticket(
@@ -129,6 +129,31 @@ def test_only_new_webhooks_are_parsed_and_only_used_values_reach_a_ticket(
     assert compared["tickets"] is None
 
 
+def test_a_message_that_leaves_a_ticket_uncovers_its_copy_in_an_unchanged_one(site, compared):
+    def message(key, level, *files):
+        listed = [{"AttachmentId": file} for file in files]
+        return {"EjMessageId": key, "Slevel": level, "Attachments": listed}
+
+    def refreshed():
+        feeds = ["ticket_message_feed", "ticket_attachment_feed"]
+        return values(site.run(refresh_changes, feeds=feeds), "row_id", "change")
+
+    first = [message(10, "Internal"), message(11, "External", 70, 71)]
+    second = [message(10, "External", 72), message(12, "External", 70)]
+    site.push("ticket", {1: {"TicketMessages": first}, 2: {"TicketMessages": second}})
+    assert refreshed() == [(key, "insert") for key in ("11", "12", "70", "71")]
+    site.push("ticket", {1: {"TicketMessages": []}})
+    assert refreshed() == [
+        ("10", "insert"),
+        ("11", "delete"),
+        ("70", "update"),
+        ("71", "delete"),
+        ("72", "insert"),
+    ]
+    assert compared["ticket_messages"] == [10, 11]
+    assert refreshed() == []
+
+
 @pytest.mark.parametrize("max_words", [2, 2**20], ids=["saturated", "roomy"])
 def test_narrowing_is_exact_however_full_its_bitmap_is(spark, monkeypatch, max_words):
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", max_words)
