@@ -101,3 +101,12 @@ def test_conform_takes_the_first_spelling_of_a_name(spark):
 
 def test_either_case_spells_every_name_both_ways():
     assert fields.either_case("A.Bc.d") == ["A.Bc.d", "A.bc.d", "a.Bc.d", "a.bc.d"]
+
+
+def test_documents_are_read_up_to_999_levels_deep_and_deeper_ones_as_null(spark):
+    def nested(levels: int) -> str:
+        return f'{{"deep": {"[" * (levels - 1)}{"]" * (levels - 1)}, "name": "top"}}'
+
+    rows = frame(spark, "levels int, x string", *((n, nested(n)) for n in (999, 1000, 50_000)))
+    read = fields.shred(rows, "x", {"name": fields.text("name")})
+    assert values(read) == [(999, "top"), (1000, None), (50_000, None)]
