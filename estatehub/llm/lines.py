@@ -8,6 +8,8 @@ comes first by ``doc_id`` and position stays.
 
 from __future__ import annotations
 
+import functools
+import operator
 import random
 from dataclasses import dataclass
 
@@ -35,6 +37,13 @@ def _lines(text: Column | str) -> Column:
     return F.split(whole(text), "\n")
 
 
+def _trimmed(line: Column) -> Column:
+    """A line without its padding. Trimming indexes every character, so the ends are tried first."""
+    ends = [test(blank) for test in (line.startswith, line.endswith) for blank in PADDING]
+    is_padded = functools.reduce(operator.or_, ends)
+    return F.when(is_padded, F.btrim(line, F.lit(PADDING))).otherwise(line)
+
+
 def first_copies(lines: DataFrame, content: str) -> DataFrame:
     """Per 128-bit digest ``high`` and ``low``: its `content`, first place and number of copies."""
     return (
@@ -68,9 +77,11 @@ class LineSimilarity:
 
     def signed_lines(self, documents: DataFrame) -> DataFrame:
         """The `first_copies` of all lines, with their ``buckets``."""
+        # Beside a generator, the version would be made of the whole text again for every line.
         lines = (
-            documents.select(version(), F.posexplode(_lines("text")).alias("number", "line"))
-            .withColumn("line", F.btrim("line", F.lit(PADDING)))
+            documents.select(version(), "text")
+            .select("version", F.posexplode(_lines("text")).alias("number", "line"))
+            .withColumn("line", _trimmed(F.col("line")))
             .where("line != ''")
             .withColumns({"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(SEED), "line")})
         )
@@ -175,7 +186,7 @@ def _surviving_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFr
                 pick(documents.select(version(), "text"), steps.keep(wanted), "version")
                 .select("wanted", _lines("text").alias("lines"))
                 .selectExpr("inline(transform(wanted, w -> struct(w.node, lines[w.number] line)))")
-                .select("node", F.btrim("line", F.lit(PADDING)).alias("text"))
+                .select("node", _trimmed(F.col("line")).alias("text"))
                 .distinct()
             )
 
@@ -194,7 +205,7 @@ def _rewritten(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each document as a ``row`` beside its new ``text``, ``lines_kept`` and ``lines_removed``."""
     rows = documents.select(F.struct("*").alias("row"), version())
     surviving = _surviving_lines(documents.select("doc_id", "text"), similarity)
-    blank = F.transform("lines", lambda line, n: F.when(F.btrim(line, F.lit(PADDING)) == "", n))
+    blank = F.transform("lines", lambda line, n: F.when(_trimmed(line) == "", n))
     return (
         lookup(rows, surviving, "version")
         .select(
