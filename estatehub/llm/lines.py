@@ -58,7 +58,11 @@ class LineSimilarity:
     """Lines are alike from a Jaccard similarity of `threshold` on shingles of `shingle` characters.
 
     A shorter line is its own only shingle. By default a pair right at the threshold shares a band
-    with probability 0.995, and one at 0.9 with 0.99998.
+    with probability about 0.995, and one at 0.9 with 0.9999.
+
+    The signature is a one-permutation MinHash: the hashes fall into `bands` times `rows` bins, each
+    bin gives its minimum, and an empty one borrows that of another, chosen alike for all lines
+    (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017).
     """
 
     threshold: float = 0.8
@@ -91,29 +95,43 @@ class LineSimilarity:
         """Replace the ``line`` of distinct rows by ``buckets``, a key for each band."""
         key = [name for name in lines.columns if name != "line"]
         last, step = self._last_start("encoded"), SHINGLES_PER_ROW * CHARACTER_BYTES
+        bins, width = self.bands * self.rows, 2**31 >> (self.bands * self.rows).bit_length()
         starts = (f"least(start + {shift}, {last})" for shift in range(0, step, CHARACTER_BYTES))
-        hashes = {f"h{n}": f"hash({self._shingle('encoded', at)})" for n, at in enumerate(starts)}
+        hashes = {
+            f"h{n}": f"pmod(hash({self._shingle('encoded', at)}), {bins * width})"
+            for n, at in enumerate(starts)
+        }
         shingles = (
             lines.selectExpr(*key, f"{self._encoded('line')} AS encoded")
             .selectExpr("*", f"explode(sequence(1, {last}, {step})) AS start")
-            .selectExpr(*key, *(f"{value} AS {name}" for name, value in hashes.items()))
+            .selectExpr(*key, *(f"nvl({value}, 0) AS {name}" for name, value in hashes.items()))
         )
 
-        def minimum(mask: int) -> str:
-            return f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))"
+        def minimum(corner: int) -> str:
+            # Only a hash of this bin gets below `width`, so the comparisons are easy to predict.
+            offsets = ", ".join(f"{name} ^ {corner}" for name in hashes)
+            return f"min(least({width}, {offsets}))"
 
+        minima = F.expr(f"array({', '.join(minimum(n * width) for n in range(bins))}) AS minima")
         bands = (
-            f"xxhash64({band}, {', '.join(map(minimum, self._masks()[band :: self.bands]))})"
+            f"xxhash64({band}, slice(signature, {band * self.rows + 1}, {self.rows}))"
             for band in range(self.bands)
         )
-        return shingles.groupBy(*key).agg(F.expr(f"array({', '.join(bands)}) AS buckets"))
-
-    def _masks(self) -> list[int]:
-        """One XOR mask per permutation of the hashes, far apart so that their minima differ."""
-        count, draw = self.bands * self.rows, random.Random(SEED)
-        width = 2**32 >> (count - 1).bit_length()
-        corners = (2**32 * n // count // width * width for n in range(count))
-        return [corner + draw.randrange(1, width) - 2**31 for corner in corners]
+        return (
+            shingles.groupBy(*key)
+            .agg(minima)
+            .selectExpr(*key, f"{self._filled('minima', width)} AS signature")
+            .selectExpr(*key, f"array({', '.join(bands)}) AS buckets")
+        )
+
+    def _filled(self, minima: str, empty: int) -> str:
+        """SQL for the `minima`, where each `empty` bin tries all bins in an order of its own."""
+        bins, draw = range(self.bands * self.rows), random.Random(SEED)
+        orders = (f"array({', '.join(map(str, draw.sample(bins, len(bins))))})" for _ in bins)
+        tries = ", ".join(f"nullif({minima}[lenders[{n}]], {empty})" for n in bins)
+        borrow = f"(own, lenders) -> IF(own = {empty}, coalesce({tries}), own)"
+        filled = f"zip_with({minima}, array({', '.join(orders)}), {borrow})"
+        return f"IF(array_contains({minima}, {empty}), {filled}, {minima})"
 
     def _hashes(self, line: str) -> str:
         """SQL for the 64-bit hash of each of a line's shingles."""

@@ -164,7 +164,7 @@ def test_a_document_goes_only_with_its_last_line_however_long_that_is(spark):
     assert values(kept, "doc_id", "text") == [(1, line), (3, "own"), (4, None), (5, "\n")]
 
 
-@pytest.mark.parametrize("words", [5, 14, 60])
+@pytest.mark.parametrize("words", [3, 5, 14, 60])
 def test_lines_just_over_the_threshold_nearly_always_share_a_band(spark, words):
     originals = [prose(n, words).ljust(16, "x") for n in range(1000)]
     extended = [line + prose(-1, 50)[: len(shingles(line)) // 4] for line in originals]
@@ -185,3 +185,11 @@ def test_lines_from_one_template_lose_no_link_and_are_not_all_paired(spark, monk
     tokens = lines.LineSimilarity().prefixes(frame(spark, "node long, text string", *rows))
     meetings = tokens.groupBy("token").agg(F.expr("count_if(is_early) * (count(*) - 1) AS n"))
     assert sum(values(meetings, "n")) < 10 * len(rows)
+
+
+def test_a_signature_depends_only_on_the_set_of_shingles(spark):
+    texts = ["abc" * 4, "abc" * 5000, "bca" * 70, "abd" * 4, "a", "b"]
+    signed = lines.LineSimilarity().signed_lines(documents(spark, enumerate(texts)))
+    buckets = [set(own) for _, own in values(signed, "doc_id", "buckets")]
+    assert buckets[0] == buckets[1] == buckets[2]
+    assert len(set.union(*buckets)) == 4 * lines.LineSimilarity().bands
