@@ -30,7 +30,7 @@ SHINGLES_PER_ROW = 16
 # The 64-bit words of the bitmap that stands in for a line while pairs are sifted.
 BITMAP_WORDS = 32
 SEED = 5
-_BOTH_SIZES = f"sketch_a[{BITMAP_WORDS}] + sketch_b[{BITMAP_WORDS}]"
+_BOTH_SIZES = "sketch_a.size + sketch_b.size"
 
 
 def _lines(text: Column | str) -> Column:
@@ -154,9 +154,19 @@ class LineSimilarity:
         )
         return texts.join(sketches, "node")
 
+    def unpacked(self, stored: DataFrame) -> DataFrame:
+        """Turn each stored ``sketch`` into a struct that cannot hold a null.
+
+        With a test for null and for bounds per word, the code that compares two sketches would
+        exceed the 8,000 bytes up to which the JVM compiles a method.
+        """
+        names = [*(f"w{n}" for n in range(BITMAP_WORDS)), "size"]
+        fields = ", ".join(f"nvl(get(sketch, {n}), 0) AS {name}" for n, name in enumerate(names))
+        return stored.withColumn("sketch", F.expr(f"struct({fields})"))
+
     def could_be_alike(self) -> Column:
         """Each bit in which two bitmaps differ proves a shingle that only one of the lines has."""
-        apart = " + ".join(f"bit_count(sketch_a[{n}] ^ sketch_b[{n}])" for n in range(BITMAP_WORDS))
+        apart = " + ".join(f"bit_count(sketch_a.w{n} ^ sketch_b.w{n})" for n in range(BITMAP_WORDS))
         allowed = F.expr(_BOTH_SIZES) * (1 - self.threshold) / (1 + self.threshold)
         return F.expr(apart) <= F.ceil(allowed)
 

@@ -27,6 +27,9 @@ class Similarity(Protocol):
     def sketched(self, texts: DataFrame) -> DataFrame:
         """Add a ``sketch`` of fixed size to rows of ``node`` and ``text``."""
 
+    def unpacked(self, stored: DataFrame) -> DataFrame:
+        """Rows that were read back, with their ``sketch`` in the form in which it is compared."""
+
     def could_be_alike(self) -> Column:
         """A test of ``sketch_a`` and ``sketch_b`` that no texts fail if they are alike."""
 
@@ -91,7 +94,8 @@ def link_buckets(
     meet only if their prefixes have a token in common.
     """
     crowd = steps.keep(shared_buckets(members, steps))
-    texts = steps.keep(similarity.sketched(steps.keep(fetch(crowd.select("node").distinct()))))
+    stored = steps.keep(similarity.sketched(steps.keep(fetch(crowd.select("node").distinct()))))
+    texts = similarity.unpacked(stored)
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct()
@@ -104,8 +108,8 @@ def link_buckets(
     followers = crowd.where("node != leader")
     roots = union_find(verified(followers.selectExpr("node AS a", "leader AS b")), steps)
     placed = with_root(followers.where("size > 2"), roots, "node", "root")
-    placed = with_root(placed, roots, "leader", "leader_root").join(texts.drop("text"), "node")
-    placed = steps.keep(placed)
+    placed = with_root(placed, roots, "leader", "leader_root").join(stored.drop("text"), "node")
+    placed = similarity.unpacked(steps.keep(placed))
     strays = placed.where("root != leader_root").groupBy("bucket").count()
     scattered = steps.keep(strays.where(F.col("count") > FEW_STRAYS).select("bucket"))
     pairs = _open_pairs(lookup(placed, scattered, "bucket", "left_anti"), similarity)

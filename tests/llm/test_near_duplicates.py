@@ -49,6 +49,9 @@ class Neighbours:
     def sketched(self, texts):
         return texts.withColumn("sketch", F.lit(0))
 
+    def unpacked(self, stored):
+        return stored
+
     def could_be_alike(self):
         return F.lit(True)
 
