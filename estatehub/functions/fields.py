@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField, StructType, VariantType
 
-from estatehub.functions import documents
+from estatehub.functions import documents, nesting
 
 # An integer too long for BIGINT is a decimal without a fraction.
 _TEXT_KINDS = r"^(STRING|BIGINT|DECIMAL.(19|[23].),0)"
@@ -94,7 +94,7 @@ def text(*paths: str) -> Field:
 
 def anything(*paths: str) -> Field:
     """Any value as text: a string without its quotes, everything else as JSON."""
-    return _first(paths, Node.get)
+    return _converted(paths, nesting.unfolded)
 
 
 def raw(path: str = "", data_type: str = "variant") -> Field:
@@ -104,7 +104,11 @@ def raw(path: str = "", data_type: str = "variant") -> Field:
 
 def json_text(*paths: str) -> Field:
     """Any value as JSON text."""
-    return _first(paths, lambda node, path: f"nullif(to_json({node.get(path, 'variant')}), 'null')")
+
+    def written(node: Node, path: str) -> str:
+        return nesting.unfolded(f"nullif(to_json({node.get(path, 'variant')}), 'null')")
+
+    return _first(paths, written)
 
 
 def integer(*paths: str) -> Field:
@@ -232,9 +236,13 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.array(value)).withColumn(name, F.expr(f"explode_outer({name})"))
 
 
-def parsed(rows: DataFrame, text_sql: str, name: str) -> DataFrame:
-    """Add a JSON text parsed once, in the form that `shred` takes; null if it is unreadable."""
-    framed = computed_once(rows, name, F.expr(documents.framed(text_sql)))
+def parsed(rows: DataFrame, text_sql: str, name: str, any_depth: bool = False) -> DataFrame:
+    """Add a JSON text parsed once, in the form that `shred` takes; null if it is unreadable.
+
+    So is one of 1,000 levels or more, unless `any_depth` is asked for, which makes a larger plan.
+    """
+    frame = nesting.framed_at_any_depth if any_depth else documents.framed
+    framed = computed_once(rows, name, F.expr(frame(text_sql)))
     return framed.withColumn(name, F.expr(f"IF({documents.is_whole(name)}, {name}, NULL)"))
 
 

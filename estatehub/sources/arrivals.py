@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatehub.functions.fields import anything, flag, instant, shred, text
+from estatehub.functions.fields import anything, flag, instant, parsed, shred, text
 from estatehub.operators.joins import lookup
 from estatehub.sources import webhooks
 from estatehub.storage.folders import Folder
@@ -44,6 +44,7 @@ _SPLIT = ["file_name", "file_block_start"]
 
 
 def _screened(lines: DataFrame, secret: str) -> DataFrame:
+    lines = parsed(lines, "value", "value", any_depth=True)
     typed = shred(lines, "value", LINE).withColumn("is_polled", F.expr(_IS_POLLED))
     checked = webhooks.screened(typed, secret).withColumns(
         {
@@ -61,15 +62,15 @@ def in_order(lines: DataFrame, secret: str, scratch: Folder) -> DataFrame:
     within that part and the sizes of the parts before it, and no line is sorted.
     """
     counted = lines.withColumn("counter", F.monotonically_increasing_id())
-    parsed = scratch.keep(_screened(counted, secret))
+    screened = scratch.keep(_screened(counted, secret))
     so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
     file_start = F.expr(r"bigint(regexp_extract(file_name, r'(\d+)'))") * 2**LINE_BITS
     shifts = (
-        parsed.groupBy(*_SPLIT)
+        screened.groupBy(*_SPLIT)
         .agg(F.max("counter").alias("last"), F.count("*").alias("lines"))
         .select(*_SPLIT, (file_start + so_far - F.col("last")).alias("shift"))
     )
-    return lookup(parsed, shifts, _SPLIT, "inner").withColumn("seq", F.expr("counter + shift"))
+    return lookup(screened, shifts, _SPLIT, "inner").withColumn("seq", F.expr("counter + shift"))
 
 
 def requests(arrivals: DataFrame) -> DataFrame:

@@ -56,14 +56,14 @@ def from_envelopes(requests: DataFrame, key_names: Mapping[str, str]) -> DataFra
         return f"CASE topic {' '.join(named)} ELSE {plain} END" if key_names else plain
 
     layout = {"entity_key": key, "payload": json_text("payload"), "is_readable": Node.is_object}
-    return shred(requests, "body", layout)
+    return shred(parsed(requests, "body", "body", any_depth=True), "body", layout)
 
 
 def _with_document(requests: DataFrame) -> DataFrame:
     """Add the parsed payload as ``document``, taken out of its string if it was encoded twice."""
     decoded = documents.decoded_once("payload")
     content = f"IF(topic IN {DOUBLE_ENCODING_TOPICS}, {decoded}, payload)"
-    return parsed(requests, content, "document")
+    return parsed(requests, content, "document", any_depth=True)
 
 
 def screened(events: DataFrame, secret: str, id_topics: Collection[str] = ID_TOPICS) -> DataFrame:

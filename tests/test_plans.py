@@ -63,7 +63,10 @@ def test_parsing_does_not_make_a_large_input_look_small_enough_to_broadcast(spar
 def test_webhooks_are_filtered_at_the_scan_parsed_once_and_reduced_before_the_shuffle(hub):
     text = plan(hub.live_contacts.where("name != ''").select("contact_id", "name"))
     assert "EqualTo(topic,contact)" in text
-    assert text.count("parseJson") == 1
+    (parsing,) = (line for line in text.splitlines() if "parseJson" in line)
+    # The two calls after the first are the layers and the top of a text that the first refuses.
+    before, *calls = parsing.split("parseJson")
+    assert "coalesce(" in before and len(calls) == 3
     assert text.count("Exchange") == 1
     assert re.search("Exchange.*WindowGroupLimit [^\n]*Partial", text, re.DOTALL)
     assert "userDefinedFields" not in text
