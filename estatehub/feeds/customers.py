@@ -22,9 +22,10 @@ from estatehub.marts.customers import (
     pushed_side,
     with_preferred_values,
 )
-from estatehub.operators.joins import lookup
+from estatehub.operators.joins import lookup, with_key_in
 from estatehub.operators.ranking import best_and_count, best_per_key
 from estatehub.plans.feed import Feed
+from estatehub.plans.following import ALL_COLUMNS, Follows, grouped_by, row_by_row
 from estatehub.plans.hub import Hub
 from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
@@ -204,12 +205,21 @@ def monthly_changes(
     )
 
 
+def _manager_ids(hub: Hub, versions: DataFrame) -> DataFrame:
+    """Every id that a number of some changed contacts had or gets: its own, or any contact's."""
+    numbered = versions.where("kundenummer IS NOT NULL").select("contact_id", "kundenummer")
+    rivals = with_key_in(hub.contacts, numbered.select("kundenummer").distinct())
+    holders = numbered.union(rivals.select(*numbered.columns))
+    return holders.selectExpr("explode(array(string(contact_id), kundenummer)) AS id")
+
+
 MANAGER_TABLE = Table("manager", "customers", ["id"])
 MANAGER_CUSTOMERS = Feed(
     "customer_manager_feed",
     ["id"],
     lambda hub: manager_customers(hub.contacts, hub.erp_customers),
     [MANAGER_TABLE],
+    follows=[Follows("entities/contacts", _manager_ids, ALL_COLUMNS)],
 )
 PORTAL_CUSTOMERS = Feed(
     "customer_portal_feed",
@@ -219,24 +229,28 @@ PORTAL_CUSTOMERS = Feed(
         Table("portal", "customers", ["kundenummer"], without("candidates")),
         collisions("portal_customer", ["kundenummer"]),
     ],
+    follows=[grouped_by("entities/contacts", "kundenummer")],
 )
 ORG_NUMBERS = Feed(
     "customer_orgnumber_feed",
     ["orgnr"],
     lambda hub: customers_by_org_number(hub.customers),
     [Table("portal", "org_numbers", ["orgnr"])],
+    follows=[grouped_by("entities/contacts", "orgnr")],
 )
 WAREHOUSE_CUSTOMERS = Feed(
     "customer_warehouse_feed",
     ["id"],
     lambda hub: warehouse_customers(hub.customers),
     [Table("warehouse", "customers", ["id"])],
+    follows=[row_by_row("entities/contacts", "string(contact_id) AS id")],
 )
 LEASING_CUSTOMERS = Feed(
     "customer_leasing_feed",
     ["contact_id"],
     lambda hub: published(hub.customers).select("contact_id", *LEASING_VALUES),
     [Topic("leasing", "customers", ["contact_id"])],
+    follows=[row_by_row("entities/contacts", "contact_id")],
 )
 RENT = Feed(
     "customer_rent_feed",
@@ -254,6 +268,7 @@ PORTAL_ACTIVITY = Feed(
     ["kundenummer"],
     lambda hub: portal_activity(hub.polled("portal_usage"), hub.contacts),
     [Table("portal", "last_activity", ["kundenummer"])],
+    follows=[grouped_by("entities/contacts", "kundenummer")],
 )
 
 

@@ -10,6 +10,7 @@ from estatehub.functions.fields import instant, number, shred, text
 from estatehub.operators.joins import lookup, union_tagged
 from estatehub.operators.ranking import best_and_count
 from estatehub.plans.feed import Feed
+from estatehub.plans.following import row_by_row
 from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table, Topic, branch, collisions, only
@@ -78,6 +79,7 @@ PROJECTS = Feed(
     ["project_id"],
     lambda hub: hub.projects,
     [Table("manager", "projects", ["project_id"])],
+    follows=[row_by_row("entities/projects", "project_id")],
 )
 SALES = Feed(
     "sale_feeds",
@@ -90,6 +92,7 @@ LEGAL_OWNERS = Feed(
     ["project_id"],
     lambda hub: legal_owners(hub.projects, hub.properties),
     [Topic("crm", "project_owners", ["project_id"])],
+    follows=[row_by_row("entities/projects", "project_id")],
 )
 LEDGER = Feed(
     "project_ledger_feeds",

@@ -12,6 +12,7 @@ from estatehub.marts.users import BOTH_NAMES, PORTAL_INTEREST, has_interest, int
 from estatehub.operators.joins import lookup, union_tagged
 from estatehub.operators.ranking import best_per_key
 from estatehub.plans.feed import Feed
+from estatehub.plans.following import grouped_by, looked_up, row_by_row
 from estatehub.plans.staged import open_hub
 from estatehub.settings import Settings
 from estatehub.sinks.destinations import Table, Topic, branch, columns
@@ -118,6 +119,7 @@ PORTAL_USERS = Feed(
     ["user_key"],
     lambda hub: portal_logins(hub.users),
     [Table("portal", "users", ["user_key"])],
+    follows=[grouped_by("entities/users", "user_key")],
 )
 PERSONS = Feed(
     "person_feed",
@@ -139,6 +141,10 @@ LEASING_USERS = Feed(
     ["person_id"],
     lambda hub: hub.leasing_users.drop("name", "updated"),
     [Topic("leasing", "users", ["person_id"])],
+    follows=[
+        row_by_row("entities/pushed_users", "person_id"),
+        looked_up("entities/contacts", "pushed_users", "contact_id", ["kundenummer"], "person_id"),
+    ],
 )
 INTERESTS = Feed(
     "person_interest_feed",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,11 +70,14 @@ def interests(polled: DataFrame) -> DataFrame:
     return shred(polled, "record", INTEREST)
 
 
-def merged_users(pushed: DataFrame, polled: DataFrame) -> DataFrame:
+def merged_users(
+    pushed: DataFrame, polled: DataFrame, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """One row per person that either channel knows, the webhook winning field by field.
 
     The CRM pushes id 0 for a person that it has not numbered yet. Such a webhook makes no row and
-    wins no field, but its company is still passed on in ``pushed_contact_id``.
+    wins no field, but its company is still passed on in ``pushed_contact_id``. `only` may cut the
+    polled people down by ``person_id``, which is known only once their records have been read.
     """
     from_webhook = pushed.selectExpr(
         "person_id",
@@ -82,7 +87,7 @@ def merged_users(pushed: DataFrame, polled: DataFrame) -> DataFrame:
     numbered = shred(polled, "record", POLLED_USER).withColumn(
         "person_id", integer_key("person", DIGITS_PATTERN)
     )
-    first = best_per_key(numbered.where("person_id IS NOT NULL"), ["person_id"], "record_id")
+    first = best_per_key(only(numbered).where("person_id IS NOT NULL"), ["person_id"], "record_id")
     from_poll = first.selectExpr("person_id", *_SHARED, "false AS retired", "false AS is_deleted")
     sides = {"webhook": from_webhook, "poller": from_poll.withColumn("is_polled", F.lit(True))}
     merged = (

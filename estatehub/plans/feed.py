@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from estatehub.functions.keys import joined
 from estatehub.operators.joins import narrowed
-from estatehub.plans.following import Follows
+from estatehub.plans.following import ALL_COLUMNS, Follows
 from estatehub.plans.hub import Hub
 from estatehub.session import concurrently
 from estatehub.sinks.destinations import Destination
@@ -50,6 +50,21 @@ class Feed:
             return takes_all.state(hub.store)
         return hub.store.synced(f"feeds/{self.name}", self.key)
 
+    def _serve(self, hub: Hub, stored: KeyedTable, destination: Destination) -> None:
+        """Deliver from the `stored` rows. A destination follows them as the feed its sources."""
+        if not self.follows or destination.is_paused(hub):
+            destination.deliver(hub, stored.read())
+            return
+        source = Follows(
+            stored.folder.path.removeprefix(f"{hub.store.root.path}/"),
+            lambda _hub, versions: destination.share(versions).select(*destination.key),
+            ALL_COLUMNS,
+        )
+        state, share = destination.state(hub.store), destination.share(stored.read())
+        with hub.outdated(state, share, [source]) as (keys, mark):
+            state.sync(share if keys is None else narrowed(share, keys), keys, mark)
+        destination.forward(hub, state)
+
     def publish(self, hub: Hub) -> DataFrame:
         """Bring every destination that is not paused up to date, and return the `stored` rows.
 
@@ -58,8 +73,8 @@ class Feed:
         query, takes_all, stored = self.build(hub), self._takes_all(hub), self.stored(hub)
         with hub.outdated(stored, query, self.follows) as (keys, mark):
             stored.sync(query if keys is None else narrowed(query, keys), keys, mark)
-        rows = stored.read()
         tasks = [functools.partial(takes_all.forward, hub, stored)] if takes_all else []
         others = (each for each in self.destinations if each is not takes_all)
-        concurrently(hub.spark, tasks + [functools.partial(d.deliver, hub, rows) for d in others])
-        return rows.drop(*self.extras)
+        tasks += [functools.partial(self._serve, hub, stored, each) for each in others]
+        concurrently(hub.spark, tasks)
+        return stored.read().drop(*self.extras)

@@ -80,6 +80,14 @@ def looked_up(table: str, by: str, link: str, values: Sequence[str], key_sql: st
     return Follows(table, reach, [link, *values])
 
 
+def grouped_by(table: str, key: str) -> Follows:
+    """A source whose rows make or compete for the row of their `key`, which they may also change.
+
+    A row that moves reaches both the group that it joins and the one that it leaves.
+    """
+    return Follows(table, lambda _hub, versions: versions.select(key), ALL_COLUMNS)
+
+
 def topic(name: str, key_sql: str) -> Follows:
     """`row_by_row` for the current webhooks of a topic, whose key is ``entity_key``."""
     return row_by_row(f"staging/webhooks/table={name}", key_sql)

@@ -29,7 +29,6 @@ SHARED_ENTITIES = (
     "pushed_contacts",
     "contacts",
     "erp_customers",
-    "customers",
     "pushed_users",
     "users",
     "projects",
@@ -203,6 +202,7 @@ class Hub(Workspace):
 
     @entity
     def customers(self) -> DataFrame:
+        """A join of two stored entities. Stored itself, it would be rewritten for every change."""
         return customers.all_customers(self.contacts, self.erp_customers)
 
     # People
@@ -215,10 +215,10 @@ class Hub(Workspace):
     def interests(self) -> DataFrame:
         return users.interests(self.polled("interest"))
 
-    @entity
-    def users(self) -> DataFrame:
-        merged = users.merged_users(self.pushed_users, self.polled("user"))
-        return users.with_interest_names(merged, self.interests)
+    @keyed_entity("person_id", row_by_row("entities/pushed_users", "person_id"))
+    def users(self, only: Only) -> DataFrame:
+        merged = users.merged_users(only(self.pushed_users), self.polled("user"), only)
+        return users.with_interest_names(merged, only(self.interests))
 
     @entity
     def leasing_users(self) -> DataFrame:
@@ -226,10 +226,13 @@ class Hub(Workspace):
 
     # Projects and sales
 
-    @entity
-    def projects(self) -> DataFrame:
-        pushed = self.webhooks("project", sales.PROJECT)
-        return sales.merged_projects(self.polled("project"), pushed)
+    @keyed_entity("project_id", id_topic("project", "project_id"))
+    def projects(self, only: Only) -> DataFrame:
+        def needed(rows: DataFrame, key: str) -> DataFrame:
+            return only(rows.withColumn("project_id", F.col(key))).drop("project_id")
+
+        pushed = needed(self.webhooks("project", sales.PROJECT), "entity_key")
+        return sales.merged_projects(needed(self.polled("project"), "record_id"), pushed)
 
     @entity
     def sales(self) -> DataFrame:

@@ -24,7 +24,10 @@ MESSAGE_SCHEMA = "key string, sequence bigint, value string"
 
 @dataclass(frozen=True)
 class Destination:
-    """A named, keyed output of `system`. `view` picks its share of the feed, by default all."""
+    """A named, keyed output of `system`. `view` picks its share of the feed, by default all.
+
+    A view treats each row by itself, so that the share of some changed rows is the change of it.
+    """
 
     system: str
     name: str
@@ -39,10 +42,13 @@ class Destination:
     def is_paused(self, run: Workspace) -> bool:
         return self.system in run.settings.paused
 
+    def share(self, rows: DataFrame) -> DataFrame:
+        return self.view(rows) if self.view else rows
+
     def deliver(self, run: Workspace, rows: DataFrame) -> None:
         """Make the destination equal its share of the feed's `rows`, unless it is paused."""
         if not self.is_paused(run):
-            share = self.view(rows) if self.view else rows
+            share = self.share(rows)
             self.forward(run, self.state(run.store).sync(share, mark=run.fingerprint(share)))
 
     def forward(self, run: Workspace, state: KeyedTable) -> None:

@@ -9,6 +9,7 @@ from estatehub.feeds.tickets import ticket_feed
 from estatehub.operators import joins
 from estatehub.plans import catalog
 from estatehub.plans.following import Follows, affected_keys, stamp
+from estatehub.plans.hub import Hub
 from estatehub.plans.refresh import refresh_changes
 from estatehub.sources.inputs import SCHEMAS
 from estatehub.storage.tables import CHANGE, KeyedTable
@@ -71,10 +72,14 @@ def test_feeds_equal_their_sql_after_changes_on_every_side(site, data_dir, tmp_p
         site.land(name, *rows)
     paths = {name: str(final.input_dir / f"{name}.parquet") for name in polled_again}
     changes, expected = dicts(site.run(refresh_changes, site.settings(input_paths=paths))), []
+    hub = Hub(site.spark, str(site.input_dir), site.settings())
     for feed in FOLLOWING:
         after = specified(feed.name, final.input_dir).to_pylist()
-        assert_same_rows(dicts(feed.destinations[0].state(site.store).read()), after)
+        assert_same_rows(dicts(feed.stored(hub).read()), after)
         expected += row_changes(feed, before[feed.name], after)
+        for each in (each for each in feed.destinations if each.view):
+            share = each.share(feed.stored(hub).read())
+            assert_same_rows(dicts(each.state(site.store).read()), dicts(share))
     assert_same_rows(changes, expected)
     assert {row["change"] for row in changes} == {"insert", "update", "delete"}
     whole = {name for name, keys in compared.items() if keys is None}
@@ -154,6 +159,31 @@ def test_a_message_that_leaves_a_ticket_uncovers_its_copy_in_an_unchanged_one(si
     assert refreshed() == []
 
 
+def test_a_contact_that_moves_hands_its_number_to_the_runner_up(site, compared):
+    def contact(number):
+        return {"nameDepartment": "Firma AS", "number": number}
+
+    def refreshed():
+        feeds = ["customer_manager_feed", "customer_portal_feed"]
+        return values(site.run(refresh_changes, feeds=feeds), "row_id", "change")
+
+    site.poll("customer", {"E": {"navn": "Bare i ERP AS"}})
+    site.push("contact", {1: contact("A"), 2: contact("A"), 3: contact("B")})
+    assert refreshed() == [(key, "insert") for key in "23ABEE"]
+    assert values(site.stored("destinations/reports/portal_customer_collisions")) == [("A", 2)]
+    site.push("contact", {2: contact("E")})
+    assert refreshed() == [
+        ("1", "insert"),
+        ("2", "update"),
+        ("A", "update"),
+        ("E", "delete"),
+        ("E", "update"),
+    ]
+    assert compared["customers"] in (["A", "E"], ["1", "2", "A", "E"])
+    assert compared["portal_customer_collisions"] == ["A"]
+    assert site.stored("destinations/reports/portal_customer_collisions").isEmpty()
+
+
 @pytest.mark.parametrize("max_words", [2, 2**20], ids=["saturated", "roomy"])
 def test_narrowing_is_exact_however_full_its_bitmap_is(spark, monkeypatch, max_words):
     monkeypatch.setattr(joins, "MAX_FILTER_WORDS", max_words)
