@@ -31,6 +31,7 @@ def changes(
     key: Sequence[str],
     name: str = "change",
     replaced: str | None = None,
+    sequence: str | None = None,
 ) -> DataFrame:
     """At most one 'insert', 'update' or 'delete' per key that takes `before` to `after`.
 
@@ -38,6 +39,9 @@ def changes(
     change in `name`. The struct `replaced`, if asked for, has the old values of an update.
     Unchanged rows give nothing; null equals null. Keys must be unique.
 
+    With a `sequence`, `after` instead holds any number of candidates per key. The row with the
+    highest value of that column stands, whichever side it is from, and so nothing is deleted.
+
     The sides are grouped rather than joined. A join in which null keys match would shuffle both,
     whereas a grouping leaves them in place if they are partitioned alike.
     """
@@ -45,10 +49,14 @@ def changes(
     names = [f"`{column}` AS _key_{n}" for n, column in enumerate(key)]
     old = before.selectExpr(*names, f"{row} AS _old", "NULL AS _new")
     new = after.selectExpr(*names, "NULL AS _old", f"{row} AS _new")
+    was, now = (F.first(side, ignorenulls=True) for side in ("_old", "_new"))
+    if sequence:
+        either = F.coalesce("_new", "_old")
+        now = F.max_by(either, F.struct(either[sequence], F.col("_old").isNotNull()))
     return (
         old.union(new)
         .groupBy(*old.columns[: len(key)])
-        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("_old", "_new")))
+        .agg(was.alias("_old"), now.alias("_new"))
         .where("NOT _old <=> _new")
         .selectExpr("coalesce(_new, _old) AS _row", "_old", "_new")
         .selectExpr(

@@ -59,13 +59,14 @@ def in_order(lines: DataFrame, secret: str, scratch: Folder) -> DataFrame:
     """Whole files of `Inputs.lines`, parsed and screened once, with the ``seq`` of each line.
 
     A task reads its part of a file from top to bottom. So a line's place follows from its count
-    within that part and the sizes of the parts before it, and no line is sorted.
+    within that part and the sizes of the parts before it, and no line is sorted. The row of each
+    part is written before the join, or Spark would shuffle all lines to find out how few those are.
     """
     counted = lines.withColumn("counter", F.monotonically_increasing_id())
-    screened = scratch.keep(_screened(counted, secret))
+    screened = scratch.keep(_screened(counted, secret), compression="zstd")
     so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
     file_start = F.expr(r"bigint(regexp_extract(file_name, r'(\d+)'))") * 2**LINE_BITS
-    shifts = (
+    shifts = scratch.keep(
         screened.groupBy(*_SPLIT)
         .agg(F.max("counter").alias("last"), F.count("*").alias("lines"))
         .select(*_SPLIT, (file_start + so_far - F.col("last")).alias("shift"))

@@ -112,14 +112,14 @@ class Folder:
         """The Parquet rows in the named subfolders; no rows if none is named."""
         return self.spark.read.schema(schema).parquet(*((self / name).path for name in names))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Write rows to a new subfolder and read them back.
 
         This computes them once and cuts their lineage in a way that survives lost executors.
         It also tells the optimizer their true size.
         """
         target = self.new_child("rows")
-        rows.write.parquet(target.path)
+        rows.write.parquet(target.path, compression=compression)
         return self.scan(rows.schema, target.name)
 
 

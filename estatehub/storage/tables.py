@@ -218,9 +218,11 @@ class KeyedTable:
             return self.replace(rows, mark)
         return self.apply(self.difference(rows, within), mark=mark)
 
-    def changes(self, before: DataFrame, after: DataFrame) -> DataFrame:
+    def changes(
+        self, before: DataFrame, after: DataFrame, sequence: str | None = None
+    ) -> DataFrame:
         """What takes some stored rows to new ones, in the form that `apply` takes."""
-        return changes(before, after, self.key, CHANGE, _REPLACED)
+        return changes(before, after, self.key, CHANGE, _REPLACED, sequence)
 
     def difference(self, rows: DataFrame, within: DataFrame | None = None) -> DataFrame:
         """The `changes` that `sync` would write."""

@@ -55,16 +55,13 @@ def absorb(table: KeyedTable, rows: DataFrame, sequence: str) -> None:
     """Take in rows of which the highest `sequence` wins, so that late and replayed ones do nothing.
 
     Unlike an upsert this looks up the rows that are replaced, which a view needs to retract them.
+    One grouping both picks each key's winner and compares it with the stored row.
     """
-
-    def newest(candidates: DataFrame) -> DataFrame:
-        return best_per_key(candidates, table.key, F.desc(sequence))
-
     if not table.has_files:
-        table.replace(newest(rows))
+        table.replace(best_per_key(rows, table.key, F.desc(sequence)))
         return
     stored = table.read_for(rows.select(*table.key).distinct())
-    table.apply(table.changes(stored, newest(stored.unionByName(rows))))
+    table.apply(table.changes(stored, stored.limit(0).unionByName(rows), sequence))
 
 
 def advance(

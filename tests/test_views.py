@@ -9,7 +9,9 @@ import pytest
 
 from estatehub.functions.numbers import stable_sum
 from estatehub.settings import DEMO_SECRET
+from estatehub.sources import arrivals
 from estatehub.storage import buckets
+from estatehub.storage.folders import Folder
 from estatehub.storage.store import BatchLog
 from estatehub.storage.tables import KeyedTable
 from estatehub.streaming import ingest, maintained, standing, views
@@ -49,6 +51,33 @@ def test_a_comparison_shuffles_no_stored_row_and_null_keys_match(site, spark):
     assert not spark.catalog.listTables()
 
 
+def test_newer_rows_are_chosen_and_compared_in_one_shuffle(site, spark):
+    schema, table = "k int, seq int, payload string", site.store.bucketed("staged", ["k"])
+    views.absorb(table, frame(spark, schema, (1, 5, "a"), (2, 5, "b"), (None, 5, "c")), "seq")
+    batch = [(1, 4, "late"), (2, 5, "b"), (None, 7, "e"), (None, 6, "d"), (3, None, "f")]
+    reordered = frame(spark, schema, *batch).select("payload", "seq", "k")
+    with patch.object(KeyedTable, "apply", autospec=True, side_effect=KeyedTable.apply) as applied:
+        views.absorb(table, reordered, "seq")
+    assert values(table.read()) == [(None, 7, "e"), (1, 5, "a"), (2, 5, "b"), (3, None, "f")]
+    assert table.version.counts == {"insert": 1, "update": 1}
+    assert values(table.delta_since(1).old) == [(None, 5, "c")]
+    plan = applied.call_args.args[1]._jdf.queryExecution().executedPlan().toString()
+    # The other shuffle is of the bare keys that are looked up.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_lines_are_numbered_without_being_shuffled(site, spark, tmp_path):
+    folder = site.input_dir / "arrivals"
+    records = ({"entity": "area", "record_id": str(n), "record": {"n": n}} for n in range(30_000))
+    site.land_lines(folder, *records)
+    lines = spark.read.text(str(folder))
+    lines = lines.select("value", "_metadata.file_name", "_metadata.file_block_start")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        numbered = arrivals.in_order(lines, DEMO_SECRET, Folder(spark, tmp_path / "scratch"))
+        assert "hashpartitioning" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert set(values(numbered, "(seq & 65535) - int(record_id)")) == {1}
+
+
 def test_a_reverse_lookup_reads_no_more_when_the_table_grows_tenfold(site, spark, monkeypatch):
     monkeypatch.setattr(buckets, "BUCKET_BYTES", 40_000)
     source = site.store.bucketed("source", ["id"])
