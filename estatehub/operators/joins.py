@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 # The 64-bit words of the bitmap that `pick` broadcasts.
 SIEVE_WORDS = 2**17
-# The most words in that of `narrowed`: 8 MB, which stop six rows in seven for ten million keys.
+# That of `narrowed` has a word for so many keys, and then stops about 99 other rows in 100.
+KEYS_PER_WORD = 4
+# The most words in it: 8 MB, which stop about 19 rows in 20 for ten million keys.
 MAX_FILTER_WORDS = 2**20
 
 
@@ -89,16 +91,19 @@ def narrowed(query: DataFrame, keys: DataFrame) -> DataFrame:
     A semi-join stays above any projection that computes something. A filter sinks through those,
     and through lookups and rankings, to the scan. So the keys also become a filter: a bitmap over
     their hashes, of bounded size. More keys only let more rows through to the exact join.
+
+    Each key sets three bits of one word. The driver gets the finished words, never a row per key.
     """
     typed = (f"CAST(`{n}` AS {query.schema[n].dataType.simpleString()})" for n in keys.columns)
     code = f"xxhash64({', '.join(typed)})"
-    word, bit = F.expr(f"shiftright({code}, 6)"), F.expr(f"shiftleft(1L, int({code} & 63))")
-    marked = keys.groupBy(F.pmod(word, MAX_FILTER_WORDS)).agg(F.bit_or(bit)).toArrow()
-    words = np.zeros(min(2 ** len(marked).bit_length(), MAX_FILTER_WORDS), np.int64)
-    np.bitwise_or.at(words, marked[0].to_numpy() % len(words), marked[1].to_numpy())
+    words = np.zeros(min(keys.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS), np.int64)
+    word = F.expr(f"int(pmod(shiftright({code}, 18), {len(words)}))")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({code} >> {n}) & 63))" for n in (0, 6, 12)))
+    marked = keys.groupBy(word).agg(F.bit_or(bits)).toArrow()
+    words[marked[0].to_numpy()] = marked[1].to_numpy()
     # Unlike a literal, the value of a subquery is not spelled out in every copy of the plan.
     bitmap = query.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
-    may_match = F.get(bitmap, F.pmod(word, len(words)).cast("int")).bitwiseAND(bit) != 0
+    may_match = F.bitwise_not(F.get(bitmap, word)).bitwiseAND(bits) == 0
     return with_key_in(query.where(may_match), keys)
 
 

@@ -16,7 +16,7 @@ from estatehub.plans.feed import Feed
 from estatehub.plans.hub import Hub
 from estatehub.plans.staged import StagedHub, open_hub
 from estatehub.quality.compare import row_counts
-from estatehub.session import concurrently
+from estatehub.session import concurrently, small_broadcasts
 from estatehub.settings import Settings
 from estatehub.storage.tables import CHANGE
 
@@ -36,7 +36,8 @@ def hub_refresh(
     """
     chosen = catalog.MAIN_FEEDS if feeds is None else catalog.select(feeds)
     hub = StagedHub(spark, input_dir, settings)
-    stored = concurrently(spark, (functools.partial(feed.publish, hub) for feed in chosen))
+    with small_broadcasts(spark):
+        stored = concurrently(spark, (functools.partial(feed.publish, hub) for feed in chosen))
     by_name = {feed.name: rows for feed, rows in zip(chosen, stored, strict=True)}
     return row_counts(by_name, "row_count").withColumnRenamed("dataset", "feed")
 
@@ -61,7 +62,8 @@ def refresh_changes(
         moved = feed.stored(hub).changes_since(before)
         return feed.name, moved.select(joined(*feed.key, separator=":").alias("row_id"), CHANGE)
 
-    by_name = dict(concurrently(spark, (functools.partial(published, feed) for feed in chosen)))
+    with small_broadcasts(spark):
+        by_name = dict(concurrently(spark, (functools.partial(published, feed) for feed in chosen)))
     return union_tagged("feed", by_name).withColumnRenamed(CHANGE, "change")
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,6 +38,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 16
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+# Jobs that run side by side share the 10 MB that Spark by default allows a single one.
+SHARED_BROADCAST_BYTES = 10 * 2**20 // CONCURRENT_JOBS
 # Compressed input per shuffle partition. JSON grows about eightfold when it is read.
 INPUT_BYTES_PER_PARTITION = 32 * 2**20
 # Beyond this, tracking the blocks costs more than larger partitions do. It gives 256 MB at 100 TB.
@@ -70,6 +75,23 @@ def start(name: str) -> SparkSession:
     return configure(SparkSession.getActiveSession() or builder.getOrCreate())
 
 
+@contextmanager
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark broadcasts no side that it finds above `SHARED_BROADCAST_BYTES`.
+
+    Each query sends its own copy of such a side through the driver. Where dozens look up the same
+    entities, that is right for code lists and a few changed keys, but not for the entities.
+    """
+    before = spark.conf.get(BROADCAST_LIMIT)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", before.strip().lower()).groups()
+    allowed = int(number) * 1024 ** " kmgtp".index(unit)
+    spark.conf.set(BROADCAST_LIMIT, min(allowed, SHARED_BROADCAST_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(BROADCAST_LIMIT, before)
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
     tasks = list(tasks)

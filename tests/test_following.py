@@ -5,12 +5,13 @@ from unittest.mock import patch
 
 import pytest
 
+from estatehub import session
 from estatehub.feeds.tickets import ticket_feed
 from estatehub.operators import joins
 from estatehub.plans import catalog
 from estatehub.plans.following import Follows, affected_keys, stamp
 from estatehub.plans.hub import Hub
-from estatehub.plans.refresh import refresh_changes
+from estatehub.plans.refresh import hub_refresh, refresh_changes
 from estatehub.sources.inputs import SCHEMAS
 from estatehub.storage.tables import CHANGE, KeyedTable
 from tests.support import (
@@ -20,6 +21,7 @@ from tests.support import (
     dicts,
     frame,
     read_input,
+    spark_settings,
     specified,
     values,
 )
@@ -195,6 +197,43 @@ def test_narrowing_is_exact_however_full_its_bitmap_is(spark, monkeypatch, max_w
     assert (joins.narrowed(rows, keys).count() < 2000) == (max_words > 2)
 
 
+def test_narrowing_sends_the_driver_a_few_bytes_per_key(spark, monkeypatch):
+    rows, keys = spark.range(200_000), spark.range(0, 200_000, 5)
+    sizes, to_arrow = [], type(rows).toArrow
+
+    def measured(collected):
+        table = to_arrow(collected)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(type(rows), "toArrow", measured)
+    assert joins.narrowed(rows, keys).count() == 40_000
+    assert 0 < sum(sizes) < 4 * 40_000
+
+
+@pytest.mark.parametrize(
+    ("job", "given", "applied"),
+    [
+        (refresh_changes, "10MB", session.SHARED_BROADCAST_BYTES),
+        (hub_refresh, "1g", session.SHARED_BROADCAST_BYTES),
+        (refresh_changes, "-1", -1),
+    ],
+)
+def test_a_refresh_broadcasts_only_small_sides(site, spark, monkeypatch, job, given, applied):
+    limits, draft = set(), KeyedTable.draft
+
+    def noting(*arguments, **named):
+        limits.add(spark.conf.get(session.BROADCAST_LIMIT))
+        return draft(*arguments, **named)
+
+    monkeypatch.setattr(KeyedTable, "draft", noting)
+    site.push("envelope", {"e1": {}})
+    with spark_settings(spark, {session.BROADCAST_LIMIT: given}):
+        site.run(job, feeds=["envelope_feed"])
+        assert spark.conf.get(session.BROADCAST_LIMIT) == given
+    assert limits == {str(applied)}
+
+
 def test_no_keys_are_named_once_the_history_of_a_source_is_gone(site, spark):
     def state(*rows):
         return site.store.table("source", ["k"]).replace(frame(spark, "k int, v int", *rows))
