@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import dataclasses
 import functools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatehub.delivery.outbox import Outbox, Redelivery, record_name
@@ -73,6 +73,17 @@ class EarlierHub(Hub):
         return super().webhook_events().where(F.col("received_at") < self.before)
 
 
+def subscription_at(path: str, names: Mapping[str, str]) -> Column:
+    """The name for the ``<system>/<topic>`` in whose batch folder the file at `path` lies.
+
+    This runs for every message, so the path is cut by position. A pattern would be tried from each
+    of its characters, and cost more than all the rest of a delivery.
+    """
+    folder = F.substring_index(F.substring_index(path, "/", -4), "/", 2)
+    known = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
+    return F.coalesce(known.cast("map<string, string>")[folder], F.lit(""))
+
+
 def deliver_topics(
     hub: Hub, routes: Sequence[Route], sender: Sender, max_deliveries: int, run_no: int
 ) -> DataFrame:
@@ -84,12 +95,10 @@ def deliver_topics(
 
     concurrently(hub.spark, (functools.partial(publish, route) for route in active))
     names = {f"{route.destination}/{route.topic.name}": route.subscription.name for route in active}
-    folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/batch=[0-9]+/[^/]+$", 1)
-    name = F.coalesce(*(F.when(folder == each, names[each]) for each in names), F.lit(""))
     all_topics = hub.store.log(f"topics/{{{','.join(names) or 'none'}}}")
     queue = all_topics.stream(MESSAGE_SCHEMA).select(
         F.col("sequence").alias("message_id"),
-        name.alias("subscription"),
+        subscription_at("_metadata.file_path", names).alias("subscription"),
         F.col("value").alias("body"),
         F.expr("CAST(NULL AS array<int>) AS responses"),
     )

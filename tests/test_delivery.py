@@ -194,6 +194,17 @@ def test_topics_send_only_changes_and_a_paused_destination_catches_up(site):
     assert deliver()[2:] == [(2, "crm", "K1"), (2, "leasing", "2")]
 
 
+def test_a_message_finds_its_subscription_without_a_search_of_its_path(spark):
+    names = {"crm/vendors": "assessments", "facilities/vendors": "write-back"}
+    root = f"file:/{'deep' * 500}/batch=1/topics"
+    paths = (f"{root}/{topic}/batch=007/part-0.parquet" for topic in [*names, "crm/other"])
+    files = frame(spark, "n int, path string", *enumerate(paths)).repartition(2)
+    named = files.select("n", topics.subscription_at("path", names).alias("name"))
+    assert values(named) == [(0, "assessments"), (1, "write-back"), (2, "")]
+    assert "regexp" not in named._jdf.queryExecution().optimizedPlan().toString()
+    assert values(files.select(topics.subscription_at("path", {}).alias("name"))) == [""] * 3
+
+
 def test_the_write_back_sends_one_request_per_changed_vendor(site, tmp_path):
     custom = {"items": [{"name": name} for name in VENDOR_WRITEBACK.named_fields.sources]}
     companies = {"one": "1", "two": "2", "twin": "2"}
