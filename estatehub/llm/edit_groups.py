@@ -6,7 +6,8 @@ The groups are those that verifying every pair in every bucket would give. Most
    are alike, that is its centre, and their distance is its radius. This unites copies in one pass.
 2. Centres stand for their texts. Two that share a bucket are compared if they are not yet united.
 3. By the triangle inequality, texts can be alike only if their centres are within the limit plus
-   their radii of each other. Only such texts are then compared themselves.
+   their radii of each other. Only such texts are then compared themselves: those of a centre
+   once with those of all smaller ones near it.
 
 All three work in tiles of bounded size, so no pair of texts is ever a row.
 """
@@ -96,7 +97,7 @@ def _compare_tile(rows: Sequence[dict]) -> Iterator[tuple[int, int, int, bool]]:
     sides = ([row for row in rows if row["block"] == row[side]] for side in ("low", "high"))
     is_one_block = rows[0]["low"] == rows[0]["high"]
     for a, b in itertools.combinations(rows, 2) if is_one_block else itertools.product(*sides):
-        if a["root"] == b["root"] or a["buckets"].isdisjoint(b["buckets"]):
+        if a["root"] == b["root"] or a["buckets"].isdisjoint(b["faced"]):
             continue
         enough = allowed_edits(len(a["text"]), len(b["text"]))
         longest = (len(each["text"]) + each["radius"] for each in (a, b))
@@ -120,7 +121,7 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _in_tiles(seats: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
     """The `_NEAR` pairs of tiles, in which each ``node`` of a ``block`` meets an ``other``."""
     tile = ("least(block, other) AS low", "greatest(block, other) AS high")
-    seats = seats.selectExpr(*tile, "block", "node", "root", "radius", "buckets")
+    seats = seats.selectExpr(*tile, "block", "node", "root", "radius", "buckets", "faced")
     tiles = pick(texts.select("node", "text"), steps.keep(seats), "node")
     tiles = tiles.repartition(steps.tasks, "low", "high")
     tiles = tiles.sortWithinPartitions("low", "high", "block")
@@ -140,16 +141,17 @@ def _followers(texts: DataFrame, steps: Steps) -> DataFrame:
     # Facing each block is one of its leader alone, which sorts first.
     facing = blocks.selectExpr("leader AS node", "~block AS block", "block AS other").distinct()
     seats = facing.union(blocks.selectExpr("node", "block", "~block"))
-    seats = seats.selectExpr("*", "node AS root", "0 AS radius", "array(0) AS buckets")
+    seats = seats.selectExpr("*", "node root", "0 radius", "array(0) buckets", "array(0) faced")
     return _in_tiles(seats, texts, steps).selectExpr("a AS centre", "b AS node", "distance radius")
 
 
 def _meetings(placed: DataFrame) -> DataFrame:
-    """For each ``block`` and ``other``: the buckets ``shared``, and what the other has in those."""
-    present = placed.groupBy("bucket", "block").agg(
+    """For each ``block`` and ``other``: the buckets ``shared``, and what the other has for them."""
+    present = placed.groupBy("bucket", "faces", "block").agg(
         F.expr("struct(min(root) first, max(root) last, min(shortest) low, max(longest) high) has")
     )
-    pairs = lookup(present, present.toDF("bucket", "other", "theirs"), "bucket", "inner").where(
+    facing = present.selectExpr("faces AS bucket", "block AS other", "has AS theirs")
+    pairs = lookup(present, facing, "bucket", "inner").where(
         "least(has.first, theirs.first) < greatest(has.last, theirs.last)"
         " AND has.low <= theirs.high AND has.high >= theirs.low"
     )
@@ -161,17 +163,15 @@ def _meetings(placed: DataFrame) -> DataFrame:
     )
 
 
-def _near(members: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
-    """The `_NEAR` pairs: of one ``bucket`` and two roots, and within the limit plus their radii.
+def _near(members: DataFrame, kin: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+    """The `_NEAR` pairs: of facing buckets and two roots, and within the limit plus their radii.
 
-    `members` has ``bucket``, ``node``, ``root`` and ``radius``. Texts with the same ``top`` share
-    many buckets, so a block is made of such texts of similar length. A text is sent once to each
-    block in which it may have a partner.
+    `members` has ``node``, ``root``, ``radius``, ``bucket``, and the bucket that this one ``faces``
+    and is faced by, which may be itself. A block is made of texts of similar length that are `kin`,
+    and so share many buckets. A text is sent once to each block in which it may have a partner.
     """
-    mixed = members.groupBy("bucket").agg(F.expr("min(root) != max(root) AS is_mixed"))
-    members = steps.keep(lookup(members, mixed.where("is_mixed"), "bucket", "left_semi"))
-    kin = F.expr(f"xxhash64(top, int(log({1 + 2 * MAX_EDIT_SHARE}D, length + 1))) AS kin")
-    nodes = texts.select("node", kin, "length").join(members, "node", "left_semi")
+    by_length = F.expr(f"xxhash64(kin, int(log({1 + 2 * MAX_EDIT_SHARE}D, length + 1)))")
+    nodes = kin.withColumn("kin", by_length)
     placed = steps.keep(
         members.join(_blocks(nodes, "kin"), "node").selectExpr(
             "* EXCEPT (kin, length)",
@@ -179,8 +179,8 @@ def _near(members: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
             "length + radius AS longest",
         )
     )
-    buckets = F.collect_list("bucket").alias("buckets")
-    each_once = placed.groupBy(*placed.drop("bucket").columns).agg(buckets)
+    lists = F.collect_list("bucket").alias("buckets"), F.collect_list("faces").alias("faced")
+    each_once = placed.groupBy(*placed.drop("bucket", "faces").columns).agg(*lists)
     seats = each_once.join(_meetings(placed), "block").where(
         "NOT root <=> only_root AND shortest <= upper AND longest >= lower"
         " AND arrays_overlap(buckets, shared)"
@@ -188,20 +188,53 @@ def _near(members: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
     return _in_tiles(seats, texts, steps)
 
 
+def _near_centres(centres: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+    """`_near` within each ``bucket``. Centres with the same ``top`` are kin."""
+    mixed = centres.groupBy("bucket").agg(F.expr("min(root) != max(root) AS is_mixed"))
+    members = steps.keep(lookup(centres, mixed.where("is_mixed"), "bucket", "left_semi"))
+    kin = texts.selectExpr("node", "top AS kin", "length").join(members, "node", "left_semi")
+    return _near(members.withColumn("faces", F.col("bucket")), kin, texts, steps)
+
+
 def _doubtful(near: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For each two centres that are near but not alike, a bucket of the texts that could link."""
-    sides = near.where("NOT alike").selectExpr(
-        "xxhash64(a, b) AS bucket", "distance", "stack(2, a, b, b, a) AS (centre, other)"
+    """The texts that could link two centres which are near, but neither alike nor united.
+
+    Of each such pair the centre with more texts has a bucket for its own, which faces one for those
+    of all its partners. So the texts of a large group are listed once, however many are near it.
+    """
+    pairs = near.where("NOT alike")
+    for end in "ab":
+        described = f"struct(size, centre, root, radius, length) AS of_{end}"
+        pairs = lookup(pairs, groups.selectExpr(f"centre AS {end}", described), end, "inner")
+    ranked = pairs.where("of_a.root != of_b.root").selectExpr(
+        "distance", "greatest(of_a, of_b) AS large", "least(of_a, of_b) AS small"
+    )
+    both = "stack(2, large.centre, large, small, ~large.centre, small, large)"
+    # What a text must make up, by its radius and the edits allowed, to reach the nearest partner.
+    gaps = (
+        ranked.selectExpr("distance", f"{both} AS (bucket, own, other)")
+        .selectExpr("bucket", "own.centre", "own.root", "other", "distance - other.radius AS gap")
+        .groupBy("bucket", "centre", "root")
+        .agg(
+            F.expr("min(gap) AS gap"),
+            F.expr(f"min(gap - floor({MAX_EDIT_SHARE}D * other.length)) AS beyond_theirs"),
+        )
     )
-    others = groups.selectExpr("centre AS other", "radius AS other_radius", "length AS longest")
-    limit = f"{MAX_EDIT_SHARE}D * greatest(length, longest) + radius + other_radius"
     return (
-        nodes.join(sides.join(others, "other"), "centre")
-        .where(f"distance <= {limit}")
-        .selectExpr("bucket", "node", "0L AS radius")
+        lookup(nodes.drop("root"), gaps, "centre", "inner")
+        .where(f"radius >= least(gap - floor({MAX_EDIT_SHARE}D * length), beyond_theirs)")
+        .selectExpr("bucket", "~bucket AS faces", "node", "root", "0L AS radius", "length")
     )
 
 
+def _near_texts(doubtful: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+    """`_near` for the `_doubtful` texts. Those that face the same largest bucket are kin."""
+    sizes = doubtful.groupBy(F.col("bucket").alias("faces")).count()
+    kin = lookup(doubtful, sizes, "faces", "inner").groupBy("node", "length")
+    kin = kin.agg(F.expr("max_by(faces, struct(count, faces)) AS kin"))
+    return _near(doubtful.drop("length"), kin, texts, steps)
+
+
 def _link(crowd: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
     """The `union_find` of the crowd."""
 
@@ -215,15 +248,16 @@ def _link(crowd: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
         "node", "length", "coalesce(centre, node) AS centre", "coalesce(radius, 0) AS radius"
     )
     nodes = steps.keep(with_root(nodes, roots, "node", "root"))
-    groups = nodes.groupBy("centre").agg(*(F.max(n).alias(n) for n in ("root", "radius", "length")))
+    highest = (F.max(name).alias(name) for name in ("root", "radius", "length"))
+    groups = nodes.groupBy("centre").agg(*highest, F.count("*").alias("size"))
     centres = crowd.join(nodes, "node").select("bucket", "centre").distinct()
-    centres = lookup(centres, groups.drop("length"), "centre", "inner")
-    near = _near(centres.withColumnRenamed("centre", "node"), texts, steps)
+    centres = lookup(centres, groups.drop("length", "size"), "centre", "inner")
+    near = _near_centres(centres.withColumnRenamed("centre", "node"), texts, steps)
     roots = united(roots, near)
     if near.where("NOT alike").isEmpty():
         return roots
-    members = with_root(_doubtful(near, groups, nodes), roots, "node", "root")
-    return united(roots, _near(members, texts, steps))
+    groups = with_root(groups.drop("root"), roots, "centre", "root")
+    return united(roots, _near_texts(steps.keep(_doubtful(near, groups, nodes)), texts, steps))
 
 
 def components(documents: DataFrame) -> DataFrame:

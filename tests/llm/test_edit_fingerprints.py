@@ -188,6 +188,30 @@ def test_large_groups_that_share_buckets_take_about_one_comparison_per_text(spar
     assert len(rows) / 2 < compared.value < 1.5 * len(rows)
 
 
+def test_a_large_group_is_listed_once_however_many_texts_are_just_beyond_it(spark, monkeypatch):
+    listed, doubtful = [], edit_groups._doubtful
+
+    def counting(*arguments):
+        rows = doubtful(*arguments)
+        listed.append(rows.count())
+        return rows
+
+    def marked(start: int, size: int, mark: str) -> str:
+        return base[:start] + mark * size + base[start + size :]
+
+    monkeypatch.setattr(edit_groups, "_doubtful", counting)
+    base = prose(12, 300)[:1000]
+    copies = [marked(0, 30, chr(0x4E00 + n)) for n in range(300)]
+    beyond = [marked(920, 80, chr(0x5E00 + n)) for n in range(40)]
+    beyond = [chr(0x6E00 + n) * 30 + text[30:] for n, text in enumerate(beyond)]
+    # Each of these is like a single copy, and like no other text.
+    bridged = [copies[n][:920] + chr(0x7E00 + n) * 80 for n in range(5)]
+    texts = copies + bridged + beyond
+    found = fingerprints.near_duplicates(documents(spark, enumerate(texts)))
+    assert values(found, "doc_id", "component_id") == [(n, n * (n >= 305)) for n in range(345)]
+    assert 0 < sum(listed) < 2 * len(texts)
+
+
 def test_each_odd_row_is_compared_with_its_edit_and_with_the_next_one(spark, embedding):
     rows = [*odd_rows(), *((n, prose(n, 20)) for n in range(700))]
     docs = with_clashing_columns(documents(spark, rows))
