@@ -9,8 +9,10 @@ comes first by ``doc_id`` and position stays.
 from __future__ import annotations
 
 import functools
+import itertools
 import operator
 import random
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,9 +27,10 @@ from estatehub.operators.joins import lookup, pick
 PADDING = " \t\r"
 # Lines are shingled in UTF-32, where the n-th character is found without reading up to it.
 CHARACTER_BYTES = 4
-# So many shingles are hashed per row, which spreads the cost of aggregating a row.
-SHINGLES_PER_ROW = 16
-# The 64-bit words of the bitmap that stands in for a line while pairs are sifted.
+# So many shingles are hashed per row, which spreads the cost of aggregating a row. Signatures do
+# not depend on it.
+SHINGLES_PER_ROW = 8
+# The 64-bit words of the bitmap that stands in for a line while pairs are sifted: a power of two.
 BITMAP_WORDS = 32
 SEED = 5
 _BOTH_SIZES = "sketch_a.size + sketch_b.size"
@@ -92,46 +95,52 @@ class LineSimilarity:
         return self._banded(first_copies(lines, "line"))
 
     def _banded(self, lines: DataFrame) -> DataFrame:
-        """Replace the ``line`` of distinct rows by ``buckets``, a key for each band."""
-        key = [name for name in lines.columns if name != "line"]
-        last, step = self._last_start("encoded"), SHINGLES_PER_ROW * CHARACTER_BYTES
-        bins, width = self.bands * self.rows, 2**31 >> (self.bands * self.rows).bit_length()
-        starts = (f"least(start + {shift}, {last})" for shift in range(0, step, CHARACTER_BYTES))
+        """Replace the ``line`` of each digest by ``buckets``, a key for each band."""
+        carried = [name for name in lines.columns if name not in ("high", "low", "line")]
+        step, bins = SHINGLES_PER_ROW * CHARACTER_BYTES, self.bands * self.rows
+        bits = 31 - bins.bit_length()
+        width, span = 1 << bits, bins << bits
+        starts = (f"least(start + {shift}, last)" for shift in range(0, step, CHARACTER_BYTES))
+        # This is `pmod` without its test of the sign, which a processor cannot predict.
         hashes = {
-            f"h{n}": f"pmod(hash({self._shingle('encoded', at)}), {bins * width})"
-            for n, at in enumerate(starts)
+            f"h{n}": F.expr(f"nvl(int((hash({shingle}) + {2 * span}L) % {span}), 0)")
+            for n, shingle in enumerate(self._shingle("encoded", at) for at in starts)
         }
-        shingles = (
-            lines.selectExpr(*key, f"{self._encoded('line')} AS encoded")
-            .selectExpr("*", f"explode(sequence(1, {last}, {step})) AS start")
-            .selectExpr(*key, *(f"nvl({value}, 0) AS {name}" for name, value in hashes.items()))
-        )
+        # A row's hashes reach few bins, and a bit for each spares the others their comparisons.
+        reached = " | ".join(f"shiftleft(1L, shiftright({name}, {bits}))" for name in hashes)
 
-        def minimum(corner: int) -> str:
-            # Only a hash of this bin gets below `width`, so the comparisons are easy to predict.
-            offsets = ", ".join(f"{name} ^ {corner}" for name in hashes)
-            return f"min(least({width}, {offsets}))"
+        def minimum(n: int) -> str:
+            # Only a hash of this bin gets below `width`. Bins that are 64 apart share their bit.
+            offsets = ", ".join(f"{name} ^ {n * width}" for name in hashes)
+            is_reached = f"reached & shiftleft(1L, {n}) != 0"
+            lowest = f"min(least({width}, {offsets})) FILTER (WHERE {is_reached})"
+            return f"IF({lowest} < {width}, {lowest}, NULL) AS bin{n}"
 
-        minima = F.expr(f"array({', '.join(minimum(n * width) for n in range(bins))}) AS minima")
-        bands = (
-            f"xxhash64({band}, slice(signature, {band * self.rows + 1}, {self.rows}))"
-            for band in range(self.bands)
-        )
+        once = (f"max({name}) FILTER (WHERE start = 1) AS {name}" for name in carried)
         return (
-            shingles.groupBy(*key)
-            .agg(minima)
-            .selectExpr(*key, f"{self._filled('minima', width)} AS signature")
-            .selectExpr(*key, f"array({', '.join(bands)}) AS buckets")
+            lines.withColumn("encoded", F.expr(self._encoded("line")))
+            .withColumn("last", F.expr(self._last_start("encoded")))
+            .withColumn("start", F.expr(f"explode(sequence(1, last, {step}))"))
+            .withColumns(hashes)
+            .withColumn("reached", F.expr(reached))
+            .groupBy("high", "low")
+            .agg(*map(F.expr, [*once, *map(minimum, range(bins))]))
+            .selectExpr("high", "low", *carried, f"{self._buckets()} AS buckets")
         )
 
-    def _filled(self, minima: str, empty: int) -> str:
-        """SQL for the `minima`, where each `empty` bin tries all bins in an order of its own."""
-        bins, draw = range(self.bands * self.rows), random.Random(SEED)
-        orders = (f"array({', '.join(map(str, draw.sample(bins, len(bins))))})" for _ in bins)
-        tries = ", ".join(f"nullif({minima}[lenders[{n}]], {empty})" for n in bins)
-        borrow = f"(own, lenders) -> IF(own = {empty}, coalesce({tries}), own)"
-        filled = f"zip_with({minima}, array({', '.join(orders)}), {borrow})"
-        return f"IF(array_contains({minima}, {empty}), {filled}, {minima})"
+    def _buckets(self) -> str:
+        """SQL for the bands' keys. An empty bin is null, and tries all in an order of its own."""
+        bins, draw = [f"bin{n}" for n in range(self.bands * self.rows)], random.Random(SEED)
+
+        def bands(minima: Iterable[str]) -> list[str]:
+            return [f"array({', '.join(rows)})" for rows in itertools.batched(minima, self.rows)]
+
+        orders = ([own, *draw.sample(bins, len(bins))] for own in bins)
+        filled = bands(f"coalesce({', '.join(order)})" for order in orders)
+        borrowing = f"transform(array({', '.join(filled)}), (band, n) -> xxhash64(n, band))"
+        # Spark interprets a lambda and its input, so lines without an empty bin go around it.
+        plain = ", ".join(f"xxhash64({n}, {band})" for n, band in enumerate(bands(bins)))
+        return f"IF({' | '.join(bins)} IS NULL, {borrowing}, array({plain}))"
 
     def _hashes(self, line: str) -> str:
         """SQL for the 64-bit hash of each of a line's shingles."""
@@ -142,15 +151,18 @@ class LineSimilarity:
 
     def sketched(self, texts: DataFrame) -> DataFrame:
         """Add a ``sketch``: a bitmap with a bit flipped per distinct shingle, and the count."""
-        words = ", ".join(f"bit_or(IF(word = {n}, bits, 0))" for n in range(BITMAP_WORDS))
+        words = (f"nvl(bit_xor(bit) FILTER (WHERE word = {n}), 0)" for n in range(BITMAP_WORDS))
         sketches = (
             texts.repartition("node")
             .selectExpr("node", f"array_distinct({self._hashes('text')}) AS codes")
             .selectExpr("node", "explode_outer(codes) AS code")
-            .groupBy("node", F.expr(f"pmod(shiftright(code, 6), {BITMAP_WORDS}) AS word"))
-            .agg(F.expr("bit_xor(shiftleft(1L, int(code & 63))) bits"), F.expr("count(*) shingles"))
+            .selectExpr(
+                "node",
+                f"shiftright(nvl(code, 0), 6) & {BITMAP_WORDS - 1} AS word",
+                "shiftleft(1L, int(nvl(code, 0) & 63)) AS bit",
+            )
             .groupBy("node")
-            .agg(F.expr(f"array({words}, sum(shingles)) AS sketch"))
+            .agg(F.expr(f"array({', '.join(words)}, count(*)) AS sketch"))
         )
         return texts.join(sketches, "node")
 
@@ -171,11 +183,21 @@ class LineSimilarity:
         return F.expr(apart) <= F.ceil(allowed)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """Add ``alike`` to rows with the ``text`` and ``sketch`` of lines ``a`` and ``b``."""
-        shared = f"size(array_intersect({self._hashes('text_a')}, {self._hashes('text_b')}))"
-        jaccard = F.expr(f"shared / ({_BOTH_SIZES} - shared)")
-        return pairs.withColumn("shared", F.expr(shared)).withColumn(
-            "alike", jaccard >= self.threshold
+        """Add ``alike`` to rows with the ``text`` and ``sketch`` of lines ``a`` and ``b``.
+
+        A line that was not sketched has the size 0 there. Its distinct shingles are counted here,
+        unless the pair falls short even with the repeated ones.
+        """
+
+        def reaches_threshold(counted: str) -> Column:
+            sizes = (f"nvl(nullif(sketch_{x}.size, 0), size({counted.format(x)}))" for x in "ab")
+            return F.expr(f"({' + '.join(sizes)} - either) / either") >= self.threshold
+
+        alike = reaches_threshold("codes_{}") & reaches_threshold("array_distinct(codes_{})")
+        return (
+            pairs.withColumns({f"codes_{end}": F.expr(self._hashes(f"text_{end}")) for end in "ab"})
+            .withColumn("either", F.size(F.array_union("codes_a", "codes_b")))
+            .withColumn("alike", alike)
         )
 
     def prefixes(self, texts: DataFrame) -> DataFrame:
@@ -200,33 +222,50 @@ def _surviving_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFr
     with staged_steps(documents) as steps:
         # Frequent lines get the lowest nodes. They lead their buckets, and variants are near them.
         node = "monotonically_increasing_id() - shiftleft(bigint(log2(copies)), 56) AS node"
+        # Parquet writes and reads plain columns much faster than an array.
+        bands = {f"band{n}": F.col("buckets")[n] for n in range(similarity.bands)}
         signed = steps.keep(
-            similarity.signed_lines(documents).selectExpr(
-                node, "struct(doc_id, digest) AS version", "number", "buckets"
-            )
+            similarity.signed_lines(documents)
+            .withColumns(bands)
+            .selectExpr(node, "struct(doc_id, digest) AS version", "number", *bands)
         )
-        places = signed.drop("buckets")
+        places = signed.drop(*bands)
 
         def fetch(nodes: DataFrame) -> DataFrame:
-            wanted = places.join(nodes, "node").groupBy("version")
+            wanted = pick(places, nodes, "node").groupBy("version")
             wanted = wanted.agg(F.collect_list(F.struct("node", "number")).alias("wanted"))
             return (
                 pick(documents.select(version(), "text"), steps.keep(wanted), "version")
                 .select("wanted", _lines("text").alias("lines"))
                 .selectExpr("inline(transform(wanted, w -> struct(w.node, lines[w.number] line)))")
                 .select("node", _trimmed(F.col("line")).alias("text"))
-                .distinct()
+                .dropDuplicates(["node"])
             )
 
-        members = signed.selectExpr("node", "explode(buckets) AS bucket")
+        members = signed.select("node", F.explode(F.array(*bands)).alias("bucket"))
         roots = link_buckets(members, fetch, similarity, steps)
         linked = roots.selectExpr("root", "explode(array(node, root)) AS node").distinct()
-        firsts = places.join(linked, "node").groupBy("root")
-        firsts = firsts.agg(F.expr("min_by(node, struct(version, number)) AS node"))
+        linked = steps.keep(pick(places, linked, "node"))
+        firsts = linked.groupBy("root").agg(F.expr("min_by(node, struct(version, number)) AS node"))
         repeats = linked.join(firsts, "node", "left_anti")
-        kept = places.join(repeats, "node", "left_anti").groupBy("version")
-        kept = kept.agg(F.collect_list("number").alias("numbers"))
-        return steps.result(kept)
+        return steps.result(_numbers_without(places, repeats))
+
+
+def _numbers_without(places: DataFrame, repeats: DataFrame) -> DataFrame:
+    """For each ``version``, the ``numbers`` of its `places` that are not among the `repeats`."""
+    # Each line flips a bit in its document's bitmap, so a repeat flips its bit back.
+    bits = F.expr("bit_xor(shiftleft(1L, number % 64)) AS bits")
+    numbers = "filter(sequence(word * 64, last), n -> getbit(bits, n % 64) = 1)"
+    return (
+        places.select("version.*", "number")
+        .union(repeats.select("version.*", "number"))
+        .repartition("digest", "doc_id")
+        .groupBy("digest", "doc_id", F.shiftright("number", 6).alias("word"))
+        .agg(bits, F.max("number").alias("last"))
+        .groupBy("digest", "doc_id")
+        .agg(F.expr(f"flatten(collect_list({numbers})) AS numbers"))
+        .selectExpr("struct(doc_id, digest) AS version", "numbers")
+    )
 
 
 def _rewritten(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:

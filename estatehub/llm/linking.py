@@ -19,6 +19,8 @@ SHARE_SIZE = 256
 # A bucket with more strays than this is searched by prefixes. Neither way loses a link, but
 # ranking a line's shingles costs about as much as comparing its sketch with a thousand others.
 FEW_STRAYS = 1024
+# Bucket keys are sorted in so many lots for each task, so a lot does not grow with the input.
+LOTS_PER_TASK = 16
 
 
 class Similarity(Protocol):
@@ -34,7 +36,7 @@ class Similarity(Protocol):
         """A test of ``sketch_a`` and ``sketch_b`` that no texts fail if they are alike."""
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """Add ``alike`` to rows with ``text_a``, ``text_b`` and their sketches."""
+        """Add ``alike`` to rows with ``text_a``, ``text_b`` and the sketches that they have."""
 
     def prefixes(self, texts: DataFrame) -> DataFrame:
         """Rows of ``node``, ``token`` and ``is_early``. Alike texts share a token early in one."""
@@ -69,12 +71,41 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFr
     return labelled.withColumn(name, F.coalesce(name, node))
 
 
+def _summaries(members: DataFrame) -> DataFrame:
+    return members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+
+
 def shared_buckets(members: DataFrame, steps: Steps) -> DataFrame:
     """The `members` of buckets that hold several, with its ``size`` and lowest node, ``leader``."""
-    buckets = members.groupBy("bucket").agg(
-        F.min("node").alias("leader"), F.count("*").alias("size")
+    return pick(members, steps.keep(_summaries(members).where("size > 1")), "bucket")
+
+
+def repeated_buckets(members: DataFrame, lots: int) -> DataFrame:
+    """Each ``bucket``, an evenly spread long, that occurs more than once among the `members`.
+
+    Where most occur once, counting them shuffles a row for each. Here they travel in packets
+    instead, one from each partition to each of the `lots`, and a lot is sorted to find equal
+    neighbours. A packet has at most twice as many entries as distinct ones, so that a huge
+    bucket does not swell its lot.
+    """
+    packet = F.expr(f"spark_partition_id() * {lots}L + pmod(bucket, {lots}) AS packet")
+    twice_at_most = "keys -> filter(keys, (key, n) -> NOT key <=> get(keys, n - 2))"
+    thinned = f"transform(array(sort_array(keys)), {twice_at_most})[0]"
+    return (
+        members.select(packet, "bucket")
+        .groupBy("packet")
+        .agg(F.collect_list("bucket").alias("keys"))
+        .selectExpr(
+            f"packet % {lots} AS lot",
+            f"IF(size(keys) > 2 * size(array_distinct(keys)), {thinned}, keys) AS keys",
+        )
+        .groupBy("lot")
+        .agg(F.expr("sort_array(flatten(collect_list(keys))) AS keys"))
+        .selectExpr("inline(arrays_zip(keys, slice(keys, 2, size(keys)))) AS (bucket, next)")
+        .where("bucket = next")
+        .select("bucket")
+        .distinct()
     )
-    return pick(members, steps.keep(buckets.where("size > 1")), "bucket")
 
 
 def link_buckets(
@@ -92,23 +123,33 @@ def link_buckets(
     matter only if its ends are still in different sets, so only strays outside their leader's
     set meet the other members. Where strays are many, as among texts from one template, members
     meet only if their prefixes have a token in common.
+
+    Sketching two texts costs more than verifying them once. So only the members of buckets that
+    hold more than two are sketched.
     """
-    crowd = steps.keep(shared_buckets(members, steps))
-    stored = steps.keep(similarity.sketched(steps.keep(fetch(crowd.select("node").distinct()))))
+    repeated = steps.keep(repeated_buckets(members, steps.tasks * LOTS_PER_TASK))
+    crowd = steps.keep(pick(members, repeated, "bucket"))
+    crowd = steps.keep(lookup(crowd, _summaries(crowd), "bucket", "inner"))
+    wanted = steps.keep(crowd.groupBy("node").agg(F.expr("max(size) > 2 AS is_crowded")))
+    fetched = steps.keep(fetch(wanted.select("node")).join(wanted, "node"))
+    sketched, plain = similarity.sketched(fetched.where("is_crowded")), fetched.where("!is_crowded")
+    stored = steps.keep(sketched.unionByName(plain, allowMissingColumns=True))
     texts = similarity.unpacked(stored)
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.distinct()
         for end in "ab":
-            side = texts.selectExpr(f"node {end}", f"text text_{end}", f"sketch sketch_{end}")
-            pairs = lookup(pairs, side, end, "inner")
-        judged = similarity.verify(pairs.where(similarity.could_be_alike()))
+            own = (f"{name} AS {name}_{end}" for name in ("text", "sketch", "is_crowded"))
+            pairs = lookup(pairs, texts.selectExpr(f"node AS {end}", *own), end, "inner")
+        lacks_sketch = F.expr("NOT (is_crowded_a AND is_crowded_b)")
+        judged = similarity.verify(pairs.where(lacks_sketch | similarity.could_be_alike()))
         return steps.keep(judged.select("a", "b", "alike")).where("alike").drop("alike")
 
     followers = crowd.where("node != leader")
     roots = union_find(verified(followers.selectExpr("node AS a", "leader AS b")), steps)
     placed = with_root(followers.where("size > 2"), roots, "node", "root")
-    placed = with_root(placed, roots, "leader", "leader_root").join(stored.drop("text"), "node")
+    placed = with_root(placed, roots, "leader", "leader_root")
+    placed = placed.join(stored.where("is_crowded").select("node", "sketch"), "node")
     placed = similarity.unpacked(steps.keep(placed))
     strays = placed.where("root != leader_root").groupBy("bucket").count()
     scattered = steps.keep(strays.where(F.col("count") > FEW_STRAYS).select("bucket"))
@@ -117,7 +158,7 @@ def link_buckets(
         nodes = lookup(placed, scattered, "bucket", "left_semi").select("node", "root").distinct()
         tokens = similarity.prefixes(texts.join(nodes, "node").repartition(steps.tasks, "node"))
         tokens = steps.keep(tokens.join(nodes, "node"))
-        pairs = pairs.union(_prefix_pairs(tokens, texts.drop("text"), similarity))
+        pairs = pairs.union(_prefix_pairs(tokens, texts.select("node", "sketch"), similarity))
     more = verified(steps.keep(pairs))
     return union_find(roots.toDF("a", "b").union(more), steps) if more.count() else roots
 

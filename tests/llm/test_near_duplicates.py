@@ -70,6 +70,38 @@ def test_links_are_found_that_pass_by_the_leader_of_a_split_bucket(spark, monkey
         assert dict(values(roots)) == {1: 0, 2: 0, 3: 0, 11: 10, 12: 10, 31: 30}
 
 
+@pytest.mark.parametrize("lots", [1, 7, 300])
+def test_repeated_buckets_are_found_within_and_across_partitions_beside_a_huge_one(spark, lots):
+    draw = random.Random(6)
+    keys = [draw.randrange(-(2**63), 2**63) for _ in range(900)]
+    close, apart = [-(2**63), 0, *keys[:40]], [2**63 - 1, *keys[40:80]]
+    rows = [*apart, *sorted(close * 2), *[5] * 3000, *keys[80:], *apart]
+    members = frame(spark, "node long, bucket long", *enumerate(rows))
+    assert values(linking.repeated_buckets(members, lots), "bucket") == sorted([5, *close, *apart])
+
+
+def test_only_members_of_buckets_with_more_than_two_are_sketched(spark):
+    sketched = []
+
+    class Watched(Neighbours):
+        def sketched(self, texts):
+            sketched.extend(values(texts, "node"))
+            return super().sketched(texts)
+
+        def could_be_alike(self):
+            return F.expr("sketch_a = sketch_b")
+
+    buckets = {1: [0, 1], 2: [10, 20], 3: [30, 40, 41], 4: [41, 42], 5: [50]}
+    rows = [(bucket, node) for bucket, nodes in buckets.items() for node in nodes]
+    members = frame(spark, "bucket long, node long", *rows)
+    with staged_steps(members) as steps:
+        roots = linking.link_buckets(
+            members, lambda wanted: wanted.selectExpr("node", "node AS text"), Watched(), steps
+        )
+        assert dict(values(roots)) == {1: 0, 41: 40, 42: 40}
+    assert sketched == [30, 40, 41]
+
+
 def plain_simhash(text: str | None) -> int:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
@@ -196,3 +228,35 @@ def test_a_signature_depends_only_on_the_set_of_shingles(spark):
     buckets = [set(own) for _, own in values(signed, "doc_id", "buckets")]
     assert buckets[0] == buckets[1] == buckets[2]
     assert len(set.union(*buckets)) == 4 * lines.LineSimilarity().bands
+
+
+@pytest.mark.parametrize("bands, rows", [(10, 4), (14, 5)])
+def test_buckets_follow_the_definition_of_a_densified_signature(spark, bands, rows):
+    texts = ["a", "é😀" * 5, *(prose(n, words) for n, words in enumerate([2, 5, 20, 60, 900]))]
+    bins, width = bands * rows, 2**31 >> (bands * rows).bit_length()
+    pieces = [(n, piece) for n, text in enumerate(texts) for piece in shingles(text)]
+    hashed = frame(spark, "n int, piece string", *pieces).selectExpr(
+        "n", f"pmod(hash(encode(piece, 'UTF-32')), {bins * width}) AS code"
+    )
+    minima = [{} for _ in texts]
+    for n, code in values(hashed):
+        minima[n].setdefault(*divmod(code, width))
+    draw = random.Random(lines.SEED)
+    orders = [[own, *draw.sample(range(bins), bins)] for own in range(bins)]
+    filled = [[next(own[n] for n in order if n in own) for order in orders] for own in minima]
+    keys = (f"xxhash64({n}, slice(signature, {n * rows + 1}, {rows}))" for n in range(bands))
+    expected = frame(spark, "n long, signature array<int>", *enumerate(filled))
+    expected = expected.selectExpr("n", f"array({', '.join(keys)}) AS buckets")
+    similarity = lines.LineSimilarity(bands=bands, rows=rows)
+    signed = similarity.signed_lines(documents(spark, enumerate(texts)))
+    assert values(signed, "doc_id", "buckets") == values(expected)
+
+
+def test_repeats_go_from_any_position_of_a_document_with_many_lines(spark):
+    own = [prose(n, 30) for n in range(200)]
+    for n in (31, 32, 63, 64, 127, 128, 199):
+        own[n] = f"{own[n % 7]}!"
+    rows = [(1, "\n".join(own)), (2, f"{own[191]}?")]
+    expected = plain_line_dedup(rows)
+    assert values(lines.dedup_lines(documents(spark, rows))) == expected
+    assert [removed for *_, removed in expected] == [7, 1]
